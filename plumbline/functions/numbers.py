@@ -28,7 +28,7 @@ def comma_number(text: Column) -> Column:
     return number(F.replace(text, F.lit(","), F.lit(".")))
 
 
-def progress(text: Column | str, scale: float | None = None) -> Column:
+def progress(text: Column, scale: float | None = None) -> Column:
     """The completed fraction in texts such as ``85%``, ``0,85`` or ``85``, else null.
 
     Exports mix fractions and percents, so values above 1 are taken as percents and ``1%`` reads
@@ -36,7 +36,12 @@ def progress(text: Column | str, scale: float | None = None) -> Column:
     """
     value = _parsed(F.replace(F.replace(text, F.lit("%")), F.lit(","), F.lit(".")))
     divisor = F.when(value > 1, 100).otherwise(1) if scale is None else scale
-    return F.when(F.abs(value) < math.inf, value / divisor)
+    fraction = F.when(F.abs(value) < math.inf, value / divisor)
+    if scale is not None:
+        return fraction
+    # Most tasks are untouched or complete, and need no parsing.
+    untouched, complete = text.isin("0", "0%"), text.isin("1", "100", "100%")
+    return F.when(untouched, 0.0).when(complete, 1.0).otherwise(fraction)
 
 
 def truncated(value: Column) -> Column:

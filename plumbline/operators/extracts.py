@@ -53,7 +53,7 @@ def schedule_rows(cells: DataFrame) -> DataFrame:
     A date cell keeps its day, and an export without a task name column gives no rows.
     """
     rows = read_table(cells.where("sheet_no = 0"), SCHEDULE_FIELDS, needed=["task"])
-    typed = rows.withColumns({"task": trimmed("task"), "progress": progress("pct_text")})
+    typed = rows.withColumns({"task": trimmed("task"), "progress": progress(F.col("pct_text"))})
     return typed.select("project", "file_path", "row_no", *SCHEDULE_FIELDS, "progress")
 
 

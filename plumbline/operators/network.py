@@ -137,8 +137,11 @@ class Network:
             along = rest.nearest_seeds(seeds).select(*NODE, "label")
             against = rest.reversed().nearest_seeds(seeds).selectExpr(*NODE, "label AS back_label")
             labels = materialize(along.join(against, NODE))
-            closed = labels.where("label = back_label")
-            found.append(closed.selectExpr(*NODE, "label", "true AS is_wide"))
+            # An end always agrees with itself, so it counts only along with some other node.
+            closed = labels.where("label = back_label AND node != label")
+            found.append(
+                closed.selectExpr("graph", "explode(array(node, label)) AS node", "label", "true AS is_wide")
+            )
             rest = rest._between_alike(labels.where("label != back_label"))
         if len(found) == 1:
             return local

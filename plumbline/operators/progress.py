@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import counts
 from plumbline.functions.numbers import ratio
-from plumbline.operators.sprints import sprint_of
+from plumbline.operators.sprints import is_sprint_work, sprint_of
 from plumbline.vocabulary import ADDED_TAG, CURRENT_SPRINT, NEXT_SPRINT, STAGES
 
 # What each stage flag asks of a typed row.
@@ -138,7 +138,7 @@ def comparison_outcomes(
     states = {
         "is_due": _is_due(ref_date),
         "is_overdue": _is_overdue(ref_date),
-        "sprint": sprint_of(ref_date),
+        "sprint": F.when(is_sprint_work(ref_date), sprint_of(ref_date)),
     }
     conditions = {
         "base_rows": "true",

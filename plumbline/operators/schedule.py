@@ -46,7 +46,7 @@ def typed_tasks(
         {
             "task": trimmed("task"),
             "status": trimmed("status"),
-            "progress": progress("pct_text", progress_scale),
+            "progress": progress(F.col("pct_text"), progress_scale),
             **dates,
         }
     )

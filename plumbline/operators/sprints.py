@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import sprint_end
-from plumbline.functions.text import contains_any, or_empty, resource_list, segment, trimmed
+from plumbline.functions.text import contains_any, or_empty, resource_list, trimmed
 from plumbline.operators.ordering import with_rank
 from plumbline.operators.relational import first_rows
 from plumbline.operators.schedule import COMPARED_ORDER
@@ -28,19 +28,19 @@ SPRINT_TASK_KEY = ("project", "doc_name", "sprint", "task")
 SPRINT_TASK_DETAILS = ("task_id", "wbs", "resource_names", "discipline", "critical")
 
 
+def is_sprint_work(ref_date: date | Column) -> Column:
+    """Whether a typed task is open and starts before the next sprint ends."""
+    return F.col("is_open") & (F.col("start_date") <= F.date_add(sprint_end(ref_date), SPRINT_DAYS))
+
+
 def sprint_of(ref_date: date | Column) -> Column:
-    """The sprint that an open typed task starts in, else null. Backlog is in the current one."""
-    end = sprint_end(ref_date)
-    start = F.col("start_date")
-    sprint = F.when(start <= end, CURRENT_SPRINT).when(
-        start <= F.date_add(end, SPRINT_DAYS), NEXT_SPRINT
-    )
-    return F.when(F.col("is_open"), sprint)
+    """The sprint that a piece of sprint work belongs to. Backlog is in the current one."""
+    return F.when(F.col("start_date") <= sprint_end(ref_date), CURRENT_SPRINT).otherwise(NEXT_SPRINT)
 
 
 def sprint_lists(compared: DataFrame, ref_date: date | Column) -> DataFrame:
     """The unfinished compared rows of both sprints, each with its ``sprint``."""
-    listed = compared.withColumn("sprint", sprint_of(ref_date)).where("sprint IS NOT NULL")
+    listed = compared.where(is_sprint_work(ref_date)).withColumn("sprint", sprint_of(ref_date))
     return listed.selectExpr(
         "project",
         "snapshot_date",
@@ -65,7 +65,7 @@ def document_tasks(lists: DataFrame, order: Sequence[str] = COMPARED_ORDER) -> D
 
     None is ``issued`` yet: that is for the dashboard's users to say.
     """
-    documents = lists.where(segment("doc_name", "-", DOCUMENT_HYPHENS).isNotNull())
+    documents = lists.where(F.col("doc_name").rlike(f"^(?:[^-]*+-){{{DOCUMENT_HYPHENS}}}"))
     named = documents.withColumn("doc_name", trimmed("doc_name"))
     return first_rows(named, SPRINT_TASK_KEY, order).selectExpr(
         *SPRINT_TASK_KEY, *SPRINT_TASK_DETAILS, "false AS issued", "snapshot_date"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.dates import as_utc
 from plumbline.operators.actions import invalid_requests, requested_actions
+from plumbline.runtime import full_width
 from plumbline.sources.folders import Folder
 from plumbline.sources.store import Load, Projects
 from plumbline.sources.warehouse import Warehouse
@@ -80,6 +81,7 @@ def export_actions(
     The export shows the stamps from before the run, so planners see what is new. Stamps are stored
     only once it is published: a stop in between shows the same actions as new again.
     """
+    spark = warehouse.spark
     run_time = as_utc(run_time)
     options = EXPORT_OPTIONS[file_format]
     actions = warehouse.read("actions", projects)
@@ -91,14 +93,13 @@ def export_actions(
     def write(draft: str) -> None:
         (
             shown.withColumn("export_of", subfolder)
-            .hint("rebalance", "export_of")
+            .repartitionByRange(full_width(spark), "export_of", "action_id")
             .sortWithinPartitions("export_of", "action_id")
             .write.partitionBy("export_of")
             .options(**options)
             .save(draft, file_format)
         )
 
-    spark = warehouse.spark
     folder = Folder(spark, output_folder).publish_revision(f"{run_time:%Y-%m-%dT%H%M%S}", write)
     stamped = actions.where("exported_at IS NULL").withColumn("exported_at", F.lit(run_time))
     warehouse.commit({"actions": Load.replacing(stamped.select("project", "action_id"), stamped)})

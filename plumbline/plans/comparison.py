@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.operators import curves, progress, schedule, sprints
-from plumbline.runtime import cached, concurrently
+from plumbline.runtime import concurrently, drops_intermediates, materialize
 from plumbline.sources.folders import Folder
 from plumbline.sources.inputs import read_input
 from plumbline.sources.store import write_by_project
@@ -59,6 +59,7 @@ def report_tables(compared: DataFrame, ref_date: date) -> dict[str, DataFrame]:
     }
 
 
+@drops_intermediates()
 def compare_schedules(
     spark: SparkSession, input_folder: str, output_folder: str, ref_date: date, run_date: date
 ) -> Report:
@@ -68,24 +69,22 @@ def compare_schedules(
     Projects that lack a baseline or a snapshot are named in ``outcomes`` and stop nothing.
     """
     schedules = Schedules.read(spark, input_folder)
-    with cached(schedule.schedule_diff(schedules.compared(), schedules.baseline)) as rows:
-        parts = {
-            "base": progress.stage_flags(rows, ref_date),
-            "kpis": progress.schedule_kpis(rows, ref_date),
-            "discipline_summary": progress.discipline_summary(rows),
-            "curve": curves.s_curve(rows, ref_date),
-            "completed": progress.completed_tasks(rows),
-            "overdue": progress.overdue_tasks(rows, ref_date),
-            "sprint_lists": sprints.sprint_lists(rows, ref_date),
-            "outcomes": progress.comparison_outcomes(
-                schedules.snapshots, schedules.baseline, rows, ref_date
-            ),
-        }
-
-        def write(draft: str) -> None:
-            writes = (partial(write_by_project, part, f"{draft}/{name}") for name, part in parts.items())
-            concurrently(spark, writes)
-
-        folder = Folder(spark, output_folder).publish_revision(run_date.isoformat(), write)
+    rows = materialize(schedule.schedule_diff(schedules.compared(), schedules.baseline))
+    parts = {
+        "base": progress.stage_flags(rows, ref_date),
+        "kpis": progress.schedule_kpis(rows, ref_date),
+        "discipline_summary": progress.discipline_summary(rows),
+        "curve": curves.s_curve(rows, ref_date),
+        "completed": progress.completed_tasks(rows),
+        "overdue": progress.overdue_tasks(rows, ref_date),
+        "sprint_lists": sprints.sprint_lists(rows, ref_date),
+        "outcomes": progress.comparison_outcomes(schedules.snapshots, schedules.baseline, rows, ref_date),
+    }
+
+    def write(draft: str) -> None:
+        writes = (partial(write_by_project, part, f"{draft}/{name}") for name, part in parts.items())
+        concurrently(spark, writes)
+
+    folder = Folder(spark, output_folder).publish_revision(run_date.isoformat(), write)
     outcomes = spark.read.schema(parts["outcomes"].schema).parquet(f"{folder}/outcomes")
     return Report(folder, outcomes.drop("project_bucket"))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from plumbline.operators.documents import PAGE_ITEMS, Section, nested_documents
 from plumbline.operators.relational import lookup_join
 from plumbline.operators.sheets import book_cells
 from plumbline.plans.comparison import Schedules, report_tables
-from plumbline.runtime import cached, cached_all
+from plumbline.runtime import drops_intermediates, materialize, materialize_all
 from plumbline.sources.inputs import read_input, read_optional_input
 from plumbline.sources.store import Projects, TableStore
 from plumbline.vocabulary import PORTFOLIO
@@ -88,16 +87,17 @@ def all_members(projects: DataFrame, activities: DataFrame) -> DataFrame:
     return projects.select("project").union(timeline.timeline_projects(activities))
 
 
+@drops_intermediates()
 def project_dashboard(
     spark: SparkSession, input_folder: str, output_folder: str, ref_date: date
 ) -> TableStore:
     """Publish every dataset of the project dashboard, all together, straight from the inputs."""
     output = TableStore(spark, output_folder)
-    with _computed_tables(spark, input_folder, ref_date) as tables:
-        output.replace(project_datasets(tables))
+    output.replace(project_datasets(_computed_tables(spark, input_folder, ref_date)))
     return output
 
 
+@drops_intermediates()
 def portfolio_dashboard(
     spark: SparkSession,
     input_folder: str,
@@ -124,20 +124,22 @@ def portfolio_dashboard(
     return output
 
 
+@drops_intermediates()
 def workbook_dashboard(cells: DataFrame, output_folder: str, cutoff: date) -> TableStore:
     """Publish ``cards``, ``percent_series`` and ``head_tail`` from each project's hand-kept books."""
+    panel = materialize(book_cells(cells, "panel"))
     output = TableStore(cells.sparkSession, output_folder)
-    with cached(book_cells(cells, "panel")) as panel:
-        output.replace(
-            {
-                "cards": panels.panel_cards(panel, book_cells(cells, "weights"), cutoff),
-                "percent_series": panels.panel_percent_series(panel),
-                "head_tail": panels.panel_head_tail(panel),
-            }
-        )
+    output.replace(
+        {
+            "cards": panels.panel_cards(panel, book_cells(cells, "weights"), cutoff),
+            "percent_series": panels.panel_percent_series(panel),
+            "head_tail": panels.panel_head_tail(panel),
+        }
+    )
     return output
 
 
+@drops_intermediates()
 def dashboard_documents(
     spark: SparkSession,
     input_folder: str,
@@ -150,49 +152,43 @@ def dashboard_documents(
     A project's document holds its own part of the timeline. The menu and the whole timeline stand
     once in the portfolio's, since a copy per project would grow with the square of the portfolio.
     """
-    output = TableStore(spark, output_folder)
-    activities = read_input(spark, input_folder, "integrated_activities")
-    with _computed_tables(spark, input_folder, ref_date) as tables:
-        projects = tables["kpis"].select("project")
-        datasets = project_datasets(tables)
-        datasets.update(portfolio_datasets(tables, all_members(projects, activities)))
+    tables = _computed_tables(spark, input_folder, ref_date)
+    projects = tables["kpis"].select("project")
+    members = all_members(projects, read_input(spark, input_folder, "integrated_activities"))
+    datasets = {**project_datasets(tables), **portfolio_datasets(tables, members)}
 
-        def of_projects(name: str) -> DataFrame:
-            return lookup_join(datasets[name], projects, ["project"], "left_semi")
+    def of_projects(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, projects, ["project"], "left_semi")
 
-        def of_portfolio(name: str) -> DataFrame:
-            rows = datasets[name].withColumnRenamed("project", "member")
-            return rows.withColumn("project", F.lit(PORTFOLIO))
+    def of_portfolio(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("project", "member").withColumn("project", F.lit(PORTFOLIO))
 
-        scopes = {
-            "project": {n: Section(of_projects(n), order) for n, order in PROJECT_SECTIONS.items()},
-            "portfolio": {n: Section(of_portfolio(n), order) for n, order in PORTFOLIO_SECTIONS.items()},
-        }
-        project, portfolio = (
-            nested_documents(sections, page_items).select(F.lit(scope).alias("scope"), "*")
-            for scope, sections in scopes.items()
-        )
-        output.replace({"documents": project.union(portfolio)})
+    def documents(scope: str, orders: Mapping[str, tuple], owned: Callable) -> DataFrame:
+        sections = {name: Section(owned(datasets[name]), order) for name, order in orders.items()}
+        return nested_documents(sections, page_items).select(F.lit(scope).alias("scope"), "*")
+
+    project = documents("project", PROJECT_SECTIONS, of_projects)
+    portfolio = documents("portfolio", PORTFOLIO_SECTIONS, of_portfolio)
+    output = TableStore(spark, output_folder)
+    output.replace({"documents": project.union(portfolio)})
     return output
 
 
-@contextmanager
-def _computed_tables(spark: SparkSession, input_folder: str, ref_date: date) -> Iterator[Tables]:
+def _computed_tables(spark: SparkSession, input_folder: str, ref_date: date) -> Tables:
     """What the warehouse would hold for an input folder, computed without one."""
     schedules = Schedules.read(spark, input_folder)
     register = read_input(spark, input_folder, "doc_register")
     grids = book_cells(read_input(spark, input_folder, "sheet_cells"), "grid")
     activities = read_input(spark, input_folder, "integrated_activities")
-    with cached(schedules.compared()) as compared:
-        derived = {
-            **report_tables(compared, ref_date),
-            "resource_load": resources.accepted_hours(resources.grid_hours(grids)),
-            "financial_progress": finance.financial_progress(schedules.projects(), compared, register),
-        }
-        with cached_all(derived) as shared:
-            yield {
-                **shared,
-                "integrated_schedule": timeline.typed_activities(activities),
-                "resource_kpis": read_optional_input(spark, input_folder, "resource_kpis"),
-                "actions": read_optional_input(spark, input_folder, "action_log"),
-            }
+    compared = materialize(schedules.compared())
+    derived = {
+        **report_tables(compared, ref_date),
+        "resource_load": resources.accepted_hours(resources.grid_hours(grids)),
+        "financial_progress": finance.financial_progress(schedules.projects(), compared, register),
+    }
+    return {
+        **materialize_all(derived),
+        "integrated_schedule": timeline.typed_activities(activities),
+        "resource_kpis": read_optional_input(spark, input_folder, "resource_kpis"),
+        "actions": read_optional_input(spark, input_folder, "action_log"),
+    }

@@ -15,7 +15,7 @@ from plumbline.functions.paths import is_workbook
 from plumbline.operators import catalog, extracts
 from plumbline.operators.relational import lookup_join, stacked
 from plumbline.operators.sheets import book_cells
-from plumbline.runtime import cached
+from plumbline.runtime import drops_intermediates, materialize
 from plumbline.sources.share import open_share, read_workbooks
 from plumbline.sources.store import TableStore
 
@@ -37,6 +37,7 @@ def books_of_kind(share: DataFrame, kind: str, book_paths: Mapping[str, str] = B
     return readable_cells(read_workbooks(share, chosen)).withColumn("book_kind", F.lit(kind))
 
 
+@drops_intermediates()
 def extract_workbook_cells(
     spark: SparkSession,
     share_root: str,
@@ -46,12 +47,12 @@ def extract_workbook_cells(
     """Store every workbook's cells as ``sheet_cells``, and list the rest in ``unreadable_files``."""
     workbooks = open_share(spark, share_root).where(is_workbook("file_path"))
     output = TableStore(spark, output_folder)
-    with cached(read_workbooks(workbooks)) as read:
-        cells = readable_cells(read).withColumn("book_kind", catalog.book_kind(book_paths))
-        output.replace({"sheet_cells": cells, "unreadable_files": unreadable_files(read)})
+    read = materialize(read_workbooks(workbooks).withColumn("book_kind", catalog.book_kind(book_paths)))
+    output.replace({"sheet_cells": readable_cells(read), "unreadable_files": unreadable_files(read)})
     return output
 
 
+@drops_intermediates()
 def ingest_schedule_workbooks(spark: SparkSession, share_root: str, output_folder: str) -> TableStore:
     """Store each project's baseline and newest export as ``baseline_tasks`` and ``schedule_tasks``.
 
@@ -60,28 +61,20 @@ def ingest_schedule_workbooks(spark: SparkSession, share_root: str, output_folde
     """
     share = open_share(spark, share_root)
     files = catalog.describe_files(share)
+    chosen = materialize(catalog.selected_files(files, "baseline", "snapshot"))
+    read = materialize(read_workbooks(share, chosen))
+    cells, unreadable = readable_cells(read), unreadable_files(read)
+    headerless = extracts.schedule_header_problems(chosen.join(unreadable, "file_path", "left_anti"), cells)
+    origins = chosen.selectExpr("file_path", "role", "file_date AS snapshot_date")
+    tasks = materialize(lookup_join(extracts.schedule_rows(cells), origins, ["file_path"]))
     output = TableStore(spark, output_folder)
-    with (
-        cached(catalog.selected_files(files, "baseline", "snapshot")) as chosen,
-        cached(read_workbooks(share, chosen)) as read,
-    ):
-        cells, unreadable = readable_cells(read), unreadable_files(read)
-        readable = chosen.join(unreadable, "file_path", "left_anti")
-        origins = chosen.selectExpr("file_path", "role", "file_date AS snapshot_date")
-        rows = lookup_join(extracts.schedule_rows(cells), origins, ["file_path"])
-        rejected = [
-            catalog.misnamed_schedules(files),
-            unreadable,
-            extracts.schedule_header_problems(readable, cells),
-        ]
-        with cached(rows) as tasks:
-            output.replace(
-                {
-                    "baseline_tasks": tasks.where("role = 'baseline'").drop("role", "snapshot_date"),
-                    "schedule_tasks": tasks.where("role = 'snapshot'").drop("role"),
-                    "rejected_schedules": stacked(rejected),
-                }
-            )
+    output.replace(
+        {
+            "baseline_tasks": tasks.where("role = 'baseline'").drop("role", "snapshot_date"),
+            "schedule_tasks": tasks.where("role = 'snapshot'").drop("role"),
+            "rejected_schedules": stacked([catalog.misnamed_schedules(files), unreadable, headerless]),
+        }
+    )
     return output
 
 

@@ -13,8 +13,8 @@ from plumbline.config import GRID_LAYOUT, GridLayout
 from plumbline.operators import catalog, reports, resources, sprints, timeline
 from plumbline.operators.sheets import book_cells, first_books
 from plumbline.plans.comparison import Schedules
-from plumbline.runtime import cached
-from plumbline.sources.inputs import read_input, read_optional_input
+from plumbline.runtime import drops_intermediates, materialize
+from plumbline.sources.inputs import has_input, read_input
 from plumbline.sources.share import open_share, read_workbooks
 from plumbline.sources.store import Load
 from plumbline.sources.warehouse import Warehouse
@@ -30,19 +30,21 @@ def create_warehouse(
 ) -> Warehouse:
     """Create the warehouse's missing tables and leave the existing ones as they are.
 
-    A hand-entered table that is created starts with the rows that ``input_folder`` has for it.
+    A hand-entered table that was never loaded starts with the rows that ``input_folder`` has for it.
     """
     warehouse = Warehouse(spark, warehouse_folder)
-    existing = warehouse.tables()
-    new = [name for name in HAND_ENTERED if name not in existing]
-    if input_folder is not None and new:
-        warehouse.replace(
-            {name: read_optional_input(spark, input_folder, HAND_ENTERED[name]) for name in new}
-        )
+    first_rows = {
+        name: read_input(spark, input_folder, source)
+        for name, source in HAND_ENTERED.items()
+        if input_folder and not warehouse.was_loaded(name) and has_input(spark, input_folder, source)
+    }
+    if first_rows:
+        warehouse.replace(first_rows)
     warehouse.create()
     return warehouse
 
 
+@drops_intermediates()
 def load_warehouse(spark: SparkSession, share_root: str, warehouse_folder: str) -> DataFrame:
     """Replace the four report tables with the contents of each project's newest report workbook.
 
@@ -52,17 +54,10 @@ def load_warehouse(spark: SparkSession, share_root: str, warehouse_folder: str)
     share = open_share(spark, share_root)
     warehouse = create_warehouse(spark, warehouse_folder)
     newest = catalog.newest_reports(catalog.describe_files(share).where("role = 'report'"))
-    with (
-        cached(read_workbooks(share, newest)) as read,
-        cached(reports.check_reports(newest, read)) as checked,
-    ):
-        cells = reports.report_cells(read, checked.where("reason IS NULL"))
-        warehouse.replace(
-            {
-                **reports.report_tables(cells),
-                "rejected_reports": checked.where("reason IS NOT NULL"),
-            }
-        )
+    read = materialize(read_workbooks(share, newest))
+    checked = materialize(reports.check_reports(newest, read))
+    tables = reports.report_tables(reports.report_cells(read, checked.where("reason IS NULL")))
+    warehouse.replace({**tables, "rejected_reports": checked.where("reason IS NOT NULL")})
     loaded = stored_reports(warehouse).withColumn("outcome", F.lit("loaded"))
     lines = loaded.unionByName(warehouse.read("rejected_reports"), allowMissingColumns=True)
     row_counts = ["discipline_rows", "curve_rows", "task_rows"]
@@ -88,11 +83,12 @@ def store_sprint_tasks(
 ) -> Warehouse:
     """Replace the stored sprint tasks with those of the schedules, without any report between."""
     lists = sprints.sprint_lists(Schedules.read(spark, input_folder).compared(), ref_date)
-    warehouse = Warehouse(spark, warehouse_folder)
+    warehouse = create_warehouse(spark, warehouse_folder)
     warehouse.replace({"sprint_tasks": sprints.document_tasks(lists)})
     return warehouse
 
 
+@drops_intermediates()
 def import_resource_grids(
     cells: DataFrame,
     warehouse_folder: str,
@@ -107,13 +103,13 @@ def import_resource_grids(
     """
     books = first_books(cells, "grid") if books is None else books
     projects = books.select("project")
-    warehouse = Warehouse(cells.sparkSession, warehouse_folder)
-    with cached(resources.grid_hours(book_cells(cells, "grid", books), layout)) as hours:
-        loads = {
-            "resource_load": Load.replacing(projects, resources.accepted_hours(hours)),
-            "rejected_hours": Load.replacing(projects, resources.rejected_hours(hours)),
-        }
-        warehouse.commit(loads, marks)
+    hours = materialize(resources.grid_hours(book_cells(cells, "grid", books), layout))
+    loads = {
+        "resource_load": Load.replacing(projects, resources.accepted_hours(hours)),
+        "rejected_hours": Load.replacing(projects, resources.rejected_hours(hours)),
+    }
+    warehouse = create_warehouse(cells.sparkSession, warehouse_folder)
+    warehouse.commit(loads, marks)
     return warehouse
 
 
@@ -125,7 +121,7 @@ def import_integrated_schedule(
 ) -> int:
     """Replace the stored timeline with the portfolio's sheet, and return its number of rows."""
     activities = timeline.typed_activities(read_input(spark, input_folder, "integrated_activities"))
-    warehouse = Warehouse(spark, warehouse_folder)
+    warehouse = create_warehouse(spark, warehouse_folder)
     warehouse.replace({"integrated_schedule": activities}, marks)
     imported = warehouse.read("integrated_schedule").count()
     log.info("imported %d timeline activities", imported)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.config import MATCHING_RULES, MatchingRules
 from plumbline.operators import packages, reconcile
-from plumbline.runtime import cached
+from plumbline.runtime import drops_intermediates, materialize
 from plumbline.sources.inputs import read_input, read_optional_input
 from plumbline.sources.store import TableStore
 
@@ -44,6 +44,7 @@ class Plans:
         return reconcile.trace_documents(matched, located, self.supplier)
 
 
+@drops_intermediates()
 def reconcile_schedules(
     plans: Plans, output_folder: str, rules: MatchingRules = MATCHING_RULES
 ) -> TableStore:
@@ -51,15 +52,15 @@ def reconcile_schedules(
 
     ``rules`` holds the discipline codes and the package rules.
     """
+    traced = materialize(plans.traced(rules))
+    mapped = reconcile.mappings(traced)
+    links = reconcile.package_links(mapped, plans.supplier)
     output = TableStore(plans.master.sparkSession, output_folder)
-    with cached(plans.traced(rules)) as traced:
-        mapped = reconcile.mappings(traced)
-        with cached(reconcile.package_links(mapped, plans.supplier)) as links:
-            output.replace(
-                {
-                    "master": reconcile.updated_master(plans.master, mapped, links),
-                    "mapping_report": reconcile.mapping_report(mapped, plans.staffed_packages()),
-                    "inconsistencies": reconcile.inconsistency_report(traced, links),
-                }
-            )
+    output.replace(
+        {
+            "master": reconcile.updated_master(plans.master, mapped, links),
+            "mapping_report": reconcile.mapping_report(mapped, plans.staffed_packages()),
+            "inconsistencies": reconcile.inconsistency_report(traced, links),
+        }
+    )
     return output

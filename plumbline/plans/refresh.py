@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.operators import finance
 from plumbline.plans import dashboards, loading
 from plumbline.plans.comparison import Schedules, report_tables
-from plumbline.runtime import cached
+from plumbline.runtime import drops_intermediates, materialize
 from plumbline.sources.inputs import read_input
 from plumbline.sources.store import TableStore
 from plumbline.sources.warehouse import REPORT_TABLES, TABLES
@@ -22,6 +22,7 @@ LOADED_TABLES = (*REPORT_TABLES, "resource_load", "integrated_schedule")
 Marks = Mapping[str, object]
 
 
+@drops_intermediates()
 def weekly_refresh(
     spark: SparkSession,
     input_folder: str,
@@ -41,9 +42,9 @@ def weekly_refresh(
     def load_reports(marks: Marks) -> None:
         schedules = Schedules.read(spark, input_folder)
         register = read_input(spark, input_folder, "doc_register")
-        with cached(schedules.compared()) as compared:
-            earned = finance.financial_progress(schedules.projects(), compared, register)
-            warehouse.replace({**report_tables(compared, ref_date), "financial_progress": earned}, marks)
+        compared = materialize(schedules.compared())
+        earned = finance.financial_progress(schedules.projects(), compared, register)
+        warehouse.replace({**report_tables(compared, ref_date), "financial_progress": earned}, marks)
 
     def load_resources(marks: Marks) -> None:
         cells = read_input(spark, input_folder, "sheet_cells")

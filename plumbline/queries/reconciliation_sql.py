@@ -2,6 +2,13 @@
 
 from plumbline.queries.terms_sql import date_text, links, trimmed
 
+DISCIPLINE = """
+    CASE string_split(doc_name, '-')[5] WHEN 'P' THEN 'Processo' WHEN 'M' THEN 'Mecânica'
+        WHEN 'U' THEN 'Tubulação' WHEN 'T' THEN 'Tubulação' WHEN 'S' THEN 'Estrutura'
+        WHEN 'E' THEN 'Elétrica' WHEN 'J' THEN 'Automação' WHEN 'J00001' THEN 'Automação'
+        WHEN 'C' THEN 'Civil' END
+"""
+
 CLASSIFY_DOCUMENTS = f"""
     SELECT project, row_no AS register_row, doc_name, discipline, prefix,
         CASE WHEN discipline = 'Mecânica' AND prefix IN ('ML', 'AG')
@@ -15,11 +22,7 @@ CLASSIFY_DOCUMENTS = f"""
             WHEN discipline = 'Automação' AND prefix IN ('LI', 'LE', 'DI', 'RE') THEN 'LI/LE/DI/RE'
         END AS rule_target
     FROM (
-        SELECT *,
-            CASE string_split(doc_name, '-')[5] WHEN 'P' THEN 'Processo' WHEN 'M' THEN 'Mecânica'
-                WHEN 'U' THEN 'Tubulação' WHEN 'T' THEN 'Tubulação' WHEN 'S' THEN 'Estrutura'
-                WHEN 'E' THEN 'Elétrica' WHEN 'J' THEN 'Automação' WHEN 'J00001' THEN 'Automação'
-                WHEN 'C' THEN 'Civil' END AS discipline,
+        SELECT *, {DISCIPLINE} AS discipline,
             {trimmed("string_split(doc_type, ' - ')[1]")} AS prefix,
             CASE WHEN contains(lower(title), 'silo') THEN 1
                 WHEN regexp_matches(lower(title), 'dust|despoeiramento|baghouse') THEN 2

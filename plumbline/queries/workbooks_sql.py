@@ -129,7 +129,7 @@ _REPORTS = f"""
             AND NOT contains({_FILE_NAME}, 'Sprint_')
         GROUP BY project, file_path
         QUALIFY 1 = row_number() OVER (PARTITION BY project
-            ORDER BY snapshot_date DESC NULLS LAST, {_REVISION} DESC, file_path DESC))
+            ORDER BY {_FILE_DATE} DESC NULLS LAST, {_REVISION} DESC, file_path DESC))
     WHERE sheets = 4 AND headers = 9
 """
 _REPORT_RECORDS = f"""

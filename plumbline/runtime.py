@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.sources.folders import Folder
+
 T = TypeVar("T")
 
 BLOCK_ROWS_SETTING = "spark.plumbline.blockRows"
@@ -25,12 +29,12 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key's join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let skew splitting and coalescing reach the last stage of a cached frame.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording each expression's Python call site doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_intermediates: ContextVar[list[Folder] | None] = ContextVar("intermediates", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``spark-submit`` may supply the master."""
@@ -66,39 +70,54 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a table in the shared folder, and read it back.
+    """Compute ``frame`` once into an intermediate table in the shared folder, and read it back.
 
     The result outlives any executor, has no lineage, and gives the optimizer true sizes.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
-    frame.write.parquet(folder)
+    frame.write.mode("errorifexists").parquet(folder)
+    made = _intermediates.get()
+    if made is not None:
+        made.append(Folder(spark, folder))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    with cached_all({"frame": frame}) as frames:
-        yield frames["frame"]
+def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` for several independent frames, side by side."""
+    spark = next(iter(frames.values())).sparkSession
+    stored = concurrently(spark, (partial(materialize, frame) for frame in frames.values()))
+    return dict(zip(frames, stored))
 
 
 @contextmanager
-def cached_all(frames):
-    import os
-    from functools import partial
-    if os.environ.get("MODE") == "persist":
-        for f in frames.values(): f.persist()
-        try: yield frames
-        finally:
-            for f in frames.values(): f.unpersist()
-    else:
-        spark = next(iter(frames.values())).sparkSession
-        fn = materialize if os.environ.get("MODE") != "checkpoint" else (lambda f: f.checkpoint())
-        yield dict(zip(frames, concurrently(spark, [partial(fn, f) for f in frames.values()])))
+def drops_intermediates() -> Iterator[None]:
+    """Afterwards remove the tables that ``materialize`` made within, and nothing else.
+
+    This decorates jobs whose results are stored by the time they return. Outside such a job,
+    intermediate tables stay, as checkpoints do, because a lazy result may still read them.
+    """
+    made: list[Folder] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]
+
+
+def full_width(spark: SparkSession) -> int:
+    """A number of tasks that keeps all cores busy, for work that costs more than its bytes show."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -57,6 +57,10 @@ class Folder:
         self._rename(draft, free)
         return f"{self.path}/{free}"
 
+    def remove(self) -> None:
+        """Delete the folder. This is only for intermediate tables that the running job wrote."""
+        self._system.delete(self._child(""), True)
+
     def _rename(self, name: str, new_name: str) -> None:
         if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(f"another run has taken {self.path}/{new_name}")

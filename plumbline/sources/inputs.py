@@ -52,12 +52,16 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return TableStore(spark, folder).read(name)
 
 
+def has_input(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``read_input`` would find the table."""
+    return Folder(spark, folder).has(f"{name}.parquet") or name in TableStore(spark, folder).tables()
+
+
 def read_optional_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """As ``read_input``, but empty when the table is absent, as hand-entered ones are at first."""
-    try:
+    if has_input(spark, folder, name):
         return read_input(spark, folder, name)
-    except LookupError:
-        return no_rows(spark, StructType.fromDDL(INPUT_SCHEMAS[name]))
+    return no_rows(spark, StructType.fromDDL(INPUT_SCHEMAS[name]))
 
 
 def stream_input(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumbline.functions.paths import path_project
-from plumbline.runtime import materialize
+from plumbline.runtime import full_width, materialize
 from plumbline.sources import xlsx
 from plumbline.sources.folders import Folder
 from plumbline.sources.inputs import INPUT_SCHEMAS
@@ -88,7 +88,7 @@ def read_workbooks(share: DataFrame, chosen: DataFrame | None = None) -> DataFra
     if chosen is not None:
         files = files.join(chosen.select("file_path"), "file_path", "left_semi")
     # Unpacking costs far more than a file's size suggests, so files are dealt out evenly.
-    cells = files.repartition(_tasks(share.sparkSession), "file_path").mapInArrow(
+    cells = files.repartition(full_width(share.sparkSession), "file_path").mapInArrow(
         extract, from_arrow_schema(_CELLS)
     )
     return cells.withColumn("project", path_project("file_path"))
@@ -104,7 +104,7 @@ def _list_folder(spark: SparkSession, root: str) -> DataFrame:
         def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, base = FileSystem.from_uri(uri)
             for batch in batches:
-                yield batch.filter(batch["is_file"])
+                yield batch.filter(batch["is_file"]).cast(_ENTRIES)
                 for entry in batch.to_pylist():
                     if entry["is_file"]:
                         continue
@@ -117,7 +117,7 @@ def _list_folder(spark: SparkSession, root: str) -> DataFrame:
                     ]
                     yield pa.record_batch(columns, schema=_ENTRIES)
 
-        spread = entries.repartition(_tasks(spark), "file_path")
+        spread = entries.repartition(full_width(spark), "file_path")
         return spread.mapInArrow(expand, from_arrow_schema(_ENTRIES))
 
     top = spark.sql("SELECT '' AS file_path, timestamp(NULL) AS modified_at, false AS is_file")
@@ -125,8 +125,3 @@ def _list_folder(spark: SparkSession, root: str) -> DataFrame:
     files = opened(project_folders, recursive=True).where("is_file").drop("is_file")
     # The share keeps changing, and every step of a job must see the same listing.
     return materialize(files).withColumn("share_uri", F.lit(uri))
-
-
-def _tasks(spark: SparkSession) -> int:
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

@@ -104,6 +104,10 @@ class TableStore:
         """The names of the stored tables."""
         return list(self._manifest()["tables"])
 
+    def was_loaded(self, name: str) -> bool:
+        """Whether the table has ever had a load, even an empty one."""
+        return bool(self._manifest()["tables"].get(name, {}).get("loads"))
+
     def mark(self, name: str) -> object:
         """The value that the latest commit with the mark ``name`` gave it, else None."""
         return self._manifest()["marks"].get(name)

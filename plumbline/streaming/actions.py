@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plumbline.operators import actions
 from plumbline.operators.relational import lookup_join, no_rows
 from plumbline.plans.action_log import record_actions
-from plumbline.runtime import cached
+from plumbline.runtime import materialize
 from plumbline.sources.store import Load, TableStore
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming.runner import start_stream
@@ -44,7 +44,8 @@ def follow_pending_comments(
     store.replace({"pending_comments": actions.pending_comments(listed, known)})
     lengths = store.read("pending_comments").select("project", "listed")
 
-    def update(changed: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch)
         projects = changed.select("project")
         pending = actions.pending_comments(lengths.join(projects, "project"), changed)
         store.commit(
@@ -64,7 +65,8 @@ def follow_sprint_activity(
     weeks = actions.sprint_activity(log)
     store.declare({"sprint_activity": weeks.schema})
 
-    def update(changed: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch)
         keys = changed.select("project", "week_end")
         store.commit({"sprint_activity": Load.replacing(keys, changed)})
 
@@ -98,13 +100,13 @@ def follow_document_states(
             return lookup_join(store.read(table), documents, actions.DOCUMENT, "left_semi")
 
         answers = actions.answer_times(batch)
-        tallies = actions.merge_tallies(new.union(stored("document_states").select(*new.columns)))
-        with cached(tallies) as merged:
-            states = actions.document_states(merged, answers.union(stored("answer_times")))
-            loads = {
-                "document_states": Load.replacing(documents, states),
-                "answer_times": Load.appended(answers),
-            }
-            store.commit(loads, {mark: batch_id})
+        earlier = stored("document_states").select(*new.columns)
+        tallies = materialize(actions.merge_tallies(new.union(earlier)))
+        states = actions.document_states(tallies, answers.union(stored("answer_times")))
+        loads = {
+            "document_states": Load.replacing(documents, states),
+            "answer_times": Load.appended(answers),
+        }
+        store.commit(loads, {mark: batch_id})
 
     return start_stream(log, store, "document_states", update, interval)

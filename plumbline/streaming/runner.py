@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plumbline.runtime import cached
+from plumbline.runtime import drops_intermediates
 from plumbline.sources.store import TableStore
 
 
@@ -23,16 +23,11 @@ def start_stream(
     The stream takes what has arrived and stops, or with an ``interval`` such as '1 minute' keeps
     running. Its checkpoint lies in the store, so progress and tables always move together.
     """
-
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows_of_batch:
-            apply_batch(rows_of_batch, batch_id)
-
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**trigger)
-        .foreachBatch(apply_once)
+        .foreachBatch(drops_intermediates()(apply_batch))
         .start()
     )

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.functions.paths import file_date, path_project
 from plumbline.operators import catalog, progress, reports, schedule
-from plumbline.runtime import cached
+from plumbline.runtime import materialize
 from plumbline.sources.share import read_workbooks
 from plumbline.sources.store import Load, TableStore
 from plumbline.sources.warehouse import Warehouse
@@ -28,7 +28,8 @@ def follow_schedule_kpis(
     )
     store.declare({"schedule_kpis": kpis.schema})
 
-    def update(changed: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch)
         newest = schedule.newest_snapshots(changed.union(store.read("schedule_kpis", changed)))
         current = changed.join(newest, ["project", "snapshot_date"])
         store.commit({"schedule_kpis": Load.replacing(current.select("project"), current)})
@@ -50,18 +51,16 @@ def follow_reports(
 
     def load(batch: DataFrame, _: int) -> None:
         arrived = batch.select("project", "file_path", file_date("file_path").alias("snapshot_date"))
-        with (
-            cached(read_workbooks(batch)) as read,
-            cached(reports.check_reports(arrived, read)) as checked,
-        ):
-            sound = checked.where("reason IS NULL").select("project", "file_path")
-            stored = warehouse.read("kpis", sound).select("project", "file_path")
-            newest = catalog.newest_reports(sound.union(stored))
-            with cached(newest.join(stored, "file_path", "left_anti")) as newer:
-                tables = reports.report_tables(reports.report_cells(read, newer))
-                loads = {name: Load.replacing(newer.select("project"), rows) for name, rows in tables.items()}
-                failed = checked.where("reason IS NOT NULL")
-                loads["rejected_reports"] = Load.replacing(failed.select("project", "file_path"), failed)
-                warehouse.commit(loads)
+        read = materialize(read_workbooks(batch))
+        checked = materialize(reports.check_reports(arrived, read))
+        failed = checked.where("reason IS NOT NULL")
+        sound = checked.where("reason IS NULL").select("project", "file_path")
+        stored = warehouse.read("kpis", sound).select("project", "file_path")
+        newest = catalog.newest_reports(sound.union(stored))
+        newer = materialize(newest.join(stored, "file_path", "left_anti"))
+        tables = reports.report_tables(reports.report_cells(read, newer))
+        loads = {name: Load.replacing(newer.select("project"), rows) for name, rows in tables.items()}
+        loads["rejected_reports"] = Load.replacing(failed.select("project", "file_path"), failed)
+        warehouse.commit(loads)
 
     return start_stream(landed, warehouse, "reports", load, interval)
