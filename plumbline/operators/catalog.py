@@ -1,4 +1,4 @@
-"""What the files on the planning share are, judged by their paths alone."""
+"""What the files on the planning share are, going by their paths alone."""
 
 from __future__ import annotations
 

@@ -125,18 +125,16 @@ def final_progress(curve: DataFrame) -> DataFrame:
 def curve_chart_series(curve: DataFrame) -> DataFrame:
     """Each project's issue curve as aligned arrays of dd/mm labels, planned and actual totals."""
     point = F.struct(
-        "curve_date", or_zero("issue_planned_cum").alias("planned"), "issue_actual_cum"
+        F.date_format("curve_date", "dd/MM").alias("label"),
+        or_zero("issue_planned_cum").alias("planned"),
+        F.col("issue_actual_cum").alias("actual"),
     )
     series = curve.groupBy("project").agg(
         F.max("snapshot_date").alias("last_update"),
         ordered_list(point, _day_order(curve)).alias("points"),
     )
     return series.selectExpr(
-        "project",
-        "last_update",
-        "transform(points.curve_date, day -> date_format(day, 'dd/MM')) AS labels",
-        "points.planned AS planned",
-        "points.issue_actual_cum AS actual",
+        "project", "last_update", "points.label AS labels", "points.planned", "points.actual"
     )
 
 

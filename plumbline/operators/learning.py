@@ -2,7 +2,7 @@
 
 Each model comes as three parts. Its ``examples`` have a ``split`` ('train', 'test' or 'score'), a
 label and ``tokens``, the facts that the model may see. Its ``Learner`` says how to fit and apply
-it, and how to measure it. Tokens are hashed, so a model's size is fixed however many projects and
+it, and how to measure it. Tokens are hashed, so a model's size is bounded however many projects and
 people there are, and ones that it never saw need no special care.
 """
 
@@ -25,7 +25,8 @@ from plumbline.functions.text import folded, or_empty, resource_list, segment
 from plumbline.operators.milestones import MILESTONE, milestones
 from plumbline.operators.packages import CODE_SEGMENT, document_discipline
 
-HASH_BUCKETS = 2**16
+# Tokens are hashed into about as many buckets as there are train rows, within these powers of two.
+MIN_HASH_BITS, MAX_HASH_BITS = 14, 22
 MAX_ITERATIONS = 25
 # The ridge penalty, as the number of rows that a token needs before it is half believed.
 PRIOR_ROWS = 16
@@ -41,7 +42,7 @@ class Learner:
     """
 
     output: str
-    stages: Callable[[DataFrame], list]
+    stages: Callable[[DataFrame, int], list]
     prediction: Callable[[], Column]
     fallback: str
     quality: Callable[[DataFrame], DataFrame]
@@ -49,10 +50,12 @@ class Learner:
     def fit(self, examples: DataFrame) -> PipelineModel | None:
         """A model of the train rows alone, or None when there are none."""
         train = examples.where("split = 'train'")
-        if train.isEmpty():
+        rows = train.count()
+        if not rows:
             return None
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_BUCKETS)
-        return Pipeline(stages=[hashing, *self.stages(train)]).fit(train)
+        bits = min(max(rows.bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits)
+        return Pipeline(stages=[hashing, *self.stages(train, rows)]).fit(train)
 
     def score(self, model: PipelineModel | None, examples: DataFrame) -> DataFrame:
         """``examples`` with the model's output in place of their tokens and label."""
@@ -154,9 +157,9 @@ def _split(label: Column, day: str, test_from: date) -> Column:
     return F.when(label.isNull(), "score").otherwise(known).alias("split")
 
 
-def _risk_stages(train: DataFrame) -> list:
+def _risk_stages(train: DataFrame, rows: int) -> list:
     # A yes-or-no outcome carries about a quarter of the weight of a measured one.
-    penalty = PRIOR_ROWS / 4 / train.count()
+    penalty = PRIOR_ROWS / 4 / rows
     return [
         LogisticRegression(
             family="binomial", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
@@ -164,8 +167,8 @@ def _risk_stages(train: DataFrame) -> list:
     ]
 
 
-def _duration_stages(train: DataFrame) -> list:
-    penalty = PRIOR_ROWS / train.count()
+def _duration_stages(train: DataFrame, rows: int) -> list:
+    penalty = PRIOR_ROWS / rows
     return [
         LinearRegression(
             solver="l-bfgs", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
@@ -173,7 +176,7 @@ def _duration_stages(train: DataFrame) -> list:
     ]
 
 
-def _discipline_stages(train: DataFrame) -> list:
+def _discipline_stages(train: DataFrame, rows: int) -> list:
     indexer = StringIndexer(inputCol="discipline", outputCol="label", handleInvalid="keep").fit(train)
     naming = IndexToString(inputCol="prediction", outputCol="name", labels=indexer.labels)
     return [indexer, NaiveBayes(smoothing=0.01), naming]

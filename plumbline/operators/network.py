@@ -34,9 +34,8 @@ NODE = ["graph", "node"]
 
 
 def number_nodes(rows: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
-    """The first of the ``rows`` of each ``graph`` and ``name``, with its position as ``node``."""
-    numbered = with_position(rows, ["graph"], order, "node")
-    return materialize(first_rows(numbered, ["graph", "name"], ["node"]))
+    """The first of the ``rows`` of each ``graph`` and ``name``, numbered in order as ``node``."""
+    return materialize(with_position(first_rows(rows, ["graph", "name"], order), ["graph"], order, "node"))
 
 
 def resolve_links(links: DataFrame, nodes: DataFrame) -> DataFrame:

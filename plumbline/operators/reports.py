@@ -13,6 +13,7 @@ from plumbline.operators.extracts import SCHEDULE_FIELDS
 from plumbline.operators.relational import lookup_join
 from plumbline.operators.sheets import as_date_cell, as_number, named_fields, read_table
 from plumbline.operators.sprints import SPRINT_TASK_DETAILS, document_tasks
+from plumbline.runtime import materialize
 from plumbline.vocabulary import (
     ADHERENCE_LABEL,
     CURRENT_SPRINT,
@@ -50,10 +51,16 @@ def check_reports(reports: DataFrame, cells: DataFrame) -> DataFrame:
     headers = list(CURVE_HEADERS.values())
     is_header = (sheet == CURVE_SHEET) & (F.col("row_no") == 0) & value.isin(headers)
     problem = F.col("problem") if "problem" in cells.columns else F.lit(None).cast("string")
-    contents = cells.groupBy("file_path").agg(
-        F.collect_set(F.when(sheet.isin(*REPORT_SHEETS), sheet)).alias("sheets"),
-        F.collect_set(F.when(is_header, value)).alias("headers"),
-        F.max(problem).alias("problem"),
+    parts = cells.select(
+        "file_path",
+        F.when(sheet.isin(*REPORT_SHEETS), sheet).alias("sheet"),
+        F.when(is_header, value).alias("header"),
+        problem.alias("problem"),
+    ).distinct()
+    contents = parts.groupBy("file_path").agg(
+        F.collect_set("sheet").alias("sheets"),
+        F.collect_list("header").alias("headers"),
+        F.max("problem").alias("problem"),
     )
 
     def missing(kind: str, names: list[str]) -> Column:
@@ -83,8 +90,8 @@ def newest_report_cells(archive: DataFrame) -> DataFrame:
     """
     cells = archive.where("book_kind = 'report'")
     books = cells.select("project", "file_path").distinct().where(~is_sprint_digest())
-    checked = check_reports(newest_reports(books), cells)
-    return report_cells(cells, checked.where("reason IS NULL"))
+    complete = check_reports(newest_reports(books), cells).where("reason IS NULL")
+    return report_cells(cells, materialize(complete))
 
 
 def report_disciplines(cells: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from plumbline.functions.numbers import progress
 from plumbline.functions.text import decoded, trimmed
 from plumbline.operators.ordering import head_and_tail, with_position
 from plumbline.operators.relational import lookup_join
+from plumbline.runtime import materialize
 from plumbline.vocabulary import ADDED_TAG, LATE_STATUS, REMOVED_TAG, STAGE_NAMES
 
 # Each typed date, by the text column that it is read from.
@@ -67,16 +68,15 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("project").agg(F.max("snapshot_date").alias("snapshot_date"))
 
 
-def current_rows(snapshots: DataFrame) -> DataFrame:
-    """The rows of each project's newest snapshot."""
-    return lookup_join(
-        snapshots, newest_snapshots(snapshots), ["project", "snapshot_date"], "left_semi"
-    )
+def current_rows(snapshots: DataFrame, projects: DataFrame | None = None) -> DataFrame:
+    """The rows of each project's newest snapshot, or of the snapshots that ``projects`` names."""
+    newest = materialize(newest_snapshots(snapshots)) if projects is None else projects
+    return lookup_join(snapshots, newest, ["project", "snapshot_date"], "left_semi")
 
 
 def compared_projects(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
     """The projects that have both a baseline and a snapshot, with the newest one's date."""
-    return newest_snapshots(snapshots).join(baseline.select("project").distinct(), "project")
+    return materialize(newest_snapshots(snapshots).join(baseline.select("project").distinct(), "project"))
 
 
 def absent_from(tasks: DataFrame, others: DataFrame, key: Sequence[str] = ("task",)) -> DataFrame:
@@ -89,14 +89,16 @@ def compared_rows(
     baseline: DataFrame,
     key: Sequence[str] = ("task",),
     include_removed: bool = True,
+    projects: DataFrame | None = None,
 ) -> DataFrame:
     """Each compared project's current rows, and the baseline rows whose name has vanished.
 
     Work that was dropped from the schedule so keeps counting against the plan; ``is_removed``
     marks it. Names are the trimmed ``key`` columns. All rows carry the newest snapshot's date.
+    Pass ``projects`` to reuse ``compared_projects``, or to compare other snapshots than the newest.
     """
-    projects = compared_projects(snapshots, baseline)
-    current = lookup_join(snapshots, projects, ["project", "snapshot_date"], "left_semi")
+    projects = compared_projects(snapshots, baseline) if projects is None else projects
+    current = current_rows(snapshots, projects)
     kept = current.withColumn("is_removed", F.lit(False))
     if not include_removed:
         return kept

@@ -17,6 +17,7 @@ from plumbline.functions.dates import schedule_date
 from plumbline.functions.numbers import number, truncated
 from plumbline.functions.text import complaint, trimmed
 from plumbline.operators.relational import lookup_join
+from plumbline.runtime import materialize
 
 SHEET = ("file_path", "sheet_no")
 _CELL_COLUMNS = ("row_no", "col_no", "cell_type", "cell_value")
@@ -73,7 +74,7 @@ def named_fields(headers: Mapping[str, str], **readings: Callable[[], Column]) -
 def first_books(cells: DataFrame, kind: str) -> DataFrame:
     """Each project's book of ``kind`` with the smallest ``file_path``."""
     books = cells.where(F.col("book_kind") == kind)
-    return books.groupBy("project").agg(F.min("file_path").alias("file_path"))
+    return materialize(books.groupBy("project").agg(F.min("file_path").alias("file_path")))
 
 
 def book_cells(cells: DataFrame, kind: str, books: DataFrame | None = None) -> DataFrame:
@@ -100,7 +101,8 @@ def typed_cells(cells: DataFrame) -> DataFrame:
 def header_rows(cells: DataFrame) -> DataFrame:
     """Each sheet's ``header_row``: the first of its rows with the most cells."""
     widths = cells.groupBy(*SHEET, "row_no").agg(F.count("*").alias("width"))
-    return widths.groupBy(*SHEET).agg(F.expr("min_by(row_no, struct(-width, row_no)) AS header_row"))
+    widest = F.expr("min_by(row_no, struct(-width, row_no)) AS header_row")
+    return materialize(widths.groupBy(*SHEET).agg(widest))
 
 
 def sheet_layouts(

@@ -100,7 +100,7 @@ def export_actions(
             .save(draft, file_format)
         )
 
-    folder = Folder(spark, output_folder).publish_revision(f"{run_time:%Y-%m-%dT%H%M%S}", write)
+    folder, _ = Folder(spark, output_folder).publish_revision(f"{run_time:%Y-%m-%dT%H%M%S}", write)
     stamped = actions.where("exported_at IS NULL").withColumn("exported_at", F.lit(run_time))
     warehouse.commit({"actions": Load.replacing(stamped.select("project", "action_id"), stamped)})
     written = spark.read.options(**options).load(folder, file_format, shown.schema)

@@ -8,9 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.operators import curves, progress, schedule, sprints
-from plumbline.runtime import concurrently, drops_intermediates, materialize
+from plumbline.runtime import concurrently, drops_intermediates
 from plumbline.sources.folders import Folder
 from plumbline.sources.inputs import read_input
 from plumbline.sources.store import write_by_project
@@ -18,27 +19,23 @@ from plumbline.sources.store import write_by_project
 
 @dataclass(frozen=True)
 class Schedules:
-    """The two schedule tables, and the frames that most jobs start from."""
+    """The two schedule tables, and the projects that are in both with their newest snapshot's date."""
 
     snapshots: DataFrame
     baseline: DataFrame
+    projects: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, input_folder: str) -> Schedules:
-        """The schedule tables of an input folder."""
-        return cls(
-            read_input(spark, input_folder, "schedule_tasks"),
-            read_input(spark, input_folder, "baseline_tasks"),
-        )
-
-    def projects(self) -> DataFrame:
-        """The projects that can be compared, with their newest snapshot's date."""
-        return schedule.compared_projects(self.snapshots, self.baseline)
+        """The schedules of an input folder."""
+        snapshots = read_input(spark, input_folder, "schedule_tasks")
+        baseline = read_input(spark, input_folder, "baseline_tasks")
+        return cls(snapshots, baseline, schedule.compared_projects(snapshots, baseline))
 
     def compared(self) -> DataFrame:
-        """Their typed compared rows."""
-        typed = schedule.typed_tasks(schedule.compared_rows(self.snapshots, self.baseline))
-        return typed.drop(*schedule.DATE_TEXTS.values())
+        """The projects' typed compared rows."""
+        rows = schedule.compared_rows(self.snapshots, self.baseline, projects=self.projects)
+        return schedule.typed_tasks(rows).drop(*schedule.DATE_TEXTS.values())
 
 
 @dataclass(frozen=True)
@@ -69,22 +66,24 @@ def compare_schedules(
     Projects that lack a baseline or a snapshot are named in ``outcomes`` and stop nothing.
     """
     schedules = Schedules.read(spark, input_folder)
-    rows = materialize(schedule.schedule_diff(schedules.compared(), schedules.baseline))
-    parts = {
-        "base": progress.stage_flags(rows, ref_date),
-        "kpis": progress.schedule_kpis(rows, ref_date),
-        "discipline_summary": progress.discipline_summary(rows),
-        "curve": curves.s_curve(rows, ref_date),
-        "completed": progress.completed_tasks(rows),
-        "overdue": progress.overdue_tasks(rows, ref_date),
-        "sprint_lists": sprints.sprint_lists(rows, ref_date),
-        "outcomes": progress.comparison_outcomes(schedules.snapshots, schedules.baseline, rows, ref_date),
-    }
 
-    def write(draft: str) -> None:
+    def write(draft: str) -> StructType:
+        diff = schedule.schedule_diff(schedules.compared(), schedules.baseline)
+        write_by_project(progress.stage_flags(diff, ref_date), f"{draft}/base")
+        # The other parts are drawn from the written base, so the schedules are compared only once.
+        rows = spark.read.schema(diff.schema).parquet(f"{draft}/base")
+        parts = {
+            "kpis": progress.schedule_kpis(rows, ref_date),
+            "discipline_summary": progress.discipline_summary(rows),
+            "curve": curves.s_curve(rows, ref_date),
+            "completed": progress.completed_tasks(rows),
+            "overdue": progress.overdue_tasks(rows, ref_date),
+            "sprint_lists": sprints.sprint_lists(rows, ref_date),
+            "outcomes": progress.comparison_outcomes(schedules.snapshots, schedules.baseline, rows, ref_date),
+        }
         writes = (partial(write_by_project, part, f"{draft}/{name}") for name, part in parts.items())
         concurrently(spark, writes)
+        return parts["outcomes"].schema
 
-    folder = Folder(spark, output_folder).publish_revision(run_date.isoformat(), write)
-    outcomes = spark.read.schema(parts["outcomes"].schema).parquet(f"{folder}/outcomes")
-    return Report(folder, outcomes.drop("project_bucket"))
+    folder, schema = Folder(spark, output_folder).publish_revision(run_date.isoformat(), write)
+    return Report(folder, spark.read.schema(schema).parquet(f"{folder}/outcomes").select(*schema.names))

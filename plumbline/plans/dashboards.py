@@ -23,7 +23,7 @@ from plumbline.operators.documents import PAGE_ITEMS, Section, nested_documents
 from plumbline.operators.relational import lookup_join
 from plumbline.operators.sheets import book_cells
 from plumbline.plans.comparison import Schedules, report_tables
-from plumbline.runtime import drops_intermediates, materialize, materialize_all
+from plumbline.runtime import concurrently, drops_intermediates, materialize, materialize_all
 from plumbline.sources.inputs import read_input, read_optional_input
 from plumbline.sources.store import Projects, TableStore
 from plumbline.vocabulary import PORTFOLIO
@@ -50,7 +50,14 @@ PORTFOLIO_SECTIONS = {"menu": ("menu_no",), "members": ("member",), "timeline":
 def project_datasets(tables: Tables) -> dict[str, DataFrame]:
     """Every dataset of the project dashboard. The cards are made from the very same frames."""
     projects, load = tables["kpis"], tables["resource_load"]
-    as_of = curves.curve_as_of(tables["curve"])
+    as_of, worklists, ordered_timeline = concurrently(
+        projects.sparkSession,
+        [
+            lambda: materialize(curves.curve_as_of(tables["curve"])),
+            lambda: sprints.stage_worklists(tables["sprint_tasks"]),
+            lambda: timeline.integrated_timeline(tables["integrated_schedule"]),
+        ],
+    )
     funnels = dashboard.approval_funnel(projects, tables["discipline_summary"])
     pending = actions.pending_comments(
         actions.listed_comments(projects, tables["sprint_tasks"]),
@@ -63,7 +70,7 @@ def project_datasets(tables: Tables) -> dict[str, DataFrame]:
             projects, as_of, pending, funnels, tables["financial_progress"], health
         ),
         "funnels": funnels,
-        "worklists": sprints.stage_worklists(tables["sprint_tasks"]),
+        "worklists": worklists,
         "acted_documents": actions.acted_documents(tables["actions"]),
         "disciplines": expected,
         "discipline_series": dashboard.discipline_chart_series(expected),
@@ -71,7 +78,7 @@ def project_datasets(tables: Tables) -> dict[str, DataFrame]:
         "resource_matrices": resources.resource_matrix(load),
         "resource_axes": resources.resource_axes(load),
         "resource_kpis": resources.resource_kpi_entries(tables["resource_kpis"]),
-        "timeline": timeline.integrated_timeline(tables["integrated_schedule"]),
+        "timeline": ordered_timeline,
     }
 
 
@@ -108,7 +115,7 @@ def portfolio_dashboard(
     """Publish the summary of the portfolio's ``members``, the project menu and the timeline."""
     schedules = Schedules.read(spark, input_folder)
     activities = read_input(spark, input_folder, "integrated_activities")
-    projects, compared = schedules.projects(), schedules.compared()
+    projects, compared = schedules.projects, schedules.compared()
     if members is None:
         members = all_members(projects, activities)
     elif not isinstance(members, DataFrame):
@@ -167,8 +174,13 @@ def dashboard_documents(
         sections = {name: Section(owned(datasets[name]), order) for name, order in orders.items()}
         return nested_documents(sections, page_items).select(F.lit(scope).alias("scope"), "*")
 
-    project = documents("project", PROJECT_SECTIONS, of_projects)
-    portfolio = documents("portfolio", PORTFOLIO_SECTIONS, of_portfolio)
+    project, portfolio = concurrently(
+        spark,
+        [
+            lambda: documents("project", PROJECT_SECTIONS, of_projects),
+            lambda: documents("portfolio", PORTFOLIO_SECTIONS, of_portfolio),
+        ],
+    )
     output = TableStore(spark, output_folder)
     output.replace({"documents": project.union(portfolio)})
     return output
@@ -184,7 +196,7 @@ def _computed_tables(spark: SparkSession, input_folder: str, ref_date: date) ->
     derived = {
         **report_tables(compared, ref_date),
         "resource_load": resources.accepted_hours(resources.grid_hours(grids)),
-        "financial_progress": finance.financial_progress(schedules.projects(), compared, register),
+        "financial_progress": finance.financial_progress(schedules.projects, compared, register),
     }
     return {
         **materialize_all(derived),

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from plumbline.operators import milestones, schedule
+from plumbline.runtime import drops_intermediates, materialize
 from plumbline.sources.store import Load, TableStore
 
 
+@drops_intermediates()
 def merge_snapshots(store: TableStore, snapshots: DataFrame) -> None:
     """Merge schedule rows into the table ``milestones`` of each milestone's latest known state.
 
@@ -16,7 +18,7 @@ def merge_snapshots(store: TableStore, snapshots: DataFrame) -> None:
     greatest date, as even a snapshot without milestones makes the earlier ones inactive.
     """
     states = milestones.milestone_states(schedule.typed_tasks(snapshots))
-    newest = schedule.newest_snapshots(snapshots)
+    newest = materialize(schedule.newest_snapshots(snapshots))
     touched = newest.select("project")
     if "milestones" in store.tables():
         states = states.unionByName(store.read("milestones", touched).drop("is_active"))

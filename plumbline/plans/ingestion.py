@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.config import BOOK_PATHS
-from plumbline.functions.paths import is_workbook
+from plumbline.functions.paths import is_workbook, path_project
 from plumbline.operators import catalog, extracts
 from plumbline.operators.relational import lookup_join, stacked
 from plumbline.operators.sheets import book_cells
@@ -32,9 +32,8 @@ def readable_cells(read: DataFrame) -> DataFrame:
 
 def books_of_kind(share: DataFrame, kind: str, book_paths: Mapping[str, str] = BOOK_PATHS) -> DataFrame:
     """The cells of the share's readable books of one ``kind``. No other file is opened."""
-    files = catalog.describe_files(share).where(is_workbook("file_path"))
-    chosen = files.where(catalog.book_kind(book_paths) == kind)
-    return readable_cells(read_workbooks(share, chosen)).withColumn("book_kind", F.lit(kind))
+    files = _workbooks(share, book_paths).where(F.col("book_kind") == kind)
+    return readable_cells(read_workbooks(files, carry=["book_kind"]))
 
 
 @drops_intermediates()
@@ -44,11 +43,15 @@ def extract_workbook_cells(
     output_folder: str,
     book_paths: Mapping[str, str] = BOOK_PATHS,
 ) -> TableStore:
-    """Store every workbook's cells as ``sheet_cells``, and list the rest in ``unreadable_files``."""
-    workbooks = open_share(spark, share_root).where(is_workbook("file_path"))
+    """Store every workbook's cells as ``sheet_cells``, and list the rest in ``unreadable_files``.
+
+    The table itself refuses the unreadable files' rows, so each workbook is unpacked only once.
+    """
+    cells = read_workbooks(_workbooks(open_share(spark, share_root), book_paths), carry=["book_kind"])
     output = TableStore(spark, output_folder)
-    read = materialize(read_workbooks(workbooks).withColumn("book_kind", catalog.book_kind(book_paths)))
-    output.replace({"sheet_cells": readable_cells(read), "unreadable_files": unreadable_files(read)})
+    output.replace({"sheet_cells": cells.withColumnRenamed("problem", "refusal")})
+    refused = output.refused("sheet_cells").withColumnRenamed("refusal", "problem")
+    output.replace({"unreadable_files": unreadable_files(refused)})
     return output
 
 
@@ -78,6 +81,7 @@ def ingest_schedule_workbooks(spark: SparkSession, share_root: str, output_folde
     return output
 
 
+@drops_intermediates()
 def extract_registers(cells: DataFrame, output_folder: str) -> TableStore:
     """Store the documents of all register books as ``register_rows``.
 
@@ -94,6 +98,7 @@ def extract_registers(cells: DataFrame, output_folder: str) -> TableStore:
     return output
 
 
+@drops_intermediates()
 def ingest_share(
     spark: SparkSession,
     share_root: str,
@@ -119,3 +124,8 @@ def ingest_share(
         }
     )
     return output
+
+
+def _workbooks(share: DataFrame, book_paths: Mapping[str, str]) -> DataFrame:
+    files = share.where(is_workbook("file_path")).withColumn("project", path_project("file_path"))
+    return files.withColumn("book_kind", catalog.book_kind(book_paths))

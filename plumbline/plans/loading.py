@@ -53,7 +53,7 @@ def load_warehouse(spark: SparkSession, share_root: str, warehouse_folder: str)
     """
     share = open_share(spark, share_root)
     warehouse = create_warehouse(spark, warehouse_folder)
-    newest = catalog.newest_reports(catalog.describe_files(share).where("role = 'report'"))
+    newest = materialize(catalog.newest_reports(catalog.describe_files(share).where("role = 'report'")))
     read = materialize(read_workbooks(share, newest))
     checked = materialize(reports.check_reports(newest, read))
     tables = reports.report_tables(reports.report_cells(read, checked.where("reason IS NULL")))
@@ -78,6 +78,7 @@ def stored_reports(warehouse: Warehouse) -> DataFrame:
     return sized.fillna(0, list(names)).withColumnsRenamed(names)
 
 
+@drops_intermediates()
 def store_sprint_tasks(
     spark: SparkSession, input_folder: str, warehouse_folder: str, ref_date: date
 ) -> Warehouse:
@@ -101,7 +102,7 @@ def import_resource_grids(
     A loaded project loses all its earlier hours, even when its new grid is empty. Cells that
     cannot be used are listed with a reason in ``rejected_hours``.
     """
-    books = first_books(cells, "grid") if books is None else books
+    books = first_books(cells, "grid") if books is None else materialize(books)
     projects = books.select("project")
     hours = materialize(resources.grid_hours(book_cells(cells, "grid", books), layout))
     loads = {

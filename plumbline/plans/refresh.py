@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import finance
 from plumbline.plans import dashboards, loading
 from plumbline.plans.comparison import Schedules, report_tables
-from plumbline.runtime import drops_intermediates, materialize
+from plumbline.runtime import concurrently, drops_intermediates, materialize
 from plumbline.sources.inputs import read_input
 from plumbline.sources.store import TableStore
 from plumbline.sources.warehouse import REPORT_TABLES, TABLES
@@ -43,7 +44,7 @@ def weekly_refresh(
         schedules = Schedules.read(spark, input_folder)
         register = read_input(spark, input_folder, "doc_register")
         compared = materialize(schedules.compared())
-        earned = finance.financial_progress(schedules.projects(), compared, register)
+        earned = finance.financial_progress(schedules.projects, compared, register)
         warehouse.replace({**report_tables(compared, ref_date), "financial_progress": earned}, marks)
 
     def load_resources(marks: Marks) -> None:
@@ -62,17 +63,13 @@ def weekly_refresh(
     def write_audit(marks: Marks) -> None:
         warehouse.replace({"load_audit": warehouse.audit(LOADED_TABLES)}, marks)
 
-    steps = (
-        (load_reports, warehouse),
-        (load_resources, warehouse),
-        (load_timeline, warehouse),
-        (publish_dashboards, published),
-        (write_audit, warehouse),
-    )
-    for step, store in steps:
+    def run(step: Callable[[Marks], None], store: TableStore = warehouse) -> None:
         mark = f"refresh:{step.__name__}"
         if run_id is not None and store.mark(mark) == run_id:
             log.info("run %s has finished %s already", run_id, step.__name__)
         else:
             step({mark: run_id})
+
+    concurrently(spark, (partial(run, load) for load in (load_reports, load_resources, load_timeline)))
+    concurrently(spark, (partial(run, publish_dashboards, published), partial(run, write_audit)))
     return warehouse.read("load_audit")

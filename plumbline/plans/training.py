@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from plumbline.operators.learning import Learner
-from plumbline.runtime import concurrently, materialize
+from plumbline.runtime import materialize
 from plumbline.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -35,20 +35,15 @@ def train_model(learner: Learner, examples: DataFrame, output_folder: str) -> Tr
     examples = materialize(examples)
     model = learner.fit(examples)
     scored = learner.score(model, examples)
-    quality = {}
 
-    def write(draft: str) -> None:
-        def measure() -> None:
-            quality.update(learner.quality(scored).first().asDict())
-            Folder(spark, draft).create_text("quality.json", json.dumps(quality))
+    def write(draft: str) -> dict:
+        quality = learner.quality(scored).first().asDict()
+        Folder(spark, draft).write_text("quality.json", json.dumps(quality))
+        if model is not None:
+            model.save(f"{draft}/stages")
+        return quality
 
-        def save() -> None:
-            if model is not None:
-                model.save(f"{draft}/stages")
-
-        concurrently(spark, [measure, save])
-
-    folder = Folder(spark, output_folder).publish_revision("model", write)
+    folder, quality = Folder(spark, output_folder).publish_revision("model", write)
     log.info("stored the model for %s in %s; on the test rows: %s", learner.output, folder, quality)
     return Training(folder, quality, scored)
 

@@ -105,7 +105,7 @@ def baseline_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scope changes and moved dates by document and stage, which a comparison of names misses."""
     schedules = Schedules.read(spark, data_dir)
     return milestones.baseline_variance(
-        schedules.projects(),
+        schedules.projects,
         schedule.typed_tasks(schedules.baseline),
         schedule.typed_tasks(schedule.current_rows(schedules.snapshots)),
     )

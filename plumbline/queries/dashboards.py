@@ -45,7 +45,7 @@ def sprint_workload(spark: SparkSession, data_dir: str, ref_date: date = REF_DAT
 def listed_comments(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
     """How many comment answers each project's current sprint asks for."""
     schedules = Schedules.read(spark, data_dir)
-    return actions.listed_comments(schedules.projects(), _sprint_tasks(schedules, ref_date))
+    return actions.listed_comments(schedules.projects, _sprint_tasks(schedules, ref_date))
 
 
 def pending_comments(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
@@ -78,14 +78,14 @@ def approval_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each project's documents passed each stage, and its approval rate."""
     schedules = Schedules.read(spark, data_dir)
     summary = progress.discipline_summary(schedules.compared())
-    return dashboard.approval_funnel(schedules.projects(), summary)
+    return dashboard.approval_funnel(schedules.projects, summary)
 
 
 def financial_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of contract value that each project's completed documents have earned."""
     schedules = Schedules.read(spark, data_dir)
     register = read_input(spark, data_dir, "doc_register")
-    return finance.financial_progress(schedules.projects(), schedules.compared(), register)
+    return finance.financial_progress(schedules.projects, schedules.compared(), register)
 
 
 def integrated_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,8 @@ def resource_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's share of resource weeks that stayed within the planned hours."""
     cells = read_input(spark, data_dir, "sheet_cells")
-    return resources.resource_health(first_books(cells, "grid"), _load_of(cells))
+    books = first_books(cells, "grid")
+    return resources.resource_health(books, _load_of(cells, books))
 
 
 def resource_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +76,5 @@ def resource_kpi_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return resources.resource_kpi_panel(read_input(spark, data_dir, "resource_kpis"))
 
 
-def _load_of(cells: DataFrame) -> DataFrame:
-    return resources.accepted_hours(resources.grid_hours(book_cells(cells, "grid")))
+def _load_of(cells: DataFrame, books: DataFrame | None = None) -> DataFrame:
+    return resources.accepted_hours(resources.grid_hours(book_cells(cells, "grid", books)))

@@ -1,6 +1,6 @@
 """The results of ``workbooks`` in DuckDB's SQL, for those that need not unpack a file."""
 
-from plumbline.queries.terms_sql import number, one_decimal, trimmed, utc_date, whole
+from plumbline.queries.terms_sql import date_text, number, one_decimal, trimmed, utc_date, whole
 
 _DAY = "[0-9]{2}-[0-9]{2}-[0-9]{4}"
 _FILE_NAME = "string_split(file_path, '/')[-1]"
@@ -96,6 +96,32 @@ NEXT_REPORT_REVISION = """
     WHERE path NOT IN (SELECT file_path FROM workbook_files) GROUP BY project
 """
 
+_SCHEDULE_DATES = ", ".join(
+    f"if(types['{header}'] = 'date', fields['{header}']::DATE, {date_text(f"fields['{header}']")}) AS {name}"
+    for name, header in {
+        "start_date": "Início",
+        "finish_date": "Término",
+        "r0_start": "Início_LB_R0",
+        "r0_finish": "Término_LB_R0",
+        "baseline_finish": "Término da linha de base",
+        "actual_finish": "Término real",
+    }.items()
+)
+_PERCENT = number("replace(replace(fields['% concluída'], '%', ''), ',', '.')")
+# What ``ingest_schedule_workbooks`` gives, where ``sheet_cells`` holds the share's own cells.
+UNPACKED_SCHEDULE_TASKS = f"""
+    SELECT project, if(role = 'baseline', 'baseline', 'current') AS side, row_no,
+        file_date AS snapshot_date, {whole(_number_under("Id"))} AS task_id,
+        fields['Nome do Resumo da Tarefa'] AS doc_name, {trimmed("fields['Nome da Tarefa']")} AS task,
+        fields['Status'] AS status, fields['Disciplina'] AS discipline,
+        if({_PERCENT} > 1, {_PERCENT} / 100, {_PERCENT}) AS progress, {_SCHEDULE_DATES}
+    FROM ({_records("SELECT * FROM sheet_cells WHERE sheet_no = 0", "0")})
+    JOIN ({DISCOVER_WORKBOOKS}) USING (project, file_path)
+    WHERE role IN ('baseline', 'snapshot') AND is_selected AND file_path IN (
+        SELECT file_path FROM sheet_cells
+        WHERE sheet_no = 0 AND row_no = 0 AND cell_value = 'Nome da Tarefa')
+"""
+
 _WITH_WIDEST_ROW = """
     SELECT *, first(row_no) OVER (PARTITION BY file_path, sheet_no ORDER BY width DESC, row_no) AS widest
     FROM (SELECT *, count(*) OVER (PARTITION BY file_path, sheet_no, row_no) AS width FROM sheet_cells)

@@ -72,7 +72,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into an intermediate table in the shared folder, and read it back.
 
-    The result outlives any executor, has no lineage, and gives the optimizer true sizes.
+    The result outlives any executor, has no lineage, and gives the optimizer true sizes. The last
+    matters for a small aggregate of a large table: Spark takes it for large too, and would shuffle
+    the other side of a join before learning that it could have broadcast this one.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")

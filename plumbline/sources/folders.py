@@ -5,9 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from itertools import count
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 class Folder:
     """A folder on the session's Hadoop file systems. Names are relative to it."""
@@ -34,36 +37,52 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole, failing if it exists."""
-        draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._child(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file."""
+        stream = self._system.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._rename(draft, name)
 
-    def publish_revision(self, name: str, write: Callable[[str], object]) -> str:
+    def publish_text(self, name: str, file_name: str, text: str) -> bool:
+        """Make the folder ``name`` appear with one file in it. False if another run has the name."""
+        draft = _draft_name()
+        self.write_text(f"{draft}/{file_name}", text)
+        return self._claim(draft, name)
+
+    def publish_revision(self, name: str, write: Callable[[str], T]) -> tuple[str, T]:
         """Let ``write`` fill a hidden folder, then show it under the first free revision.
 
         Revisions are ``name``, ``name_R1``, ``name_R2`` and so on, so nothing is overwritten, and
-        a run that stops early shows nothing. Returns the published path.
+        a run that stops early shows nothing. Returns the published path and what ``write`` gave.
         """
-        draft = f"_draft-{uuid.uuid4().hex}"
-        write(f"{self.path}/{draft}")
+        draft = _draft_name()
+        written = write(f"{self.path}/{draft}")
         revisions = (f"{name}_R{number}" if number else name for number in count())
         free = next(revision for revision in revisions if not self.has(revision))
-        self._rename(draft, free)
-        return f"{self.path}/{free}"
+        if not self._claim(draft, free):
+            raise FileExistsError(f"another run has just taken {self.path}/{free}; run again")
+        return f"{self.path}/{free}", written
 
     def remove(self) -> None:
         """Delete the folder. This is only for intermediate tables that the running job wrote."""
         self._system.delete(self._child(""), True)
 
-    def _rename(self, name: str, new_name: str) -> None:
-        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
-            raise FileExistsError(f"another run has taken {self.path}/{new_name}")
+    def _claim(self, draft: str, name: str) -> bool:
+        """Rename a draft folder. Of two runs that race for a name, the later ends up inside it."""
+        if self.has(name):
+            return False
+        if self._system.rename(self._child(draft), self._child(name)):
+            return not self.has(f"{name}/{draft}")
+        if self.has(name):
+            return False
+        raise OSError(f"could not publish {self.path}/{name}")
 
     def _child(self, name: str):
         return self._java_path(f"{self.path}/{name}")
+
+
+def _draft_name() -> str:
+    """Spark and Hadoop readers pass over names that open with an underscore."""
+    return f"_draft-{uuid.uuid4().hex}"

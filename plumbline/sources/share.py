@@ -8,7 +8,9 @@ newest report must be noticed and not passed over.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -29,18 +31,14 @@ cloudpickle.register_pickle_by_value(xlsx)
 _ENTRIES = pa.schema(
     {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "is_file": pa.bool_()}
 )
-_CELLS = pa.schema(
-    {
-        "file_path": pa.string(),
-        "problem": pa.string(),
-        "sheet_no": pa.int32(),
-        "sheet": pa.string(),
-        "row_no": pa.int64(),
-        "col_no": pa.int32(),
-        "cell_type": pa.string(),
-        "cell_value": pa.string(),
-    }
-)
+_CELL_COLUMNS = {
+    "sheet_no": pa.int32(),
+    "sheet": pa.string(),
+    "row_no": pa.int64(),
+    "col_no": pa.int32(),
+    "cell_type": pa.string(),
+    "cell_value": pa.string(),
+}
 _CELLS_PER_BATCH = 50_000
 
 
@@ -51,47 +49,46 @@ def open_share(spark: SparkSession, root: str) -> DataFrame:
     return _list_folder(spark, root)
 
 
-def read_workbooks(share: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+def read_workbooks(share: DataFrame, chosen: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty cell of the ``chosen`` files of ``share``, by default of all.
 
-    A file that is no readable workbook gives a single row that holds only its ``problem``.
-    A failure of the storage itself fails the task instead, so that Spark tries again.
+    Each row has its file's ``project`` and ``file_path``, and the share's text columns ``carry``.
+    A file that is no readable workbook gives a single row with its ``problem`` instead of a cell.
+    A failure of the storage itself fails the task, so that Spark tries again.
     """
+    spark = share.sparkSession
+    origin = ["project", "file_path", *carry]
+    schema = pa.schema({**dict.fromkeys([*origin, "problem"], pa.string()), **_CELL_COLUMNS})
+    is_packed = "file_bytes" in share.columns
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush() -> Iterator[pa.RecordBatch]:
-            for start in range(0, len(rows), _CELLS_PER_BATCH):
-                columns = zip(*rows[start : start + _CELLS_PER_BATCH])
-                yield pa.record_batch(list(columns), schema=_CELLS)
-            rows.clear()
-
-        def content(file: dict) -> bytes:
-            if "file_bytes" in file:
+        storage = cache(FileSystem.from_uri)
+
+        def content_of(file: dict) -> bytes:
+            if is_packed:
                 return file["file_bytes"] or b""
-            if file["share_uri"] not in systems:
-                systems[file["share_uri"]] = FileSystem.from_uri(file["share_uri"])
-            system, base = systems[file["share_uri"]]
+            system, base = storage(file["share_uri"])
             with system.open_input_file(f"{base}/{file['file_path']}") as stream:
                 return stream.read()
 
-        rows, systems = [], {}
-        for batch in batches:
-            for file in batch.to_pylist():
-                cells, problem = xlsx.read_cells(content(file))
-                source = (file["file_path"], problem)
-                rows.extend(source + cell for cell in ([(None,) * 6] if problem else cells))
-                if len(rows) >= _CELLS_PER_BATCH:
-                    yield from flush()
-        yield from flush()
-
-    files = share.select("file_path", "file_bytes" if "file_bytes" in share.columns else "share_uri")
+        def rows_of(file: dict) -> Iterator[tuple]:
+            cells, problem = xlsx.read_cells(content_of(file))
+            source = (*(file[name] for name in origin), problem)
+            return (source + cell for cell in ([(None,) * len(_CELL_COLUMNS)] if problem else cells))
+
+        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
+        for chunk in batched(rows, _CELLS_PER_BATCH):
+            yield pa.record_batch(list(zip(*chunk)), schema=schema)
+
+    files = share.withColumn("project", path_project("file_path"))
+    files = files.select(*origin, "file_bytes" if is_packed else "share_uri")
     if chosen is not None:
         files = files.join(chosen.select("file_path"), "file_path", "left_semi")
-    # Unpacking costs far more than a file's size suggests, so files are dealt out evenly.
-    cells = files.repartition(full_width(share.sparkSession), "file_path").mapInArrow(
-        extract, from_arrow_schema(_CELLS)
-    )
-    return cells.withColumn("project", path_project("file_path"))
+    # Unpacking costs far more than the input's size suggests. Files are therefore dealt out to all
+    # cores, unless a packed table has enough parts for that and its bytes need not be shuffled.
+    if not is_packed or len(share.inputFiles()) < spark.sparkContext.defaultParallelism:
+        files = files.repartition(full_width(spark), "file_path")
+    return files.mapInArrow(extract, from_arrow_schema(schema))
 
 
 def _list_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ Every load is an ordinary Spark write into a new folder. It takes effect when a
 manifest names it, and one manifest covers all tables of a commit. A job that stops before that
 point changes nothing, and no stored file is ever rewritten or removed::
 
-    <root>/manifests/00000002.json
+    <root>/manifests/00000002/manifest.json
     <root>/<table>/load_id=00000002-<random>/row_state=accepted/project_bucket=3/*.parquet
 """
 
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 BUCKETS_SETTING = "spark.plumbline.projectBuckets"
 Projects = DataFrame | Collection[str]
+_MANIFEST = "manifest.json"
+_COMMIT_ATTEMPTS = 50
 
 
 def project_buckets(spark: SparkSession) -> int:
@@ -65,13 +67,12 @@ def write_by_project(
 class Load:
     """A change to one table. Build it with ``whole``, ``appended`` or ``replacing``.
 
-    Rows for which ``refusal`` gives a reason are stored apart, and are no part of the table.
+    If ``rows`` has a column ``refusal``, those with a reason in it are stored apart from the table.
     """
 
     rows: DataFrame
     keeps_earlier: bool
     replaced: DataFrame | None = None
-    refusal: Column | None = None
 
     @classmethod
     def whole(cls, rows: DataFrame) -> Load:
@@ -168,15 +169,15 @@ class TableStore:
         self.replace({name: self.read(name)})
 
     def _write(self, name: str, load: Load, load_id: str, buckets: int) -> None:
-        refusal = F.lit(None).cast("string") if load.refusal is None else load.refusal
-        rows = load.rows.withColumn("refusal", refusal).selectExpr(
-            "*", "if(refusal IS NULL, 'accepted', 'refused') AS row_state"
-        )
+        rows = load.rows
+        if "refusal" not in rows.columns:
+            rows = rows.selectExpr("*", "string(NULL) AS refusal")
+        rows = rows.selectExpr("*", "if(refusal IS NULL, 'accepted', 'refused') AS row_state")
         if load.replaced is not None:
             rows = stacked([rows, load.replaced.selectExpr("*", "'replaced' AS row_state")])
         folder = self._load_folder(name, load_id)
         write_by_project(rows, folder, buckets, split_by=["row_state"])
-        if load.refusal is not None and Folder(self.spark, folder).has("row_state=refused"):
+        if Folder(self.spark, folder).has("row_state=refused"):
             log.warning("table %s refused rows; see %s/row_state=refused", name, folder)
 
     def _stored(self, name: str, table: dict) -> DataFrame:
@@ -203,10 +204,11 @@ class TableStore:
         return {"schema": schema.toNullable().jsonValue(), "buckets": buckets, "key": [], "loads": []}
 
     def _table_after(self, name: str, table: dict | None, load: Load, load_id: str) -> dict:
+        schema = load.rows.drop("refusal").schema
         if table is None or not load.keeps_earlier:
-            table = self._new_table(load.rows.schema)
+            table = self._new_table(schema)
         columns = StructType.fromJson(table["schema"]).simpleString()
-        if load.rows.schema.simpleString() != columns:
+        if schema.simpleString() != columns:
             raise ValueError(f"table {name} takes rows of {columns}")
         key = table["key"] if load.replaced is None else load.replaced.columns
         if table["key"] not in ([], key):
@@ -217,7 +219,7 @@ class TableStore:
         """The latest manifest. Versions have no gaps, so bisection finds it without a listing."""
 
         def is_free(version: int) -> bool:
-            return not self._manifests.has(f"{version:08d}.json")
+            return not self._manifests.has(f"{version:08d}/{_MANIFEST}")
 
         limit = 1
         while not is_free(limit):
@@ -225,19 +227,23 @@ class TableStore:
         version = bisect_left(range(1, limit), True, key=is_free)
         if not version:
             return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(self._manifests.read_text(f"{version:08d}.json"))
+        return json.loads(self._manifests.read_text(f"{version:08d}/{_MANIFEST}"))
 
     def _advance(self, seen: dict, tables: Mapping[str, dict], marks: Mapping[str, object]) -> None:
-        latest = self._manifest()
-        changed = [name for name in tables if latest["tables"].get(name) != seen["tables"].get(name)]
-        if changed:
-            raise RuntimeError(f"another job changed {', '.join(changed)} meanwhile; run again")
-        manifest = {
-            "version": latest["version"] + 1,
-            "tables": {**latest["tables"], **tables},
-            "marks": {**latest["marks"], **marks},
-        }
-        self._manifests.create_text(f"{manifest['version']:08d}.json", json.dumps(manifest))
+        """Publish the next manifest. A commit that overtakes this one may only touch other tables."""
+        for _ in range(_COMMIT_ATTEMPTS):
+            latest = self._manifest()
+            changed = [name for name in tables if latest["tables"].get(name) != seen["tables"].get(name)]
+            if changed:
+                raise RuntimeError(f"another job changed {', '.join(changed)} meanwhile; run again")
+            manifest = {
+                "version": latest["version"] + 1,
+                "tables": {**latest["tables"], **tables},
+                "marks": {**latest["marks"], **marks},
+            }
+            if self._manifests.publish_text(f"{manifest['version']:08d}", _MANIFEST, json.dumps(manifest)):
+                return
+        raise RuntimeError(f"could not publish a manifest in {self.root}")
 
 
 def _of_projects(stored: DataFrame, projects: Projects, buckets: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,29 +31,20 @@ class Table:
         return StructType.fromDDL(self.columns)
 
     def conform(self, rows: DataFrame, imported_at: datetime) -> DataFrame:
-        """Give ``rows`` exactly the declared columns and types, with defaults in place of nulls."""
+        """Give ``rows`` the declared columns and types, defaults in place of nulls, and no repeats.
+
+        The added column ``refusal`` says why a row may not be stored, and is null when it may.
+        """
+        types = {column.name: column.dataType.simpleString() for column in self.schema()}
+        sources = {**dict.fromkeys(types, "NULL"), **{name: name for name in rows.columns}}
+        casts = (f"try_cast({sources[name]} AS {kind}) AS {name}" for name, kind in types.items())
         defaults = {"imported_at": imported_at, **self.defaults}
-        present = set(rows.columns)
-        schema = self.schema()
-        typed = rows.selectExpr(
-            *(
-                f"try_cast({column.name if column.name in present else 'NULL'}"
-                f" AS {column.dataType.simpleString()}) AS {column.name}"
-                for column in schema
-            )
-        )
-        filled = typed.withColumns(
-            {
-                name: F.coalesce(name, F.lit(value))
-                for name, value in defaults.items()
-                if name in schema.names
-            }
+        filled = rows.selectExpr(*casts).withColumns(
+            {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items() if name in types}
         )
-        return filled.dropDuplicates(list(self.unique)) if self.unique else filled
-
-    def refusal(self) -> Column:
-        """Why a conformed row may not be stored, or null when it may."""
-        return complaint("must not be null", {name: F.isnull(name) for name in self.required})
+        distinct = filled.dropDuplicates(list(self.unique)) if self.unique else filled
+        missing = {name: F.isnull(name) for name in self.required}
+        return distinct.withColumn("refusal", complaint("must not be null", missing))
 
 
 TABLES = {
@@ -120,9 +111,7 @@ class Warehouse(TableStore):
         """Conform and stamp the rows, set aside those that break a rule, and store the rest."""
         now = as_utc()
         checked = {
-            name: dataclasses.replace(
-                load, rows=TABLES[name].conform(load.rows, now), refusal=TABLES[name].refusal()
-            )
+            name: dataclasses.replace(load, rows=TABLES[name].conform(load.rows, now))
             for name, load in loads.items()
             if name in TABLES
         }

@@ -65,7 +65,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {"file_path": path, "modified_at": draw.moment(), "file_bytes": b""}
             for path in sorted({draw.path() for _ in range(400)})
         ],
-        "sheet_cells": [cell for project in [*PROJECTS, "Consolidado_Sprint"] for cell in draw.books(project)],
+        "sheet_cells": [cell for name in [*PROJECTS, "Consolidado_Sprint"] for cell in draw.books(name)],
         "integrated_activities": [draw.activity(row_no) for row_no in range(-3, 150, 3)],
         "resource_kpis": [draw.resource_kpi(kpi_id) for kpi_id in range(30)],
         "action_log": [draw.action(action_id) for action_id in range(300)],
@@ -117,9 +117,11 @@ class _Draw(Random):
         }
 
     def document(self) -> dict:
+        name = self.rarely([self.mistyped()], self.name(), 0.1)
+        has_rule = "-M-" in (name or "") and self.random() < 0.8
         return {
-            "doc_name": self.rarely([self.mistyped()], self.name()),
-            "doc_type": self.choice(TYPES),
+            "doc_name": name,
+            "doc_type": self.choice(TYPES[:2] if has_rule else TYPES),
             "title": self.choice(["SILO com dust", "Baghouse", "Correia", "Correia", None]),
             "phase": self.rarely([2.0, 1.5, None], 1.0),
             "weight": self.choice([0.0125, 0.1, 0.0005, 0.0, -0.2, None]),
@@ -154,7 +156,7 @@ class _Draw(Random):
     def supplier_line(self) -> dict:
         level = self.rarely([1, 2, 2, 2, 4, None], 3, 0.3)
         heading = self.rarely(["Estrutura", "Elétrica", None], self.choice(["Mecânica", "Civil"]))
-        name = heading if level == 2 else self.choice(PACKAGES)
+        name = heading if level == 2 else self.rarely(PACKAGES[:3], self.choice(PACKAGES), 0.3)
         return {**self.plan_line(9, 4), "task_name": name, "outline_level": level}
 
     def assignment(self) -> dict:
@@ -251,7 +253,8 @@ class _Draw(Random):
         ratios = dict.fromkeys(list(CURVE_HEADERS.values())[5:], NUMBERS)
         table = self.sheet({"Disciplina": DISCIPLINES, **ratios}, 4, 0.3)
         headlines = [["Documentos", self.choice(NUMBERS)], ["Aderência", self.choice(NUMBERS)], []]
-        base = self.sheet({"Nome da Tarefa": [*DOCUMENTS[:3], *ODD_NAMES], "% concluída": [1, 1.0, "1", 0]}, 12)
+        names = [*DOCUMENTS[:3], *ODD_NAMES]
+        base = self.sheet({"Nome da Tarefa": names, "% concluída": [1, 1.0, "1", 0]}, 12)
         return self.without_some({"Resumo": headlines + table, "Curva S": self.curve(0.3), "Base": base})
 
     def weights(self) -> dict[str, list]:
@@ -295,7 +298,7 @@ class _Draw(Random):
     def request(self, request_id: int) -> dict:
         return {
             "request_id": request_id,
-            "route": self.rarely(["/emitir/", "/EMITIR", ""], self.choice(["/emitir", "/atender_comentario"])),
+            "route": self.choice([*["/emitir", "/atender_comentario"] * 6, "/emitir/", "/EMITIR", ""]),
             "project": self.choice([*PROJECTS, "Z", None]),
             "doc_name": self.name(),
             "sprint": self.choice(["Sprint Atual", "", None]),

@@ -45,3 +45,9 @@ def test_active_documents_are_estimated_within_five_percent(spark, request, data
     exact = {row[:3]: row[3] for row in rows_of(run_sql(EXACT_ACTIVE_DOCUMENT_COUNTS, folder))}
     assert estimated.keys() == exact.keys()
     assert all(abs(estimated[key] - count) <= max(2, 0.05 * count) for key, count in exact.items())
+
+
+@pytest.mark.parametrize("name", ["portfolio_s_curve", "blocking_tasks", "clear_actions", "export_actions"])
+def test_on_empty_tables(spark, empty_data, name):
+    query = named_queries()[name]
+    assert_matches_sql(query(spark, empty_data), statement_of(query), empty_data)

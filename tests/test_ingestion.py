@@ -30,6 +30,7 @@ def export(*tasks: list) -> bytes:
 @pytest.fixture(scope="module")
 def ingested(spark, tmp_path_factory):
     plan = list(PLAN_HEADERS.values())
+    register = ["FASE", " DOC NAME", "DOCUMENT TYPE", "TITLE"]
     files = {
         "base/P/AC_P_Base.xlsx": export(["Ter 09/06/26", 1, "Emissão inicial", 0]),
         "processado/P/AC_P_30-05-2026.xlsx": export(["ND", 1, "antiga"]),
@@ -42,9 +43,7 @@ def ingested(spark, tmp_path_factory):
         "processado/Q 100%/AC_Q_10-06-2026.xlsx": b"",
         "entrada/P/leia-me.txt": b"texto",
         "entrada/P/Histograma/Equipe.XLSX": workbook(grid_sheets(("Ana", "Prev.", 40))),
-        "entrada/P/LD-1.xlsx": workbook(
-            {"LD": [["Lista"], ["FASE", " DOC NAME", "DOCUMENT TYPE", "TITLE"], [1, DOCUMENT, "MC - Memória"]]}
-        ),
+        "entrada/P/LD-1.xlsx": workbook({"LD": [["Lista"], register, [1, DOCUMENT, "MC - Memória"]]}),
         "painel/P/Pesos.xlsx": workbook({"LD PROJETO": [["Nome", "Peso"], [f"{DOCUMENT} ", 0.25]]}),
         "entrada/P/Mestre.xlsx": workbook({"Tabela_Tarefas": [plan, [1, DOCUMENT, 1], [2, "Emissão", 2]]}),
         "entrada/P/Fornecedor.xlsx": workbook(
@@ -119,7 +118,8 @@ def test_registers_without_a_needed_header_are_reported(spark, tmp_path):
     cells = archived("P", "register", "ld.xlsx", {"LD": [["NAME", "TITLE"], ["a", "b"]]})
     output = ingestion.extract_registers(as_frame(spark, "sheet_cells", cells), str(tmp_path))
     assert output.read("register_rows").isEmpty()
-    assert_rows(output.read("rejected_registers").select("reason"), [("missing headers: DOCUMENT TYPE, FASE",)])
+    reasons = output.read("rejected_registers").select("reason")
+    assert_rows(reasons, [("missing headers: DOCUMENT TYPE, FASE",)])
 
 
 def test_a_bad_report_stores_nothing_and_stops_no_other(spark, tmp_path):
@@ -170,8 +170,8 @@ def stored_figures(cells: list[dict], folder) -> list[tuple]:
 
 
 def test_the_sample_share_loads_as_its_cells_say(spark, small_data, sample_cells, tmp_path):
-    chosen = f"SELECT file_path FROM ({workbooks_sql.DISCOVER_WORKBOOKS}) WHERE role = 'report' AND is_selected"
-    newest = {path for (path,) in rows_of(run_sql(chosen, small_data))}
+    files = rows_of(run_sql(workbooks_sql.DISCOVER_WORKBOOKS, small_data))
+    newest = {path for path, _, role, _, is_selected, _ in files if role == "report" and is_selected}
     expected = stored_figures([cell for cell in sample_cells if cell["file_path"] in newest], tmp_path)
     lines = workbooks.load_warehouse(spark, small_data)
     assert_rows(lines.select("file_path"), zip(newest))
@@ -179,6 +179,13 @@ def test_the_sample_share_loads_as_its_cells_say(spark, small_data, sample_cells
     assert_rows(loaded, [row[:4] + row[6:] for row in expected])
 
 
+def test_the_sample_schedules_are_typed_as_their_cells_say(spark, small_data, sample_cells, tmp_path):
+    files = pq.read_table(f"{small_data}/workbook_files.parquet").to_pylist()
+    unpacked = write_inputs(tmp_path, sheet_cells=sample_cells, workbook_files=files)
+    tasks = workbooks.ingest_schedule_workbooks(spark, small_data)
+    assert_matches_sql(tasks, workbooks_sql.UNPACKED_SCHEDULE_TASKS, unpacked)
+
+
 def test_the_stream_keeps_each_newest_sound_report(spark, small_data, sample_cells, tmp_path):
     reports = [cell for cell in sample_cells if cell["book_kind"] == "report"]
     apart = [{**cell, "project": cell["file_path"]} for cell in reports]

@@ -42,7 +42,8 @@ def test_stage_durations_beat_the_median(spark, large_data):
 
 def test_disciplines_are_told_from_titles_in_any_case(spark, small_data, tmp_path):
     register = read_input(spark, small_data, "doc_register")
-    training = train_model(learning.DISCIPLINE_FROM_TITLE, learning.discipline_examples(register), str(tmp_path))
+    examples = learning.discipline_examples(register)
+    training = train_model(learning.DISCIPLINE_FROM_TITLE, examples, str(tmp_path))
     test = training.scored.where("split = 'test'").toArrow().to_pandas()
     assert len(test) >= 200 and (test.predicted == test.discipline).mean() >= 0.8
 

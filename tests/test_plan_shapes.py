@@ -33,12 +33,14 @@ def test_no_python_no_pairwise_join_and_no_forced_broadcast(spark, tiny_data, co
 
 @pytest.mark.parametrize("name", [*ORDER_DEPENDENT, "integrated_timeline"])
 def test_windows_run_within_blocks_or_over_their_summaries(spark, tiny_data, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)specified", plan_of(named_queries()[name](spark, tiny_data)))
+    plan = plan_of(named_queries()[name](spark, tiny_data))
+    windows = re.findall(r"windowspecdefinition\((.*?)specified", plan)
     assert windows and all("_block" in window for window in windows)
 
 
 def test_scans_read_only_what_is_needed(spark, tiny_data):
-    scans = " ".join(re.findall(r"ReadSchema: (\S+)", plan_of(named_queries()["schedule_kpis"](spark, tiny_data))))
+    plan = plan_of(named_queries()["schedule_kpis"](spark, tiny_data))
+    scans = " ".join(re.findall(r"ReadSchema: (\S+)", plan))
     read = {"project", "snapshot_date", "task", "pct_text", "discipline", "r0_finish_text"}
     assert set(re.findall(r"(\w+):", scans)) == read
     assert "EqualTo(book_kind,grid)" in plan_of(named_queries()["resource_matrix"](spark, tiny_data))

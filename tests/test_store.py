@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -66,6 +67,11 @@ def test_a_table_that_changed_during_a_commit_is_not_overwritten(spark, store, r
     assert_rows(other.read("t"), [("b", 2)])
 
 
+def test_writers_of_different_tables_do_not_lose_each_others_commits(spark, store):
+    runtime.concurrently(spark, (partial(store.commit, {}, {f"job {n}": n}) for n in range(24)))
+    assert [store.mark(f"job {n}") for n in range(24)] == list(range(24))
+
+
 def test_loads_must_fit_their_table(store, rows):
     store.commit({"t": Load.replacing(rows().select("project"), rows())})
     with pytest.raises(ValueError, match="takes rows of"):
