@@ -22,8 +22,9 @@ def schedule_date(text: Column | str) -> Column:
     day = F.substring_index(word, "/", 1)
     month = F.substring_index(F.substring_index(text, "/", -2), "/", 1)
     year = F.substring_index(text, "/", -1)
-    # Casting the rearranged parts takes half the time of parsing by a pattern.
-    rearranged = F.concat(F.lit("20"), F.concat_ws("-", year, month, day)).try_cast("date")
+    dash = F.lit("-")
+    # Casting the rearranged parts is faster than parsing by a pattern.
+    rearranged = F.concat(F.lit("20"), year, dash, month, dash, day).try_cast("date")
     parsed = F.when(word.rlike(r"^\d\d?/\d\d?/\d\d\z"), rearranged)
     first_day = F.expr(_FIRST_DAY)
     return F.date_add(first_day, F.pmod(F.datediff(parsed, first_day), _DAYS_PER_CENTURY))

@@ -29,11 +29,18 @@ def lag(suffix: Column | str) -> Column:
     return or_zero(comma_number(F.regexp_extract(suffix, r"[+-]\d+(?:,\d+)?", 0)))
 
 
+def leaves_from_start(suffix: Column) -> Column:
+    """Whether a link is tied to its predecessor's start rather than to its finish."""
+    return suffix.startswith(START_TO_START) | suffix.startswith(START_TO_FINISH)
+
+
+def leads_to_finish(suffix: Column) -> Column:
+    """Whether a link holds back its own task's finish rather than its start."""
+    return suffix.startswith(FINISH_TO_FINISH) | suffix.startswith(START_TO_FINISH)
+
+
 def start_gap(suffix: Column, predecessor_duration: Column, own_duration: Column) -> Column:
     """The least time that a link puts between its predecessor's start and its own task's start."""
-    return lag(suffix) + (
-        F.when(suffix.startswith(START_TO_START), 0.0)
-        .when(suffix.startswith(FINISH_TO_FINISH), predecessor_duration - own_duration)
-        .when(suffix.startswith(START_TO_FINISH), -own_duration)
-        .otherwise(predecessor_duration)
-    )
+    leaving = F.when(leaves_from_start(suffix), 0.0).otherwise(predecessor_duration)
+    arriving = F.when(leads_to_finish(suffix), own_duration).otherwise(0.0)
+    return leaving + lag(suffix) - arriving

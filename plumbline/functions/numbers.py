@@ -7,20 +7,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plumbline.functions.text import trimmed
-
 # Spark's own cast also takes 'nan', 'Infinity' and '1d', which no planner means as a number.
-_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
-
-
-def _parsed(text: Column | str) -> Column:
-    return F.regexp_extract(trimmed(text), _NUMBER, 0).try_cast("double")
+_NUMBER = r"^(?U:\s*+)([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)(?U:\s*+)\z"
 
 
 def number(text: Column | str) -> Column:
     """The finite number that ``text`` spells with a decimal point, else null."""
-    value = _parsed(text)
-    return F.when(F.abs(value) < math.inf, value)
+    value = F.regexp_extract(text, _NUMBER, 1).try_cast("double")
+    # This remainder is the value itself unless that is infinite, and parses the text only once.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def comma_number(text: Column) -> Column:
@@ -34,11 +29,10 @@ def progress(text: Column, scale: float | None = None) -> Column:
     Exports mix fractions and percents, so values above 1 are taken as percents and ``1%`` reads
     as complete. Where the scale is known, pass the value that means complete as ``scale``.
     """
-    value = _parsed(F.replace(F.replace(text, F.lit("%")), F.lit(","), F.lit(".")))
-    divisor = F.when(value > 1, 100).otherwise(1) if scale is None else scale
-    fraction = F.when(F.abs(value) < math.inf, value / divisor)
+    value = comma_number(F.replace(text, F.lit("%")))
     if scale is not None:
-        return fraction
+        return value / scale
+    fraction = value / F.when(value > 1, 100).otherwise(1)
     # Most tasks are untouched or complete, and need no parsing.
     untouched, complete = text.isin("0", "0%"), text.isin("1", "100", "100%")
     return F.when(untouched, 0.0).when(complete, 1.0).otherwise(fraction)

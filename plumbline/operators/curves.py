@@ -122,6 +122,25 @@ def final_progress(curve: DataFrame) -> DataFrame:
     return curve.groupBy("project").agg(last.alias("issue_actual_ratio"))
 
 
+def earned_schedule(curve: DataFrame, ref_date: date) -> DataFrame:
+    """Each project's lag in days, as of ``ref_date``: the gap between its curves along the time axis.
+
+    ``next_due`` is the day for which the plan wanted more issues than have been made, and is null
+    once all planned ones are. ``days_behind`` counts from then, and is negative while that is ahead.
+    """
+    day = F.col("curve_date")
+    made = F.max(F.when(day <= F.lit(ref_date), F.col("issue_actual_cum")))
+    return (
+        curve.withColumn("issued", or_zero(made.over(Window.partitionBy("project"))))
+        .groupBy("project", "issued")
+        .agg(
+            F.max("issue_planned_cum").alias("planned"),
+            F.min(F.when(F.expr("issue_planned_cum > issued"), day)).alias("next_due"),
+        )
+        .withColumn("days_behind", F.datediff(F.lit(ref_date), "next_due"))
+    )
+
+
 def curve_chart_series(curve: DataFrame) -> DataFrame:
     """Each project's issue curve as aligned arrays of dd/mm labels, planned and actual totals."""
     point = F.struct(

@@ -7,10 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.links import duration, link_suffix, linked_id, start_gap
+from plumbline.functions.dates import schedule_date
+from plumbline.functions.links import (
+    duration,
+    lag,
+    leads_to_finish,
+    leaves_from_start,
+    link_suffix,
+    linked_id,
+    start_gap,
+)
 from plumbline.functions.text import trimmed
 from plumbline.operators.network import NODE, Network, number_nodes, resolve_links
-from plumbline.operators.relational import lookup_join
+from plumbline.operators.relational import first_rows, lookup_join
 from plumbline.runtime import materialize
 
 # Slack below this is the noise of adding fractions, and counts as none.
@@ -33,6 +42,31 @@ def predecessor_links(tasks: DataFrame) -> DataFrame:
     ).where("predecessor_id IS NOT NULL")
 
 
+def link_date_conflicts(tasks: DataFrame) -> DataFrame:
+    """The links that a plan's own dates break, with the ``days_early`` that the dependent task is.
+
+    A link holds when its task's tied date is at least the lag, in calendar days, after that of the
+    predecessor's first row. Links with an unknown id or an unreadable date cannot be checked.
+    """
+    dated = tasks.withColumns({"start": schedule_date("start_text"), "finish": schedule_date("finish_text")})
+    earlier = first_rows(dated, ["project", "task_id"], ["row_no"]).selectExpr(
+        "project", "task_id AS predecessor_id", "start AS earlier_start", "finish AS earlier_finish"
+    )
+    suffix = F.col("suffix")
+    tied_from = F.when(leaves_from_start(suffix), F.col("earlier_start")).otherwise(F.col("earlier_finish"))
+    tied_to = F.when(leads_to_finish(suffix), F.col("finish")).otherwise(F.col("start"))
+    links = lookup_join(predecessor_links(dated), earlier, ["project", "predecessor_id"])
+    return links.select(
+        "project",
+        "row_no",
+        "token_no",
+        "task_id",
+        "predecessor_id",
+        "suffix",
+        (lag(suffix) - F.datediff(tied_to, tied_from)).alias("days_early"),
+    ).where("days_early > 0")
+
+
 def dependency_cycles(tasks: DataFrame, plan: Sequence[str] = ("project",)) -> DataFrame:
     """The tasks that depend on themselves, in groups that reach each other.
 

@@ -108,7 +108,7 @@ def match_packages(documents: DataFrame, packages: DataFrame) -> DataFrame:
         F.expr("struct(package_name != term, package_row)"),
     )
     offers = (
-        _package_terms(packages, wanted.where("NOT by_rule"))
+        _package_terms(packages, wanted)
         .groupBy(*term)
         .agg(best.alias("package"), *counts(named="package_name = term", containing="true"))
         .selectExpr(
@@ -128,14 +128,19 @@ def match_packages(documents: DataFrame, packages: DataFrame) -> DataFrame:
     )
 
 
-def _package_terms(packages: DataFrame, prefixed: DataFrame) -> DataFrame:
+def _package_terms(packages: DataFrame, wanted: DataFrame) -> DataFrame:
     """Each package under every term that can find it, so that matching is an equality join.
 
     Those are its whole name, for rules, and its distinct substrings of the lengths that the
     discipline's prefixes have. No prefix is ever compared with every package.
     """
     discipline = ["project", "discipline"]
-    lengths = prefixed.groupBy(*discipline).agg(F.collect_set(F.length("term")).alias("lengths"))
+    lengths = (
+        wanted.selectExpr(*discipline, "if(by_rule, NULL, length(term)) AS length")
+        .distinct()
+        .groupBy(*discipline)
+        .agg(F.collect_list("length").alias("lengths"))
+    )
     named = packages.where("discipline IS NOT NULL AND package_name IS NOT NULL")
     whole_name = -1
     sizes = f"""array_prepend(

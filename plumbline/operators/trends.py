@@ -62,7 +62,7 @@ def completion_forecast(tasks: DataFrame) -> DataFrame:
 def schedule_quality_audit(tasks: DataFrame) -> DataFrame:
     """Per snapshot, how many rows have each of the faults that silently distort the figures."""
     unreadable = (
-        F.isnull(name) & ~trimmed(text).isin("", NO_DATE) for name, text in DATE_TEXTS.items()
+        F.isnull(name) & ~trimmed(F.col(text)).isin("", NO_DATE) for name, text in DATE_TEXTS.items()
     )
     milestone = F.when(
         F.expr("stage IS NOT NULL AND doc_name IS NOT NULL"),

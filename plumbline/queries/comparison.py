@@ -101,6 +101,11 @@ def portfolio_s_curve(spark: SparkSession, data_dir: str, ref_date: date = REF_D
     return curves.portfolio_s_curve(s_curve(spark, data_dir, ref_date), ref_date)
 
 
+def earned_schedule(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
+    """How many days each project's issues are behind its first plan."""
+    return curves.earned_schedule(s_curve(spark, data_dir, ref_date), ref_date)
+
+
 def baseline_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scope changes and moved dates by document and stage, which a comparison of names misses."""
     schedules = Schedules.read(spark, data_dir)

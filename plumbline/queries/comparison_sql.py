@@ -169,6 +169,14 @@ PORTFOLIO_S_CURVE = f"""
     GROUP BY day
 """
 
+EARNED_SCHEDULE = f"""
+    SELECT project, issued, max(issue_planned_cum) AS planned,
+        min(curve_date) FILTER (issue_planned_cum > issued) AS next_due,
+        ({REF_DATE} - next_due)::INT AS days_behind
+    FROM (SELECT *, max(issue_actual_cum) OVER (PARTITION BY project) AS issued FROM ({S_CURVE}))
+    GROUP BY project, issued
+"""
+
 BASELINE_VARIANCE = f"""
     SELECT project, doc_name, stage,
         CASE WHEN was.row_no IS NULL THEN 'added' WHEN now.row_no IS NULL THEN 'removed'

@@ -88,6 +88,11 @@ def financial_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.financial_progress(schedules.projects, schedules.compared(), register)
 
 
+def project_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's menu: the portfolio first, then the compared projects in text order."""
+    return dashboard.project_menu(Schedules.read(spark, data_dir).projects)
+
+
 def integrated_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """All projects' activities in one portfolio timeline."""
     activities = read_input(spark, data_dir, "integrated_activities")

@@ -113,9 +113,13 @@ PROJECT_DASHBOARD = f"""
     LEFT JOIN ({RESOURCE_HEALTH}) USING (project)
 """
 
+PROJECT_MENU = f"""
+    SELECT 'INTEGRADO' AS project, false AS is_project, 1 AS menu_no
+    UNION ALL SELECT project, true, 1 + row_number() OVER (ORDER BY project) FROM ({COMPARED_PROJECTS})
+"""
+
 PORTFOLIO_DASHBOARD = f"""
-    WITH menu AS (
-        SELECT project, 1 + row_number() OVER (ORDER BY project) AS menu_no FROM ({COMPARED_PROJECTS})),
+    WITH menu AS (SELECT project, menu_no FROM ({PROJECT_MENU}) WHERE is_project),
     members AS (
         SELECT project FROM menu
         UNION SELECT project FROM integrated_activities WHERE project IS NOT NULL)

@@ -17,6 +17,11 @@ def predecessor_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def link_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links of each master schedule that its own dates contradict."""
+    return dependencies.link_date_conflicts(read_input(spark, data_dir, "master_tasks"))
+
+
 def dependency_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tasks of both plans that are caught in circular dependencies."""
     return dependencies.dependency_cycles(_both_plans(spark, data_dir), ["plan_name", "project"])

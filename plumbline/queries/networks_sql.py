@@ -11,6 +11,22 @@ PREDECESSOR_EDGES = f"""
     FROM ({links(_BOTH_PLANS)})
 """
 
+LINK_DATE_CONFLICTS = f"""
+    WITH dated AS (
+        SELECT *, {date_text("start_text")} AS start_date, {date_text("finish_text")} AS finish_date
+        FROM master_tasks)
+    SELECT link.project, link.row_no, token_no, link.task_id, predecessor_id, suffix,
+        coalesce(try_cast(replace(regexp_extract(suffix, '[+-][0-9]+(,[0-9]+)?'), ',', '.') AS DOUBLE), 0)
+            + CASE left(suffix, 2) WHEN 'II' THEN earlier.start_date - link.start_date
+                WHEN 'TT' THEN earlier.finish_date - link.finish_date
+                WHEN 'IT' THEN earlier.start_date - link.finish_date
+                ELSE earlier.finish_date - link.start_date END AS days_early
+    FROM ({links("FROM dated")}) AS link
+    JOIN (FROM dated QUALIFY row_no = min(row_no) OVER (PARTITION BY project, task_id)) AS earlier
+        ON earlier.project = link.project AND earlier.task_id = predecessor_id
+    WHERE days_early > 0
+"""
+
 _ROUTES = f"""
     WITH RECURSIVE edges AS MATERIALIZED (
         SELECT DISTINCT plan_name, project, predecessor_id AS earlier, task_id AS later

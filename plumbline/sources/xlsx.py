@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
@@ -20,6 +21,7 @@ from zipfile import BadZipFile, ZipFile
 _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, 50, 51, 54, 57, 58}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_LARGE_PART_BYTES = 4 * 2**20
 # What a damaged archive or a malformed part raises while it is read from memory.
 _DAMAGE = (
     BadZipFile,
@@ -62,27 +64,35 @@ class _Workbook:
     def cells(self) -> Iterator[tuple]:
         for sheet_no, tab in enumerate(self.book.iterfind("{*}sheets/{*}sheet")):
             attributes = {key.rpartition("}")[2]: value for key, value in tab.items()}
-            with self.archive.open(self.parts[attributes["id"]][1]) as part:
-                for cell in self._sheet_cells(part):
-                    yield sheet_no, attributes["name"], *cell
+            for cell in self._sheet_cells(self.parts[attributes["id"]][1]):
+                yield sheet_no, attributes["name"], *cell
 
-    def _sheet_cells(self, part: io.BufferedIOBase) -> Iterator[tuple]:
-        row_tag, cell_tag = f"{self.space}row", f"{self.space}c"
+    def _sheet_cells(self, part: str) -> Iterator[tuple]:
+        column_no = cache(_column_no)
         row_no = -1
-        for _, row in ElementTree.iterparse(part):
-            if row.tag != row_tag:
-                continue
+        for row in self._rows(part):
             row_no = int(row.get("r", row_no + 2)) - 1
             if not 0 <= row_no < 2**31:
                 raise ValueError(f"there is no row {row_no + 1}")
             col_no = -1
-            for cell in row.findall(cell_tag):
+            for cell in row.findall(f"{self.space}c"):
                 letters = cell.get("r", "").rstrip("0123456789")
-                col_no = _column_no(letters) if letters else col_no + 1
+                col_no = column_no(letters) if letters else col_no + 1
                 cell_type, value = self._value(cell)
                 if value:
                     yield row_no, col_no, cell_type, value
-            row.clear()
+
+    def _rows(self, part: str) -> Iterator[Element]:
+        """A sheet's rows. Parsing it at once is faster, but a large one is streamed to save memory."""
+        tag = f"{self.space}row"
+        if self.archive.getinfo(part).file_size <= _LARGE_PART_BYTES:
+            yield from self._xml(part).iter(tag)
+            return
+        with self.archive.open(part) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag == tag:
+                    yield element
+                    element.clear()
 
     def _value(self, cell: Element) -> tuple[str, str | None]:
         kind = cell.get("t", "n")

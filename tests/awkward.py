@@ -13,28 +13,28 @@ from random import Random
 from plumbline.vocabulary import CURVE_HEADERS, SCHEDULE_HEADERS
 from tests.books import archived
 
-PROJECTS = ["A", "a", "A ", "", "Ünï/co=de%", "\U0001f600", "～", "INTEGRADO", "P" * 300]
+PROJECTS = ["A", "a", "A ", "", "Ünï/co=de%", "\U0001f600", "\uff5e", "INTEGRADO", "P" * 300]
 DOCUMENTS = [f"DE-X-1-MB-{code}-{n}" for n, code in enumerate([*"MMMMMCCCCSEG", "J00001"], start=1)]
-ODD_NAMES = [None, "", " ", "Geral", "a-b-c-d-e", "-----", "DE-X-1-MB-M-1 ", "de-x-1-mb-m-2"]
+ODD_NAMES = [None, "", " ", "Geral", "a-b-c-d-e", "-----", "DE-X-1-MB-M-1\u00a0", "de-x-1-mb-m-2"]
 TASKS = [
     *["Emissão inicial", "Aprovação", "Avaliação do cliente", "Atendimento de comentários"] * 3,
-    "\tEMISSÃO INICIAL ",
+    "\tEMISSÃO INICIAL\u2003",
     "Emissao inicial",
     "Emissão inicial (rev. B)",
     unicodedata.normalize("NFD", "Aprovação"),
     "Análise Contratante",
     "Atendimento de comentario e aprovacao",
-    "​Aprovação",
+    "\u200bAprovação",
     None,
 ]
 PERCENTS = [
     *["100%", "1", "0", "0%"] * 3,
     *["1.0", "1,0", "1%", " 1 ", "1e0", "+1", "1.", "99%", ",99", "0.989", "150%", "-5%", " 50 % "],
-    *["nan", "Infinity", "1e999", "1d", "0x1", "１", "1_0", "", None],
+    *["nan", "Infinity", "1e999", "1d", "0x1", "\uff11", "1_0", "", None],
 ]
 BAD_DATES = ["ND", " ND ", "", None, "31/02/26", "29/02/25", "10/06/2026", "10/06/26 ", "10/06/26\n"]
-BAD_DATES += ["10/06/26 08:00", "001/06/26", "0/6/26", "10/13/26", "Qua 10/06/26", "2026-06-10"]
-DISCIPLINES = ["Mecânica", "Mecânica", "Civil", "Civil ", "civil", "", "\U0001f600", "～", None]
+BAD_DATES += ["10/06/26 08:00", "001/06/26", "0/6/26", "10/13/26", "Qua\u00a010/06/26", "2026-06-10"]
+DISCIPLINES = ["Mecânica", "Mecânica", "Civil", "Civil ", "civil", "", "\U0001f600", "\uff5e", None]
 PEOPLE = ["Ana", "Ana[50%];Ana", "Bia ; Ana", "[10%]", ";;", "ana", "", None]
 PACKAGES = ["ML - silo", "ML - Equipamentos", "MC/LE", "ML e MC Equipamentos", "LM/PQ", "DE", "DE/FO"]
 PACKAGES += ["RT RT", "de", "DE ", "\U0001f600X", "", None]
@@ -109,7 +109,7 @@ class _Draw(Random):
             "sprint_label": self.choice([None, "Sprint Atual"]),
             "doc_name": self.name(),
             "task": self.rarely([self.name(), f"Reunião {self.randint(1, 9)}"], self.choice(TASKS), 0.3),
-            "status": self.choice(["Atrasada", " Atrasada\n", "ATRASADA", "No Prazo", None]),
+            "status": self.choice(["Atrasada", "\u00a0Atrasada\n", "ATRASADA", "No Prazo", None]),
             "pct_text": self.choice(PERCENTS),
             "resource_names": self.choice(PEOPLE),
             "discipline": self.choice(DISCIPLINES),
@@ -201,7 +201,7 @@ class _Draw(Random):
     def sheet(self, columns: dict[str, list], size: int, damage: float = 0.06) -> list[list]:
         """Shuffled columns, one of them repeated, under headers that may be padded or missing."""
         names = self.sample([*columns, self.choice(list(columns))], len(columns) + 1)
-        headers = [self.rarely([f"{name} ", None], name, damage) for name in names]
+        headers = [self.rarely([f"{name}\u00a0", None], name, damage) for name in names]
         return [headers, *([self.choice(columns[name]) for name in names] for _ in range(size))]
 
     def without_some(self, sheets: dict[str, list]) -> dict[str, list]:

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The tests' inputs are too small to repay the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.plumbline.projectBuckets": "3",
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -27,8 +27,7 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples of plain values; timestamps are in UTC and maps are dicts."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist(maps_as_pydicts="strict") for column in table.columns)))
+    return list(zip(*(column.to_pylist(maps_as_pydicts="strict") for column in _computed(result).columns)))
 
 
 def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
@@ -45,13 +44,17 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     )
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str | Path) -> None:
     """``actual`` has the columns, types and rows that ``sql`` gives."""
-    found, wanted = actual.toArrow(), run_sql(sql, folder)
+    found, wanted = _computed(actual), run_sql(sql, folder)
     assert _columns(found.schema) == _columns(wanted.schema)
     assert_rows(found, rows_of(wanted))
 
 
+def _computed(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(fields: Iterable[pa.Field]) -> list[tuple]:
     return [(field.name, _type(field.type)) for field in fields]
 

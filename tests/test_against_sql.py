@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -13,6 +14,8 @@ from plumbline.queries.history_sql import EXACT_ACTIVE_DOCUMENT_COUNTS
 from plumbline.runtime import BLOCK_ROWS_SETTING
 from tests.results import assert_matches_sql, rows_of, run_sql
 
+QUERIES = named_queries()
+
 
 def statement_of(query) -> str | None:
     module = f"{query.__module__}_sql"
@@ -21,21 +24,31 @@ def statement_of(query) -> str | None:
     return getattr(importlib.import_module(module), query.__name__.upper(), None)
 
 
-stated_queries = pytest.mark.parametrize(
-    "query", [pytest.param(query, id=name) for name, query in named_queries().items() if statement_of(query)]
-)
+@pytest.fixture(scope="module")
+def results(request, spark, small_data, awkward_data):
+    """The selected cases, computed ahead on a few threads, as each spends most of its time planning.
+
+    The awkward tables get tiny blocks, so that their projects span many, as a programme would.
+    """
+    in_blocks = spark.newSession()
+    in_blocks.conf.set(BLOCK_ROWS_SETTING, "32")
+    inputs = {"small_data": (spark, small_data), "awkward_data": (in_blocks, awkward_data)}
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
 
+    def compute(name: str, data: str):
+        return QUERIES[name](*inputs[data]).toArrow()
 
-@stated_queries
-def test_on_the_sample_tables(spark, small_data, query):
-    assert_matches_sql(query(spark, small_data), statement_of(query), small_data)
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["data"]): pool.submit(compute, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
-@stated_queries
-def test_on_awkward_rows_that_span_many_blocks(spark, awkward_data, configure, query):
-    configure(BLOCK_ROWS_SETTING, 32)
-    assert run_sql(statement_of(query), awkward_data).num_rows > 0
-    assert_matches_sql(query(spark, awkward_data), statement_of(query), awkward_data)
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if statement_of(query)])
+def test_query_matches_its_statement(request, results, name, data):
+    result = results[name, data].result()
+    assert result.num_rows > 0
+    assert_matches_sql(result, statement_of(QUERIES[name]), request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "large_data"])
@@ -49,5 +62,5 @@ def test_active_documents_are_estimated_within_five_percent(spark, request, data
 
 @pytest.mark.parametrize("name", ["portfolio_s_curve", "blocking_tasks", "clear_actions", "export_actions"])
 def test_on_empty_tables(spark, empty_data, name):
-    query = named_queries()[name]
+    query = QUERIES[name]
     assert_matches_sql(query(spark, empty_data), statement_of(query), empty_data)

@@ -16,8 +16,10 @@ def assert_gives(spark, function, cases: dict, kind: str = "string") -> None:
 
 
 def test_trimming_takes_unicode_white_space_only(spark):
-    cases = {"\t a b \n": "a b", "　": "", "​a": "​a", None: None}
+    cases = {"\t a b\u00a0\n": "a b", "\u3000": "", "\u200ba": "\u200ba", None: None}
+    cases |= {f"a{space}": "a" for space in text.WHITE_SPACE} | {"~à": "~à", "a": "a", "": ""}
     assert_gives(spark, text.trimmed, cases)
+    assert_gives(spark, lambda _: text.trimmed("value"), cases)
 
 
 def test_resource_lists_lose_shares_blanks_and_repeats(spark):
@@ -26,8 +28,8 @@ def test_resource_lists_lose_shares_blanks_and_repeats(spark):
 
 
 def test_numbers_are_plain_and_finite(spark):
-    good = {" 45 ": 45.0, "-.5": -0.5, "5.": 5.0, "+1E2": 100.0}
-    bad = ["nan", "Infinity", "1e999", "1d", "0x1p1", "7,5", "85%", "1.2.3", ".", "１", "", None]
+    good = {"\u00a0 45\t": 45.0, "-.5": -0.5, "5.": 5.0, "+1E2": 100.0}
+    bad = ["nan", "Infinity", "1e999", "1d", "0x1p1", "7,5", "85%", "1.2.3", ".", "\uff11", "", None]
     assert_gives(spark, numbers.number, good | dict.fromkeys(bad))
 
 

@@ -72,6 +72,11 @@ def test_cells_keep_their_places_in_tab_order():
     assert [cell[:4] for cell in cells] == places
 
 
+def test_a_large_sheet_is_read_whole():
+    cells, _ = read_cells(workbook({"S": [[number, "x" * 100] for number in range(30_000)]}))
+    assert len(cells) == 60_000 and cells[-2] == (0, "S", 29_999, 0, "number", "29999")
+
+
 @pytest.mark.parametrize(
     "content",
     [
