@@ -11,8 +11,9 @@ link tasks that stand near each other.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 from plumbline.operators import kernels
 from plumbline.operators.ordering import with_position
 from plumbline.operators.relational import first_rows, lookup_join, no_rows, stacked
-from plumbline.runtime import block_rows, materialize
+from plumbline.runtime import block_rows, concurrently, materialize, materialize_all
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(kernels)
@@ -119,92 +120,102 @@ class Network:
         return lanes.groupBy(*NODE).agg((F.sum("bits") - 1).alias("ancestors"))
 
     def cycles(self) -> DataFrame:
-        """The nodes that can reach themselves. Those that reach each other share a ``label``.
-
-        A cycle lies within a block, or has an edge that leads back to an earlier block. From the
-        ends of such edges the least label is spread along and against the edges. Where the two
-        agree, the node is on that end's cycles; the search goes on between the nodes that are left.
-        """
+        """The nodes that can reach themselves. Those that reach each other share a ``label``."""
         starts = self.edges.selectExpr("graph", "source AS node").distinct()
         local = self._solve(starts, kernels.cycle_members, "label bigint")
-        found = [local.withColumn("is_wide", F.lit(False))]
-        rest = replace(self, edges=self.edges.withColumn("weight", F.lit(0.0)))
+        wide = [members.selectExpr("*", "true AS is_wide") for members in self._cycles_across_blocks()]
+        if not wide:
+            return local
+        found = stacked([local.selectExpr("*", "false AS is_wide"), *wide])
+        return found.groupBy(*NODE).agg(F.max_by("label", "is_wide").alias("label"))
+
+    def _cycles_across_blocks(self) -> Iterator[DataFrame]:
+        """Labelled nodes of the cycles that have an edge leading back to an earlier block.
+
+        From the ends of such edges, the least label is spread along the edges and against them.
+        Where the two agree, the node is on that end's cycles. No cycle joins nodes that got
+        different pairs of labels, so the search goes on only between those that got the same.
+        """
         leads_back = self._block("target") < self._block("source")
-        while not rest.edges.where(leads_back).isEmpty():
-            ends = rest.edges.where(leads_back).selectExpr("graph", "target AS node").distinct()
-            seeds = ends.withColumn("label", F.col("node"))
-            along = rest.nearest_seeds(seeds).select(*NODE, "label")
-            against = rest.reversed().nearest_seeds(seeds).selectExpr(*NODE, "label AS back_label")
-            labels = materialize(along.join(against, NODE))
+        suspects = self.edges.where(leads_back).select("graph").distinct()
+        edges = lookup_join(self.edges, suspects, ["graph"], "left_semi").withColumn("weight", F.lit(0.0))
+        back_edges = self.edges.where(leads_back)
+        while not back_edges.isEmpty():
+            rest = replace(self, edges=materialize(edges))
+            ends = rest.edges.where(leads_back).selectExpr("graph", "target AS node", "target AS label")
+            searches = (partial(side.nearest_seeds, ends.distinct()) for side in (rest, rest.reversed()))
+            along, against = concurrently(edges.sparkSession, searches)
+            labels = materialize(
+                along.select(*NODE, "label").join(against.selectExpr(*NODE, "label AS back_label"), NODE)
+            )
             # An end always agrees with itself, so it counts only along with some other node.
             closed = labels.where("label = back_label AND node != label")
-            found.append(
-                closed.selectExpr("graph", "explode(array(node, label)) AS node", "label", "true AS is_wide")
-            )
-            rest = rest._between_alike(labels.where("label != back_label"))
-        if len(found) == 1:
-            return local
-        return stacked(found).groupBy(*NODE).agg(F.max_by("label", "is_wide").alias("label"))
+            yield closed.selectExpr("graph", "explode(array(node, label)) AS node", "label")
 
-    def _between_alike(self, labels: DataFrame) -> Network:
-        """The edges whose two ends have the same pair of labels; no other can be on a cycle."""
-        edges = lookup_join(self.edges, labels.withColumnRenamed("node", "source"), ["graph", "source"])
-        ends = labels.withColumnRenamed("node", "target")
-        alike = lookup_join(edges, ends, ends.columns, "left_semi")
-        return replace(self, edges=materialize(alike.select(*self.edges.columns)))
+            sources, targets = (
+                labels.where("label != back_label").withColumnRenamed("node", end)
+                for end in ("source", "target")
+            )
+            labelled = lookup_join(rest.edges, sources, ["graph", "source"])
+            edges = lookup_join(labelled, targets, targets.columns, "left_semi").select(*self.edges.columns)
+            back_edges = edges.where(leads_back)
 
     def _settle(
-        self,
-        seeds: DataFrame,
-        kernel: Callable,
-        columns: str,
-        gather: Callable[[DataFrame], DataFrame],
+        self, seeds: DataFrame, kernel: Callable, columns: str, gather: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
         """Solve blocks and pass their results on until nothing new arrives anywhere.
 
-        ``gather`` makes extra seeds from the edges between blocks. It gets each with its target as
-        ``node`` and with its source's result, which is null while there is none.
+        ``kernel`` gives the result ``columns``. ``gather`` makes the inbox, which is extra seeds,
+        from the edges between blocks. It gets each with its target as ``node`` and with its source's
+        result, which is null while there is none.
         """
         crossing = self.edges.where(self._block("source") != self._block("target"))
         if crossing.isEmpty():
             return self._solve(seeds, kernel, columns)
-        crossing = materialize(crossing.withColumnRenamed("target", "node"))
+
+        # Only the graphs that span blocks take part in the passes.
+        def part_of(rows: DataFrame, how: str) -> DataFrame:
+            return lookup_join(rows, crossing.select("graph").distinct(), ["graph"], how)
+
+        narrow = replace(self, edges=part_of(self.edges, "left_anti"))
+        settled = narrow._solve(part_of(seeds, "left_anti"), kernel, columns)
+        wide_seeds, wide_edges, bridges = materialize_all(
+            part_of(seeds, "left_semi"),
+            part_of(self.edges, "left_semi"),
+            crossing.withColumnRenamed("target", "node"),
+        )
+        wide = replace(self, edges=wide_edges)
 
         def inbox_after(results: DataFrame) -> DataFrame:
             sources = results.withColumnRenamed("node", "source")
-            return gather(lookup_join(crossing, sources, ["graph", "source"], "left"))
-
-        # Only the graphs that span blocks take part in the passes.
-        wide = crossing.select("graph").distinct()
-        narrow = replace(self, edges=lookup_join(self.edges, wide, ["graph"], "left_anti"))
-        settled = narrow._solve(lookup_join(seeds, wide, ["graph"], "left_anti"), kernel, columns)
-        seeds = materialize(lookup_join(seeds, wide, ["graph"], "left_semi"))
-        edges = materialize(lookup_join(self.edges, wide, ["graph"], "left_semi"))
-        network = replace(self, edges=edges)
-
-        inbox = inbox_after(no_rows(seeds.sparkSession, settled.schema))
-        results = materialize(network._solve(stacked([seeds, inbox]), kernel, columns))
-        while True:
+            return gather(lookup_join(bridges, sources, ["graph", "source"], "left"))
+
+        results = no_rows(seeds.sparkSession, settled.schema)
+        inbox = inbox_after(results)
+        stale = self._groups(wide_seeds)
+        while not stale.isEmpty():
+            given = self._in_groups(stacked([wide_seeds, inbox]), stale, "left_semi")
+            fresh = wide._solve(given, kernel, columns, stale)
+            results = materialize(self._in_groups(results, stale, "left_anti").unionByName(fresh))
             earlier, inbox = inbox, materialize(inbox_after(results))
             stale = self._groups(inbox.subtract(earlier))
-            if stale.isEmpty():
-                return settled.unionByName(results)
-            again = self._in_groups(stacked([seeds, inbox]), stale, "left_semi")
-            fresh = network._solve(again, kernel, columns, stale)
-            results = materialize(self._in_groups(results, stale, "left_anti").unionByName(fresh))
+        return settled.unionByName(results)
 
     def _solve(
         self, seeds: DataFrame, kernel: Callable, columns: str, groups: DataFrame | None = None
     ) -> DataFrame:
-        """Run ``kernel`` on the seeds and inner edges of each block, or only of ``groups``."""
+        """Run ``kernel`` on the seeds and inner edges of each block, or only of ``groups``.
+
+        Seeds with a ``lane`` are solved lane by lane, and their kernel also learns which nodes have
+        edges that leave the block.
+        """
         group = _group_columns(seeds)
-        inner_target = F.when(self._block("target") == self._block("source"), F.col("target"))
-        edges = self.edges.withColumns({"block": self._block("source"), "target": inner_target})
-        exits = edges.where("target IS NULL").withColumn("weight", F.lit(0.0)).distinct()
-        edges = edges.where("target IS NOT NULL")
+        stays_inside = self._block("target") == self._block("source")
+        edges = self.edges.where(stays_inside)
         if "lane" in group:
-            edges = edges.unionByName(exits)
+            edges = stacked([edges, self.edges.where(~stays_inside).select("graph", "source").distinct()])
             groups = self._groups(seeds) if groups is None else groups
+        edges = edges.withColumn("block", self._block("source"))
         if groups is not None:
             edges = edges.join(groups, ["graph", "block"])
 

@@ -199,7 +199,7 @@ def _computed_tables(spark: SparkSession, input_folder: str, ref_date: date) ->
         "financial_progress": finance.financial_progress(schedules.projects, compared, register),
     }
     return {
-        **materialize_all(derived),
+        **dict(zip(derived, materialize_all(*derived.values()))),
         "integrated_schedule": timeline.typed_activities(activities),
         "resource_kpis": read_optional_input(spark, input_folder, "resource_kpis"),
         "actions": read_optional_input(spark, input_folder, "action_log"),

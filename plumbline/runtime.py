@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -78,18 +78,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
-    frame.write.mode("errorifexists").parquet(folder)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
     made = _intermediates.get()
     if made is not None:
         made.append(Folder(spark, folder))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` for several independent frames, side by side."""
-    spark = next(iter(frames.values())).sparkSession
-    stored = concurrently(spark, (partial(materialize, frame) for frame in frames.values()))
-    return dict(zip(frames, stored))
+    return concurrently(frames[0].sparkSession, (partial(materialize, frame) for frame in frames))
 
 
 @contextmanager

@@ -16,15 +16,13 @@ from tests.tables import write_inputs
 def spark(tmp_path_factory):
     """A local session. Its time zone is far from UTC, as no result may depend on it."""
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # The tests' inputs are too small to repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.plumbline.projectBuckets": "3",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         },
     )

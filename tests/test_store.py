@@ -93,7 +93,7 @@ def test_a_job_removes_only_its_own_intermediate_tables(spark, rows):
     kept = runtime.materialize(rows(("a", 1)))
     before = set(shared.rglob("step-*"))
     with runtime.drops_intermediates():
-        runtime.materialize_all({"one": kept, "two": kept})
+        runtime.materialize_all(kept, kept)
         assert len(set(shared.rglob("step-*")) - before) == 2
     assert set(shared.rglob("step-*")) == before
     assert_rows(kept, [("a", 1)])
