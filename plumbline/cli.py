@@ -9,12 +9,13 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline import queries
-from plumbline.config import MATCHING_RULES, MatchingRules
+from plumbline.config import MATCHING_RULES, SCHEDULE_RULES, MatchingRules, ScheduleRules
 from plumbline.operators import learning
 from plumbline.plans import (
     action_log,
@@ -70,11 +71,11 @@ def _import_grids(spark: SparkSession, input_folder: str, warehouse_folder: str)
 
 
 def _reconcile(
-    spark: SparkSession, input_folder: str, output_folder: str, rules: MatchingRules = MATCHING_RULES
+    spark: SparkSession, input_folder: str, output_folder: str, matching_rules: MatchingRules = MATCHING_RULES
 ) -> TableStore:
     """Carry the supplier's durations, dates and links into the master schedules."""
     plans = reconciliation.Plans.read(spark, input_folder)
-    return reconciliation.reconcile_schedules(plans, output_folder, rules)
+    return reconciliation.reconcile_schedules(plans, output_folder, matching_rules)
 
 
 def _panels(spark: SparkSession, input_folder: str, output_folder: str, ref_date: date) -> TableStore:
@@ -107,38 +108,60 @@ def _clear_actions(spark: SparkSession, warehouse_folder: str) -> None:
     action_log.clear_actions(Warehouse(spark, warehouse_folder))
 
 
-def _merge_snapshots(spark: SparkSession, input_folder: str, warehouse_folder: str) -> None:
+def _merge_snapshots(
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_folder: str,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
+) -> None:
     """Merge schedule snapshots into the table of each milestone's latest state."""
     snapshots = read_input(spark, input_folder, "schedule_tasks")
-    history.merge_snapshots(Warehouse(spark, warehouse_folder), snapshots)
+    history.merge_snapshots(Warehouse(spark, warehouse_folder), snapshots, schedule_rules)
 
 
-def _milestone_history(spark: SparkSession, input_folder: str, warehouse_folder: str) -> None:
+def _milestone_history(
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_folder: str,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
+) -> None:
     """Rebuild the table of each milestone's versions from all snapshots."""
     snapshots = read_input(spark, input_folder, "schedule_tasks")
-    history.publish_milestone_history(Warehouse(spark, warehouse_folder), snapshots)
+    history.publish_milestone_history(Warehouse(spark, warehouse_folder), snapshots, schedule_rules)
 
 
-def _examples(spark: SparkSession, model: str, input_folder: str, test_from: date) -> DataFrame:
+def _examples(
+    spark: SparkSession, model: str, input_folder: str, test_from: date, rules: ScheduleRules
+) -> DataFrame:
     if model == "discipline":
         return learning.discipline_examples(read_input(spark, input_folder, "doc_register"))
     build = learning.late_issue_examples if model == "late-issue-risk" else learning.duration_examples
-    return build(current_snapshots(spark, input_folder), test_from)
+    return build(current_snapshots(spark, input_folder, rules), test_from)
 
 
 def _train(
-    spark: SparkSession, model: str, input_folder: str, output_folder: str, test_from: date = date.max
+    spark: SparkSession,
+    model: str,
+    input_folder: str,
+    output_folder: str,
+    test_from: date = date.max,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> training.Training:
     """Train a model, measure it on held-out rows, and store it."""
-    examples = _examples(spark, model, input_folder, test_from)
+    examples = _examples(spark, model, input_folder, test_from, schedule_rules)
     return training.train_model(LEARNERS[model], examples, output_folder)
 
 
 def _score(
-    spark: SparkSession, model: str, input_folder: str, model_folder: str, output_folder: str
+    spark: SparkSession,
+    model: str,
+    input_folder: str,
+    model_folder: str,
+    output_folder: str,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> TableStore:
     """Apply a stored model, and publish its output as the table ``scores``."""
-    examples = _examples(spark, model, input_folder, date.max).drop("split")
+    examples = _examples(spark, model, input_folder, date.max, schedule_rules).drop("split")
     output = TableStore(spark, output_folder)
     output.replace({"scores": training.score_with_stored_model(LEARNERS[model], examples, model_folder)})
     return output
@@ -151,13 +174,15 @@ def _follow(
     warehouse_folder: str,
     ref_date: date | None = None,
     interval: str | None = None,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> None:
     """Bring a live table up to date with the files that have arrived, or keep it so."""
     table, follow = STREAMS[stream]
     inputs = [stream_input(spark, input_folder, table)]
     if stream == "pending-comments":
-        inputs.append(listed_comments(spark, input_folder, ref_date or date.today()))
-    follow(*inputs, Warehouse(spark, warehouse_folder), interval).awaitTermination()
+        inputs.append(listed_comments(spark, input_folder, ref_date or date.today(), schedule_rules))
+    options = {"rules": schedule_rules} if stream == "schedule-kpis" else {}
+    follow(*inputs, Warehouse(spark, warehouse_folder), interval, **options).awaitTermination()
 
 
 def _audit(spark: SparkSession, warehouse_folder: str) -> DataFrame:
@@ -213,8 +238,11 @@ COMMANDS = {
 }
 
 
-def _rules_file(path: str) -> MatchingRules:
-    return MatchingRules.from_json(Path(path).read_text(encoding="utf-8"))
+def _rules_file(kind: type, path: str) -> MatchingRules | ScheduleRules:
+    try:
+        return kind.from_json(Path(path).read_text(encoding="utf-8"))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
 def _options() -> dict[str, dict]:
@@ -233,7 +261,8 @@ def _options() -> dict[str, dict]:
         "run_id": {"help": "give a stopped run's id again to skip its finished steps"},
         "projects": {"nargs": "+", "help": "by default, all"},
         "members": {"nargs": "+", "help": "the portfolio's projects; by default, all"},
-        "rules": {"type": _rules_file, "help": "a JSON file of discipline codes and package rules"},
+        "schedule_rules": {"type": partial(_rules_file, ScheduleRules), "help": "a JSON file of such rules"},
+        "matching_rules": {"type": partial(_rules_file, MatchingRules), "help": "a JSON file of such rules"},
         "file_format": {"choices": list(action_log.EXPORT_OPTIONS)},
         "interval": {"help": "keep running, with a batch every such interval, as in '1 minute'"},
         "model": {"choices": list(LEARNERS)},

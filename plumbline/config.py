@@ -3,8 +3,44 @@
 from __future__ import annotations
 
 import json
+import unicodedata
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from plumbline.vocabulary import REVIEW_ALIASES, STAGE_NAMES, WORKLIST_WORDS
+
+
+@dataclass(frozen=True)
+class ScheduleRules:
+    """How schedule exports are read and compared.
+
+    A task is done from the progress ``done_from``. ``progress_scale`` is the value that means
+    complete, and is guessed per value when None. Schedules are compared by the trimmed columns
+    ``compare_by``, and with ``count_removed`` tasks that vanished keep counting against the plan.
+    """
+
+    review_aliases: tuple[str, ...] = REVIEW_ALIASES
+    done_from: float = 0.99
+    progress_scale: float | None = None
+    compare_by: tuple[str, ...] = ("task",)
+    count_removed: bool = True
+
+    @classmethod
+    def from_json(cls, text: str) -> ScheduleRules:
+        """Read rules from a JSON object with these field names; absent fields stay as usual."""
+        return cls(**json.loads(text, object_hook=_with_tuples))
+
+    def stage_names(self) -> dict[str, tuple[str, ...]]:
+        """The lower-cased task names that mean each stage."""
+        return {**STAGE_NAMES, "review": (*STAGE_NAMES["review"], *map(str.lower, self.review_aliases))}
+
+    def worklist_words(self) -> dict[str, tuple[str, ...]]:
+        """The words that put a task on each stage's work list, with and without accents."""
+        aliases = [alias.lower() for alias in self.review_aliases]
+        return {**WORKLIST_WORDS, "review": (*WORKLIST_WORDS["review"], *aliases, *map(_unaccented, aliases))}
+
+
+SCHEDULE_RULES = ScheduleRules()
 
 # Discipline codes, as found in the fifth segment of a document's name.
 DISCIPLINE_CODES = {
@@ -61,30 +97,20 @@ PACKAGE_RULES = (
 class MatchingRules:
     """Which register documents a reconciliation covers, and how they find their packages."""
 
-    discipline_codes: Mapping[str, str]
-    package_rules: tuple[PackageRule, ...]
+    discipline_codes: Mapping[str, str] = field(default_factory=DISCIPLINE_CODES.copy)
+    package_rules: tuple[PackageRule, ...] = PACKAGE_RULES
     phase: float = 1
 
     @classmethod
     def from_json(cls, text: str) -> MatchingRules:
         """Read rules from a JSON object with these field names; absent fields stay as usual."""
-        settings = {"discipline_codes": DISCIPLINE_CODES, **json.loads(text)}
-        rules = settings.pop("package_rules", None)
-        if rules is None:
-            return cls(package_rules=PACKAGE_RULES, **settings)
-        parsed = tuple(
-            PackageRule(
-                rule["discipline"],
-                tuple(rule["prefixes"]),
-                rule["package"],
-                tuple(rule.get("title_words", ())),
-            )
-            for rule in rules
-        )
-        return cls(package_rules=parsed, **settings)
+        settings = json.loads(text, object_hook=_with_tuples)
+        if "package_rules" in settings:
+            settings["package_rules"] = tuple(PackageRule(**rule) for rule in settings["package_rules"])
+        return cls(**settings)
 
 
-MATCHING_RULES = MatchingRules(DISCIPLINE_CODES, PACKAGE_RULES)
+MATCHING_RULES = MatchingRules()
 
 
 @dataclass(frozen=True)
@@ -110,3 +136,11 @@ BOOK_PATHS = {
     "panel": r"^painel/[^/]+/Painel[^/]*$",
     "weights": r"^painel/[^/]+/Pesos[^/]*$",
 }
+
+
+def _with_tuples(settings: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+
+
+def _unaccented(text: str) -> str:
+    return "".join(part for part in unicodedata.normalize("NFD", text) if not unicodedata.combining(part))

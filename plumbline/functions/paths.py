@@ -38,13 +38,3 @@ def closing_date(path: Column | str) -> Column:
 def revision(path: Column | str) -> Column:
     """The n of a name that ends in ``_Rn.xlsx``, else 0."""
     return or_zero(F.regexp_extract(path, r"_R(\d+)\.xlsx\z", 1).try_cast("decimal(38,0)"))
-
-
-def recency(path: Column) -> Column:
-    """A key that sorts reports from oldest to newest: by file date, revision, then path.
-
-    Undated reports come first.
-    """
-    return F.struct(
-        file_date(path).alias("file_date"), revision(path).alias("revision"), path.alias("path")
-    )

@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from plumbline.config import BOOK_PATHS
 from plumbline.functions.dates import utc_date
-from plumbline.functions.paths import (
-    closing_date,
-    file_date,
-    file_name,
-    is_workbook,
-    path_project,
-    recency,
-    revision,
-)
+from plumbline.functions.paths import closing_date, file_date, file_name, is_workbook, path_project, revision
 from plumbline.functions.text import first_case, segment
 from plumbline.vocabulary import (
     BASELINE_FOLDER,
@@ -132,9 +124,24 @@ def misnamed_schedules(described: DataFrame) -> DataFrame:
 
 def newest_reports(reports: DataFrame) -> DataFrame:
     """Each project's newest of ``reports``, with its file date as ``snapshot_date``."""
-    path = F.col("file_path")
-    newest = reports.groupBy("project").agg(F.max_by(path, recency(path)).alias("file_path"))
-    return newest.withColumn("snapshot_date", file_date(path))
+    dated = reports.withColumn("snapshot_date", file_date("file_path"))
+    newest = dated.groupBy("project").agg(F.max(_recency()).alias("newest"))
+    return newest.select("project", "newest.file_path", "newest.snapshot_date")
+
+
+def newer_reports(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each project's newest of ``reports``, if it is newer than what ``stored`` came from.
+
+    Stored rows without a ``file_path`` came straight from a schedule, and count by its date.
+    """
+    held = stored.select("project", _recency().alias("held"))
+    contest = newest_reports(reports).join(held, "project", "left")
+    return contest.where(F.isnull("held") | (_recency() > F.col("held"))).drop("held")
+
+
+def _recency() -> Column:
+    """A key that sorts reports from oldest to newest: by date, undated first, revision, then path."""
+    return F.struct("snapshot_date", revision("file_path").alias("revision"), "file_path")
 
 
 def next_report_revision(files: DataFrame, run_date: date) -> DataFrame:

@@ -66,18 +66,14 @@ def plan_packages(supplier_tasks: DataFrame) -> DataFrame:
 
 
 def assignment_runs(assignments: DataFrame) -> DataFrame:
-    """Runs of consecutive assignments to one task name, numbered, with their resources in order.
+    """Add ``run_no``, which numbers the runs of consecutive assignments to one task name.
 
     Each assignment without a task name is a run of its own.
     """
     above = running_max(F.struct("row_no", "task_name"), own_row=False)
     paired = with_running(assignments, ["project"], above=above)
     opens_run = F.expr("coalesce(task_name != above.task_name, true)")
-    return (
-        with_running(paired, ["project"], run_no=running_count(opens_run))
-        .groupBy("project", "run_no", "task_name")
-        .agg(ordered_list(F.col("resource_name"), ["row_no"]).alias("resource_names"))
-    )
+    return with_running(paired, ["project"], run_no=running_count(opens_run)).drop("above")
 
 
 def package_resources(packages: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -85,12 +81,16 @@ def package_resources(packages: DataFrame, assignments: DataFrame) -> DataFrame:
 
     Assignments carry no task id and names repeat, so position is all there is to go by. A package
     that was skipped therefore leaves the later ones without resources rather than with wrong ones.
+    Only the runs that a package takes are gathered into arrays.
     """
+    place = ["project", "package_no", "package_name"]
     runs = assignment_runs(assignments).withColumnsRenamed(
         {"run_no": "package_no", "task_name": "package_name"}
     )
-    staffed = packages.join(runs, ["project", "package_no", "package_name"], "left")
-    return staffed.withColumn("resource_names", F.coalesce("resource_names", F.array()))
+    taken = lookup_join(runs, packages.select(*place).dropna(), place, "left_semi")
+    names = taken.groupBy(*place).agg(ordered_list(F.col("resource_name"), ["row_no"]).alias("names"))
+    staffed = packages.join(names, place, "left")
+    return staffed.withColumn("resource_names", F.coalesce("names", F.array())).drop("names")
 
 
 def match_packages(documents: DataFrame, packages: DataFrame) -> DataFrame:

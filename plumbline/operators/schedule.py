@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.functions.dates import schedule_date
 from plumbline.functions.numbers import progress
 from plumbline.functions.text import decoded, trimmed
 from plumbline.operators.ordering import head_and_tail, with_position
 from plumbline.operators.relational import lookup_join
 from plumbline.runtime import materialize
-from plumbline.vocabulary import ADDED_TAG, LATE_STATUS, REMOVED_TAG, STAGE_NAMES
+from plumbline.vocabulary import ADDED_TAG, LATE_STATUS, REMOVED_TAG
 
 # Each typed date, by the text column that it is read from.
 DATE_TEXTS = {
@@ -24,30 +25,24 @@ DATE_TEXTS = {
     "baseline_finish": "baseline_finish_text",
     "actual_finish": "actual_finish_text",
 }
-DONE_FROM = 0.99
 # The order of a project's compared rows: the current ones, then the removed ones.
 COMPARED_ORDER = ("is_removed", "row_no")
 
 
-def typed_tasks(
-    tasks: DataFrame,
-    stage_names: Mapping[str, Sequence[str]] = STAGE_NAMES,
-    done_from: float = DONE_FROM,
-    progress_scale: float | None = None,
-) -> DataFrame:
+def typed_tasks(tasks: DataFrame, rules: ScheduleRules = SCHEDULE_RULES) -> DataFrame:
     """Trim names and add each task's stage, progress, dates and state. No row is dropped.
 
     ``task_key`` is the lower-cased name. ``is_done``, ``is_open`` and ``is_late`` are never null,
     and a task at 99% is both done and open. Dates that arrive typed are left as they are.
     """
-    stages = {name: stage for stage, names in stage_names.items() for name in names}
+    stages = {name: stage for stage, names in rules.stage_names().items() for name in names}
     present = set(tasks.columns)
     dates = {name: schedule_date(text) for name, text in DATE_TEXTS.items() if name not in present}
     cleaned = tasks.withColumns(
         {
             "task": trimmed("task"),
             "status": trimmed("status"),
-            "progress": progress(F.col("pct_text"), progress_scale),
+            "progress": progress(F.col("pct_text"), rules.progress_scale),
             **dates,
         }
     )
@@ -56,7 +51,7 @@ def typed_tasks(
             "task_key": F.lower("task"),
             "stage": decoded(F.lower("task"), stages),
             "progress_or_zero": F.expr("coalesce(progress, 0)"),
-            "is_done": F.coalesce(F.col("progress") >= done_from, F.lit(False)),
+            "is_done": F.coalesce(F.col("progress") >= rules.done_from, F.lit(False)),
             "is_open": F.expr("coalesce(progress < 1, true)"),
             "is_late": F.col("status").eqNullSafe(LATE_STATUS),
         }
@@ -79,7 +74,7 @@ def compared_projects(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
     return materialize(newest_snapshots(snapshots).join(baseline.select("project").distinct(), "project"))
 
 
-def absent_from(tasks: DataFrame, others: DataFrame, key: Sequence[str] = ("task",)) -> DataFrame:
+def absent_from(tasks: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``tasks`` whose trimmed ``key`` columns no row of their project in ``others`` has."""
     return _with_presence(tasks, others, key).where("_present IS NULL").drop("_present")
 
@@ -87,39 +82,34 @@ def absent_from(tasks: DataFrame, others: DataFrame, key: Sequence[str] = ("task
 def compared_rows(
     snapshots: DataFrame,
     baseline: DataFrame,
-    key: Sequence[str] = ("task",),
-    include_removed: bool = True,
+    rules: ScheduleRules = SCHEDULE_RULES,
     projects: DataFrame | None = None,
 ) -> DataFrame:
     """Each compared project's current rows, and the baseline rows whose name has vanished.
 
     Work that was dropped from the schedule so keeps counting against the plan; ``is_removed``
-    marks it. Names are the trimmed ``key`` columns. All rows carry the newest snapshot's date.
-    Pass ``projects`` to reuse ``compared_projects``, or to compare other snapshots than the newest.
+    marks it. All rows carry the current snapshot's date. Pass ``projects`` to reuse
+    ``compared_projects``, or to compare other snapshots than the newest.
     """
     projects = compared_projects(snapshots, baseline) if projects is None else projects
     current = current_rows(snapshots, projects)
     kept = current.withColumn("is_removed", F.lit(False))
-    if not include_removed:
+    if not rules.count_removed:
         return kept
-    removed = lookup_join(absent_from(baseline, current, key), projects, ["project"])
+    removed = lookup_join(absent_from(baseline, current, rules.compare_by), projects, ["project"])
     return kept.unionByName(removed.withColumn("is_removed", F.lit(True)))
 
 
 def schedule_diff(
-    compared: DataFrame, baseline: DataFrame, key: Sequence[str] = ("task",)
+    compared: DataFrame, baseline: DataFrame, rules: ScheduleRules = SCHEDULE_RULES
 ) -> DataFrame:
-    """Add each compared row's ``line_no`` in its project, and its ``change_tag``."""
-    numbered = with_position(compared, ["project"], COMPARED_ORDER, "line_no")
-    return tag_changes(numbered, baseline, key)
-
+    """Add each compared row's ``line_no`` in its project, and its ``change_tag``.
 
-def tag_changes(
-    compared: DataFrame, baseline: DataFrame, key: Sequence[str] = ("task",)
-) -> DataFrame:
-    """Add ``change_tag``: removed, added when the baseline lacks the name, else empty."""
+    The tag says removed, or added when the baseline lacks the name, and is otherwise empty.
+    """
+    numbered = with_position(compared, ["project"], COMPARED_ORDER, "line_no")
     tag = F.when(F.col("is_removed"), REMOVED_TAG).when(F.isnull("_present"), ADDED_TAG)
-    marked = _with_presence(compared, baseline, key)
+    marked = _with_presence(numbered, baseline, rules.compare_by)
     return marked.withColumn("change_tag", tag.otherwise("")).drop("_present")
 
 

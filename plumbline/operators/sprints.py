@@ -8,18 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.functions.dates import sprint_end
 from plumbline.functions.text import contains_any, or_empty, resource_list, trimmed
 from plumbline.operators.ordering import with_rank
 from plumbline.operators.relational import first_rows
 from plumbline.operators.schedule import COMPARED_ORDER
-from plumbline.vocabulary import (
-    CRITICAL_YES,
-    CURRENT_SPRINT,
-    NEXT_SPRINT,
-    STAGE_NAMES,
-    WORKLIST_WORDS,
-)
+from plumbline.vocabulary import CRITICAL_YES, CURRENT_SPRINT, NEXT_SPRINT, STAGE_NAMES
 
 SPRINT_DAYS = 7
 # A document's code has at least this many hyphens; shorter parent names only group tasks.
@@ -72,9 +67,7 @@ def document_tasks(lists: DataFrame, order: Sequence[str] = COMPARED_ORDER) -> D
     )
 
 
-def worklist_items(
-    sprint_tasks: DataFrame, words: Mapping[str, Sequence[str]] = WORKLIST_WORDS
-) -> DataFrame:
+def worklist_items(sprint_tasks: DataFrame, words: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per sprint task and stage whose ``words`` its name holds, found in a single pass.
 
     The current sprint's issue list, which feeds the issue button, takes exact names only.
@@ -95,11 +88,9 @@ def worklist_items(
     ).where("stage IS NOT NULL")
 
 
-def stage_worklists(
-    sprint_tasks: DataFrame, words: Mapping[str, Sequence[str]] = WORKLIST_WORDS
-) -> DataFrame:
+def stage_worklists(sprint_tasks: DataFrame, rules: ScheduleRules = SCHEDULE_RULES) -> DataFrame:
     """Each project's work list per sprint and stage, numbered by document as ``item_no``."""
-    items = worklist_items(sprint_tasks, words)
+    items = worklist_items(sprint_tasks, rules.worklist_words())
     return with_rank(items, ["project", "sprint", "stage"], ["doc_name", "task"], "item_no")
 
 

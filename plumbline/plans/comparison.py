@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.operators import curves, progress, schedule, sprints
 from plumbline.runtime import concurrently, drops_intermediates
 from plumbline.sources.folders import Folder
@@ -24,18 +25,19 @@ class Schedules:
     snapshots: DataFrame
     baseline: DataFrame
     projects: DataFrame
+    rules: ScheduleRules = SCHEDULE_RULES
 
     @classmethod
-    def read(cls, spark: SparkSession, input_folder: str) -> Schedules:
+    def read(cls, spark: SparkSession, input_folder: str, rules: ScheduleRules = SCHEDULE_RULES) -> Schedules:
         """The schedules of an input folder."""
         snapshots = read_input(spark, input_folder, "schedule_tasks")
         baseline = read_input(spark, input_folder, "baseline_tasks")
-        return cls(snapshots, baseline, schedule.compared_projects(snapshots, baseline))
+        return cls(snapshots, baseline, schedule.compared_projects(snapshots, baseline), rules)
 
     def compared(self) -> DataFrame:
         """The projects' typed compared rows."""
-        rows = schedule.compared_rows(self.snapshots, self.baseline, projects=self.projects)
-        return schedule.typed_tasks(rows).drop(*schedule.DATE_TEXTS.values())
+        rows = schedule.compared_rows(self.snapshots, self.baseline, self.rules, self.projects)
+        return schedule.typed_tasks(rows, self.rules).drop(*schedule.DATE_TEXTS.values())
 
 
 @dataclass(frozen=True)
@@ -58,17 +60,22 @@ def report_tables(compared: DataFrame, ref_date: date) -> dict[str, DataFrame]:
 
 @drops_intermediates()
 def compare_schedules(
-    spark: SparkSession, input_folder: str, output_folder: str, ref_date: date, run_date: date
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    ref_date: date,
+    run_date: date,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> Report:
     """Compare all projects and publish the progress report under the run date's first free revision.
 
     The report is a folder with one Parquet dataset per part, and appears whole or not at all.
     Projects that lack a baseline or a snapshot are named in ``outcomes`` and stop nothing.
     """
-    schedules = Schedules.read(spark, input_folder)
+    schedules = Schedules.read(spark, input_folder, schedule_rules)
 
     def write(draft: str) -> StructType:
-        diff = schedule.schedule_diff(schedules.compared(), schedules.baseline)
+        diff = schedule.schedule_diff(schedules.compared(), schedules.baseline, schedule_rules)
         write_by_project(progress.stage_flags(diff, ref_date), f"{draft}/base")
         # The other parts are drawn from the written base, so the schedules are compared only once.
         rows = spark.read.schema(diff.schema).parquet(f"{draft}/base")

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.operators import (
     actions,
     curves,
@@ -47,14 +48,14 @@ PROJECT_SECTIONS = {
 PORTFOLIO_SECTIONS = {"menu": ("menu_no",), "members": ("member",), "timeline": ("line_no",)}
 
 
-def project_datasets(tables: Tables) -> dict[str, DataFrame]:
+def project_datasets(tables: Tables, rules: ScheduleRules = SCHEDULE_RULES) -> dict[str, DataFrame]:
     """Every dataset of the project dashboard. The cards are made from the very same frames."""
     projects, load = tables["kpis"], tables["resource_load"]
     as_of, worklists, ordered_timeline = concurrently(
         projects.sparkSession,
         [
             lambda: materialize(curves.curve_as_of(tables["curve"])),
-            lambda: sprints.stage_worklists(tables["sprint_tasks"]),
+            lambda: sprints.stage_worklists(tables["sprint_tasks"], rules),
             lambda: timeline.integrated_timeline(tables["integrated_schedule"]),
         ],
     )
@@ -96,11 +97,16 @@ def all_members(projects: DataFrame, activities: DataFrame) -> DataFrame:
 
 @drops_intermediates()
 def project_dashboard(
-    spark: SparkSession, input_folder: str, output_folder: str, ref_date: date
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    ref_date: date,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> TableStore:
     """Publish every dataset of the project dashboard, all together, straight from the inputs."""
+    tables = _computed_tables(spark, input_folder, ref_date, schedule_rules)
     output = TableStore(spark, output_folder)
-    output.replace(project_datasets(_computed_tables(spark, input_folder, ref_date)))
+    output.replace(project_datasets(tables, schedule_rules))
     return output
 
 
@@ -111,9 +117,10 @@ def portfolio_dashboard(
     output_folder: str,
     ref_date: date,
     members: Projects | None = None,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> TableStore:
     """Publish the summary of the portfolio's ``members``, the project menu and the timeline."""
-    schedules = Schedules.read(spark, input_folder)
+    schedules = Schedules.read(spark, input_folder, schedule_rules)
     activities = read_input(spark, input_folder, "integrated_activities")
     projects, compared = schedules.projects, schedules.compared()
     if members is None:
@@ -153,16 +160,17 @@ def dashboard_documents(
     output_folder: str,
     ref_date: date,
     page_items: int = PAGE_ITEMS,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> TableStore:
     """Publish ``documents``: the JSON of each compared project's dashboard, and the portfolio's.
 
     A project's document holds its own part of the timeline. The menu and the whole timeline stand
     once in the portfolio's, since a copy per project would grow with the square of the portfolio.
     """
-    tables = _computed_tables(spark, input_folder, ref_date)
+    tables = _computed_tables(spark, input_folder, ref_date, schedule_rules)
     projects = tables["kpis"].select("project")
     members = all_members(projects, read_input(spark, input_folder, "integrated_activities"))
-    datasets = {**project_datasets(tables), **portfolio_datasets(tables, members)}
+    datasets = {**project_datasets(tables, schedule_rules), **portfolio_datasets(tables, members)}
 
     def of_projects(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, projects, ["project"], "left_semi")
@@ -186,9 +194,9 @@ def dashboard_documents(
     return output
 
 
-def _computed_tables(spark: SparkSession, input_folder: str, ref_date: date) -> Tables:
+def _computed_tables(spark: SparkSession, input_folder: str, ref_date: date, rules: ScheduleRules) -> Tables:
     """What the warehouse would hold for an input folder, computed without one."""
-    schedules = Schedules.read(spark, input_folder)
+    schedules = Schedules.read(spark, input_folder, rules)
     register = read_input(spark, input_folder, "doc_register")
     grids = book_cells(read_input(spark, input_folder, "sheet_cells"), "grid")
     activities = read_input(spark, input_folder, "integrated_activities")

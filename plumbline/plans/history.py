@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.operators import milestones, schedule
 from plumbline.runtime import drops_intermediates, materialize
 from plumbline.sources.store import Load, TableStore
 
 
 @drops_intermediates()
-def merge_snapshots(store: TableStore, snapshots: DataFrame) -> None:
+def merge_snapshots(store: TableStore, snapshots: DataFrame, rules: ScheduleRules = SCHEDULE_RULES) -> None:
     """Merge schedule rows into the table ``milestones`` of each milestone's latest known state.
 
     Snapshots may come late, in pieces or twice: an older one never overwrites a newer state. Only
     the projects in ``snapshots`` are rewritten. ``newest_snapshots`` remembers each project's
     greatest date, as even a snapshot without milestones makes the earlier ones inactive.
     """
-    states = milestones.milestone_states(schedule.typed_tasks(snapshots))
+    states = milestones.milestone_states(schedule.typed_tasks(snapshots, rules))
     newest = materialize(schedule.newest_snapshots(snapshots))
     touched = newest.select("project")
     if "milestones" in store.tables():
@@ -31,7 +32,9 @@ def merge_snapshots(store: TableStore, snapshots: DataFrame) -> None:
     )
 
 
-def publish_milestone_history(store: TableStore, snapshots: DataFrame) -> None:
+def publish_milestone_history(
+    store: TableStore, snapshots: DataFrame, rules: ScheduleRules = SCHEDULE_RULES
+) -> None:
     """Replace the table ``milestone_history`` with the versions found in all ``snapshots``."""
-    history = milestones.milestone_history(schedule.typed_tasks(snapshots))
+    history = milestones.milestone_history(schedule.typed_tasks(snapshots, rules))
     store.replace({"milestone_history": history})

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.config import GRID_LAYOUT, GridLayout
+from plumbline.config import GRID_LAYOUT, SCHEDULE_RULES, GridLayout, ScheduleRules
 from plumbline.operators import catalog, reports, resources, sprints, timeline
 from plumbline.operators.sheets import book_cells, first_books
 from plumbline.plans.comparison import Schedules
@@ -80,10 +80,14 @@ def stored_reports(warehouse: Warehouse) -> DataFrame:
 
 @drops_intermediates()
 def store_sprint_tasks(
-    spark: SparkSession, input_folder: str, warehouse_folder: str, ref_date: date
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_folder: str,
+    ref_date: date,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> Warehouse:
     """Replace the stored sprint tasks with those of the schedules, without any report between."""
-    lists = sprints.sprint_lists(Schedules.read(spark, input_folder).compared(), ref_date)
+    lists = sprints.sprint_lists(Schedules.read(spark, input_folder, schedule_rules).compared(), ref_date)
     warehouse = create_warehouse(spark, warehouse_folder)
     warehouse.replace({"sprint_tasks": sprints.document_tasks(lists)})
     return warehouse

@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.operators import finance
 from plumbline.plans import dashboards, loading
 from plumbline.plans.comparison import Schedules, report_tables
@@ -30,6 +31,7 @@ def weekly_refresh(
     warehouse_folder: str,
     ref_date: date,
     run_id: str | None = None,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> DataFrame:
     """Reload the warehouse from the inputs, publish the dashboards from it, and return the audit.
 
@@ -41,7 +43,7 @@ def weekly_refresh(
     published = TableStore(spark, f"{warehouse.root}/dashboards")
 
     def load_reports(marks: Marks) -> None:
-        schedules = Schedules.read(spark, input_folder)
+        schedules = Schedules.read(spark, input_folder, schedule_rules)
         register = read_input(spark, input_folder, "doc_register")
         compared = materialize(schedules.compared())
         earned = finance.financial_progress(schedules.projects, compared, register)
@@ -58,7 +60,7 @@ def weekly_refresh(
         tables = {name: warehouse.read(name) for name in (*TABLES, "financial_progress")}
         activities = read_input(spark, input_folder, "integrated_activities")
         portfolio = dashboards.portfolio_datasets(tables, dashboards.all_members(tables["kpis"], activities))
-        published.replace({**dashboards.project_datasets(tables), **portfolio}, marks)
+        published.replace({**dashboards.project_datasets(tables, schedule_rules), **portfolio}, marks)
 
     def write_audit(marks: Marks) -> None:
         warehouse.replace({"load_audit": warehouse.audit(LOADED_TABLES)}, marks)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.operators import actions, curves, dashboard, finance, progress, sprints, timeline
 from plumbline.plans import dashboards
 from plumbline.plans.comparison import Schedules
@@ -42,9 +43,11 @@ def sprint_workload(spark: SparkSession, data_dir: str, ref_date: date = REF_DAT
     return sprints.sprint_workload(_sprint_tasks(Schedules.read(spark, data_dir), ref_date))
 
 
-def listed_comments(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
+def listed_comments(
+    spark: SparkSession, data_dir: str, ref_date: date = REF_DATE, rules: ScheduleRules = SCHEDULE_RULES
+) -> DataFrame:
     """How many comment answers each project's current sprint asks for."""
-    schedules = Schedules.read(spark, data_dir)
+    schedules = Schedules.read(spark, data_dir, rules)
     return actions.listed_comments(schedules.projects, _sprint_tasks(schedules, ref_date))
 
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.operators import finance, milestones, schedule, trends
 from plumbline.plans import history
 from plumbline.queries import REF_DATE
@@ -23,9 +24,9 @@ def all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.typed_tasks(read_input(spark, data_dir, "schedule_tasks"))
 
 
-def current_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_snapshots(spark: SparkSession, data_dir: str, rules: ScheduleRules = SCHEDULE_RULES) -> DataFrame:
     """The typed rows of each project's newest snapshot."""
-    return schedule.typed_tasks(schedule.current_rows(read_input(spark, data_dir, "schedule_tasks")))
+    return schedule.typed_tasks(schedule.current_rows(read_input(spark, data_dir, "schedule_tasks")), rules)
 
 
 def adherence_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,13 +64,9 @@ def read_optional_input(spark: SparkSession, folder: str, name: str) -> DataFram
     return no_rows(spark, StructType.fromDDL(INPUT_SCHEMAS[name]))
 
 
-def stream_input(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """The rows of ``<name>.parquet`` in ``folder`` as a stream that follows new files."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips files dated a week before the newest, which would lose late input.
     reader = reader.option("maxFileAge", "36500d")
     # As a glob, the path may match a single file as well as a folder of them.

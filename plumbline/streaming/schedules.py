@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.functions.paths import file_date, path_project
 from plumbline.operators import catalog, progress, reports, schedule
 from plumbline.runtime import materialize
@@ -16,14 +17,17 @@ from plumbline.streaming.runner import start_stream
 
 
 def follow_schedule_kpis(
-    snapshots: DataFrame, store: TableStore, interval: str | None = None
+    snapshots: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    rules: ScheduleRules = SCHEDULE_RULES,
 ) -> StreamingQuery:
     """Keep the table ``schedule_kpis`` at each project's newest snapshot, as of its own date.
 
     Spark's state holds a few counts per snapshot, so one that comes in pieces adds up. A snapshot
     older than the stored one changes nothing.
     """
-    kpis = progress.schedule_kpis(schedule.typed_tasks(snapshots), F.col("snapshot_date")).select(
+    kpis = progress.schedule_kpis(schedule.typed_tasks(snapshots, rules), F.col("snapshot_date")).select(
         "project", "snapshot_date", "documents", "issued", "late_issues", "adherence"
     )
     store.declare({"schedule_kpis": kpis.schema})
@@ -54,10 +58,8 @@ def follow_reports(
         read = materialize(read_workbooks(batch))
         checked = materialize(reports.check_reports(arrived, read))
         failed = checked.where("reason IS NOT NULL")
-        sound = checked.where("reason IS NULL").select("project", "file_path")
-        stored = warehouse.read("kpis", sound).select("project", "file_path")
-        newest = catalog.newest_reports(sound.union(stored))
-        newer = materialize(newest.join(stored, "file_path", "left_anti"))
+        sound = checked.where("reason IS NULL")
+        newer = materialize(catalog.newer_reports(sound, warehouse.read("kpis", sound)))
         tables = reports.report_tables(reports.report_cells(read, newer))
         loads = {name: Load.replacing(newer.select("project"), rows) for name, rows in tables.items()}
         loads["rejected_reports"] = Load.replacing(failed.select("project", "file_path"), failed)

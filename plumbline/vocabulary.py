@@ -6,21 +6,18 @@ Every value here must be spelt exactly as the planners spell it.
 # The stages that a document passes, in order, with the lower-cased task names that mean each.
 STAGE_NAMES = {
     "issue": ("emissão inicial",),
-    "review": ("avaliação do cliente", "análise contratante"),
+    "review": ("avaliação do cliente",),
     "comment": ("atendimento de comentário", "atendimento de comentários"),
     "approval": ("aprovação",),
 }
 STAGES = tuple(STAGE_NAMES)
+# The usual other name of the review stage. Sites often put their own company's name here.
+REVIEW_ALIASES = ("análise contratante",)
 
 # Words that put a task on a stage's work list wherever they stand in its lower-cased name.
 WORKLIST_WORDS = {
     "issue": ("emissão inicial", "emissao inicial"),
-    "review": (
-        "avaliação do cliente",
-        "avaliacao do cliente",
-        "análise contratante",
-        "analise contratante",
-    ),
+    "review": ("avaliação do cliente", "avaliacao do cliente"),
     "comment": ("atendimento de comentário", "atendimento de comentario"),
     "approval": ("aprovação", "aprovacao"),
 }

@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from plumbline.operators import curves, progress, schedule
+from plumbline.config import ScheduleRules
+from plumbline.operators import curves, schedule
+from plumbline.operators.sprints import stage_worklists
 from plumbline.plans import comparison as job
 from plumbline.queries import comparison
 from tests.results import assert_rows, rows_of
@@ -92,15 +94,18 @@ def test_a_cutoff_before_the_curve_falls_back_to_its_last_day(spark, data):
 def test_the_comparison_key_and_the_removed_rows_are_choices(spark):
     snapshots = as_frame(spark, "schedule_tasks", CURRENT[:5])
     baseline = as_frame(spark, "baseline_tasks", BASELINE)
-    by_document = schedule.compared_rows(snapshots, baseline, key=["doc_name", "task"])
+    by_document = schedule.compared_rows(snapshots, baseline, ScheduleRules(compare_by=("doc_name", "task")))
     assert_rows(by_document.where("is_removed").select("row_no"), [(6,), (7,), (9,)])
-    assert schedule.compared_rows(snapshots, baseline, include_removed=False).count() == 5
+    assert schedule.compared_rows(snapshots, baseline, ScheduleRules(count_removed=False)).count() == 5
 
 
-def test_a_site_can_name_its_own_stages(spark):
-    tasks = as_frame(spark, "schedule_tasks", CURRENT)
-    renamed = schedule.typed_tasks(tasks, stage_names={"issue": ["reunião"]})
-    assert_rows(progress.schedule_kpis(renamed, WEDNESDAY).select("documents"), [(1,)])
+def test_a_site_can_name_its_review_stage(spark):
+    rules = ScheduleRules.from_json('{"review_aliases": ["Reunião"], "done_from": 1}')
+    meetings = [{**CURRENT[7], "doc_name": ONE, "task": name} for name in ("REUNIÃO", "2ª reuniao")]
+    tasks = schedule.typed_tasks(as_frame(spark, "schedule_tasks", [CURRENT[4], *meetings]), rules)
+    assert_rows(tasks.select("stage", "is_done"), [("issue", False), ("review", False), (None, False)])
+    worklists = stage_worklists(tasks.selectExpr("*", "'Sprint Atual' AS sprint"), rules)
+    assert_rows(worklists.select("stage", "item_no"), [("issue", 1), ("review", 1), ("review", 2)])
 
 
 def test_a_report_appears_whole_and_overwrites_no_other(spark, data, tmp_path, monkeypatch):

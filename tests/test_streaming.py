@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plumbline.operators.catalog import newer_reports
 from plumbline.plans.loading import stored_reports
 from plumbline.queries import streams_sql
 from plumbline.queries.dashboards import listed_comments
@@ -109,3 +110,11 @@ def test_only_a_newer_sound_report_replaces_a_project(replay):
     assert_rows(stored, [("A", 3, 3, 2), ("B", 3, 3, 2), ("C", 2, 2, 2)])
     rejected = warehouse.read("rejected_reports").select("project", "outcome")
     assert_rows(rejected, [("B", "unreadable"), ("D", "unreadable")])
+
+
+def test_an_old_report_does_not_replace_figures_from_a_newer_schedule(spark):
+    reports = spark.createDataFrame(
+        [("A", "r 03-06-2026.xlsx"), ("B", "r 17-06-2026.xlsx")], "project string, file_path string"
+    )
+    stored = reports.selectExpr("project", "string(NULL) AS file_path", "DATE '2026-06-10' AS snapshot_date")
+    assert_rows(newer_reports(reports, stored).select("project"), [("B",)])

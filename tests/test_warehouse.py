@@ -74,7 +74,7 @@ def test_another_grid_layout(spark):
 
 
 def test_a_stopped_refresh_resumes_where_it_was(spark, tiny_data, tmp_path, monkeypatch):
-    def stop(_):
+    def stop(*_):
         raise TimeoutError
 
     folder = str(tmp_path)
