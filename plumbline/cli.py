@@ -220,6 +220,7 @@ COMMANDS = {
     "import-grids": _import_grids,
     "import-timeline": loading.import_integrated_schedule,
     "refresh": refresh.weekly_refresh,
+    "publish": dashboards.warehouse_dashboards,
     "dashboard": dashboards.project_dashboard,
     "portfolio": dashboards.portfolio_dashboard,
     "documents": dashboards.dashboard_documents,
@@ -263,6 +264,7 @@ def _options() -> dict[str, dict]:
         "members": {"nargs": "+", "help": "the portfolio's projects; by default, all"},
         "schedule_rules": {"type": partial(_rules_file, ScheduleRules), "help": "a JSON file of such rules"},
         "matching_rules": {"type": partial(_rules_file, MatchingRules), "help": "a JSON file of such rules"},
+        "with_documents": {"action": "store_true", "help": "also publish the JSON documents"},
         "file_format": {"choices": list(action_log.EXPORT_OPTIONS)},
         "interval": {"help": "keep running, with a batch every such interval, as in '1 minute'"},
         "model": {"choices": list(LEARNERS)},

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.config import SCHEDULE_RULES, ScheduleRules
-from plumbline.operators import curves, progress, schedule, sprints
-from plumbline.runtime import concurrently, drops_intermediates
+from plumbline.operators import curves, finance, progress, schedule, sprints
+from plumbline.runtime import concurrently, drops_intermediates, materialize
 from plumbline.sources.folders import Folder
 from plumbline.sources.inputs import read_input
 from plumbline.sources.store import write_by_project
@@ -58,6 +58,17 @@ def report_tables(compared: DataFrame, ref_date: date) -> dict[str, DataFrame]:
     }
 
 
+def progress_tables(
+    spark: SparkSession, input_folder: str, ref_date: date, rules: ScheduleRules = SCHEDULE_RULES
+) -> dict[str, DataFrame]:
+    """An input folder's ``report_tables`` and ``financial_progress``, all from one comparison."""
+    schedules = Schedules.read(spark, input_folder, rules)
+    register = read_input(spark, input_folder, "doc_register")
+    compared = materialize(schedules.compared().drop("actual_finish"))
+    earned = finance.financial_progress(schedules.projects, compared, register)
+    return {**report_tables(compared, ref_date), "financial_progress": earned}
+
+
 @drops_intermediates()
 def compare_schedules(
     spark: SparkSession,

@@ -9,30 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.config import SCHEDULE_RULES, ScheduleRules
-from plumbline.operators import (
-    actions,
-    curves,
-    dashboard,
-    finance,
-    panels,
-    progress,
-    resources,
-    sprints,
-    timeline,
-)
+from plumbline.operators import actions, curves, dashboard, panels, progress, resources, sprints, timeline
 from plumbline.operators.documents import PAGE_ITEMS, Section, nested_documents
 from plumbline.operators.relational import lookup_join
 from plumbline.operators.sheets import book_cells
-from plumbline.plans.comparison import Schedules, report_tables
+from plumbline.plans.comparison import Schedules, progress_tables
 from plumbline.runtime import concurrently, drops_intermediates, materialize, materialize_all
 from plumbline.sources.inputs import read_input, read_optional_input
-from plumbline.sources.store import Projects, TableStore
-from plumbline.vocabulary import PORTFOLIO
+from plumbline.sources.store import Marks, Projects, TableStore
+from plumbline.sources.warehouse import TABLES, Warehouse
+from plumbline.vocabulary import PORTFOLIO, UNASSIGNED_PROJECT
 
 # The warehouse's tables by name, and ``financial_progress``.
 Tables = Mapping[str, DataFrame]
 
-# What a project's JSON document holds, with the order of each list; the others are objects.
+# What the JSON documents hold, with the order of each list; datasets without one are objects.
 PROJECT_SECTIONS = {
     "cards": (),
     "funnels": (),
@@ -50,7 +41,7 @@ PORTFOLIO_SECTIONS = {"menu": ("menu_no",), "members": ("member",), "timeline":
 
 def project_datasets(tables: Tables, rules: ScheduleRules = SCHEDULE_RULES) -> dict[str, DataFrame]:
     """Every dataset of the project dashboard. The cards are made from the very same frames."""
-    projects, load = tables["kpis"], tables["resource_load"]
+    projects, summary, load = tables["kpis"], tables["discipline_summary"], tables["resource_load"]
     as_of, worklists, ordered_timeline = concurrently(
         projects.sparkSession,
         [
@@ -59,17 +50,14 @@ def project_datasets(tables: Tables, rules: ScheduleRules = SCHEDULE_RULES) -> d
             lambda: timeline.integrated_timeline(tables["integrated_schedule"]),
         ],
     )
-    funnels = dashboard.approval_funnel(projects, tables["discipline_summary"])
+    funnels = dashboard.approval_funnel(projects, summary)
     pending = actions.pending_comments(
-        actions.listed_comments(projects, tables["sprint_tasks"]),
-        actions.answer_counts(tables["actions"]),
+        actions.listed_comments(projects, tables["sprint_tasks"]), actions.answer_counts(tables["actions"])
     )
     health = resources.resource_health(projects, load)
-    expected = dashboard.expected_counts(tables["discipline_summary"], as_of)
+    expected = dashboard.expected_counts(summary, as_of)
     return {
-        "cards": dashboard.kpi_cards(
-            projects, as_of, pending, funnels, tables["financial_progress"], health
-        ),
+        "cards": dashboard.kpi_cards(projects, as_of, pending, funnels, tables["financial_progress"], health),
         "funnels": funnels,
         "worklists": worklists,
         "acted_documents": actions.acted_documents(tables["actions"]),
@@ -83,18 +71,82 @@ def project_datasets(tables: Tables, rules: ScheduleRules = SCHEDULE_RULES) -> d
     }
 
 
-def portfolio_datasets(tables: Tables, members: DataFrame) -> dict[str, DataFrame]:
+def portfolio_datasets(tables: Tables, members: Projects) -> dict[str, DataFrame]:
     """The portfolio's project ``menu``, and the summary of its ``members``."""
     menu = dashboard.project_menu(tables["kpis"])
+    if not isinstance(members, DataFrame):
+        members = menu.sparkSession.createDataFrame([(member,) for member in members], "project string")
     summary = dashboard.portfolio_summary(members, menu, tables["discipline_summary"], tables["curve"])
     return {"menu": menu, "members": summary}
 
 
 def all_members(projects: DataFrame, activities: DataFrame) -> DataFrame:
-    """The portfolio when no member list is given: ``projects`` and all on the timeline sheet."""
+    """The portfolio when no member list is given: ``projects`` and all that have ``activities``."""
     return projects.select("project").union(timeline.timeline_projects(activities))
 
 
+def json_documents(projects: DataFrame, datasets: Tables, page_items: int = PAGE_ITEMS) -> DataFrame:
+    """The JSON of each of the ``projects``' dashboards and of the portfolio's, told apart by ``scope``.
+
+    A project's document holds its own part of the timeline. The menu and the whole timeline stand
+    once in the portfolio's, since a copy per project would grow with the square of the portfolio.
+    """
+
+    def of_projects(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, projects.select("project"), ["project"], "left_semi")
+
+    def of_portfolio(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("project", "member").withColumn("project", F.lit(PORTFOLIO))
+
+    def documents(scope: str, orders: Mapping[str, tuple], owned: Callable) -> DataFrame:
+        sections = {name: Section(owned(datasets[name]), order) for name, order in orders.items()}
+        return nested_documents(sections, page_items).select(F.lit(scope).alias("scope"), "*")
+
+    project, portfolio = concurrently(
+        projects.sparkSession,
+        [
+            lambda: documents("project", PROJECT_SECTIONS, of_projects),
+            lambda: documents("portfolio", PORTFOLIO_SECTIONS, of_portfolio),
+        ],
+    )
+    return project.union(portfolio)
+
+
+def published_dashboards(spark: SparkSession, warehouse_folder: str) -> TableStore:
+    """Where a warehouse's dashboards are published: its subfolder ``dashboards``."""
+    return TableStore(spark, f"{warehouse_folder}/dashboards")
+
+
+@drops_intermediates()
+def warehouse_dashboards(
+    spark: SparkSession,
+    warehouse_folder: str,
+    members: Projects | None = None,
+    with_documents: bool = False,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
+    marks: Marks | None = None,
+) -> TableStore:
+    """Publish the project and portfolio dashboards, all together, from what the warehouse holds.
+
+    Reports do not state financial progress, so it is 0 in a warehouse that only they have filled.
+    """
+    warehouse = Warehouse(spark, warehouse_folder)
+    tables = {name: warehouse.read(name) for name in TABLES}
+    if "financial_progress" in warehouse.tables():
+        tables["financial_progress"] = warehouse.read("financial_progress")
+    else:
+        tables["financial_progress"] = tables["kpis"].selectExpr("project", "0D AS financial_pct")
+    if members is None:
+        assigned = tables["integrated_schedule"].where(F.col("project") != UNASSIGNED_PROJECT)
+        members = all_members(tables["kpis"], assigned)
+    datasets = {**project_datasets(tables, schedule_rules), **portfolio_datasets(tables, members)}
+    if with_documents:
+        datasets["documents"] = json_documents(tables["kpis"], datasets)
+    output = published_dashboards(spark, warehouse_folder)
+    output.replace(datasets, marks)
+    return output
+
+
 @drops_intermediates()
 def project_dashboard(
     spark: SparkSession,
@@ -122,13 +174,10 @@ def portfolio_dashboard(
     """Publish the summary of the portfolio's ``members``, the project menu and the timeline."""
     schedules = Schedules.read(spark, input_folder, schedule_rules)
     activities = read_input(spark, input_folder, "integrated_activities")
-    projects, compared = schedules.projects, schedules.compared()
-    if members is None:
-        members = all_members(projects, activities)
-    elif not isinstance(members, DataFrame):
-        members = spark.createDataFrame([(member,) for member in members], "project string")
+    members = all_members(schedules.projects, activities) if members is None else members
+    compared = schedules.compared()
     tables = {
-        "kpis": projects,
+        "kpis": schedules.projects,
         "discipline_summary": progress.discipline_summary(compared),
         "curve": curves.s_curve(compared, ref_date),
     }
@@ -138,21 +187,6 @@ def portfolio_dashboard(
     return output
 
 
-@drops_intermediates()
-def workbook_dashboard(cells: DataFrame, output_folder: str, cutoff: date) -> TableStore:
-    """Publish ``cards``, ``percent_series`` and ``head_tail`` from each project's hand-kept books."""
-    panel = materialize(book_cells(cells, "panel"))
-    output = TableStore(cells.sparkSession, output_folder)
-    output.replace(
-        {
-            "cards": panels.panel_cards(panel, book_cells(cells, "weights"), cutoff),
-            "percent_series": panels.panel_percent_series(panel),
-            "head_tail": panels.panel_head_tail(panel),
-        }
-    )
-    return output
-
-
 @drops_intermediates()
 def dashboard_documents(
     spark: SparkSession,
@@ -162,53 +196,46 @@ def dashboard_documents(
     page_items: int = PAGE_ITEMS,
     schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> TableStore:
-    """Publish ``documents``: the JSON of each compared project's dashboard, and the portfolio's.
-
-    A project's document holds its own part of the timeline. The menu and the whole timeline stand
-    once in the portfolio's, since a copy per project would grow with the square of the portfolio.
-    """
+    """Publish ``documents``: the JSON of each compared project's dashboard, and the portfolio's."""
     tables = _computed_tables(spark, input_folder, ref_date, schedule_rules)
-    projects = tables["kpis"].select("project")
-    members = all_members(projects, read_input(spark, input_folder, "integrated_activities"))
+    members = all_members(tables["kpis"], read_input(spark, input_folder, "integrated_activities"))
     datasets = {**project_datasets(tables, schedule_rules), **portfolio_datasets(tables, members)}
+    output = TableStore(spark, output_folder)
+    output.replace({"documents": json_documents(tables["kpis"], datasets, page_items)})
+    return output
 
-    def of_projects(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, projects, ["project"], "left_semi")
-
-    def of_portfolio(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("project", "member").withColumn("project", F.lit(PORTFOLIO))
 
-    def documents(scope: str, orders: Mapping[str, tuple], owned: Callable) -> DataFrame:
-        sections = {name: Section(owned(datasets[name]), order) for name, order in orders.items()}
-        return nested_documents(sections, page_items).select(F.lit(scope).alias("scope"), "*")
-
-    project, portfolio = concurrently(
-        spark,
-        [
-            lambda: documents("project", PROJECT_SECTIONS, of_projects),
-            lambda: documents("portfolio", PORTFOLIO_SECTIONS, of_portfolio),
-        ],
+@drops_intermediates()
+def workbook_dashboard(cells: DataFrame, output_folder: str, cutoff: date) -> TableStore:
+    """Publish ``cards``, ``percent_series`` and ``head_tail`` from each project's hand-kept books."""
+    panel = materialize(book_cells(cells, "panel"))
+    output = TableStore(cells.sparkSession, output_folder)
+    output.replace(
+        {
+            "cards": panels.panel_cards(panel, book_cells(cells, "weights"), cutoff),
+            "percent_series": panels.panel_percent_series(panel),
+            "head_tail": panels.panel_head_tail(panel),
+        }
     )
-    output = TableStore(spark, output_folder)
-    output.replace({"documents": project.union(portfolio)})
     return output
 
 
 def _computed_tables(spark: SparkSession, input_folder: str, ref_date: date, rules: ScheduleRules) -> Tables:
     """What the warehouse would hold for an input folder, computed without one."""
-    schedules = Schedules.read(spark, input_folder, rules)
-    register = read_input(spark, input_folder, "doc_register")
-    grids = book_cells(read_input(spark, input_folder, "sheet_cells"), "grid")
-    activities = read_input(spark, input_folder, "integrated_activities")
-    compared = materialize(schedules.compared())
-    derived = {
-        **report_tables(compared, ref_date),
-        "resource_load": resources.accepted_hours(resources.grid_hours(grids)),
-        "financial_progress": finance.financial_progress(schedules.projects, compared, register),
-    }
-    return {
-        **dict(zip(derived, materialize_all(*derived.values()))),
-        "integrated_schedule": timeline.typed_activities(activities),
-        "resource_kpis": read_optional_input(spark, input_folder, "resource_kpis"),
-        "actions": read_optional_input(spark, input_folder, "action_log"),
-    }
+
+    def from_schedules() -> Tables:
+        derived = progress_tables(spark, input_folder, ref_date, rules)
+        return dict(zip(derived, materialize_all(*derived.values())))
+
+    def from_other_inputs() -> Tables:
+        grids = book_cells(read_input(spark, input_folder, "sheet_cells"), "grid")
+        activities = read_input(spark, input_folder, "integrated_activities")
+        return {
+            "resource_load": materialize(resources.accepted_hours(resources.grid_hours(grids))),
+            "integrated_schedule": timeline.typed_activities(activities),
+            "resource_kpis": read_optional_input(spark, input_folder, "resource_kpis"),
+            "actions": read_optional_input(spark, input_folder, "action_log"),
+        }
+
+    scheduled, others = concurrently(spark, [from_schedules, from_other_inputs])
+    return {**scheduled, **others}

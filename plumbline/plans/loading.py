@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from plumbline.plans.comparison import Schedules
 from plumbline.runtime import drops_intermediates, materialize
 from plumbline.sources.inputs import has_input, read_input
 from plumbline.sources.share import open_share, read_workbooks
-from plumbline.sources.store import Load
+from plumbline.sources.store import Load, Marks
 from plumbline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -99,7 +98,7 @@ def import_resource_grids(
     warehouse_folder: str,
     layout: GridLayout = GRID_LAYOUT,
     books: DataFrame | None = None,
-    marks: Mapping[str, object] | None = None,
+    marks: Marks | None = None,
 ) -> Warehouse:
     """Load one grid book per project, by default its first, and leave other projects untouched.
 
@@ -122,7 +121,7 @@ def import_integrated_schedule(
     spark: SparkSession,
     input_folder: str,
     warehouse_folder: str,
-    marks: Mapping[str, object] | None = None,
+    marks: Marks | None = None,
 ) -> int:
     """Replace the stored timeline with the portfolio's sheet, and return its number of rows."""
     activities = timeline.typed_activities(read_input(spark, input_folder, "integrated_activities"))

@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.config import SCHEDULE_RULES, ScheduleRules
-from plumbline.operators import finance
-from plumbline.plans import dashboards, loading
-from plumbline.plans.comparison import Schedules, report_tables
-from plumbline.runtime import concurrently, drops_intermediates, materialize
+from plumbline.plans import comparison, dashboards, loading
+from plumbline.runtime import concurrently, drops_intermediates
 from plumbline.sources.inputs import read_input
-from plumbline.sources.store import TableStore
-from plumbline.sources.warehouse import REPORT_TABLES, TABLES
+from plumbline.sources.store import Marks, TableStore
+from plumbline.sources.warehouse import REPORT_TABLES
 
 log = logging.getLogger(__name__)
 
 LOADED_TABLES = (*REPORT_TABLES, "resource_load", "integrated_schedule")
-Marks = Mapping[str, object]
 
 
 @drops_intermediates()
@@ -40,14 +37,10 @@ def weekly_refresh(
     a stopped run's ``run_id`` again to skip the steps that it finished.
     """
     warehouse = loading.create_warehouse(spark, warehouse_folder, input_folder)
-    published = TableStore(spark, f"{warehouse.root}/dashboards")
+    published = dashboards.published_dashboards(spark, warehouse_folder)
 
     def load_reports(marks: Marks) -> None:
-        schedules = Schedules.read(spark, input_folder, schedule_rules)
-        register = read_input(spark, input_folder, "doc_register")
-        compared = materialize(schedules.compared())
-        earned = finance.financial_progress(schedules.projects, compared, register)
-        warehouse.replace({**report_tables(compared, ref_date), "financial_progress": earned}, marks)
+        warehouse.replace(comparison.progress_tables(spark, input_folder, ref_date, schedule_rules), marks)
 
     def load_resources(marks: Marks) -> None:
         cells = read_input(spark, input_folder, "sheet_cells")
@@ -57,10 +50,7 @@ def weekly_refresh(
         loading.import_integrated_schedule(spark, input_folder, warehouse_folder, marks)
 
     def publish_dashboards(marks: Marks) -> None:
-        tables = {name: warehouse.read(name) for name in (*TABLES, "financial_progress")}
-        activities = read_input(spark, input_folder, "integrated_activities")
-        portfolio = dashboards.portfolio_datasets(tables, dashboards.all_members(tables["kpis"], activities))
-        published.replace({**dashboards.project_datasets(tables, schedule_rules), **portfolio}, marks)
+        dashboards.warehouse_dashboards(spark, warehouse_folder, schedule_rules=schedule_rules, marks=marks)
 
     def write_audit(marks: Marks) -> None:
         warehouse.replace({"load_audit": warehouse.audit(LOADED_TABLES)}, marks)

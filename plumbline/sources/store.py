@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 
 BUCKETS_SETTING = "spark.plumbline.projectBuckets"
 Projects = DataFrame | Collection[str]
+# Named JSON values that a commit records along with its tables.
+Marks = Mapping[str, object]
 _MANIFEST = "manifest.json"
 _COMMIT_ATTEMPTS = 50
 
@@ -140,13 +142,11 @@ class TableStore:
             self._advance(manifest, {name: self._new_table(schemas[name]) for name in missing}, {})
         return missing
 
-    def replace(
-        self, frames: Mapping[str, DataFrame], marks: Mapping[str, object] | None = None
-    ) -> None:
+    def replace(self, frames: Mapping[str, DataFrame], marks: Marks | None = None) -> None:
         """Replace each of the named tables whole, all together."""
         self.commit({name: Load.whole(rows) for name, rows in frames.items()}, marks)
 
-    def commit(self, loads: Mapping[str, Load], marks: Mapping[str, object] | None = None) -> None:
+    def commit(self, loads: Mapping[str, Load], marks: Marks | None = None) -> None:
         """Write ``loads`` side by side, then make all of them take effect at once.
 
         ``marks`` are recorded in the same step, so a job can tell later what it has finished.
@@ -229,7 +229,7 @@ class TableStore:
             return {"version": 0, "tables": {}, "marks": {}}
         return json.loads(self._manifests.read_text(f"{version:08d}/{_MANIFEST}"))
 
-    def _advance(self, seen: dict, tables: Mapping[str, dict], marks: Mapping[str, object]) -> None:
+    def _advance(self, seen: dict, tables: Mapping[str, dict], marks: Marks) -> None:
         """Publish the next manifest. A commit that overtakes this one may only touch other tables."""
         for _ in range(_COMMIT_ATTEMPTS):
             latest = self._manifest()

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from plumbline.functions.dates import as_utc
 from plumbline.functions.text import complaint
 from plumbline.operators.relational import no_rows, stacked
-from plumbline.sources.store import Load, TableStore
+from plumbline.sources.store import Load, Marks, TableStore
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ class Warehouse(TableStore):
         """Create the missing tables, leave the others alone, and return the names created."""
         return self.declare({name: table.schema() for name, table in TABLES.items()})
 
-    def commit(self, loads: Mapping[str, Load], marks: Mapping[str, object] | None = None) -> None:
+    def commit(self, loads: Mapping[str, Load], marks: Marks | None = None) -> None:
         """Conform and stamp the rows, set aside those that break a rule, and store the rest."""
         now = as_utc()
         checked = {

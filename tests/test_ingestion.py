@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from plumbline.plans import ingestion, loading
+from plumbline.plans import dashboards, ingestion, loading
 from plumbline.queries import comparison, reconciliation, resources, streams, workbooks, workbooks_sql
 from plumbline.queries.resources_sql import IMPORT_RESOURCE_GRIDS
 from plumbline.sources.inputs import read_input
@@ -150,6 +150,10 @@ def test_a_bad_report_stores_nothing_and_stops_no_other(spark, tmp_path):
     )
     assert_rows(Warehouse(spark, folder).audit().select("project").distinct(), [("A",)])
 
+    published = dashboards.warehouse_dashboards(spark, folder, with_documents=True)
+    assert_rows(published.read("cards"), [("A", date(2026, 6, 2), 9, 50.0, 25.0, 0, 50.0, 0.0, None)])
+    assert_rows(published.read("documents").select("project"), [("A",), ("INTEGRADO",)])
+
 
 @pytest.fixture(scope="module")
 def sample_cells(spark, small_data, tmp_path_factory) -> list[dict]:
