@@ -5,7 +5,7 @@ graph would not hold a large programme. So graphs are cut into blocks of consecu
 block is solved within one task, results travel over the edges between blocks by a join, and the
 blocks that received something new are solved again. Graphs that fit one block need a single pass.
 Otherwise the passes number the block boundaries on a path, which are few because plans mostly
-link tasks that stand near each other.
+link tasks that stand near each other. A graph that needs many all the same gets larger blocks.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,13 @@ from plumbline.runtime import block_rows, concurrently, materialize, materialize
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(kernels)
 
-# Spark's bitmap aggregates hold this many bits, and counting gives each node of a block one.
-MAX_BLOCK_NODES = 32_768
+# A graph that has not settled after this many passes starts over with blocks this many times as
+# large, up to a size that a task still holds with ease.
+PASSES_PER_BLOCK_SIZE = 12
+BLOCK_GROWTH = 8
+MAX_BLOCK_NODES = 262_144
+# The number of bits in Spark's bitmap aggregates.
+BITMAP_BITS = 32_768
 NODE = ["graph", "node"]
 
 
@@ -98,9 +104,10 @@ class Network:
     def ancestor_counts(self, nodes: DataFrame) -> DataFrame:
         """For each of ``nodes``, how many others reach it, as ``ancestors``.
 
-        Pairs of nodes are never listed. The nodes of one block are the bits of a bitmap, and the
-        bitmaps of each block of origin, its lane, travel through the graph on their own.
+        Pairs of nodes are never listed. A lane of consecutive nodes gives the bits of one bitmap,
+        and each lane's bitmaps travel through the graph on their own.
         """
+        lane_nodes = min(self.block_nodes, BITMAP_BITS)
 
         def gather(arrivals: DataFrame) -> DataFrame:
             return (
@@ -111,9 +118,9 @@ class Network:
 
         seeds = nodes.selectExpr(
             "graph",
-            f"node div {self.block_nodes} AS lane",
+            f"node div {lane_nodes} AS lane",
             "node",
-            f"node % {self.block_nodes} AS bit",
+            f"node % {lane_nodes} AS bit",
             "binary(NULL) AS bitmap",
         )
         lanes = self._settle(seeds, kernels.reaching_bits, "bits bigint, bitmap binary", gather)
@@ -137,9 +144,8 @@ class Network:
         different pairs of labels, so the search goes on only between those that got the same.
         """
         leads_back = self._block("target") < self._block("source")
-        suspects = self.edges.where(leads_back).select("graph").distinct()
-        edges = lookup_join(self.edges, suspects, ["graph"], "left_semi").withColumn("weight", F.lit(0.0))
         back_edges = self.edges.where(leads_back)
+        edges = _within(self.edges, back_edges).withColumn("weight", F.lit(0.0))
         while not back_edges.isEmpty():
             rest = replace(self, edges=materialize(edges))
             ends = rest.edges.where(leads_back).selectExpr("graph", "target AS node", "target AS label")
@@ -174,14 +180,11 @@ class Network:
             return self._solve(seeds, kernel, columns)
 
         # Only the graphs that span blocks take part in the passes.
-        def part_of(rows: DataFrame, how: str) -> DataFrame:
-            return lookup_join(rows, crossing.select("graph").distinct(), ["graph"], how)
-
-        narrow = replace(self, edges=part_of(self.edges, "left_anti"))
-        settled = narrow._solve(part_of(seeds, "left_anti"), kernel, columns)
+        narrow = replace(self, edges=_outside(self.edges, crossing))
+        settled = narrow._solve(_outside(seeds, crossing), kernel, columns)
         wide_seeds, wide_edges, bridges = materialize_all(
-            part_of(seeds, "left_semi"),
-            part_of(self.edges, "left_semi"),
+            _within(seeds, crossing),
+            _within(self.edges, crossing),
             crossing.withColumnRenamed("target", "node"),
         )
         wide = replace(self, edges=wide_edges)
@@ -193,13 +196,19 @@ class Network:
         results = no_rows(seeds.sparkSession, settled.schema)
         inbox = inbox_after(results)
         stale = self._groups(wide_seeds)
-        while not stale.isEmpty():
+        for passes in count():
+            if stale.isEmpty():
+                return settled.unionByName(results)
+            if passes == PASSES_PER_BLOCK_SIZE and self.block_nodes < MAX_BLOCK_NODES:
+                size = min(self.block_nodes * BLOCK_GROWTH, MAX_BLOCK_NODES)
+                coarser = Network(materialize(_within(wide_edges, stale)), size)
+                redone = coarser._settle(_within(wide_seeds, stale), kernel, columns, gather)
+                return stacked([settled, _outside(results, stale), redone])
             given = self._in_groups(stacked([wide_seeds, inbox]), stale, "left_semi")
             fresh = wide._solve(given, kernel, columns, stale)
             results = materialize(self._in_groups(results, stale, "left_anti").unionByName(fresh))
             earlier, inbox = inbox, materialize(inbox_after(results))
             stale = self._groups(inbox.subtract(earlier))
-        return settled.unionByName(results)
 
     def _solve(
         self, seeds: DataFrame, kernel: Callable, columns: str, groups: DataFrame | None = None
@@ -240,5 +249,14 @@ class Network:
         return F.expr(f"{node} div {self.block_nodes}")
 
 
+def _within(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` of the graphs that ``others`` has rows of."""
+    return lookup_join(rows, others.select("graph").distinct(), ["graph"], "left_semi")
+
+
+def _outside(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return lookup_join(rows, others.select("graph").distinct(), ["graph"], "left_anti")
+
+
 def _group_columns(rows: DataFrame) -> list[str]:
     return ["graph", "lane", "block"] if "lane" in rows.columns else ["graph", "block"]

@@ -122,6 +122,13 @@ def test_all_later_tasks_of_a_long_chain_wait(spark, length, shuffled):
     assert_rows(waiting, [(task, length - 1 - place) for place, task in enumerate(ids)])
 
 
+def test_a_chain_that_keeps_crossing_blocks_gets_larger_ones(spark, configure):
+    configure(BLOCK_ROWS_SETTING, 500)
+    ids, master = chain(spark, 2_000, shuffled=True)
+    waiting = dependencies.blocking_tasks(master).select("task_id", "all_successors")
+    assert_rows(waiting, zip(ids, reversed(range(2_000))))
+
+
 @long_chains
 def test_a_long_ring_is_one_cycle(spark, length, shuffled):
     ids, master = chain(spark, length, shuffled, closed=True)
