@@ -270,18 +270,21 @@ def _options() -> dict[str, dict]:
         "model": {"choices": list(LEARNERS)},
         "stream": {"choices": list(STREAMS)},
         "table": {"help": "the table's name"},
-        "query": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+        "query": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a result, as listed below"},
     }
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="plumbline", description="Project controls on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     options = _options()
     for name, job in COMMANDS.items():
-        summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         for argument in inspect.signature(job).parameters.values():
             if argument.name in options:
                 command.add_argument(
@@ -290,6 +293,9 @@ def build_parser() -> argparse.ArgumentParser:
                     default=argparse.SUPPRESS,
                     **options[argument.name],
                 )
+    results = "\n".join(f"  {name:28}{_summary(query)}" for name, query in sorted(named_queries().items()))
+    commands.choices["query"].epilog = f"results:\n{results}"
+    commands.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     return parser
 
 

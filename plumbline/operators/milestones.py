@@ -24,9 +24,7 @@ SNAPSHOT = ("project", "snapshot_date")
 def milestones(tasks: DataFrame, *columns: str) -> DataFrame:
     """The first row of each milestone in each snapshot, or in a baseline, with its ``columns``."""
     keys = [*MILESTONE, "snapshot_date"] if "snapshot_date" in tasks.columns else [*MILESTONE]
-    staged = tasks.where("stage IS NOT NULL AND doc_name IS NOT NULL")
-    named = staged.withColumn("doc_name", trimmed("doc_name")).select(*keys, "row_no", *columns)
-    return first_rows(named, keys, ["row_no"])
+    return first_rows(_milestone_rows(tasks).select(*keys, "row_no", *columns), keys, ["row_no"])
 
 
 def snapshot_calendar(tasks: DataFrame) -> DataFrame:
@@ -180,10 +178,18 @@ def document_status(current: DataFrame, ref_date: date) -> DataFrame:
 
 
 def milestone_states(tasks: DataFrame) -> DataFrame:
-    """What each snapshot says of each milestone, in the form that ``latest_states`` merges."""
-    seen = milestones(tasks, "progress", "finish_date", "discipline")
-    return seen.withColumn("first_seen", F.col("snapshot_date")).withColumnRenamed(
-        "snapshot_date", "last_seen"
+    """What each row says of its milestone, in the form that ``latest_states`` merges.
+
+    Repeated rows stay: the merge prefers the first anyway, which saves a shuffle here.
+    """
+    return _milestone_rows(tasks).selectExpr(
+        *MILESTONE,
+        "snapshot_date AS first_seen",
+        "snapshot_date AS last_seen",
+        "row_no",
+        "progress",
+        "finish_date",
+        "discipline",
     )
 
 
@@ -206,6 +212,11 @@ def latest_states(states: DataFrame, newest: DataFrame) -> DataFrame:
     )
 
 
+def _milestone_rows(tasks: DataFrame) -> DataFrame:
+    staged = tasks.where("stage IS NOT NULL AND doc_name IS NOT NULL")
+    return staged.withColumn("doc_name", trimmed("doc_name"))
+
+
 def _freshness() -> Column:
     """Later snapshots outrank earlier ones; within one, the lowest row does."""
     return F.struct("last_seen", F.bitwise_not("row_no"))
