@@ -251,6 +251,7 @@ def _of_projects(stored: DataFrame, projects: Projects, buckets: int) -> DataFra
     if isinstance(projects, DataFrame):
         bucket = project_bucket(F.col("project"), buckets).alias("project_bucket")
         listed = projects.select("project").distinct().select("project", bucket)
-        return stored.join(listed, ["project_bucket", "project"], "left_semi")
+        # Spark prunes by a join only when its other side has a filter, so give it one that keeps all.
+        return stored.join(listed.where("project_bucket >= 0"), ["project_bucket", "project"], "left_semi")
     wanted = [project_bucket(F.lit(project), buckets) for project in projects]
     return stored.where(F.col("project_bucket").isin(wanted) & F.col("project").isin(*projects))

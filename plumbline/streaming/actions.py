@@ -97,7 +97,7 @@ def follow_document_states(
         documents = new.select(*actions.DOCUMENT).distinct()
 
         def stored(table: str) -> DataFrame:
-            return lookup_join(store.read(table), documents, actions.DOCUMENT, "left_semi")
+            return lookup_join(store.read(table, documents), documents, actions.DOCUMENT, "left_semi")
 
         answers = actions.answer_times(batch)
         earlier = stored("document_states").select(*new.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.cli import named_queries
 from plumbline.operators.relational import lookup_join
+from plumbline.runtime import materialize
 from plumbline.sources.store import TableStore
 
 ORDER_DEPENDENT = ["schedule_diff", "supplier_packages", "locate_issue_tasks", "stage_worklists"]
@@ -52,6 +53,8 @@ def test_reading_one_project_prunes_partitions(spark, tmp_path):
     plan = plan_of(store.read("t", ["7"]))
     assert re.search(r"PartitionFilters: \[[^\]]*project_bucket#\d+ = \d", plan)
     assert "EqualTo(project,7)" in plan
+    listed = materialize(spark.sql("SELECT '7' AS project"))
+    assert "dynamicpruningexpression(project_bucket" in plan_of(store.read("t", listed))
 
 
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure):
