@@ -11,11 +11,11 @@ from __future__ import annotations
 import base64
 import math
 import os
-from collections.abc import Mapping, Sequence
+import struct
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,16 +23,40 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.llm import tasks
+from plumbline.llm.characters import JoinedTexts, class_table
 from plumbline.llm.tasks import Memo, Shipped, flat_lists, list_array, map_rows, map_texts, whole_text
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that goes with the rank file. Each of its matches, a *piece*, is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECES = regex.compile(SPLIT_PATTERN)
+_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+_LETTER, _NUMBER, _OTHER, _SPACE, _TEXT_END = range(5)
+_CLASSES = class_table({_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\p{White_Space}"}, _OTHER)
 # A piece always ends where white space begins, whatever stands further left or right.
-_NEXT_BREAK = regex.compile(r"\S\s")
-_PREVIOUS_BREAK = regex.compile(r"\S\s", regex.REVERSE)
+_NEXT_BREAK = regex.compile(r"\P{White_Space}\p{White_Space}")
+_PREVIOUS_BREAK = regex.compile(_NEXT_BREAK.pattern, regex.REVERSE)
 _BYTE_TOKENS = 256
+_PACKED_ID = struct.Struct("i")
+
+
+def piece_starts(joined: JoinedTexts) -> np.ndarray:
+    """Where the matches of ``SPLIT_PATTERN`` begin, and each text's closing line feed, found all at once."""
+    classes = joined.through(_CLASSES)
+    classes[joined.ends - 1] = _TEXT_END
+    is_start = (classes != np.roll(classes, 1)) | (classes == _TEXT_END)
+    # The last white space before a word leaves its run, and joins the word if it is a plain space.
+    before_word = np.flatnonzero((classes[:-1] == _SPACE) & (classes[1:] < _SPACE))
+    is_start[before_word] = True
+    is_start[before_word + 1] = joined.codes[before_word] != ord(" ")
+    apostrophes = np.flatnonzero(is_start & (joined.codes == ord("'")))
+    for contraction in _CONTRACTIONS:
+        found = apostrophes
+        for step, letter in enumerate(contraction):
+            found = found[joined.codes[found + step] == ord(letter)]
+        is_start[found + 1] = False
+        is_start[found + len(contraction)] = True
+    return np.flatnonzero(is_start)
 
 
 class BytePairCodec:
@@ -44,15 +68,15 @@ class BytePairCodec:
         if not numbered or [len(token) for token in self.tokens[:_BYTE_TOKENS]] != [1] * _BYTE_TOKENS:
             raise ValueError("ranks must count from 0 without gaps, and start with the 256 single bytes")
         self.longest_token = max(map(len, self.tokens))
-        self._ranks = dict(ranks)
         self._halves = {rank: pair for token, rank in ranks.items() if (pair := _last_merge(token, ranks))}
         self._merged = {pair: rank for rank, pair in self._halves.items()}
-        self._endings = ahocorasick.Automaton()
-        for rank in [*range(_BYTE_TOKENS), *self._halves]:
-            self._endings.add_word(self.tokens[rank].decode("latin-1"), (rank, len(self.tokens[rank])))
-        self._endings.make_automaton()
+        reached = {self.tokens[rank]: rank for rank in [*range(_BYTE_TOKENS), *self._halves]}
+        # Every ending of a token is a key, so that a search for longer and longer ones knows when to stop.
+        self._endings = {token[at:]: None for token in reached for at in range(len(token))} | reached
+        # A token that no merges reach still stands for a piece that equals it.
+        self._whole_pieces = {token: _PACKED_ID.pack(ranks[token]) for token in ranks.keys() - reached.keys()}
         self._token_bytes = pa.array(self.tokens, pa.binary())
-        self._packed_ids = Memo(self._encode_piece)
+        self._prefixes, self._stay_apart = Memo(self._encode_prefix), Memo(self._check_pair, entries=200_000)
 
     @classmethod
     def load(cls, path: str | None = None) -> BytePairCodec:
@@ -61,12 +85,20 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text. Names of special tokens are ordinary text."""
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, _PIECES.findall(text))), np.int32)
+        """The ids of one text."""
+        return self.encode_all([text]).values.to_numpy()
 
     def encode_all(self, texts: Sequence[str]) -> pa.ListArray:
-        """The ids of each text."""
-        return _id_lists([self.encode(text) for text in texts])
+        """The ids of each text. Names of special tokens are ordinary text."""
+        joined = JoinedTexts(texts)
+        starts = piece_starts(joined)
+        distinct, pieces = joined.distinct_pieces(starts)
+        packed = [self._whole_pieces.get(piece) or self._prefixes[piece] for piece in distinct]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _PACKED_ID.size
+        encodings = list_array(np.frombuffer(b"".join(packed), np.int32), sizes)
+        closing = np.searchsorted(starts, joined.ends - 1)
+        pieces, owners = np.delete(pieces, closing), joined.owners(np.delete(starts, closing))
+        return list_array(encodings.take(pieces).flatten(), np.bincount(owners, sizes[pieces], joined.count))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -90,16 +122,29 @@ class BytePairCodec:
         changed = self.encode(text[left:start] + inserted + text[end:right])
         return np.concatenate([kept[:first], changed, kept[last:]])
 
-    def extend_table(self, last_tokens: list[int], data: bytes | bytearray, length: int) -> None:
-        """Add to ``last_tokens`` the last token of each further prefix of ``data``, up to ``length``."""
-        origin = max(0, len(last_tokens) + 1 - self.longest_token)
-        for at, (token, size) in self._endings.iter(data[origin:length].decode("latin-1")):
-            at += origin
-            if at == len(last_tokens) and (at < size or self._stay_apart(last_tokens[at - size], token)):
-                last_tokens.append(token)
-
-    def _stay_apart(self, left: int, right: int) -> bool:
+    def last_token(self, data: bytes, last_token_before: Callable[[int], int]) -> int:
+        """The one valid last token of ``data``, given that of the prefix which is any number of bytes shorter."""
+        candidates = []
+        for size in range(1, len(data) + 1):
+            if (ending := data[-size:]) not in self._endings:
+                break
+            candidates.append((self._endings[ending], size))
+        for token, size in reversed(candidates):
+            if token is not None and (size in (1, len(data)) or self._stay_apart[last_token_before(size), token]):
+                return token
+        raise ValueError("no bytes have no last token")
+
+    def _encode_prefix(self, data: bytes) -> bytes:
+        """Packed ids. The prefixes of short pieces share one table, as words mostly begin like earlier ones."""
+        if len(data) > self._prefixes.longest_key or not data:
+            return np.array(PrefixTable(self, data).ids(), np.int32).tobytes()
+        prefixes, last_id = self._prefixes, -_PACKED_ID.size
+        token = self.last_token(data, lambda size: _PACKED_ID.unpack_from(prefixes[data[:-size]], last_id)[0])
+        return prefixes[data[: -len(self.tokens[token])]] + _PACKED_ID.pack(token)
+
+    def _check_pair(self, pair: tuple[int, int]) -> bool:
         """Undoes the merges of both tokens, latest first, and looks for an earlier one across the seam."""
+        left, right = pair
         undone = math.inf
         while self._merged.get((left, right), undone) >= undone:
             if left < _BYTE_TOKENS and right < _BYTE_TOKENS:
@@ -111,11 +156,6 @@ class BytePairCodec:
                 undone, right = right + 1, self._halves[right][0]
         return False
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = [self._ranks[data]] if data in self._ranks else PrefixTable(self, data).ids()
-        return np.array(ids, np.int32).tobytes()
-
 
 class PrefixTable:
     """One piece's bytes with the last token of each prefix, kept exact through appends and edits."""
@@ -127,7 +167,7 @@ class PrefixTable:
     def append(self, data: bytes) -> None:
         """Add bytes at the end. No earlier entry changes."""
         self._data += data
-        self._codec.extend_table(self._last_tokens, self._data, len(self._data))
+        self._fill(len(self._data))
 
     def replace(self, start: int, end: int, data: bytes) -> int:
         """Put ``data`` in place of bytes ``start`` to ``end``. Returns how many entries were computed.
@@ -139,11 +179,11 @@ class PrefixTable:
         self._data[start:end] = data
         self._last_tokens = new = old[:start]
         for length in range(start + len(data) + reach, len(self._data), reach):
-            self._codec.extend_table(new, self._data, length)
+            self._fill(length)
             if new[-reach:] == old[length - shift - reach : length - shift]:
                 new += old[length - shift :]
                 return length - start
-        self._codec.extend_table(new, self._data, len(self._data))
+        self._fill(len(self._data))
         return len(new) - start
 
     def ids(self, length: int | None = None) -> list[int]:
@@ -154,21 +194,27 @@ class PrefixTable:
             at -= len(self._codec.tokens[ids[-1]])
         return ids[::-1]
 
+    def _fill(self, length: int) -> None:
+        table, reach = self._last_tokens, self._codec.longest_token + 1
+        for end in range(len(table) + 1, length + 1):
+            ending = bytes(self._data[max(0, end - reach) : end])
+            table.append(self._codec.last_token(ending, lambda size: table[-size]))
+
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``doc_id`` and token ``ids`` for each row, null ids and repeats included, without a shuffle.
 
     Texts of any length are encoded whole. A null or empty text has no tokens. No rows give no rows.
     """
-    shipped = Shipped(docs.sparkSession, codec)
-    return map_texts(docs, lambda texts: [shipped.get().encode_all(texts)], "ids array<int>")
+    shipped, size = Shipped(docs.sparkSession, codec), tasks.WORD_SLICE_BYTES
+    return map_texts(docs, lambda texts: [shipped.get().encode_all(texts)], "ids array<int>", size=size)
 
 
 def decode_documents(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """``doc_id`` and the ``decoded`` bytes of each row's ``ids``; see ``BytePairCodec.decode_all``."""
     shipped = Shipped(encoded.sparkSession, codec)
     rows = encoded.select("doc_id", "ids")
-    return map_rows(rows, lambda batch: [shipped.get().decode_all(batch["ids"])], "decoded binary", "ids")
+    return map_rows(rows, lambda batch: [shipped.get().decode_all(batch["ids"])], "decoded binary")
 
 
 def round_trip_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -179,7 +225,7 @@ def round_trip_documents(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
         ids = shipped.get().encode_all(texts)
         return [ids, shipped.get().decode_all(ids)]
 
-    return map_texts(docs, round_trip, "ids array<int>, decoded binary")
+    return map_texts(docs, round_trip, "ids array<int>, decoded binary", size=tasks.WORD_SLICE_BYTES)
 
 
 def edit_documents(edits: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -199,13 +245,10 @@ def edit_documents(edits: DataFrame, codec: BytePairCodec) -> DataFrame:
     )
 
     def edit(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [_id_lists([shipped.get().edit(**row) for row in batch.drop_columns("doc_id").to_pylist()])]
-
-    return map_rows(rows, edit, "ids array<int>", "ids")
-
+        edited = [shipped.get().edit(**row) for row in batch.drop_columns("doc_id").to_pylist()]
+        return [list_array(np.concatenate(edited), [len(ids) for ids in edited])]
 
-def _id_lists(encodings: Sequence[np.ndarray]) -> pa.ListArray:
-    return list_array(np.concatenate([np.empty(0, np.int32), *encodings]), [len(ids) for ids in encodings])
+    return map_rows(rows, edit, "ids array<int>")
 
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int] | None:

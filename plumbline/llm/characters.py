@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 # Kinds of character. Letters without case, and combining marks, count as lower-case.
@@ -37,9 +38,10 @@ def characters_matching(pattern: str) -> np.ndarray:
     return code_points("".join(regex.findall(f"{pattern}+", text_of(np.arange(TABLE_SIZE)))))
 
 
-def _kind_table() -> np.ndarray:
-    table = np.full(TABLE_SIZE, SYMBOL, np.uint8)
-    for kind, pattern in _KIND_PATTERNS.items():
+def class_table(patterns: Mapping[int, str], otherwise: int) -> np.ndarray:
+    """For each code point the key of the last character class that it is in."""
+    table = np.full(TABLE_SIZE, otherwise, np.uint8)
+    for kind, pattern in patterns.items():
         table[characters_matching(pattern)] = kind
     return table
 
@@ -51,7 +53,7 @@ def _lower_case_table() -> np.ndarray:
     return table
 
 
-KINDS = _kind_table()
+KINDS = class_table(_KIND_PATTERNS, SYMBOL)
 LOWER_CASE = _lower_case_table()
 
 
@@ -60,7 +62,8 @@ class JoinedTexts:
 
     def __init__(self, texts: Sequence[str]):
         self.count = len(texts)
-        self.codes = code_points("\n".join([*texts, ""]))
+        self.text = "\n".join([*texts, ""])
+        self.codes = code_points(self.text)
         self.lengths = np.fromiter(map(len, texts), np.int64, self.count)
         self.ends = np.cumsum(self.lengths + 1)
 
@@ -73,6 +76,15 @@ class JoinedTexts:
         ends = self.ends if positions is None else np.searchsorted(positions, self.ends)
         return np.repeat(np.arange(self.count), np.diff(ends, prepend=0))
 
+    def distinct_pieces(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cuts before each of ``starts``. Gives the distinct pieces as UTF-8, and which one each piece is."""
+        data = self.text.encode()
+        is_first_byte = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
+        offsets = np.append(np.flatnonzero(is_first_byte)[starts], len(data))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        return pieces.dictionary.to_numpy(zero_copy_only=False), pieces.indices.to_numpy()
+
 
 def runs(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the stretches of one non-zero value."""

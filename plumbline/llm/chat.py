@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plumbline.llm.bpe import BytePairCodec
-from plumbline.llm.tasks import Shipped, list_array, sliced, whole_text
+from plumbline.llm.tasks import Shipped, flat_lists, list_array, sliced, whole_text
 from plumbline.runtime import full_width, materialize
 
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -54,6 +55,14 @@ class ChatTemplate:
         return list(dict.fromkeys([self.opening, *enclosing, *self.other_role]))
 
 
+class Segment(NamedTuple):
+    """A marker or an escaped text, and whether the loss covers it."""
+
+    spelling: str
+    is_marker: bool
+    is_learned: bool = False
+
+
 class ChatFormat:
     """A template together with a tokenizer, whose vocabulary the reserved ids follow."""
 
@@ -73,24 +82,37 @@ class ChatFormat:
         """Puts a backslash after each backslash, and after the first character of each marker."""
         return self._unsafe.sub(r"\g<0>\\", text)
 
-    def segments(self, role: str, text: str) -> list[tuple[str, Sequence[int], bool]]:
-        """A turn's markers and contents: each one's spelling, its ids and whether the loss covers it."""
-
-        def marker(spelling: str, learned: bool = False) -> tuple[str, Sequence[int], bool]:
-            return spelling, [self.reserved_ids[spelling]], learned
-
-        def content(raw: str, learned: bool = False) -> tuple[str, Sequence[int], bool]:
-            escaped = self.escape(raw)
-            return escaped, self.codec.encode(escaped), learned
-
+    def segments(self, role: str, text: str) -> list[Segment]:
+        """A turn's markers and texts."""
         if role in self.template.roles:
             opener, closer = self.template.roles[role]
-            head = [marker(opener)]
+            head = [Segment(opener, True)]
         else:
             opener, divider, closer = self.template.other_role
-            head = [marker(opener), content(role), marker(divider)]
+            head = [Segment(opener, True), Segment(self.escape(role), False), Segment(divider, True)]
         learned = role in self.template.learned_roles
-        return [*head, content(text, learned), marker(closer, learned and self.template.learn_to_stop)]
+        tail = Segment(closer, True, learned and self.template.learn_to_stop)
+        return [*head, Segment(self.escape(text), False, learned), tail]
+
+    def splice(self, turns: Sequence[Sequence[Segment]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids and the mask of some turns laid end to end, and each turn's number of tokens.
+
+        Prefix sums of the segments' lengths place the markers and the learned spans. A prefix sum over
+        the spans' edges, +1 where one opens and -1 where it closes, is the mask.
+        """
+        segments = [segment for turn in turns for segment in turn]
+        texts = ["" if segment.is_marker else segment.spelling for segment in segments]
+        ids, lengths = flat_lists(self.codec.encode_all(texts))
+        is_marker = np.array([segment.is_marker for segment in segments])
+        reserved = [self.reserved_ids[segment.spelling] for segment in segments if segment.is_marker]
+        ids = np.insert(ids, np.cumsum(lengths)[is_marker], reserved)
+
+        bounds = np.concatenate([[0], np.cumsum(lengths + is_marker)])
+        learned = np.flatnonzero([segment.is_learned for segment in segments])
+        edges = np.zeros(len(ids) + 1, np.int64)
+        np.add.at(edges, bounds[learned], 1)
+        np.add.at(edges, bounds[learned + 1], -1)
+        return ids, np.cumsum(edges[:-1]) > 0, np.diff(bounds[np.cumsum([0, *map(len, turns)])])
 
     def spell(self, ids: np.ndarray) -> str:
         """The readable form of any ids."""
@@ -178,12 +200,12 @@ def _encoded_turns(turns: DataFrame, chat: ChatFormat) -> DataFrame:
         running = {}
         for batch in sliced(batches, "text"):
             rows = list(map(shipped.get().segments, batch["role"].to_pylist(), batch["text"].to_pylist()))
-            ids, mask, sizes = _spliced(rows)
+            ids, mask, sizes = shipped.get().splice(rows)
             starts = []
             for conv_id, size in zip(batch["conv_id"].to_pylist(), sizes.tolist()):
                 starts.append(running.get(conv_id, 0))
                 running = {conv_id: starts[-1] + size}
-            texts = ["".join(spelling for spelling, _, _ in row) for row in rows]
+            texts = ["".join(segment.spelling for segment in row) for row in rows]
             values = [starts, sizes, texts, list_array(ids, sizes), list_array(mask, sizes)]
             yield pa.record_batch([batch["conv_id"], batch["block"], *values], schema.names)
 
@@ -195,22 +217,6 @@ def _encoded_turns(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     return blocks.mapInArrow(encode, schema)
 
 
-def _spliced(rows: list[list[tuple[str, Sequence[int], bool]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids and mask of all turns laid end to end, and each turn's number of tokens.
-
-    Prefix sums of the segments' lengths place the learned spans. A prefix sum over their edges, +1 where
-    one opens and -1 where it closes, is the mask.
-    """
-    _, segment_ids, learned = zip(*(segment for row in rows for segment in row))
-    bounds = np.cumsum([0, *map(len, segment_ids)])
-    spans = np.flatnonzero(learned)
-    edges = np.zeros(bounds[-1] + 1, np.int64)
-    np.add.at(edges, bounds[spans], 1)
-    np.add.at(edges, bounds[spans + 1], -1)
-    sizes = np.diff(bounds[np.cumsum([0, *map(len, rows)])])
-    return np.concatenate(segment_ids).astype(np.int32), np.cumsum(edges[:-1]) > 0, sizes
-
-
 def _digest(parts: Iterable[tuple[object, np.ndarray, np.ndarray]], chat: ChatFormat) -> tuple:
     turns, learned = hashlib.sha256(), hashlib.sha256()
     turn_count = learned_chars = formatted_chars = 0

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Array code is fastest on slices that fit the processor's cache; work on distinct words wants larger ones.
 SLICE_BYTES = 1 << 18
+WORD_SLICE_BYTES = 1 << 21
 MAX_SHIPPED_BYTES = 1 << 29
 # Counted for every value besides its length, so that a slice of empty values is bounded too.
 _VALUE_BYTES = 64
@@ -38,15 +40,15 @@ class Shipped[T]:
         return held["model"]
 
 
-class Memo[T](dict[str, T]):
-    """The results of a function of short strings. It starts afresh whenever it is full."""
+class Memo[K: (str, bytes, tuple), T](dict[K, T]):
+    """The results of a function for short keys. It starts afresh whenever it is full."""
 
-    def __init__(self, compute: Callable[[str], T], entries: int = 600_000, longest_key: int = 48):
-        self._compute, self._entries, self._longest_key = compute, entries, longest_key
+    def __init__(self, compute: Callable[[K], T], entries: int = 500_000, longest_key: int = 64):
+        self._compute, self._entries, self.longest_key = compute, entries, longest_key
 
-    def __missing__(self, key: str) -> T:
+    def __missing__(self, key: K) -> T:
         value = self._compute(key)
-        if len(key) <= self._longest_key:
+        if len(key) <= self.longest_key:
             if len(self) >= self._entries:
                 self.clear()
             self[key] = value
@@ -64,29 +66,34 @@ def document_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(whole_text(docs["text"])).alias("text_hash"))
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cuts texts or lists into runs of about ``SLICE_BYTES`` elements. No value is ever cut."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cuts texts or lists into runs of about ``size`` bytes or elements. No value is ever cut."""
     lengths = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     sizes = lengths(values).fill_null(0).to_numpy().astype(np.int64) + _VALUE_BYTES
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(values)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose ``column`` is small enough to work on in the processor's cache."""
-    return (batch[rows] for batch in batches for rows in slices(batch[column]))
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are cut by the ``slices`` of one column."""
+    return (batch[rows] for batch in batches for rows in slices(batch[column], size))
 
 
 def map_rows(
-    frame: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str, sized_by: str
+    frame: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str, size: int = SLICE_BYTES
 ) -> DataFrame:
-    """For each row its first column, and the ``columns`` (in DDL) that ``compute`` gives for a batch."""
-    added = StructType.fromDDL(columns)
+    """For each row its first column, and the ``columns`` (in DDL) that ``compute`` gives for a batch.
+
+    Batches are cut by the size of the second column.
+    """
+    added, bulky = StructType.fromDDL(columns), frame.columns[1]
     types = to_arrow_schema(added).types
     schema = StructType([frame.schema[0], *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, sized_by):
+        for batch in sliced(batches, bulky, size):
             results = [pa.array(values, kind) for values, kind in zip(compute(batch), types, strict=True)]
             yield pa.record_batch([batch.column(0), *results], names=schema.names)
 
@@ -94,11 +101,15 @@ def map_rows(
 
 
 def map_texts(
-    docs: DataFrame, compute: Callable[[list[str]], Sequence], columns: str, key: str | Column = "doc_id"
+    docs: DataFrame,
+    compute: Callable[[list[str]], Sequence],
+    columns: str,
+    key: str | Column = "doc_id",
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """For each row its ``key``, and the ``columns`` (in DDL) that ``compute`` gives for a list of texts."""
     texts = docs.select(key, whole_text("text").alias("text"))
-    return map_rows(texts, lambda batch: compute(batch["text"].to_pylist()), columns, "text")
+    return map_rows(texts, lambda batch: compute(batch["text"].to_pylist()), columns, size)
 
 
 def text_score(score: Callable[[list[str]], np.ndarray], text: str | Column) -> Column:
@@ -112,7 +123,7 @@ def text_score(score: Callable[[list[str]], np.ndarray], text: str | Column) ->
     return scores(whole_text(text))
 
 
-def list_array(values: np.ndarray, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
+def list_array(values: np.ndarray | pa.Array, lengths: Sequence[int] | np.ndarray) -> pa.ListArray:
     """Consecutive lists of the given lengths over ``values``."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))

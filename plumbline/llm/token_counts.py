@@ -6,24 +6,26 @@ only its best score and the number of pieces behind it, so there is no lattice a
 
 from __future__ import annotations
 
+import heapq
 import math
 import os
-import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from plumbline.llm.tasks import Memo, Shipped, map_texts
+from plumbline.llm.characters import JoinedTexts
+from plumbline.llm.tasks import WORD_SLICE_BYTES, Memo, Shipped, map_texts
 
 PIECE_FILE = "piece_bpe_32k.model"
 # SentencePiece's sign for a space, and what an unknown character scores below the worst piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-_WORDS = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
-_WHOLE = re.compile(".+", re.DOTALL)
+_UNKNOWN = (1, None)
 
 
 class UnigramCounter:
@@ -47,8 +49,8 @@ class UnigramCounter:
         for piece, score in scores.items():
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
-        # Unless a piece reaches across the start of a word, every path passes there and words are independent.
-        self._stretches = _WORDS if all(map(_WORDS.fullmatch, scores)) else _WHOLE
+        # Unless a piece reaches across a word's start, every path passes there and words are independent.
+        self._by_words = SPACE_MARK in scores and all(SPACE_MARK not in p.lstrip(SPACE_MARK) for p in scores)
         self._counts = Memo(self._viterbi)
 
     @classmethod
@@ -66,32 +68,38 @@ class UnigramCounter:
         scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
         return cls(scores, any(map(model.is_byte, ids)), model)
 
-    def count(self, text: str) -> int:
-        """The number of tokens in a text."""
-        if self._normalizer is not None:
-            text = self._normalizer.normalize(text)
-        return sum(map(self._counts.__getitem__, self._stretches.findall(text)))
-
-    def _viterbi(self, text: str) -> int:
-        scores, counts, ends_unknown = [0.0], [0], False
-        # Matches come by their end, and the longest first.
+    def count_all(self, texts: Sequence[str]) -> np.ndarray:
+        """The number of tokens in each text."""
+        joined = JoinedTexts(texts if self._normalizer is None else list(map(self._normalizer.normalize, texts)))
+        is_mark = joined.codes == ord(SPACE_MARK)
+        is_start = is_mark & ~np.roll(is_mark, 1) & self._by_words
+        closing = joined.ends - 1
+        is_start[closing] = is_start[closing - joined.lengths] = True
+        starts = np.flatnonzero(is_start)
+        distinct, words = joined.distinct_pieces(starts)
+        counts = np.fromiter(map(self._counts.__getitem__, distinct), np.int64, len(distinct))[words]
+        counts[np.searchsorted(starts, closing)] = 0
+        return np.bincount(joined.owners(starts), counts, joined.count).astype(np.int64)
+
+    def _viterbi(self, word: bytes) -> int:
+        text = word.decode()
+        # Matches come by their end and the longest first, so only a strictly better one replaces another.
         matches = self._pieces.iter(text)
-        match = next(matches, None)
-        for at, character in enumerate(text):
-            best, count = -math.inf, 0
-            while match and match[0] == at:
-                length, score = match[1]
-                if scores[-length] + score > best:
-                    best, count = scores[-length] + score, counts[-length] + 1
-                match = next(matches, None)
-            is_unknown = character not in self._known_characters and scores[-1] + self._unknown_score > best
-            if is_unknown:
-                best = scores[-1] + self._unknown_score
-                count = counts[-1] + (len(character.encode()) if self._byte_fallback else not ends_unknown)
-            ends_unknown = is_unknown
-            scores.append(best)
-            counts.append(count)
-        return counts[-1]
+        if not self._known_characters.issuperset(text):
+            unknown = ((at, _UNKNOWN) for at, char in enumerate(text) if char not in self._known_characters)
+            matches = heapq.merge(matches, unknown, key=itemgetter(0))
+        # Entry n describes the prefix that ends with character n, and entry -1 the empty prefix.
+        scores, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
+        last_unknown = None
+        for at, (length, score) in matches:
+            total = scores[at - length] + (self._unknown_score if score is None else score)
+            if total > scores[at]:
+                tokens = 1
+                if score is None:
+                    tokens = len(text[at].encode()) if self._byte_fallback else last_unknown != at - 1
+                    last_unknown = at
+                scores[at], counts[at] = total, counts[at - length] + tokens
+        return counts[-2]
 
 
 def count_tokens(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
@@ -99,5 +107,5 @@ def count_tokens(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
 
     Texts of any length are counted whole. A null or empty text has 0 tokens. No rows give no rows.
     """
-    shipped = Shipped(docs.sparkSession, counter)
-    return map_texts(docs, lambda texts: [list(map(shipped.get().count, texts))], "n_tokens bigint")
+    shipped, size = Shipped(docs.sparkSession, counter), WORD_SLICE_BYTES
+    return map_texts(docs, lambda texts: [shipped.get().count_all(texts)], "n_tokens bigint", size=size)
