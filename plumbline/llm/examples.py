@@ -15,12 +15,12 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int = 30_000) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples: int = 20_000) -> DataFrame:
     """``label`` (0 or 1) and ``text`` of at most ``max_examples`` documents, chosen by a hash of the id.
 
     Rows of ``labels`` without an id, or whose column ``label`` is neither 0 nor 1, are passed over. Of
-    conflicting labels 1 counts, and of several texts under one id the least. Only the chosen texts are
-    shuffled, since the chosen ids are few enough to broadcast.
+    conflicting labels 1 counts. Copies of a text count once.
+    Only the chosen texts are shuffled, since the chosen ids are few enough to broadcast.
     """
     if max_examples > MAX_EXAMPLES:
         raise ValueError(f"at most {MAX_EXAMPLES} examples can be chosen")
@@ -29,4 +29,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, max_examples:
     distinct = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = distinct.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("label", "text")
+    return texts.select("label", "text").distinct()

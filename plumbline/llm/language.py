@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _LETTERS_OR_SPACE = np.where(characters.KINDS <= UPPER, characters.LOWER_CASE, ord(" "))
 _HASH_BASE = np.uint32(0x9E3779B1)
+_MAX_LANGUAGES = 200
 _TEMPERATURES = np.geomspace(0.05, 20, 200)
 
 
@@ -161,9 +162,6 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
     return replace(model, temperature=_best_temperature(model, sample.where("calibrates")))
 
 
-_MAX_LANGUAGES = 200
-
-
 @dataclass
 class _Leader:
     """The state of FTRL-Proximal: for every weight its adjusted sum of gradients and sum of their squares."""
@@ -223,7 +221,7 @@ def _trained_in_shards(leader: _Leader, model: LanguageModel, sample: DataFrame,
         start, reader = shipped.get()
         own = _Leader(training, start.sums.copy(), start.squares.copy())
         chance = np.random.default_rng([epoch, shard["shard"][0].as_py()])
-        examples = list(_with_excerpts(shard.sort_by([("label", "ascending"), ("rank", "ascending")]), training, chance))
+        examples = list(_with_excerpts(shard, training, chance))
         for batch in batched(chance.permutation(len(examples)), training.batch_texts):
             texts, labels = zip(*(examples[index] for index in batch))
             own.learn(reader.features(texts), list(labels))
@@ -239,7 +237,8 @@ def _trained_in_shards(leader: _Leader, model: LanguageModel, sample: DataFrame,
     return _Leader(training, *state)
 
 
-def _with_excerpts(shard: pa.Table, training: Training, chance: np.random.Generator) -> Iterator[tuple[str, int]]:
+def _with_excerpts(shard: pa.Table, training: Training, chance: np.random.Generator) -> Iterator[tuple]:
+    shard = shard.sort_by([("label", "ascending"), ("rank", "ascending")])
     for text, label in zip(shard["text"].to_pylist(), shard["label"].to_pylist()):
         yield text, label
         words = text.split()
@@ -251,8 +250,11 @@ def _with_excerpts(shard: pa.Table, training: Training, chance: np.random.Genera
 def _best_temperature(model: LanguageModel, unseen: DataFrame) -> float:
     """That of least log-loss. Labels are softened by one example, or no error would mean no doubt."""
     shipped = Shipped(unseen.sparkSession, model)
-    scored = map_texts(unseen, lambda texts: [row_lists(shipped.get().logits(texts))], "logits array<double>", "label")
-    table, classes = scored.toArrow(), len(model.languages)
+
+    def score(texts: list[str]) -> list[pa.Array]:
+        return [row_lists(shipped.get().logits(texts))]
+
+    table, classes = map_texts(unseen, score, "logits array<double>", "label").toArrow(), len(model.languages)
     if not len(table):
         return 1.0
     logits = flat_lists(table["logits"])[0].reshape(-1, classes)

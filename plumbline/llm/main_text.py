@@ -119,9 +119,9 @@ def fit_extractor(labelled: DataFrame, training: Training = Training()) -> TreeC
     rows = _some(labelled.select("html", "main_text").dropna(), training.max_pages).collect()
     pages, observed = [], []
     for html, main_text in rows:
-        nodes, lines = parse_page(html), set(main_text.split("\n"))
+        nodes, lines = parse_page(html), set(main_text.split("\n")) - {""}
         pages += [nodes, [_anonymous(node) for node in nodes]]
-        observed += [(True, not node.text or node.text in lines, node.text not in lines or not node.text) for node in nodes] * 2
+        observed += [(True, not node.text or node.text in lines, node.text not in lines) for node in nodes] * 2
     if not pages:
         return PRIOR
     return fit_tree_crf(page_trees(pages), np.array(observed), PRIOR, training.stiffness, training.steps)

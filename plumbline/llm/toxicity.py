@@ -8,12 +8,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbline.llm.additive import logistic
 from plumbline.llm.lexicon import STEM_MARK, FoldedTexts, Matcher
-from plumbline.llm.tasks import flat_lists, list_array, map_texts, sliced, text_score
+from plumbline.llm.tasks import WORD_SLICE_BYTES, flat_lists, list_array, map_texts, sliced, text_score
 from plumbline.runtime import drops_intermediates, materialize
 
 THRESHOLD = 0.7
@@ -35,6 +35,8 @@ EXCEPTION_PHRASES = (
     "trash can",
     "trash cans",
 )
+# A term is a mere companion of a stronger one if that one is in this share of its uses.
+_COMPANION_SHARE = 0.95
 _NEWTON_STEPS = 100
 
 
@@ -69,17 +71,17 @@ class Lexicon:
 class LexiconLearning:
     """Which terms a learned lexicon takes.
 
-    Candidates are whole words, and their beginnings of ``stem_lengths``. One is taken if at least the
-    share ``min_precision`` of the texts with it are toxic, and its likelihood-ratio statistic reaches
-    ``min_evidence`` among the texts that earlier terms do not explain. Only the ``max_candidates`` with
-    the most evidence are tried. A word under a stem is excepted if its precision is below half of that.
+    Candidates are whole words, and their beginnings of ``stem_lengths``. A *use* is a distinct word of one
+    text, so a stem gains from its many forms and no word from being repeated. At least the share
+    ``min_precision`` of a term's uses must be in toxic texts, with a likelihood-ratio statistic of
+    ``min_evidence``. Of these, the ``max_terms`` with the most evidence are tried. A word under a stem is
+    excepted if its own precision is below half the least one.
     """
 
     stem_lengths: range = range(3, 11)
-    max_candidates: int = 2_000
-    min_texts: int = 2
-    min_precision: float = 0.4
-    min_evidence: float = 13.0
+    max_terms: int = 2_000
+    min_precision: float = 0.5
+    min_evidence: float = 20.0
 
 
 def toxicity_score(lexicon: Lexicon, text: str | Column = "text") -> Column:
@@ -99,118 +101,94 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend ``known`` from the bounded frame that ``labelled_texts`` gives; label 1 is toxic.
 
-    Spark counts the candidates and matches them. Only their counts and matches are collected. A term
-    weighs its precision. Without both labels, or without any telling term, ``known`` is returned.
+    Spark counts the candidates and matches them. Only the best candidates and their matches are collected.
+    A term weighs its precision. Without both labels, or without any telling term, ``known`` is returned.
     """
     examples = materialize(examples)
-    toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    if not 0 < toxic < total:
+    words = materialize(_word_uses(examples))
+    toxic, uses = words.agg(F.sum("toxic"), F.sum("uses")).first()
+    if not uses or toxic in (0, uses):
         return known
-    counts = materialize(_term_counts(examples, learning))
-    precision = F.col("toxic") / F.col("texts")
-    promising = counts.where((F.col("toxic") >= learning.min_texts) & (precision >= learning.min_precision))
-    lift = F.col("toxic") * F.log(precision * total / toxic)
-    candidates = _first_terms(promising, lift, learning)
-    chosen = _explaining_terms(examples, candidates, known.exceptions, learning)
+    candidates = _candidates(words, toxic / uses, learning)
+    chosen = _independent(candidates, _toxic_holders(examples, candidates, known.exceptions))
     if not chosen:
         return known
 
-    stems = [term.removesuffix(STEM_MARK) for term in chosen if term.endswith(STEM_MARK)]
-    under_stem = F.exists(F.lit(stems).cast("array<string>"), lambda stem: F.startswith("term", stem))
-    harmless = under_stem & ~F.col("term").endswith(STEM_MARK) & (precision < learning.min_precision / 2)
-    exceptions = (*known.exceptions, *_first_terms(counts.where(harmless), F.col("texts"), learning))
+    stems = [row.term.removesuffix(STEM_MARK) for row in chosen if row.term.endswith(STEM_MARK)]
+    under_stem = F.exists(F.lit(stems).cast("array<string>"), lambda stem: F.startswith("word", stem))
+    harmless = words.where(under_stem & (F.expr("(toxic + 1) / (uses + 2)") < learning.min_precision / 2))
+    exceptions = harmless.orderBy(F.desc("uses"), "word").limit(learning.max_terms).collect()
+    learned = replace(
+        known,
+        weights={**{row.term: row.toxic / (row.uses + 1) for row in chosen}, **known.weights},
+        exceptions=(*known.exceptions, *(row.word for row in exceptions)),
+    )
+    return _calibrated(learned, examples)
 
-    labels, texts, terms = _occurrences(examples, chosen, exceptions)
-    weights = np.bincount(terms, labels[texts], len(chosen)) / (np.bincount(terms, minlength=len(chosen)) + 1)
-    lexicon = replace(known, weights={**dict(zip(chosen, weights.tolist())), **known.weights})
-    return _calibrated(replace(lexicon, exceptions=exceptions), examples)
 
-
-def _term_counts(examples: DataFrame, learning: LexiconLearning) -> DataFrame:
-    """For each word and stem, the ``texts`` that hold it and how many of them are ``toxic``."""
+def _word_uses(examples: DataFrame) -> DataFrame:
+    """For each ``word``, in how many texts it has ``uses`` and how many of those are ``toxic``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            texts, toxic = Counter(), Counter()
-            for label, words in zip(batch["label"].to_pylist(), FoldedTexts(batch["text"].to_pylist()).words()):
-                terms = set(words)
-                stems = {word[:size] for word in terms for size in learning.stem_lengths if size <= len(word)}
-                terms.update(stem + STEM_MARK for stem in stems)
-                texts.update(terms)
-                toxic.update(terms if label else ())
-            if texts:
-                columns = [list(texts), list(texts.values()), [toxic.get(term, 0) for term in texts]]
-                yield pa.record_batch(columns, ["term", "texts", "toxic"])
-
-    partial = examples.mapInArrow(count, "term string, texts bigint, toxic bigint")
-    counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    return counts.where(F.col("texts") >= learning.min_texts)
-
-
-def _first_terms(counts: DataFrame, merit: Column, learning: LexiconLearning) -> list[str]:
-    """The terms of most merit; of equal ones the narrowest come first: whole words, then long stems."""
-    order = [merit.desc(), F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term"]
-    return [row.term for row in counts.orderBy(*order).limit(learning.max_candidates).collect()]
-
-
-def _occurrences(
-    examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The examples' labels, and the distinct pairs of an example and a term in it as two index arrays."""
-    matcher = Matcher(terms, exceptions)
+        for batch in sliced(batches, "text", WORD_SLICE_BYTES):
+            uses, toxic = Counter(), Counter()
+            vocabularies = map(set, FoldedTexts(batch["text"].to_pylist()).words())
+            for label, words in zip(batch["label"].to_pylist(), vocabularies):
+                uses.update(words)
+                toxic.update(words if label else ())
+            if uses:
+                columns = [list(uses), list(uses.values()), [toxic.get(word, 0) for word in uses]]
+                yield pa.record_batch(columns, ["word", "uses", "toxic"])
+
+    partial = examples.mapInArrow(count, "word string, uses bigint, toxic bigint")
+    return partial.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+
+
+def _candidates(words: DataFrame, toxic_share: float, learning: LexiconLearning) -> list[Row]:
+    """Terms by falling evidence; of equal ones the narrowest first: whole words, then long stems."""
+    sizes = F.filter(F.lit(list(learning.stem_lengths)), lambda size: size <= F.length("word"))
+    stems = F.transform(sizes, lambda size: F.concat(F.left("word", size), F.lit(STEM_MARK)))
+    terms = words.withColumn("term", F.explode(F.array_append(stems, F.col("word")))).groupBy("term")
+    counts = terms.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
+    toxic, clean, precision = F.col("toxic"), F.expr("uses - toxic"), F.expr("toxic / uses")
+    against = F.coalesce(clean * F.log((1 - precision) / (1 - toxic_share)), F.lit(0))
+    evidence = 2 * (toxic * F.log(precision / toxic_share) + against)
+    telling = (precision >= max(learning.min_precision, toxic_share)) & (evidence >= learning.min_evidence)
+    order = [evidence.desc(), F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term"]
+    return counts.where(telling).orderBy(*order).limit(learning.max_terms).collect()
+
+
+def _toxic_holders(examples: DataFrame, candidates: Sequence[Row], exceptions: Sequence[str]) -> list[set]:
+    """For each candidate, the toxic examples in which it matches."""
+    matcher = Matcher([row.term for row in candidates], exceptions)
 
     def held_terms(texts: list[str]) -> list[pa.Array]:
         found = matcher.find(texts)
         holders, held = np.unique(np.stack([found.texts, found.terms]), axis=1)
         return [list_array(held, np.bincount(holders, minlength=len(texts)))]
 
-    table = map_texts(examples, held_terms, "terms array<bigint>", "label").toArrow()
+    table = map_texts(examples.where("label = 1"), held_terms, "terms array<bigint>", "label").toArrow()
     held, lengths = flat_lists(table["terms"])
-    return table["label"].to_numpy(), np.repeat(np.arange(len(table)), lengths), held
-
+    texts = np.repeat(np.arange(len(table)), lengths)
+    return [set(texts[held == term].tolist()) for term in range(len(candidates))]
 
-def _explaining_terms(
-    examples: DataFrame, candidates: Sequence[str], exceptions: Sequence[str], learning: LexiconLearning
-) -> list[str]:
-    """Greedy cover, which takes a stem and not its many forms, nor words that merely go along with it.
 
-    A toxic text that a term explains keeps a part of its weight, since insults come several to a text.
-    """
-    labels, texts, terms = _occurrences(examples, candidates, exceptions)
-    unexplained = labels.astype(float)
-    clean, all_clean = np.bincount(terms, 1 - labels[texts], len(candidates)), np.sum(1 - labels)
-    is_open = np.ones(len(candidates), bool)
+def _independent(candidates: Sequence[Row], holders: Sequence[set]) -> list[Row]:
+    """Leaves out the other forms of a stronger term, and its companions, such as a much-copied text has."""
     chosen = []
-    while is_open.any():
-        toxic = np.bincount(terms, unexplained[texts], len(candidates))
-        evidence = np.where(is_open, _likelihood_ratio(toxic, clean, unexplained.sum(), all_clean), 0)
-        best = evidence.round(9).argmax()
-        if evidence[best] < learning.min_evidence:
-            break
-        chosen.append(candidates[best])
-        unexplained[texts[terms == best]] *= _EXPLAINED_SHARE
-        is_open &= [not _overlap(candidates[best], other) for other in candidates]
-    return chosen
-
-
-_EXPLAINED_SHARE = 0.5
+    for row, texts in zip(candidates, holders):
+        if not any(
+            _overlap(row.term, stronger.term) or len(texts & others) >= _COMPANION_SHARE * (row.toxic + 1)
+            for stronger, others in chosen
+        ):
+            chosen.append((row, texts))
+    return [row for row, _ in chosen]
 
 
 def _overlap(term: str, other: str) -> bool:
-    """Whether some word would match both."""
+    """Whether one is a stem that covers the other."""
     pairs = ((term, other), (other, term))
-    return term == other or any(a.endswith(STEM_MARK) and b.startswith(a[:-1]) for a, b in pairs)
-
-
-def _likelihood_ratio(toxic: np.ndarray, clean: np.ndarray, all_toxic: float, all_clean: float) -> np.ndarray:
-    """The G statistic of each term's two-by-two table; 0 where the term points away from toxicity."""
-
-    def fit(ones: np.ndarray | float, zeros: np.ndarray | float) -> np.ndarray:
-        ones, zeros = np.maximum(ones, 1e-12), np.maximum(zeros, 1e-12)
-        return ones * np.log(ones / (ones + zeros)) + zeros * np.log(zeros / (ones + zeros))
-
-    statistic = 2 * (fit(toxic, clean) + fit(all_toxic - toxic, all_clean - clean) - fit(all_toxic, all_clean))
-    return np.where(toxic * all_clean > clean * all_toxic, statistic, 0)
+    return any(stem.endswith(STEM_MARK) and longer.startswith(stem[:-1]) for stem, longer in pairs)
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
