@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import math
 import os
-import struct
 from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
@@ -37,7 +36,9 @@ _CLASSES = class_table({_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _SPACE: r"\p{White
 _NEXT_BREAK = regex.compile(r"\P{White_Space}\p{White_Space}")
 _PREVIOUS_BREAK = regex.compile(_NEXT_BREAK.pattern, regex.REVERSE)
 _BYTE_TOKENS = 256
-_PACKED_ID = struct.Struct("i")
+# Encodings are memoised as bytes, which take far less room than lists of ids.
+_PACKED_ID = np.dtype("<i4")
+_ID_BYTES = _PACKED_ID.itemsize
 
 
 def piece_starts(joined: JoinedTexts) -> np.ndarray:
@@ -74,7 +75,7 @@ class BytePairCodec:
         # Every ending of a token is a key, so that a search for longer and longer ones knows when to stop.
         self._endings = {token[at:]: None for token in reached for at in range(len(token))} | reached
         # A token that no merges reach still stands for a piece that equals it.
-        self._whole_pieces = {token: _PACKED_ID.pack(ranks[token]) for token in ranks.keys() - reached.keys()}
+        self._whole_pieces = {token: _packed(ranks[token]) for token in ranks.keys() - reached.keys()}
         self._token_bytes = pa.array(self.tokens, pa.binary())
         self._prefixes, self._stay_apart = Memo(self._encode_prefix), Memo(self._check_pair, entries=200_000)
 
@@ -94,8 +95,8 @@ class BytePairCodec:
         starts = piece_starts(joined)
         distinct, pieces = joined.distinct_pieces(starts)
         packed = [self._whole_pieces.get(piece) or self._prefixes[piece] for piece in distinct]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _PACKED_ID.size
-        encodings = list_array(np.frombuffer(b"".join(packed), np.int32), sizes)
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
+        encodings = list_array(np.frombuffer(b"".join(packed), _PACKED_ID), sizes)
         closing = np.searchsorted(starts, joined.ends - 1)
         pieces, owners = np.delete(pieces, closing), joined.owners(np.delete(starts, closing))
         return list_array(encodings.take(pieces).flatten(), np.bincount(owners, sizes[pieces], joined.count))
@@ -123,24 +124,25 @@ class BytePairCodec:
         return np.concatenate([kept[:first], changed, kept[last:]])
 
     def last_token(self, data: bytes, last_token_before: Callable[[int], int]) -> int:
-        """The one valid last token of ``data``, given that of the prefix which is any number of bytes shorter."""
+        """The one valid last token of ``data``, given that of the prefix which is so many bytes shorter."""
         candidates = []
-        for size in range(1, len(data) + 1):
+        for size in range(2, len(data) + 1):
             if (ending := data[-size:]) not in self._endings:
                 break
-            candidates.append((self._endings[ending], size))
+            if (token := self._endings[ending]) is not None:
+                candidates.append((token, size))
         for token, size in reversed(candidates):
-            if token is not None and (size in (1, len(data)) or self._stay_apart[last_token_before(size), token]):
+            if size == len(data) or self._stay_apart[last_token_before(size), token]:
                 return token
-        raise ValueError("no bytes have no last token")
+        return self._endings[data[-1:]]
 
     def _encode_prefix(self, data: bytes) -> bytes:
         """Packed ids. The prefixes of short pieces share one table, as words mostly begin like earlier ones."""
         if len(data) > self._prefixes.longest_key or not data:
-            return np.array(PrefixTable(self, data).ids(), np.int32).tobytes()
-        prefixes, last_id = self._prefixes, -_PACKED_ID.size
-        token = self.last_token(data, lambda size: _PACKED_ID.unpack_from(prefixes[data[:-size]], last_id)[0])
-        return prefixes[data[: -len(self.tokens[token])]] + _PACKED_ID.pack(token)
+            return b"".join(map(_packed, PrefixTable(self, data).ids()))
+        known = self._prefixes
+        token = self.last_token(data, lambda size: int.from_bytes(known[data[:-size]][-_ID_BYTES:], "little"))
+        return known[data[: -len(self.tokens[token])]] + _packed(token)
 
     def _check_pair(self, pair: tuple[int, int]) -> bool:
         """Undoes the merges of both tokens, latest first, and looks for an earlier one across the seam."""
@@ -251,6 +253,10 @@ def edit_documents(edits: DataFrame, codec: BytePairCodec) -> DataFrame:
     return map_rows(rows, edit, "ids array<int>")
 
 
+def _packed(token: int) -> bytes:
+    return token.to_bytes(_ID_BYTES, "little")
+
+
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int] | None:
     """The two tokens that merge into ``token``; None for a byte, or a token that no merges reach."""
     parts = [token[at : at + 1] for at in range(len(token))]

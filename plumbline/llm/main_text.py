@@ -35,7 +35,7 @@ CLUTTER_NAMES = frozenset(
     recommended related replies reply respond search share sharing side sidebar signup social sponsor
     sponsored subscribe tags toolbar topbar widget""".split()
 )
-_PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre table tbody td th thead tr ul".split())
+_PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 _SENTENCE_ENDS = tuple(".!?:。！？\"”")
 
 # Each feature's prior log-potential for a frame, for content and for boilerplate.
