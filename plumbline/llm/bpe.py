@@ -137,7 +137,7 @@ class BytePairCodec:
         return self._endings[data[-1:]]
 
     def _encode_prefix(self, data: bytes) -> bytes:
-        """Packed ids. The prefixes of short pieces share one table, as words mostly begin like earlier ones."""
+        """Packed ids. Short pieces share one table of prefixes, as most words begin like earlier ones."""
         if len(data) > self._prefixes.longest_key or not data:
             return b"".join(map(_packed, PrefixTable(self, data).ids()))
         known = self._prefixes

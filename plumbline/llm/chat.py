@@ -26,25 +26,28 @@ from plumbline.llm.bpe import BytePairCodec
 from plumbline.llm.tasks import Shipped, flat_lists, list_array, sliced, whole_text
 from plumbline.runtime import full_width, materialize
 
+# The markers before and after each role's text.
+ROLE_MARKERS = {
+    "system": ("<<SYS>>", "<</SYS>>"),
+    "user": ("[INST]", "[/INST]"),
+    "assistant": ("[REPLY]", "</s>"),
+}
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _RANGE_PREFIX = 64
 _DIGESTS_PER_BATCH = 1_000
 
 
-def _role_markers() -> dict[str, tuple[str, str]]:
-    return {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
-
-
 @dataclass(frozen=True)
 class ChatTemplate:
     """The markers that open a sequence and enclose each role's turns.
 
     A turn of any other role has its name between the first two ``other_role`` markers and its text before
-    the third. The loss covers the texts of ``learned_roles``, and with ``learn_to_stop`` their closing marker.
+    the third. The loss covers the texts of ``learned_roles``, and with ``learn_to_stop`` also the marker
+    that closes them.
     """
 
     opening: str = "<s>"
-    roles: Mapping[str, tuple[str, str]] = field(default_factory=_role_markers)
+    roles: Mapping[str, tuple[str, str]] = field(default_factory=ROLE_MARKERS.copy)
     other_role: tuple[str, str, str] = ("[ROLE]", "[/ROLE]", "[/TURN]")
     learned_roles: frozenset[str] = frozenset({"assistant"})
     learn_to_stop: bool = False
@@ -146,10 +149,10 @@ def format_conversations(turns: DataFrame, chat: ChatFormat, part_tokens: int =
     encoded = materialize(_encoded_turns(turns, chat))
     # Only a conversation that runs through several blocks has tokens to carry over into one.
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct("conv_id", "block").alias("place")
     totals = encoded.groupBy("conv_id", "block").agg(F.sum("size").alias("size"))
-    carried = totals.select(F.struct("conv_id", "block").alias("place"), F.sum("size").over(earlier).alias("carry"))
-    placed = encoded.withColumn("place", F.struct("conv_id", "block"))
-    placed = placed.join(materialize(carried.where("carry > 0")), "place", "left")
+    carried = totals.select(place, F.sum("size").over(earlier).alias("carry"))
+    placed = encoded.select("*", place).join(materialize(carried.where("carry > 0")), "place", "left")
     placed = placed.withColumn("start", F.col("start") + F.coalesce("carry", F.lit(0)))
 
     parts = placed.groupBy("conv_id", F.expr(f"start div {part_tokens:d}").alias("part"))
@@ -171,15 +174,16 @@ def conversation_digests(sequences: DataFrame, chat: ChatFormat) -> DataFrame:
     ``loss_sha256`` describe the unescaped text under the mask. SHA-256 cannot be split, so a conversation's
     parts stream through one task in order, but no more than a batch of them is held at a time.
     """
-    columns = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+    columns = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
+        formatted_chars bigint"""
     schema = StructType([sequences.schema["conv_id"], *StructType.fromDDL(columns)])
     arrow_schema, shipped = to_arrow_schema(schema), Shipped(sequences.sparkSession, chat)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (
-            (conv_id, ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
+            (conv_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
             for batch in batches
-            for conv_id, ids, mask in zip(batch["conv_id"].to_pylist(), batch["input_ids"], batch["loss_mask"])
+            for conv_id, ids, mask in zip(batch["conv_id"], batch["input_ids"], batch["loss_mask"])
         )
         rows = ((conv_id, *_digest(own, shipped.get())) for conv_id, own in groupby(parts, itemgetter(0)))
         for chunk in batched(rows, _DIGESTS_PER_BATCH):
@@ -191,7 +195,7 @@ def conversation_digests(sequences: DataFrame, chat: ChatFormat) -> DataFrame:
 
 
 def _encoded_turns(turns: DataFrame, chat: ChatFormat) -> DataFrame:
-    """Each turn's tokens, with its ``start`` among its conversation's tokens in the same ordered ``block``."""
+    """Each turn's tokens, and its ``start`` among its conversation's tokens in one ordered ``block``."""
     columns = "block int, start bigint, size bigint, text string, ids array<int>, mask array<boolean>"
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(columns)])
     shipped = Shipped(turns.sparkSession, chat)
@@ -212,7 +216,8 @@ def _encoded_turns(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role")]
     # The bounds between blocks need only the beginning of a text; the order within them uses all of it.
-    ranged = rows.repartitionByRange(full_width(turns.sparkSession), *order, F.left("text", F.lit(_RANGE_PREFIX)))
+    beginning = F.left("text", F.lit(_RANGE_PREFIX))
+    ranged = rows.repartitionByRange(full_width(turns.sparkSession), *order, beginning)
     blocks = ranged.sortWithinPartitions(*order, "text").withColumn("block", F.spark_partition_id())
     return blocks.mapInArrow(encode, schema)
 

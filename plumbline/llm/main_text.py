@@ -11,8 +11,10 @@ labelled pages demand. Where nobody has labelled any, pages with semantic markup
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,13 +31,15 @@ ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
 CLUTTER_NAMES = frozenset(
-    """ad ads adv advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright disclaimer discussion disqus foot footer gdpr
-    header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond search share sharing side sidebar signup social sponsor
-    sponsored subscribe tags toolbar topbar widget""".split()
+    """ad ads adv advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment
+    comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer
+    gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo recommended related replies reply respond search share sharing side sidebar signup social
+    sponsor sponsored subscribe tags toolbar topbar widget""".split()
 )
 _PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+# How many times its own text counts for an element that also has a top heading.
+_HEADLINE_BONUS = 4
 _SENTENCE_ENDS = tuple(".!?:。！？\"”")
 
 # Each feature's prior log-potential for a frame, for content and for boilerplate.
@@ -86,8 +90,8 @@ def extract_main_text(pages: DataFrame, model: TreeCrf) -> DataFrame:
     def extract(htmls: list[str]) -> list[list[str]]:
         parsed = [parse_page(html) for html in htmls]
         is_content = iter((model.infer(page_trees(parsed))[0][:, CONTENT] >= 0.5).tolist())
-        kept = ([node.text for node, keep in zip(nodes, is_content) if keep and node.text] for nodes in parsed)
-        return [["\n".join(blocks) for blocks in kept]]
+        kept = (compress(nodes, is_content) for nodes in parsed)
+        return [["\n".join(node.text for node in nodes if node.text) for nodes in kept]]
 
     rows = pages.select(F.struct("page_id", "url").alias("page"), F.col("html").alias("text"))
     return map_texts(rows, extract, "text string", "page").select("page.*", "text")
@@ -96,13 +100,13 @@ def extract_main_text(pages: DataFrame, model: TreeCrf) -> DataFrame:
 def label_by_markup(pages: DataFrame, max_pages: int = Training.max_pages) -> DataFrame:
     """``html`` and ``main_text`` of up to ``max_pages`` pages that mark their article as such.
 
-    The label is the text in ``<article>``, or else in ``<main>``, outside anything marked as clutter.
+    The label is the text in the page's own ``<article>``, or else in ``<main>``, less any marked clutter.
     """
 
     def marked_text(html: str) -> str:
         layout = _Layout(parse_page(html))
-        marked = zip(layout.nodes, layout.in_article, layout.in_clutter)
-        return "\n".join(node.text for node, inside, clutter in marked if node.text and inside and not clutter)
+        marked = (inside and not clutter for inside, clutter in zip(layout.in_article, layout.in_clutter))
+        return "\n".join(node.text for node in compress(layout.nodes, marked) if node.text)
 
     rows = pages.select(whole_text("html").alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
     chosen = _some(rows, max_pages).withColumn("text", F.col("html"))
@@ -121,7 +125,8 @@ def fit_extractor(labelled: DataFrame, training: Training = Training()) -> TreeC
     for html, main_text in rows:
         nodes, lines = parse_page(html), set(main_text.split("\n")) - {""}
         pages += [nodes, [_anonymous(node) for node in nodes]]
-        observed += [(True, not node.text or node.text in lines, node.text not in lines) for node in nodes] * 2
+        states = [(True, not node.text or node.text in lines, node.text not in lines) for node in nodes]
+        observed += states * 2
     if not pages:
         return PRIOR
     return fit_tree_crf(page_trees(pages), np.array(observed), PRIOR, training.stiffness, training.steps)
@@ -143,7 +148,8 @@ def page_trees(pages: Sequence[list[Node]]) -> Trees:
     features[rows, columns] = values
     allowed = np.ones((len(parents), 3), bool)
     allowed[:, FRAME] = features[:, _COLUMNS["text"]] == 0
-    return Trees(np.array(parents), np.array([node.depth for nodes in pages for node in nodes]), features, allowed)
+    depths = [node.depth for nodes in pages for node in nodes]
+    return Trees(np.array(parents), np.array(depths), features, allowed)
 
 
 class _Layout:
@@ -153,13 +159,14 @@ class _Layout:
         self.nodes = nodes
         self.chars = self._totals([len(node.text) for node in nodes])
         self.link_chars = self._totals([node.link_chars for node in nodes])
+        self.headlines = self._totals([node.tag == "h1" for node in nodes])
         self.is_clutter = self._clutter_marks()
         self.in_clutter = self._within(self.is_clutter)
 
         tags = [None if clutter else node.tag for node, clutter in zip(nodes, self.in_clutter)]
-        landmark = "article" if "article" in tags else "main"
-        self.has_article = landmark in tags
-        self.in_article = self._within([tag == landmark for tag in tags])
+        article = self._own_article(tags)
+        self.has_article = article is not None
+        self.in_article = self._within([at == article for at in range(len(nodes))])
         self.densest = self._densest()
         self.in_densest = self._within([at == self.densest for at in range(len(nodes))])
         # The last top heading before the densest element ends is the article's own.
@@ -206,25 +213,40 @@ class _Layout:
     def _clutter_marks(self) -> list[bool]:
         """Marks are not believed on an article's own header, nor on a wrapper around the whole page."""
         nodes = self.nodes
-        headlines = self._totals([node.tag in ("h1", "main") for node in nodes])
-        in_landmark = self._within([node.tag in ARTICLE_TAGS for node in nodes])
+        mains = self._totals([node.tag == "main" for node in nodes])
+        marks = [node.tag in ARTICLE_TAGS or bool(node.names & ARTICLE_NAMES) for node in nodes]
+        announced = self._within(marks)
 
         def is_clutter(at: int, node: Node) -> bool:
-            if node.tag not in CLUTTER_TAGS and CLUTTER_NAMES.isdisjoint(node.names):
+            if node.is_hidden or (node.tag not in CLUTTER_TAGS and CLUTTER_NAMES.isdisjoint(node.names)):
                 return node.is_hidden
-            holds_most = 2 * (self.chars[at] - self.link_chars[at]) > self.chars[0] - self.link_chars[0]
-            return node.is_hidden or not (headlines[at] and (in_landmark[at] or holds_most))
+            holds_most = 2 * self._prose(at) > self._prose(0)
+            in_article = node.tag in ARTICLE_TAGS or announced[node.parent]
+            return not (mains[at] or (self.headlines[at] and (in_article or holds_most)))
 
         return [is_clutter(at, node) for at, node in enumerate(nodes)]
 
+    def _prose(self, at: int) -> int:
+        return self.chars[at] - self.link_chars[at]
+
+    def _own_article(self, tags: list[str | None]) -> int | None:
+        """The ``<article>`` that the page is about, else its ``<main>``. Others are teasers or comments."""
+        articles = [at for at, tag in enumerate(tags) if tag == "article"]
+        best = max(articles, key=lambda at: (self.headlines[at] > 0, self._prose(at)), default=None)
+        if articles and (len(articles) == 1 or self.headlines[best] or "h1" not in tags):
+            return best
+        return tags.index("main") if "main" in tags else None
+
     def _densest(self) -> int:
         """The element whose own paragraphs have the most text, not counting links and clutter."""
-        holders, amounts = [], [0] * len(self.nodes)
+        holders, amounts, headed = [], Counter(), set()
         for at, node in enumerate(self.nodes):
             holders.append(holders[node.parent] if node.tag == TEXT or node.tag in _PARAGRAPH_TAGS else at)
             if not self.in_clutter[at] and self.in_article[at] == self.has_article:
                 amounts[holders[at]] += len(node.text) - node.link_chars
-        return amounts.index(max(amounts))
+            if node.tag == "h1":
+                headed.add(holders[at])
+        return max(amounts, key=lambda at: amounts[at] * (_HEADLINE_BONUS if at in headed else 1))
 
 
 def _anonymous(node: Node) -> Node:

@@ -10,8 +10,8 @@ from html.parser import HTMLParser
 # HTML's elements by how they behave. Every element that is not inline parts the text around it.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby
-    s samp small source span strike strong sub sup time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q
+    rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LINE_BREAKS = frozenset({"br", "hr"})

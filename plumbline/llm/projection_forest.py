@@ -190,7 +190,8 @@ def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             moves = batch["levels"].to_numpy()[rows] > level
             goes = np.stack([~moves, moves & (heights <= forest.margin), moves & (heights > -forest.margin)])
             child, moved = np.nonzero(goes)
-            rows, cells = rows[moved], np.where(child, mixed(cells[moved] + child.view(np.uint64)), cells[moved])
+            rows, cells = rows[moved], cells[moved]
+            cells = np.where(child, mixed(cells + child.view(np.uint64)), cells)
         copied = batch.select(["node", "vector", "size"]).take(rows)
         columns = [copied["node"], copied["vector"], cells.view(np.int64), copied["size"]]
         yield pa.record_batch(columns, ["node", "vector", "cell", "parent_size"])
@@ -204,7 +205,8 @@ def _compare_leaves(points: DataFrame, leaves: DataFrame, forest: Forest) -> Dat
         "node", "copies", "scope", "vector", F.col("places.cell").alias("leaves"), F.inline("places")
     )
     compare, schema = partial(_link_tiles, forest.min_cosine), "node bigint, parent bigint, partners bigint"
-    return compare_in_tiles(placed, ["scope", "cell"], "node", F.col("size"), forest.block_rows, compare, schema)
+    leaf, size = ["scope", "cell"], F.col("size")
+    return compare_in_tiles(placed, leaf, "node", size, forest.block_rows, compare, schema)
 
 
 def _link_tiles(min_cosine: float, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -217,7 +219,8 @@ def _link_tiles(min_cosine: float, tiles: pa.RecordBatch, starts: np.ndarray) ->
         np.add.at(partners, members[right], copies[left])
         sets.unite(members[left], members[right])
     linked = np.flatnonzero(partners)
-    yield pa.record_batch({"node": nodes[linked], "parent": nodes[sets.roots(linked)], "partners": partners[linked]})
+    parents = nodes[sets.roots(linked)]
+    yield pa.record_batch({"node": nodes[linked], "parent": parents, "partners": partners[linked]})
 
 
 def _close_pairs(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, ...]:

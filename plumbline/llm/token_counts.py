@@ -70,7 +70,9 @@ class UnigramCounter:
 
     def count_all(self, texts: Sequence[str]) -> np.ndarray:
         """The number of tokens in each text."""
-        joined = JoinedTexts(texts if self._normalizer is None else list(map(self._normalizer.normalize, texts)))
+        if self._normalizer is not None:
+            texts = list(map(self._normalizer.normalize, texts))
+        joined = JoinedTexts(texts)
         is_mark = joined.codes == ord(SPACE_MARK)
         is_start = is_mark & ~np.roll(is_mark, 1) & self._by_words
         closing = joined.ends - 1
