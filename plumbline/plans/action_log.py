@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import as_utc
@@ -52,6 +52,7 @@ def record_actions(warehouse: Warehouse, requests: DataFrame) -> None:
     Ids that are stored already are skipped, so redeliveries and reruns add nothing.
     """
     warehouse.create()
+    warehouse = warehouse.pinned()
     first_id, last_id = requests.agg(F.min("request_id"), F.max("request_id")).first()
 
     def unseen(rows: DataFrame, table: str, key: str) -> Load:
@@ -69,6 +70,12 @@ def record_actions(warehouse: Warehouse, requests: DataFrame) -> None:
     )
 
 
+def export_name(project: Column) -> Column:
+    """The name of a project's export: its code's first 40 characters made safe, and a digest of all of it."""
+    readable = F.regexp_replace(F.left(project, F.lit(40)), r"\W", "_")
+    return F.concat_ws("-", readable, F.left(F.sha1(project), F.lit(16)))
+
+
 def export_actions(
     warehouse: Warehouse,
     output_folder: str,
@@ -79,20 +86,18 @@ def export_actions(
     """Export all actions of ``projects``, by default of all, then stamp those never exported.
 
     The export shows the stamps from before the run, so planners see what is new. Stamps are stored
-    only once it is published: a stop in between shows the same actions as new again.
+    only once it is published: a stop in between shows the same actions as new again. If the log
+    changes meanwhile, nothing is stamped and the job fails with a ``ConflictError``.
     """
-    spark = warehouse.spark
+    spark, warehouse = warehouse.spark, warehouse.pinned()
     run_time = as_utc(run_time)
     options = EXPORT_OPTIONS[file_format]
     actions = warehouse.read("actions", projects)
     shown = actions.select(*EXPORT_COLUMNS)
-    project = F.col("project")
-    # A code that no file system would take as a name is filed under its digest.
-    subfolder = F.when(F.octet_length(project).between(1, 64), project).otherwise(F.sha1(project))
 
     def write(draft: str) -> None:
         (
-            shown.withColumn("export_of", subfolder)
+            shown.withColumn("export_of", export_name(F.col("project")))
             .repartitionByRange(full_width(spark), "export_of", "action_id")
             .sortWithinPartitions("export_of", "action_id")
             .write.partitionBy("export_of")

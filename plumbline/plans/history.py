@@ -18,6 +18,7 @@ def merge_snapshots(store: TableStore, snapshots: DataFrame, rules: ScheduleRule
     the projects in ``snapshots`` are rewritten. ``newest_snapshots`` remembers each project's
     greatest date, as even a snapshot without milestones makes the earlier ones inactive.
     """
+    store = store.pinned()
     states = milestones.milestone_states(schedule.typed_tasks(snapshots, rules))
     newest = materialize(schedule.newest_snapshots(snapshots))
     touched = newest.select("project")

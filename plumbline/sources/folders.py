@@ -29,6 +29,11 @@ class Folder:
         """Whether ``name``, by default the folder itself, exists."""
         return self._system.exists(self._child(name))
 
+    def names(self, name: str = "") -> list[str]:
+        """What the subfolder ``name`` holds, in text order; nothing if it does not exist."""
+        entries = self._system.listStatus(self._child(name)) if self.has(name) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._child(name))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from plumbline.operators.relational import no_rows
 from plumbline.sources.folders import Folder
-from plumbline.sources.store import TableStore
+from plumbline.sources.store import Projects, TableStore, of_projects
 
 _TASK_COLUMNS = """row_no bigint, task_id bigint, wbs string, sprint_label string,
     doc_name string, task string, status string, pct_text string, resource_names string,
@@ -42,14 +43,21 @@ INPUT_SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, folder: str, name: str, projects: Projects | None = None) -> DataFrame:
     """The input table ``name``: the file or folder ``<name>.parquet`` in ``folder``.
 
     Failing that, it is the table which an ingestion job stored in ``folder`` under that name.
+    With ``projects``, only their rows are read.
     """
     if Folder(spark, folder).has(f"{name}.parquet"):
-        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return TableStore(spark, folder).read(name)
+        rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+        return of_projects(rows, projects)
+    return TableStore(spark, folder).read(name, projects)
+
+
+def packed_share(folder: str) -> str:
+    """Where an input folder keeps a planning share that is packed into a table."""
+    return f"{folder}/workbook_files.parquet"
 
 
 def has_input(spark: SparkSession, folder: str, name: str) -> bool:
@@ -65,9 +73,17 @@ def read_optional_input(spark: SparkSession, folder: str, name: str) -> DataFram
 
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of ``<name>.parquet`` in ``folder`` as a stream that follows new files."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark skips files dated a week before the newest, which would lose late input.
-    reader = reader.option("maxFileAge", "36500d")
+    """The rows of ``<name>.parquet`` in ``folder`` as a stream that follows new files.
+
+    An ingested table cannot be followed: each ingestion replaces it, so its rows would count again.
+    """
+    if not Folder(spark, folder).has(f"{name}.parquet"):
+        hint = ", and an ingested table cannot be followed" if has_input(spark, folder, name) else ""
+        raise FileNotFoundError(f"there is no {name}.parquet in {folder} to follow{hint}")
     # As a glob, the path may match a single file as well as a folder of them.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return file_stream(spark, INPUT_SCHEMAS[name], files_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip those dated a week before the newest."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -6,17 +6,23 @@ point changes nothing, and no stored file is ever rewritten or removed::
 
     <root>/manifests/00000002/manifest.json
     <root>/<table>/load_id=00000002-<random>/row_state=accepted/project_bucket=3/*.parquet
+
+Writers fold their own small loads, four of a level into one of the next, so that a table has at most
+three loads per level however many commits it has seen.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +40,15 @@ Projects = DataFrame | Collection[str]
 Marks = Mapping[str, object]
 _MANIFEST = "manifest.json"
 _COMMIT_ATTEMPTS = 50
+_LOADS_PER_FOLD = 4
+
+
+class ConflictError(RuntimeError):
+    """Another job changed a table first. Nothing was stored, and the job can simply run again."""
 
 
 def project_buckets(spark: SparkSession) -> int:
-    """How many folders a new table spreads its projects over; by default one per core."""
+    """How many folders a new load spreads its projects over; by default one per core."""
     return int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
 
 
@@ -46,23 +57,32 @@ def project_bucket(project: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(project), buckets).cast("int")
 
 
-def write_by_project(
-    rows: DataFrame, folder: str, buckets: int | None = None, split_by: Sequence[str] = ()
-) -> None:
+def write_by_project(rows: DataFrame, folder: str) -> None:
     """Write a new Parquet folder, partitioned by a hash of the project and sorted by project.
 
     A reader of one project opens one partition and skips to its rows, while many small projects
     do not become as many small files. Rebalancing splits a large project over several writers.
     """
-    bucket = project_bucket(F.col("project"), buckets or project_buckets(rows.sparkSession))
-    partitions = [*split_by, "project_bucket"]
-    (
-        rows.withColumn("project_bucket", bucket)
-        .hint("rebalance", "project_bucket")
-        .sortWithinPartitions(*partitions, "project")
-        .write.partitionBy(*partitions)
-        .parquet(folder)
-    )
+    _bucketed(rows, project_buckets(rows.sparkSession)).write.partitionBy("project_bucket").parquet(folder)
+
+
+def project_frame(spark: SparkSession, projects: Projects) -> DataFrame:
+    """The distinct ``projects`` as the column ``project``."""
+    if isinstance(projects, DataFrame):
+        return projects.select("project").distinct()
+    codes = F.lit(sorted(set(projects))).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(codes).alias("project"))
+
+
+def of_projects(rows: DataFrame, projects: Projects | None) -> DataFrame:
+    """The ``rows`` of ``projects``, or all for None."""
+    if isinstance(projects, DataFrame):
+        return lookup_join(rows, projects.select("project"), ["project"], "left_semi")
+    return rows if projects is None else rows.where(F.col("project").isin(*projects))
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -75,11 +95,18 @@ class Load:
     rows: DataFrame
     keeps_earlier: bool
     replaced: DataFrame | None = None
+    order: Sequence[str] = ()
+    widen: Callable[[DataFrame], DataFrame] = _unchanged
 
     @classmethod
-    def whole(cls, rows: DataFrame) -> Load:
-        """The table becomes ``rows``."""
-        return cls(rows, keeps_earlier=False)
+    def whole(
+        cls, rows: DataFrame, order: Sequence[str] = (), widen: Callable[[DataFrame], DataFrame] = _unchanged
+    ) -> Load:
+        """The table becomes ``rows``, each project's sorted by ``order``.
+
+        ``widen`` is applied once the rows are dealt to their writers, so no shuffle carries what it adds.
+        """
+        return cls(rows, keeps_earlier=False, order=order, widen=widen)
 
     @classmethod
     def appended(cls, rows: DataFrame) -> Load:
@@ -102,6 +129,16 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/manifests")
+        self._pinned: dict | None = None
+
+    def pinned(self) -> Self:
+        """The store as it is now, for a job whose commit depends on what it has read.
+
+        Later commits do not show in it, and its own commit fails if one of them changed the same tables.
+        """
+        view = copy.copy(self)
+        view._pinned = self._manifest()
+        return view
 
     def tables(self) -> list[str]:
         """The names of the stored tables."""
@@ -119,21 +156,22 @@ class TableStore:
         """A table as it stands now, or only its ``projects``. Later commits do not change it."""
         table = self._table(name)
         stored = self._stored(name, table)
-        if projects is not None:
-            stored = _of_projects(stored, projects, table["buckets"])
-        rows = stored.where("row_state = 'accepted'")
-        if table["key"]:
-            replaced = stored.where("row_state = 'replaced'").groupBy(*table["key"])
-            latest = replaced.agg(F.max("load_id").alias("replaced_by"))
-            rows = lookup_join(rows, latest, table["key"], "left")
-            rows = rows.where("replaced_by IS NULL OR replaced_by <= load_id")
-        return rows.select(*StructType.fromJson(table["schema"]).names)
+        if projects is not None and table["loads"]:
+            stored = _pruned(stored, projects, {load["buckets"] for load in table["loads"]})
+        return _live_rows(stored, table)
 
     def refused(self, name: str) -> DataFrame:
         """The rows that the table's present loads refused, each with its ``refusal``."""
         stored = self._stored(name, self._table(name)).where("row_state = 'refused'")
         return stored.drop("load_id", "row_state", "project_bucket")
 
+    def unused_loads(self) -> list[str]:
+        """The load folders that no table counts any more, or not yet. Whether to expire them is up to you."""
+        folder, tables = Folder(self.spark, self.root), self._manifest()["tables"]
+        used = {self._load_folder(name, load) for name, table in tables.items() for load in table["loads"]}
+        present = (f"{self.root}/{name}/{entry}" for name in tables for entry in folder.names(name))
+        return [path for path in present if path not in used]
+
     def declare(self, schemas: Mapping[str, StructType]) -> list[str]:
         """Create, empty, those of the tables that are missing, and return their names."""
         manifest = self._manifest()
@@ -152,31 +190,50 @@ class TableStore:
         ``marks`` are recorded in the same step, so a job can tell later what it has finished.
         """
         manifest = self._manifest()
-        load_id = f"{manifest['version'] + 1:08d}-{uuid.uuid4().hex[:12]}"
+        entry = self._new_load(manifest)
         tables = {
-            name: self._table_after(name, manifest["tables"].get(name), load, load_id)
+            name: self._table_after(name, manifest["tables"].get(name), load, entry)
             for name, load in loads.items()
         }
-        writes = [
-            partial(self._write, name, load, load_id, tables[name]["buckets"])
-            for name, load in loads.items()
-        ]
-        concurrently(self.spark, writes)
-        self._advance(manifest, tables, marks or {})
+        concurrently(self.spark, (partial(self._write, name, load, entry) for name, load in loads.items()))
+        manifest = self._advance(manifest, tables, marks or {})
+        for name, table in tables.items():
+            count, level = _due_for_folding(table["loads"])
+            if count > 1:
+                # The commit stands either way, and a writer that overtook it folds in its turn.
+                with suppress(ConflictError):
+                    self._fold(manifest, name, count, level)
 
     def compact(self, name: str) -> None:
-        """Fold a table's loads into one, which keeps reads fast after many small commits."""
-        self.replace({name: self.read(name)})
-
-    def _write(self, name: str, load: Load, load_id: str, buckets: int) -> None:
+        """Fold all of a table's loads into one, without the replaced rows but with the refused ones."""
+        view = self.pinned()
+        if loads := view._table(name)["loads"]:
+            self._fold(view._manifest(), name, len(loads), loads[0]["level"] + 1)
+
+    def _fold(self, manifest: dict, name: str, count: int, level: int) -> None:
+        """Rewrite the table's last ``count`` loads as one. Earlier ones stay, and so do the marks on them."""
+        table, entry = manifest["tables"][name], self._new_load(manifest, level)
+        earlier = table["loads"][:-count]
+        stored = self._stored(name, {**table, "loads": table["loads"][-count:]})
+        live = _live_rows(stored, table)
+        refused = stored.where("row_state = 'refused'").select(*live.columns, "refusal")
+        load = Load.appended(stacked([live, refused]))
+        if earlier and table["key"]:
+            keys = stored.where("row_state = 'replaced'").select(*table["key"]).distinct()
+            load = Load.replacing(keys, load.rows)
+        self._write(name, load, entry)
+        self._advance(manifest, {name: {**table, "loads": [*earlier, entry]}}, {})
+
+    def _write(self, name: str, load: Load, entry: dict) -> None:
         rows = load.rows
         if "refusal" not in rows.columns:
             rows = rows.selectExpr("*", "string(NULL) AS refusal")
         rows = rows.selectExpr("*", "if(refusal IS NULL, 'accepted', 'refused') AS row_state")
         if load.replaced is not None:
             rows = stacked([rows, load.replaced.selectExpr("*", "'replaced' AS row_state")])
-        folder = self._load_folder(name, load_id)
-        write_by_project(rows, folder, buckets, split_by=["row_state"])
+        folder = self._load_folder(name, entry)
+        dealt = _bucketed(rows, entry["buckets"], ["row_state"], load.order)
+        load.widen(dealt).write.partitionBy("row_state", "project_bucket").parquet(folder)
         if Folder(self.spark, folder).has("row_state=refused"):
             log.warning("table %s refused rows; see %s/row_state=refused", name, folder)
 
@@ -188,10 +245,14 @@ class TableStore:
         if not table["loads"]:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*(self._load_folder(name, load_id) for load_id in table["loads"]))
+        return reader.parquet(*(self._load_folder(name, load) for load in table["loads"]))
+
+    def _load_folder(self, name: str, load: dict) -> str:
+        return f"{self.root}/{name}/load_id={load['id']}"
 
-    def _load_folder(self, name: str, load_id: str) -> str:
-        return f"{self.root}/{name}/load_id={load_id}"
+    def _new_load(self, manifest: dict, level: int = 0) -> dict:
+        load_id = f"{manifest['version'] + 1:08d}-{uuid.uuid4().hex[:12]}"
+        return {"id": load_id, "level": level, "buckets": project_buckets(self.spark)}
 
     def _table(self, name: str) -> dict:
         tables = self._manifest()["tables"]
@@ -200,11 +261,10 @@ class TableStore:
         return tables[name]
 
     def _new_table(self, schema: StructType) -> dict:
-        buckets = project_buckets(self.spark)
-        return {"schema": schema.toNullable().jsonValue(), "buckets": buckets, "key": [], "loads": []}
+        return {"schema": schema.toNullable().jsonValue(), "key": [], "loads": []}
 
-    def _table_after(self, name: str, table: dict | None, load: Load, load_id: str) -> dict:
-        schema = load.rows.drop("refusal").schema
+    def _table_after(self, name: str, table: dict | None, load: Load, entry: dict) -> dict:
+        schema = load.widen(load.rows).drop("refusal").schema
         if table is None or not load.keeps_earlier:
             table = self._new_table(schema)
         columns = StructType.fromJson(table["schema"]).simpleString()
@@ -213,10 +273,13 @@ class TableStore:
         key = table["key"] if load.replaced is None else load.replaced.columns
         if table["key"] not in ([], key):
             raise ValueError(f"rows of table {name} are replaced by {table['key']}, not by {key}")
-        return {**table, "key": key, "loads": [*table["loads"], load_id]}
+        return {**table, "key": key, "loads": [*table["loads"], entry]}
 
     def _manifest(self) -> dict:
-        """The latest manifest. Versions have no gaps, so bisection finds it without a listing."""
+        return self._pinned or self._latest_manifest()
+
+    def _latest_manifest(self) -> dict:
+        """Versions have no gaps, so bisection finds the latest without a listing."""
 
         def is_free(version: int) -> bool:
             return not self._manifests.has(f"{version:08d}/{_MANIFEST}")
@@ -229,29 +292,55 @@ class TableStore:
             return {"version": 0, "tables": {}, "marks": {}}
         return json.loads(self._manifests.read_text(f"{version:08d}/{_MANIFEST}"))
 
-    def _advance(self, seen: dict, tables: Mapping[str, dict], marks: Marks) -> None:
+    def _advance(self, seen: dict, tables: Mapping[str, dict], marks: Marks) -> dict:
         """Publish the next manifest. A commit that overtakes this one may only touch other tables."""
         for _ in range(_COMMIT_ATTEMPTS):
-            latest = self._manifest()
+            latest = self._latest_manifest()
             changed = [name for name in tables if latest["tables"].get(name) != seen["tables"].get(name)]
             if changed:
-                raise RuntimeError(f"another job changed {', '.join(changed)} meanwhile; run again")
+                raise ConflictError(f"another job changed {', '.join(changed)} meanwhile; run again")
             manifest = {
                 "version": latest["version"] + 1,
                 "tables": {**latest["tables"], **tables},
                 "marks": {**latest["marks"], **marks},
             }
             if self._manifests.publish_text(f"{manifest['version']:08d}", _MANIFEST, json.dumps(manifest)):
-                return
+                return manifest
         raise RuntimeError(f"could not publish a manifest in {self.root}")
 
 
-def _of_projects(stored: DataFrame, projects: Projects, buckets: int) -> DataFrame:
+def _bucketed(
+    rows: DataFrame, buckets: int, split_by: Sequence[str] = (), order: Sequence[str] = ()
+) -> DataFrame:
+    bucketed = rows.withColumn("project_bucket", project_bucket(F.col("project"), buckets))
+    dealt = bucketed.hint("rebalance", "project_bucket")
+    return dealt.sortWithinPartitions(*split_by, "project_bucket", "project", *order)
+
+
+def _due_for_folding(loads: Sequence[dict]) -> tuple[int, int]:
+    """How many of the last loads to fold, and the level of the result; levels carry like digits."""
+    levels, count, level = [load["level"] for load in loads], 1, 0
+    while (peers := levels[:-count].count(level)) + 1 >= _LOADS_PER_FOLD:
+        count, level = count + peers, level + 1
+    return count, level
+
+
+def _live_rows(stored: DataFrame, table: dict) -> DataFrame:
+    rows = stored.where("row_state = 'accepted'")
+    if table["key"] and len(table["loads"]) > 1:
+        replaced = stored.where("row_state = 'replaced'").groupBy(*table["key"])
+        latest = replaced.agg(F.max("load_id").alias("replaced_by"))
+        rows = lookup_join(rows, latest, table["key"], "left")
+        rows = rows.where("replaced_by IS NULL OR replaced_by <= load_id")
+    return rows.select(*StructType.fromJson(table["schema"]).names)
+
+
+def _pruned(stored: DataFrame, projects: Projects, bucket_counts: Collection[int]) -> DataFrame:
     """Keep ``projects``, naming their partitions too so that Spark prunes the others."""
     if isinstance(projects, DataFrame):
-        bucket = project_bucket(F.col("project"), buckets).alias("project_bucket")
-        listed = projects.select("project").distinct().select("project", bucket)
+        buckets = F.array(*(project_bucket(F.col("project"), count) for count in bucket_counts))
+        listed = projects.select("project").distinct().withColumn("project_bucket", F.explode(buckets))
         # Spark prunes by a join only when its other side has a filter, so give it one that keeps all.
         return stored.join(listed.where("project_bucket >= 0"), ["project_bucket", "project"], "left_semi")
-    wanted = [project_bucket(F.lit(project), buckets) for project in projects]
+    wanted = [project_bucket(F.lit(project), count) for project in projects for count in bucket_counts]
     return stored.where(F.col("project_bucket").isin(wanted) & F.col("project").isin(*projects))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from plumbline.functions.dates import as_utc
 from plumbline.functions.text import complaint
 from plumbline.operators.relational import no_rows, stacked
-from plumbline.sources.store import Load, Marks, TableStore
+from plumbline.sources.store import Load, Marks, Projects, TableStore
 
 
 @dataclass(frozen=True)
@@ -121,10 +121,10 @@ class Warehouse(TableStore):
         """Empty one of the declared tables, keeping it readable."""
         self.replace({name: no_rows(self.spark, TABLES[name].schema())})
 
-    def audit(self, names: Iterable[str] = tuple(TABLES)) -> DataFrame:
+    def audit(self, names: Iterable[str] = tuple(TABLES), projects: Projects | None = None) -> DataFrame:
         """The number of stored rows per table and project, as read back."""
         rows = stacked(
-            self.read(name).select(F.lit(name).alias("table_name"), "project") for name in names
+            self.read(name, projects).select(F.lit(name).alias("table_name"), "project") for name in names
         )
         return rows.groupBy("table_name", "project").agg(F.count("*").alias("stored_rows"))
 

@@ -90,14 +90,15 @@ def follow_document_states(
     mark = "stream:document_states"
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        applied = store.mark(mark)
+        seen = store.pinned()
+        applied = seen.mark(mark)
         if applied is not None and batch_id <= applied:
             return
         new = actions.action_tallies(batch)
         documents = new.select(*actions.DOCUMENT).distinct()
 
         def stored(table: str) -> DataFrame:
-            return lookup_join(store.read(table, documents), documents, actions.DOCUMENT, "left_semi")
+            return lookup_join(seen.read(table, documents), documents, actions.DOCUMENT, "left_semi")
 
         answers = actions.answer_times(batch)
         earlier = stored("document_states").select(*new.columns)
@@ -107,6 +108,6 @@ def follow_document_states(
             "document_states": Load.replacing(documents, states),
             "answer_times": Load.appended(answers),
         }
-        store.commit(loads, {mark: batch_id})
+        seen.commit(loads, {mark: batch_id})
 
     return start_stream(log, store, "document_states", update, interval)

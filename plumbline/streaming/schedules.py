@@ -33,10 +33,10 @@ def follow_schedule_kpis(
     store.declare({"schedule_kpis": kpis.schema})
 
     def update(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        newest = schedule.newest_snapshots(changed.union(store.read("schedule_kpis", changed)))
+        seen, changed = store.pinned(), materialize(batch)
+        newest = schedule.newest_snapshots(changed.union(seen.read("schedule_kpis", changed)))
         current = changed.join(newest, ["project", "snapshot_date"])
-        store.commit({"schedule_kpis": Load.replacing(current.select("project"), current)})
+        seen.commit({"schedule_kpis": Load.replacing(current.select("project"), current)})
 
     return start_stream(kpis, store, "schedule_kpis", update, interval)
 
@@ -59,10 +59,11 @@ def follow_reports(
         checked = materialize(reports.check_reports(arrived, read))
         failed = checked.where("reason IS NOT NULL")
         sound = checked.where("reason IS NULL")
-        newer = materialize(catalog.newer_reports(sound, warehouse.read("kpis", sound)))
+        seen = warehouse.pinned()
+        newer = materialize(catalog.newer_reports(sound, seen.read("kpis", sound)))
         tables = reports.report_tables(reports.report_cells(read, newer))
         loads = {name: Load.replacing(newer.select("project"), rows) for name, rows in tables.items()}
         loads["rejected_reports"] = Load.replacing(failed.select("project", "file_path"), failed)
-        warehouse.commit(loads)
+        seen.commit(loads)
 
     return start_stream(landed, warehouse, "reports", load, interval)

@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from plumbline.plans import action_log
+from plumbline.sources.folders import Folder
+from plumbline.sources.store import ConflictError
 from plumbline.sources.warehouse import Warehouse
 from tests.results import assert_rows
 from tests.tables import as_frame
@@ -63,7 +65,8 @@ def test_an_export_shows_earlier_stamps_and_never_replaces_one(warehouse, tmp_pa
     assert_rows(stamps(warehouse), [(1, MONDAY), (2, TUESDAY), (3, None)])
 
     second = action_log.export_actions(warehouse, str(tmp_path), None, WEDNESDAY, file_format)
-    assert {path.name for path in Path(second.folder).glob("export_of=*")} == {"export_of=A", "export_of=B"}
+    names = {path.name for path in Path(second.folder).glob("export_of=*")}
+    assert names == {"export_of=A-6dcd4ce23d88e2ee", "export_of=B-ae4f281df5a5d0ff"}
     assert_rows(second.rows.select("action_id", "exported_at"), [(1, MONDAY), (2, TUESDAY), (3, None)])
     assert_rows(stamps(warehouse), [(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)])
 
@@ -75,6 +78,20 @@ def test_nothing_is_stamped_when_the_export_cannot_be_written(warehouse, tmp_pat
     assert_rows(stamps(warehouse), [(1, MONDAY), (2, None), (3, None)])
 
 
+def test_a_clear_during_an_export_is_not_undone(warehouse, tmp_path, monkeypatch):
+    publish = Folder.publish_revision
+
+    def publish_and_clear(*arguments):
+        published = publish(*arguments)
+        action_log.clear_actions(warehouse)
+        return published
+
+    monkeypatch.setattr(Folder, "publish_revision", publish_and_clear)
+    with pytest.raises(ConflictError):
+        action_log.export_actions(warehouse, str(tmp_path), None, TUESDAY)
+    assert warehouse.read("actions").isEmpty()
+
+
 def test_clearing_empties_the_log_and_nothing_else(warehouse):
     columns = warehouse.read("actions").schema
     action_log.clear_actions(warehouse)

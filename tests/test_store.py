@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from plumbline import runtime
-from plumbline.sources.store import Load, TableStore
+from plumbline.sources.store import BUCKETS_SETTING, ConflictError, Load, TableStore
 from tests.results import assert_rows
 
 
@@ -67,6 +67,39 @@ def test_a_table_that_changed_during_a_commit_is_not_overwritten(spark, store, r
     assert_rows(other.read("t"), [("b", 2)])
 
 
+def test_a_commit_fails_if_its_table_changed_since_it_was_read(store, rows):
+    store.replace({"t": rows(("a", 1))})
+    seen = store.pinned()
+    store.replace({"t": rows(("a", 2))})
+    with pytest.raises(ConflictError):
+        seen.commit({"t": Load.appended(seen.read("t"))})
+    assert_rows(store.read("t"), [("a", 2)])
+
+
+def test_compacting_keeps_the_refused_rows_and_lists_what_is_left_over(store, rows, tmp_path):
+    store.replace({"t": rows(("a", 1), ("a", -1)).withColumn("refusal", F.when(F.col("value") < 0, "low"))})
+    [first_load] = tmp_path.glob("t/*")
+    assert store.unused_loads() == []
+    store.compact("t")
+    assert_rows(store.read("t"), [("a", 1)])
+    assert_rows(store.refused("t"), [("a", -1, "low")])
+    assert store.unused_loads() == [str(first_load)] and first_load.exists()
+
+
+def test_after_many_small_commits_a_read_opens_few_files(spark, store, configure):
+    expected = {}
+    for step in range(50):
+        configure(BUCKETS_SETTING, 1 + step // 20)
+        project, is_removal = str(step * step % 11), step % 3 == 0
+        key = spark.sql("SELECT :project AS project", {"project": project})
+        store.commit({"t": Load.replacing(key, key.withColumn("value", F.lit(step)).limit(1 - is_removal))})
+        expected[project] = None if is_removal else step
+    expected = [row for row in expected.items() if row[1] is not None]
+    assert_rows(store.read("t"), expected)
+    assert_rows(store.read("t", list(map(str, range(11)))), expected)
+    assert len({Path(file).parents[2] for file in store.read("t").inputFiles()}) <= 5
+
+
 def test_writers_of_different_tables_do_not_lose_each_others_commits(spark, store):
     runtime.concurrently(spark, (partial(store.commit, {}, {f"job {n}": n}) for n in range(24)))
     assert [store.mark(f"job {n}") for n in range(24)] == list(range(24))
