@@ -25,9 +25,9 @@ from plumbline.functions.text import folded, or_empty, resource_list, segment
 from plumbline.operators.milestones import MILESTONE, milestones
 from plumbline.operators.packages import CODE_SEGMENT, document_discipline
 
-# Tokens are hashed into about as many buckets as there are train rows, within these powers of two.
-MIN_HASH_BITS, MAX_HASH_BITS = 14, 22
-MAX_ITERATIONS = 25
+# A regression stops when its loss changes by less than this share, or else after so many iterations.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 100
 # The ridge penalty, as the number of rows that a token needs before it is half believed.
 PRIOR_ROWS = 16
 # Planned durations beyond this many days are told apart only by their order of magnitude.
@@ -39,6 +39,8 @@ class Learner:
     """How one model is fitted to train rows, applied, and measured on test rows.
 
     ``fallback`` is the SQL value of the ``output`` column when there is nothing to learn from.
+    Tokens fall into ``hash_buckets`` whatever the number of rows; raise it when a portfolio has about
+    as many projects and people.
     """
 
     output: str
@@ -46,6 +48,7 @@ class Learner:
     prediction: Callable[[], Column]
     fallback: str
     quality: Callable[[DataFrame], DataFrame]
+    hash_buckets: int = 2**18
 
     def fit(self, examples: DataFrame) -> PipelineModel | None:
         """A model of the train rows alone, or None when there are none."""
@@ -53,8 +56,7 @@ class Learner:
         rows = train.count()
         if not rows:
             return None
-        bits = min(max(rows.bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
-        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**bits)
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.hash_buckets)
         return Pipeline(stages=[hashing, *self.stages(train, rows)]).fit(train)
 
     def score(self, model: PipelineModel | None, examples: DataFrame) -> DataFrame:
@@ -65,6 +67,12 @@ class Learner:
         return model.transform(examples).select(*kept, self.prediction().alias(self.output))
 
 
+def has_converged(model: PipelineModel | None) -> bool:
+    """Whether no stage of a freshly fitted model ran out of iterations."""
+    iterative = [stage for stage in (model.stages if model else ()) if stage.hasParam("maxIter")]
+    return all(stage.summary.totalIterations < stage.getMaxIter() for stage in iterative)
+
+
 def late_issue_examples(current: DataFrame, test_from: date) -> DataFrame:
     """One example per planned issue in the typed current rows; ``missed`` once its date is past.
 
@@ -162,7 +170,7 @@ def _risk_stages(train: DataFrame, rows: int) -> list:
     penalty = PRIOR_ROWS / 4 / rows
     return [
         LogisticRegression(
-            family="binomial", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
+            family="binomial", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
     ]
 
@@ -171,7 +179,7 @@ def _duration_stages(train: DataFrame, rows: int) -> list:
     penalty = PRIOR_ROWS / rows
     return [
         LinearRegression(
-            solver="l-bfgs", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS
+            solver="l-bfgs", regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
     ]
 
@@ -179,7 +187,7 @@ def _duration_stages(train: DataFrame, rows: int) -> list:
 def _discipline_stages(train: DataFrame, rows: int) -> list:
     indexer = StringIndexer(inputCol="discipline", outputCol="label", handleInvalid="keep").fit(train)
     naming = IndexToString(inputCol="prediction", outputCol="name", labels=indexer.labels)
-    return [indexer, NaiveBayes(smoothing=0.01), naming]
+    return [indexer, NaiveBayes(smoothing=0.001), naming]
 
 
 def _risk_quality(scored: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from plumbline.operators.learning import Learner
+from plumbline.operators.learning import Learner, has_converged
 from plumbline.runtime import materialize
 from plumbline.sources.folders import Folder
 
@@ -23,29 +23,35 @@ class Training:
     folder: str
     quality: dict[str, float | None]
     scored: DataFrame
+    converged: bool
 
 
 def train_model(learner: Learner, examples: DataFrame, output_folder: str) -> Training:
     """Fit a model to the train rows, measure it on the test rows, and store both.
 
     Each training takes the next free revision of ``<output_folder>/model``, which holds the fitted
-    ``stages``, unless there was nothing to learn from, and ``quality.json``.
+    ``stages``, unless there was nothing to learn from, ``quality.json`` and ``fit.json``. The last
+    tells whether the fit converged.
     """
     spark = examples.sparkSession
     examples = materialize(examples)
     model = learner.fit(examples)
-    scored = learner.score(model, examples)
+    scored, converged = learner.score(model, examples), has_converged(model)
+    if not converged:
+        log.warning("the model for %s ran out of iterations before it converged", learner.output)
 
     def write(draft: str) -> dict:
         quality = learner.quality(scored).first().asDict()
         Folder(spark, draft).write_text("quality.json", json.dumps(quality))
+        fit = {"converged": converged, "hash_buckets": learner.hash_buckets}
+        Folder(spark, draft).write_text("fit.json", json.dumps(fit))
         if model is not None:
             model.save(f"{draft}/stages")
         return quality
 
     folder, quality = Folder(spark, output_folder).publish_revision("model", write)
     log.info("stored the model for %s in %s; on the test rows: %s", learner.output, folder, quality)
-    return Training(folder, quality, scored)
+    return Training(folder, quality, scored, converged)
 
 
 def score_with_stored_model(learner: Learner, examples: DataFrame, model_folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_late_issue_risk_ranks_held_out_issues(spark, large_data, tmp_path):
     late, on_time = test.missed.sum(), (~test.missed).sum()
     area = (test.risk.rank()[test.missed].sum() - late * (late + 1) / 2) / (late * on_time)
 
-    assert len(test) >= 1_000 and area >= 0.7
+    assert len(test) >= 1_000 and area >= 0.7 and training.converged
     assert training.quality == {"test_rows": len(test), "area_under_roc": pytest.approx(area, abs=1e-3)}
     assert json.loads(Path(training.folder, "quality.json").read_text()) == training.quality
     again = score_with_stored_model(learning.LATE_ISSUE_RISK, examples, training.folder)
