@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.text import folded
@@ -21,7 +21,7 @@ def near_name_matches(register: DataFrame, master: DataFrame) -> DataFrame:
     edit apart. The best row per pattern is chosen before the join, so the join never fans out.
     """
     names = materialize(_unpaired_names(register, master))
-    documents = names.where("is_registered").selectExpr("project", "name AS doc_name", "spelling")
+    documents = names.where("is_registered").withColumnRenamed("name", "doc_name")
     candidates = names.where("NOT is_registered")
 
     lengths = documents.selectExpr(
@@ -35,13 +35,16 @@ def near_name_matches(register: DataFrame, master: DataFrame) -> DataFrame:
     best = (
         _gap_patterns(documents)
         .join(offers, pattern)
-        .groupBy("project", "doc_name")
+        .groupBy("project", "name_id")
         .agg(F.min(F.struct("edits", "master_row")).alias("best"))
-        .select("project", "doc_name", "best.*")
+        .select("project", "name_id", "best.*")
     )
-    rows = candidates.selectExpr("project", "row_no AS master_row", "name AS master_name")
-    suggestions = best.join(rows, ["project", "master_row"])
-    return documents.join(suggestions, ["project", "doc_name"], "left").select(
+    rows = candidates.selectExpr(
+        "project", "row_no AS master_row", "name AS master_name", "spelling AS other"
+    )
+    suggestions = best.join(rows, ["project", "master_row"]).join(documents, ["project", "name_id"])
+    confirmed = suggestions.where("levenshtein(spelling, other, 1) = edits").drop("doc_name")
+    return documents.join(confirmed, ["project", "name_id"], "left").select(
         "project", "doc_name", "master_row", "master_name", "edits"
     )
 
@@ -59,7 +62,7 @@ def _unpaired_names(register: DataFrame, master: DataFrame) -> DataFrame:
         .groupBy("project", "name")
         .agg(F.bool_or("is_registered").alias("is_registered"), F.min("row_no").alias("row_no"))
         .where("NOT is_registered OR row_no IS NULL")
-        .withColumn("spelling", folded("name"))
+        .withColumns({"spelling": folded("name"), "name_id": F.unhex(F.sha1("name"))})
     )
 
 
@@ -67,16 +70,24 @@ def _gap_patterns(names: DataFrame) -> DataFrame:
     """Hashes of what stands before and after a gap of one character or none, at every position.
 
     Two one-character gaps meet on a replacement, and one meets an empty gap on an insertion or a
-    deletion. The extra position -1 gives the whole spelling, with 0 ``edits``.
+    deletion. An extra pattern with 0 ``edits`` stands for the whole spelling.
+
+    Characters are hashed with their distance from either end, and the hashes of both sides roll along
+    the name, so the work is linear in its length.
     """
-    return (
-        names.selectExpr("*", "explode(sequence(-1, length(spelling))) AS position")
-        .selectExpr("*", "explode(array(0, 1)) AS gap")
-        .where("position + gap BETWEEN 0 AND length(spelling)")
-        .selectExpr(
-            "*",
-            "if(position < 0, 0, 1) AS edits",
-            "xxhash64(left(spelling, position)) AS before",
-            "xxhash64(substr(spelling, position + gap + 1)) AS after",
-        )
+    # The closing dot gives the gap at the very end a position.
+    letters = names.selectExpr(
+        "project", "name_id", "row_no", "posexplode(split(spelling || '.', '')) AS (position, letter)"
+    )
+    name = Window.partitionBy("project", "name_id")
+    hashed = letters.withColumn("last", F.max("position").over(name)).withColumns(
+        {"front": F.xxhash64("letter", "position"), "back": F.expr("xxhash64(letter, last - position)")}
+    )
+    rolled = hashed.withColumns(
+        {
+            "before": F.bit_xor("front").over(name.orderBy("position")).bitwiseXOR(F.col("front")),
+            "rest": F.bit_xor("back").over(name.orderBy(F.desc("position"))),
+        }
     )
+    gaps = "stack(3, 1, rest, true, 1, rest ^ back, position < last, 0, rest, position = 0)"
+    return rolled.selectExpr("*", f"{gaps} AS (edits, after, fits)").where("fits")

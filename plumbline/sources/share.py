@@ -8,9 +8,10 @@ newest report must be noticed and not passed over.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 from itertools import batched
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -23,7 +24,7 @@ from plumbline.functions.paths import path_project
 from plumbline.runtime import full_width, materialize
 from plumbline.sources import xlsx
 from plumbline.sources.folders import Folder
-from plumbline.sources.inputs import INPUT_SCHEMAS
+from plumbline.sources.inputs import INPUT_SCHEMAS, file_stream
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -49,6 +50,22 @@ def open_share(spark: SparkSession, root: str) -> DataFrame:
     return _list_folder(spark, root)
 
 
+def stream_share(spark: SparkSession, root: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The files that land under the folder ``root``, as a stream with the columns of a packed share.
+
+    Spark's file source takes each path once and passes over empty files, so move finished files in.
+    """
+    prefix = unquote(urlsplit(Folder(spark, root).uri()).path).rstrip("/")
+    columns = "path string, modificationTime timestamp, length bigint, content binary"
+    files = file_stream(spark, columns, files_per_batch).option("recursiveFileLookup", True)
+    absolute = F.regexp_replace("path", "^[^/]*:(//[^/]*)?", "")
+    return files.load(str(root), "binaryFile").select(
+        F.substr(absolute, F.lit(len(prefix) + 2)).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("file_bytes"),
+    )
+
+
 def read_workbooks(share: DataFrame, chosen: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty cell of the ``chosen`` files of ``share``, by default of all.
 
@@ -71,14 +88,16 @@ def read_workbooks(share: DataFrame, chosen: DataFrame | None = None, carry: Seq
             with system.open_input_file(f"{base}/{file['file_path']}") as stream:
                 return stream.read()
 
-        def rows_of(file: dict) -> Iterator[tuple]:
-            cells, problem = xlsx.read_cells(content_of(file))
-            source = (*(file[name] for name in origin), problem)
-            return (source + cell for cell in ([(None,) * len(_CELL_COLUMNS)] if problem else cells))
+        def pack(cells: Iterable[tuple]) -> list[pa.RecordBatch]:
+            chunks = batched(cells, _CELLS_PER_BATCH)
+            return [pa.record_batch(list(zip(*chunk)), schema=pa.schema(_CELL_COLUMNS)) for chunk in chunks]
 
-        rows = (row for batch in batches for file in batch.to_pylist() for row in rows_of(file))
-        for chunk in batched(rows, _CELLS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            parts, problem = xlsx.read_cells(content_of(file), pack)
+            source = [pa.scalar(value, pa.string()) for value in (*map(file.get, origin), problem)]
+            for part in pack([(None,) * len(_CELL_COLUMNS)]) if problem else parts:
+                repeated = (pa.repeat(value, len(part)) for value in source)
+                yield pa.record_batch([*repeated, *part.columns], schema=schema)
 
     files = share.withColumn("project", path_project("file_path"))
     files = files.select(*origin, "file_bytes" if is_packed else "share_uri")

@@ -10,7 +10,7 @@ import math
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import cache
 from xml.etree import ElementTree
@@ -35,14 +35,15 @@ _DAMAGE = (
 )
 
 
-def read_cells(content: bytes) -> tuple[list[tuple], str | None]:
+def read_cells(content: bytes, pack: Callable[[Iterator[tuple]], list] = list) -> tuple[list, str | None]:
     """All non-empty cells and None, or no cells and the reason why the file is unreadable.
 
-    A cell is (sheet_no, sheet, row_no, col_no, cell_type, cell_value), counted from 0.
+    A cell is (sheet_no, sheet, row_no, col_no, cell_type, cell_value), counted from 0. Nothing is
+    handed out before the whole file has proved sound, so ``pack`` may store cells compactly as they come.
     """
     try:
         with ZipFile(io.BytesIO(content)) as archive:
-            return list(_Workbook(archive).cells()), None
+            return pack(_Workbook(archive).cells()), None
     except _DAMAGE as error:
         return [], f"not a readable workbook: {error}"
 
