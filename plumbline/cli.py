@@ -24,6 +24,7 @@ from plumbline.plans import (
     history,
     ingestion,
     loading,
+    published,
     reconciliation,
     refresh,
     training,
@@ -32,6 +33,7 @@ from plumbline.queries.dashboards import listed_comments
 from plumbline.queries.history import current_snapshots
 from plumbline.runtime import build_session
 from plumbline.sources.inputs import read_input, stream_input
+from plumbline.sources.share import stream_share
 from plumbline.sources.store import TableStore
 from plumbline.sources.warehouse import Warehouse
 from plumbline.streaming import actions as action_streams
@@ -78,6 +80,15 @@ def _reconcile(
     return reconciliation.reconcile_schedules(plans, output_folder, matching_rules)
 
 
+def _reconcile_sheets(
+    spark: SparkSession, input_folder: str, output_folder: str, matching_rules: MatchingRules = MATCHING_RULES
+) -> TableStore:
+    """Reconcile from an ingested share's plan books, and hand back each whole master sheet."""
+    register, cells = (read_input(spark, input_folder, name) for name in ("doc_register", "sheet_cells"))
+    master, supplier = cells.where("book_kind = 'master'"), cells.where("book_kind = 'supplier'")
+    return reconciliation.reconcile_sheets(register, master, supplier, output_folder, matching_rules)
+
+
 def _panels(spark: SparkSession, input_folder: str, output_folder: str, ref_date: date) -> TableStore:
     """Publish the dashboard of the hand-kept panel workbooks."""
     cells = read_input(spark, input_folder, "sheet_cells")
@@ -131,7 +142,7 @@ def _milestone_history(
 
 
 def _examples(
-    spark: SparkSession, model: str, input_folder: str, test_from: date, rules: ScheduleRules
+    spark: SparkSession, model: str, input_folder: str, test_from: date | None, rules: ScheduleRules
 ) -> DataFrame:
     if model == "discipline":
         return learning.discipline_examples(read_input(spark, input_folder, "doc_register"))
@@ -144,10 +155,12 @@ def _train(
     model: str,
     input_folder: str,
     output_folder: str,
-    test_from: date = date.max,
+    test_from: date | None = None,
     schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> training.Training:
     """Train a model, measure it on held-out rows, and store it."""
+    if test_from is None and model != "discipline":
+        raise SystemExit(f"{model} needs --test-from, or no rows would be left to measure it on")
     examples = _examples(spark, model, input_folder, test_from, schedule_rules)
     return training.train_model(LEARNERS[model], examples, output_folder)
 
@@ -185,16 +198,29 @@ def _follow(
     follow(*inputs, Warehouse(spark, warehouse_folder), interval, **options).awaitTermination()
 
 
+def _follow_share(
+    spark: SparkSession, share_root: str, warehouse_folder: str, interval: str | None = None
+) -> None:
+    """Load the report workbooks that have landed in the share's folders, or keep doing so."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    schedule_streams.follow_reports(stream_share(spark, share_root), warehouse, interval).awaitTermination()
+
+
 def _audit(spark: SparkSession, warehouse_folder: str) -> DataFrame:
     """Count the rows and projects of each warehouse table."""
     return Warehouse(spark, warehouse_folder).overview()
 
 
 def _compact(spark: SparkSession, warehouse_folder: str, table: str) -> None:
-    """Fold the many small loads of a stored table into one."""
+    """Rewrite a stored table as one load, without its replaced rows."""
     TableStore(spark, warehouse_folder).compact(table)
 
 
+def _unused_loads(spark: SparkSession, warehouse_folder: str) -> str:
+    """List the load folders that no stored table counts, and remove nothing."""
+    return "\n".join(TableStore(spark, warehouse_folder).unused_loads())
+
+
 def _query(
     spark: SparkSession,
     query: str,
@@ -214,12 +240,16 @@ COMMANDS = {
     "ingest": ingestion.ingest_share,
     "ingest-schedules": ingestion.ingest_schedule_workbooks,
     "compare": comparison.compare_schedules,
+    "compare-share": comparison.compare_share,
     "reconcile": _reconcile,
+    "reconcile-sheets": _reconcile_sheets,
     "create-warehouse": loading.create_warehouse,
     "load-reports": loading.load_warehouse,
+    "load-comparison": published.load_published_comparison,
     "import-grids": _import_grids,
     "import-timeline": loading.import_integrated_schedule,
     "refresh": refresh.weekly_refresh,
+    "refresh-projects": refresh.refresh_projects,
     "publish": dashboards.warehouse_dashboards,
     "dashboard": dashboards.project_dashboard,
     "portfolio": dashboards.portfolio_dashboard,
@@ -233,7 +263,9 @@ COMMANDS = {
     "train": _train,
     "score": _score,
     "follow": _follow,
+    "follow-share": _follow_share,
     "audit": _audit,
+    "unused-loads": _unused_loads,
     "compact": _compact,
     "query": _query,
 }
@@ -246,6 +278,11 @@ def _rules_file(kind: type, path: str) -> MatchingRules | ScheduleRules:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _project_dates(text: str) -> dict[str, date]:
+    pairs = (entry.rsplit("=", 1) for entry in text.split(","))
+    return {project: date.fromisoformat(day) for project, day in pairs}
+
+
 def _options() -> dict[str, dict]:
     """How each job argument is given on the command line. Others keep their defaults."""
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -254,13 +291,16 @@ def _options() -> dict[str, dict]:
         "input_folder": {"help": "the folder of input tables"},
         "output_folder": {"help": "where results are published"},
         "warehouse_folder": {"help": "the warehouse's folder"},
+        "report_folder": {"help": "the folder that comparisons were published to"},
         "model_folder": {"help": "the folder that a training published"},
         "ref_date": {**day, "help": "the day that figures are reported for"},
+        "project_dates": {"type": _project_dates, "help": "own reference dates: P1=2026-06-08,P2=2026-06-09"},
+        "snapshots_until": {**day, "help": "ignore later snapshots"},
         "run_date": {**day, "help": "the day that names the report"},
         "test_from": {**day, "help": "outcomes from this day on test a schedule model"},
         "run_time": {"type": datetime.fromisoformat, "help": "the export's time; UTC unless it says"},
         "run_id": {"help": "give a stopped run's id again to skip its finished steps"},
-        "projects": {"nargs": "+", "help": "by default, all"},
+        "projects": {"nargs": "+", "help": "the projects to work on; if optional, by default all"},
         "members": {"nargs": "+", "help": "the portfolio's projects; by default, all"},
         "schedule_rules": {"type": partial(_rules_file, ScheduleRules), "help": "a JSON file of such rules"},
         "matching_rules": {"type": partial(_rules_file, MatchingRules), "help": "a JSON file of such rules"},

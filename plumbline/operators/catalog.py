@@ -122,6 +122,37 @@ def misnamed_schedules(described: DataFrame) -> DataFrame:
     return strays.select("project", "file_path", reason).where("reason IS NOT NULL")
 
 
+def source_files(files: DataFrame, book_paths: Mapping[str, str] = BOOK_PATHS) -> DataFrame:
+    """Every workbook with its ``role``, and whether it is to be 'loaded', or 'skipped' or 'misnamed' and why.
+
+    All registers and reports are used, of snapshots with one date the last by path, of the portfolio's
+    timelines the first, and of other books each project's first.
+    """
+    role, path = F.col("role"), F.col("file_path")
+    described = describe_files(files).where(is_workbook(path))
+    slot = F.struct(
+        role,
+        F.when(role != "timeline", F.col("project")),
+        "file_date",
+        F.when(role.isin("register", "report", "other"), path),
+    )
+    books = described.withColumn("role", book_kind(book_paths)).withColumn("slot", slot)
+    taken = F.when(F.col("slot.role") == "snapshot", F.max(path)).otherwise(F.min(path))
+    contested = books.join(books.groupBy("slot").agg(taken.alias("taken")), "slot")
+    passed_over = F.when(role == "other", "skipped: no job reads a file of this name and folder").when(
+        path != F.col("taken"), F.concat(F.lit("skipped: in favour of "), "taken")
+    )
+    outcome = F.when(F.isnotnull("reason"), "misnamed").when(passed_over.isNotNull(), "skipped")
+    return contested.join(misnamed_schedules(described).drop("project"), "file_path", "left").select(
+        "file_path",
+        "project",
+        "role",
+        "file_date",
+        outcome.otherwise("loaded").alias("outcome"),
+        F.coalesce("reason", passed_over).alias("reason"),
+    )
+
+
 def newest_reports(reports: DataFrame) -> DataFrame:
     """Each project's newest of ``reports``, with its file date as ``snapshot_date``."""
     dated = reports.withColumn("snapshot_date", file_date("file_path"))

@@ -19,16 +19,19 @@ CURVE_STAGES = ("issue", "approval")
 CURVE_SERIES = tuple(f"{stage}_{side}" for stage in CURVE_STAGES for side in ("planned", "actual"))
 CURVE_COUNTS = tuple(f"{series}_cum" for series in CURVE_SERIES)
 CURVE_RATIOS = tuple(f"{series}_ratio" for series in CURVE_SERIES)
+# What a curve reads of a typed task.
+CURVE_INPUTS = ("stage", "is_done", "start_date", "finish_date", "r0_start", "r0_finish", "baseline_finish")
 
 
-def daily_counts(tasks: DataFrame) -> DataFrame:
+def daily_counts(tasks: DataFrame, ref_date: date | Column) -> DataFrame:
     """Per project and ``day``, the issues and approvals first planned for it and done on it.
 
     Each project also gets a row with a null ``day``, which holds the extremes of its dates.
     """
-    events = tasks.selectExpr(
+    events = tasks.withColumn("ref_date", F.lit(ref_date)).selectExpr(
         "project",
         "snapshot_date",
+        "ref_date",
         "stage",
         "r0_start",
         "start_date",
@@ -37,7 +40,7 @@ def daily_counts(tasks: DataFrame) -> DataFrame:
         " 'actual', if(is_done, finish_date, NULL)) AS (side, day)",
     ).where(f"side = 'range' OR (day IS NOT NULL AND stage IN {CURVE_STAGES})")
     series = {name: "stage = '{}' AND side = '{}'".format(*name.split("_")) for name in CURVE_SERIES}
-    return events.groupBy("project", "snapshot_date", "day").agg(
+    return events.groupBy("project", "snapshot_date", "ref_date", "day").agg(
         F.min("r0_start").alias("first_planned"),
         F.min("start_date").alias("first_started"),
         F.max("last_day").alias("last_day"),
@@ -49,8 +52,8 @@ def s_curve(tasks: DataFrame, ref_date: date | Column) -> DataFrame:
     """One row per project and calendar day, from its first planned start to its last finish.
 
     ``tasks`` holds the typed rows of one snapshot per project. Actual totals stop growing after
-    ``ref_date``, which may be the column ``snapshot_date``. Ratios are shares of the stage's final
-    planned total and may pass 1; ``_trend`` is 1 when ahead of plan and -1 when behind.
+    ``ref_date``, which may be a column with one value per project. Ratios are shares of the stage's
+    final planned total and may pass 1; ``_trend`` is 1 when ahead of plan and -1 when behind.
     """
     whole = Window.partitionBy("project")
     by_day = whole.orderBy("day")
@@ -64,7 +67,7 @@ def s_curve(tasks: DataFrame, ref_date: date | Column) -> DataFrame:
         "last_day": F.max("last_day").over(whole),
     }
     in_range = (
-        daily_counts(tasks)
+        daily_counts(tasks, ref_date)
         .withColumns(bounds)
         .where("coalesce(day, first_day) BETWEEN first_day AND last_day")
     )
@@ -73,7 +76,7 @@ def s_curve(tasks: DataFrame, ref_date: date | Column) -> DataFrame:
     # opening the curve, and then held until the next such day.
     steps = {"held_until": F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "last_day")}
     for stage in CURVE_STAGES:
-        reported = F.when(day <= F.lit(ref_date), F.col(f"{stage}_actual")).otherwise(0)
+        reported = F.when(day <= F.col("ref_date"), F.col(f"{stage}_actual")).otherwise(0)
         steps[f"{stage}_planned_cum"] = F.sum(f"{stage}_planned").over(so_far)
         steps[f"{stage}_actual_cum"] = F.sum(reported).over(so_far)
         steps[f"{stage}_scope"] = F.sum(f"{stage}_planned").over(whole)

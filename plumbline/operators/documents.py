@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.operators.ordering import with_rank
+from plumbline.functions.aggregates import ordered_list
+from plumbline.operators.ordering import running_count, running_max, with_running
 from plumbline.operators.relational import lookup_join, stacked
+from plumbline.runtime import materialize
 
-PAGE_ITEMS = 20_000
+FRAGMENT_ITEMS = 2_000
+# The columns that tell documents apart. They also open each document, as its first members.
+DOCUMENT_KEY = ("scope", "project")
 
 
 @dataclass(frozen=True)
@@ -25,36 +30,33 @@ class Section:
     order: tuple[str, ...] = ()
 
 
-def nested_documents(sections: Mapping[str, Section], page_items: int = PAGE_ITEMS) -> DataFrame:
-    """One JSON ``document`` per project, with a member for each of ``sections``.
+def nested_documents(
+    scope: str, projects: DataFrame, sections: Mapping[str, Section], fragment_items: int = FRAGMENT_ITEMS
+) -> DataFrame:
+    """One JSON document for each of ``projects``, with a member for each of ``sections``.
 
-    A project with more than ``page_items`` rows continues on further pages of the same shape, so
-    nothing is cut off and no document outgrows a task or a browser. Objects stand on page 1, and
-    each list is whole when its parts are joined in order of ``page_no``.
+    A document is its ``fragment`` texts joined in order of ``fragment_no``. It is the same at every size
+    and nothing is cut off, yet no row and no task holds more than ``fragment_items`` of its rows.
     """
-    objects_first = sorted(sections, key=lambda name: bool(sections[name].order))
-    items = stacked(_items(name, sections[name], place) for place, name in enumerate(objects_first))
-    order = ["place", *(f"{name}_order" for name in objects_first if sections[name].order)]
-    paged = with_rank(items, ["project"], order, "item_no").selectExpr(
-        "project", f"(item_no - 1) div {page_items} + 1 AS page_no", "item_no", "place", "json"
-    )
-    pages = paged.groupBy("project", "page_no").agg(
-        F.sort_array(F.collect_list(F.struct("item_no", "place", "json"))).alias("items")
-    )
-    lengths = paged.groupBy("project").agg(F.max("page_no").alias("pages"))
-
-    members = [F.expr("btrim(to_json(struct(project, page_no, pages)), '{}')")]
-    for place, name in enumerate(objects_first):
-        texts = f"filter(items, item -> item.place = {place}).json"
-        if sections[name].order:
-            value = f"concat('[', array_join({texts}, ','), ']')"
-        else:
-            value = f"coalesce(get({texts}, 0), 'null')"
-        members.append(F.concat(F.lit(f'"{name}":'), F.expr(value)))
-    document = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    return lookup_join(pages, lengths, ["project"]).select(
-        "project", "page_no", "pages", document.alias("document")
-    )
+    ends = projects.select("project", F.lit(len(sections)).alias("place"), F.lit("").alias("json")).distinct()
+    items = stacked(_items(*section, place) for place, section in enumerate(sections.items()))
+    items = materialize(stacked([lookup_join(items, ends.select("project"), ["project"], "left_semi"), ends]))
+    order = ["place", *(f"{name}_order" for name, section in sections.items() if section.order)]
+    numbered = with_running(
+        items,
+        ["project"],
+        order,
+        item_no=running_count(F.lit(True)),
+        place_before=running_max(F.col("place"), own_row=False),
+    ).withColumn("scope", F.lit(scope))
+
+    places = range(len(sections) + 1)
+    joints = F.lit([_joint(sections, before, place) for before in [-1, *places] for place in places])
+    joint = joints[(F.coalesce("place_before", F.lit(-1)) + 1) * len(places) + F.col("place")]
+    opening = F.when(F.col("item_no") == 1, F.rtrim(F.to_json(F.struct(*DOCUMENT_KEY)), F.lit("}")))
+    fragment_no = F.expr(f"(item_no - 1) div {fragment_items:d} + 1").alias("fragment_no")
+    texts = ordered_list(F.concat_ws("", opening, joint, "json"), ["item_no"])
+    return numbered.groupBy(*DOCUMENT_KEY, fragment_no).agg(F.array_join(texts, "").alias("fragment"))
 
 
 def _items(name: str, section: Section, place: int) -> DataFrame:
@@ -62,3 +64,17 @@ def _items(name: str, section: Section, place: int) -> DataFrame:
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false", "timeZone": "UTC"})
     order = [F.struct(*section.order).alias(f"{name}_order")] if section.order else []
     return section.rows.select("project", F.lit(place).alias("place"), text.alias("json"), *order)
+
+
+def _joint(sections: Mapping[str, Section], before: int, place: int) -> str:
+    """What stands between an item of section number ``before`` and the next, of section ``place``.
+
+    The document's start counts as section -1, and its end as the section after the last.
+    """
+    if before >= place:
+        return ","
+    members = [(f",{json.dumps(name)}:", bool(section.order)) for name, section in sections.items()]
+    closing = "]" if before >= 0 and members[before][1] else ""
+    skipped = "".join(key + ("[]" if is_list else "null") for key, is_list in members[before + 1 : place])
+    key, is_list = members[place] if place < len(members) else ("}", False)
+    return closing + skipped + key + ("[" if is_list else "")

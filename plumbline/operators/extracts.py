@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import progress
@@ -12,6 +14,7 @@ from plumbline.operators.schedule import DATE_TEXTS
 from plumbline.operators.sheets import (
     Field,
     as_date,
+    as_identifier,
     as_number,
     as_number_cell,
     as_whole_number,
@@ -19,7 +22,10 @@ from plumbline.operators.sheets import (
     named_fields,
     read_table,
     sheet_layouts,
+    sheet_table,
+    top_rows,
 )
+from plumbline.runtime import materialize
 from plumbline.vocabulary import (
     ASSIGNMENT_HEADERS,
     ASSIGNMENT_SHEET,
@@ -44,6 +50,10 @@ WEIGHT_FIELDS = {
     "doc_name": Field(WEIGHT_HEADERS["doc_name"], fallback_column=0),
     "weight": Field(WEIGHT_HEADERS["weight"], as_number, fallback_column=1),
 }
+PLAN_FIELDS = named_fields(PLAN_HEADERS, task_id=as_identifier, outline_level=as_whole_number)
+ASSIGNMENT_FIELDS = named_fields(ASSIGNMENT_HEADERS)
+# More rows than a sheet can have.
+_ROWS_PER_BOOK = 10**10
 TIMELINE_DATES = ("baseline_start", "baseline_finish", "actual_start", "actual_finish")
 
 
@@ -72,13 +82,20 @@ def register_rows(cells: DataFrame) -> DataFrame:
     return rows.select("file_path", "row_no", "project", "header_row", *REGISTER_FIELDS)
 
 
-def register_header_problems(cells: DataFrame) -> DataFrame:
-    """The register books among ``cells`` that lack a needed header, with the ``reason``."""
+def register_header_problems(books: DataFrame, cells: DataFrame) -> DataFrame:
+    """Those of the register ``books`` that lack a needed header, with the ``reason``."""
     layouts = sheet_layouts(cells.where("sheet_no = 0"), REGISTER_FIELDS, None, trim=True)
-    books = cells.select("project", "file_path").distinct()
     return _header_problems(books, layouts, REGISTER_FIELDS)
 
 
+def one_register(rows: DataFrame, books: DataFrame) -> DataFrame:
+    """The ``register_rows`` of each project's ``books`` as one list: row numbers run on in order of path."""
+    earlier = F.row_number().over(Window.partitionBy("project").orderBy("file_path")) - 1
+    starts = books.select("file_path", (earlier * _ROWS_PER_BOOK).alias("start"))
+    placed = lookup_join(rows, starts, ["file_path"])
+    return placed.withColumn("row_no", F.expr("start + row_no")).drop("start")
+
+
 def weight_rows(cells: DataFrame) -> DataFrame:
     """Document names and their fractions of the contract value, from weights books."""
     rows = read_table(cells.where(F.col("sheet") == WEIGHTS_SHEET), WEIGHT_FIELDS, trim=True)
@@ -94,20 +111,51 @@ def weighted_register(register: DataFrame, weights: DataFrame) -> DataFrame:
     return weighted.select("project", "row_no", *REGISTER_FIELDS, "weight")
 
 
-def plan_rows(cells: DataFrame) -> DataFrame:
-    """The outline lines of master schedules or supplier plans. Lines without an id are dropped."""
-    fields = named_fields(PLAN_HEADERS, task_id=as_whole_number, outline_level=as_whole_number)
-    rows = read_table(cells.where(F.col("sheet") == PLAN_SHEET), fields)
-    lines = rows.where("task_id IS NOT NULL").select("project", "row_no", *fields)
-    return lines.withColumn("outline_level", F.col("outline_level").try_cast("int"))
+@dataclass(frozen=True)
+class NamedSheets:
+    """The sheets of one name in many books: their ``cells``, and the ``layouts`` of their top rows."""
+
+    name: str
+    fields: dict[str, Field]
+    cells: DataFrame
+    layouts: DataFrame
+
+    @classmethod
+    def find(cls, cells: DataFrame, name: str, fields: dict[str, Field]) -> NamedSheets:
+        """The sheets called ``name`` among ``cells``."""
+        own = cells.where(F.col("sheet") == name)
+        return cls(name, fields, own, materialize(sheet_layouts(own, fields, top_rows(own))))
+
+    def lines(self) -> DataFrame:
+        """The lines of the sheets that have every field."""
+        rows = sheet_table(self.cells, self.layouts.where(missing_headers(self.fields).isNull()), self.fields)
+        return rows.select("project", "file_path", "row_no", *self.fields)
+
+    def problems(self, books: DataFrame) -> DataFrame:
+        """Those of ``books`` that lack the sheet or one of its headers, with the ``reason``."""
+        problems = _header_problems(books, self.layouts, self.fields)
+        return problems.withColumn("reason", F.concat("reason", F.lit(f" (sheet {self.name})")))
+
 
+def plan_sheets(cells: DataFrame) -> NamedSheets:
+    """The task sheets of master schedules or supplier plans."""
+    return NamedSheets.find(cells, PLAN_SHEET, PLAN_FIELDS)
 
-def assignment_rows(cells: DataFrame) -> DataFrame:
+
+def assignment_sheets(cells: DataFrame) -> NamedSheets:
     """The resource assignments of supplier plans."""
-    rows = read_table(
-        cells.where(F.col("sheet") == ASSIGNMENT_SHEET), named_fields(ASSIGNMENT_HEADERS)
-    )
-    return rows.select("project", "row_no", *ASSIGNMENT_HEADERS)
+    return NamedSheets.find(cells, ASSIGNMENT_SHEET, ASSIGNMENT_FIELDS)
+
+
+def plan_tasks(lines: DataFrame) -> DataFrame:
+    """The lines of task sheets that have an id, as rows of a plan's input table."""
+    tasks = lines.where("task_id IS NOT NULL").drop("file_path")
+    return tasks.withColumn("outline_level", F.col("outline_level").try_cast("int"))
+
+
+def lines_without_id(lines: DataFrame) -> DataFrame:
+    """The lines that ``plan_tasks`` leaves out, with the ``reason``."""
+    return lines.where("task_id IS NULL").drop("task_id").withColumn("reason", F.lit("the line has no id"))
 
 
 def timeline_rows(cells: DataFrame) -> DataFrame:

@@ -9,12 +9,17 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
+from itertools import compress, product
 
 import pyarrow as pa
 
 Successors = dict[int, list[tuple[int, float]]]
+# While a block is contracted on trial, its edges may grow so many times, and one node add so many.
+_TRIAL_GROWTH = 4
+_TRIAL_SHORTCUTS = 1_024
+_ROWS_AT_A_TIME = 10_000
 
 
 def over_arrow(kernel: Callable, schema: pa.Schema) -> Callable:
@@ -101,6 +106,24 @@ def reaching_bits(
                     bits[target] |= shared
 
 
+def contract_block(better: Callable[[float, float], float], schema: pa.Schema) -> Callable:
+    """The step that bypasses a block's free nodes, as far as that leaves no more edges than there were.
+
+    It takes (source, target, weight, source is free, target is free). It gives the edges that remain,
+    shortcuts included, and a row without a target for each bypassed node. Of two weights between the
+    same nodes, ``better`` picks the one that counts.
+    """
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        edges = list(_rows(table, len(key)))
+        remaining, bypassed = _bypass(edges, better, _TRIAL_SHORTCUTS)
+        if len(remaining) > len(edges):
+            remaining, bypassed = _bypass(edges, better, 0)
+        return _table(key, [*remaining, *((node, None, None) for node in bypassed)], schema)
+
+    return run
+
+
 def nest_outline(schema: pa.Schema) -> Callable:
     """The step that gives each (row_no, level, ...) of a group its ancestors within the group.
 
@@ -124,6 +147,34 @@ def nest_outline(schema: pa.Schema) -> Callable:
     return run
 
 
+def _bypass(edges: list[tuple], better: Callable, extra_edges: int) -> tuple[list[tuple], list[int]]:
+    """Replace nodes by shortcuts, each adding at most ``extra_edges``. Every cycle keeps a node."""
+    after, before, free = defaultdict(dict), defaultdict(dict), set()
+    for source, target, weight, *are_free in edges:
+        after[source][target] = before[target][source] = weight
+        free.update(compress((source, target), are_free))
+    room, bypassed, waiting = (_TRIAL_GROWTH - 1) * len(edges), [], deque(sorted(free))
+    while waiting:
+        node = waiting.popleft()
+        sources, targets = before[node], after[node]
+        growth = len(sources) * len(targets) - len(sources) - len(targets)
+        if node not in free or node in targets or growth > min(extra_edges, room):
+            continue
+        for source in sources:
+            del after[source][node]
+        for target in targets:
+            del before[target][node]
+        room += len(sources) + len(targets)
+        for (source, first), (target, second) in product(sources.items(), targets.items()):
+            room -= target not in after[source]
+            weight = better(first + second, after[source].get(target, first + second))
+            after[source][target] = before[target][source] = weight
+        free.remove(node)
+        bypassed.append(node)
+        waiting.extend(sorted([*before.pop(node), *after.pop(node)]))
+    return [(source, *edge) for source, targets in after.items() for edge in targets.items()], bypassed
+
+
 def _components(roots: list[int], successors: Successors) -> Iterator[list[int]]:
     """The strongly connected components reachable from ``roots``, in topological order.
 
@@ -155,7 +206,8 @@ def _components(roots: list[int], successors: Successors) -> Iterator[list[int]]
 
 
 def _rows(table: pa.Table, key_columns: int) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in table.columns[key_columns:]))
+    for batch in table.to_batches(_ROWS_AT_A_TIME):
+        yield from zip(*(column.to_pylist() for column in batch.columns[key_columns:]))
 
 
 def _table(key: tuple, rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:

@@ -2,10 +2,13 @@
 
 One Spark job per link would take as many jobs as the longest chain has tasks, and one task per
 graph would not hold a large programme. So graphs are cut into blocks of consecutive nodes. Each
-block is solved within one task, results travel over the edges between blocks by a join, and the
-blocks that received something new are solved again. Graphs that fit one block need a single pass.
-Otherwise the passes number the block boundaries on a path, which are few because plans mostly
-link tasks that stand near each other. A graph that needs many all the same gets larger blocks.
+block is solved within one task, which settles a graph that fits one block in a single pass.
+
+A larger graph is contracted first: each block replaces what nodes it can by shortcuts around them. The
+remaining *core* is numbered afresh, cut into fewer blocks and settled in the same way, and one more pass
+over all blocks then fills in the bypassed nodes. A chain shrinks to two nodes per block if its tasks
+stand in order, and by a third or more if they are scattered, so the levels grow with the logarithm of
+its length. Only a core too tangled to shrink hands results from block to block until none changes.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import count
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -23,18 +25,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plumbline.operators import kernels
-from plumbline.operators.ordering import with_position
+from plumbline.operators.ordering import with_rank
 from plumbline.operators.relational import first_rows, lookup_join, no_rows, stacked
 from plumbline.runtime import block_rows, concurrently, materialize, materialize_all
 
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(kernels)
 
-# A graph that has not settled after this many passes starts over with blocks this many times as
-# large, up to a size that a task still holds with ease.
-PASSES_PER_BLOCK_SIZE = 12
-BLOCK_GROWTH = 8
-MAX_BLOCK_NODES = 262_144
+# A node with more edges to other blocks stays in the core, so that no task gathers a hub's edges.
+HUB_EDGES = 64
+# Contracting a graph pays when it bypasses at least this share of the nodes.
+LEAST_CONTRACTION = 0.1
 # The number of bits in Spark's bitmap aggregates.
 BITMAP_BITS = 32_768
 NODE = ["graph", "node"]
@@ -42,7 +43,7 @@ NODE = ["graph", "node"]
 
 def number_nodes(rows: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
     """The first of the ``rows`` of each ``graph`` and ``name``, numbered in order as ``node``."""
-    return materialize(with_position(first_rows(rows, ["graph", "name"], order), ["graph"], order, "node"))
+    return materialize(with_rank(first_rows(rows, ["graph", "name"], order), ["graph"], order, "node"))
 
 
 def resolve_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -53,6 +54,27 @@ def resolve_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return links
 
 
+@dataclass(frozen=True)
+class Search:
+    """One kind of path computation.
+
+    ``kernel`` solves a block and gives the result ``columns``. ``gather`` makes extra seeds from edges that
+    come from elsewhere: it gets each with its target as ``node`` and with its source's result, which is
+    null while there is none. ``better`` picks the weight that counts of two ways between the same nodes.
+    """
+
+    kernel: Callable
+    columns: str
+    gather: Callable[[DataFrame], DataFrame] | None = None
+    better: Callable[[float, float], float] = min
+
+    def passed_on(self, results: DataFrame, edges: DataFrame) -> DataFrame:
+        """The seeds that ``results`` give to the targets of ``edges``."""
+        sources = results.withColumnRenamed("node", "source")
+        arrivals = lookup_join(edges.dropna(subset="target"), sources, ["graph", "source"], "left")
+        return self.gather(arrivals.withColumnRenamed("target", "node"))
+
+
 @dataclass(frozen=True)
 class Network:
     """Distinct edges (``graph``, ``source``, ``target``, ``weight``) between numbered nodes."""
@@ -65,7 +87,7 @@ class Network:
         """The network of ``links``. Of several between two nodes, the heaviest counts."""
         weight = F.max("weight").cast("double").alias("weight")
         edges = materialize(links.groupBy("graph", "source", "target").agg(weight))
-        return cls(edges, min(block_rows(links.sparkSession), MAX_BLOCK_NODES))
+        return cls(edges, block_rows(links.sparkSession))
 
     def reversed(self) -> Network:
         """The same network with every edge turned around."""
@@ -89,7 +111,7 @@ class Network:
             return arrivals.groupBy(*NODE).agg(length.alias("length"))
 
         seeds = seeds.selectExpr(*NODE, "double(length) AS length")
-        return self._settle(seeds, kernels.longest_paths, "length double", gather)
+        return self._settle(seeds, Search(kernels.longest_paths, "length double", gather, better=max))
 
     def nearest_seeds(self, seeds: DataFrame) -> DataFrame:
         """Each reachable node's least ``distance`` from a seed, and the least ``label`` at it."""
@@ -99,7 +121,7 @@ class Network:
             return arrivals.dropna().groupBy(*NODE).agg(best).select(*NODE, "best.*")
 
         seeds = seeds.selectExpr(*NODE, "0D AS distance", "label")
-        return self._settle(seeds, kernels.nearest_seeds, "distance double, label bigint", gather)
+        return self._settle(seeds, Search(kernels.nearest_seeds, "distance double, label bigint", gather))
 
     def ancestor_counts(self, nodes: DataFrame) -> DataFrame:
         """For each of ``nodes``, how many others reach it, as ``ancestors``.
@@ -123,13 +145,13 @@ class Network:
             f"node % {lane_nodes} AS bit",
             "binary(NULL) AS bitmap",
         )
-        lanes = self._settle(seeds, kernels.reaching_bits, "bits bigint, bitmap binary", gather)
+        lanes = self._settle(seeds, Search(kernels.reaching_bits, "bits bigint, bitmap binary", gather))
         return lanes.groupBy(*NODE).agg((F.sum("bits") - 1).alias("ancestors"))
 
     def cycles(self) -> DataFrame:
         """The nodes that can reach themselves. Those that reach each other share a ``label``."""
         starts = self.edges.selectExpr("graph", "source AS node").distinct()
-        local = self._solve(starts, kernels.cycle_members, "label bigint")
+        local = self._solve(starts, Search(kernels.cycle_members, "label bigint"))
         wide = [members.selectExpr("*", "true AS is_wide") for members in self._cycles_across_blocks()]
         if not wide:
             return local
@@ -166,60 +188,106 @@ class Network:
             edges = lookup_join(labelled, targets, targets.columns, "left_semi").select(*self.edges.columns)
             back_edges = edges.where(leads_back)
 
-    def _settle(
-        self, seeds: DataFrame, kernel: Callable, columns: str, gather: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Solve blocks and pass their results on until nothing new arrives anywhere.
-
-        ``kernel`` gives the result ``columns``. ``gather`` makes the inbox, which is extra seeds,
-        from the edges between blocks. It gets each with its target as ``node`` and with its source's
-        result, which is null while there is none.
-        """
-        crossing = self.edges.where(self._block("source") != self._block("target"))
+    def _settle(self, seeds: DataFrame, search: Search) -> DataFrame:
+        """The results of all graphs: in one pass, through their cores, or by relaying between blocks."""
+        crossing = self._crossing()
         if crossing.isEmpty():
-            return self._solve(seeds, kernel, columns)
-
-        # Only the graphs that span blocks take part in the passes.
-        narrow = replace(self, edges=_outside(self.edges, crossing))
-        settled = narrow._solve(_outside(seeds, crossing), kernel, columns)
-        wide_seeds, wide_edges, bridges = materialize_all(
-            _within(seeds, crossing),
-            _within(self.edges, crossing),
-            crossing.withColumnRenamed("target", "node"),
+            return self._solve(seeds, search)
+
+        spanning = materialize(crossing.select("graph").distinct())
+        narrow = replace(self, edges=_outside(self.edges, spanning))
+        wide = replace(self, edges=_within(self.edges, spanning))
+        wide_seeds, contracted = materialize_all(_within(seeds, spanning), wide._contracted(search))
+        ends = contracted.selectExpr("graph", "target IS NULL AS bypassed", "explode(array(source, target))")
+        shares = ends.dropna().distinct().groupBy("graph").agg(F.expr("avg(int(bypassed)) AS share"))
+        if shares.where(F.col("share") >= LEAST_CONTRACTION).isEmpty():
+            results = wide._by_relay(wide_seeds, search)
+        else:
+            results = wide._through_core(wide_seeds, contracted, search)
+        return narrow._solve(_outside(seeds, spanning), search).unionByName(results)
+
+    def _contracted(self, search: Search) -> DataFrame:
+        """The core's edges, and a row without a target for each bypassed node.
+
+        Of the two blocks at an edge, a hash lets one bypass its end and pins the other. So bypassed
+        nodes of different blocks are never neighbours, and all blocks can work at once.
+        """
+        # Numbering afresh moves the blocks' bounds, so each level draws other winners.
+        draws = [F.struct(F.xxhash64(block), block) for block in map(self._block, ("source", "target"))]
+        ends = self._crossing().withColumn("leads", draws[0] < draws[1])
+        ends = ends.selectExpr("graph", "stack(2, source, leads, target, NOT leads) AS (node, wins)")
+        verdicts = ends.groupBy(*NODE).agg((F.bool_and("wins") & (F.count("*") <= HUB_EDGES)).alias("free"))
+        edges = self.edges.dropna(subset="target")
+        for end in ("source", "target"):
+            pinned = verdicts.where("NOT free").toDF("graph", end, f"{end}_free")
+            edges = lookup_join(edges, pinned, ["graph", end], "left").fillna({f"{end}_free": True})
+
+        is_movable, columns = F.expr("source_free OR target_free"), ["source", "target", "weight"]
+        block = self._block("if(source_free, source, target)").alias("block")
+        movable = edges.where(is_movable).select("graph", block, *columns, "source_free", "target_free")
+        schema = StructType.fromDDL("graph string, block bigint, source bigint, target bigint, weight double")
+        contract = kernels.contract_block(search.better, to_arrow_schema(schema))
+        contracted = movable.groupBy("graph", "block").applyInArrow(contract, schema)
+        return stacked([contracted, edges.where(~is_movable)]).select("graph", *columns)
+
+    def _through_core(self, seeds: DataFrame, contracted: DataFrame, search: Search) -> DataFrame:
+        """Carry the bypassed nodes' seeds into the core, settle it, and carry its results back out."""
+        bypassed = contracted.where("target IS NULL").select("graph", "source")
+        ends = self.edges.selectExpr("graph", "explode(array(source, target)) AS name").dropna()
+        kept = materialize(ends.union(seeds.select(*NODE)).subtract(bypassed))
+        core_nodes = materialize(with_rank(kept, ["graph"], ["name"], "node"))
+
+        def located(rows: DataFrame, *columns: str) -> DataFrame:
+            for column in columns:
+                numbers = core_nodes.selectExpr("graph", f"name AS {column}", f"node AS core_{column}")
+                rows = lookup_join(rows, numbers, ["graph", column], "left")
+            return rows
+
+        edges, placed, shortcuts = materialize_all(
+            located(self.edges, "source", "target"),
+            located(seeds, "node"),
+            resolve_links(contracted, core_nodes),
         )
-        wide = replace(self, edges=wide_edges)
-
-        def inbox_after(results: DataFrame) -> DataFrame:
-            sources = results.withColumnRenamed("node", "source")
-            return gather(lookup_join(bridges, sources, ["graph", "source"], "left"))
-
-        results = no_rows(seeds.sparkSession, settled.schema)
-        inbox = inbox_after(results)
-        stale = self._groups(wide_seeds)
-        for passes in count():
-            if stale.isEmpty():
-                return settled.unionByName(results)
-            if passes == PASSES_PER_BLOCK_SIZE and self.block_nodes < MAX_BLOCK_NODES:
-                size = min(self.block_nodes * BLOCK_GROWTH, MAX_BLOCK_NODES)
-                coarser = Network(materialize(_within(wide_edges, stale)), size)
-                redone = coarser._settle(_within(wide_seeds, stale), kernel, columns, gather)
-                return stacked([settled, _outside(results, stale), redone])
-            given = self._in_groups(stacked([wide_seeds, inbox]), stale, "left_semi")
-            fresh = wide._solve(given, kernel, columns, stale)
-            results = materialize(self._in_groups(results, stale, "left_anti").unionByName(fresh))
-            earlier, inbox = inbox, materialize(inbox_after(results))
+        from_fringe = edges.where("core_source IS NULL")
+        into_core = from_fringe.selectExpr("graph", "source", "core_target AS target", "weight")
+        from_core = edges.where("core_source IS NOT NULL AND core_target IS NULL")
+        out_of_core = from_core.selectExpr("graph", "core_source AS source", "target", "weight")
+        # Each part sees the edges to the other without their target, and so knows whose results are wanted.
+        inner_target = "if(core_target IS NULL, target, NULL) AS target"
+        fringe = replace(self, edges=from_fringe.selectExpr("graph", "source", inner_target, "weight"))
+        core = replace(self, edges=stacked([shortcuts, out_of_core.select("graph", "source")]))
+
+        fringe_seeds = placed.where("core_node IS NULL").select(seeds.columns)
+        own_seeds = placed.dropna(subset="core_node").withColumn("node", F.col("core_node"))
+        arrived = search.passed_on(fringe._solve(fringe_seeds, search), into_core)
+        core_seeds = materialize(stacked([own_seeds.select(seeds.columns), arrived]))
+        settled = materialize(core._settle(core_seeds, search))
+        filled = fringe._solve(stacked([fringe_seeds, search.passed_on(settled, out_of_core)]), search)
+        named = lookup_join(settled, core_nodes, NODE).withColumn("node", F.col("name"))
+        return filled.unionByName(named.drop("name"))
+
+    def _by_relay(self, seeds: DataFrame, search: Search) -> DataFrame:
+        """Solve again the blocks that received something new, storing only results that other blocks read."""
+        seeds, edges, bridges = materialize_all(seeds, self.edges, self._crossing())
+        network, exits = replace(self, edges=edges), bridges.selectExpr("graph", "source AS node").distinct()
+        sent = no_rows(seeds.sparkSession, network._solve(seeds, search).schema)
+        inbox, stale = search.passed_on(sent, bridges), self._groups(seeds)
+        while not stale.isEmpty():
+            given = self._in_groups(stacked([seeds, inbox]), stale, "left_semi")
+            fresh = lookup_join(network._solve(given, search, stale), exits, NODE, "left_semi")
+            sent = materialize(self._in_groups(sent, stale, "left_anti").unionByName(fresh))
+            earlier, inbox = inbox, materialize(search.passed_on(sent, bridges))
             stale = self._groups(inbox.subtract(earlier))
+        return network._solve(stacked([seeds, inbox]), search)
 
-    def _solve(
-        self, seeds: DataFrame, kernel: Callable, columns: str, groups: DataFrame | None = None
-    ) -> DataFrame:
-        """Run ``kernel`` on the seeds and inner edges of each block, or only of ``groups``.
+    def _solve(self, seeds: DataFrame, search: Search, groups: DataFrame | None = None) -> DataFrame:
+        """Run the search's kernel on the seeds and inner edges of each block, or only of ``groups``.
 
         Seeds with a ``lane`` are solved lane by lane, and their kernel also learns which nodes have
-        edges that leave the block.
+        edges that leave the block, or that have no target.
         """
         group = _group_columns(seeds)
-        stays_inside = self._block("target") == self._block("source")
+        stays_inside = self._block("target").eqNullSafe(self._block("source"))
         edges = self.edges.where(stays_inside)
         if "lane" in group:
             edges = stacked([edges, self.edges.where(~stays_inside).select("graph", "source").distinct()])
@@ -229,15 +297,18 @@ class Network:
             edges = edges.join(groups, ["graph", "block"])
 
         keys = ", ".join(f"{name} bigint" for name in (*group[1:], "node"))
-        schema = StructType.fromDDL(f"graph string, {keys}, {columns}")
+        schema = StructType.fromDDL(f"graph string, {keys}, {search.columns}")
         values = [name for name in seeds.columns if name not in group]
         seeds = seeds.withColumn("block", self._block("node")).select(*group, *values)
         edges = edges.select(*group, "source", "target", "weight")
         # Fresh column identities keep the cogroup unambiguous when both sides share an origin.
         blocks = seeds.groupBy(*group).cogroup(edges.toDF(*edges.columns).groupBy(*group))
-        run = kernels.over_arrow(kernel, to_arrow_schema(schema))
+        run = kernels.over_arrow(search.kernel, to_arrow_schema(schema))
         return blocks.applyInArrow(run, schema).drop("block")
 
+    def _crossing(self) -> DataFrame:
+        return self.edges.where(self._block("source") != self._block("target"))
+
     def _groups(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("block", self._block("node")).select(*_group_columns(rows)).distinct()
 

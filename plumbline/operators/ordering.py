@@ -1,8 +1,8 @@
 """Running values and row numbers over groups that are too large for one task.
 
 Sheet order carries meaning, but a window over a whole project would sort a programme's rows in a
-single task. So each group is cut into blocks of consecutive rows. Windows run within blocks, and
-a second window, over one summary row per block, supplies what the earlier blocks contribute.
+single task. So a range shuffle cuts each group into blocks of consecutive rows. Windows run within
+blocks, and a second window, over one summary row per block, supplies what earlier blocks contribute.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from plumbline.functions.numbers import or_zero
 from plumbline.runtime import block_rows, materialize
 
+BLOCK = "_block"
+
 
 @dataclass(frozen=True)
 class Running:
@@ -42,9 +44,15 @@ def running_min(value: Column, own_row: bool = True) -> Running:
     return Running(value, F.min, F.least, own_row)
 
 
-def row_block(rows: DataFrame, position: str = "row_no") -> Column:
-    """The block that the whole-number column ``position`` falls in."""
-    return F.expr(f"`{position}` div {block_rows(rows.sparkSession)}")
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_no",)) -> DataFrame:
+    """Add ``BLOCK``, which rises with ``order`` and never holds more than ``block_rows`` rows of a group.
+
+    Rows are counted off along a range shuffle, so gaps in their numbers do not matter. Its bounds come from
+    a sample, so the result is written once; otherwise a retried task could cut the blocks differently.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    block = F.expr(f"monotonically_increasing_id() div {block_rows(rows.sparkSession)}")
+    return materialize(ranged.withColumn(BLOCK, block))
 
 
 def with_running(
@@ -55,31 +63,19 @@ def with_running(
     backwards: bool = False,
     **columns: Running,
 ) -> DataFrame:
-    """Add the running ``columns`` within each group of ``keys``.
+    """Add the running ``columns`` within each group of ``keys``, which may not hold nulls.
 
-    ``order`` must identify a row within its group and end in a whole-number position, which the
-    blocks are cut by. Neither ``keys`` nor ``order`` may hold nulls.
+    ``order`` must identify a row within its group; nulls come first. Without ``keys`` all rows form one
+    group. For several scans in the same order, pass rows that are ``in_blocks`` already.
     """
-    blocked = rows.withColumn("_block", row_block(rows, order[-1]))
-    return _scan(blocked, keys, [*order[:-1], "_block"], order[-1:], columns, backwards)
-
-
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
-) -> DataFrame:
-    """Number each group's rows from 1 in source order, which is as in ``with_running``."""
-    return with_running(rows, keys, order, **{name: running_count(F.lit(True))})
+    if BLOCK in rows.columns:
+        return _scan(rows, keys, order, columns, backwards)
+    return _scan(in_blocks(rows, keys, order), keys, order, columns, backwards).drop(BLOCK)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1 by any sortable columns, nulls first.
-
-    Without ``keys`` all rows form one group. The blocks are the partitions of a range shuffle.
-    Their bounds come from a sample, so the shuffled rows are written once before they are counted;
-    otherwise a retried task could cut them differently.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    return _scan(materialize(ranged), keys, ["_block"], order, {name: running_count(F.lit(True))})
+    """Number each group's rows from 1, with ``keys`` and ``order`` as in ``with_running``."""
+    return with_running(rows, keys, order, **{name: running_count(F.lit(True))})
 
 
 def head_and_tail(
@@ -103,33 +99,28 @@ def head_and_tail(
 
 
 def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    block: Sequence[str],
-    order: Sequence[str],
-    columns: dict[str, Running],
-    backwards: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running], backwards: bool
 ) -> DataFrame:
     direction = F.desc if backwards else F.asc
     carried = {name: f"_before_{name}" for name in columns}
     rows = rows.withColumns({name: running.value for name, running in columns.items()})
 
-    summaries = rows.groupBy(*keys, *block).agg(
+    summaries = rows.groupBy(*keys, BLOCK).agg(
         *(running.aggregate(name).alias(name) for name, running in columns.items())
     )
-    blocks = Window.partitionBy(*keys).orderBy(*map(direction, block))
+    blocks = Window.partitionBy(*keys).orderBy(direction(BLOCK))
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
     before = [
         running.aggregate(name).over(earlier).alias(carried[name])
         for name, running in columns.items()
     ]
     # Groups that fit one block carry nothing over, which keeps this side of the join small.
-    carry = summaries.select(*keys, *block, *before).dropna("all", subset=list(carried.values()))
+    carry = summaries.select(*keys, BLOCK, *before).dropna("all", subset=list(carried.values()))
 
-    within = Window.partitionBy(*keys, *block).orderBy(*map(direction, order))
+    within = Window.partitionBy(*keys, BLOCK).orderBy(*map(direction, order))
     results = {}
     for name, running in columns.items():
         so_far = within.rowsBetween(Window.unboundedPreceding, 0 if running.own_row else -1)
         results[name] = running.merge(F.col(carried[name]), running.aggregate(name).over(so_far))
-    joined = rows.join(carry, [*keys, *block], "left")
-    return joined.withColumns(results).drop("_block", *carried.values())
+    joined = rows.join(carry, [*keys, BLOCK], "left")
+    return joined.withColumns(results).drop(*carried.values())

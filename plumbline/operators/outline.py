@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.functions.dates import schedule_date
 from plumbline.operators import kernels
-from plumbline.operators.ordering import row_block
+from plumbline.operators.ordering import BLOCK, in_blocks
 from plumbline.runtime import materialize
 
 # Tasks carry this code with them, so executors need not have the package installed.
@@ -27,7 +27,7 @@ def outline_tree(rows: DataFrame) -> DataFrame:
     its end concern other blocks, so nesting those few again tells what each block inherits.
     """
     extra = [name for name in rows.columns if name not in ("project", "row_no", "outline_level")]
-    blocked = rows.where("outline_level IS NOT NULL").withColumn("block", row_block(rows))
+    blocked = in_blocks(rows.dropna(subset="outline_level"), ["project"]).withColumnRenamed(BLOCK, "block")
     local = materialize(_nested(blocked, ["project", "block"], extra))
 
     spanning = local.where("is_first").groupBy("project").count().where("count > 1")

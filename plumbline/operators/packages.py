@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plumbline.config import DISCIPLINE_CODES, MATCHING_RULES, MatchingRules, PackageRule
 from plumbline.functions.aggregates import counts, ordered_list
 from plumbline.functions.text import contains_any, decoded, first_case, segment, trimmed
-from plumbline.operators.ordering import running_count, running_max, with_running
+from plumbline.operators.ordering import BLOCK, in_blocks, running_count, running_max, with_running
 from plumbline.operators.relational import lookup_join
 
 DISCIPLINE_LEVEL = 2
@@ -71,9 +71,9 @@ def assignment_runs(assignments: DataFrame) -> DataFrame:
     Each assignment without a task name is a run of its own.
     """
     above = running_max(F.struct("row_no", "task_name"), own_row=False)
-    paired = with_running(assignments, ["project"], above=above)
+    paired = with_running(in_blocks(assignments, ["project"]), ["project"], above=above)
     opens_run = F.expr("coalesce(task_name != above.task_name, true)")
-    return with_running(paired, ["project"], run_no=running_count(opens_run)).drop("above")
+    return with_running(paired, ["project"], run_no=running_count(opens_run)).drop("above", BLOCK)
 
 
 def package_resources(packages: DataFrame, assignments: DataFrame) -> DataFrame:

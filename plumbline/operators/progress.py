@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import counts
-from plumbline.functions.numbers import ratio
+from plumbline.functions.numbers import or_zero, ratio
 from plumbline.operators.sprints import is_sprint_work, sprint_of
 from plumbline.vocabulary import ADDED_TAG, CURRENT_SPRINT, NEXT_SPRINT, STAGES
 
@@ -22,6 +22,8 @@ STAGE_FLAGS = {
     for state, condition in (("total", "true"), ("done", "is_done"), ("late", "is_late"))
     if state != "total" or stage in ("issue", "approval")
 }
+# What the discipline summary reads of a typed task.
+SUMMARY_INPUTS = ("discipline", "stage", "is_done", "is_late")
 _IS_COMPLETE = "progress = 1"
 
 
@@ -128,10 +130,24 @@ def overdue_tasks(compared: DataFrame, ref_date: date | Column) -> DataFrame:
     )
 
 
-def comparison_outcomes(
-    snapshots: DataFrame, baseline: DataFrame, tagged: DataFrame, ref_date: date | Column
+def comparable_projects(
+    snapshots: DataFrame, baseline: DataFrame, asked: DataFrame | None = None
 ) -> DataFrame:
-    """One line per project of either schedule table: what is missing, or its report's counts.
+    """The ``outcome`` of each project in either frame, or in ``asked``: what it lacks, or 'compared'."""
+    planned = baseline.selectExpr("project", "true AS has_baseline").distinct()
+    tracked = snapshots.selectExpr("project", "true AS has_snapshot").distinct()
+    known = planned.join(tracked, "project", "full")
+    outcome = (
+        F.when(F.isnull("has_baseline"), "no_baseline")
+        .when(F.isnull("has_snapshot"), "no_snapshot")
+        .otherwise("compared")
+    )
+    listed = known if asked is None else asked.join(known, "project", "left")
+    return listed.select("project", outcome.alias("outcome"))
+
+
+def comparison_outcomes(standing: DataFrame, tagged: DataFrame, ref_date: date | Column) -> DataFrame:
+    """Add its report's counts to each project of ``standing`` whose ``outcome`` is 'compared'.
 
     ``tagged`` holds the typed compared rows with their ``change_tag``.
     """
@@ -153,18 +169,9 @@ def comparison_outcomes(
     adherence = ratio(F.expr("count_if(is_due AND is_done)"), F.count_if("is_due"))
     figures = (
         tagged.withColumns(states)
-        .groupBy("project", "snapshot_date")
+        .groupBy("project")
         .agg(*counts(**conditions), adherence.alias("adherence"))
     )
-    planned = baseline.selectExpr("project", "true AS has_baseline").distinct()
-    tracked = snapshots.selectExpr("project", "true AS has_snapshot").distinct()
-    outcome = (
-        F.when(F.isnull("has_baseline"), "no_baseline")
-        .when(F.isnull("has_snapshot"), "no_snapshot")
-        .otherwise("compared")
-    )
-    return (
-        planned.join(tracked, "project", "full")
-        .join(figures, "project", "left")
-        .select("project", outcome.alias("outcome"), "snapshot_date", *conditions, "adherence")
-    )
+    is_compared = F.col("outcome") == "compared"
+    filled = {name: F.when(is_compared, or_zero(name)) for name in [*conditions, "adherence"]}
+    return standing.join(figures, "project", "left").withColumns(filled)

@@ -13,7 +13,7 @@ from plumbline.functions.aggregates import counts, ordered_list
 from plumbline.functions.dates import schedule_date
 from plumbline.functions.text import or_empty
 from plumbline.operators.dependencies import predecessor_links
-from plumbline.operators.ordering import running_min, with_running
+from plumbline.operators.ordering import in_blocks, running_min, with_running
 from plumbline.operators.relational import first_rows, lookup_join
 from plumbline.vocabulary import (
     BROKEN_LINK_KIND,
@@ -38,7 +38,7 @@ def locate_issue_tasks(
     """
     task = F.struct("row_no", "outline_level", "task_id", "task_name", "start_text", "finish_text")
     ahead = with_running(
-        master,
+        in_blocks(master.drop("duration_text", "predecessors"), ["project"]),
         ["project"],
         backwards=True,
         issue=running_min(F.when(F.col("task_name").contains(word), task), own_row=False),
@@ -178,14 +178,12 @@ def task_updates(mapped: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def updated_master(master: DataFrame, mapped: DataFrame, links: DataFrame) -> DataFrame:
-    """Every master row, with the supplier's values on the mapped ones. A null keeps the old value."""
-    lists = translated_lists(mapped, links).withColumnRenamed("predecessors", "new_predecessors")
-    changed = master.join(
-        task_updates(mapped, links).drop("task_id"), ["project", "row_no"], "left"
-    )
-    # The long lists are attached last, so that no shuffle carries a copy per document.
-    return lookup_join(changed, lists, PACKAGE, "left").selectExpr(
+def changed_master(master: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every master row with its ``task_updates``, but for the links. A null keeps the old value.
+
+    Rows stay narrow: ``package_row`` names the link list that ``with_link_lists`` will put in.
+    """
+    return master.join(updates.drop("task_id"), ["project", "row_no"], "left").selectExpr(
         "project",
         "row_no",
         "task_id",
@@ -194,11 +192,19 @@ def updated_master(master: DataFrame, mapped: DataFrame, links: DataFrame) -> Da
         "coalesce(new_duration, duration_text) AS duration_text",
         "coalesce(new_start, start_text) AS start_text",
         "coalesce(new_finish, finish_text) AS finish_text",
-        "coalesce(new_predecessors, predecessors) AS predecessors",
+        "predecessors",
         "package_id",
+        "package_row",
     )
 
 
+def with_link_lists(changed: DataFrame, lists: DataFrame) -> DataFrame:
+    """``changed_master`` with the ``translated_lists``. Each document gets a copy, so do this last."""
+    joined = lookup_join(changed, lists.selectExpr(*PACKAGE, "predecessors AS translated"), PACKAGE, "left")
+    links = F.coalesce("translated", "predecessors")
+    return joined.withColumn("predecessors", links).drop("translated", "package_row")
+
+
 def inconsistency_report(traced: DataFrame, links: DataFrame) -> DataFrame:
     """Documents without a package, and per mapping the links that lead to no master task."""
     orphans = traced.where("package_row IS NULL").select(

@@ -11,7 +11,7 @@ from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.functions.dates import schedule_date
 from plumbline.functions.numbers import progress
 from plumbline.functions.text import decoded, trimmed
-from plumbline.operators.ordering import head_and_tail, with_position
+from plumbline.operators.ordering import head_and_tail, with_rank
 from plumbline.operators.relational import lookup_join
 from plumbline.runtime import materialize
 from plumbline.vocabulary import ADDED_TAG, LATE_STATUS, REMOVED_TAG
@@ -27,6 +27,7 @@ DATE_TEXTS = {
 }
 # The order of a project's compared rows: the current ones, then the removed ones.
 COMPARED_ORDER = ("is_removed", "row_no")
+HEAD_TAIL_COLUMNS = ("doc_name", "task_key", "status", "pct_text", "discipline")
 
 
 def typed_tasks(tasks: DataFrame, rules: ScheduleRules = SCHEDULE_RULES) -> DataFrame:
@@ -66,7 +67,9 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
 def current_rows(snapshots: DataFrame, projects: DataFrame | None = None) -> DataFrame:
     """The rows of each project's newest snapshot, or of the snapshots that ``projects`` names."""
     newest = materialize(newest_snapshots(snapshots)) if projects is None else projects
-    return lookup_join(snapshots, newest, ["project", "snapshot_date"], "left_semi")
+    # With plain equality and a filter on this side, Spark skips a partitioned table's older snapshots.
+    wanted = newest.where("snapshot_date <= DATE '9999-12-31'")
+    return snapshots.join(wanted, ["project", "snapshot_date"], "left_semi")
 
 
 def compared_projects(snapshots: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -92,7 +95,13 @@ def compared_rows(
     ``compared_projects``, or to compare other snapshots than the newest.
     """
     projects = compared_projects(snapshots, baseline) if projects is None else projects
-    current = current_rows(snapshots, projects)
+    return with_removed(current_rows(snapshots, projects), baseline, projects, rules)
+
+
+def with_removed(
+    current: DataFrame, baseline: DataFrame, projects: DataFrame, rules: ScheduleRules = SCHEDULE_RULES
+) -> DataFrame:
+    """``compared_rows`` from the ``current`` rows of ``projects``."""
     kept = current.withColumn("is_removed", F.lit(False))
     if not rules.count_removed:
         return kept
@@ -107,7 +116,8 @@ def schedule_diff(
 
     The tag says removed, or added when the baseline lacks the name, and is otherwise empty.
     """
-    numbered = with_position(compared, ["project"], COMPARED_ORDER, "line_no")
+    row = ["project", *COMPARED_ORDER]
+    numbered = compared.join(with_rank(compared.select(*row), ["project"], COMPARED_ORDER, "line_no"), row)
     tag = F.when(F.col("is_removed"), REMOVED_TAG).when(F.isnull("_present"), ADDED_TAG)
     marked = _with_presence(numbered, baseline, rules.compare_by)
     return marked.withColumn("change_tag", tag.otherwise("")).drop("_present")
@@ -115,7 +125,7 @@ def schedule_diff(
 
 def schedule_head_tail(compared: DataFrame, size: int = 5) -> DataFrame:
     """The first and last ``size`` typed compared rows of each project, with '-' for nulls."""
-    shown = ["doc_name", "task_key", "status", "pct_text", "discipline"]
+    shown = list(HEAD_TAIL_COLUMNS)
     rows = compared.select("project", *COMPARED_ORDER, *shown)
     ends = head_and_tail(rows, ["project"], COMPARED_ORDER, size).fillna("-", shown)
     return ends.select("project", "list_name", "line_no", *shown).withColumnRenamed(

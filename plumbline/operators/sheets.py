@@ -38,6 +38,11 @@ def as_whole_number() -> Column:
     return truncated(as_number())
 
 
+def as_identifier() -> Column:
+    """As ``as_whole_number``, but exact for plain digits beyond the precision of a double."""
+    return F.coalesce(F.col("cell_value").try_cast("bigint"), as_whole_number())
+
+
 def as_number_cell() -> Column:
     """The value of a number cell. Text that looks like a number does not count."""
     return F.expr("if(cell_type = 'number', try_cast(cell_value AS double), NULL)")
@@ -105,18 +110,25 @@ def header_rows(cells: DataFrame) -> DataFrame:
     return materialize(widths.groupBy(*SHEET).agg(widest))
 
 
+def top_rows(cells: DataFrame) -> DataFrame:
+    """Each sheet's ``header_row``, for sheets that have nothing above their header."""
+    return cells.groupBy(*SHEET).agg(F.min("row_no").alias("header_row"))
+
+
 def sheet_layouts(
     cells: DataFrame,
     fields: Mapping[str, Field],
-    header_row: int | Column | None = 0,
+    header_row: int | Column | DataFrame | None = 0,
     trim: bool = False,
 ) -> DataFrame:
     """Per sheet, its ``header_row`` and the leftmost column of each field as ``<field>_column``.
 
-    A ``header_row`` of None is detected. With ``trim``, headers are trimmed before comparing.
+    A ``header_row`` of None is detected, and a frame gives each sheet's own. With ``trim``, headers are
+    trimmed before comparing.
     """
-    if header_row is None:
-        located = lookup_join(cells, header_rows(cells), SHEET)
+    header_row = header_rows(cells) if header_row is None else header_row
+    if isinstance(header_row, DataFrame):
+        located = lookup_join(cells, header_row, SHEET)
     else:
         located = cells.withColumn("header_row", F.lit(header_row).cast("bigint"))
     text = trimmed("cell_value") if trim else as_text()

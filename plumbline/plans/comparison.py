@@ -1,7 +1,8 @@
-"""The weekly comparison of every project's newest schedule with its baseline."""
+"""The weekly comparison of projects' newest schedules with their baselines."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -11,11 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.config import SCHEDULE_RULES, ScheduleRules
-from plumbline.operators import curves, finance, progress, schedule, sprints
+from plumbline.operators import catalog, curves, finance, progress, schedule, sprints
+from plumbline.operators.relational import lookup_join
+from plumbline.plans.ingestion import read_schedules
 from plumbline.runtime import concurrently, drops_intermediates, materialize
 from plumbline.sources.folders import Folder
 from plumbline.sources.inputs import read_input
-from plumbline.sources.store import write_by_project
+from plumbline.sources.share import open_share
+from plumbline.sources.store import Projects, of_projects, project_frame, write_by_project
+
+# One reference date for all projects, or a frame that gives each ``project`` its own ``ref_date``.
+RefDates = date | DataFrame
+# The reference dates of some projects: by code, or as such a frame.
+ProjectDates = Mapping[str, date] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -28,15 +37,41 @@ class Schedules:
     rules: ScheduleRules = SCHEDULE_RULES
 
     @classmethod
-    def read(cls, spark: SparkSession, input_folder: str, rules: ScheduleRules = SCHEDULE_RULES) -> Schedules:
-        """The schedules of an input folder."""
-        snapshots = read_input(spark, input_folder, "schedule_tasks")
-        baseline = read_input(spark, input_folder, "baseline_tasks")
+    def read(
+        cls,
+        spark: SparkSession,
+        input_folder: str,
+        rules: ScheduleRules = SCHEDULE_RULES,
+        projects: Projects | None = None,
+        snapshots_until: date | None = None,
+    ) -> Schedules:
+        """The schedules of an input folder; if so asked, only of ``projects`` and as they stood on a day."""
+        snapshots = read_input(spark, input_folder, "schedule_tasks", projects)
+        if snapshots_until is not None:
+            snapshots = snapshots.where(F.col("snapshot_date") <= snapshots_until)
+        baseline = read_input(spark, input_folder, "baseline_tasks", projects)
         return cls(snapshots, baseline, schedule.compared_projects(snapshots, baseline), rules)
 
     def compared(self) -> DataFrame:
-        """The projects' typed compared rows."""
+        """The projects' typed compared rows, for a single consumer."""
         rows = schedule.compared_rows(self.snapshots, self.baseline, self.rules, self.projects)
+        return self._typed(rows)
+
+    def compared_once(self, *columns: str) -> DataFrame:
+        """``compared`` for several consumers: the current rows' ``columns``, or all, are read once."""
+        kept = list(dict.fromkeys(["project", "row_no", *self.rules.compare_by, *columns]))
+        current = self._typed(schedule.current_rows(self.snapshots, self.projects))
+        baseline = self._typed(self.baseline)
+        if columns:
+            current, baseline = current.select("snapshot_date", *kept), baseline.select(*kept)
+        return schedule.with_removed(materialize(current), baseline, self.projects, self.rules)
+
+    def standing(self, asked: Projects | None = None) -> DataFrame:
+        """The ``outcome`` of each project in either table, or of each that was ``asked`` for."""
+        listed = None if asked is None else project_frame(self.baseline.sparkSession, asked)
+        return progress.comparable_projects(self.snapshots, self.baseline, listed)
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         return schedule.typed_tasks(rows, self.rules).drop(*schedule.DATE_TEXTS.values())
 
 
@@ -48,25 +83,36 @@ class Report:
     outcomes: DataFrame
 
 
-def report_tables(compared: DataFrame, ref_date: date) -> dict[str, DataFrame]:
+def reference_dates(
+    projects: DataFrame, ref_date: date | None, project_dates: ProjectDates | None, default: str
+) -> RefDates:
+    """Each project's own date if it is given one, else ``ref_date``, else its column ``default``."""
+    if ref_date is not None and project_dates is None:
+        return ref_date
+    if not isinstance(project_dates, DataFrame):
+        pairs = [F.lit(part) for pair in (project_dates or {}).items() for part in pair]
+        entries = F.explode(F.create_map(*pairs).cast("map<string, date>"))
+        project_dates = projects.sparkSession.range(1).select(entries.alias("project", "ref_date"))
+    dated = projects.join(project_dates.select("project", "ref_date"), "project", "left")
+    return dated.select("project", F.coalesce("ref_date", F.lit(ref_date), default).alias("ref_date"))
+
+
+def report_tables(compared: DataFrame, ref_dates: RefDates) -> dict[str, DataFrame]:
     """The rows for the warehouse's four report tables, straight from typed compared rows."""
+    rows, ref_date = _dated(compared, ref_dates), F.col("ref_date")
     return {
-        "kpis": progress.schedule_kpis(compared, ref_date).withColumn("ref_date", F.lit(ref_date)),
+        "kpis": _dated(progress.schedule_kpis(rows, ref_date), ref_dates),
         "discipline_summary": progress.discipline_summary(compared),
-        "curve": curves.s_curve(compared, ref_date),
-        "sprint_tasks": sprints.document_tasks(sprints.sprint_lists(compared, ref_date)),
+        "curve": curves.s_curve(rows, ref_date),
+        "sprint_tasks": sprints.document_tasks(sprints.sprint_lists(rows, ref_date)),
     }
 
 
-def progress_tables(
-    spark: SparkSession, input_folder: str, ref_date: date, rules: ScheduleRules = SCHEDULE_RULES
-) -> dict[str, DataFrame]:
-    """An input folder's ``report_tables`` and ``financial_progress``, all from one comparison."""
-    schedules = Schedules.read(spark, input_folder, rules)
-    register = read_input(spark, input_folder, "doc_register")
+def progress_tables(schedules: Schedules, register: DataFrame, ref_dates: RefDates) -> dict[str, DataFrame]:
+    """The ``report_tables`` and ``financial_progress``, all from one comparison."""
     compared = materialize(schedules.compared().drop("actual_finish"))
     earned = finance.financial_progress(schedules.projects, compared, register)
-    return {**report_tables(compared, ref_date), "financial_progress": earned}
+    return {**report_tables(compared, ref_dates), "financial_progress": earned}
 
 
 @drops_intermediates()
@@ -77,27 +123,76 @@ def compare_schedules(
     ref_date: date,
     run_date: date,
     schedule_rules: ScheduleRules = SCHEDULE_RULES,
+    projects: Projects | None = None,
+    project_dates: ProjectDates | None = None,
+) -> Report:
+    """Compare projects and publish the progress report under the run date's first free revision.
+
+    The report covers ``projects``, by default all, as of ``ref_date`` or their own ``project_dates``. It is a
+    folder with one Parquet dataset per part, and appears whole or not at all. Projects that lack a baseline
+    or a snapshot are named in ``outcomes`` and stop nothing.
+    """
+    schedules = Schedules.read(spark, input_folder, schedule_rules, projects)
+    ref_dates = reference_dates(schedules.projects, ref_date, project_dates, "snapshot_date")
+    return _publish(schedules, schedules.standing(projects), ref_dates, output_folder, run_date)
+
+
+@drops_intermediates()
+def compare_share(
+    spark: SparkSession,
+    share_root: str,
+    output_folder: str,
+    run_date: date,
+    ref_date: date | None = None,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
+    projects: Projects | None = None,
+    project_dates: ProjectDates | None = None,
 ) -> Report:
-    """Compare all projects and publish the progress report under the run date's first free revision.
+    """Publish the progress report straight from the share's workbooks, as an unattended run.
 
-    The report is a folder with one Parquet dataset per part, and appears whole or not at all.
-    Projects that lack a baseline or a snapshot are named in ``outcomes`` and stop nothing.
+    Only each project's baseline and newest export are opened. Unless a reference date is given, a project's
+    is the day before its export was saved. A project with a missing or bad file is named in ``outcomes``
+    with the reason; no older file stands in, and the other projects go on.
     """
-    schedules = Schedules.read(spark, input_folder, schedule_rules)
+    share = open_share(spark, share_root)
+    files = of_projects(catalog.discover_workbooks(share), projects)
+    chosen = materialize(files.where("is_selected AND role IN ('baseline', 'snapshot')"))
+    baseline, snapshots, problems = read_schedules(share, chosen)
+
+    exports = chosen.where("role = 'snapshot'").withColumnRenamed("file_date", "snapshot_date")
+    asked = None if projects is None else project_frame(spark, projects)
+    standing = progress.comparable_projects(exports, chosen.where("role = 'baseline'"), asked)
+    complaints = F.sort_array(F.collect_list(F.concat_ws(": ", "file_path", "reason")))
+    reasons = problems.groupBy("project").agg(F.array_join(complaints, "; ").alias("reason"))
+    outcome = F.expr("if(outcome = 'compared' AND reason IS NOT NULL, 'bad_file', outcome)")
+    standing = materialize(standing.join(reasons, "project", "left").withColumn("outcome", outcome))
+
+    sound = exports.join(standing.where("outcome = 'compared'"), "project", "left_semi")
+    schedules = Schedules(snapshots, baseline, sound.select("project", "snapshot_date"), schedule_rules)
+    ref_dates = reference_dates(sound, ref_date, project_dates, "suggested_ref_date")
+    return _publish(schedules, standing, ref_dates, output_folder, run_date)
+
+
+def _publish(
+    schedules: Schedules, standing: DataFrame, ref_dates: RefDates, output_folder: str, run_date: date
+) -> Report:
+    spark, ref_date = standing.sparkSession, F.col("ref_date")
 
     def write(draft: str) -> StructType:
-        diff = schedule.schedule_diff(schedules.compared(), schedules.baseline, schedule_rules)
+        diff = schedule.schedule_diff(schedules.compared_once(), schedules.baseline, schedules.rules)
+        diff = _dated(diff, ref_dates)
         write_by_project(progress.stage_flags(diff, ref_date), f"{draft}/base")
         # The other parts are drawn from the written base, so the schedules are compared only once.
         rows = spark.read.schema(diff.schema).parquet(f"{draft}/base")
+        listed = standing.join(_dated(schedules.projects, ref_dates), "project", "left")
         parts = {
-            "kpis": progress.schedule_kpis(rows, ref_date),
+            "kpis": _dated(progress.schedule_kpis(rows, ref_date), ref_dates),
             "discipline_summary": progress.discipline_summary(rows),
             "curve": curves.s_curve(rows, ref_date),
             "completed": progress.completed_tasks(rows),
             "overdue": progress.overdue_tasks(rows, ref_date),
             "sprint_lists": sprints.sprint_lists(rows, ref_date),
-            "outcomes": progress.comparison_outcomes(schedules.snapshots, schedules.baseline, rows, ref_date),
+            "outcomes": progress.comparison_outcomes(listed, rows, ref_date),
         }
         writes = (partial(write_by_project, part, f"{draft}/{name}") for name, part in parts.items())
         concurrently(spark, writes)
@@ -105,3 +200,9 @@ def compare_schedules(
 
     folder, schema = Folder(spark, output_folder).publish_revision(run_date.isoformat(), write)
     return Report(folder, spark.read.schema(schema).parquet(f"{folder}/outcomes").select(*schema.names))
+
+
+def _dated(rows: DataFrame, ref_dates: RefDates) -> DataFrame:
+    if isinstance(ref_dates, DataFrame):
+        return lookup_join(rows, ref_dates, ["project"])
+    return rows.withColumn("ref_date", F.lit(ref_dates))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.operators import actions, curves, dashboard, panels, progress, resources, sprints, timeline
-from plumbline.operators.documents import PAGE_ITEMS, Section, nested_documents
-from plumbline.operators.relational import lookup_join
+from plumbline.operators.documents import DOCUMENT_KEY, Section, nested_documents
 from plumbline.operators.sheets import book_cells
-from plumbline.plans.comparison import Schedules, progress_tables
+from plumbline.plans.comparison import ProjectDates, Schedules, progress_tables, reference_dates
 from plumbline.runtime import concurrently, drops_intermediates, materialize, materialize_all
 from plumbline.sources.inputs import read_input, read_optional_input
-from plumbline.sources.store import Marks, Projects, TableStore
+from plumbline.sources.store import Load, Marks, Projects, TableStore, of_projects
 from plumbline.sources.warehouse import TABLES, Warehouse
 from plumbline.vocabulary import PORTFOLIO, UNASSIGNED_PROJECT
 
@@ -28,6 +27,7 @@ PROJECT_SECTIONS = {
     "cards": (),
     "funnels": (),
     "curve_series": (),
+    "discipline_series": (),
     "resource_axes": (),
     "disciplines": ("discipline",),
     "worklists": ("sprint", "stage", "item_no"),
@@ -85,28 +85,23 @@ def all_members(projects: DataFrame, activities: DataFrame) -> DataFrame:
     return projects.select("project").union(timeline.timeline_projects(activities))
 
 
-def json_documents(projects: DataFrame, datasets: Tables, page_items: int = PAGE_ITEMS) -> DataFrame:
+def json_documents(projects: DataFrame, datasets: Tables) -> DataFrame:
     """The JSON of each of the ``projects``' dashboards and of the portfolio's, told apart by ``scope``.
 
     A project's document holds its own part of the timeline. The menu and the whole timeline stand
     once in the portfolio's, since a copy per project would grow with the square of the portfolio.
     """
-
-    def of_projects(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, projects.select("project"), ["project"], "left_semi")
-
-    def of_portfolio(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("project", "member").withColumn("project", F.lit(PORTFOLIO))
-
-    def documents(scope: str, orders: Mapping[str, tuple], owned: Callable) -> DataFrame:
-        sections = {name: Section(owned(datasets[name]), order) for name, order in orders.items()}
-        return nested_documents(sections, page_items).select(F.lit(scope).alias("scope"), "*")
-
+    spark, owner = projects.sparkSession, F.lit(PORTFOLIO).alias("project")
+    own = {name: Section(datasets[name], order) for name, order in PROJECT_SECTIONS.items()}
+    shared = {
+        name: Section(datasets[name].withColumnRenamed("project", "member").select(owner, "*"), order)
+        for name, order in PORTFOLIO_SECTIONS.items()
+    }
     project, portfolio = concurrently(
-        projects.sparkSession,
+        spark,
         [
-            lambda: documents("project", PROJECT_SECTIONS, of_projects),
-            lambda: documents("portfolio", PORTFOLIO_SECTIONS, of_portfolio),
+            lambda: nested_documents("project", projects, own),
+            lambda: nested_documents("portfolio", spark.range(1).select(owner), shared),
         ],
     )
     return project.union(portfolio)
@@ -130,15 +125,8 @@ def warehouse_dashboards(
 
     Reports do not state financial progress, so it is 0 in a warehouse that only they have filled.
     """
-    warehouse = Warehouse(spark, warehouse_folder)
-    tables = {name: warehouse.read(name) for name in TABLES}
-    if "financial_progress" in warehouse.tables():
-        tables["financial_progress"] = warehouse.read("financial_progress")
-    else:
-        tables["financial_progress"] = tables["kpis"].selectExpr("project", "0D AS financial_pct")
-    if members is None:
-        assigned = tables["integrated_schedule"].where(F.col("project") != UNASSIGNED_PROJECT)
-        members = all_members(tables["kpis"], assigned)
+    tables = _stored_tables(Warehouse(spark, warehouse_folder).pinned())
+    members = _stored_members(tables) if members is None else members
     datasets = {**project_datasets(tables, schedule_rules), **portfolio_datasets(tables, members)}
     if with_documents:
         datasets["documents"] = json_documents(tables["kpis"], datasets)
@@ -147,6 +135,24 @@ def warehouse_dashboards(
     return output
 
 
+@drops_intermediates()
+def republish_projects(
+    warehouse: Warehouse, projects: DataFrame, members: Projects | None, rules: ScheduleRules
+) -> None:
+    """Replace only the published datasets of ``projects``, and bring the portfolio's up to date."""
+    warehouse, output = warehouse.pinned(), published_dashboards(warehouse.spark, warehouse.root).pinned()
+    whole, own = _stored_tables(warehouse), _stored_tables(warehouse, projects)
+    datasets = project_datasets({**own, "integrated_schedule": whole["integrated_schedule"]}, rules)
+    shared = portfolio_datasets(whole, _stored_members(whole) if members is None else members)
+    shared["timeline"] = datasets.pop("timeline")
+    loads = {name: Load.replacing(projects, rows) for name, rows in datasets.items()}
+    if "documents" in output.tables():
+        documents = materialize(json_documents(own["kpis"], {**datasets, **shared}))
+        keys = documents.select(*DOCUMENT_KEY).unionByName(projects.withColumn("scope", F.lit("project")))
+        loads["documents"] = Load.replacing(keys.distinct(), documents)
+    output.commit({**loads, **{name: Load.whole(rows) for name, rows in shared.items()}})
+
+
 @drops_intermediates()
 def project_dashboard(
     spark: SparkSession,
@@ -154,9 +160,14 @@ def project_dashboard(
     output_folder: str,
     ref_date: date,
     schedule_rules: ScheduleRules = SCHEDULE_RULES,
+    projects: Projects | None = None,
+    project_dates: ProjectDates | None = None,
 ) -> TableStore:
-    """Publish every dataset of the project dashboard, all together, straight from the inputs."""
-    tables = _computed_tables(spark, input_folder, ref_date, schedule_rules)
+    """Publish every dataset of the project dashboard, all together, straight from the inputs.
+
+    It covers ``projects``, by default all, as of ``ref_date`` or their own ``project_dates``.
+    """
+    tables = _computed_tables(spark, input_folder, ref_date, schedule_rules, projects, project_dates)
     output = TableStore(spark, output_folder)
     output.replace(project_datasets(tables, schedule_rules))
     return output
@@ -175,7 +186,7 @@ def portfolio_dashboard(
     schedules = Schedules.read(spark, input_folder, schedule_rules)
     activities = read_input(spark, input_folder, "integrated_activities")
     members = all_members(schedules.projects, activities) if members is None else members
-    compared = schedules.compared()
+    compared = schedules.compared_once(*progress.SUMMARY_INPUTS, *curves.CURVE_INPUTS)
     tables = {
         "kpis": schedules.projects,
         "discipline_summary": progress.discipline_summary(compared),
@@ -193,7 +204,6 @@ def dashboard_documents(
     input_folder: str,
     output_folder: str,
     ref_date: date,
-    page_items: int = PAGE_ITEMS,
     schedule_rules: ScheduleRules = SCHEDULE_RULES,
 ) -> TableStore:
     """Publish ``documents``: the JSON of each compared project's dashboard, and the portfolio's."""
@@ -201,7 +211,7 @@ def dashboard_documents(
     members = all_members(tables["kpis"], read_input(spark, input_folder, "integrated_activities"))
     datasets = {**project_datasets(tables, schedule_rules), **portfolio_datasets(tables, members)}
     output = TableStore(spark, output_folder)
-    output.replace({"documents": json_documents(tables["kpis"], datasets, page_items)})
+    output.replace({"documents": json_documents(tables["kpis"], datasets)})
     return output
 
 
@@ -220,21 +230,43 @@ def workbook_dashboard(cells: DataFrame, output_folder: str, cutoff: date) -> Ta
     return output
 
 
-def _computed_tables(spark: SparkSession, input_folder: str, ref_date: date, rules: ScheduleRules) -> Tables:
+def _stored_tables(warehouse: Warehouse, projects: DataFrame | None = None) -> Tables:
+    tables = {name: warehouse.read(name, projects) for name in TABLES}
+    if "financial_progress" in warehouse.tables():
+        return {**tables, "financial_progress": warehouse.read("financial_progress", projects)}
+    return {**tables, "financial_progress": tables["kpis"].selectExpr("project", "0D AS financial_pct")}
+
+
+def _stored_members(tables: Tables) -> DataFrame:
+    assigned = tables["integrated_schedule"].where(F.col("project") != UNASSIGNED_PROJECT)
+    return all_members(tables["kpis"], assigned)
+
+
+def _computed_tables(
+    spark: SparkSession,
+    input_folder: str,
+    ref_date: date,
+    rules: ScheduleRules,
+    projects: Projects | None = None,
+    project_dates: ProjectDates | None = None,
+) -> Tables:
     """What the warehouse would hold for an input folder, computed without one."""
 
     def from_schedules() -> Tables:
-        derived = progress_tables(spark, input_folder, ref_date, rules)
+        schedules = Schedules.read(spark, input_folder, rules, projects)
+        ref_dates = reference_dates(schedules.projects, ref_date, project_dates, "snapshot_date")
+        register = read_input(spark, input_folder, "doc_register", projects)
+        derived = progress_tables(schedules, register, ref_dates)
         return dict(zip(derived, materialize_all(*derived.values())))
 
     def from_other_inputs() -> Tables:
-        grids = book_cells(read_input(spark, input_folder, "sheet_cells"), "grid")
+        grids = book_cells(read_input(spark, input_folder, "sheet_cells", projects), "grid")
         activities = read_input(spark, input_folder, "integrated_activities")
         return {
             "resource_load": materialize(resources.accepted_hours(resources.grid_hours(grids))),
             "integrated_schedule": timeline.typed_activities(activities),
-            "resource_kpis": read_optional_input(spark, input_folder, "resource_kpis"),
-            "actions": read_optional_input(spark, input_folder, "action_log"),
+            "resource_kpis": of_projects(read_optional_input(spark, input_folder, "resource_kpis"), projects),
+            "actions": of_projects(read_optional_input(spark, input_folder, "action_log"), projects),
         }
 
     scheduled, others = concurrently(spark, [from_schedules, from_other_inputs])

@@ -1,24 +1,65 @@
 """From the workbooks on the planning share to input tables.
 
-The output folder of these jobs can be given to any other job as its input folder.
+Files are chosen by their paths before any is opened, so a broken one is reported and no other stands in
+for it. The output folder of these jobs can be given to any other batch job as its input folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.config import BOOK_PATHS
 from plumbline.functions.paths import is_workbook, path_project
-from plumbline.operators import catalog, extracts
+from plumbline.operators import catalog, extracts, resources
 from plumbline.operators.relational import lookup_join, stacked
-from plumbline.operators.sheets import book_cells
-from plumbline.runtime import drops_intermediates, materialize
+from plumbline.runtime import concurrently, drops_intermediates, materialize
 from plumbline.sources.share import open_share, read_workbooks
 from plumbline.sources.store import TableStore
 
+Tables = dict[str, DataFrame]
+SCHEDULE_ROLES = ("baseline", "snapshot")
+
+
+@dataclass(frozen=True)
+class Books:
+    """Workbooks as ``catalog.source_files`` lists them, and the cells of those that are loaded.
+
+    A file's ``outcome`` is 'loaded', or else its ``reason`` says why none of its rows count.
+    """
+
+    files: DataFrame
+    cells: DataFrame
+
+    @classmethod
+    def open(cls, share: DataFrame, book_paths: Mapping[str, str], role: str | None = None) -> Books:
+        """Unpack, once each, the books that are in use: all of them, or those of one ``role``."""
+        files = catalog.source_files(share, book_paths)
+        files = materialize(files if role is None else files.where(F.col("role") == role))
+        in_use = files.where("outcome = 'loaded'")
+        read = materialize(read_workbooks(_workbooks(share, book_paths), in_use, carry=["book_kind"]))
+        return cls(files, readable_cells(read)).refusing(unreadable_files(read), "unreadable")
+
+    def loaded(self, *roles: str) -> DataFrame:
+        """The loaded files of some roles."""
+        return self.files.where(F.col("role").isin(*roles) & (F.col("outcome") == "loaded"))
+
+    def cells_of(self, *roles: str) -> DataFrame:
+        """The cells of the books of some roles."""
+        return self.cells.where(F.col("book_kind").isin(*roles)).drop("book_kind")
+
+    def refusing(self, problems: DataFrame, outcome: str) -> Books:
+        """The same books, with ``outcome`` and its reason on each file that has one of the ``problems``."""
+        checked = self.files.join(problems.selectExpr("file_path", "reason AS problem"), "file_path", "left")
+        verdicts = {
+            "outcome": F.when(F.isnull("problem"), F.col("outcome")).otherwise(outcome),
+            "reason": F.coalesce("problem", "reason"),
+        }
+        return replace(self, files=materialize(checked.withColumns(verdicts).drop("problem")))
+
 
 def unreadable_files(read: DataFrame) -> DataFrame:
     """The files that ``read_workbooks`` could not read, with the ``reason``."""
@@ -30,10 +71,12 @@ def readable_cells(read: DataFrame) -> DataFrame:
     return read.where("problem IS NULL").drop("problem")
 
 
-def books_of_kind(share: DataFrame, kind: str, book_paths: Mapping[str, str] = BOOK_PATHS) -> DataFrame:
-    """The cells of the share's readable books of one ``kind``. No other file is opened."""
-    files = _workbooks(share, book_paths).where(F.col("book_kind") == kind)
-    return readable_cells(read_workbooks(files, carry=["book_kind"]))
+def read_schedules(share: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The tasks of the ``chosen`` baselines and snapshots, and the files that gave none with the reason."""
+    read = materialize(read_workbooks(share, chosen))
+    cells, unreadable = readable_cells(read), unreadable_files(read)
+    headerless = extracts.schedule_header_problems(chosen.join(unreadable, "file_path", "left_anti"), cells)
+    return *_schedule_tasks(chosen, cells), unreadable.unionByName(headerless)
 
 
 @drops_intermediates()
@@ -64,20 +107,11 @@ def ingest_schedule_workbooks(spark: SparkSession, share_root: str, output_folde
     """
     share = open_share(spark, share_root)
     files = catalog.describe_files(share)
-    chosen = materialize(catalog.selected_files(files, "baseline", "snapshot"))
-    read = materialize(read_workbooks(share, chosen))
-    cells, unreadable = readable_cells(read), unreadable_files(read)
-    headerless = extracts.schedule_header_problems(chosen.join(unreadable, "file_path", "left_anti"), cells)
-    origins = chosen.selectExpr("file_path", "role", "file_date AS snapshot_date")
-    tasks = materialize(lookup_join(extracts.schedule_rows(cells), origins, ["file_path"]))
+    chosen = materialize(catalog.selected_files(files, *SCHEDULE_ROLES))
+    baseline, snapshots, problems = read_schedules(share, chosen)
+    rejected = catalog.misnamed_schedules(files).unionByName(problems)
     output = TableStore(spark, output_folder)
-    output.replace(
-        {
-            "baseline_tasks": tasks.where("role = 'baseline'").drop("role", "snapshot_date"),
-            "schedule_tasks": tasks.where("role = 'snapshot'").drop("role"),
-            "rejected_schedules": stacked([catalog.misnamed_schedules(files), unreadable, headerless]),
-        }
-    )
+    output.replace({"baseline_tasks": baseline, "schedule_tasks": snapshots, "rejected_schedules": rejected})
     return output
 
 
@@ -88,41 +122,98 @@ def extract_registers(cells: DataFrame, output_folder: str) -> TableStore:
     Books that lack a needed header are listed in ``rejected_registers``.
     """
     registers = cells.where("book_kind = 'register'")
+    books = registers.select("project", "file_path").distinct()
     output = TableStore(cells.sparkSession, output_folder)
     output.replace(
         {
             "register_rows": extracts.register_rows(registers),
-            "rejected_registers": extracts.register_header_problems(registers),
+            "rejected_registers": extracts.register_header_problems(books, registers),
         }
     )
     return output
 
 
+@drops_intermediates()
+def ingest_registers(
+    spark: SparkSession, share_root: str, output_folder: str, book_paths: Mapping[str, str] = BOOK_PATHS
+) -> TableStore:
+    """Store the documents of the share's registers as ``register_rows``, with their ``source_files``."""
+    books = Books.open(open_share(spark, share_root), book_paths, "register")
+    files, cells = books.loaded("register"), books.cells_of("register")
+    books = books.refusing(extracts.register_header_problems(files, cells), "missing_header")
+    return _store(books, {"register_rows": extracts.register_rows(cells)}, output_folder)
+
+
+@drops_intermediates()
+def ingest_grids(spark: SparkSession, share_root: str, output_folder: str) -> TableStore:
+    """Store the hours of each project's first grid as ``resource_hours``, with their ``source_files``."""
+    books = Books.open(open_share(spark, share_root), BOOK_PATHS, "grid")
+    return _store(books, _grid_tables(books), output_folder)
+
+
 @drops_intermediates()
 def ingest_share(
-    spark: SparkSession,
-    share_root: str,
-    output_folder: str,
-    book_paths: Mapping[str, str] = BOOK_PATHS,
+    spark: SparkSession, share_root: str, output_folder: str, book_paths: Mapping[str, str] = BOOK_PATHS
 ) -> TableStore:
-    """Build every input table that comes from workbooks: cells, schedules, plans and timeline."""
-    ingest_schedule_workbooks(spark, share_root, output_folder)
-    output = extract_workbook_cells(spark, share_root, output_folder, book_paths)
-    cells = output.read("sheet_cells")
-    registers, supplier = book_cells(cells, "register"), book_cells(cells, "supplier")
-    weights = extracts.weight_rows(book_cells(cells, "weights"))
-    # The portfolio has a single timeline, whichever folder it lies in.
-    timeline = book_cells(cells.withColumn("project", F.lit("")), "timeline")
-    output.replace(
-        {
-            "doc_register": extracts.weighted_register(extracts.register_rows(registers), weights),
-            "rejected_registers": extracts.register_header_problems(registers),
-            "master_tasks": extracts.plan_rows(book_cells(cells, "master")),
-            "supplier_tasks": extracts.plan_rows(supplier),
-            "supplier_assignments": extracts.assignment_rows(supplier),
-            "integrated_activities": extracts.timeline_rows(timeline),
-        }
+    """Build every input table that comes from workbooks, all together, keeping every dated snapshot.
+
+    Nothing is dropped silently. ``source_files`` accounts for each workbook, ``rejected_hours`` for the grid
+    cells that cannot be used, and ``rejected_plan_lines`` for the plan lines without an id.
+    """
+    books = Books.open(open_share(spark, share_root), book_paths)
+    schedules, registers = books.loaded(*SCHEDULE_ROLES), books.loaded("register")
+    (baseline, snapshots), documents, master, supplier, assignments = concurrently(
+        spark,
+        [
+            lambda: _schedule_tasks(schedules, books.cells_of(*SCHEDULE_ROLES)),
+            lambda: materialize(extracts.register_rows(books.cells_of("register"))),
+            lambda: extracts.plan_sheets(books.cells_of("master")),
+            lambda: extracts.plan_sheets(books.cells_of("supplier")),
+            lambda: extracts.assignment_sheets(books.cells_of("supplier")),
+        ],
     )
+    problems = [
+        extracts.schedule_header_problems(schedules, books.cells_of(*SCHEDULE_ROLES)),
+        extracts.register_header_problems(registers, books.cells_of("register")),
+        master.problems(books.loaded("master")),
+        supplier.problems(books.loaded("supplier")),
+    ]
+    books = books.refusing(stacked(problems), "missing_header")
+    weights = extracts.weight_rows(books.cells_of("weights"))
+    tables = {
+        "sheet_cells": books.cells.where(~F.col("book_kind").isin(*SCHEDULE_ROLES)),
+        "baseline_tasks": baseline,
+        "schedule_tasks": snapshots,
+        "register_rows": documents,
+        "doc_register": extracts.weighted_register(extracts.one_register(documents, registers), weights),
+        "master_tasks": extracts.plan_tasks(master.lines()),
+        "supplier_tasks": extracts.plan_tasks(supplier.lines()),
+        "rejected_plan_lines": extracts.lines_without_id(master.lines().union(supplier.lines())),
+        "supplier_assignments": assignments.lines().drop("file_path"),
+        "integrated_activities": extracts.timeline_rows(books.cells_of("timeline")),
+    }
+    return _store(books, {**tables, **_grid_tables(books)}, output_folder)
+
+
+def _schedule_tasks(files: DataFrame, cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``baseline_tasks`` and of ``schedule_tasks``."""
+    origins = files.selectExpr("file_path", "role", "file_date AS snapshot_date")
+    tasks = materialize(lookup_join(extracts.schedule_rows(cells), origins, ["file_path"]))
+    baseline, snapshots = (tasks.where(F.col("role") == role).drop("role") for role in SCHEDULE_ROLES)
+    return baseline.drop("snapshot_date"), snapshots
+
+
+def _grid_tables(books: Books) -> Tables:
+    hours = materialize(resources.grid_hours(books.cells_of("grid")))
+    return {
+        "resource_hours": hours.where("reason IS NULL").select(*resources.LOAD_COLUMNS, "file_path"),
+        "rejected_hours": resources.rejected_hours(hours),
+    }
+
+
+def _store(books: Books, tables: Tables, output_folder: str) -> TableStore:
+    output = TableStore(books.files.sparkSession, output_folder)
+    output.replace({**tables, "source_files": books.files})
     return output
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumbline.config import MATCHING_RULES, MatchingRules
-from plumbline.operators import packages, reconcile
-from plumbline.runtime import drops_intermediates, materialize
+from plumbline.operators import extracts, master_sheet, packages, reconcile
+from plumbline.operators.relational import lookup_join, stacked
+from plumbline.runtime import concurrently, drops_intermediates, materialize, materialize_all
 from plumbline.sources.inputs import read_input, read_optional_input
-from plumbline.sources.store import TableStore
+from plumbline.sources.store import Load, TableStore
 
 
 @dataclass(frozen=True)
@@ -37,10 +41,14 @@ class Plans:
 
     def traced(self, rules: MatchingRules = MATCHING_RULES) -> DataFrame:
         """Each register document of the rules' phase, followed into both plans."""
-        matched = packages.match_packages(
-            packages.classify_documents(self.register, rules), packages.plan_packages(self.supplier)
+        documents = packages.classify_documents(self.register, rules)
+        matched, located = concurrently(
+            self.master.sparkSession,
+            [
+                lambda: packages.match_packages(documents, packages.plan_packages(self.supplier)),
+                lambda: reconcile.locate_issue_tasks(self.register, self.master),
+            ],
         )
-        located = reconcile.locate_issue_tasks(self.register, self.master)
         return reconcile.trace_documents(matched, located, self.supplier)
 
 
@@ -52,15 +60,80 @@ def reconcile_schedules(
 
     ``rules`` holds the discipline codes and the package rules.
     """
-    traced = materialize(plans.traced(rules))
+
+    def master(updates: DataFrame, lists: DataFrame) -> dict[str, Load]:
+        changed = reconcile.changed_master(plans.master, updates)
+        return {"master": Load.whole(changed, ["row_no"], partial(reconcile.with_link_lists, lists=lists))}
+
+    return _publish(plans, rules, master, output_folder)
+
+
+@drops_intermediates()
+def reconcile_sheets(
+    register: DataFrame,
+    master_cells: DataFrame,
+    supplier_cells: DataFrame,
+    output_folder: str,
+    rules: MatchingRules = MATCHING_RULES,
+) -> TableStore:
+    """Reconcile from the cells of the planners' books, and hand back each whole master sheet.
+
+    ``master_cells`` holds the sheets with four columns updated, and every other line and column in place,
+    beside the two reports of ``reconcile_schedules``. Lines without an id are kept but match nothing.
+    ``rejected_books`` names the books that lack a sheet or header, and all but each project's first.
+    """
+    spark = register.sparkSession
+    masters, suppliers = materialize_all(_books(master_cells), _books(supplier_cells))
+    master_cells, supplier_cells = (
+        lookup_join(cells, books.where("reason IS NULL").select("file_path"), ["file_path"], "left_semi")
+        for cells, books in ((master_cells, masters), (supplier_cells, suppliers))
+    )
+    master, supplier, assignments = concurrently(
+        spark,
+        [
+            lambda: extracts.plan_sheets(master_cells),
+            lambda: extracts.plan_sheets(supplier_cells),
+            lambda: extracts.assignment_sheets(supplier_cells),
+        ],
+    )
+    tasks = (extracts.plan_tasks(sheets.lines()) for sheets in (supplier, master))
+    plans = Plans(register, *materialize_all(*tasks, assignments.lines()))
+    checks = ((master, masters), (supplier, suppliers), (assignments, suppliers))
+    problems = [sheets.problems(books.where("reason IS NULL")) for sheets, books in checks]
+    rejected = stacked([*problems, masters.union(suppliers).where("reason IS NOT NULL")])
+
+    def sheets(updates: DataFrame, lists: DataFrame) -> dict[str, Load]:
+        changed = master_sheet.changed_cells(master.cells, master.layouts, updates)
+        fill = partial(master_sheet.with_link_cells, lists=lists)
+        return {"master_cells": Load.whole(changed, master_sheet.CELL, fill), "rejected_books": Load.whole(rejected)}
+
+    return _publish(plans, rules, sheets, output_folder)
+
+
+def _books(cells: DataFrame) -> DataFrame:
+    """The books among ``cells``, with a ``reason`` on all but each project's first."""
+    books = cells.select("project", "file_path").distinct()
+    ranked = books.join(books.groupBy("project").agg(F.min("file_path").alias("first")), "project")
+    reason = "if(file_path = first, NULL, 'skipped: in favour of ' || first) AS reason"
+    return ranked.selectExpr("project", "file_path", reason)
+
+
+def _publish(
+    plans: Plans,
+    rules: MatchingRules,
+    master_loads: Callable[[DataFrame, DataFrame], dict[str, Load]],
+    output_folder: str,
+) -> TableStore:
+    """Store both reports, and what ``master_loads`` makes of the task updates and the translated lists."""
+    spark = plans.master.sparkSession
+    traced, staffed = concurrently(spark, [lambda: materialize(plans.traced(rules)), plans.staffed_packages])
     mapped = reconcile.mappings(traced)
     links = reconcile.package_links(mapped, plans.supplier)
-    output = TableStore(plans.master.sparkSession, output_folder)
-    output.replace(
-        {
-            "master": reconcile.updated_master(plans.master, mapped, links),
-            "mapping_report": reconcile.mapping_report(mapped, plans.staffed_packages()),
-            "inconsistencies": reconcile.inconsistency_report(traced, links),
-        }
-    )
+    lists = materialize(reconcile.translated_lists(mapped, links))
+    reports = {
+        "mapping_report": Load.whole(reconcile.mapping_report(mapped, staffed)),
+        "inconsistencies": Load.whole(reconcile.inconsistency_report(traced, links)),
+    }
+    output = TableStore(spark, output_folder)
+    output.commit({**master_loads(reconcile.task_updates(mapped, links), lists), **reports})
     return output

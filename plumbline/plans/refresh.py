@@ -1,4 +1,4 @@
-"""The weekly refresh: comparison, table loads and dashboards as one restartable job."""
+"""Refreshing the warehouse and its dashboards: all of it each week, or chosen projects in between."""
 
 from __future__ import annotations
 
@@ -10,10 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.config import SCHEDULE_RULES, ScheduleRules
-from plumbline.plans import comparison, dashboards, loading
-from plumbline.runtime import concurrently, drops_intermediates
+from plumbline.plans import dashboards, loading
+from plumbline.plans.comparison import ProjectDates, Schedules, progress_tables, reference_dates
+from plumbline.runtime import concurrently, drops_intermediates, materialize
 from plumbline.sources.inputs import read_input
-from plumbline.sources.store import Marks, TableStore
+from plumbline.sources.store import Load, Marks, Projects, TableStore, project_frame
 from plumbline.sources.warehouse import REPORT_TABLES
 
 log = logging.getLogger(__name__)
@@ -29,18 +30,24 @@ def weekly_refresh(
     ref_date: date,
     run_id: str | None = None,
     schedule_rules: ScheduleRules = SCHEDULE_RULES,
+    project_dates: ProjectDates | None = None,
+    snapshots_until: date | None = None,
 ) -> DataFrame:
     """Reload the warehouse from the inputs, publish the dashboards from it, and return the audit.
 
     The dashboards go to the warehouse's subfolder ``dashboards``. Each step is one commit that
     replaces what it loads, so a second run changes nothing, and the action log is only read. Give
-    a stopped run's ``run_id`` again to skip the steps that it finished.
+    a stopped run's ``run_id`` again to skip the steps that it finished. With ``snapshots_until``, later
+    snapshots are ignored, as when a past week is rebuilt.
     """
     warehouse = loading.create_warehouse(spark, warehouse_folder, input_folder)
     published = dashboards.published_dashboards(spark, warehouse_folder)
 
     def load_reports(marks: Marks) -> None:
-        warehouse.replace(comparison.progress_tables(spark, input_folder, ref_date, schedule_rules), marks)
+        schedules = Schedules.read(spark, input_folder, schedule_rules, snapshots_until=snapshots_until)
+        ref_dates = reference_dates(schedules.projects, ref_date, project_dates, "snapshot_date")
+        register = read_input(spark, input_folder, "doc_register")
+        warehouse.replace(progress_tables(schedules, register, ref_dates), marks)
 
     def load_resources(marks: Marks) -> None:
         cells = read_input(spark, input_folder, "sheet_cells")
@@ -65,3 +72,36 @@ def weekly_refresh(
     concurrently(spark, (partial(run, load) for load in (load_reports, load_resources, load_timeline)))
     concurrently(spark, (partial(run, publish_dashboards, published), partial(run, write_audit)))
     return warehouse.read("load_audit")
+
+
+@drops_intermediates()
+def refresh_projects(
+    spark: SparkSession,
+    input_folder: str,
+    warehouse_folder: str,
+    projects: Projects,
+    ref_date: date | None = None,
+    project_dates: ProjectDates | None = None,
+    members: Projects | None = None,
+    schedule_rules: ScheduleRules = SCHEDULE_RULES,
+) -> DataFrame:
+    """Compare only the chosen projects, and replace only their stored rows and dashboards.
+
+    A project's reference date is its own in ``project_dates``, else ``ref_date``, else that of its newest
+    snapshot. Returns each one's ``outcome``; one that lacks a baseline or snapshot is left without rows, as
+    the weekly refresh would leave it. Both commits replace what they load, so a stopped run is just repeated.
+    """
+    warehouse = loading.create_warehouse(spark, warehouse_folder, input_folder)
+    chosen = materialize(project_frame(spark, projects))
+    # A plain list reaches the scans as a filter.
+    wanted = chosen if isinstance(projects, DataFrame) else projects
+    schedules = Schedules.read(spark, input_folder, schedule_rules, wanted)
+    ref_dates = reference_dates(schedules.projects, ref_date, project_dates, "snapshot_date")
+    tables = progress_tables(schedules, read_input(spark, input_folder, "doc_register", wanted), ref_dates)
+    loads = {name: Load.replacing(chosen, rows) for name, rows in tables.items()}
+    warehouse.commit({**loads, "refreshed_projects": Load.whole(schedules.standing(chosen))})
+
+    audit = Load.replacing(chosen, warehouse.audit(LOADED_TABLES, chosen))
+    republish = partial(dashboards.republish_projects, warehouse, chosen, members, schedule_rules)
+    concurrently(spark, [republish, partial(warehouse.commit, {"load_audit": audit})])
+    return warehouse.read("refreshed_projects")

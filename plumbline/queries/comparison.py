@@ -6,18 +6,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.functions.dates import sprint_end
 from plumbline.operators import curves, milestones, progress, schedule, sprints
 from plumbline.plans import comparison, loading
 from plumbline.plans.comparison import Schedules
 from plumbline.queries import REF_DATE
 from plumbline.runtime import scratch_folder
-from plumbline.sources.inputs import read_input
+from plumbline.sources.inputs import packed_share, read_input
 
 
 def compare_schedules(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
     """Publish the weekly progress report, and tell for each project what it holds."""
     folder = scratch_folder(spark, "comparison")
-    return comparison.compare_schedules(spark, data_dir, folder, ref_date, ref_date).outcomes
+    return comparison.compare_schedules(spark, data_dir, folder, ref_date, ref_date).outcomes.drop("ref_date")
+
+
+def compare_share(spark: SparkSession, data_dir: str, run_date: date = REF_DATE) -> DataFrame:
+    """Publish the progress report from the share, each project as of the day before its export was saved."""
+    folder = scratch_folder(spark, "comparison")
+    outcomes = comparison.compare_share(spark, packed_share(data_dir), folder, run_date).outcomes
+    leading = ["project", "outcome", "snapshot_date", "ref_date"]
+    sprint = sprint_end(outcomes["ref_date"]).alias("sprint_end")
+    return outcomes.select(*leading, sprint, *outcomes.drop(*leading, "reason").columns)
 
 
 def clean_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +49,15 @@ def clean_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current tasks and vanished baseline tasks, with additions and removals tagged by name."""
     schedules = Schedules.read(spark, data_dir)
-    return schedule.schedule_diff(schedules.compared(), schedules.baseline).select(
+    return schedule.schedule_diff(schedules.compared_once("task_id", "doc_name"), schedules.baseline).select(
         "project", "is_removed", "row_no", "line_no", "task_id", "doc_name", "task", "change_tag"
     )
 
 
 def schedule_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five and last five tasks of each compared schedule."""
-    return schedule.schedule_head_tail(Schedules.read(spark, data_dir).compared())
+    compared = Schedules.read(spark, data_dir).compared_once(*schedule.HEAD_TAIL_COLUMNS)
+    return schedule.schedule_head_tail(compared)
 
 
 def stage_flags(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:

@@ -28,7 +28,7 @@ def portfolio_dashboard(spark: SparkSession, data_dir: str, ref_date: date = REF
 
 
 def dashboard_document(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
-    """Publish the nested JSON document of each project's dashboard, and of the portfolio's."""
+    """Publish the nested JSON document of each project and of the portfolio, as ordered fragments."""
     folder = scratch_folder(spark, "documents")
     return dashboards.dashboard_documents(spark, data_dir, folder, ref_date).read("documents")
 
@@ -71,7 +71,7 @@ def curve_chart_series(spark: SparkSession, data_dir: str, ref_date: date = REF_
 
 def expected_by_discipline(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
     """Each project's expected and actual issues and approvals by discipline, for a chart."""
-    compared = Schedules.read(spark, data_dir).compared()
+    compared = Schedules.read(spark, data_dir).compared_once(*progress.SUMMARY_INPUTS, *curves.CURVE_INPUTS)
     as_of = curves.curve_as_of(curves.s_curve(compared, ref_date))
     expected = dashboard.expected_counts(progress.discipline_summary(compared), as_of)
     return dashboard.discipline_chart_series(expected)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from plumbline.operators import resources
 from plumbline.operators.sheets import book_cells, first_books
 from plumbline.plans import ingestion, loading
-from plumbline.runtime import materialize, scratch_folder
-from plumbline.sources.inputs import read_input
+from plumbline.runtime import scratch_folder
+from plumbline.sources.inputs import packed_share, read_input
 
 
 def import_resource_grids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def replace_project_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_resource_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long rows of hours, straight from each project's first grid workbook on the share."""
-    cells = ingestion.books_of_kind(read_input(spark, data_dir, "workbook_files"), "grid")
-    return _load_of(materialize(cells))
+    output = ingestion.ingest_grids(spark, packed_share(data_dir), scratch_folder(spark, "grids"))
+    return output.read("resource_hours").drop("file_path")
 
 
 def resource_overruns(spark: SparkSession, data_dir: str) -> DataFrame:

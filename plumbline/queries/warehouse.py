@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumbline.operators import timeline
-from plumbline.plans import loading, refresh
+from plumbline.operators import schedule, timeline
+from plumbline.plans import comparison, dashboards, loading, published, refresh
 from plumbline.plans.comparison import Schedules, report_tables
 from plumbline.queries import REF_DATE
-from plumbline.runtime import scratch_folder
+from plumbline.runtime import materialize, scratch_folder
 from plumbline.sources.inputs import read_input
 from plumbline.sources.warehouse import Warehouse
+from plumbline.vocabulary import CURRENT_SPRINT
+
+WEEK = timedelta(days=7)
+# A snapshot counts as just handed in if it is dated after the day that lies this far back.
+RECENT = timedelta(days=2)
 
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,60 @@ def weekly_refresh(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE
     return refresh.weekly_refresh(spark, data_dir, scratch_folder(spark, "warehouse"), ref_date)
 
 
+def refresh_projects(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
+    """Build last week's warehouse, then refresh only the projects with a recent snapshot."""
+    folder, last_week = scratch_folder(spark, "warehouse"), ref_date - WEEK
+    refresh.weekly_refresh(spark, data_dir, folder, last_week, snapshots_until=last_week)
+    updated = _updated_after(spark, data_dir, ref_date - RECENT)
+    chosen = refresh.refresh_projects(spark, data_dir, folder, updated)
+    warehouse = Warehouse(spark, folder)
+    current = F.count_if(F.col("sprint") == CURRENT_SPRINT).alias("current_tasks")
+    issued = F.max_by("issue_actual_cum", "curve_date").alias("issued")
+    parts = [
+        chosen.selectExpr("project", "true AS refreshed"),
+        warehouse.read("sprint_tasks").groupBy("project").agg(current),
+        warehouse.read("curve").groupBy("project").agg(issued),
+        dashboards.published_dashboards(spark, folder).read("cards").select("project", "pending"),
+    ]
+    lines = loading.stored_reports(warehouse)
+    for part in parts:
+        lines = lines.join(part, "project", "left")
+    return lines.fillna({"refreshed": False, "current_tasks": 0, "issued": 0}).selectExpr(
+        "project",
+        "refreshed",
+        "ref_date",
+        "snapshot_date",
+        "documents",
+        "adherence",
+        "discipline_rows",
+        "curve_rows",
+        "current_tasks",
+        "task_rows - current_tasks AS next_tasks",
+        "issued",
+        "pending",
+    )
+
+
+def load_published_comparison(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
+    """Publish a report as of last week and a revision for the projects updated since, and load the newest."""
+    reports, last_week = scratch_folder(spark, "comparison"), ref_date - WEEK
+    updated = _updated_after(spark, data_dir, last_week)
+    comparison.compare_schedules(spark, data_dir, reports, last_week, run_date=ref_date)
+    comparison.compare_schedules(spark, data_dir, reports, ref_date, run_date=ref_date, projects=updated)
+    return published.load_published_comparison(spark, reports, scratch_folder(spark, "warehouse")).select(
+        "project",
+        published.report_revision("file_path").alias("revision"),
+        "ref_date",
+        "documents",
+        "adherence",
+        "issue_ratio",
+        "approval_ratio",
+        "discipline_rows",
+        "curve_rows",
+        "task_rows",
+    )
+
+
 def portfolio_slice(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
     """Store all KPIs and curves, and read back those of the projects with work under way."""
     tables = report_tables(Schedules.read(spark, data_dir).compared(), ref_date)
@@ -48,3 +108,8 @@ def portfolio_slice(spark: SparkSession, data_dir: str, ref_date: date = REF_DAT
         .join(warehouse.read("kpis", listed).select("project", "documents"), "project")
         .select("project", "curve_date", "documents", "issue_actual_cum", "issue_actual_ratio")
     )
+
+
+def _updated_after(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    newest = schedule.newest_snapshots(read_input(spark, data_dir, "schedule_tasks"))
+    return materialize(newest.where(F.col("snapshot_date") > day).select("project"))

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.config import MATCHING_RULES
-from plumbline.operators import catalog, extracts, panels, reports, sheets
+from plumbline.operators import catalog, panels, reports, schedule, sheets, trends
 from plumbline.operators.relational import stacked
-from plumbline.operators.schedule import DATE_TEXTS
 from plumbline.plans import dashboards, ingestion, loading
 from plumbline.queries import REF_DATE
-from plumbline.runtime import materialize, scratch_folder
-from plumbline.sources.inputs import read_input
+from plumbline.runtime import scratch_folder
+from plumbline.sources.inputs import packed_share, read_input
 
 
 def discover_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,14 +28,14 @@ def next_report_revision(spark: SparkSession, data_dir: str, run_date: date = RE
 
 def read_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every workbook on the share as one long table of typed cells."""
-    output = ingestion.extract_workbook_cells(spark, _share(data_dir), scratch_folder(spark, "cells"))
+    output = ingestion.extract_workbook_cells(spark, packed_share(data_dir), scratch_folder(spark, "cells"))
     return sheets.typed_cells(output.read("sheet_cells"))
 
 
 def ingest_schedule_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed tasks of each project's baseline and newest schedule workbook."""
     folder = scratch_folder(spark, "schedules")
-    output = ingestion.ingest_schedule_workbooks(spark, _share(data_dir), folder)
+    output = ingestion.ingest_schedule_workbooks(spark, packed_share(data_dir), folder)
     sides = {"baseline": "baseline_tasks", "current": "schedule_tasks"}
     tasks = stacked(output.read(name).withColumn("side", F.lit(side)) for side, name in sides.items())
     return tasks.select(
@@ -50,19 +49,44 @@ def ingest_schedule_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         "status",
         "discipline",
         "progress",
-        *DATE_TEXTS,
+        *schedule.DATE_TEXTS,
+    )
+
+
+def ingest_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the share into input tables, and account for each schedule, register and grid file."""
+    output = ingestion.ingest_share(spark, packed_share(data_dir), scratch_folder(spark, "inputs"))
+    tables = ("baseline_tasks", "schedule_tasks", "register_rows", "resource_hours")
+    sizes = stacked(output.read(name).select("file_path") for name in tables).groupBy("file_path").count()
+    history = trends.adherence_history(schedule.typed_tasks(read_input(spark, output.root, "schedule_tasks")))
+    files = output.read("source_files").where("role IN ('baseline', 'snapshot', 'register', 'grid')")
+    return (
+        files.withColumnRenamed("file_date", "snapshot_date")
+        .join(sizes, "file_path", "left")
+        .join(history.withColumn("outcome", F.lit("loaded")), ["project", "snapshot_date", "outcome"], "left")
+        .selectExpr(
+            "file_path",
+            "project",
+            "role",
+            "snapshot_date",
+            "outcome",
+            "coalesce(count, 0) AS stored_rows",
+            "documents",
+            "issued",
+            "adherence",
+        )
     )
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each project's newest report workbook, and tell what was stored from it."""
-    return loading.load_warehouse(spark, _share(data_dir), scratch_folder(spark, "warehouse"))
+    return loading.load_warehouse(spark, packed_share(data_dir), scratch_folder(spark, "warehouse"))
 
 
 def share_registers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of every phase, straight from the register workbooks on the share."""
-    cells = ingestion.books_of_kind(read_input(spark, data_dir, "workbook_files"), "register")
-    return extracts.register_rows(materialize(cells))
+    output = ingestion.ingest_registers(spark, packed_share(data_dir), scratch_folder(spark, "registers"))
+    return output.read("register_rows")
 
 
 def sheet_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +131,6 @@ def workbook_dashboard(spark: SparkSession, data_dir: str, cutoff: date = REF_DA
     return dashboards.workbook_dashboard(_archive(spark, data_dir), folder, cutoff).read("cards")
 
 
-def _share(data_dir: str) -> str:
-    return f"{data_dir}/workbook_files.parquet"
-
-
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "sheet_cells")
 

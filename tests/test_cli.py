@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from datetime import date
 
 import pytest
 
@@ -20,6 +21,18 @@ def test_every_required_argument_is_an_option(command, capsys):
             assert f"--{name.replace('_', '-')}" in shown
 
 
+def test_a_schedule_model_is_not_trained_without_test_rows(spark):
+    with pytest.raises(SystemExit, match="--test-from"):
+        cli.main(["train", "--model", "stage-duration", "--input-folder", "in", "--output-folder", "out"])
+
+
+def test_projects_take_their_own_dates():
+    folders = ["--input-folder", "in", "--warehouse-folder", "out"]
+    options = ["--projects", "A", "B", "--project-dates", "A=2026-06-08,B=2026-06-09"]
+    parsed = cli.build_parser().parse_args(["refresh-projects", *folders, *options])
+    assert parsed.project_dates == {"A": date(2026, 6, 8), "B": date(2026, 6, 9)}
+
+
 def test_a_query_is_written_for_the_given_date(spark, tiny_data, tmp_path):
     folder = str(tmp_path / "kpis")
     options = ["--input-folder", tiny_data, "--output-folder", folder, "--ref-date", "1970-01-01"]

@@ -139,8 +139,8 @@ def test_a_report_appears_whole_and_overwrites_no_other(spark, data, tmp_path, m
     assert_rows(
         report.outcomes,
         [
-            ("P", "compared", WEDNESDAY, 9, 1, 1, 4, 2, 3, 5, 2, 2 / 3),
-            ("unplanned", "no_baseline", *[None] * 10),
-            ("untracked", "no_snapshot", *[None] * 10),
+            ("P", "compared", WEDNESDAY, WEDNESDAY, 9, 1, 1, 4, 2, 3, 5, 2, 2 / 3),
+            ("unplanned", "no_baseline", *[None] * 11),
+            ("untracked", "no_snapshot", *[None] * 11),
         ],
     )

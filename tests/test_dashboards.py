@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from datetime import date
 
 import pytest
 
@@ -38,20 +39,27 @@ def test_published_datasets(published, awkward_data, name):
     assert_matches_sql(published.read(name), DATASETS[name], awkward_data)
 
 
+def parsed(fragments) -> dict[tuple, dict]:
+    texts = defaultdict(str)
+    for scope, project, _, fragment in sorted(rows_of(fragments)):
+        texts[scope, project] += fragment
+    return {key: json.loads(text) for key, text in texts.items()}
+
+
 def test_documents_hold_every_dataset(spark, published, awkward_data):
-    rows = rows_of(dashboard_document(spark, awkward_data))
-    documents = {(scope, project): json.loads(text) for scope, project, _, _, text in rows}
+    documents = parsed(dashboard_document(spark, awkward_data))
     portfolio = documents.pop(("portfolio", "INTEGRADO"))
     cards = run_sql(dashboards_sql.PROJECT_DASHBOARD, awkward_data).to_pylist()
-    assert len(rows) == len(cards) + 1
+    assert len(documents) == len(cards)
     for card in cards:
         document = documents["project", card.pop("project")]
         assert document["cards"] == {**card, "last_update": card["last_update"].isoformat()}
 
-    for name, order in dashboards.PROJECT_SECTIONS.items():
+    for name in published.tables():
         sizes = dict(rows_of(published.read(name).groupBy("project").count()))
         for document in documents.values():
-            size = len(document[name]) if order else int(document[name] is not None)
+            held = document[name]
+            size = len(held) if isinstance(held, list) else int(held is not None)
             assert size == sizes.get(document["project"], 0), name
 
     assert [entry["member"] for entry in portfolio["menu"]] == ["INTEGRADO", *sorted(p for _, p in documents)]
@@ -59,19 +67,30 @@ def test_documents_hold_every_dataset(spark, published, awkward_data):
     assert [line["line_no"] for line in portfolio["timeline"]] == list(range(1, lines + 1))
 
 
-def test_a_long_document_continues_on_further_pages(spark, configure):
+def test_a_project_of_any_size_is_one_document_in_bounded_fragments(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    items = spark.range(30).selectExpr("""if(id < 28, '{"big"}', 'small') AS project""", "id")
+    items = spark.range(50_002).selectExpr("""if(id < 50000, '{"big"}', 'small') AS project""", "id")
+    projects = items.select("project").union(spark.sql("SELECT 'bare'"))
     sections = {"items": Section(items, ("id",)), "card": Section(items.groupBy("project").count())}
-    pages = defaultdict(list)
-    for project, _, _, text in sorted(rows_of(nested_documents(sections, page_items=10))):
-        pages[project].append(json.loads(text))
-
-    small = {"project": "small", "page_no": 1, "pages": 1, "card": {"count": 2}}
-    assert pages["small"] == [{**small, "items": [{"id": 28}, {"id": 29}]}]
-    big = pages['{"big"}']
-    assert [(page["pages"], page["card"]) for page in big] == [(3, {"count": 28}), (3, None), (3, None)]
-    assert [item["id"] for page in big for item in page["items"]] == list(range(28))
+    fragments = nested_documents("s", projects, sections).toArrow()
+
+    def document(project: str, ids: range) -> dict:
+        card = {"count": len(ids)} if ids else None
+        return {"scope": "s", "project": project, "items": [{"id": n} for n in ids], "card": card}
+
+    contents = {'{"big"}': range(50_000), "small": range(50_000, 50_002), "bare": range(0)}
+    assert parsed(fragments) == {("s", project): document(project, ids) for project, ids in contents.items()}
+    assert max(map(len, fragments["fragment"].to_pylist())) < 30_000
+
+
+def test_a_dashboard_can_cover_one_project_at_its_own_date(spark, published, awkward_data, tmp_path):
+    card = max(rows_of(published.read("cards")), key=lambda row: row[3])
+    own = {card[0]: REF_DATE}
+    output = dashboards.project_dashboard(
+        spark, awkward_data, str(tmp_path), date(1970, 1, 1), projects=list(own), project_dates=own
+    )
+    assert card[3] > 0
+    assert_rows(output.read("cards"), [card])
 
 
 def test_the_portfolio_takes_a_member_list(spark, awkward_data, tmp_path):

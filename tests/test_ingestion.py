@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
 from datetime import date, datetime, timezone
 
 import pyarrow.parquet as pq
@@ -9,11 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from plumbline.plans import dashboards, ingestion, loading
+from plumbline.plans.comparison import compare_share
 from plumbline.queries import comparison, reconciliation, resources, streams, workbooks, workbooks_sql
+from plumbline.queries.history import adherence_history
 from plumbline.queries.resources_sql import IMPORT_RESOURCE_GRIDS
-from plumbline.sources.inputs import read_input
-from plumbline.sources.share import open_share, read_workbooks
+from plumbline.sources.inputs import read_input, stream_input
+from plumbline.sources.share import open_share, read_workbooks, stream_share
 from plumbline.sources.warehouse import Warehouse
+from plumbline.streaming.schedules import follow_reports
 from plumbline.vocabulary import PLAN_HEADERS, TIMELINE_HEADERS
 from tests.books import archived, grid_sheets, report_sheets, workbook, write_share
 from tests.results import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -28,7 +33,7 @@ def export(*tasks: list) -> bytes:
 
 
 @pytest.fixture(scope="module")
-def ingested(spark, tmp_path_factory):
+def share(tmp_path_factory):
     plan = list(PLAN_HEADERS.values())
     register = ["FASE", " DOC NAME", "DOCUMENT TYPE", "TITLE"]
     files = {
@@ -41,6 +46,12 @@ def ingested(spark, tmp_path_factory):
         "base/Q 100%/AC_Q 100%_Base.xlsx": workbook({"Tarefas": [["Tarefa"], ["sem cabeçalho"]]}),
         "processado/Q 100%/AC_Q_03-06-2026.xlsx": export(["ND", 1, "antiga"]),
         "processado/Q 100%/AC_Q_10-06-2026.xlsx": b"",
+        "processado/P/A_30-05-2026.xlsx": export(["ND", 1, "mesma data"]),
+        "processado/P/AC_P_03-06-2026.xlsx": export(["ND", 1, "Emissão inicial", 1]),
+        "entrada/R/Histograma/a.xlsx": b"broken",
+        "entrada/R/Histograma/b.xlsx": workbook(grid_sheets(("Bia", "Prev.", 8))),
+        "entrada/P/LD-2.xlsx": workbook({"LD": [["Lista"], register, [2, "outro", "MC - Memória"]]}),
+        "entrada/P/LD-3.xlsx": workbook({"LD": []}),
         "entrada/P/leia-me.txt": b"texto",
         "entrada/P/Histograma/Equipe.XLSX": workbook(grid_sheets(("Ana", "Prev.", 40))),
         "entrada/P/LD-1.xlsx": workbook({"LD": [["Lista"], register, [1, DOCUMENT, "MC - Memória"]]}),
@@ -48,7 +59,7 @@ def ingested(spark, tmp_path_factory):
         "entrada/P/Mestre.xlsx": workbook({"Tabela_Tarefas": [plan, [1, DOCUMENT, 1], [2, "Emissão", 2]]}),
         "entrada/P/Fornecedor.xlsx": workbook(
             {
-                "Tabela_Tarefas": [plan, [1, "Mecânica", 2], [2, "MC/LE", 3, "5 dias", "1/6/26"]],
+                "Tabela_Tarefas": [plan, [1, "Mecânica", 2], [2, "MC/LE", 3, "5 dias", "1/6/26"], ["?"]],
                 "Tabela_Atribuição": [["Nome do recurso", "Nome da tarefa"], ["Ana", "MC/LE"]],
             }
         ),
@@ -56,21 +67,30 @@ def ingested(spark, tmp_path_factory):
             {"Linha": [list(TIMELINE_HEADERS.values()), [None, "Montagem", "Ana", JUNE_10]]}
         ),
     }
-    root = write_share(tmp_path_factory.mktemp("share") / "rede de planejamento ç", files)
-    return ingestion.ingest_share(spark, root, str(tmp_path_factory.mktemp("inputs")))
+    return write_share(tmp_path_factory.mktemp("share") / "rede de planejamento ç", files)
 
 
-def test_only_the_newest_export_is_read(ingested):
+@pytest.fixture(scope="module")
+def ingested(spark, share, tmp_path_factory):
+    return ingestion.ingest_share(spark, share, str(tmp_path_factory.mktemp("inputs")))
+
+
+@pytest.fixture(scope="module")
+def newest(spark, share, tmp_path_factory):
+    return ingestion.ingest_schedule_workbooks(spark, share, str(tmp_path_factory.mktemp("schedules")))
+
+
+def test_only_the_newest_export_is_read(newest):
     columns = ("project", "snapshot_date", "row_no", "task_id", "task", "progress", "finish_date")
     assert_rows(
-        ingested.read("schedule_tasks").select(*columns),
+        newest.read("schedule_tasks").select(*columns),
         [("P", JUNE_10, 1, 1, "Emissão inicial", 0.5, JUNE_10), ("P", JUNE_10, 3, None, None, 0.99, None)],
     )
-    assert_rows(ingested.read("baseline_tasks").select("project", "finish_date"), [("P", date(2026, 6, 9))])
+    assert_rows(newest.read("baseline_tasks").select("project", "finish_date"), [("P", date(2026, 6, 9))])
 
 
-def test_bad_exports_are_set_aside_with_a_reason(ingested):
-    reasons = ingested.read("rejected_schedules").selectExpr("file_path", "substring_index(reason, ':', 1)")
+def test_bad_exports_are_set_aside_with_a_reason(newest):
+    reasons = newest.read("rejected_schedules").selectExpr("file_path", "substring_index(reason, ':', 1)")
     assert_rows(
         reasons,
         [
@@ -79,7 +99,77 @@ def test_bad_exports_are_set_aside_with_a_reason(ingested):
             ("processado/Q 100%/AC_Q_10-06-2026.xlsx", "not a readable workbook"),
         ],
     )
-    assert_rows(ingested.read("unreadable_files").select("project"), [("Q 100%",)])
+
+
+def test_ingestion_keeps_every_snapshot(spark, ingested):
+    snapshots = adherence_history(spark, ingested.root).where("project = 'P'")
+    expected = [(date(2026, 5, 30), 0, 0), (date(2026, 6, 3), 1, 1), (JUNE_10, 1, 0)]
+    assert_rows(snapshots.select("snapshot_date", "documents", "issued"), expected)
+
+
+def test_ingestion_accounts_for_all_that_it_leaves_out(ingested):
+    files = ingested.read("source_files")
+    assert files.where("(outcome = 'loaded') != (reason IS NULL)").isEmpty()
+    assert_rows(
+        files.where("outcome != 'loaded'").select("file_path", "outcome"),
+        [
+            ("processado/P/AC_P_11-06-2026 (cópia).xlsx", "misnamed"),
+            ("processado/P/AC_P_30-05-2026.xlsx", "skipped"),
+            ("base/Q 100%/AC_Q 100%_Base.xlsx", "missing_header"),
+            ("processado/Q 100%/AC_Q_10-06-2026.xlsx", "unreadable"),
+            ("entrada/R/Histograma/a.xlsx", "unreadable"),
+            ("entrada/R/Histograma/b.xlsx", "skipped"),
+            ("entrada/P/LD-3.xlsx", "missing_header"),
+        ],
+    )
+    lines = ingested.read("rejected_plan_lines").select("file_path", "row_no")
+    assert_rows(lines, [("entrada/P/Fornecedor.xlsx", 3)])
+
+
+def test_no_other_grid_stands_in_for_a_broken_first_one(spark, share, tmp_path):
+    output = ingestion.ingest_grids(spark, share, str(tmp_path))
+    assert_rows(output.read("resource_hours").select("project", "hours"), [("P", 40.0)])
+    broken = output.read("source_files").where("outcome = 'unreadable'").select("file_path")
+    assert_rows(broken, [("entrada/R/Histograma/a.xlsx",)])
+
+
+def test_an_ingested_table_cannot_be_followed(spark, ingested):
+    with pytest.raises(FileNotFoundError, match="ingested table cannot be followed"):
+        stream_input(spark, ingested.root, "schedule_tasks")
+
+
+def test_reports_are_followed_in_a_folder_tree(spark, tmp_path):
+    root = write_share(tmp_path / "rede ç", {"saida/A 1/r 02-06-2026.xlsx": workbook(report_sheets(9))})
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    follow_reports(stream_share(spark, root), warehouse).awaitTermination()
+    assert_rows(warehouse.read("kpis").select("file_path", "documents"), [("saida/A 1/r 02-06-2026.xlsx", 9)])
+
+
+def test_the_share_is_compared_as_of_the_day_before_each_export_was_saved(spark, tmp_path):
+    due = export([JUNE_10, 1, "Emissão inicial", 0])
+    contents = {"A": (due, due), "B": (due, due), "C": (export(), export()), "D": (due, b""), "E": (due, due)}
+    files = {"processado/F/AC_03-06-2026.xlsx": b"", "processado/D/AC_01-06-2026.xlsx": due}
+    for project, (baseline, snapshot) in contents.items():
+        files[f"base/{project}/AC_{project}_Base.xlsx"] = baseline
+        files[f"processado/{project}/AC_03-06-2026.xlsx"] = snapshot
+    root = write_share(tmp_path / "share", files)
+    saved = datetime(2026, 6, 11, tzinfo=timezone.utc).timestamp()
+    for path in files:
+        os.utime(f"{root}/{path}", (saved, saved))
+
+    given = {"projects": list("ABCDFG"), "project_dates": {"B": date(2026, 6, 9)}}
+    outcomes = compare_share(spark, root, str(tmp_path / "reports"), JUNE_10, **given).outcomes
+    assert_rows(
+        outcomes.selectExpr("project", "outcome", "ref_date", "overdue", "reason IS NOT NULL"),
+        [
+            ("A", "compared", JUNE_10, 1, False),
+            ("B", "compared", date(2026, 6, 9), 0, False),
+            ("C", "compared", JUNE_10, 0, False),
+            ("D", "bad_file", None, None, True),
+            ("F", "no_baseline", None, None, True),
+            ("G", "no_baseline", None, None, False),
+        ],
+    )
 
 
 def test_an_ingested_share_is_an_input_folder(spark, ingested):
@@ -88,7 +178,8 @@ def test_an_ingested_share_is_an_input_folder(spark, ingested):
     mapped = reconciliation.mapping_report(spark, folder).select("task_id", "new_start", "resource_names")
     assert_rows(mapped, [(2, "1/6/26", "Ana")])
     assert_rows(resources.resource_matrix(spark, folder), [("P", "SEMANAL", "Ana", "Prev", {"Sem 1": 40.0})])
-    assert_rows(read_input(spark, folder, "doc_register").select("weight"), [(0.25,)])
+    register = read_input(spark, folder, "doc_register").select("row_no", "weight")
+    assert_rows(register, [(2, 0.25), (10**10 + 2, None)])
     activities = read_input(spark, folder, "integrated_activities").select("project", "baseline_start")
     assert_rows(activities, [(None, datetime(2026, 6, 10, tzinfo=timezone.utc))])
 
@@ -190,6 +281,18 @@ def test_the_sample_schedules_are_typed_as_their_cells_say(spark, small_data, sa
     assert_matches_sql(tasks, workbooks_sql.UNPACKED_SCHEDULE_TASKS, unpacked)
 
 
+def test_the_sample_share_is_accounted_for_file_by_file(spark, small_data, sample_cells):
+    files = workbooks.ingest_share(spark, small_data).toArrow().to_pylist()
+    filled = {(cell["file_path"], cell["row_no"]) for cell in sample_cells if cell["sheet_no"] == 0}
+    lines = Counter(path for path, _ in filled)
+    assert len({file["file_path"] for file in files}) == len(files)
+    for file in files:
+        is_loaded = file["outcome"] == "loaded"
+        assert (file["documents"] is not None) == (file["role"] == "snapshot" and file["stored_rows"] > 0)
+        if file["role"] in ("baseline", "snapshot") or not is_loaded:
+            assert file["stored_rows"] == (lines[file["file_path"]] - 1) * is_loaded
+
+
 def test_the_stream_keeps_each_newest_sound_report(spark, small_data, sample_cells, tmp_path):
     reports = [cell for cell in sample_cells if cell["book_kind"] == "report"]
     apart = [{**cell, "project": cell["file_path"]} for cell in reports]

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plumbline.operators import dependencies, outline
+from plumbline.operators.network import Network
 from plumbline.queries import networks
 from plumbline.runtime import BLOCK_ROWS_SETTING
 from tests.results import assert_rows
@@ -122,13 +123,25 @@ def test_all_later_tasks_of_a_long_chain_wait(spark, length, shuffled):
     assert_rows(waiting, [(task, length - 1 - place) for place, task in enumerate(ids)])
 
 
-def test_a_chain_that_keeps_crossing_blocks_gets_larger_ones(spark, configure):
+def test_a_chain_that_keeps_crossing_blocks_is_contracted(spark, configure):
     configure(BLOCK_ROWS_SETTING, 500)
     ids, master = chain(spark, 2_000, shuffled=True)
     waiting = dependencies.blocking_tasks(master).select("task_id", "all_successors")
     assert_rows(waiting, zip(ids, reversed(range(2_000))))
 
 
+@pytest.mark.parametrize("reach", [1, 3])
+def test_a_plan_over_64_blocks_settles_in_a_few_passes(spark, configure, monkeypatch, reach):
+    configure(BLOCK_ROWS_SETTING, 200)
+    solve, passes, ids = Network._solve, [], range(64 * 200)
+    monkeypatch.setattr(Network, "_solve", lambda *given: passes.append(1) or solve(*given))
+    tasks = [(task, ";".join(map(str, range(max(task - reach, 0), task)))) for task in ids]
+    master = as_frame(spark, "master_tasks", lines("task_id predecessors", *tasks))
+    waiting = dependencies.blocking_tasks(master).select("task_id", "all_successors")
+    assert_rows(waiting, zip(ids, reversed(ids)))
+    assert len(passes) <= 12
+
+
 @long_chains
 def test_a_long_ring_is_one_cycle(spark, length, shuffled):
     ids, master = chain(spark, length, shuffled, closed=True)

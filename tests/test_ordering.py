@@ -51,6 +51,13 @@ def test_ranks_run_on_across_partitions(rows, configure, keys):
     assert_rows(ordering.with_rank(rows, keys, order, "rank"), rows_of(plain))
 
 
+def test_blocks_are_few_and_bounded_however_rows_are_numbered(spark, configure):
+    configure(BLOCK_ROWS_SETTING, 100)
+    sparse = spark.range(1_000).selectExpr("'P' AS project", "if(id < 300, id, id * 1000000) AS row_no")
+    sizes = dict(rows_of(ordering.in_blocks(sparse, ["project"]).groupBy(ordering.BLOCK).count()))
+    assert len(sizes) <= 14 and max(sizes.values()) == 100
+
+
 def test_a_short_group_is_in_both_head_and_tail(rows):
     ends = ordering.head_and_tail(rows, ["project"], ["row_no"], 2)
     lists = ends.groupBy("project", "list_name").agg(F.sort_array(F.collect_list("line_no")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plumbline.cli import named_queries
@@ -25,16 +26,44 @@ def unabridged(configure):
     configure("spark.sql.maxMetadataStringLength", 2_000)
 
 
+@pytest.fixture
+def steps_of(spark, tiny_data, monkeypatch):
+    """Runs a query, and gives the plans of everything that it writes and of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def run(name: str) -> list[str]:
+        result = named_queries()[name](spark, tiny_data)
+        return [*plans, plan_of(result)]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return run
+
+
 @pytest.mark.parametrize("name", [*ORDER_DEPENDENT, *MATCHING, "s_curve", "report_kpis", "resource_health"])
-def test_no_python_no_pairwise_join_and_no_forced_broadcast(spark, tiny_data, configure, name):
+def test_no_python_no_pairwise_join_and_no_forced_broadcast(steps_of, configure, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", "".join(steps_of(name)))
+
+
+@pytest.mark.parametrize("name", ["schedule_head_tail", "schedule_diff", "expected_by_discipline"])
+def test_the_snapshots_are_scanned_only_for_their_dates_and_for_the_current_rows(steps_of, name):
+    assert "".join(steps_of(name)).count("schedule_tasks.parquet") == 2
+
+
+def test_no_shuffle_carries_a_link_list_per_document(steps_of, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    plan = plan_of(named_queries()[name](spark, tiny_data))
-    assert not re.search("Python|InArrow|InPandas|Cartesian|Broadcast", plan)
+    [master] = [plan for plan in steps_of("reconcile_schedules") if "AS translated" in plan]
+    above_the_join = master.partition("Join")[0]
+    assert "translated" in above_the_join and "Exchange" not in above_the_join
 
 
 @pytest.mark.parametrize("name", [*ORDER_DEPENDENT, "integrated_timeline"])
-def test_windows_run_within_blocks_or_over_their_summaries(spark, tiny_data, name):
-    plan = plan_of(named_queries()[name](spark, tiny_data))
+def test_windows_run_within_blocks_or_over_their_summaries(steps_of, name):
+    plan = "".join(steps_of(name))
     windows = re.findall(r"windowspecdefinition\((.*?)specified", plan)
     assert windows and all("_block" in window for window in windows)
 

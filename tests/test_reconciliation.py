@@ -8,8 +8,10 @@ import pytest
 
 from plumbline.config import MatchingRules
 from plumbline.operators import packages, reconcile, spelling
-from plumbline.plans.reconciliation import Plans, reconcile_schedules
+from plumbline.plans.reconciliation import Plans, reconcile_schedules, reconcile_sheets
 from plumbline.queries import reconciliation
+from plumbline.vocabulary import PLAN_HEADERS, PLAN_SHEET
+from tests.books import archived
 from tests.results import assert_rows
 from tests.tables import as_frame, lines, write_inputs
 
@@ -104,6 +106,30 @@ def test_the_job_publishes_three_outputs_and_a_rerun_replaces_them(spark, data,
     )
 
 
+def test_coverage_by_hand(spark, data):
+    assert_rows(reconciliation.reconciliation_coverage(spark, data), [("P", 5, 1, 0, 1, 3, 1, 1, 2.5)])
+
+
+def test_a_master_sheet_comes_back_whole_with_four_columns_updated(spark, tmp_path):
+    def sheet(rows: list[dict]) -> list[list]:
+        columns = list(reversed(PLAN_HEADERS))
+        body = [[*map(row.get, columns), f"nota {row['row_no']}"] for row in rows]
+        return [[*map(PLAN_HEADERS.get, columns), "Notas"], *body, {5: "sem id", 9: "sem cabeçalho"}]
+
+    master = archived("P", "master", "m.xlsx", {"Capa": [["x"]], PLAN_SHEET: sheet(MASTER)})
+    partial = archived("Q", "master", "m.xlsx", {PLAN_SHEET: [["Id"], [1]]})
+    supplier = archived("P", "supplier", "s.xlsx", {PLAN_SHEET: sheet(SUPPLIER)})
+    cells = (as_frame(spark, "sheet_cells", book) for book in (master + partial, supplier))
+    output = reconcile_sheets(as_frame(spark, "doc_register", REGISTER), *cells, str(tmp_path))
+
+    expected = {(c["project"], c["row_no"], c["col_no"]): c["cell_value"] for c in master[1:] + partial}
+    expected |= {("P", 2, 1): "20/06/26", ("P", 4, 1): "20/06/26", ("P", 8, 0): "11TI+2 dias;13TI+2 dias"}
+    stored = output.read("master_cells").select("project", "row_no", "col_no", "cell_value")
+    assert_rows(stored, [(*place, value) for place, value in expected.items()])
+    rejected = output.read("rejected_books").selectExpr("project", "substring_index(reason, ' ', -1)")
+    assert_rows(rejected, [("P", "Tabela_Atribuição)"), ("Q", "Tabela_Tarefas)")])
+
+
 def test_a_delay_spreads_over_the_new_links(spark, data):
     assert_rows(reconciliation.reconciliation_impact(spark, data), [("P", 13, 0, 13), ("P", 17, 1, 13)])
 
@@ -129,7 +155,7 @@ def test_codes_and_rules_come_from_configuration(spark):
 
 
 def test_long_names_are_compared_whole(spark):
-    stem = "x" * 1500
+    stem = "x" * 20_000
     register = lines("doc_name", (f"{stem}ab",), (f"{stem}zzzz",), (" Curto",))
     master = lines("task_name", (f"{stem}ba",), (f"{stem}b",), ("curta",), ("CURTO",), task_id=1)
     found = spelling.near_name_matches(

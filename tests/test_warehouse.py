@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 
 import pytest
 
 from plumbline.config import GridLayout
 from plumbline.operators import resources
-from plumbline.plans import dashboards, history, loading, refresh
+from plumbline.plans import comparison, dashboards, history, loading, published, refresh
 from plumbline.queries import REF_DATE, dashboards_sql, warehouse_sql
 from plumbline.sources.store import TableStore
-from plumbline.sources.warehouse import TABLES, Warehouse
+from plumbline.sources.warehouse import REPORT_TABLES, TABLES, Warehouse
 from tests.books import archived, grid_sheets
-from tests.results import assert_matches_sql, assert_rows
-from tests.tables import as_frame, lines
+from tests.results import assert_matches_sql, assert_rows, rows_of
+from tests.tables import as_frame, lines, write_inputs
+
+LAST_WEEK = date(2026, 6, 3)
+
+
+@pytest.fixture(scope="module")
+def two_weeks(spark, tmp_path_factory):
+    """Projects A and B, whose one issue is due on 9 June, open last week and done this week.
+
+    This week B also has an open approval, entered twice, and an open grouping row.
+    """
+    document = "DE-X-0001-MB-M-00001"
+
+    def issues(progress: str, **snapshot: date) -> list[dict]:
+        row = (document, "Emissão inicial", progress, "01/06/26", "09/06/26", "09/06/26")
+        columns = "doc_name task pct_text start_text finish_text r0_finish_text"
+        return [task for project in "AB" for task in lines(columns, row, project=project, **snapshot)]
+
+    snapshots = issues("0", snapshot_date=LAST_WEEK) + issues("1", snapshot_date=REF_DATE)
+    more = [(2, document, "Aprovação"), (3, document, "Aprovação"), (4, "Civil", document)]
+    this_week = {"project": "B", "snapshot_date": REF_DATE, "start_text": "01/06/26"}
+    snapshots += lines("row_no doc_name task", *more, **this_week)
+    folder = tmp_path_factory.mktemp("weeks")
+    return write_inputs(folder, schedule_tasks=snapshots, baseline_tasks=issues("0"))
 
 
 def test_new_tables_are_empty_but_typed(spark, tmp_path):
@@ -89,9 +113,47 @@ def test_a_stopped_refresh_resumes_where_it_was(spark, tiny_data, tmp_path, monk
     repeated = refresh.weekly_refresh(spark, tiny_data, folder, REF_DATE)
     assert_matches_sql(repeated, warehouse_sql.WEEKLY_REFRESH, tiny_data)
     assert len(list(tmp_path.glob("actions/*"))) == 1
-    published = TableStore(spark, f"{folder}/dashboards")
-    assert_matches_sql(published.read("cards"), dashboards_sql.PROJECT_DASHBOARD, tiny_data)
-    assert_matches_sql(published.read("members"), dashboards_sql.PORTFOLIO_DASHBOARD, tiny_data)
+    shown = TableStore(spark, f"{folder}/dashboards")
+    assert_matches_sql(shown.read("cards"), dashboards_sql.PROJECT_DASHBOARD, tiny_data)
+    assert_matches_sql(shown.read("members"), dashboards_sql.PORTFOLIO_DASHBOARD, tiny_data)
+
+
+def test_refreshing_one_project_leaves_the_other_as_it_was(spark, two_weeks, tmp_path):
+    folder = str(tmp_path)
+    refresh.weekly_refresh(spark, two_weeks, folder, LAST_WEEK, snapshots_until=LAST_WEEK)
+    warehouse, shown = Warehouse(spark, folder), dashboards.warehouse_dashboards(spark, folder, None, True)
+    before = [rows_of(warehouse.read(name, ["B"])) for name in REPORT_TABLES]
+
+    outcomes = refresh.refresh_projects(spark, two_weeks, folder, ["A", "unknown"])
+
+    assert_rows(outcomes, [("A", "compared"), ("unknown", "no_baseline")])
+    for name, rows in zip(REPORT_TABLES, before):
+        assert_rows(warehouse.read(name, ["B"]), rows)
+    stored = loading.stored_reports(warehouse).select("project", "ref_date", "adherence", "task_rows")
+    assert_rows(stored, [("A", REF_DATE, 1.0, 0), ("B", LAST_WEEK, 0.0, 1)])
+    assert_rows(shown.read("worklists").select("project"), [("B",)])
+    assert_rows(shown.read("members").select("project", "progress_pct"), [("A", 100.0), ("B", 0.0)])
+    adherence = "get_json_object(fragment, '$.cards.adherence_pct')"
+    documents = shown.read("documents").selectExpr("project", adherence)
+    assert_rows(documents, [("A", "100.0"), ("B", "0.0"), ("INTEGRADO", None)])
+
+
+def test_each_projects_newest_readable_comparison_is_loaded(spark, two_weeks, tmp_path):
+    reports, folder = tmp_path / "reports", str(tmp_path / "warehouse")
+    comparison.compare_schedules(spark, two_weeks, str(reports), LAST_WEEK, REF_DATE)
+    comparison.compare_schedules(spark, two_weeks, str(reports), REF_DATE, REF_DATE, projects=["A"])
+    # A draft, a report without parts and a damaged report are made up for the test.
+    shutil.copytree(reports / "2026-06-10", reports / "_draft-stopped")
+    (reports / "2026-06-11").mkdir()
+    for path in shutil.copytree(reports / "2026-06-10", reports / "2026-06-12").glob("curve/*/*.parquet"):
+        path.write_bytes(b"damaged")
+
+    stored = published.load_published_comparison(spark, str(reports), folder)
+
+    revision = published.report_revision("file_path")
+    lines_stored = stored.select("project", revision, "ref_date", "adherence", "curve_rows", "task_rows")
+    assert_rows(lines_stored, [("A", 1, REF_DATE, 1.0, 9, 0), ("B", 0, LAST_WEEK, 0.0, 9, 1)])
+    assert list(Warehouse(spark, folder).mark(published.UNREADABLE_MARK)) == ["2026-06-11", "2026-06-12"]
 
 
 def test_snapshots_may_be_merged_late_twice_and_in_pieces(spark, tmp_path):
