@@ -105,7 +105,10 @@ def reconcile_sheets(
     def sheets(updates: DataFrame, lists: DataFrame) -> dict[str, Load]:
         changed = master_sheet.changed_cells(master.cells, master.layouts, updates)
         fill = partial(master_sheet.with_link_cells, lists=lists)
-        return {"master_cells": Load.whole(changed, master_sheet.CELL, fill), "rejected_books": Load.whole(rejected)}
+        return {
+            "master_cells": Load.whole(changed, master_sheet.CELL, fill),
+            "rejected_books": Load.whole(rejected),
+        }
 
     return _publish(plans, rules, sheets, output_folder)
 

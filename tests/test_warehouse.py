@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import re
 import shutil
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from plumbline.config import GridLayout
 from plumbline.operators import resources
 from plumbline.plans import comparison, dashboards, history, loading, published, refresh
-from plumbline.queries import REF_DATE, dashboards_sql, warehouse_sql
+from plumbline.queries import REF_DATE, comparison_sql, dashboards_sql, warehouse_sql
+from plumbline.queries.warehouse import load_published_comparison, refresh_projects
 from plumbline.sources.store import TableStore
 from plumbline.sources.warehouse import REPORT_TABLES, TABLES, Warehouse
+from tests.awkward import awkward_tables
 from tests.books import archived, grid_sheets
-from tests.results import assert_matches_sql, assert_rows, rows_of
+from tests.results import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.tables import as_frame, lines, write_inputs
 
 LAST_WEEK = date(2026, 6, 3)
@@ -168,3 +171,50 @@ def test_snapshots_may_be_merged_late_twice_and_in_pieces(spark, tmp_path):
         history.merge_snapshots(store, as_frame(spark, "schedule_tasks", rows))
     state = store.read("milestones").select("first_seen", "last_seen", "progress", "is_active")
     assert_rows(state, [(date(2026, 6, 3), date(2026, 6, 10), None, False)])
+
+
+def stored_as_of(folder: str, day: date) -> dict[str, dict]:
+    """Each project's KPIs, row counts and pending comments for another reference date, by SQL."""
+
+    def own(value: str, rows: str, condition: str = "true") -> str:
+        return f"(SELECT {value} FROM ({rows}) AS part WHERE part.project = kpis.project AND {condition})"
+
+    tasks, curve = comparison_sql.SPRINT_TASKS, comparison_sql.S_CURVE
+    sql = f"""
+        SELECT *, DATE '{REF_DATE}' AS ref_date,
+            {own("count(*)", comparison_sql.DISCIPLINE_SUMMARY)} AS discipline_rows,
+            {own("count(*)", curve)} AS curve_rows,
+            {own("coalesce(max(issue_actual_cum), 0)", curve)} AS issued,
+            {own("count(*)", tasks)} AS task_rows,
+            {own("count(*)", tasks, "sprint = 'Sprint Atual'")} AS current_tasks,
+            {own("count(*)", tasks, "sprint = 'Próximo Sprint'")} AS next_tasks,
+            {own("pending", dashboards_sql.PENDING_COMMENTS)} AS pending
+        FROM ({comparison_sql.SCHEDULE_KPIS}) AS kpis"""
+    sunday = day + timedelta(7 - day.isoweekday() % 7)
+    moved = {"10": day, "14": sunday, "21": sunday + timedelta(7)}
+    sql = re.sub(r"2026-06-(10|14|21)", lambda found: str(moved[found[1]]), sql)
+    return {row["project"]: row for row in run_sql(sql, folder).to_pylist()}
+
+
+def test_the_refreshed_projects_stand_at_their_own_dates_and_the_others_at_last_week(spark, tmp_path):
+    tables = awkward_tables(seed=1)
+    folder = write_inputs(tmp_path / "now", **tables)
+    older = [row for row in tables["schedule_tasks"] if row["snapshot_date"] <= LAST_WEEK]
+    before = stored_as_of(write_inputs(tmp_path / "before", **{**tables, "schedule_tasks": older}), LAST_WEEK)
+    expected = {project: {**row, "refreshed": False} for project, row in before.items()}
+    for day in {row["snapshot_date"] for row in tables["schedule_tasks"]}:
+        if day > date(2026, 6, 8):
+            fresh = (row for row in stored_as_of(folder, day).values() if row["snapshot_date"] == day)
+            expected |= {row["project"]: {**row, "refreshed": True} for row in fresh}
+    assert {row["refreshed"] for row in expected.values()} == {False, True}
+    found = refresh_projects(spark, folder)
+    assert_rows(found, [tuple(map(row.get, found.columns)) for row in expected.values()])
+
+
+def test_the_loaded_comparisons_hold_the_figures_of_their_reference_dates(spark, awkward_data):
+    revisions = [stored_as_of(awkward_data, day) for day in (LAST_WEEK, REF_DATE)]
+    newest = {project: int(row["snapshot_date"] > LAST_WEEK) for project, row in revisions[0].items()}
+    expected = [{**revisions[number][project], "revision": number} for project, number in newest.items()]
+    assert set(newest.values()) == {0, 1}
+    found = load_published_comparison(spark, awkward_data)
+    assert_rows(found, [tuple(map(row.get, found.columns)) for row in expected])
