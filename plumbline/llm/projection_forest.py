@@ -1,6 +1,6 @@
 """Near-duplicate embeddings by a forest of random-projection spill trees.
 
-A *cell* is a node of one tree. In each pass Spark sums up the cells, and those that are too large are split
+A *cell* is a node of one tree. In each pass Spark counts the cells, and those that are too large are split
 some levels deeper by random hyperplanes through their centre, each node having its own. A vector close to
 a hyperplane *spills* into both children. Leaves are compared exactly, and the links are united. Trees are
 grown on all rows and never leave the cluster, so there is no sample and no index to broadcast.
@@ -30,6 +30,7 @@ from plumbline.runtime import materialize
 
 _LEVELS_PER_PASS = 6
 _DIRECTIONS = 1_024
+_PARTIAL_SUMS = ["cell", "size", "axis", "total"]
 # A cell is split only if it is this many spill margins wide; else too many members would go both ways.
 _LEAST_WIDTH = 6
 
@@ -110,44 +111,39 @@ def _members(vectors: DataFrame) -> DataFrame:
 
 
 def _grow_leaves(points: DataFrame, forest: Forest) -> DataFrame:
-    """``node``, ``cell`` and the cell's ``size`` for every leaf that a point falls into."""
+    """``node``, ``cell`` and the cell's ``size`` for every leaf that a point falls into.
+
+    Passes hand on only which point is in which cell. Vectors are fetched for the crowded cells alone.
+    """
     trees = points.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
     root = F.xxhash64("scope", "tree", F.lit(forest.seed)).alias("cell")
-    rows = trees.select("node", "vector", root, F.lit(None).cast("bigint").alias("parent_size"))
+    members = trees.select("node", root, F.lit(None).cast("bigint").alias("parent_size"))
     leaves = []
     while True:
-        cells = materialize(_summaries(rows, forest))
-        placed = rows.drop("parent_size").join(cells, "cell")
-        leaves.append(placed.where("levels = 0").select("node", "cell", "size"))
-        if cells.where("levels > 0").isEmpty():
-            return reduce(DataFrame.unionByName, leaves)
-        rows = materialize(placed.where("levels > 0").mapInArrow(partial(_descend, forest), rows.schema))
-
-
-def _summaries(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Each cell's ``size``, the ``levels`` to split it by, and for that its ``centre``."""
-    schema = "cell bigint, size bigint, parent_size bigint, axis bigint, total double"
-    axes = rows.drop("node").mapInArrow(_partial_sums, schema).groupBy("cell", "axis")
-    axes = axes.agg(
-        F.sum("size").alias("size"),
-        F.max("parent_size").alias("parent_size"),
-        # Rounding hides the order of summation, so that every run grows the same trees.
-        F.round(F.sum("total") / F.sum("size"), 9).alias("mean"),
-    )
-    cells = axes.groupBy("cell", "size", "parent_size").agg(
+        sizes = materialize(members.groupBy("cell", "parent_size").agg(F.count("*").alias("size")))
+        sized = members.join(sizes, "cell").select("node", "cell", "size")
+        crowded = sizes.where((F.col("size") > forest.leaf_rows) & ~F.expr("size <=> parent_size"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, leaves, sized)
+        rows = members.join(crowded, "cell", "left_semi").join(points.select("node", "vector"), "node")
+        splits = materialize(_splits(rows, forest))
+        leaves.append(sized.join(splits, "cell", "left_anti").select(sized.columns))
+        members = materialize(rows.join(splits, "cell").mapInArrow(partial(_descend, forest), members.schema))
+
+
+def _splits(rows: DataFrame, forest: Forest) -> DataFrame:
+    """For each cell that is wide enough to split, its ``size``, its ``centre`` and the ``levels`` to go."""
+    schema = "cell bigint, size bigint, axis bigint, total double"
+    axes = rows.select("cell", "vector").mapInArrow(_partial_sums, schema).groupBy("cell", "axis")
+    # Rounding hides the order of summation, so that every run grows the same trees.
+    axes = axes.agg(F.sum("size").alias("size"), F.round(F.sum("total") / F.sum("size"), 9).alias("mean"))
+    cells = axes.groupBy("cell", "size").agg(
         F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"),
         (1 - F.sum(F.col("mean") ** 2)).alias("variance"),
     )
-    shrank = F.coalesce(F.col("size") < F.col("parent_size"), F.lit(True))
-    is_wide = F.col("variance") > (_LEAST_WIDTH * forest.margin) ** 2
-    splits = (F.col("size") > forest.leaf_rows) & shrank & is_wide
     levels = F.least(F.ceil(F.log2(F.col("size") / forest.leaf_rows)) + 1, F.lit(_LEVELS_PER_PASS))
-    return cells.select(
-        "cell",
-        "size",
-        F.when(splits, levels).otherwise(0).alias("levels"),
-        F.when(splits, F.col("centre")).alias("centre"),
-    )
+    wide = cells.where(F.col("variance") > (_LEAST_WIDTH * forest.margin) ** 2)
+    return wide.select("cell", "size", "centre", levels.alias("levels"))
 
 
 def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -169,12 +165,11 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, units in _by_dimension(batches):
         order = np.argsort(batch["cell"].to_numpy())
-        _, starts, sizes = np.unique(batch["cell"].to_numpy()[order], return_index=True, return_counts=True)
+        ordered = batch["cell"].to_numpy()[order]
+        cells, starts, sizes = np.unique(ordered, return_index=True, return_counts=True)
         totals = np.add.reduceat(units[order], starts)
         cell, axis = np.indices(totals.shape).reshape(2, -1)
-        firsts = batch.select(["cell", "parent_size"]).take(order[starts][cell])
-        columns = [firsts["cell"], sizes[cell], firsts["parent_size"], axis, totals.ravel()]
-        yield pa.record_batch(columns, ["cell", "size", "parent_size", "axis", "total"])
+        yield pa.record_batch([cells[cell], sizes[cell], axis, totals.ravel()], _PARTIAL_SUMS)
 
 
 def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +187,9 @@ def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             child, moved = np.nonzero(goes)
             rows, cells = rows[moved], cells[moved]
             cells = np.where(child, mixed(cells + child.view(np.uint64)), cells)
-        copied = batch.select(["node", "vector", "size"]).take(rows)
-        columns = [copied["node"], copied["vector"], cells.view(np.int64), copied["size"]]
-        yield pa.record_batch(columns, ["node", "vector", "cell", "parent_size"])
+        copied = batch.select(["node", "size"]).take(rows)
+        columns = {"node": copied["node"], "cell": cells.view(np.int64), "parent_size": copied["size"]}
+        yield pa.record_batch(columns)
 
 
 def _compare_leaves(points: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
