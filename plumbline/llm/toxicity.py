@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbline.llm.additive import logistic
+from plumbline.llm.characters import KINDS, SPACE, JoinedTexts, runs, span_hashes
 from plumbline.llm.lexicon import STEM_MARK, FoldedTexts, Matcher
 from plumbline.llm.tasks import WORD_SLICE_BYTES, flat_lists, list_array, map_texts, sliced, text_score
 from plumbline.runtime import drops_intermediates, materialize
@@ -36,7 +38,8 @@ EXCEPTION_PHRASES = (
     "trash cans",
 )
 # A term is a mere companion of a stronger one if that one is in this share of its uses.
-_COMPANION_SHARE = 0.95
+_COMPANION_SHARE = 0.85
+_SHINGLE_WORDS = 5
 _NEWTON_STEPS = 100
 
 
@@ -105,12 +108,15 @@ def fit_lexicon(
     A term weighs its precision. Without both labels, or without any telling term, ``known`` is returned.
     """
     examples = materialize(examples)
-    words = materialize(_word_uses(examples))
-    toxic, uses = words.agg(F.sum("toxic"), F.sum("uses")).first()
+    originals = materialize(_without_near_copies(examples))
+    words = materialize(_word_uses(originals))
+    toxic, uses, vocabulary = words.agg(F.sum("toxic"), F.sum("uses"), F.count("*")).first()
     if not uses or toxic in (0, uses):
         return known
+    # Among n words, the best reaches a statistic of about 2 ln n by chance alone.
+    learning = replace(learning, min_evidence=max(learning.min_evidence, 2 * math.log(vocabulary)))
     candidates = _candidates(words, toxic / uses, learning)
-    chosen = _independent(candidates, _toxic_holders(examples, candidates, known.exceptions))
+    chosen = _independent(candidates, _toxic_holders(originals, candidates, known.exceptions))
     if not chosen:
         return known
 
@@ -126,6 +132,23 @@ def fit_lexicon(
     return _calibrated(learned, examples)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One text of those with the same label and MinHash, or each word of a copied text would seem telling."""
+
+    def min_hashes(texts: list[str]) -> np.ndarray:
+        joined = JoinedTexts(texts)
+        starts, ends = runs(joined.through(KINDS) != SPACE)
+        owners = joined.owners(starts)
+        final_words = np.searchsorted(owners, owners, "right") - 1
+        last_words = np.minimum(np.arange(len(starts)) + _SHINGLE_WORDS - 1, final_words)
+        least = np.full(len(texts), np.inf)
+        np.minimum.at(least, owners, span_hashes(joined.codes, starts, ends[last_words]).astype(float))
+        return least
+
+    families = examples.select("label", "text", text_score(min_hashes, "text").alias("family"))
+    return families.groupBy("label", "family").agg(F.min("text").alias("text")).drop("family")
+
+
 def _word_uses(examples: DataFrame) -> DataFrame:
     """For each ``word``, in how many texts it has ``uses`` and how many of those are ``toxic``."""
 

@@ -111,6 +111,7 @@ def test_a_learned_lexicon_takes_stems_and_not_the_words_of_a_copied_text(spark)
     clean = [(0, f"{prose(n, 40)} {'zorgx' * (n % 20 == 0)}") for n in range(200)]
     toxic = [(1, f"{prose(n, 40)} zorg{'abcdef'[n % 6]} zorg{'ghjk'[n % 4]}") for n in range(200, 230)]
     copies = [(1, f"quux zorga {prose(n, 3)}") for n in range(25)]
+    copies += [(1, f"xyzzy {prose(7, 200)} {n}") for n in range(12)]
     lexicon = toxicity.fit_lexicon(frame(spark, "label int, text string", clean + toxic + copies))
     assert list(lexicon.weights) == ["zorg*"] and "zorgx" in lexicon.exceptions
     kept = toxicity.drop_toxic(documents(spark, [(1, "Z0RGZ and zorgy"), (2, "zorgx quux zorgx")]), lexicon)
