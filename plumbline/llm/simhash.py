@@ -87,13 +87,15 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     keepers = _grouped(docs, simhash).groupBy("group").agg(F.min_by("document", rank).alias("document"))
     others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
     rows = docs.select(
-        document_key(docs).alias("document"),
+        F.to_json(document_key(docs)).alias("document"),
         F.xxhash64(F.to_json(F.struct(*others))).alias("tie_break"),
         F.struct("*").alias("row"),
     )
     copy = F.row_number().over(Window.partitionBy("document").orderBy("tie_break"))
     single = rows.withColumn("copy", copy).where("copy = 1")
-    return single.join(materialize(keepers.select("document")), "document", "left_semi").select("row.*")
+    # As text, the key has one type on both sides, so the join reuses the window's shuffle of the documents.
+    kept = materialize(keepers.select(F.to_json("document").alias("document")))
+    return single.join(kept, "document", "left_semi").select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
