@@ -134,7 +134,8 @@ def _grow_leaves(points: DataFrame, forest: Forest) -> DataFrame:
 def _splits(rows: DataFrame, forest: Forest) -> DataFrame:
     """For each cell that is wide enough to split, its ``size``, its ``centre`` and the ``levels`` to go."""
     schema = "cell bigint, size bigint, axis bigint, total double"
-    axes = rows.select("cell", "vector").mapInArrow(_partial_sums, schema).groupBy("cell", "axis")
+    by_cell = rows.select("cell", "vector").sortWithinPartitions("cell")
+    axes = by_cell.mapInArrow(_partial_sums, schema).groupBy("cell", "axis")
     # Rounding hides the order of summation, so that every run grows the same trees.
     axes = axes.agg(F.sum("size").alias("size"), F.round(F.sum("total") / F.sum("size"), 9).alias("mean"))
     cells = axes.groupBy("cell", "size").agg(
