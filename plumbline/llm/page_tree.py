@@ -63,11 +63,13 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node("#page", 0, 0)]
         self._path, self._open = [0], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._muted_by: list[str] = []
+        # An element that holds no prose, and the elements that are open within it.
+        self._muted_by, self._open_muted = [], Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _NOT_PROSE:
+        if tag in _NOT_PROSE or (self._muted_by and tag not in _VOID):
             self._muted_by.append(tag)
+            self._open_muted[tag] += 1
         elif self._muted_by or tag in _SKIPPED:
             return
         elif tag == "a":
@@ -78,17 +80,19 @@ class _TreeBuilder(HTMLParser):
             self._open_element(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
-        if self._muted_by and self._muted_by[-1] == tag:
-            self._muted_by.pop()
-        elif self._muted_by:
-            return
+        if self._open_muted[tag]:
+            while self._close_muted() != tag:
+                pass
         elif tag == "a":
             self._in_link = False
         elif self._open[tag]:
+            # A control or drawing that was never closed ends with the element around it.
+            while self._muted_by:
+                self._close_muted()
             self.end_block()
             while self._close_element() != tag:
                 pass
-        elif tag == "p":
+        elif tag == "p" and not self._muted_by:
             self.end_block()
 
     def handle_data(self, data: str) -> None:
@@ -115,6 +119,11 @@ class _TreeBuilder(HTMLParser):
         self._open[tag] += 1
         self.nodes.append(node)
 
+    def _close_muted(self) -> str:
+        tag = self._muted_by.pop()
+        self._open_muted[tag] -= 1
+        return tag
+
     def _close_element(self) -> str:
         tag = self.nodes[self._path.pop()].tag
         self._open[tag] -= 1

@@ -92,6 +92,9 @@ def test_odd_pages(spark):
         f"<nav>{MENU}</nav>": "",
         messy: "a&b é inline\nnext",
         "<![odd[x]]></div><article>1 < 2": "1 < 2",
+        "<nav><button><svg><path></button></nav><article>after an open drawing": "after an open drawing",
+        "<div><select><option>one</div><article>after an open control": "after an open control",
+        "<article><div>in<button><div>Share</div>now</button>side</div>": "inside",
         f"<article>{'<div>' * 3_000}{long}": long,
     }
     rows = [(None, None, page) for page in cases] * 2
