@@ -145,11 +145,13 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
     """
     known = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
     known = known.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER.pattern))
-    sizes = dict(known.groupBy("lang").count().orderBy("lang").limit(_MAX_LANGUAGES + 1).collect())
+    counts = known.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
+    counts = counts.orderBy("lang").limit(_MAX_LANGUAGES + 1).collect()
+    rows, sizes = sum(count for _, count, _ in counts), {lang: distinct for lang, _, distinct in counts}
     if len(sizes) > _MAX_LANGUAGES:
         raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
     frequencies = _document_frequencies(known, training.ngrams)
-    inverse = 1 + np.log((1 + sum(sizes.values())) / (1 + frequencies), dtype=np.float32)
+    inverse = 1 + np.log((1 + rows) / (1 + frequencies), dtype=np.float32)
     leader = _Leader(training, *np.zeros((2, len(sizes), len(inverse)), np.float32))
     model = LanguageModel(tuple(sizes), training.ngrams, inverse, np.zeros((0, len(inverse))))
     if not sizes:
@@ -204,7 +206,11 @@ def _document_frequencies(known: DataFrame, ngrams: Ngrams) -> np.ndarray:
 
 
 def _sample(known: DataFrame, sizes: dict[str, int], training: Training) -> DataFrame:
-    """``label``, ``text``, ``shard`` and ``calibrates``. Texts are thinned by hash before any shuffle."""
+    """``label``, ``text``, ``shard`` and ``calibrates``.
+
+    Texts are thinned by hash before any shuffle. ``sizes`` are the languages' numbers of distinct texts, so
+    that the copies of one do not crowd out the others.
+    """
     label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
     draw = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[label])
     drawn = known.where(draw < training.max_texts_per_language).select(label.alias("label"), "text")

@@ -144,6 +144,14 @@ def test_odd_documents_get_a_language_from_a_sparse_model(spark):
     assert_rows(found, [(*row, row[1] != "und") for row in expected])
 
 
+def test_a_language_that_is_mostly_copies_of_one_text_is_still_learned(spark):
+    known = [(prose(n, 30, syllables), lang) for lang, syllables in TONGUES.items() for n in range(10)]
+    rows = frame(spark, "text string, lang string", known + [("zzz", "cc")] * 20_000)
+    model = language.fit_languages(rows, language.Training(max_texts_per_language=20, epochs=1))
+    logits = model.logits([prose(99, 30, TONGUES["cc"])])[0]
+    assert logits[2] > max(logits[:2]) + 1
+
+
 def test_without_known_languages_all_are_undetermined(spark):
     model = language.fit_languages(frame(spark, "text string, lang string", []))
     assert_rows(language.identify_languages(documents(spark, [(1, "word")]), model), [(1, "und", 0.0)])
