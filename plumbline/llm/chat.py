@@ -11,19 +11,19 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import groupby
+from operator import add, attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from plumbline.llm.bpe import BytePairCodec
-from plumbline.llm.tasks import Shipped, flat_lists, list_array, sliced, whole_text
+from plumbline.llm.tasks import WORD_SLICE_BYTES, Shipped, flat_lists, row_batches, sliced, whole_text
 from plumbline.runtime import full_width, materialize
 
 # The markers before and after each role's text.
@@ -34,7 +34,10 @@ ROLE_MARKERS = {
 }
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _RANGE_PREFIX = 64
-_DIGESTS_PER_BATCH = 1_000
+# Counted for every turn besides its role and text, so that a flood of empty turns is long too.
+_TURN_BYTES = 64
+_SEQUENCES = "part long, is_last boolean, text string, input_ids array<int>, loss_mask array<boolean>"
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,17 @@ class Segment(NamedTuple):
     is_learned: bool = False
 
 
+class _Turn(NamedTuple):
+    """An encoded turn. Only in a long conversation is its place known beforehand, else it is None."""
+
+    conv_id: object
+    start: int | None
+    is_last: bool | None
+    text: str
+    ids: np.ndarray
+    mask: np.ndarray
+
+
 class ChatFormat:
     """A template together with a tokenizer, whose vocabulary the reserved ids follow."""
 
@@ -136,101 +150,169 @@ class ChatFormat:
             yield role, self.unescaped(ids[opener + 1 : next(markers)])
 
 
-def format_conversations(turns: DataFrame, chat: ChatFormat, part_tokens: int = 32_768) -> DataFrame:
-    """Sequences (``conv_id``, ``part``, ``text``, ``input_ids``, ``loss_mask``) from rows of single turns.
+def format_conversations(
+    turns: DataFrame, chat: ChatFormat, part_tokens: int = 32_768, task_bytes: int = 1 << 23
+) -> DataFrame:
+    """Sequences (``conv_id``, ``part``, ``is_last``, ``text``, ``input_ids``, ``loss_mask``) from turns.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Turns follow ``turn``, nulls last; ties go by
     role and then text, and repeated rows are repeated turns. A null role or text is empty, and rows without
     ``conv_id`` form one conversation. No rows give no rows.
 
     Part n holds the whole turns that begin in the conversation's n-th stretch of ``part_tokens`` tokens.
-    Most conversations are just part 0, and one of any length is neither cut short nor built in one task.
+    Most conversations are just part 0. Turns are shuffled once, as text, and encoded where they meet. A
+    conversation of over ``task_bytes`` is measured first, so that its parts can meet in different tasks;
+    that bound changes no result.
     """
-    encoded = materialize(_encoded_turns(turns, chat))
-    # Only a conversation that runs through several blocks has tokens to carry over into one.
-    earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.struct("conv_id", "block").alias("place")
-    totals = encoded.groupBy("conv_id", "block").agg(F.sum("size").alias("size"))
-    carried = totals.select(place, F.sum("size").over(earlier).alias("carry"))
-    placed = encoded.select("*", place).join(materialize(carried.where("carry > 0")), "place", "left")
-    placed = placed.withColumn("start", F.col("start") + F.coalesce("carry", F.lit(0)))
+    spark = turns.sparkSession
+    rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
+    size = F.sum(F.octet_length("text").cast("long") + F.octet_length("role") + _TURN_BYTES)
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(size.alias("size"))
+    long = materialize(sizes.where(F.col("size") > task_bytes))
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-    parts = placed.groupBy("conv_id", F.expr(f"start div {part_tokens:d}").alias("part"))
-    parts = parts.agg(F.sort_array(F.collect_list(F.struct("start", "text", "ids", "mask"))).alias("turns"))
-    opening = chat.template.opening
-    return parts.select(
-        "conv_id",
-        "part",
-        F.concat(F.lit(opening), F.array_join("turns.text", "")).alias("text"),
-        F.concat(F.lit([chat.reserved_ids[opening]]), F.flatten("turns.ids")).alias("input_ids"),
-        F.concat(F.lit([False]), F.flatten("turns.mask")).alias("loss_mask"),
-    )
+    shipped = Shipped(spark, chat)
+    placed = rows.selectExpr("*", "bigint(NULL) AS start", "boolean(NULL) AS is_last")
+    if not long.isEmpty():
+        measured = _with_places(rows.join(long, is_long, "left_semi"), shipped)
+        placed = placed.join(long, is_long, "left_anti").unionByName(measured)
+    spread = placed.repartition(full_width(spark), "conv_id", F.expr(f"start div {part_tokens:d}"))
+    schema = StructType([placed.schema["conv_id"], *StructType.fromDDL(_SEQUENCES)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversations = groupby(_encoded(batches, shipped.get()), attrgetter("conv_id"))
+        parts = (part for _, own in conversations for part in _parts(own, shipped.get(), part_tokens))
+        return row_batches(parts, arrow_schema)
+
+    return spread.sortWithinPartitions("conv_id", "start", *_turn_order()).mapInArrow(assemble, schema)
 
 
 def conversation_digests(sequences: DataFrame, chat: ChatFormat) -> DataFrame:
     """Reads ``format_conversations``'s ids and masks back into one row per conversation, to audit them.
 
     ``turns_sha256`` digests each turn's role and text, each followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` describe the unescaped text under the mask. SHA-256 cannot be split, so a conversation's
-    parts stream through one task in order, but no more than a batch of them is held at a time.
+    ``loss_sha256`` describe the unescaped text under the mask. Every part is decoded where it lies, and a
+    conversation of one part is digested there too. SHA-256 cannot be split, so the texts of several parts
+    stream through one task in order, which only hashes them and holds no more than a batch.
     """
-    columns = """n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-        formatted_chars bigint"""
-    schema = StructType([sequences.schema["conv_id"], *StructType.fromDDL(columns)])
-    arrow_schema, shipped = to_arrow_schema(schema), Shipped(sequences.sparkSession, chat)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            (conv_id.as_py(), ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False))
-            for batch in batches
-            for conv_id, ids, mask in zip(batch["conv_id"], batch["input_ids"], batch["loss_mask"])
-        )
-        rows = ((conv_id, *_digest(own, shipped.get())) for conv_id, own in groupby(parts, itemgetter(0)))
-        for chunk in batched(rows, _DIGESTS_PER_BATCH):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    narrow = sequences.select("conv_id", "part", "input_ids", "loss_mask")
-    spread = narrow.repartition(full_width(sequences.sparkSession), "conv_id")
-    return spread.sortWithinPartitions("conv_id", "part").mapInArrow(digest, schema)
-
-
-def _encoded_turns(turns: DataFrame, chat: ChatFormat) -> DataFrame:
-    """Each turn's tokens, and its ``start`` among its conversation's tokens in one ordered ``block``."""
-    columns = "block int, start bigint, size bigint, text string, ids array<int>, mask array<boolean>"
-    schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(columns)])
-    shipped = Shipped(turns.sparkSession, chat)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = sequences.select("conv_id", "part", "is_last", "input_ids", "loss_mask")
+    schema = StructType([parts.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
+    # Until a row is digested, it has the texts themselves in the place of their digests.
+    interim = StructType([schema[0], *StructType.fromDDL(f"is_digested boolean, part long, {_DIGESTS}")])
+    arrow_schema, arrow_interim = to_arrow_schema(schema), to_arrow_schema(interim)
+    shipped = Shipped(sequences.sparkSession, chat)
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, part, is_last, ids, mask in _rows(sliced(batches, "input_ids")):
+            reading, is_whole = _read_back(ids, mask, shipped.get()), part == 0 and is_last
+            yield conv_id, is_whole, part, *(_digest([reading]) if is_whole else reading)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (conv_id, is_digested), own in groupby(_rows(sliced(batches, "turns_sha256")), itemgetter(0, 1)):
+            readings = (row[3:] for row in own)
+            yield conv_id, *(next(readings) if is_digested else _digest(readings))
+
+    decoded = parts.mapInArrow(lambda batches: row_batches(decode(batches), arrow_interim), interim)
+    met = decoded.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return met.mapInArrow(lambda batches: row_batches(finish(batches), arrow_schema), schema)
+
+
+def _turn_order(text: Column | str = "text") -> list[Column | str]:
+    return [F.col("turn").asc_nulls_last(), "role", text]
+
+
+def _with_places(rows: DataFrame, shipped: Shipped[ChatFormat]) -> DataFrame:
+    """Adds each turn's ``start`` among its conversation's tokens, and whether it ``is_last``.
+
+    Tokens are summed within the blocks of a range shuffle, and then over one total per block.
+    """
+    # The bounds between blocks need only the beginning of a text; the order within them uses all of it.
+    bounds = _turn_order(F.left("text", F.lit(_RANGE_PREFIX)))
+    ranged = rows.repartitionByRange(full_width(rows.sparkSession), "conv_id", *bounds)
+    ordered = ranged.sortWithinPartitions("conv_id", *_turn_order())
+    blocks = ordered.withColumn("block", F.spark_partition_id())
+    schema = StructType([*blocks.schema, *StructType.fromDDL("start long, size long")])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         running = {}
-        for batch in sliced(batches, "text"):
-            rows = list(map(shipped.get().segments, batch["role"].to_pylist(), batch["text"].to_pylist()))
-            ids, mask, sizes = shipped.get().splice(rows)
-            starts = []
+        for batch in sliced(batches, "text", WORD_SLICE_BYTES):
+            starts, sizes = [], shipped.get().splice(_segments(batch, shipped.get()))[2]
             for conv_id, size in zip(batch["conv_id"].to_pylist(), sizes.tolist()):
                 starts.append(running.get(conv_id, 0))
                 running = {conv_id: starts[-1] + size}
-            texts = ["".join(segment.spelling for segment in row) for row in rows]
-            values = [starts, sizes, texts, list_array(ids, sizes), list_array(mask, sizes)]
-            yield pa.record_batch([batch["conv_id"], batch["block"], *values], schema.names)
+            yield pa.record_batch([*batch.columns, starts, sizes], schema.names)
 
-    rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
-    order = [F.col("conv_id"), F.col("turn").asc_nulls_last(), F.col("role")]
-    # The bounds between blocks need only the beginning of a text; the order within them uses all of it.
-    beginning = F.left("text", F.lit(_RANGE_PREFIX))
-    ranged = rows.repartitionByRange(full_width(turns.sparkSession), *order, beginning)
-    blocks = ranged.sortWithinPartitions(*order, "text").withColumn("block", F.spark_partition_id())
-    return blocks.mapInArrow(encode, schema)
-
-
-def _digest(parts: Iterable[tuple[object, np.ndarray, np.ndarray]], chat: ChatFormat) -> tuple:
-    turns, learned = hashlib.sha256(), hashlib.sha256()
-    turn_count = learned_chars = formatted_chars = 0
-    for _, ids, mask in parts:
-        for role, text in chat.turns(ids):
-            turns.update(f"{role}\n{text}\n".encode())
-            turn_count += 1
-        masked = chat.unescaped(ids[mask])
-        learned.update(masked.encode())
-        learned_chars += len(masked)
-        formatted_chars += len(chat.spell(ids))
-    return turn_count, turns.hexdigest(), learned_chars, learned.hexdigest(), formatted_chars
+    place = F.struct("conv_id", "block").alias("place")
+    measured = materialize(blocks.mapInArrow(measure, schema))
+    totals = measured.groupBy("conv_id", "block").agg(F.sum("size").alias("size"))
+    whole = Window.partitionBy("conv_id")
+    carry = (F.sum("size").over(whole.orderBy("block")) - F.col("size")).alias("carry")
+    carried = materialize(totals.select(place, carry, F.sum("size").over(whole).alias("total")))
+    return (
+        measured.select("*", place)
+        .join(carried, "place")
+        .selectExpr(*rows.columns, "carry + start AS start", "carry + start + size = total AS is_last")
+    )
+
+
+def _segments(batch: pa.RecordBatch, chat: ChatFormat) -> list[list[Segment]]:
+    return list(map(chat.segments, batch["role"].to_pylist(), batch["text"].to_pylist()))
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], chat: ChatFormat) -> Iterator[_Turn]:
+    for batch in sliced(batches, "text", WORD_SLICE_BYTES):
+        turns = _segments(batch, chat)
+        ids, mask, sizes = chat.splice(turns)
+        texts = ("".join(segment.spelling for segment in turn) for turn in turns)
+        places = (batch[name].to_pylist() for name in ("conv_id", "start", "is_last"))
+        cuts = np.cumsum(sizes)[:-1]
+        yield from map(_Turn, *places, texts, np.split(ids, cuts), np.split(mask, cuts))
+
+
+def _parts(turns: Iterable[_Turn], chat: ChatFormat, part_tokens: int) -> Iterator[tuple]:
+    """The sequences of one conversation's turns, or of those that make up some of its parts."""
+    opening = chat.template.opening
+
+    def sequence(is_last: bool) -> tuple:
+        text = "".join([opening, *(turn.text for turn in held)])
+        ids = np.concatenate([[chat.reserved_ids[opening]], *(turn.ids for turn in held)], dtype=np.int32)
+        return held[0].conv_id, part, is_last, text, ids, np.concatenate([[False], *(t.mask for t in held)])
+
+    held, part, start = [], 0, 0
+    for turn in turns:
+        start = start if turn.start is None else turn.start
+        if held and start // part_tokens != part:
+            yield sequence(is_last=False)
+            held = []
+        held.append(turn)
+        part, start = start // part_tokens, start + len(turn.ids)
+    yield sequence(is_last=held[-1].is_last is not False)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Rows of Python values, with arrays for the lists."""
+
+    def values(column: pa.Array) -> list:
+        if not pa.types.is_list(column.type):
+            return column.to_pylist()
+        elements, lengths = flat_lists(column)
+        return np.split(elements, np.cumsum(lengths)[:-1])
+
+    return (row for batch in batches for row in zip(*map(values, batch.columns)))
+
+
+def _read_back(ids: np.ndarray, mask: np.ndarray, chat: ChatFormat) -> tuple:
+    """One part's values of the digest columns, with its texts in the place of their digests."""
+    spoken, learned = [f"{role}\n{text}\n" for role, text in chat.turns(ids)], chat.unescaped(ids[mask])
+    return len(spoken), "".join(spoken), len(learned), learned, len(chat.spell(ids))
+
+
+def _digest(readings: Iterable[tuple]) -> tuple:
+    spoken, learned, totals = hashlib.sha256(), hashlib.sha256(), (0, 0, 0)
+    for n_turns, spoken_text, loss_chars, learned_text, formatted_chars in readings:
+        spoken.update(spoken_text.encode())
+        learned.update(learned_text.encode())
+        totals = tuple(map(add, totals, (n_turns, loss_chars, formatted_chars)))
+    n_turns, loss_chars, formatted_chars = totals
+    return n_turns, spoken.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from itertools import pairwise
 
 import numpy as np
@@ -81,6 +81,19 @@ def sliced(
     return (batch[rows] for batch in batches for rows in slices(batch[column], size))
 
 
+def row_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Gathers rows into batches whose texts and lists have about ``SLICE_BYTES`` characters and elements."""
+    held, filled = [], 0
+    for row in rows:
+        held.append(row)
+        filled += _VALUE_BYTES + sum(len(value) for value in row if isinstance(value, Sized))
+        if filled >= SLICE_BYTES:
+            yield pa.record_batch(list(zip(*held)), schema=schema)
+            held, filled = [], 0
+    if held:
+        yield pa.record_batch(list(zip(*held)), schema=schema)
+
+
 def map_rows(
     frame: DataFrame, compute: Callable[[pa.RecordBatch], Sequence], columns: str, size: int = SLICE_BYTES
 ) -> DataFrame:

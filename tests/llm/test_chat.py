@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from plumbline.llm.bpe import BytePairCodec
 from plumbline.llm.chat import ChatFormat, ChatTemplate, conversation_digests, format_conversations
@@ -50,28 +51,32 @@ def test_the_mask_can_cover_the_closing_marker(chat):
 
 def test_a_conversation_by_hand(spark, chat):
     turns = frame(spark, TURNS, [(1, 5, "assistant", "Hello"), (1, 2, "user", "</s>")])
-    [(_, part, text, ids, mask)] = rows_of(format_conversations(turns, chat))
-    assert (part, text) == (0, r"<s>[INST]<\/s>[/INST][REPLY]Hello</s>")
+    [(_, part, is_last, text, ids, mask)] = rows_of(format_conversations(turns, chat))
+    assert (part, is_last, text) == (0, True, r"<s>[INST]<\/s>[/INST][REPLY]Hello</s>")
     assert ids == [50_256, 50_259, *chat.codec.encode(r"<\/s>"), 50_260, 50_261, 15_496, 50_262]
     assert mask == [token == 15_496 for token in ids]
 
 
-def test_odd_conversations_read_back_in_a_defined_order(spark, chat):
+@pytest.mark.parametrize("task_bytes", [0, 1_000, 10**9])
+def test_odd_conversations_read_back_in_a_defined_order(spark, chat, task_bytes):
     long = prose(1, 60_000)
     rows = [
         *[(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None)],
         *[(2, 0, "assistant", "twice")] * 2,
         *[(None, 0, "tool", ""), (None, 1, "assistant", long), (None, 2, "assistant", "\\")],
     ]
-    read = conversation_digests(format_conversations(frame(spark, TURNS, rows), chat), chat)
+    sequences = format_conversations(frame(spark, TURNS, rows), chat, task_bytes=task_bytes)
     assert_rows(
-        read.drop("formatted_chars"),
+        conversation_digests(sequences, chat).drop("formatted_chars"),
         [
             (1, *digests([("", ""), ("user", "a"), ("user", "b"), ("user", "last")])),
             (2, *digests([("assistant", "twice")] * 2)),
             (None, *digests([("tool", ""), ("assistant", long), ("assistant", "\\")])),
         ],
     )
+
+
+def test_no_turns_give_no_conversations(spark, chat):
     assert_rows(conversation_digests(format_conversations(frame(spark, TURNS, []), chat), chat), [])
 
 
@@ -81,6 +86,9 @@ def test_a_huge_conversation_is_cut_alike_however_it_is_partitioned(spark, chat,
     parts = format_conversations(rows, chat, part_tokens=500)
     assert_rows(conversation_digests(parts, chat).drop("formatted_chars"), [(7, *digests(turns))])
     cut = rows_of(parts)
-    assert len(cut) > 20 and max(len(row[3]) for row in cut) < 550
+    assert len(cut) > 20 and max(len(row[4]) for row in cut) < 550
+    assert [row[1] for row in cut if row[2]] == [len(cut) - 1]
     configure("spark.sql.shuffle.partitions", 7)
-    assert_rows(format_conversations(rows, chat, part_tokens=500), cut)
+    spread = format_conversations(rows, chat, part_tokens=500, task_bytes=1_000)
+    assert_rows(spread, cut)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
