@@ -110,11 +110,9 @@ def critical_path(tasks: DataFrame) -> DataFrame:
     between two starts, so both passes are longest paths: forwards to the earliest start, and
     backwards to the time that must still follow a start. Tasks on or behind a cycle get nulls.
     """
-    nodes = number_nodes(
-        tasks.selectExpr(
-            "project AS graph", "task_id AS name", "row_no", "duration_text", "predecessors"
-        ).withColumn("duration", duration("duration_text"))
-    )
+    rows = tasks.withColumn("duration", duration("duration_text"))
+    rows = rows.selectExpr("project AS graph", "task_id AS name", "row_no", "duration", "predecessors")
+    nodes = number_nodes(rows, _named_links(rows))
     sources = nodes.selectExpr(
         "graph", "name AS predecessor_id", "node AS source", "duration AS source_duration"
     )
@@ -153,8 +151,11 @@ def _task_network(tasks: DataFrame, plan: Sequence[str]) -> tuple[DataFrame, Net
     """One node per task id of each plan, with the links of all its rows."""
     graph = F.col(plan[0]) if len(plan) == 1 else F.to_json(F.array(*plan))
     rows = tasks.withColumns({"graph": graph, "name": F.col("task_id")})
-    nodes = number_nodes(rows.select("graph", "name", "row_no", *plan))
-    links = predecessor_links(rows).selectExpr(
-        "graph", "predecessor_id AS source", "name AS target", "1 AS weight"
-    )
+    links = _named_links(rows)
+    nodes = number_nodes(rows.select("graph", "name", "row_no", *plan), links)
     return nodes, Network.of(resolve_links(links, nodes))
+
+
+def _named_links(rows: DataFrame) -> DataFrame:
+    links = predecessor_links(rows)
+    return links.selectExpr("graph", "predecessor_id AS source", "name AS target", "1 AS weight")

@@ -30,16 +30,11 @@ def reconciliation_impact(master: DataFrame, mapped: DataFrame, links: DataFrame
     unchanged = master.join(relinked, ["project", "row_no"], "left_anti")
     packages = mapped.select("project", "package_row", "package_id").distinct()
 
-    nodes = number_nodes(
-        stacked(
-            [
-                _nodes(master, _TASK, "task_id", "row_no"),
-                _nodes(packages, _MAPPED_TO, "package_id", "package_row"),
-                _nodes(packages, _LINKS_OF, "package_row", "package_row"),
-            ]
-        ),
-        ["kind", "row_no"],
-    )
+    names = [
+        _nodes(master, _TASK, "task_id", "row_no"),
+        _nodes(packages, _MAPPED_TO, "package_id", "package_row"),
+        _nodes(packages, _LINKS_OF, "package_row", "package_row"),
+    ]
     edges = [
         _edges(predecessor_links(unchanged), (_TASK, "predecessor_id"), (_TASK, "task_id"), 1),
         # Links open with digits, so a task with a negative id cannot be named by one.
@@ -47,6 +42,7 @@ def reconciliation_impact(master: DataFrame, mapped: DataFrame, links: DataFrame
         _edges(links, (_MAPPED_TO, "predecessor_id"), (_LINKS_OF, "package_row"), 0),
         _edges(relinked, (_LINKS_OF, "package_row"), (_TASK, "task_id"), 1),
     ]
+    nodes = number_nodes(stacked(names), stacked(edges), ["kind", "row_no"])
     network = Network.of(resolve_links(stacked(edges), nodes))
 
     tasks = nodes.where(F.col("kind") == _TASK).select(*NODE, "id")

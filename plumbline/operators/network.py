@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumbline.functions.numbers import or_zero
 from plumbline.operators import kernels
-from plumbline.operators.ordering import with_rank
+from plumbline.operators.ordering import running_sum, with_running
 from plumbline.operators.relational import first_rows, lookup_join, no_rows, stacked
 from plumbline.runtime import block_rows, concurrently, materialize, materialize_all
 
@@ -34,6 +35,8 @@ cloudpickle.register_pickle_by_value(kernels)
 
 # A node with more edges to other blocks stays in the core, so that no task gathers a hub's edges.
 HUB_EDGES = 64
+# A node uses up one more number of its block for so many links that lead to it.
+LINKS_PER_NUMBER = 32
 # Contracting a graph pays when it bypasses at least this share of the nodes.
 LEAST_CONTRACTION = 0.1
 # The number of bits in Spark's bitmap aggregates.
@@ -41,9 +44,17 @@ BITMAP_BITS = 32_768
 NODE = ["graph", "node"]
 
 
-def number_nodes(rows: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
-    """The first of the ``rows`` of each ``graph`` and ``name``, numbered in order as ``node``."""
-    return materialize(with_rank(first_rows(rows, ["graph", "name"], order), ["graph"], order, "node"))
+def number_nodes(rows: DataFrame, links: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
+    """The first of the ``rows`` of each ``graph`` and ``name``, with rising numbers in order as ``node``.
+
+    A name that is the ``target`` of many ``links`` uses up several numbers. So a block, which is a range of
+    numbers, has a bounded number of inner edges too, however densely its nodes are linked.
+    """
+    extra = F.expr(f"count(*) div {LINKS_PER_NUMBER} AS extra")
+    crowded = links.groupBy("graph", F.col("target").alias("name")).agg(extra).where("extra > 0")
+    nodes = first_rows(rows, ["graph", "name"], order).join(crowded, ["graph", "name"], "left")
+    number = running_sum(or_zero("extra") + 1)
+    return materialize(with_running(nodes, ["graph"], order, node=number).drop("extra"))
 
 
 def resolve_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -235,7 +246,7 @@ class Network:
         bypassed = contracted.where("target IS NULL").select("graph", "source")
         ends = self.edges.selectExpr("graph", "explode(array(source, target)) AS name").dropna()
         kept = materialize(ends.union(seeds.select(*NODE)).subtract(bypassed))
-        core_nodes = materialize(with_rank(kept, ["graph"], ["name"], "node"))
+        core_nodes = number_nodes(kept, contracted, ["name"])
 
         def located(rows: DataFrame, *columns: str) -> DataFrame:
             for column in columns:

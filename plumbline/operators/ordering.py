@@ -29,9 +29,14 @@ class Running:
     own_row: bool = True
 
 
+def running_sum(value: Column) -> Running:
+    """The sum of ``value`` over the rows so far, this one included."""
+    return Running(value, F.sum, lambda a, b: or_zero(a) + or_zero(b))
+
+
 def running_count(condition: Column) -> Running:
     """How many rows so far, this one included, meet ``condition``."""
-    return Running(condition.cast("bigint"), F.sum, lambda a, b: or_zero(a) + or_zero(b))
+    return running_sum(condition.cast("bigint"))
 
 
 def running_max(value: Column, own_row: bool = True) -> Running:

@@ -33,6 +33,8 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     """
     rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
     others = [name for name in rows.columns if name not in keys]
+    if not others:
+        return rows.distinct()
     return rows.groupBy(*keys).agg(
         *(F.expr(f"min_by(`{name}`, {rank}) AS `{name}`") for name in others)
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from plumbline.operators import dependencies, outline
-from plumbline.operators.network import Network
+from plumbline.operators.network import LINKS_PER_NUMBER, Network
 from plumbline.queries import networks
 from plumbline.runtime import BLOCK_ROWS_SETTING
-from tests.results import assert_rows
+from tests.results import assert_rows, rows_of
 from tests.tables import as_frame, lines
 
 
@@ -142,6 +142,19 @@ def test_a_plan_over_64_blocks_settles_in_a_few_passes(spark, configure, monkeyp
     assert len(passes) <= 12
 
 
+def test_a_dense_plan_is_cut_into_blocks_with_a_bounded_number_of_links(spark, configure, monkeypatch):
+    configure(BLOCK_ROWS_SETTING, 500)
+    build, networks_built, ids = Network.of, [], range(216)
+    monkeypatch.setattr(Network, "of", lambda links: networks_built.append(build(links)) or networks_built[0])
+    tasks = [(task, ";".join(map(str, range(task)))) for task in ids]
+    master = as_frame(spark, "master_tasks", lines("task_id predecessors", *tasks))
+    waiting = dependencies.blocking_tasks(master).select("task_id", "all_successors")
+    assert_rows(waiting, zip(ids, reversed(ids)))
+    edges = rows_of(networks_built[0].edges.selectExpr("source div 500", "target div 500"))
+    inner = Counter(source for source, target in edges if source == target)
+    assert max(inner.values()) <= 500 * (LINKS_PER_NUMBER + 1) < len(edges)
+
+
 @long_chains
 def test_a_long_ring_is_one_cycle(spark, length, shuffled):
     ids, master = chain(spark, length, shuffled, closed=True)
