@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -132,6 +134,21 @@ def test_a_job_removes_only_its_own_intermediate_tables(spark, rows):
     assert_rows(kept, [("a", 1)])
 
 
+def test_the_temporary_folder_of_a_local_session_goes_when_the_program_ends():
+    script = """if True:
+        from pathlib import Path
+        from types import SimpleNamespace
+        from plumbline import runtime
+        folders = [None]
+        local = SimpleNamespace(master="local", getCheckpointDir=folders.pop, setCheckpointDir=folders.append)
+        folder = runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=local))
+        Path(folder, "step").touch()
+        print(folder)
+    """
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(runtime.__file__).parents[1])
+    assert "plumbline-" in printed.decode() and not Path(printed.decode().strip()).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
