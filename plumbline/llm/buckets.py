@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plumbline.runtime import full_width
 
@@ -21,7 +22,7 @@ def compare_in_tiles(
     bucket_size: Column,
     block_rows: int,
     compare: Comparison,
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """Lets ``compare`` see every two members of a bucket together, in tiles of bounded size.
 

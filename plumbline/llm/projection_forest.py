@@ -2,8 +2,11 @@
 
 A *cell* is a node of one tree. In each pass Spark counts the cells, and those that are too large are split
 some levels deeper by random hyperplanes through their centre, each node having its own. A vector close to
-a hyperplane *spills* into both children. Leaves are compared exactly, and the links are united. Trees are
-grown on all rows and never leave the cluster, so there is no sample and no index to broadcast.
+a hyperplane *spills* into both children. Trees are grown on all rows and never leave the cluster, so there
+is no sample and no index to broadcast.
+
+A vector lies in a leaf of every tree, so leaves are compared by 32-byte *sketches*. The vector itself
+travels only to those where it has a likely partner. There the cosine is verified, and the links are united.
 
 A crowd of near copies cannot be split and stays one leaf, which is compared in tiles. Pairs are counted
 where they are found and never emitted: each belongs to the first leaf that its two vectors share.
@@ -14,18 +17,19 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import cache, partial, reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plumbline.llm.buckets import compare_in_tiles
+from plumbline.llm.buckets import Comparison, compare_in_tiles
 from plumbline.llm.characters import mixed
 from plumbline.llm.components import DisjointSets, connected_components
-from plumbline.llm.tasks import flat_lists, sliced
+from plumbline.llm.tasks import flat_lists, row_lists, sliced
 from plumbline.runtime import materialize
 
 _LEVELS_PER_PASS = 6
@@ -33,6 +37,9 @@ _DIRECTIONS = 1_024
 _PARTIAL_SUMS = ["cell", "size", "axis", "total"]
 # A cell is split only if it is this many spill margins wide; else too many members would go both ways.
 _LEAST_WIDTH = 6
+_SKETCH_BITS = 256
+# The chance that the sketches hide a pair which is just at the threshold.
+_SKETCH_LOSS = 1e-6
 
 
 @dataclass(frozen=True)
@@ -55,6 +62,13 @@ class Forest:
         """The spill margin for unit vectors and a direction of standard normal components."""
         return self.spill * math.sqrt(2 - 2 * self.min_cosine)
 
+    @property
+    def sketch_distance(self) -> int:
+        """In how many bits a link's sketches may differ. Each does with the chance angle over pi."""
+        bits, chance = _SKETCH_BITS, math.acos(self.min_cosine) / math.pi
+        binomial = (math.comb(bits, n) * chance**n * (1 - chance) ** (bits - n) for n in range(bits + 1))
+        return next(n for n, total in enumerate(accumulate(binomial)) if total >= 1 - _SKETCH_LOSS)
+
 
 def near_duplicate_vectors(vectors: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For each ``vec_id`` its ``n_links``, its ``component_id`` and whether it is ``kept``.
@@ -195,14 +209,42 @@ def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _compare_leaves(points: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
     """For each tile and linked ``node``, the rows that it links to there and its ``parent`` among them."""
+
+    def in_tiles(rows: DataFrame, compare: Comparison, schema: StructType | str) -> DataFrame:
+        leaf, size = ["scope", "cell"], F.col("size")
+        return compare_in_tiles(rows, leaf, "node", size, forest.block_rows, compare, schema)
+
     places = leaves.where("size > 1").groupBy("node")
     places = places.agg(F.collect_list(F.struct("cell", "size")).alias("places"))
-    placed = points.join(places, "node").select(
-        "node", "copies", "scope", "vector", F.col("places.cell").alias("leaves"), F.inline("places")
-    )
-    compare, schema = partial(_link_tiles, forest.min_cosine), "node bigint, parent bigint, partners bigint"
-    leaf, size = ["scope", "cell"], F.col("size")
-    return compare_in_tiles(placed, leaf, "node", size, forest.block_rows, compare, schema)
+    sketch, schema = partial(_sketches, forest.seed), "node bigint, scope bigint, sketch array<bigint>"
+    sketches = points.select("node", "scope", "vector").mapInArrow(sketch, schema)
+    placed = sketches.join(places, "node").select("*", F.inline("places"))
+    earlier = F.filter("places.cell", lambda cell: cell < F.col("cell")).alias("earlier")
+    placed = placed.select("node", "scope", "cell", "size", earlier, "sketch")
+
+    suspects = in_tiles(placed, partial(_screen_tiles, forest.sketch_distance), placed.drop("sketch").schema)
+    fetched = suspects.distinct().join(points.select("node", "copies", "vector"), "node")
+    verify = partial(_link_tiles, forest.min_cosine)
+    return in_tiles(fetched, verify, "node bigint, parent bigint, partners bigint")
+
+
+def _sketches(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On which side of each of some random hyperplanes a vector lies, as bits."""
+    planes = cache(lambda axes: np.random.default_rng([seed, axes]).standard_normal((axes, _SKETCH_BITS)))
+    for batch, units in _by_dimension(batches):
+        words = np.packbits(units @ planes(units.shape[1]) > 0, axis=1).view(np.int64)
+        yield batch.select(["node", "scope"]).append_column("sketch", row_lists(words))
+
+
+def _screen_tiles(max_distance: int, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows whose sketch is close to that of a row which they meet here for the first time."""
+    is_suspect = np.zeros(len(tiles), bool)
+    words = flat_lists(tiles["sketch"])[0].view(np.uint64).reshape(len(tiles), -1)
+    for start, end in pairwise([*starts, len(tiles)]):
+        differing = (np.bitwise_count(word[:, None] ^ word).astype(np.int16) for word in words[start:end].T)
+        close = _own_pairs(tiles[start:end], sum(differing) <= max_distance)
+        is_suspect[start:end] = close.any(axis=0) | close.any(axis=1)
+    yield tiles.select(["node", "scope", "cell", "size", "earlier"]).filter(is_suspect)
 
 
 def _link_tiles(min_cosine: float, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -210,7 +252,9 @@ def _link_tiles(min_cosine: float, tiles: pa.RecordBatch, starts: np.ndarray) ->
     copies, sets = tiles["copies"].to_numpy(), DisjointSets(len(nodes))
     partners = np.zeros(len(nodes), np.int64)
     for start, end in pairwise([*starts, len(tiles)]):
-        left, right = (rows + start for rows in _close_pairs(tiles[start:end], min_cosine))
+        units = _unit_rows(tiles["vector"][start:end])
+        close = _own_pairs(tiles[start:end], units @ units.T >= min_cosine)
+        left, right = (rows + start for rows in np.nonzero(close))
         np.add.at(partners, members[left], copies[right])
         np.add.at(partners, members[right], copies[left])
         sets.unite(members[left], members[right])
@@ -219,10 +263,8 @@ def _link_tiles(min_cosine: float, tiles: pa.RecordBatch, starts: np.ndarray) ->
     yield pa.record_batch({"node": nodes[linked], "parent": parents, "partners": partners[linked]})
 
 
-def _close_pairs(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, ...]:
-    """The linked pairs of rows that belong to this tile and to no other."""
-    units = _unit_rows(tile["vector"])
-    close = units @ units.T >= min_cosine
+def _own_pairs(tile: pa.RecordBatch, close: np.ndarray) -> np.ndarray:
+    """Of a matrix of ``close`` pairs of rows, those that belong to this tile and to no other."""
     first_block, second_block = divmod(tile["tile"][0].as_py(), 1 << 32)
     if first_block == second_block:
         close = np.triu(close, 1)
@@ -230,11 +272,10 @@ def _close_pairs(tile: pa.RecordBatch, min_cosine: float) -> tuple[np.ndarray, .
         in_second = tile["second_block"].to_numpy(zero_copy_only=False)
         close &= ~in_second[:, None] & in_second
     if close.any():
-        leaves, counts = flat_lists(tile["leaves"])
-        is_earlier = leaves < tile["cell"][0].as_py()
-        earlier, columns = np.unique(leaves[is_earlier], return_inverse=True)
+        leaves, counts = flat_lists(tile["earlier"])
+        earlier, columns = np.unique(leaves, return_inverse=True)
         visits = np.zeros((len(tile), len(earlier)), np.float32)
-        visits[np.repeat(np.arange(len(tile)), counts)[is_earlier], columns] = 1
+        visits[np.repeat(np.arange(len(tile)), counts), columns] = 1
         visits = visits[:, visits.sum(axis=0) > 1]
         close &= visits @ visits.T == 0
-    return np.nonzero(close)
+    return close
