@@ -148,22 +148,52 @@ def _routes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _link_close(max_distance: int, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    keys, prints = _candidate_keys(tiles, starts)
-    names, members = np.unique(prints, return_inverse=True)
-    sets = DisjointSets(len(names))
-    left = np.arange(len(keys))
-    for gap in count(1):
-        left = left[left + gap < len(keys)]
-        left = left[keys[left] == keys[left + gap]]
+    """Unites the close fingerprints under each key, comparing only those that are not yet in one set.
+
+    A crowd of near copies is one set after a few steps, so it costs about its size and not the square of it.
+    """
+    keys, rows = _candidate_keys(tiles, starts)
+    names, members = np.unique(tiles["fingerprint"].to_numpy(), return_inverse=True)
+    sets, members = DisjointSets(len(names)), members[rows]
+    while len(keys):
+        order = np.lexsort([sets.roots(members), keys])
+        keys, members = keys[order], members[order]
+        unfinished = np.isin(keys, _walk(keys, members, names[members].view(np.uint64), sets, max_distance))
+        keys, members = keys[unfinished], members[unfinished]
+    yield sets.links(names)
+
+
+def _walk(
+    keys: np.ndarray, members: np.ndarray, bits: np.ndarray, sets: DisjointSets, max_distance: int
+) -> np.ndarray:
+    """Of rows sorted by key and set, each walks through its key's rows after its own set.
+
+    The walk stops early once most steps meet a row that has joined the same set meanwhile. It gives the
+    keys that are not finished then, which are worth sorting again.
+    """
+    key_ends = _run_ends(keys)
+    left, right = np.arange(len(keys)), np.minimum(_run_ends(sets.roots(members)), key_ends)
+    for step in count(1):
+        walking = right < key_ends[left]
+        left, right = left[walking], right[walking]
         if not len(left):
             break
-        close = left[np.bitwise_count((prints[left] ^ prints[left + gap]).view(np.uint64)) <= max_distance]
-        sets.unite(members[close], members[close + gap])
-    yield sets.links(names)
+        if step.bit_count() == 1 and np.mean(sets.roots(members[left]) == sets.roots(members[right])) > 0.5:
+            break
+        close = np.flatnonzero(np.bitwise_count(bits[left] ^ bits[right]) <= max_distance)
+        sets.unite(members[left[close]], members[right[close]])
+        right += 1
+    return keys[left]
+
+
+def _run_ends(values: np.ndarray) -> np.ndarray:
+    """For each row, where the run of equal values that it lies in ends."""
+    ends = np.append(np.flatnonzero(np.diff(values)) + 1, len(values))
+    return np.repeat(ends, np.diff(ends, prepend=0))
 
 
 def _candidate_keys(tiles: pa.RecordBatch, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints sorted under their tile and each Golay key of the segments that its route leaves open."""
+    """Rows of the tiles under their tile and each Golay key of the segments that its route leaves open."""
     sizes = np.diff(starts, append=len(tiles))
     tile = np.repeat(np.arange(len(starts)), sizes)
     prints, kinds = tiles["fingerprint"].to_numpy(), tiles["route"].to_numpy() >> _KIND_SHIFT
@@ -174,7 +204,5 @@ def _candidate_keys(tiles: pa.RecordBatch, starts: np.ndarray) -> tuple[np.ndarr
         codewords = nearby_codewords(_segment(prints[rows], number))
         rows = np.repeat(rows, np.count_nonzero(codewords != NO_KEY, axis=1))
         keys.append((tile[rows] * len(_SEGMENTS) + number) << INDEX_BITS | codewords[codewords != NO_KEY])
-        keyed.append(prints[rows])
-    keys, keyed = np.concatenate(keys), np.concatenate(keyed)
-    order = np.argsort(keys)
-    return keys[order], keyed[order]
+        keyed.append(rows)
+    return np.concatenate(keys), np.concatenate(keyed)

@@ -11,6 +11,7 @@ from random import Random
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from plumbline.llm import golay, queries, simhash
@@ -71,6 +72,15 @@ def test_a_crowd_is_compared_in_tiles_and_loses_no_link(spark):
     assert close and least_reachable(crowd, links) == least_reachable(crowd, close)
 
 
+def test_a_huge_crowd_becomes_one_group_and_its_strays_are_judged_exactly(spark):
+    crowd = spark.range(2**15).select(F.shiftleft("id", 43).alias("fingerprint"))
+    # The first two are four bits from one member each. The others are five or more from everything else.
+    near, far = [5 << 43 | 0b1111, 900 << 43 | 0b1111 << 22], [7 << 43 | 0b11111 << 8, 0b11111 << 58]
+    strays = frame(spark, "fingerprint bigint", zip(near + far)).select("fingerprint")
+    roots = connected_components(simhash.link_fingerprints(crowd.union(strays)))
+    assert_rows(roots, [(node, 0) for node in [*near, *(n << 43 for n in range(1, 2**15))]])
+
+
 def test_the_sample_documents_group_as_by_brute_force(spark, small_data):
     rows = pq.read_table(f"{small_data}/documents.parquet").to_pylist()
     prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
