@@ -25,10 +25,11 @@ from plumbline.llm.characters import DIGIT, LOWER, UPPER, JoinedTexts, mixed, ru
 from plumbline.llm.tasks import Shipped, document_key, row_lists, sliced, whole_text
 from plumbline.runtime import materialize
 
-# English words that stand for a number, that are a unit after a number, and that are never a name.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-    fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen"""
+# English words that make up numbers, that are units, and that are never a name.
+SMALL_NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
+    fifteen sixteen seventeen eighteen nineteen"""
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety"
+MULTIPLIERS = "dozen hundred thousand million billion"
 UNIT_WORDS = """mm cm m km millimeters centimeters meter meters metre metres kilometer kilometers
     kilometres inch inches foot feet ft yard yards mile miles mph mg g kg gram grams kilogram kilograms
     ton tons ounce ounces oz pound pounds lb lbs ml l liter liters litre litres gallon gallons cup cups
@@ -137,7 +138,17 @@ def _word_hashes(words: str) -> np.ndarray:
     return span_hashes(joined.codes, *runs(joined.through(characters.KINDS) == LOWER))
 
 
-_NUMBER_HASHES, _UNIT_HASHES, _NEVER_NAME_HASHES = map(_word_hashes, (NUMBER_WORDS, UNIT_WORDS, NEVER_NAMES))
+_NUMBER_HASHES = _word_hashes(f"{SMALL_NUMBERS} {TENS} {MULTIPLIERS}")
+_TENS_HASHES, _MULTIPLIER_HASHES = map(_word_hashes, (TENS, MULTIPLIERS))
+_UNIT_HASHES, _NEVER_NAME_HASHES = map(_word_hashes, (UNIT_WORDS, NEVER_NAMES))
+
+
+def _continues_number(values: np.ndarray, kinds: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which words belong to the number before them, as in "twenty-five" or "3 hundred six"."""
+    later = np.flatnonzero((kinds[:-1] == _NUMBER) & (kinds[1:] == _NUMBER) & (owners[:-1] == owners[1:])) + 1
+    before, own = values[later - 1], values[later]
+    is_added = np.isin(before, [*_TENS_HASHES, *_MULTIPLIER_HASHES]) & np.isin(own, _NUMBER_HASHES)
+    return later[is_added | np.isin(own, _MULTIPLIER_HASHES)]
 
 
 class _Templates:
@@ -151,17 +162,17 @@ class _Templates:
         in_number[1:-1] |= in_number[:-2] & in_number[2:] & ((inner == ord(".")) | (inner == ord(",")))
         starts, ends = runs((shapes <= UPPER).view(np.int8) - in_number.view(np.int8))
 
-        self.values = span_hashes(joined.through(characters.LOWER_CASE), starts, ends)
-        self.owners = joined.owners(starts)
-        self.lengths = np.bincount(self.owners, minlength=joined.count)
-        self.positions = np.arange(len(starts)) - (np.cumsum(self.lengths) - self.lengths)[self.owners]
-
-        self.kinds = np.full(len(starts), _WORD, np.uint8)
+        values = span_hashes(joined.through(characters.LOWER_CASE), starts, ends)
+        owners, kinds = joined.owners(starts), np.full(len(starts), _WORD, np.uint8)
         titled = np.flatnonzero((shapes[starts] == UPPER) & (shapes[starts + 1] == LOWER))
-        self.kinds[titled[~np.isin(self.values[titled], _NEVER_NAME_HASHES)]] = _NAME
-        self.kinds[in_number[starts] | np.isin(self.values, _NUMBER_HASHES)] = _NUMBER
-        counted = np.flatnonzero((self.kinds[:-1] == _NUMBER) & (self.positions[1:] > 0)) + 1
-        self.kinds[counted[np.isin(self.values[counted], _UNIT_HASHES)]] = _UNIT
+        kinds[titled[~np.isin(values[titled], _NEVER_NAME_HASHES)]] = _NAME
+        kinds[in_number[starts] | np.isin(values, _NUMBER_HASHES)] = _NUMBER
+        kinds[np.isin(values, _UNIT_HASHES)] = _UNIT
+
+        firsts = np.delete(np.arange(len(starts)), _continues_number(values, kinds, owners))
+        self.values, self.kinds, self.owners = np.add.reduceat(values, firsts), kinds[firsts], owners[firsts]
+        self.lengths = np.bincount(self.owners, minlength=joined.count)
+        self.positions = np.arange(len(firsts)) - (np.cumsum(self.lengths) - self.lengths)[self.owners]
 
     def windows(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Per width and reading: the width, which tokens are placeholders, first tokens and hashes.

@@ -16,13 +16,17 @@ RIDE = "{} rides {} {} to visit {} and then {} rides {} {} back home. How far do
 ITEM = RIDE.format("Tom", 12, "miles", "Ann", "Tom", 7, "miles", "Tom")
 SHORT_ITEM = "Name the longest river of Mars"
 SUM_ITEM = "Add 17, 23, 41, 5, 96, 38, 72, 64, 29"
+PUMP = "A pump moves {0} {1} per {2}. How many {1} does it move in {3} {2}s?"
 ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, SUM_ITEM), (4, None), (5, ""), (6, "and then")]
+ITEMS.append((7, PUMP.format(40, "gallons", "hour", "two hundred")))
 CLEAN = (False, 0, None, 0.0, 0)
 CASES = {
     "verbatim": (ITEM, (True, 1, 1, 1.0, 0)),
     "shouted and rewrapped": (ITEM.upper().replace(" ", " |\n"), (True, 1, 1, 1.0, 0)),
     "other values": (RIDE.format("Eva", "3.5", "km", "Bo", "Eva", "nine", "km", "Eva"), (True, 1, 1, 1.0, 8)),
     "other numbers in lower case": (ITEM.lower().replace("12", "1,200"), (True, 1, 1, 1.0, 1)),
+    "units apart from numbers": (PUMP.format(9, "litres", "minute", "two hundred"), (True, 1, 7, 1.0, 5)),
+    "numbers of several words": (PUMP.format("twenty-five", "gallons", "hour", 6), (True, 1, 7, 1.0, 2)),
     "an inserted word": (ITEM.replace("then Tom", "then quietly Tom"), (True, 1, 1, 1.0, 0)),
     "inconsistent slots": (RIDE.format("Eva", 3, "km", "Bo", "Cy", 9, "hours", "Di"), CLEAN),
     "only a phrase": ("back home. How far does Tom ride in all?", CLEAN),
