@@ -7,6 +7,9 @@ fills the slots consistently: what is one value in the item must be one value in
 
 Capitals are the only sign of a name, and a template of little else than slots says nothing. So each
 text is also read with its names kept as words, which finds recased copies, and with no slots at all.
+
+What a document shares with the benchmark is its *trace*. Each distinct trace is aligned once, so a passage
+that stands in very many documents and in many items, such as an instruction, does not pair them all.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,8 +77,68 @@ def benchmark_matches(
     Documents are read once and not shuffled. A Bloom filter of fixed size, which never loses a match,
     keeps nearly all their windows out of the join, so the benchmark may have any size.
     """
+    holders, matches = _matched_traces(docs, benchmark, rules)
+    return holders.join(materialize(matches), "trace").drop("trace")
+
+
+def contamination_report(
+    docs: DataFrame, benchmark: DataFrame, rules: TemplateRules = TemplateRules()
+) -> DataFrame:
+    """For each row of ``docs``: ``doc_id``, whether it is ``contaminated``, and by how many ``n_items``.
+
+    ``item_id``, ``coverage`` and ``changed_slots`` describe the best covered item, of several that with
+    the least id. For a clean document they are null, 0 and 0. See ``benchmark_matches`` for odd input.
+    """
+    best = F.min_by(
+        F.struct("item_id", "coverage", "changed_slots"),
+        F.struct(-F.col("coverage"), "item_id", "changed_slots"),
+    )
+    holders, matches = _matched_traces(docs, benchmark, rules)
+    verdicts = materialize(matches.groupBy("trace").agg(F.count("*").alias("n_items"), best.alias("best")))
+    found = materialize(holders.join(verdicts, "trace").drop("trace"))
+    report = docs.select(document_key(docs).alias("document")).join(found, "document", "left")
+    report = report.select("document.doc_id", F.isnotnull("best").alias("contaminated"), "n_items", "best.*")
+    return report.fillna(0, ["n_items", "coverage", "changed_slots"])
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: TemplateRules = TemplateRules()
+) -> DataFrame:
+    """The rows of ``docs`` that hold no item, repeats and null texts included."""
+    holders, matches = _matched_traces(docs, benchmark, rules)
+    leaked = materialize(matches.select("trace").distinct())
+    found = materialize(holders.join(leaked, "trace").select("document"))
+    return docs.join(found, document_key(docs) == found["document"], "left_anti")
+
+
+def _matched_traces(
+    docs: DataFrame, benchmark: DataFrame, rules: TemplateRules
+) -> tuple[DataFrame, DataFrame]:
+    """The ``trace`` of each ``document`` that has one, and the items that each trace holds."""
     item_windows = materialize(_item_windows(benchmark, rules))
-    hits = _document_windows(docs, item_windows).join(item_windows, "window")
+    traced = materialize(_traced_windows(docs, item_windows))
+    hits = traced.drop("document").distinct().join(item_windows, "window")
+    return traced.select("document", "trace").distinct(), _consistent_matches(hits, rules)
+
+
+def _traced_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The windows that each document shares with any item, and a 128-bit hash of them all as its ``trace``.
+
+    Windows further apart than the longest item is long are never in one alignment. Closing up such gaps
+    changes no match, and gives a passage the same trace wherever in a document it stands.
+    """
+    widths, longest = item_windows.agg(F.collect_set(F.size("slots")), F.max("item_tokens")).first()
+    shared = _document_windows(docs, item_windows, widths).join(item_windows, "window", "left_semi")
+    own = Window.partitionBy("document")
+    in_order = own.orderBy("position")
+    gap = F.least(F.col("position") - F.lag("position").over(in_order), F.lit(longest))
+    closed_up = shared.distinct().withColumn("gap", gap).withColumn("position", F.sum("gap").over(in_order))
+    halves = (F.bit_xor(F.xxhash64(F.lit(salt), "window", "position", "values")).over(own) for salt in (1, 2))
+    return closed_up.withColumn("trace", F.array(*halves)).drop("gap")
+
+
+def _consistent_matches(hits: DataFrame, rules: TemplateRules) -> DataFrame:
+    """From pairs of equal windows to the items that a trace covers far enough with consistent slots."""
     token_pairs = F.transform(
         "slots",
         lambda slot, at: F.struct(
@@ -85,7 +148,7 @@ def benchmark_matches(
         ),
     )
     offset = (F.col("position") - F.col("item_position")).alias("offset")
-    pair = ["document", "item", "item_tokens"]
+    pair = ["trace", "item", "item_tokens"]
     alignments = hits.groupBy(*pair, offset).agg(
         F.array_distinct(F.flatten(F.collect_list(token_pairs))).alias("tokens")
     )
@@ -101,36 +164,8 @@ def benchmark_matches(
     )
     matches = matches.withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
     enough = (F.col("matched_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
-    return matches.where(enough).select(
-        "document", "item.item_id", "matched_tokens", "coverage", "changed_slots"
-    )
-
-
-def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, rules: TemplateRules = TemplateRules()
-) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, whether it is ``contaminated``, and by how many ``n_items``.
-
-    ``item_id``, ``coverage`` and ``changed_slots`` describe the best covered item, of several that with
-    the least id. For a clean document they are null, 0 and 0. See ``benchmark_matches`` for odd input.
-    """
-    best = F.min_by(
-        F.struct("item_id", "coverage", "changed_slots"),
-        F.struct(-F.col("coverage"), "item_id", "changed_slots"),
-    )
-    matches = benchmark_matches(docs, benchmark, rules).groupBy("document")
-    found = materialize(matches.agg(F.count("*").alias("n_items"), best.alias("best")))
-    report = docs.select(document_key(docs).alias("document")).join(found, "document", "left")
-    report = report.select("document.doc_id", F.isnotnull("best").alias("contaminated"), "n_items", "best.*")
-    return report.fillna(0, ["n_items", "coverage", "changed_slots"])
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: TemplateRules = TemplateRules()
-) -> DataFrame:
-    """The rows of ``docs`` that hold no item, repeats and null texts included."""
-    found = materialize(benchmark_matches(docs, benchmark, rules).select("document").distinct())
-    return docs.join(found, document_key(docs) == found["document"], "left_anti")
+    held = matches.where(enough)
+    return held.select("trace", "item.item_id", "matched_tokens", "coverage", "changed_slots")
 
 
 def _word_hashes(words: str) -> np.ndarray:
@@ -229,8 +264,7 @@ def _item_windows(benchmark: DataFrame, rules: TemplateRules) -> DataFrame:
     return _map_windows(items.toDF("item", "text").distinct(), describe, columns)
 
 
-def _document_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    widths = item_windows.agg(F.collect_set(F.size("slots"))).first()[0]
+def _document_windows(docs: DataFrame, item_windows: DataFrame, widths: Collection[int]) -> DataFrame:
     bloom = Shipped(docs.sparkSession, _bloom_filter(item_windows))
 
     def describe(templates: _Templates) -> Iterator[tuple]:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plumbline.llm import queries
-from plumbline.llm.decontamination import contamination_report, drop_contaminated
+from plumbline.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from tests.llm.corpus import documents, frame, odd_documents, prose
 from tests.results import assert_rows, rows_of
 
@@ -62,6 +62,24 @@ def test_odd_documents_are_judged_row_by_row(spark):
     assert_rows(drop_contaminated(docs, items), rows_of(documents(spark, clean)))
 
 
+def test_an_instruction_in_very_many_documents_and_items_does_not_pair_them_all(spark):
+    # Aligning every document with every item would join over half a billion pairs of windows.
+    instruction = "read the question below with care and then write only the letter of the right answer"
+    items = benchmark(spark, [(n, f"{instruction} {prose(n, 12).lower()}") for n in range(3_000)])
+    rows = [(n, f"{'so ' * (n % 50)}{instruction} now") for n in range(20_000)]
+    docs = documents(spark, [*rows, (-1, f"{instruction} {prose(77, 12)}")])
+    report = contamination_report(docs, items).select("doc_id", "n_items", "item_id", "coverage")
+    assert_rows(report, [*((n, 3_000, 0, 16 / 28) for n, _ in rows), (-1, 3_000, 77, 1.0)])
+
+
+def test_the_parts_of_an_item_add_up_however_far_apart_they_stand(spark):
+    first, second = ITEM.split(" rides 7 ")
+    rows = [(gap, f"{first} {'so ' * gap}rides 7 {second}") for gap in (0, 1, 30, 3_000)]
+    matches = benchmark_matches(documents(spark, [*rows, (-1, first)]), benchmark(spark))
+    found = matches.select("document.doc_id", "item_id", "matched_tokens")
+    assert_rows(found, [(gap, 1, 22) for gap, _ in rows])
+
+
 def test_empty_tables_match_nothing(spark):
     assert_rows(contamination_report(documents(spark, [(1, ITEM)]), benchmark(spark, [])), [(1, *CLEAN)])
     assert_rows(contamination_report(documents(spark, []), benchmark(spark)), [])
