@@ -23,6 +23,7 @@ def compare_in_tiles(
     block_rows: int,
     compare: Comparison,
     schema: StructType | str,
+    settled: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """Lets ``compare`` see every two members of a bucket together, in tiles of bounded size.
 
@@ -30,12 +31,18 @@ def compare_in_tiles(
     tile, and so is each pair of blocks, so a hot bucket spreads over the cluster and no pair is lost.
     ``bucket_size`` may be an estimate, but must be the same throughout a bucket.
 
+    ``settled`` marks members that need not meet each other, and gives their number in the bucket. They have
+    blocks of their own, which are paired only with those of the rest.
+
     ``compare`` gets a batch of whole tiles and the row at which each starts. The added column
     ``second_block`` marks the rows of the later block, in tiles that have two.
     """
-    blocks = F.greatest(F.ceil(bucket_size / block_rows), F.lit(1))
-    dealt = members.withColumn("own", F.pmod(F.xxhash64(member, F.lit("block")), blocks))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    is_settled, settled_size = settled or (F.lit(False), F.lit(0))
+    blocks = F.greatest(F.ceil((bucket_size - settled_size) / block_rows), F.lit(1))
+    settled_blocks, draw = F.ceil(settled_size / block_rows), F.xxhash64(member, F.lit("block"))
+    own = F.when(is_settled, blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, blocks))
+    others = F.sequence(F.lit(0), blocks + F.when(is_settled, 0).otherwise(settled_blocks) - 1)
+    paired = members.withColumn("own", own).withColumn("other", F.explode(others))
     tiles = paired.select(
         *members.columns,
         (F.shiftleft(F.least("own", "other"), 32) + F.greatest("own", "other")).alias("tile"),

@@ -8,8 +8,10 @@ is no sample and no index to broadcast.
 A vector lies in a leaf of every tree, so leaves are compared by 32-byte *sketches*. The vector itself
 travels only to those where it has a likely partner. There the cosine is verified, and the links are united.
 
-A crowd of near copies cannot be split and stays one leaf, which is compared in tiles. Pairs are counted
-where they are found and never emitted: each belongs to the first leaf that its two vectors share.
+No hyperplane splits a crowd of near copies. Its members within half the threshold's angle of its centre all
+link with each other, so such a *clique* is counted without comparing them. A looser crowd stays one leaf,
+which is compared in tiles. Pairs are counted where they are found and never emitted: each belongs to the
+first leaf that its two vectors share.
 """
 
 from __future__ import annotations
@@ -40,6 +42,9 @@ _LEAST_WIDTH = 6
 _SKETCH_BITS = 256
 # The chance that the sketches hide a pair which is just at the threshold.
 _SKETCH_LOSS = 1e-6
+# Kept between a cosine and a bound that is reasoned from, so that no rounding error decides.
+_ROUNDING = 1e-9
+_PLACE = ["node", "scope", "cell", "size", "clique", "main", "main_size", "earlier"]
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,9 @@ def near_duplicate_vectors(vectors: DataFrame, forest: Forest = Forest()) -> Dat
         F.any_value("vector").alias("vector"),
     )
     points = materialize(points)
-    found = materialize(_compare_leaves(points, _grow_leaves(points, forest), forest))
+    leaves, cores = _grow_leaves(points, forest)
+    cliques = _cliques(points, cores)
+    found = materialize(_compare_leaves(points, leaves, cliques, forest)).unionByName(cliques)
     partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
     roots = connected_components(found.where("node != parent").select("node", "parent"))
     outcomes = points.join(partners, "node", "left").join(roots, "node", "left")
@@ -124,29 +131,73 @@ def _members(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _grow_leaves(points: DataFrame, forest: Forest) -> DataFrame:
-    """``node``, ``cell`` and the cell's ``size`` for every leaf that a point falls into.
+def _grow_leaves(points: DataFrame, forest: Forest) -> tuple[DataFrame, list[DataFrame]]:
+    """``node``, ``cell`` and the cell's ``size`` for every leaf of every point, and the crowds' cores.
 
     Passes hand on only which point is in which cell. Vectors are fetched for the crowded cells alone.
     """
     trees = points.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
     root = F.xxhash64("scope", "tree", F.lit(forest.seed)).alias("cell")
     members = trees.select("node", root, F.lit(None).cast("bigint").alias("parent_size"))
-    leaves = []
+    leaves, cores = [], []
     while True:
         sizes = materialize(members.groupBy("cell", "parent_size").agg(F.count("*").alias("size")))
         sized = members.join(sizes, "cell").select("node", "cell", "size")
         crowded = sizes.where((F.col("size") > forest.leaf_rows) & ~F.expr("size <=> parent_size"))
         if crowded.isEmpty():
-            return reduce(DataFrame.union, leaves, sized)
+            return reduce(DataFrame.union, leaves, sized), cores
         rows = members.join(crowded, "cell", "left_semi").join(points.select("node", "vector"), "node")
-        splits = materialize(_splits(rows, forest))
-        leaves.append(sized.join(splits, "cell", "left_anti").select(sized.columns))
-        members = materialize(rows.join(splits, "cell").mapInArrow(partial(_descend, forest), members.schema))
-
-
-def _splits(rows: DataFrame, forest: Forest) -> DataFrame:
-    """For each cell that is wide enough to split, its ``size``, its ``centre`` and the ``levels`` to go."""
+        shapes = materialize(_shapes(rows, forest))
+        wide, narrow = shapes.where("is_wide"), shapes.where(f"NOT is_wide AND size > {forest.block_rows:d}")
+        finished = sized.join(wide, "cell", "left_anti")
+        children = rows.join(wide, "cell").mapInArrow(partial(_descend, forest), members.schema)
+        if not narrow.isEmpty():
+            # A core stays with all that could link with it, and everything outside it grows on without it.
+            crowds = _tight_crowds(rows.join(narrow, "cell"), forest.min_cosine)
+            near = crowds.where("in_reach").selectExpr("node", "cell", "reach_size AS size")
+            rest = crowds.where("NOT in_core").select("node", F.xxhash64("cell"), "size")
+            finished = finished.join(crowds.select("cell").distinct(), "cell", "left_anti").unionByName(near)
+            children = children.union(rest)
+            cores.append(crowds.where("in_core").select("node", F.struct("core_size", "cell").alias("core")))
+        leaves.append(finished.select(sized.columns))
+        members = materialize(children)
+
+
+def _tight_crowds(rows: DataFrame, min_cosine: float) -> DataFrame:
+    """The members of the cells whose core holds half of them or more.
+
+    A member is ``in_core`` within half the threshold's angle of the ``centre``, and ``in_reach`` within one
+    and a half. By the triangle inequality, a core's members all link, and none with anything out of reach.
+    """
+    angle = math.acos(min_cosine)
+    bounds = math.cos(angle / 2) + _ROUNDING, math.cos(min(3 * angle / 2, math.pi)) - _ROUNDING
+    schema = StructType.fromDDL("node bigint, cell bigint, in_core boolean, in_reach boolean")
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, units in _by_dimension(batches):
+            cosines = np.einsum("ij,ij->i", units, _unit_rows(batch["centre"]))
+            zones = (cosines >= bound for bound in bounds)
+            yield pa.record_batch([batch["node"], batch["cell"], *zones], schema.names)
+
+    located = materialize(rows.mapInArrow(locate, schema))
+    counts = (F.count_if(f"in_{zone}").alias(f"{zone}_size") for zone in ("core", "reach"))
+    sizes = located.groupBy("cell").agg(F.count("*").alias("size"), *counts)
+    return located.join(materialize(sizes.where("2 * core_size >= size")), "cell")
+
+
+def _cliques(points: DataFrame, cores: list[DataFrame]) -> DataFrame:
+    """Each ``node`` in its largest core: the least node is its ``parent``, the other rows ``partners``."""
+    if not cores:
+        return points.limit(0).selectExpr("node", "node AS parent", "copies AS partners")
+    joined = reduce(DataFrame.union, cores).groupBy("node").agg(F.max("core").alias("core"))
+    members = materialize(joined.join(points.select("node", "copies"), "node"))
+    totals = members.groupBy("core").agg(F.min("node").alias("parent"), F.sum("copies").alias("total"))
+    counted = members.join(materialize(totals), "core")
+    return counted.selectExpr("node", "parent", "total - copies AS partners")
+
+
+def _shapes(rows: DataFrame, forest: Forest) -> DataFrame:
+    """Each cell's ``size`` and ``centre``, whether it ``is_wide`` enough to split, and the ``levels``."""
     schema = "cell bigint, size bigint, axis bigint, total double"
     by_cell = rows.select("cell", "vector").sortWithinPartitions("cell")
     axes = by_cell.mapInArrow(_partial_sums, schema).groupBy("cell", "axis")
@@ -157,8 +208,8 @@ def _splits(rows: DataFrame, forest: Forest) -> DataFrame:
         (1 - F.sum(F.col("mean") ** 2)).alias("variance"),
     )
     levels = F.least(F.ceil(F.log2(F.col("size") / forest.leaf_rows)) + 1, F.lit(_LEVELS_PER_PASS))
-    wide = cells.where(F.col("variance") > (_LEAST_WIDTH * forest.margin) ** 2)
-    return wide.select("cell", "size", "centre", levels.alias("levels"))
+    is_wide = F.col("variance") > (_LEAST_WIDTH * forest.margin) ** 2
+    return cells.select("cell", "size", "centre", is_wide.alias("is_wide"), levels.alias("levels"))
 
 
 def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -207,20 +258,28 @@ def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch(columns)
 
 
-def _compare_leaves(points: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
-    """For each tile and linked ``node``, the rows that it links to there and its ``parent`` among them."""
+def _compare_leaves(points: DataFrame, leaves: DataFrame, cliques: DataFrame, forest: Forest) -> DataFrame:
+    """For each tile and linked ``node``, the rows that it links to there and its ``parent`` among them.
+
+    Links within a clique are left out, and the members of a leaf's ``main`` clique do not even meet.
+    """
 
     def in_tiles(rows: DataFrame, compare: Comparison, schema: StructType | str) -> DataFrame:
         leaf, size = ["scope", "cell"], F.col("size")
-        return compare_in_tiles(rows, leaf, "node", size, forest.block_rows, compare, schema)
-
-    places = leaves.where("size > 1").groupBy("node")
-    places = places.agg(F.collect_list(F.struct("cell", "size")).alias("places"))
+        settled = F.expr("clique <=> main"), F.expr("coalesce(main_size, 0)")
+        return compare_in_tiles(rows, leaf, "node", size, forest.block_rows, compare, schema, settled)
+
+    shares = leaves.join(cliques, "node").groupBy("cell", "parent").agg(F.count("*").alias("main_size"))
+    mains = shares.groupBy("cell").agg(F.expr("max(struct(main_size, parent AS main)) AS largest"))
+    open_leaves = leaves.join(materialize(mains.select("cell", "largest.*")), "cell", "left")
+    places = open_leaves.where("size > coalesce(main_size, 1)").groupBy("node")
+    places = places.agg(F.collect_list(F.struct("cell", "size", "main", "main_size")).alias("places"))
+    places = places.join(cliques, "node", "left").withColumn("clique", F.coalesce("parent", "node"))
     sketch, schema = partial(_sketches, forest.seed), "node bigint, scope bigint, sketch array<bigint>"
     sketches = points.select("node", "scope", "vector").mapInArrow(sketch, schema)
     placed = sketches.join(places, "node").select("*", F.inline("places"))
-    earlier = F.filter("places.cell", lambda cell: cell < F.col("cell")).alias("earlier")
-    placed = placed.select("node", "scope", "cell", "size", earlier, "sketch")
+    earlier = F.filter("places.cell", lambda cell: cell < F.col("cell"))
+    placed = placed.withColumn("earlier", earlier).select(*_PLACE, "sketch")
 
     suspects = in_tiles(placed, partial(_screen_tiles, forest.sketch_distance), placed.drop("sketch").schema)
     fetched = suspects.distinct().join(points.select("node", "copies", "vector"), "node")
@@ -244,7 +303,7 @@ def _screen_tiles(max_distance: int, tiles: pa.RecordBatch, starts: np.ndarray)
         differing = (np.bitwise_count(word[:, None] ^ word).astype(np.int16) for word in words[start:end].T)
         close = _own_pairs(tiles[start:end], sum(differing) <= max_distance)
         is_suspect[start:end] = close.any(axis=0) | close.any(axis=1)
-    yield tiles.select(["node", "scope", "cell", "size", "earlier"]).filter(is_suspect)
+    yield tiles.select(_PLACE).filter(is_suspect)
 
 
 def _link_tiles(min_cosine: float, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -264,7 +323,9 @@ def _link_tiles(min_cosine: float, tiles: pa.RecordBatch, starts: np.ndarray) ->
 
 
 def _own_pairs(tile: pa.RecordBatch, close: np.ndarray) -> np.ndarray:
-    """Of a matrix of ``close`` pairs of rows, those that belong to this tile and to no other."""
+    """Of a matrix of ``close`` pairs of rows, those that belong to this tile, not to another or a clique."""
+    cliques = tile["clique"].to_numpy()
+    close &= cliques[:, None] != cliques
     first_block, second_block = divmod(tile["tile"][0].as_py(), 1 << 32)
     if first_block == second_block:
         close = np.triu(close, 1)

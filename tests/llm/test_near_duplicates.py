@@ -9,6 +9,7 @@ from itertools import combinations, pairwise, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ def distance(left: int, right: int) -> int:
     return ((left ^ right) % 2**64).bit_count()
 
 
+def plain_vector_groups(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    close = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    roots = least_reachable(range(len(units)), np.argwhere(np.triu(close)).tolist())
+    return [(node, close[node].sum().item(), root, node == root) for node, root in roots.items()]
+
+
 def test_words_two_bits_apart_always_share_a_golay_key():
     # The code is linear, so one word of each syndrome stands for all words.
     words = np.arange(2**11)
@@ -124,13 +132,43 @@ def test_the_forest_counts_each_link_once_and_misses_none_here(spark):
     crowd = spread[-1] + 0.1 * chance.standard_normal((500, 32))
     vectors = np.vstack([spread, near, crowd, crowd[:50], 3 * spread[:20]])
     labels = np.where(np.arange(len(vectors)) % 10 == 7, 1, 0)
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    close = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
-    roots = least_reachable(range(len(units)), np.argwhere(np.triu(close)).tolist())
-
-    rows = frame(spark, VECTORS, zip(range(len(units)), vectors.tolist(), labels.tolist()))
+    rows = frame(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
     found = near_duplicate_vectors(rows, Forest(leaf_rows=32, block_rows=128))
-    assert_rows(found, [(node, close[node].sum().item(), root, node == root) for node, root in roots.items()])
+    assert_rows(found, plain_vector_groups(vectors, labels))
+
+
+def test_a_tight_crowd_links_exactly_with_its_fringe(spark):
+    chance = np.random.default_rng(5)
+    spread = chance.standard_normal((12, 32))
+    crowd = spread[0] + 0.02 * chance.standard_normal((600, 32))
+    fringe = spread[0] + np.linspace(0.05, 0.35, 90)[:, None] * chance.standard_normal((90, 32))
+    vectors = np.vstack([fringe, spread, 2 * spread, crowd, crowd[:40], fringe[:10]])
+    rows = frame(spark, VECTORS, ((node, vector, 1) for node, vector in enumerate(vectors.tolist())))
+    found = near_duplicate_vectors(rows, Forest(block_rows=64))
+    assert_rows(found, plain_vector_groups(vectors, np.ones(len(vectors))))
+
+
+def test_a_huge_tight_crowd_is_counted_without_comparing_its_members(spark):
+    # Comparing them would take over a billion pairs in every tree.
+    size = 50_000
+    jittered = F.array(F.lit(1.0), F.sin("id") / 100, F.cos(F.col("id") * 3) / 100)
+    rows = spark.range(size).select("id", jittered, F.lit(1)).toDF("vec_id", "embedding", "label")
+    found = near_duplicate_vectors(rows, Forest(trees=2)).groupBy("n_links", "component_id", "kept").count()
+    assert_rows(found, [(size - 1, 0, True, 1), (size - 1, 0, False, size - 1)])
+
+
+def test_the_sample_embeddings_and_their_near_copies_group_as_by_brute_force(spark, large_data, tmp_path):
+    table = pq.read_table(f"{large_data}/embeddings.parquet").to_pydict()
+    samples, labels = np.array(table["embedding"]), np.tile(table["label"], 2)
+    noise = np.random.default_rng(6).standard_normal(samples.shape) * samples.std(axis=1, keepdims=True)
+    vectors = np.vstack([samples, samples + 0.2 * noise])
+    columns = {"vec_id": range(len(vectors)), "embedding": vectors.tolist(), "label": labels}
+    pq.write_table(pa.table(columns), tmp_path / "embeddings.parquet")
+
+    # The copies lie on both sides of the threshold, where links are the hardest to find.
+    found = np.array(sorted(rows_of(queries.embedding_groups(spark, str(tmp_path)))))[:, 1]
+    wanted = np.array(plain_vector_groups(vectors, labels))[:, 1]
+    assert (found <= wanted).all() and found.sum() >= 0.99 * wanted.sum() > 1_000
 
 
 def test_odd_vectors_link_with_nothing(spark):
