@@ -217,8 +217,9 @@ def _compact(spark: SparkSession, warehouse_folder: str, table: str) -> None:
 
 
 def _unused_loads(spark: SparkSession, warehouse_folder: str) -> str:
-    """List the load folders that no stored table counts, and remove nothing."""
-    return "\n".join(TableStore(spark, warehouse_folder).unused_loads())
+    """List the load folders that no stored table or dashboard counts, and remove nothing."""
+    stores = TableStore(spark, warehouse_folder), dashboards.published_dashboards(spark, warehouse_folder)
+    return "\n".join(folder for store in stores for folder in store.unused_loads())
 
 
 def _query(

@@ -123,15 +123,18 @@ def warehouse_dashboards(
 ) -> TableStore:
     """Publish the project and portfolio dashboards, all together, from what the warehouse holds.
 
-    Reports do not state financial progress, so it is 0 in a warehouse that only they have filled.
+    Reports do not state financial progress, so it is 0 in a warehouse that only they have filled. JSON
+    documents that were published once are kept up to date. If another job publishes meanwhile, this one
+    fails with a ``ConflictError``, as its figures may be the older ones.
     """
+    output = published_dashboards(spark, warehouse_folder)
+    shown = output.pinned()
     tables = _stored_tables(Warehouse(spark, warehouse_folder).pinned())
     members = _stored_members(tables) if members is None else members
     datasets = {**project_datasets(tables, schedule_rules), **portfolio_datasets(tables, members)}
-    if with_documents:
+    if with_documents or "documents" in shown.tables():
         datasets["documents"] = json_documents(tables["kpis"], datasets)
-    output = published_dashboards(spark, warehouse_folder)
-    output.replace(datasets, marks)
+    shown.replace(datasets, marks)
     return output
 
 
@@ -140,7 +143,7 @@ def republish_projects(
     warehouse: Warehouse, projects: DataFrame, members: Projects | None, rules: ScheduleRules
 ) -> None:
     """Replace only the published datasets of ``projects``, and bring the portfolio's up to date."""
-    warehouse, output = warehouse.pinned(), published_dashboards(warehouse.spark, warehouse.root).pinned()
+    output, warehouse = published_dashboards(warehouse.spark, warehouse.root).pinned(), warehouse.pinned()
     whole, own = _stored_tables(warehouse), _stored_tables(warehouse, projects)
     datasets = project_datasets({**own, "integrated_schedule": whole["integrated_schedule"]}, rules)
     shared = portfolio_datasets(whole, _stored_members(whole) if members is None else members)

@@ -8,12 +8,13 @@ from datetime import date, timedelta
 
 import pytest
 
+from plumbline import cli
 from plumbline.config import GridLayout
 from plumbline.operators import resources
 from plumbline.plans import comparison, dashboards, history, loading, published, refresh
 from plumbline.queries import REF_DATE, comparison_sql, dashboards_sql, warehouse_sql
 from plumbline.queries.warehouse import load_published_comparison, refresh_projects
-from plumbline.sources.store import TableStore
+from plumbline.sources.store import ConflictError, TableStore
 from plumbline.sources.warehouse import REPORT_TABLES, TABLES, Warehouse
 from tests.awkward import awkward_tables
 from tests.books import archived, grid_sheets
@@ -141,6 +142,33 @@ def test_refreshing_one_project_leaves_the_other_as_it_was(spark, two_weeks, tmp
     assert_rows(documents, [("A", "100.0"), ("B", "0.0"), ("INTEGRADO", None)])
 
 
+def test_publishing_again_renews_the_documents_and_lists_the_old_ones(spark, tmp_path, capsys):
+    Warehouse(spark, str(tmp_path)).create()
+    shown = dashboards.published_dashboards(spark, str(tmp_path))
+    shown.replace({"documents": spark.sql("SELECT 'gone' AS project")})
+    [old_load] = tmp_path.glob("dashboards/documents/*")
+
+    dashboards.warehouse_dashboards(spark, str(tmp_path))
+
+    assert_rows(shown.read("documents").select("project"), [("INTEGRADO",)])
+    cli.main(["unused-loads", "--warehouse-folder", str(tmp_path)])
+    assert capsys.readouterr().out.splitlines() == [str(old_load)]
+
+
+def test_a_slow_publication_does_not_overwrite_a_newer_one(spark, tmp_path, monkeypatch):
+    Warehouse(spark, str(tmp_path)).create()
+    shown = dashboards.published_dashboards(spark, str(tmp_path))
+
+    def overtaken(*_):
+        shown.replace({"cards": spark.sql("SELECT 'newer' AS project")})
+        return {"cards": spark.sql("SELECT 'older' AS project")}
+
+    monkeypatch.setattr(dashboards, "project_datasets", overtaken)
+    with pytest.raises(ConflictError):
+        dashboards.warehouse_dashboards(spark, str(tmp_path))
+    assert_rows(shown.read("cards"), [("newer",)])
+
+
 def test_each_projects_newest_readable_comparison_is_loaded(spark, two_weeks, tmp_path):
     reports, folder = tmp_path / "reports", str(tmp_path / "warehouse")
     comparison.compare_schedules(spark, two_weeks, str(reports), LAST_WEEK, REF_DATE)
