@@ -30,6 +30,8 @@ _IMPLIED_ENDS = {
 }
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that tell what an element has or is about, and not what it is.
+_MODIFIERS = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TEXT = "#text"
 
@@ -113,7 +115,7 @@ class _TreeBuilder(HTMLParser):
         node = Node(tag, self._path[-1], len(self._path))
         if attributes:
             naming = " ".join(value for name, value in attributes.items() if name in _NAMING_ATTRIBUTES)
-            node.names = frozenset(map(str.lower, _NAME_WORDS.findall(naming)))
+            node.names = frozenset(map(str.lower, _NAME_WORDS.findall(_MODIFIERS.sub("", naming))))
             node.is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         self._path.append(len(self.nodes))
         self._open[tag] += 1

@@ -27,6 +27,9 @@ LAYOUTS = {
     "class names": f"""<div class="page has-sidebar"><div id=cookieNotice><p>{OTHER[0]}</div>
         <div class=post>{TITLE}<div class="ad">{OTHER[1]}</div>{BODY}</div>
         <div class=sidebar>{OTHER[2]}</div>""",
+    "modifier classes": f"""<nav>{MENU}</nav><div class="wrap with-sidebar">
+        <article class="post category-social has-comments"><h2>{BLOCKS[0]}</h2>{BODY}</article>
+        <div class="sidebar no-print">{OTHER[0]}</div></div>""",
     "long comments": f"<main><article>{TITLE}{BODY}</article><section id=comments>{THREAD}</section></main>",
     "unmarked comments": f"<article>{TITLE}{BODY}</article><div>{THREAD}</div>",
     "a named header": f"""<div class=main-header><h1>Site</h1></div>
