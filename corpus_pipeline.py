@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.llm import decontamination, quality, queries, simhash, toxicity
 from plumbline.runtime import build_session, drops_intermediates, materialize
+from plumbline.sources.folders import Folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,14 +60,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return last(spark, docs, sf_dir)
 
 
-@drops_intermediates()
+def publish(spark: SparkSession, corpus_folder: str, output_folder: str) -> dict[str, int]:
+    """Writes each stage's result to the subfolder of its name, and returns how many rows each has.
+
+    A subfolder appears whole or not at all, and a stage that has one is skipped, so a stopped run goes on
+    where it was. An output folder therefore belongs to one corpus; after changing that, take a new one.
+    """
+    output, corpus = Folder(spark, output_folder), Folder(spark, corpus_folder).uri()
+    docs, rows = queries.read_corpus(spark, corpus_folder, "documents"), {}
+    if not output.has("source"):
+        output.publish_text("source", "corpus.txt", corpus)
+    if (owner := output.read_text("source/corpus.txt")) != corpus:
+        raise ValueError(f"{output_folder} holds the stages of {owner}")
+    for name, stage in STAGES:
+        if not output.has(name):
+            with drops_intermediates():
+                output.publish_revision(name, stage(spark, docs, corpus_folder).write.parquet)
+        docs = spark.read.parquet(f"{output.path}/{name}")
+        rows[name] = docs.count()
+    return rows
+
+
 def main() -> None:
-    """Writes the tokens to a new folder, and removes the tables that were handed over on the way."""
+    """Publishes the stages that are still missing, and prints how many documents each has kept."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("corpus_folder")
     parser.add_argument("output_folder")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.corpus_folder).write.parquet(arguments.output_folder)
+    for name, rows in publish(build_session(), **vars(parser.parse_args())).items():
+        print(f"{name}: {rows:,} documents")
 
 
 if __name__ == "__main__":

@@ -44,6 +44,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def chat_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as formatted text, token ids and a loss mask, ready for training."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    return format_conversations(turns, ChatFormat(bpe.BytePairCodec.load()))
+
+
 def audited_chats(turns: DataFrame) -> DataFrame:
     """Formats conversations for training, and reads the tokens back into digests of turns and loss."""
     chat = ChatFormat(bpe.BytePairCodec.load())
@@ -86,6 +92,11 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.extract_main_text(pages, model).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def byte_pair_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids under the default byte-level vocabulary."""
+    return bpe.encode_documents(read_corpus(spark, data_dir, "documents"), bpe.BytePairCodec.load())
+
+
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     return audited_tokens(read_corpus(spark, data_dir, "documents")).drop("ids")

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
+from plumbline.llm.__main__ import main
 from plumbline.llm.queries import read_corpus
 from plumbline.runtime import materialize
 from tests.llm.corpus import documents
@@ -35,6 +38,32 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_clean_documents(spark, sma
     assert_rows(encode(spark, docs, small_data).select("doc_id"), zip(remaining))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tiny_data, tmp_path, monkeypatch):
+    def publish(first: str, second: str, corpus: str = tiny_data) -> dict[str, int]:
+        stages = [(name, keeping(condition)) for name, condition in (("first", first), ("second", second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.publish(spark, corpus, str(tmp_path / "output"))
+
+    def keeping(condition: str):
+        return lambda _, docs, __: docs.where(condition)
+
+    stop = "boolean(raise_error(string(doc_id)))"
+    with pytest.raises(PySparkException):
+        publish("doc_id BETWEEN 1 AND 10", stop)
+    assert publish(stop, "doc_id > 7") == {"first": 10, "second": 3}
+
+    pq.write_table(pa.table({"doc_id": [1]}), tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="holds the stages of"):
+        publish(stop, stop, str(tmp_path))
+
+
+@pytest.mark.parametrize(("command", "table"), [("token-ids", "documents"), ("chat", "conversations")])
+def test_a_single_operator_runs_from_the_command_line(spark, tiny_data, tmp_path, command, table):
+    main([command, tiny_data, str(tmp_path / "output")])
+    written, given = pq.read_table(tmp_path / "output"), pq.read_table(f"{tiny_data}/{table}.parquet")
+    assert set(written[0].to_pylist()) == set(given[0].to_pylist())
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tiny_data, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         schema = pq.read_schema(f"{tiny_data}/{table}.parquet")
