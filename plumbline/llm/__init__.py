@@ -2,8 +2,9 @@
 
 - Filtering: ``quality``, ``toxicity``, ``language`` and ``decontamination``.
 - Near duplicates: ``simhash`` for texts and ``projection_forest`` for embeddings.
-- Extraction: ``main_text`` for web pages.
-- Tokens: ``bpe``, ``token_counts`` and ``chat``.
+- Cleaning: ``main_text`` for web pages and ``periodic_runs`` for texts that loop.
+- Search: ``lexical_search``.
+- Tokens: ``bpe``, ``token_counts``, ``chat`` and ``packing``.
 - ``queries``: each operator as one call over a folder of corpus tables.
 
 Operators read only the columns that they name, so further columns never clash with their results.

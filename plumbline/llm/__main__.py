@@ -21,6 +21,9 @@ COMMANDS = {
     "token-counts": queries.unigram_token_counts,
     "token-ids": queries.byte_pair_ids,
     "chat": queries.chat_sequences,
+    "pack": queries.packed_sequences,
+    "search": queries.best_documents,
+    "collapse-runs": queries.collapsed_documents,
 }
 
 

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import bpe, decontamination, language, main_text, quality, simhash, toxicity
+from plumbline.llm import bpe, decontamination, language, main_text, packing, quality, simhash, toxicity
 from plumbline.llm.additive import AdditiveModel
 from plumbline.llm.chat import ChatFormat, conversation_digests, format_conversations
 from plumbline.llm.examples import in_fold, labelled_texts
+from plumbline.llm.lexical_search import search_documents
+from plumbline.llm.periodic_runs import collapse_runs
 from plumbline.llm.projection_forest import near_duplicate_vectors
 from plumbline.llm.token_counts import UnigramCounter, count_tokens
+from plumbline.llm.wordwise import WordwiseTokenizer
 
 # The number of folds, and the one that is held out of training to measure a model by.
 LABEL_FOLDS = (3, 1)
@@ -113,6 +116,50 @@ def audited_tokens(docs: DataFrame) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = _document_pieces(spark, data_dir).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.place_pieces(pieces.drop("ids"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents' token ids in as few sequences of 1,024 as best-fit decreasing finds."""
+    return packing.assemble_sequences(packing.place_pieces(_document_pieces(spark, data_dir)))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25."""
+    return search_documents(*(read_corpus(spark, data_dir, table) for table in ("documents", "benchmark")))
+
+
+def collapsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs of words, and its text without their repetitions."""
+    return collapse_runs(read_corpus(spark, data_dir, "documents"))
+
+
+def audited_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs and its longest one, with digests of all runs and the collapsed text."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    # Runs are in order of start and period, so the first of the greatest length wins its ties.
+    longest = F.get("runs", F.array_position("runs.length", F.array_max("runs.length")).cast("int") - 1)
+    return (
+        collapse_runs(docs)
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("bigint").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("text", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def _document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    return packing.cut_documents(read_corpus(spark, data_dir, "documents"), WordwiseTokenizer.load())
+
+
 def _training_texts(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     labels = read_corpus(spark, data_dir, "labels").where(~in_fold(*LABEL_FOLDS))
     return labelled_texts(read_corpus(spark, data_dir, "documents"), labels, label)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from itertools import pairwise
 
@@ -21,6 +22,8 @@ WORD_SLICE_BYTES = 1 << 21
 MAX_SHIPPED_BYTES = 1 << 29
 # Counted for every value besides its length, so that a slice of empty values is bounded too.
 _VALUE_BYTES = 64
+# Where ASCII white space follows a word, which is a boundary for every operator.
+WORD_END = re.compile(r"(?<=\S)(?=[\t-\r ])")
 
 
 class Shipped[T]:
@@ -69,9 +72,40 @@ def document_key(docs: DataFrame) -> Column:
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cuts texts or lists into runs of about ``size`` bytes or elements. No value is ever cut."""
     lengths = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
-    sizes = lengths(values).fill_null(0).to_numpy().astype(np.int64) + _VALUE_BYTES
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
-    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(values)]))
+    return weighted_slices(lengths(values).fill_null(0).to_numpy().astype(np.int64) + _VALUE_BYTES, size)
+
+
+def weighted_slices(weights: np.ndarray, size: int) -> Iterator[slice]:
+    """Cuts rows into runs whose ``weights`` add up to about ``size``."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(weights) - weights) // size, prepend=-1))
+    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(weights)]))
+
+
+def text_pieces(text: str, size: int = SLICE_BYTES, boundary: re.Pattern = WORD_END) -> Iterator[str]:
+    """All of a text, in pieces that each end at the first ``boundary`` after ``size`` characters."""
+    start = 0
+    while len(text) - start > size and (cut := boundary.search(text, start + size)):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
+def in_pieces(
+    texts: Sequence[str], size: int = SLICE_BYTES, boundary: re.Pattern = WORD_END
+) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """The ``text_pieces`` of a slice of texts in order, some at a time, and which text each is from.
+
+    Array code needs many bytes for each character, so it works through a huge text in this way. No two
+    pieces of one text come together, and a slice without a huge text comes as it is.
+    """
+    first, held = 0, []
+    for owner, text in enumerate(texts):
+        for number, piece in enumerate(text_pieces(text, size, boundary)):
+            if number:
+                yield first + np.arange(len(held)), held
+                first, held = owner, []
+            held.append(piece)
+    yield first + np.arange(len(held)), held
 
 
 def sliced(
@@ -151,3 +185,9 @@ def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     """The elements of all lists, and each list's length. A null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False), lengths
+
+
+def places_within(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the members of consecutive groups of these sizes, each one's group and its place there from 0."""
+    groups = np.repeat(np.arange(len(sizes)), sizes)
+    return groups, np.arange(len(groups)) - (np.cumsum(sizes) - sizes)[groups]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from random import Random
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from pyspark.sql.types import StructType
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 # Names that the operators give to their results and working columns.
 CLASHING = """score predicted fingerprint component_id group document row copy node parent ids n_tokens
-    label window values lang_pred contaminated n_links kept content cell size block start part page""".split()
+    label window values lang_pred contaminated n_links kept content cell size block start part page
+    piece length offset sequence_id serial rank query terms runs family""".split()
 ODD_TEXTS = [
     "",
     " \t\n",
@@ -53,3 +55,11 @@ def odd_documents() -> list[tuple]:
     """Ids and texts with nulls in both, a repeated row, odd characters and a very long text."""
     texts = [None, *ODD_TEXTS, prose(0, 60_000)]
     return [*enumerate(texts), (None, prose(1, 30)), (99, prose(2, 30)), (99, prose(2, 30))]
+
+
+def corpus_sql(sql: str, folder: str) -> pa.Table:
+    """The result of ``sql`` over a folder's texts."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark", "conversations"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return pa.table(connection.sql(sql))
