@@ -18,6 +18,7 @@ from plumbline.plans.ingestion import read_schedules
 from plumbline.runtime import concurrently, drops_intermediates, materialize
 from plumbline.sources.folders import Folder
 from plumbline.sources.inputs import read_input
+from plumbline.sources.reports import write_inventory
 from plumbline.sources.share import open_share
 from plumbline.sources.store import Projects, of_projects, project_frame, write_by_project
 
@@ -196,6 +197,7 @@ def _publish(
         }
         writes = (partial(write_by_project, part, f"{draft}/{name}") for name, part in parts.items())
         concurrently(spark, writes)
+        write_inventory(spark, draft)
         return parts["outcomes"].schema
 
     folder, schema = Folder(spark, output_folder).publish_revision(run_date.isoformat(), write)

@@ -3,27 +3,24 @@
 from __future__ import annotations
 
 import logging
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.functions.numbers import or_zero
 from plumbline.operators import sprints
-from plumbline.operators.relational import lookup_join
+from plumbline.operators.relational import lookup_join, stacked
 from plumbline.plans.loading import create_warehouse, stored_reports
-from plumbline.runtime import drops_intermediates, materialize
-from plumbline.sources.folders import Folder
+from plumbline.runtime import concurrently, drops_intermediates, materialize
+from plumbline.sources.reports import Bucket, Damage, PublishedReports, report_age
 from plumbline.sources.warehouse import TABLES
 
 log = logging.getLogger(__name__)
 
-# The warehouse's mark that holds the reason for each report that the last load could not read.
+# The warehouse's mark that holds a reason for each report in which the last load met damage.
 UNREADABLE_MARK = "load:unreadable_comparisons"
-_REPORT_NAME = r"(\d{4}-\d\d-\d\d)(?:_R(\d{1,9}))?"
 # The report's part that fills each table, and the columns that are read of it besides the table's own.
 _PARTS = {
     "kpis": ("kpis", ""),
@@ -31,60 +28,87 @@ _PARTS = {
     "curve": ("curve", ""),
     "sprint_tasks": ("sprint_lists", ", is_removed boolean, row_no bigint"),
 }
+_ENTRY = ["project", "report", "bucket"]
 
 
-def report_revision(name: str) -> Column:
-    """The revision in the column ``name`` of report names, which the stored KPIs keep as ``file_path``."""
-    return or_zero(F.regexp_extract(name, _REPORT_NAME, 2).try_cast("int"))
+class UnreadableReportsError(RuntimeError):
+    """There are reports, but no project's can be read. The warehouse is as it was."""
 
 
 @drops_intermediates()
 def load_published_comparison(spark: SparkSession, report_folder: str, warehouse_folder: str) -> DataFrame:
-    """Replace the four report tables with each project's newest published comparison.
+    """Replace the four report tables with each project's newest sound published comparison.
 
-    The newest has the greatest run date, then revision; revisions never mix within a project. Drafts of
-    stopped runs are ignored. A report that lacks a part or has a damaged file is logged, noted under
-    ``UNREADABLE_MARK`` and left out. Returns one line per project, with what is now stored for it.
+    The newest has the greatest run date, then revision; revisions never mix within a project. Reports are
+    chosen by their KPIs, and only the chosen ones' other parts are opened, in the buckets that are needed.
+
+    A lost or damaged file costs only the projects of its bucket. They get their newest report before it, if
+    there is one, and ``rejected_comparisons`` names each with the file, the reason and what was loaded
+    instead. If damage leaves nothing to load, nothing changes and the job fails. Returns one line per
+    project, with what is now stored for it.
     """
-    folder, warehouse = Folder(spark, report_folder), create_warehouse(spark, warehouse_folder)
-    if not folder.has():
-        raise FileNotFoundError(f"there are no reports at {report_folder}")
-    reports = [name for name in folder.names() if re.fullmatch(_REPORT_NAME, name)]
-    parts = [(name, part) for name in reports for part, _ in _PARTS.values()]
-    unreadable = {name: f"it has no {part}" for name, part in parts if not folder.has(f"{name}/{part}")}
+    reports = PublishedReports(spark, report_folder)
+    kpis, damage = _read(reports, "kpis", [Bucket(name) for name in reports.names])
+    entries = _entries(reports, kpis, damage)
+    details, opened = {table: [] for table in _PARTS if table != "kpis"}, set()
     while True:
-        sound = [name for name in reports if name not in unreadable]
-        try:
-            warehouse.replace(_newest_tables(spark, folder, sound), {UNREADABLE_MARK: unreadable})
+        chosen, known_damage = _newest_sound(entries, damage), len(damage)
+        wanted = set(map(Bucket._make, chosen.select("report", "bucket").distinct().collect())) - opened
+        reads = concurrently(spark, (partial(_read, reports, table, wanted) for table in details))
+        for held, (rows, found) in zip(details.values(), reads):
+            held.append(rows)
+            damage += found
+        opened |= wanted
+        if len(damage) == known_damage:
             break
-        except (PySparkException, Py4JJavaError) as error:
-            if not (damaged := _damaged_reports(str(error), sound)):
-                raise
-            unreadable |= damaged
-    for name, reason in unreadable.items():
-        log.warning("the report %s is left out: %s", name, reason)
+
+    for fault in damage:
+        log.warning("%s is set aside: %s", fault.file_path, fault.reason)
+    if damage and chosen.isEmpty():
+        raise UnreadableReportsError(f"no report in {report_folder} can be read; see {damage[0].file_path}")
+    tables = {
+        table: lookup_join(stacked(held), chosen, ["project", "report"], "left_semi")
+        for table, held in {"kpis": [kpis.withColumn("file_path", F.col("report"))], **details}.items()
+    }
+    tables["sprint_tasks"] = sprints.document_tasks(tables["sprint_tasks"])
+    tables["rejected_comparisons"] = _rejected(entries, chosen, damage)
+    warehouse = create_warehouse(spark, warehouse_folder)
+    warehouse.replace(tables, {UNREADABLE_MARK: {fault.report: fault.reason for fault in sorted(damage)}})
     return stored_reports(warehouse)
 
 
-def _damaged_reports(failure: str, reports: Sequence[str]) -> Mapping[str, str]:
-    """Which of ``reports`` a failed load blames for a file that Spark could not read."""
-    blamed = re.findall(rf"FAILED_READ_FILE.*?/({_REPORT_NAME})/(\w+)/project_bucket=", failure)
-    return {name: f"its {part} cannot be read" for name, *_, part in blamed if name in reports}
+def _read(reports: PublishedReports, table: str, buckets: Collection[Bucket]) -> tuple[DataFrame, list]:
+    part, more_columns = _PARTS[table]
+    return reports.read(part, TABLES[table].columns + more_columns, buckets)
 
 
-def _newest_tables(spark: SparkSession, folder: Folder, reports: Sequence[str]) -> dict[str, DataFrame]:
-    def read(table: str) -> DataFrame:
-        part, more_columns = _PARTS[table]
-        reader = spark.read.schema(TABLES[table].columns + more_columns).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(f"{folder.path}/{name}/{part}" for name in reports))
-        return rows.withColumn("report", F.element_at(F.split("_metadata.file_path", "/"), -4))
+def _entries(reports: PublishedReports, kpis: DataFrame, damage: Sequence[Damage]) -> DataFrame:
+    """Which projects each report covers. Where its KPIs are damaged, its outcomes tell."""
+    if not damage:
+        return kpis.select(*_ENTRY)
+    spoilt = {Bucket(fault.report, fault.bucket) for fault in damage}
+    outcomes, _ = reports.read("outcomes", "project string, outcome string", spoilt)
+    return kpis.select(*_ENTRY).union(outcomes.where("outcome = 'compared'").select(*_ENTRY)).distinct()
 
-    run_date = F.regexp_extract("report", _REPORT_NAME, 1)
-    newest = F.max_by("report", F.struct(run_date, report_revision("report"))).alias("report")
-    chosen = materialize(read("kpis").groupBy("project").agg(newest))
-    tables = {table: lookup_join(read(table), chosen, ["project", "report"], "left_semi") for table in _PARTS}
-    return {
-        **tables,
-        "kpis": tables["kpis"].withColumn("file_path", F.col("report")),
-        "sprint_tasks": sprints.document_tasks(tables["sprint_tasks"]),
-    }
+
+def _with_damage(entries: DataFrame, damage: Sequence[Damage], how: str) -> DataFrame:
+    names = ["spoilt_report", "spoilt_bucket", "file_path", "reason"]
+    columns = {name: pa.array([fault[at] for fault in damage], pa.string()) for at, name in enumerate(names)}
+    faults = entries.sparkSession.createDataFrame(pa.table(columns))
+    return entries.join(faults, F.expr("report = spoilt_report AND spoilt_bucket IN (bucket, '')"), how)
+
+
+def _newest_sound(entries: DataFrame, damage: Sequence[Damage]) -> DataFrame:
+    newest = F.max_by(F.struct("report", "bucket"), report_age("report")).alias("newest")
+    sound = _with_damage(entries, damage, "left_anti")
+    return materialize(sound.groupBy("project").agg(newest).select("project", "newest.*"))
+
+
+def _rejected(entries: DataFrame, chosen: DataFrame, damage: Sequence[Damage]) -> DataFrame:
+    """A row for each fault and each project that it kept from a report; no project if none is known."""
+    loaded = chosen.selectExpr("project", "report AS loaded_instead")
+    spoilt = _with_damage(entries, damage, "right").join(loaded, "project", "left")
+    was_wanted = F.isnull("loaded_instead") | (report_age("report") > report_age("loaded_instead"))
+    return spoilt.where(was_wanted).selectExpr(
+        "project", "spoilt_report AS report", "file_path", "reason", "loaded_instead"
+    )

@@ -13,6 +13,7 @@ from plumbline.plans.comparison import Schedules, report_tables
 from plumbline.queries import REF_DATE
 from plumbline.runtime import materialize, scratch_folder
 from plumbline.sources.inputs import read_input
+from plumbline.sources.reports import report_revision
 from plumbline.sources.warehouse import Warehouse
 from plumbline.vocabulary import CURRENT_SPRINT
 
@@ -85,7 +86,7 @@ def load_published_comparison(spark: SparkSession, data_dir: str, ref_date: date
     comparison.compare_schedules(spark, data_dir, reports, ref_date, run_date=ref_date, projects=updated)
     return published.load_published_comparison(spark, reports, scratch_folder(spark, "warehouse")).select(
         "project",
-        published.report_revision("file_path").alias("revision"),
+        report_revision("file_path").alias("revision"),
         "ref_date",
         "documents",
         "adherence",

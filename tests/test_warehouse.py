@@ -14,6 +14,7 @@ from plumbline.operators import resources
 from plumbline.plans import comparison, dashboards, history, loading, published, refresh
 from plumbline.queries import REF_DATE, comparison_sql, dashboards_sql, warehouse_sql
 from plumbline.queries.warehouse import load_published_comparison, refresh_projects
+from plumbline.sources.reports import report_revision
 from plumbline.sources.store import ConflictError, TableStore
 from plumbline.sources.warehouse import REPORT_TABLES, TABLES, Warehouse
 from tests.awkward import awkward_tables
@@ -181,7 +182,7 @@ def test_each_projects_newest_readable_comparison_is_loaded(spark, two_weeks, tm
 
     stored = published.load_published_comparison(spark, str(reports), folder)
 
-    revision = published.report_revision("file_path")
+    revision = report_revision("file_path")
     lines_stored = stored.select("project", revision, "ref_date", "adherence", "curve_rows", "task_rows")
     assert_rows(lines_stored, [("A", 1, REF_DATE, 1.0, 9, 0), ("B", 0, LAST_WEEK, 0.0, 9, 1)])
     assert list(Warehouse(spark, folder).mark(published.UNREADABLE_MARK)) == ["2026-06-11", "2026-06-12"]
