@@ -34,6 +34,10 @@ class Folder:
         entries = self._system.listStatus(self._child(name)) if self.has(name) else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        return self._system.getContentSummary(self._child("")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._child(name))
@@ -70,6 +74,11 @@ class Folder:
             raise FileExistsError(f"another run has just taken {self.path}/{free}; run again")
         return f"{self.path}/{free}", written
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file that the running job wrote a name that is still free."""
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {self.path}/{name} to {new_name}")
+
     def remove(self) -> None:
         """Delete the folder. This is only for intermediate tables that the running job wrote."""
         self._system.delete(self._child(""), True)

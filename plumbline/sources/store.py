@@ -7,8 +7,8 @@ point changes nothing, and no stored file is ever rewritten or removed::
     <root>/manifests/00000002/manifest.json
     <root>/<table>/load_id=00000002-<random>/row_state=accepted/project_bucket=3/*.parquet
 
-Writers fold their own small loads, four of a level into one of the next, so that a table has at most
-three loads per level however many commits it has seen.
+Writers fold their latest loads into one, but never the first, nor one much larger than all after it. So small
+reloads leave other projects' files alone, and the number of loads grows only with the logarithm of the size.
 """
 
 from __future__ import annotations
@@ -39,8 +39,11 @@ Projects = DataFrame | Collection[str]
 # Named JSON values that a commit records along with its tables.
 Marks = Mapping[str, object]
 _MANIFEST = "manifest.json"
+_BOOKKEEPING = "refusal string, load_id string, row_state string, project_bucket int"
 _COMMIT_ATTEMPTS = 50
 _LOADS_PER_FOLD = 4
+# What opening a load costs a reader besides its bytes.
+_LOAD_OVERHEAD_BYTES = 1 << 16
 
 
 class ConflictError(RuntimeError):
@@ -190,29 +193,28 @@ class TableStore:
         ``marks`` are recorded in the same step, so a job can tell later what it has finished.
         """
         manifest = self._manifest()
-        entry = self._new_load(manifest)
+        entries = {name: self._new_load(manifest) for name in loads}
         tables = {
-            name: self._table_after(name, manifest["tables"].get(name), load, entry)
+            name: self._table_after(name, manifest["tables"].get(name), load, entries[name])
             for name, load in loads.items()
         }
-        concurrently(self.spark, (partial(self._write, name, load, entry) for name, load in loads.items()))
+        concurrently(self.spark, (partial(self._write, name, loads[name], entries[name]) for name in loads))
         manifest = self._advance(manifest, tables, marks or {})
         for name, table in tables.items():
-            count, level = _due_for_folding(table["loads"])
-            if count > 1:
+            if (count := _foldable(table["loads"])) >= _LOADS_PER_FOLD:
                 # The commit stands either way, and a writer that overtook it folds in its turn.
                 with suppress(ConflictError):
-                    self._fold(manifest, name, count, level)
+                    self._fold(manifest, name, count)
 
     def compact(self, name: str) -> None:
         """Fold all of a table's loads into one, without the replaced rows but with the refused ones."""
         view = self.pinned()
         if loads := view._table(name)["loads"]:
-            self._fold(view._manifest(), name, len(loads), loads[0]["level"] + 1)
+            self._fold(view._manifest(), name, len(loads))
 
-    def _fold(self, manifest: dict, name: str, count: int, level: int) -> None:
+    def _fold(self, manifest: dict, name: str, count: int) -> None:
         """Rewrite the table's last ``count`` loads as one. Earlier ones stay, and so do the marks on them."""
-        table, entry = manifest["tables"][name], self._new_load(manifest, level)
+        table, entry = manifest["tables"][name], self._new_load(manifest)
         earlier = table["loads"][:-count]
         stored = self._stored(name, {**table, "loads": table["loads"][-count:]})
         live = _live_rows(stored, table)
@@ -231,17 +233,15 @@ class TableStore:
         rows = rows.selectExpr("*", "if(refusal IS NULL, 'accepted', 'refused') AS row_state")
         if load.replaced is not None:
             rows = stacked([rows, load.replaced.selectExpr("*", "'replaced' AS row_state")])
-        folder = self._load_folder(name, entry)
+        folder = Folder(self.spark, self._load_folder(name, entry))
         dealt = _bucketed(rows, entry["buckets"], ["row_state"], load.order)
-        load.widen(dealt).write.partitionBy("row_state", "project_bucket").parquet(folder)
-        if Folder(self.spark, folder).has("row_state=refused"):
-            log.warning("table %s refused rows; see %s/row_state=refused", name, folder)
+        load.widen(dealt).write.partitionBy("row_state", "project_bucket").parquet(folder.path)
+        entry["bytes"] = folder.size()
+        if folder.has("row_state=refused"):
+            log.warning("table %s refused rows; see %s/row_state=refused", name, folder.path)
 
     def _stored(self, name: str, table: dict) -> DataFrame:
-        schema = StructType.fromJson(table["schema"])
-        for column in ("refusal", "load_id", "row_state"):
-            schema.add(column, "string")
-        schema.add("project_bucket", "integer")
+        schema = StructType([*StructType.fromJson(table["schema"]), *StructType.fromDDL(_BOOKKEEPING)])
         if not table["loads"]:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
@@ -250,9 +250,9 @@ class TableStore:
     def _load_folder(self, name: str, load: dict) -> str:
         return f"{self.root}/{name}/load_id={load['id']}"
 
-    def _new_load(self, manifest: dict, level: int = 0) -> dict:
+    def _new_load(self, manifest: dict) -> dict:
         load_id = f"{manifest['version'] + 1:08d}-{uuid.uuid4().hex[:12]}"
-        return {"id": load_id, "level": level, "buckets": project_buckets(self.spark)}
+        return {"id": load_id, "buckets": project_buckets(self.spark)}
 
     def _table(self, name: str) -> dict:
         tables = self._manifest()["tables"]
@@ -317,12 +317,11 @@ def _bucketed(
     return dealt.sortWithinPartitions(*split_by, "project_bucket", "project", *order)
 
 
-def _due_for_folding(loads: Sequence[dict]) -> tuple[int, int]:
-    """How many of the last loads to fold, and the level of the result; levels carry like digits."""
-    levels, count, level = [load["level"] for load in loads], 1, 0
-    while (peers := levels[:-count].count(level)) + 1 >= _LOADS_PER_FOLD:
-        count, level = count + peers, level + 1
-    return count, level
+def _foldable(loads: Sequence[dict]) -> int:
+    """How many of the last loads, never the first, are each at most twice as large as all after them."""
+    costs = [load.get("bytes", 0) + _LOAD_OVERHEAD_BYTES for load in reversed(loads[1:])]
+    too_large = (count for count in range(1, len(costs)) if costs[count] > 2 * sum(costs[:count]))
+    return next(too_large, len(costs))
 
 
 def _live_rows(stored: DataFrame, table: dict) -> DataFrame:

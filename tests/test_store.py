@@ -102,6 +102,23 @@ def test_after_many_small_commits_a_read_opens_few_files(spark, store, configure
     assert len({Path(file).parents[2] for file in store.read("t").inputFiles()}) <= 5
 
 
+def test_twenty_small_reloads_rewrite_neither_the_first_load_nor_a_large_later_one(spark, store):
+    def reload(rows):
+        store.commit({"t": Load.replacing(rows.select("project").distinct(), rows)})
+
+    reload(spark.range(30).selectExpr("string(id) AS project", "id AS value"))
+    reload(spark.range(300_000).selectExpr("'programme' AS project", "xxhash64(id) AS value"))
+    untouched = set(store.read("t").inputFiles())
+    for project in range(20):
+        reload(spark.sql(f"SELECT '{project}' AS project, -1L AS value"))
+        files = set(store.read("t").inputFiles())
+        assert untouched < files and len({Path(file).parents[2] for file in files}) <= 5
+
+    others = store.read("t").where("project != 'programme'")
+    assert_rows(others, [(str(project), -1 if project < 20 else project) for project in range(30)])
+    assert store.read("t", ["programme"]).count() == 300_000
+
+
 def test_writers_of_different_tables_do_not_lose_each_others_commits(spark, store):
     runtime.concurrently(spark, (partial(store.commit, {}, {f"job {n}": n}) for n in range(24)))
     assert [store.mark(f"job {n}") for n in range(24)] == list(range(24))
