@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import operator
 from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from itertools import compress, product
@@ -46,20 +47,15 @@ def longest_paths(seeds: Iterable[tuple], successors: Successors, _: set[int]) -
 
     Nodes on or behind a cycle are never reached, and those behind an infinite seed are left out.
     """
-    length = defaultdict(lambda: -math.inf)
-    for node, value in seeds:
-        length[node] = max(length[node], value)
-    waiting = Counter(target for targets in successors.values() for target, _ in targets)
-    ready = [node for node in length if not waiting[node]]
-    while ready:
-        node = ready.pop()
-        if length[node] < math.inf:
-            yield node, length[node]
-        for target, weight in successors[node]:
-            length[target] = max(length[target], length[node] + weight)
-            waiting[target] -= 1
-            if not waiting[target]:
-                ready.append(target)
+    return _in_topological_order(seeds, successors, max, -math.inf)
+
+
+def carried_counts(seeds: Iterable[tuple], successors: Successors, _: set[int]) -> Iterator[tuple]:
+    """Where no node has two successors and no edge a weight, the sum of the seeds at or before each node.
+
+    Nodes are left out as by ``longest_paths``.
+    """
+    return _in_topological_order(seeds, successors, operator.add, 0.0)
 
 
 def nearest_seeds(seeds: Iterable[tuple], successors: Successors, _: set[int]) -> Iterator[tuple]:
@@ -88,16 +84,21 @@ def reaching_bits(
 ) -> Iterator[tuple]:
     """How many seed bits reach each node, and for exported nodes the bits themselves.
 
-    A seed gives either the number of one bit, or a bitmap that came from another block.
+    A seed gives either the number of one bit, or a bitmap that came from another block. A seed without a
+    node tells which bits stand for more than one node: those in its bitmap for two to the ``bit`` more.
     """
-    bits = defaultdict(int)
+    bits, extras = defaultdict(int), {}
     for node, bit, bitmap in seeds:
-        bits[node] |= 1 << bit if bitmap is None else int.from_bytes(bitmap, "little")
+        if node is None:
+            extras[bit] = int.from_bytes(bitmap, "little")
+        else:
+            bits[node] |= 1 << bit if bitmap is None else int.from_bytes(bitmap, "little")
     for members in _components(list(bits), successors):
         shared = 0
         for node in members:
             shared |= bits.pop(node, 0)
         count, size = shared.bit_count(), (shared.bit_length() + 7) // 8
+        count += sum((shared & extra).bit_count() << power for power, extra in extras.items())
         inside = set(members)
         for node in members:
             yield node, count, shared.to_bytes(size, "little") if node in exported else None
@@ -147,6 +148,25 @@ def nest_outline(schema: pa.Schema) -> Callable:
     return run
 
 
+def _in_topological_order(
+    seeds: Iterable[tuple], successors: Successors, combine: Callable[[float, float], float], neutral: float
+) -> Iterator[tuple]:
+    values = defaultdict(lambda: neutral)
+    for node, value in seeds:
+        values[node] = combine(values[node], value)
+    waiting = Counter(target for targets in successors.values() for target, _ in targets)
+    ready = [node for node in values if not waiting[node]]
+    while ready:
+        node = ready.pop()
+        if values[node] < math.inf:
+            yield node, values[node]
+        for target, weight in successors[node]:
+            values[target] = combine(values[target], values[node] + weight)
+            waiting[target] -= 1
+            if not waiting[target]:
+                ready.append(target)
+
+
 def _bypass(edges: list[tuple], better: Callable, extra_edges: int) -> tuple[list[tuple], list[int]]:
     """Replace nodes by shortcuts, each adding at most ``extra_edges``. Every cycle keeps a node."""
     after, before, free = defaultdict(dict), defaultdict(dict), set()

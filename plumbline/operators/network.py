@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.functions.numbers import or_zero
 from plumbline.operators import kernels
-from plumbline.operators.ordering import running_sum, with_running
+from plumbline.operators.ordering import running_sum, with_rank, with_running
 from plumbline.operators.relational import first_rows, lookup_join, no_rows, stacked
 from plumbline.runtime import block_rows, concurrently, materialize, materialize_all
 
@@ -42,6 +42,7 @@ LEAST_CONTRACTION = 0.1
 # The number of bits in Spark's bitmap aggregates.
 BITMAP_BITS = 32_768
 NODE = ["graph", "node"]
+_LANE = ["graph", "lane"]
 
 
 def number_nodes(rows: DataFrame, links: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
@@ -72,12 +73,14 @@ class Search:
     ``kernel`` solves a block and gives the result ``columns``. ``gather`` makes extra seeds from edges that
     come from elsewhere: it gets each with its target as ``node`` and with its source's result, which is
     null while there is none. ``better`` picks the weight that counts of two ways between the same nodes.
+    ``lane_seeds`` have no node, and go to every block that their lane reaches.
     """
 
     kernel: Callable
     columns: str
     gather: Callable[[DataFrame], DataFrame] | None = None
     better: Callable[[float, float], float] = min
+    lane_seeds: DataFrame | None = None
 
     def passed_on(self, results: DataFrame, edges: DataFrame) -> DataFrame:
         """The seeds that ``results`` give to the targets of ``edges``."""
@@ -137,27 +140,21 @@ class Network:
     def ancestor_counts(self, nodes: DataFrame) -> DataFrame:
         """For each of ``nodes``, how many others reach it, as ``ancestors``.
 
-        Pairs of nodes are never listed. A lane of consecutive nodes gives the bits of one bitmap,
-        and each lane's bitmaps travel through the graph on their own.
+        Pairs of nodes are never listed. Within one block each node is a bit of a bitmap. In a larger graph
+        plain counts are carried along chains, and only a node with several ways on, which could be counted
+        twice, becomes a bit.
         """
-        lane_nodes = min(self.block_nodes, BITMAP_BITS)
-
-        def gather(arrivals: DataFrame) -> DataFrame:
-            return (
-                arrivals.where("bitmap IS NOT NULL")
-                .groupBy("graph", "lane", "node")
-                .agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
-            )
-
-        seeds = nodes.selectExpr(
-            "graph",
-            f"node div {lane_nodes} AS lane",
-            "node",
-            f"node % {lane_nodes} AS bit",
-            "binary(NULL) AS bitmap",
-        )
-        lanes = self._settle(seeds, Search(kernels.reaching_bits, "bits bigint, bitmap binary", gather))
-        return lanes.groupBy(*NODE).agg((F.sum("bits") - 1).alias("ancestors"))
+        nodes, crossing = nodes.select(*NODE), self._crossing()
+        single = nodes.selectExpr("*", "node AS number")
+        if crossing.isEmpty():
+            totals = self._reaching(single)
+        else:
+            spanning = materialize(crossing.select("graph").distinct())
+            narrow = replace(self, edges=_outside(self.edges, spanning))
+            wide = replace(self, edges=_within(self.edges, spanning).where("source != target"))
+            totals = narrow._reaching(_outside(single, spanning))
+            totals = totals.unionByName(wide._reaching_along_chains(materialize(_within(nodes, spanning))))
+        return totals.selectExpr(*NODE, "reaching - 1 AS ancestors")
 
     def cycles(self) -> DataFrame:
         """The nodes that can reach themselves. Those that reach each other share a ``label``."""
@@ -169,6 +166,66 @@ class Network:
         found = stacked([local.selectExpr("*", "false AS is_wide"), *wide])
         return found.groupBy(*NODE).agg(F.max_by("label", "is_wide").alias("label"))
 
+    def _reaching(self, bearers: DataFrame) -> DataFrame:
+        """For each node at or behind one of ``bearers``, how many of them are ``reaching`` it.
+
+        A bearer's ``number`` gives it a bit in one lane, and each lane's bitmaps travel through the graph on
+        their own. If bearers have a column ``carried``, each counts for so many.
+        """
+        lane_bits, extras = min(self.block_nodes, BITMAP_BITS), None
+
+        def gather(arrivals: DataFrame) -> DataFrame:
+            return (
+                arrivals.where("bitmap IS NOT NULL")
+                .groupBy("graph", "lane", "node")
+                .agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+            )
+
+        bits = bearers.selectExpr("*", f"number div {lane_bits} AS lane", f"number % {lane_bits} AS bit")
+        if "carried" in bearers.columns:
+            digits = "explode(filter(sequence(0L, 62L), power -> bit_get(carried - 1, power) = 1)) AS power"
+            planes = bits.where("carried > 1").selectExpr("*", digits).groupBy("graph", "lane", "power")
+            extras = materialize(planes.agg(F.bitmap_construct_agg("bit")).toDF(*_LANE, "bit", "bitmap"))
+        seeds = bits.selectExpr(*_LANE, "node", "bit", "binary(NULL) AS bitmap")
+        search = Search(kernels.reaching_bits, "bits bigint, bitmap binary", gather, lane_seeds=extras)
+        return self._settle(seeds, search).groupBy(*NODE).agg(F.sum("bits").alias("reaching"))
+
+    def _reaching_along_chains(self, nodes: DataFrame) -> DataFrame:
+        """``_reaching`` for all ``nodes`` as bearers, with bits for the forks and rings alone.
+
+        A node with one way on hands its count to the next, until a fork or a ring bears them all as one bit.
+        A node is then reached by what it carries and by the bearers that reach it. The two overlap only if
+        its own fork leads back to it, and exactly then the same bearers reach both.
+        """
+
+        def gather(arrivals: DataFrame) -> DataFrame:
+            return arrivals.groupBy(*NODE).agg(F.sum(F.coalesce("carried", F.lit(math.inf))).alias("carried"))
+
+        ways = self.edges.groupBy("graph", "source").agg(F.count("*"), F.min("target"))
+        ways = materialize(ways.toDF("graph", "source", "ways", "target"))
+        links = ways.where("ways = 1").selectExpr("graph", "source", "target", "0D AS weight")
+        chains, search = replace(self, edges=links), Search(kernels.carried_counts, "carried double", gather)
+        counts = chains._settle(nodes.withColumn("carried", F.lit(1.0)), search)
+        counts = materialize(counts.selectExpr(*NODE, "bigint(carried) AS carried"))
+
+        forks = ways.where("ways > 1").selectExpr("graph", "source AS node", "source AS label")
+        rings = nodes.join(counts, NODE, "left_anti")
+        handed_on = links.join(counts.withColumnRenamed("node", "source"), ["graph", "source"])
+        into_rings = lookup_join(handed_on.selectExpr("graph", "target AS node", "carried"), rings, NODE)
+        borne = stacked([counts.join(forks, NODE), into_rings, rings.withColumn("carried", F.lit(1))])
+        bearers = materialize(borne.groupBy(*NODE).agg(F.sum("carried").alias("carried")))
+        if bearers.isEmpty():
+            return counts.withColumnRenamed("carried", "reaching")
+
+        numbered = with_rank(bearers, ["graph"], ["node"], "number").withColumn("number", F.col("number") - 1)
+        searches = [partial(self._reaching, numbered), partial(chains.reversed().nearest_seeds, forks)]
+        reached, ends = materialize_all(*concurrently(nodes.sparkSession, searches))
+        ends = lookup_join(ends, reached.toDF("graph", "label", "reaching_fork"), ["graph", "label"])
+        totals = counts.join(reached, NODE, "full").join(ends, NODE, "left")
+        return totals.fillna(0, ["carried", "reaching"]).selectExpr(
+            *NODE, "reaching + if(reaching = reaching_fork, 0, carried) AS reaching"
+        )
+
     def _cycles_across_blocks(self) -> Iterator[DataFrame]:
         """Labelled nodes of the cycles that have an edge leading back to an earlier block.
 
@@ -311,6 +368,8 @@ class Network:
         schema = StructType.fromDDL(f"graph string, {keys}, {search.columns}")
         values = [name for name in seeds.columns if name not in group]
         seeds = seeds.withColumn("block", self._block("node")).select(*group, *values)
+        if search.lane_seeds is not None:
+            seeds = stacked([seeds, groups.join(search.lane_seeds, _LANE)])
         edges = edges.select(*group, "source", "target", "weight")
         # Fresh column identities keep the cogroup unambiguous when both sides share an origin.
         blocks = seeds.groupBy(*group).cogroup(edges.toDF(*edges.columns).groupBy(*group))

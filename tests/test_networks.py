@@ -142,6 +142,40 @@ def test_a_plan_over_64_blocks_settles_in_a_few_passes(spark, configure, monkeyp
     assert len(passes) <= 12
 
 
+def test_a_chain_with_few_forks_visits_each_block_a_few_times_and_not_once_per_block(
+    spark, configure, monkeypatch
+):
+    configure(BLOCK_ROWS_SETTING, 100)
+    solve, results, ids = Network._solve, [], range(40 * 100)
+    monkeypatch.setattr(Network, "_solve", lambda *given: results.append(solve(*given)) or results[-1])
+    tasks = [(task, f"{task - 1};{task - 2}" if task % 250 == 0 else str(task - 1)) for task in ids]
+    master = as_frame(spark, "master_tasks", lines("task_id predecessors", *tasks))
+    waiting = dependencies.blocking_tasks(master).select("task_id", "all_successors")
+    assert_rows(waiting, zip(ids, reversed(ids)))
+    # A lane for each block would solve every task twenty times on average.
+    assert sum(result.count() for result in results if "lane" in result.columns) < 3 * len(ids)
+
+
+def test_chains_with_forks_rings_and_loops_across_blocks_count_as_by_brute_force(spark, configure):
+    configure(BLOCK_ROWS_SETTING, 64)
+    draw, rows, expected = Random(7), [], []
+    for project, forks in enumerate([0, 0, 0.02, 0.02, 0.1, 0.3]):
+        waiting = defaultdict(set)
+        for task in range(150):
+            linked = [task - 1 if draw.random() < 0.85 else draw.randrange(150)]
+            linked += [task + draw.randint(-20, 8)] * (draw.random() < forks)
+            rows += lines("task_id predecessors", (task, ";".join(map(str, linked))), project=str(project))
+            rows[-1]["row_no"] = task
+            for predecessor in linked:
+                waiting[predecessor].add(task)
+        for task in range(150):
+            reached = [task]
+            for other in reached:
+                reached += waiting[other].difference(reached)
+            expected.append((str(project), task, len(waiting[task] - {task}), len(reached) - 1))
+    assert_rows(dependencies.blocking_tasks(as_frame(spark, "master_tasks", rows)), expected)
+
+
 def test_a_dense_plan_is_cut_into_blocks_with_a_bounded_number_of_links(spark, configure, monkeypatch):
     configure(BLOCK_ROWS_SETTING, 500)
     build, networks_built, ids = Network.of, [], range(216)
