@@ -21,6 +21,7 @@ from plumbline.plans import (
     action_log,
     comparison,
     dashboards,
+    handover,
     history,
     ingestion,
     loading,
@@ -32,6 +33,7 @@ from plumbline.plans import (
 from plumbline.queries.dashboards import listed_comments
 from plumbline.queries.history import current_snapshots
 from plumbline.runtime import build_session
+from plumbline.sources.exports import Export
 from plumbline.sources.inputs import read_input, stream_input
 from plumbline.sources.share import stream_share
 from plumbline.sources.store import TableStore
@@ -89,6 +91,12 @@ def _reconcile_sheets(
     return reconciliation.reconcile_sheets(register, master, supplier, output_folder, matching_rules)
 
 
+def _export_master(spark: SparkSession, reconciled_folder: str, output_folder: str) -> str:
+    """Hand each reconciled master sheet back to the planners as one CSV file."""
+    cells = TableStore(spark, reconciled_folder).read("master_cells")
+    return handover.export_updated_master(cells, output_folder)
+
+
 def _panels(spark: SparkSession, input_folder: str, output_folder: str, ref_date: date) -> TableStore:
     """Publish the dashboard of the hand-kept panel workbooks."""
     cells = read_input(spark, input_folder, "sheet_cells")
@@ -108,7 +116,7 @@ def _export_actions(
     projects: Sequence[str] | None = None,
     run_time: datetime | None = None,
     file_format: str = "csv",
-) -> action_log.Export:
+) -> Export:
     """Export the action log for the planners, and stamp what was never exported."""
     warehouse = Warehouse(spark, warehouse_folder)
     return action_log.export_actions(warehouse, output_folder, projects, run_time, file_format)
@@ -244,6 +252,7 @@ COMMANDS = {
     "compare-share": comparison.compare_share,
     "reconcile": _reconcile,
     "reconcile-sheets": _reconcile_sheets,
+    "export-master": _export_master,
     "create-warehouse": loading.create_warehouse,
     "load-reports": loading.load_warehouse,
     "load-comparison": published.load_published_comparison,
@@ -255,6 +264,7 @@ COMMANDS = {
     "dashboard": dashboards.project_dashboard,
     "portfolio": dashboards.portfolio_dashboard,
     "documents": dashboards.dashboard_documents,
+    "export-pages": handover.export_dashboard_pages,
     "panels": _panels,
     "record-actions": _record_actions,
     "export-actions": _export_actions,
@@ -293,6 +303,7 @@ def _options() -> dict[str, dict]:
         "output_folder": {"help": "where results are published"},
         "warehouse_folder": {"help": "the warehouse's folder"},
         "report_folder": {"help": "the folder that comparisons were published to"},
+        "reconciled_folder": {"help": "the folder that reconcile-sheets wrote to"},
         "model_folder": {"help": "the folder that a training published"},
         "ref_date": {**day, "help": "the day that figures are reported for"},
         "project_dates": {"type": _project_dates, "help": "own reference dates: P1=2026-06-08,P2=2026-06-09"},

@@ -13,7 +13,7 @@ from plumbline.functions.numbers import nearest_whole, one_decimal, or_zero, per
 from plumbline.operators.curves import final_progress
 from plumbline.operators.ordering import with_rank
 from plumbline.operators.relational import lookup_join
-from plumbline.vocabulary import PORTFOLIO
+from plumbline.vocabulary import PAGE_KPIS, PORTFOLIO
 
 # The funnel's steps, by the column of the discipline summary that each adds up.
 FUNNEL = {
@@ -90,6 +90,11 @@ def kpi_cards(
     )
 
 
+def page_kpis(cards: DataFrame) -> DataFrame:
+    """The figures of ``kpi_cards`` under the names that the web page reads."""
+    return cards.select("project", *PAGE_KPIS).withColumnsRenamed(PAGE_KPIS)
+
+
 def project_menu(projects: DataFrame) -> DataFrame:
     """The dashboard's menu: the portfolio as ``menu_no`` 1, then ``projects`` in text order."""
     portfolio = projects.sparkSession.range(1, numPartitions=1).select(

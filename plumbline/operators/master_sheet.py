@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.aggregates import lookup_map
 from plumbline.operators.reconcile import PACKAGE
 from plumbline.operators.relational import lookup_join, stacked
 from plumbline.operators.sheets import SHEET
@@ -46,3 +47,25 @@ def with_link_cells(cells: DataFrame, lists: DataFrame) -> DataFrame:
     filled = lookup_join(cells, lists.select(*PACKAGE, "predecessors"), PACKAGE, "left")
     value = F.coalesce("predecessors", "cell_value")
     return filled.withColumn("cell_value", value).drop("predecessors", "package_row")
+
+
+def sheet_widths(cells: DataFrame) -> DataFrame:
+    """The ``width`` of each project's sheet: its columns up to the last that has a cell."""
+    return cells.groupBy("project").agg((F.max("col_no") + 1).alias("width"))
+
+
+def csv_records(cells: DataFrame) -> DataFrame:
+    """Each row of each project's sheet as a ``line`` of CSV, with a field for every column of that sheet."""
+    values = lookup_map(F.col("col_no"), _quoted(F.col("cell_value"))).alias("values")
+    rows = cells.groupBy("project", "row_no", "is_header").agg(values)
+    columns = F.sequence(F.lit(0), F.col("width") - 1)
+    line = F.array_join(F.transform(columns, lambda column: F.try_element_at("values", column)), ",", "")
+    return lookup_join(rows, sheet_widths(cells), ["project"]).select(
+        "project", "row_no", "is_header", line.alias("line")
+    )
+
+
+def _quoted(value: Column) -> Column:
+    """Besides what RFC 4180 demands, outer white space is quoted too, which many readers would trim."""
+    enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(value.rlike(r'[",\r\n]|^\s|\s$|^$'), enclosed).otherwise(value)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.dates import as_utc
 from plumbline.operators.actions import invalid_requests, requested_actions
 from plumbline.runtime import full_width
+from plumbline.sources.exports import Export, export_name
 from plumbline.sources.folders import Folder
 from plumbline.sources.store import Load, Projects
 from plumbline.sources.warehouse import Warehouse
@@ -38,14 +38,6 @@ EXPORT_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class Export:
-    """A written export: its folder, which has a subfolder per project, and its rows."""
-
-    folder: str
-    rows: DataFrame
-
-
 def record_actions(warehouse: Warehouse, requests: DataFrame) -> None:
     """Append the valid requests to the log, and the others to ``rejected_requests``.
 
@@ -70,12 +62,6 @@ def record_actions(warehouse: Warehouse, requests: DataFrame) -> None:
     )
 
 
-def export_name(project: Column) -> Column:
-    """The name of a project's export: its code's first 40 characters made safe, and a digest of all of it."""
-    readable = F.regexp_replace(F.left(project, F.lit(40)), r"\W", "_")
-    return F.concat_ws("-", readable, F.left(F.sha1(project), F.lit(16)))
-
-
 def export_actions(
     warehouse: Warehouse,
     output_folder: str,

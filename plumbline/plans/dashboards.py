@@ -92,7 +92,9 @@ def json_documents(projects: DataFrame, datasets: Tables) -> DataFrame:
     once in the portfolio's, since a copy per project would grow with the square of the portfolio.
     """
     spark, owner = projects.sparkSession, F.lit(PORTFOLIO).alias("project")
+    datasets = {**datasets, "cards": materialize(datasets["cards"])}
     own = {name: Section(datasets[name], order) for name, order in PROJECT_SECTIONS.items()}
+    own["kpis"] = Section(dashboard.page_kpis(datasets["cards"]))
     shared = {
         name: Section(datasets[name].withColumnRenamed("project", "member").select(owner, "*"), order)
         for name, order in PORTFOLIO_SECTIONS.items()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.operators import actions, curves, dashboard, finance, progress, sprints, timeline
-from plumbline.plans import dashboards
+from plumbline.plans import dashboards, handover, refresh
 from plumbline.plans.comparison import Schedules
 from plumbline.queries import REF_DATE
 from plumbline.runtime import scratch_folder
@@ -33,6 +33,13 @@ def dashboard_document(spark: SparkSession, data_dir: str, ref_date: date = REF_
     return dashboards.dashboard_documents(spark, data_dir, folder, ref_date).read("documents")
 
 
+def export_dashboard_pages(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
+    """Refresh a warehouse, export a JSON file for each dashboard page, and sum up what each file holds."""
+    warehouse = scratch_folder(spark, "warehouse")
+    refresh.weekly_refresh(spark, data_dir, warehouse, ref_date)
+    return handover.export_dashboard_pages(spark, warehouse, scratch_folder(spark, "pages")).rows
+
+
 def stage_worklists(spark: SparkSession, data_dir: str, ref_date: date = REF_DATE) -> DataFrame:
     """The documents to issue, review, answer and approve in this sprint and the next, in order."""
     return sprints.stage_worklists(_sprint_tasks(Schedules.read(spark, data_dir), ref_date))

@@ -1,5 +1,6 @@
 """The results of ``dashboards`` in DuckDB's SQL."""
 
+from plumbline.queries.actions_sql import ACTED_DOCUMENTS
 from plumbline.queries.comparison_sql import DISCIPLINE_SUMMARY, S_CURVE, SCHEDULE_KPIS, SPRINT_TASKS
 from plumbline.queries.resources_sql import RESOURCE_HEALTH
 from plumbline.queries.terms_sql import (
@@ -133,3 +134,21 @@ PORTFOLIO_DASHBOARD = f"""
         SELECT project, arg_max(issue_actual_ratio, curve_date) AS final_ratio
         FROM ({S_CURVE}) GROUP BY project) USING (project)
 """
+
+EXPORT_DASHBOARD_PAGES = f"""
+    SELECT project AS page, cards.* EXCLUDE (project, last_update),
+        coalesce(planned, []) AS curve_planned, coalesce(actual, []) AS curve_actual,
+        coalesce(issues, []) AS to_issue,
+        coalesce(items, 0) AS worklist_entries, coalesce(acts, 0) AS acted_entries
+    FROM ({PROJECT_DASHBOARD}) AS cards
+    LEFT JOIN ({CURVE_CHART_SERIES}) USING (project)
+    LEFT JOIN (
+        SELECT project, count(*) AS items,
+            list(doc_name ORDER BY item_no) FILTER (sprint = 'Sprint Atual' AND stage = 'issue') AS issues
+        FROM ({STAGE_WORKLISTS}) GROUP BY project) USING (project)
+    LEFT JOIN (SELECT project, count(*) AS acts FROM ({ACTED_DOCUMENTS}) GROUP BY project) USING (project)
+    WHERE project != 'INTEGRADO'
+    UNION ALL BY NAME
+    SELECT 'INTEGRADO' AS page, (SELECT count(*) FROM ({PROJECT_MENU})) AS menu_entries,
+        (SELECT count(*) FROM integrated_activities) AS timeline_entries
+"""

@@ -139,3 +139,14 @@ TIMELINE_HEADERS = {
     "actual_finish": "TÉRMINO REAL",
     "completion_text": "CONCL. %",
 }
+
+# The names under which the web page reads a card's figures.
+PAGE_KPIS = {
+    "documents": "total_documentos",
+    "adherence_pct": "aderencia",
+    "issue_actual_pct": "avanco_ei_real",
+    "pending": "comentarios_pendentes",
+    "approval_pct": "taxa_aprovacao",
+    "financial_pct": "avanco_financeiro",
+    "health_pct": "saude_recursos",
+}
