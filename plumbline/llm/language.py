@@ -1,6 +1,9 @@
 """Identifying languages by sparse multinomial logistic regression on TF-IDF character n-grams.
 
-N-grams are hashed into a fixed number of buckets, so the model's size does not follow the corpus.
+N-grams are hashed into a fixed number of buckets, and a language has weights only for the buckets that its
+own examples use. The model and its training state therefore grow with the languages' own n-grams, and not
+with the corpus or with languages times buckets.
+
 Weights are learned by follow-the-regularised-leader with L1 and L2 penalties (McMahan and others, 2013).
 Each task trains on its shard of the examples and the shards' states are averaged. A temperature,
 chosen on examples that training has not seen, then makes the scores honest probabilities.
@@ -8,6 +11,7 @@ chosen on examples that training has not seen, then makes the scores honest prob
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
@@ -16,19 +20,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm import characters
-from plumbline.llm.characters import UPPER, JoinedTexts
-from plumbline.llm.tasks import Shipped, flat_lists, map_texts, row_lists, sliced, whole_text
+from plumbline.llm.characters import UPPER
+from plumbline.llm.sparse import SparseRows
+from plumbline.llm.tasks import Shipped, collected, map_texts, places_within, sliced, whole_text
+from plumbline.operators.ordering import with_rank
 from plumbline.runtime import drops_intermediates, full_width, materialize
 
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
 _LETTERS_OR_SPACE = np.where(characters.KINDS <= UPPER, characters.LOWER_CASE, ord(" "))
 _HASH_BASE = np.uint32(0x9E3779B1)
-_MAX_LANGUAGES = 200
+_CHARACTERS_AT_A_TIME = 1 << 19
 _TEMPERATURES = np.geomspace(0.05, 20, 200)
 
 
@@ -40,44 +46,75 @@ class Ngrams:
     bucket_bits: int = 18
 
     def counts(self, texts: Sequence[str]) -> SparseRows:
-        """How often each text has an n-gram of each bucket."""
-        joined = JoinedTexts([f" {text}" for text in texts])
-        codes = joined.through(_LETTERS_OR_SPACE)
-        key_type = np.min_scalar_type((joined.count + 1) << self.bucket_bits).type
-        owners = joined.owners().astype(key_type) << key_type(self.bucket_bits)
-        hashes, has_letter, keys = np.zeros_like(codes), np.zeros(len(codes), bool), []
+        """How often each text has an n-gram of each bucket. Huge texts are read a stretch at a time."""
+        joined = "".join(f" {text} " for text in texts)
+        ends = np.cumsum([len(text) + 2 for text in texts], dtype=np.int64)
+        keys, counts = np.unique(self._keys(joined, ends, 0), return_counts=True)
+        for start in range(_CHARACTERS_AT_A_TIME, len(joined), _CHARACTERS_AT_A_TIME):
+            more_keys, more_counts = np.unique(self._keys(joined, ends, start), return_counts=True)
+            keys, places = np.unique(np.concatenate([keys, more_keys]), return_inverse=True)
+            counts = np.bincount(places, np.concatenate([counts, more_counts]))
+        return SparseRows(len(texts), *np.divmod(keys.astype(np.int64), 1 << self.bucket_bits), counts)
+
+    def _keys(self, joined: str, ends: np.ndarray, start: int) -> np.ndarray:
+        """Text and bucket, as one number, of each n-gram that begins in the stretch from ``start``."""
+        stretch = characters.code_points(joined[start : start + _CHARACTERS_AT_A_TIME + self.longest - 1])
+        codes = _LETTERS_OR_SPACE.take(stretch, mode="clip")
+        key_type = np.min_scalar_type((len(ends) + 1) << self.bucket_bits).type
+        lengths = np.diff(np.clip(ends - start, 0, len(codes)), prepend=0)
+        owners = np.repeat(np.arange(len(ends), dtype=key_type) << key_type(self.bucket_bits), lengths)
+        hashes, has_letter, keys = np.zeros_like(codes), np.zeros(len(codes), bool), [owners[:0]]
         for last in range(min(self.longest, len(codes))):
-            count = len(codes) - last
-            hashes = (hashes[:count] + codes[last:]) * _HASH_BASE
-            has_letter = has_letter[:count] | (codes[last:] != ord(" "))
+            count = min(len(codes) - last, _CHARACTERS_AT_A_TIME)
+            lasts = slice(last, last + count)
+            hashes = (hashes[:count] + codes[lasts]) * _HASH_BASE
+            has_letter = has_letter[:count] | (codes[lasts] != ord(" "))
             buckets = (hashes >> (32 - self.bucket_bits)).astype(key_type, copy=False)
-            keys.append((owners[last:] | buckets)[has_letter & (owners[:count] == owners[last:])])
-        distinct, counts = np.unique(np.concatenate([owners[:0], *keys]), return_counts=True)
-        rows, buckets = np.divmod(distinct.astype(np.int64), 1 << self.bucket_bits)
-        return SparseRows(joined.count, rows, buckets, counts)
+            keys.append((owners[lasts] | buckets)[has_letter & (owners[:count] == owners[lasts])])
+        return np.concatenate(keys)
+
+
+class Support(NamedTuple):
+    """Which languages have a weight in each bucket: the weights' ``labels``, and each bucket's ``starts``."""
 
+    languages: int
+    starts: np.ndarray
+    labels: np.ndarray
 
-class SparseRows(NamedTuple):
-    """A matrix of ``count`` rows as its non-zero entries."""
+    def touched_by(self, features: SparseRows) -> _Touched:
+        """The weights that some rows depend on."""
+        is_used, columns = np.zeros(len(self.starts), bool), np.empty(len(self.starts), np.int64)
+        is_used[features.buckets] = True
+        used = np.flatnonzero(is_used)
+        columns[used] = np.arange(len(used))
+        own_columns, steps = places_within(self.starts[used + 1] - self.starts[used])
+        entries = self.starts[used][own_columns] + steps
+        narrowed = features._replace(buckets=columns.take(features.buckets))
+        return _Touched(narrowed, entries, (self.labels[entries], own_columns), (self.languages, len(used)))
 
-    count: int
-    rows: np.ndarray
-    buckets: np.ndarray
-    values: np.ndarray
 
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The product with ``weights``, which has one row per language and one column per bucket."""
-        sums = [np.bincount(self.rows, self.values * row.take(self.buckets), self.count) for row in weights]
-        return np.array(sums).reshape(len(weights), self.count).T
+class _Touched(NamedTuple):
+    """Rows over only the buckets that they use, the weights there, and those weights' cells in a matrix."""
+
+    features: SparseRows
+    entries: np.ndarray
+    cells: tuple[np.ndarray, np.ndarray]
+    shape: tuple[int, int]
+
+    def logits(self, weights: np.ndarray) -> np.ndarray:
+        matrix = np.zeros(self.shape, np.float32)
+        matrix[self.cells] = weights
+        return self.features.times(matrix)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages in text order, with their ``weights`` over the n-gram buckets."""
+    """The learned languages in text order, with one of the ``weights`` for each entry of the ``support``."""
 
     languages: tuple[str, ...]
     ngrams: Ngrams
     inverse_frequencies: np.ndarray
+    support: Support
     weights: np.ndarray
     temperature: float = 1.0
 
@@ -90,7 +127,8 @@ class LanguageModel:
 
     def logits(self, texts: Sequence[str]) -> np.ndarray:
         """One row per text and one column per language, before calibration."""
-        return self.features(texts).times(self.weights)
+        touched = self.support.touched_by(self.features(texts))
+        return touched.logits(self.weights[touched.entries])
 
 
 @dataclass(frozen=True)
@@ -99,7 +137,8 @@ class Training:
 
     At most ``max_texts_per_language`` distinct texts are used, one in ``calibration_one_in`` of them for
     the temperature. Besides each whole text, ``excerpts`` runs of up to ``excerpt_words`` words are shown,
-    so that short texts are learned too. ``alpha`` and ``beta`` set the per-weight learning rates.
+    so that short texts are learned too. A task trains on about ``shard_texts``. ``alpha`` and ``beta`` set
+    the per-weight learning rates.
     """
 
     ngrams: Ngrams = Ngrams()
@@ -107,7 +146,7 @@ class Training:
     calibration_one_in: int = 10
     excerpts: int = 12
     excerpt_words: int = 6
-    shards: int = 4
+    shard_texts: int = 1_000
     epochs: int = 2
     batch_texts: int = 32
     alpha: float = 2.0
@@ -120,7 +159,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its calibrated ``score`` for each row, null ids and repeats included.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
-    learned. Of equally likely languages the first in text order wins. No rows give no rows.
+    learned. Of equally likely languages the first in text order wins. Texts of any length are read whole.
+    No rows give no rows.
     """
     shipped = Shipped(docs.sparkSession, model)
 
@@ -141,54 +181,54 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``; rows without a language or a letter are passed over.
 
-    Document frequencies are counted over all these rows, and weights learned from a bounded sample.
+    Document frequencies are counted over all these rows, and weights learned from a bounded sample of each
+    language. There may be any number of languages, as long as the model is small enough to be ``Shipped``.
     """
     known = docs.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
     known = known.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER.pattern))
-    counts = known.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text"))
-    counts = counts.orderBy("lang").limit(_MAX_LANGUAGES + 1).collect()
-    rows, sizes = sum(count for _, count, _ in counts), {lang: distinct for lang, _, distinct in counts}
-    if len(sizes) > _MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {_MAX_LANGUAGES} values")
+    counts = F.count("*").alias("rows"), F.approx_count_distinct("text").alias("size")
+    languages = collected(known.groupBy("lang").agg(*counts)).sort_by("lang")
     frequencies = _document_frequencies(known, training.ngrams)
-    inverse = 1 + np.log((1 + rows) / (1 + frequencies), dtype=np.float32)
-    leader = _Leader(training, *np.zeros((2, len(sizes), len(inverse)), np.float32))
-    model = LanguageModel(tuple(sizes), training.ngrams, inverse, np.zeros((0, len(inverse))))
-    if not sizes:
-        return model
-
-    sample = materialize(_sample(known, sizes, training))
-    for epoch in range(training.epochs):
-        leader = _trained_in_shards(leader, model, sample.where("NOT calibrates"), epoch)
+    inverse = 1 + np.log((1 + languages["rows"].to_numpy().sum()) / (1 + frequencies), dtype=np.float32)
+
+    sample = materialize(_sample(known, languages, training))
+    examples, names = sample.where("NOT calibrates"), tuple(languages["lang"].to_pylist())
+    support = _support(examples, len(names), training.ngrams)
+    shards = math.ceil(examples.count() / training.shard_texts)
+    leader = Leader(training, support, *np.zeros((2, len(support.labels)), np.float32))
+    model = LanguageModel(names, training.ngrams, inverse, support, leader.sums)
+    for epoch in range(training.epochs if shards else 0):
+        leader = _trained_in_shards(leader, model, examples, shards, epoch)
     model = replace(model, weights=leader.weights(slice(None)))
     return replace(model, temperature=_best_temperature(model, sample.where("calibrates")))
 
 
 @dataclass
-class _Leader:
+class Leader:
     """The state of FTRL-Proximal: for every weight its adjusted sum of gradients and sum of their squares."""
 
     training: Training
+    support: Support
     sums: np.ndarray
     squares: np.ndarray
 
-    def weights(self, buckets: np.ndarray | slice) -> np.ndarray:
+    def weights(self, entries: np.ndarray | slice) -> np.ndarray:
         """The closed-form minimiser, which the L1 penalty leaves at exactly zero for weak n-grams."""
-        sums, rates = self.sums[:, buckets], self.training
+        sums, rates = self.sums[entries], self.training
         shrunk = np.sign(sums) * np.maximum(np.abs(sums) - rates.l1, 0)
-        return -shrunk / ((rates.beta + np.sqrt(self.squares[:, buckets])) / rates.alpha + rates.l2)
+        return -shrunk / ((rates.beta + np.sqrt(self.squares[entries])) / rates.alpha + rates.l2)
 
     def learn(self, features: SparseRows, labels: Sequence[int]) -> None:
-        """One step on a small batch, touching only the buckets that occur in it."""
-        buckets, columns = np.unique(features.buckets, return_inverse=True)
-        weights = self.weights(buckets)
-        errors = np.exp(_log_softmax(features._replace(buckets=columns).times(weights)))
+        """One step on a small batch, touching only the weights of the buckets that occur in it."""
+        touched = self.support.touched_by(features)
+        weights = self.weights(touched.entries)
+        errors = np.exp(_log_softmax(touched.logits(weights)))
         errors[np.arange(features.count), labels] -= 1
-        slopes = np.array([np.bincount(columns, features.values * row[features.rows]) for row in errors.T])
-        before = self.squares[:, buckets]
-        after = before + slopes**2
-        self.sums[:, buckets] += slopes - (np.sqrt(after) - np.sqrt(before)) / self.training.alpha * weights
-        self.squares[:, buckets] = after
+        slopes = touched.features.slopes(errors, touched.shape[1])[touched.cells]
+        before = self.squares[touched.entries]
+        self.squares[touched.entries] = after = before + slopes**2
+        stiffening = (np.sqrt(after) - np.sqrt(before)) / self.training.alpha
+        self.sums[touched.entries] += slopes - stiffening * weights
 
 
 def _document_frequencies(known: DataFrame, ngrams: Ngrams) -> np.ndarray:
@@ -205,42 +245,57 @@ def _document_frequencies(known: DataFrame, ngrams: Ngrams) -> np.ndarray:
     return np.bincount(totals["bucket"].to_numpy(), totals["texts"].to_numpy(), size)
 
 
-def _sample(known: DataFrame, sizes: dict[str, int], training: Training) -> DataFrame:
-    """``label``, ``text``, ``shard`` and ``calibrates``.
+def _sample(known: DataFrame, languages: pa.Table, training: Training) -> DataFrame:
+    """``label``, ``text``, its ``rank`` in the language, and whether it ``calibrates``.
 
-    Texts are thinned by hash before any shuffle. ``sizes`` are the languages' numbers of distinct texts, so
+    Texts are thinned by hash before any shuffle. The languages' sizes are their numbers of distinct texts, so
     that the copies of one do not crowd out the others.
     """
-    label = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    draw = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[label])
-    drawn = known.where(draw < training.max_texts_per_language).select(label.alias("label"), "text")
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "text"))
-    ranked = drawn.distinct().withColumn("rank", rank).where(F.col("rank") <= training.max_texts_per_language)
-    calibrates = F.col("rank") % training.calibration_one_in == 0
-    return ranked.withColumns({"shard": F.col("rank") % training.shards, "calibrates": calibrates})
+    labels = languages.append_column("label", pa.array(np.arange(len(languages))))
+    labelled = known.join(F.broadcast(known.sparkSession.createDataFrame(labels)), "lang")
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    thinned = drawn.where(F.pmod("draw", "size") < training.max_texts_per_language)
+    ranked = with_rank(thinned.select("label", "draw", "text").distinct(), ["label"], ["draw"], "rank")
+    kept = ranked.where(F.col("rank") <= training.max_texts_per_language)
+    return kept.withColumn("calibrates", F.col("rank") % training.calibration_one_in == 0)
+
+
+def _support(examples: DataFrame, languages: int, ngrams: Ngrams) -> Support:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            counts = ngrams.counts(batch["text"].to_pylist())
+            numbers = counts.buckets * languages + batch["label"].to_numpy()[counts.rows]
+            yield pa.record_batch({"pair": np.unique(numbers)})
+
+    used = np.sort(collected(examples.mapInArrow(pairs, "pair bigint").distinct())["pair"].to_numpy())
+    starts = np.searchsorted(used, np.arange((1 << ngrams.bucket_bits) + 1) * languages)
+    return Support(languages, starts, (used % languages).astype(np.int32))
 
 
-def _trained_in_shards(leader: _Leader, model: LanguageModel, sample: DataFrame, epoch: int) -> _Leader:
-    training, shipped = leader.training, Shipped(sample.sparkSession, (leader, model))
+def _trained_in_shards(
+    leader: Leader, model: LanguageModel, examples: DataFrame, shards: int, epoch: int
+) -> Leader:
+    training, shipped = leader.training, Shipped(examples.sparkSession, (leader, model))
 
     def train(shard: pa.Table) -> pa.Table:
         start, reader = shipped.get()
-        own = _Leader(training, start.sums.copy(), start.squares.copy())
+        own = Leader(training, start.support, start.sums.copy(), start.squares.copy())
         chance = np.random.default_rng([epoch, shard["shard"][0].as_py()])
-        examples = list(_with_excerpts(shard, training, chance))
-        for batch in batched(chance.permutation(len(examples)), training.batch_texts):
-            texts, labels = zip(*(examples[index] for index in batch))
+        shown = list(_with_excerpts(shard, training, chance))
+        for batch in batched(chance.permutation(len(shown)), training.batch_texts):
+            texts, labels = zip(*(shown[index] for index in batch))
             own.learn(reader.features(texts), list(labels))
-        sums, squares = (own.sums - start.sums).ravel(), (own.squares - start.squares).ravel()
+        sums, squares = own.sums - start.sums, own.squares - start.squares
         changed = np.flatnonzero(sums)
         return pa.table({"weight": changed, "sums": sums[changed], "squares": squares[changed]})
 
-    shards = sample.repartition(full_width(sample.sparkSession), "shard").groupBy("shard")
-    changes = shards.applyInArrow(train, "weight bigint, sums float, squares float")
+    dealt = examples.withColumn("shard", F.pmod(F.xxhash64("draw", F.lit(epoch)), shards))
+    grouped = dealt.repartition(full_width(examples.sparkSession), "shard").groupBy("shard")
+    changes = grouped.applyInArrow(train, "weight bigint, sums float, squares float")
     means = changes.groupBy("weight").agg(F.avg("sums"), F.avg("squares")).toArrow()
     state = np.stack([leader.sums, leader.squares])
-    state.reshape(2, -1)[:, means[0].to_numpy()] += [means[1].to_numpy(), means[2].to_numpy()]
-    return _Leader(training, *state)
+    state[:, means[0].to_numpy()] += [means[1].to_numpy(), means[2].to_numpy()]
+    return Leader(training, leader.support, *state)
 
 
 def _with_excerpts(shard: pa.Table, training: Training, chance: np.random.Generator) -> Iterator[tuple]:
@@ -255,17 +310,19 @@ def _with_excerpts(shard: pa.Table, training: Training, chance: np.random.Genera
 
 def _best_temperature(model: LanguageModel, unseen: DataFrame) -> float:
     """That of least log-loss. Labels are softened by one example, or no error would mean no doubt."""
-    shipped = Shipped(unseen.sparkSession, model)
+    shipped, count, classes = Shipped(unseen.sparkSession, model), unseen.count(), len(model.languages)
+    if not count:
+        return 1.0
 
-    def score(texts: list[str]) -> list[pa.Array]:
-        return [row_lists(shipped.get().logits(texts))]
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            logits = shipped.get().logits(batch["text"].to_pylist())
+            targets = (batch["label"].to_numpy()[:, None] == np.arange(classes)) * count + 1 / classes
+            fits = [np.sum(targets * _log_softmax(logits / heat)) for heat in _TEMPERATURES]
+            yield pa.record_batch({"temperature": _TEMPERATURES, "fit": fits})
 
-    table, classes = map_texts(unseen, score, "logits array<double>", "label").toArrow(), len(model.languages)
-    if not len(table):
-        return 1.0
-    logits = flat_lists(table["logits"])[0].reshape(-1, classes)
-    targets = (np.eye(classes)[table["label"].to_numpy()] * len(table) + 1 / classes) / (len(table) + 1)
-    return float(max(_TEMPERATURES, key=lambda heat: np.sum(targets * _log_softmax(logits / heat))))
+    fits = unseen.mapInArrow(judge, "temperature double, fit double").groupBy("temperature").sum("fit")
+    return max((fit, temperature) for temperature, fit in fits.collect())[1]
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:

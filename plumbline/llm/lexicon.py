@@ -8,6 +8,7 @@ and the plain form decides where words begin and end.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -17,6 +18,7 @@ import numpy as np
 
 from plumbline.llm import characters
 from plumbline.llm.characters import DIGIT, JoinedTexts, code_points, text_of
+from plumbline.llm.tasks import Memo, in_pieces
 
 STEM_MARK = "*"
 # Lower-case Cyrillic, Greek and phonetic letters that pass for a Latin one, or whose capitals do.
@@ -52,6 +54,7 @@ _SIGNS = "@!$"
 _BOUNDARIES = f" \n{_SIGNS}"
 _INVISIBLE = r"[\p{Cf}\p{Block=Combining_Diacritical_Marks}\p{Variation_Selector}]"
 _DROPPED = 0
+_WORD_START = re.compile(r"(?<=[\s。，])\w")
 
 
 def _replacing(replacements: dict[str, str]) -> np.ndarray:
@@ -77,29 +80,40 @@ def _skeleton_table() -> np.ndarray:
 
 _PLAIN, _SKELETON = _plain_table(), _skeleton_table()
 _IN_WORD = characters.KINDS <= DIGIT
+_UNDISGUISED = {code: new for code, new in enumerate(_SKELETON.tolist()) if code not in (new, ord("l"))}
 
 
 class FoldedTexts:
     """The plain form and the skeleton of some texts, equally long, with a line for each text."""
 
-    def __init__(self, texts: Iterable[str]):
-        joined = JoinedTexts([unicodedata.normalize("NFKC", text) for text in texts])
-        codes = joined.through(_PLAIN)
-        codes[joined.ends - 1] = ord("\n")
-        codes = codes[codes != _DROPPED]
-        is_space = codes == ord(" ")
-        codes = codes[~(is_space & np.roll(is_space, 1))]
-        self.plain, self.skeleton = text_of(codes), text_of(_SKELETON.take(codes))
-        self.ends = np.flatnonzero(codes == ord("\n"))
-        word_starts, _ = characters.runs(_IN_WORD.take(codes))
-        self.word_counts = np.diff(np.searchsorted(word_starts, self.ends), prepend=0)
-
-    def words(self) -> list[list[str]]:
-        """Each text's plain words."""
-        plain = self.plain
-        for sign in _SIGNS:
-            plain = plain.replace(sign, " ")
-        return [line.split() for line in plain.split("\n")[:-1]]
+    def __init__(self, texts: Sequence[str]):
+        plain, skeleton = [], []
+        lengths, self.word_counts = np.zeros((2, len(texts)), np.int64)
+        for owners, pieces in in_pieces(texts, boundary=_WORD_START):
+            joined = JoinedTexts([unicodedata.normalize("NFKC", piece) for piece in pieces])
+            codes = joined.through(_PLAIN)
+            codes[joined.ends - 1] = ord("\n")
+            codes = codes[codes != _DROPPED]
+            is_space = codes == ord(" ")
+            codes = codes[~(is_space & np.roll(is_space, 1))]
+            # The last line is left open, as the next pieces may go on with it.
+            plain.append(text_of(codes[:-1]))
+            skeleton.append(text_of(_SKELETON.take(codes[:-1])))
+            ends, (word_starts, _) = np.flatnonzero(codes == ord("\n")), characters.runs(_IN_WORD.take(codes))
+            lengths[owners] += np.diff(ends, prepend=-1) - 1
+            self.word_counts[owners] += np.diff(np.searchsorted(word_starts, ends), prepend=0)
+        self.plain, self.skeleton = "".join([*plain, "\n"]), "".join([*skeleton, "\n"])
+        self.ends = np.cumsum(lengths + 1) - 1
+
+    def vocabularies(self) -> list[set[str]]:
+        """Each text's distinct words undisguised: as in the skeleton, but with l left as it is."""
+        undisguised = Memo(_undisguised)
+        lines = self.plain.split("\n")[: len(self.ends)]
+        return [set(map(undisguised.__getitem__, line.split())) - {""} for line in lines]
+
+
+def _undisguised(word: str) -> str:
+    return word.strip("!").translate(_UNDISGUISED) if any(map(str.isalpha, word)) else ""
 
 
 class Matches(NamedTuple):

@@ -7,45 +7,50 @@ and lines, and how much is repeated. Each has its own lookup table, so a verdict
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from plumbline.llm import characters
 from plumbline.llm.additive import AdditiveModel, Boosting, fit_additive
-from plumbline.llm.characters import DIGIT, LOWER, PUNCTUATION, SPACE, SYMBOL, UPPER, JoinedTexts
-from plumbline.llm.tasks import flat_lists, map_texts, row_lists, text_score
+from plumbline.llm.characters import DIGIT, HASH_BASE, LOWER, PUNCTUATION, SPACE, SYMBOL, UPPER, JoinedTexts
+from plumbline.llm.tasks import flat_lists, in_pieces, map_texts, row_lists, text_score
 
 THRESHOLD = 0.5
 _LONG_WORD = 30
 _OWNER_SHIFT = np.uint64(40)
 
 
+class _Words(NamedTuple):
+    """What the measures need of each word: which text it is in, its hash, and its shape."""
+
+    owners: np.ndarray
+    hashes: np.ndarray
+    first_kinds: np.ndarray
+    last_kinds: np.ndarray
+    is_long: np.ndarray
+    opens_line: np.ndarray
+
+
 def text_measures(texts: Sequence[str]) -> dict[str, np.ndarray]:
     """Each measure's values for the texts. A share of nothing, as in an empty text, is 0."""
-    joined = JoinedTexts(texts)
-    kinds = joined.through(characters.KINDS)
-    mix = np.bincount(joined.owners() * (SYMBOL + 1) + kinds, minlength=joined.count * (SYMBOL + 1))
-    mix = mix.reshape(joined.count, SYMBOL + 1).T
-    visible = mix.sum(axis=0) - mix[SPACE]
-
-    starts, ends = characters.runs(kinds != SPACE)
-    owners = joined.owners(starts)
-    hashes = characters.span_hashes(joined.through(characters.LOWER_CASE), starts, ends)
-    line_numbers = np.searchsorted(np.flatnonzero(joined.codes == ord("\n")), starts) + 1
-    line_starts, line_ends = characters.runs(line_numbers)
+    mix, (owners, hashes, first_kinds, last_kinds, is_long, opens_line) = _read(texts)
+    count, visible = len(texts), mix.sum(axis=0) - mix[SPACE]
+    line_starts = np.flatnonzero(opens_line)
+    line_ends = np.append(line_starts, len(hashes))[1:]
     line_hashes = characters.span_hashes(hashes, line_starts, line_ends)
-    triples = np.flatnonzero(owners[2:] == owners[:-2])
-    triple_hashes = characters.span_hashes(hashes, triples, triples + 3)
+    is_triple = owners[2:] == owners[:-2]
+    triples = ((hashes[:-2] * HASH_BASE + hashes[1:-1]) * HASH_BASE + hashes[2:])[is_triple]
 
     def tally(chosen: np.ndarray | slice) -> np.ndarray:
-        return np.bincount(owners[chosen], minlength=joined.count)
+        return np.bincount(owners[chosen], minlength=count)
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
     words, lines = tally(slice(None)), tally(line_starts)
-    repeated_words, most_repeats = _repeats(owners, hashes, joined.count)
+    repeated_words, most_repeats = _repeats(owners, hashes, count)
     stutters = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]))
     return {
         "words": words,
@@ -56,15 +61,15 @@ def text_measures(texts: Sequence[str]) -> dict[str, np.ndarray]:
         "digit_share": share(mix[DIGIT], visible),
         "punctuation_share": share(mix[PUNCTUATION], visible),
         "symbol_share": share(mix[SYMBOL], visible),
-        "words_opening_with_letter": share(tally(kinds[starts] <= UPPER), words),
-        "words_closing_with_letter": share(tally(kinds[ends - 1] <= UPPER), words),
-        "long_words": share(tally(ends - starts > _LONG_WORD), words),
-        "punctuated_lines": share(tally(line_starts[kinds[ends[line_ends - 1] - 1] == PUNCTUATION]), lines),
+        "words_opening_with_letter": share(tally(first_kinds <= UPPER), words),
+        "words_closing_with_letter": share(tally(last_kinds <= UPPER), words),
+        "long_words": share(tally(is_long), words),
+        "punctuated_lines": share(tally(line_starts[last_kinds[line_ends - 1] == PUNCTUATION]), lines),
         "repeated_words": share(repeated_words, words),
         "commonest_word": share(most_repeats, words),
         "stuttered_words": share(tally(stutters), words),
-        "repeated_triples": share(_repeats(owners[triples], triple_hashes, joined.count)[0], words),
-        "repeated_lines": share(_repeats(owners[line_starts], line_hashes, joined.count)[0], lines),
+        "repeated_triples": share(_repeats(owners[2:][is_triple], triples, count)[0], words),
+        "repeated_lines": share(_repeats(owners[line_starts], line_hashes, count)[0], lines),
     }
 
 
@@ -88,10 +93,32 @@ def quality_score(model: AdditiveModel, text: str | Column = "text") -> Column:
 
 
 def drop_low_quality(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score ``threshold`` or more. Each row is judged alone, whatever its id."""
+    """The rows that score ``threshold`` or more, with all their columns, whatever those are called.
+
+    Each row is judged alone by its whole text, so ids and repeats play no part. No rows give no rows.
+    """
     return docs.where(quality_score(model) >= threshold)
 
 
+def _read(texts: Sequence[str]) -> tuple[np.ndarray, _Words]:
+    """How many characters of each kind the texts have, and their words, from a piece at a time."""
+    mix, parts, last_owner = np.zeros((len(texts), SYMBOL + 1), np.int64), [], -1
+    for holders, pieces in in_pieces(texts):
+        joined = JoinedTexts(pieces)
+        kinds = joined.through(characters.KINDS)
+        tallies = np.bincount(joined.owners() * (SYMBOL + 1) + kinds, minlength=joined.count * (SYMBOL + 1))
+        mix[holders] += tallies.reshape(joined.count, SYMBOL + 1)
+
+        starts, ends = characters.runs(kinds != SPACE)
+        owners = holders.astype(np.int32)[joined.owners(starts)]
+        hashes = characters.span_hashes(joined.through(characters.LOWER_CASE), starts, ends)
+        line_numbers = np.searchsorted(np.flatnonzero(joined.codes == ord("\n")), starts)
+        opens_line = (np.diff(line_numbers, prepend=0) > 0) | (np.diff(owners, prepend=last_owner) > 0)
+        last_owner = owners.max(initial=last_owner)
+        parts.append((owners, hashes, kinds[starts], kinds[ends - 1], ends - starts > _LONG_WORD, opens_line))
+    return mix.T, _Words(*map(np.concatenate, zip(*parts)))
+
+
 def _rows(texts: Sequence[str]) -> np.ndarray:
     return np.column_stack(list(text_measures(texts).values()))
 

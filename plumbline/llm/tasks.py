@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plumbline.runtime import materialize
+
 # Array code is fastest on slices that fit the processor's cache; work on distinct words wants larger ones.
 SLICE_BYTES = 1 << 18
 WORD_SLICE_BYTES = 1 << 21
@@ -58,6 +60,15 @@ class Memo[K: (str, bytes, tuple), T](dict[K, T]):
         return value
 
 
+def collected(parts: DataFrame) -> pa.Table:
+    """A model's parts on the driver, once Spark has checked that they are small enough to be ``Shipped``."""
+    stored = materialize(parts)
+    size = stored.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    if size > MAX_SHIPPED_BYTES:
+        raise ValueError(f"a model of {size} bytes is too large to send to every executor")
+    return stored.toArrow()
+
+
 def whole_text(column: str | Column) -> Column:
     """A text as all operators read it: null is empty, and broken UTF-8 becomes U+FFFD."""
     column = F.col(column) if isinstance(column, str) else column

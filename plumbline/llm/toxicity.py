@@ -9,13 +9,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.additive import logistic
 from plumbline.llm.characters import KINDS, SPACE, JoinedTexts, runs, span_hashes
 from plumbline.llm.lexicon import STEM_MARK, FoldedTexts, Matcher
-from plumbline.llm.tasks import WORD_SLICE_BYTES, flat_lists, list_array, map_texts, sliced, text_score
+from plumbline.llm.tasks import WORD_SLICE_BYTES, collected, map_texts, sliced, text_score
 from plumbline.runtime import drops_intermediates, materialize
 
 THRESHOLD = 0.7
@@ -37,7 +37,7 @@ EXCEPTION_PHRASES = (
     "trash can",
     "trash cans",
 )
-# A term is a mere companion of a stronger one if that one is in this share of its uses.
+# A term is a mere companion of a stronger one if that one leads the texts of this share of its uses.
 _COMPANION_SHARE = 0.85
 _SHINGLE_WORDS = 5
 _NEWTON_STEPS = 100
@@ -74,15 +74,14 @@ class Lexicon:
 class LexiconLearning:
     """Which terms a learned lexicon takes.
 
-    Candidates are whole words, and their beginnings of ``stem_lengths``. A *use* is a distinct word of one
-    text, so a stem gains from its many forms and no word from being repeated. At least the share
-    ``min_precision`` of a term's uses must be in toxic texts, with a likelihood-ratio statistic of
-    ``min_evidence``. Of these, the ``max_terms`` with the most evidence are tried. A word under a stem is
-    excepted if its own precision is below half the least one.
+    Candidates are whole words, and their beginnings of ``stem_lengths``, folded as the matcher folds them. A
+    *use* is a distinct word of one text, so a stem gains from its many forms and no word from being repeated.
+    At least the share ``min_precision`` of a term's uses must be in toxic texts, with a likelihood-ratio
+    statistic of ``min_evidence``. Every such term is taken, unless a stronger one covers or accompanies it.
+    Every word under a stem whose own precision is below half the least one is excepted.
     """
 
     stem_lengths: range = range(3, 11)
-    max_terms: int = 2_000
     min_precision: float = 0.5
     min_evidence: float = 20.0
 
@@ -94,7 +93,10 @@ def toxicity_score(lexicon: Lexicon, text: str | Column = "text") -> Column:
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below ``threshold``. Each row is judged alone, whatever its id."""
+    """The rows that score below ``threshold``, with all their columns, whatever those are called.
+
+    Each row is judged alone by its whole text, so ids and repeats play no part. No rows give no rows.
+    """
     return docs.where(toxicity_score(lexicon) < threshold)
 
 
@@ -104,8 +106,8 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend ``known`` from the bounded frame that ``labelled_texts`` gives; label 1 is toxic.
 
-    Spark counts the candidates and matches them. Only the best candidates and their matches are collected.
-    A term weighs its precision. Without both labels, or without any telling term, ``known`` is returned.
+    Spark counts, merges and weeds the candidates. Only the finished lexicon is collected, once its size is
+    checked. A term weighs its precision. Without both labels, or any telling term, ``known`` is returned.
     """
     examples = materialize(examples)
     originals = materialize(_without_near_copies(examples))
@@ -115,19 +117,24 @@ def fit_lexicon(
         return known
     # Among n words, the best reaches a statistic of about 2 ln n by chance alone.
     learning = replace(learning, min_evidence=max(learning.min_evidence, 2 * math.log(vocabulary)))
-    candidates = _candidates(words, toxic / uses, learning)
-    chosen = _independent(candidates, _toxic_holders(originals, candidates, known.exceptions))
-    if not chosen:
+    terms = materialize(_merged(materialize(_candidates(words, toxic / uses, learning)), learning))
+    covered = materialize(_under_terms(words, learning).join(terms.select("term", "strength"), "term"))
+    # A term is written as in the commonest word that it covers.
+    written = F.left("word", F.length(_without_mark("term"))), F.regexp_extract("term", r"\*?$", 0)
+    names = covered.groupBy("term").agg(F.max_by(F.concat(*written), F.struct("uses", "word")).alias("name"))
+    chosen = terms.join(_companions(terms, covered, originals), "term", "left_anti").join(names, "term")
+    weights = collected(chosen.select("name", F.expr("toxic / (uses + 1) AS weight"))).sort_by("name")
+    if not len(weights):
         return known
 
-    stems = [row.term.removesuffix(STEM_MARK) for row in chosen if row.term.endswith(STEM_MARK)]
-    under_stem = F.exists(F.lit(stems).cast("array<string>"), lambda stem: F.startswith("word", stem))
-    harmless = words.where(under_stem & (F.expr("(toxic + 1) / (uses + 2)") < learning.min_precision / 2))
-    exceptions = harmless.orderBy(F.desc("uses"), "word").limit(learning.max_terms).collect()
+    alike = covered.groupBy(_skeleton("word")).agg(
+        F.max("word").alias("word"), F.expr("(sum(toxic) + 1) / (sum(uses) + 2) AS precision")
+    )
+    harmless = collected(alike.where(F.col("precision") < learning.min_precision / 2).select("word"))
     learned = replace(
         known,
-        weights={**{row.term: row.toxic / (row.uses + 1) for row in chosen}, **known.weights},
-        exceptions=(*known.exceptions, *(row.word for row in exceptions)),
+        weights={**dict(zip(*weights.to_pydict().values())), **known.weights},
+        exceptions=(*known.exceptions, *sorted(harmless["word"].to_pylist())),
     )
     return _calibrated(learned, examples)
 
@@ -146,7 +153,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         return least
 
     families = examples.select("label", "text", text_score(min_hashes, "text").alias("family"))
-    return families.groupBy("label", "family").agg(F.min("text").alias("text")).drop("family")
+    return families.groupBy("label", "family").agg(F.min("text").alias("text"))
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
@@ -155,7 +162,7 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text", WORD_SLICE_BYTES):
             uses, toxic = Counter(), Counter()
-            vocabularies = map(set, FoldedTexts(batch["text"].to_pylist()).words())
+            vocabularies = FoldedTexts(batch["text"].to_pylist()).vocabularies()
             for label, words in zip(batch["label"].to_pylist(), vocabularies):
                 uses.update(words)
                 toxic.update(words if label else ())
@@ -167,51 +174,66 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
 
 
-def _candidates(words: DataFrame, toxic_share: float, learning: LexiconLearning) -> list[Row]:
-    """Terms by falling evidence; of equal ones the narrowest first: whole words, then long stems."""
-    sizes = F.filter(F.lit(list(learning.stem_lengths)), lambda size: size <= F.length("word"))
-    stems = F.transform(sizes, lambda size: F.concat(F.left("word", size), F.lit(STEM_MARK)))
-    terms = words.withColumn("term", F.explode(F.array_append(stems, F.col("word")))).groupBy("term")
+def _skeleton(word: str) -> Column:
+    """A word of ``FoldedTexts.vocabularies`` as the matcher sees it."""
+    return F.translate(word, "l", "i")
+
+
+def _without_mark(term: str) -> Column:
+    return F.rtrim(term, F.lit(STEM_MARK))
+
+
+def _stems(word: Column, learning: LexiconLearning) -> Column:
+    sizes = F.filter(F.lit(list(learning.stem_lengths)).cast("array<int>"), lambda n: n <= F.length(word))
+    return F.transform(sizes, lambda size: F.concat(F.left(word, size), F.lit(STEM_MARK)))
+
+
+def _under_terms(words: DataFrame, learning: LexiconLearning) -> DataFrame:
+    """Each of the ``words`` under every ``term`` that would match it."""
+    folded, skeleton = words.withColumn("skeleton", _skeleton("word")), F.col("skeleton")
+    return folded.withColumn("term", F.explode(F.array_append(_stems(skeleton, learning), skeleton)))
+
+
+def _candidates(words: DataFrame, toxic_share: float, learning: LexiconLearning) -> DataFrame:
+    """The telling terms. Their ``strength`` is their evidence; of equal ones the narrowest is strongest."""
+    terms = _under_terms(words, learning).groupBy("term")
     counts = terms.agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"))
     toxic, clean, precision = F.col("toxic"), F.expr("uses - toxic"), F.expr("toxic / uses")
     against = F.coalesce(clean * F.log((1 - precision) / (1 - toxic_share)), F.lit(0))
     evidence = 2 * (toxic * F.log(precision / toxic_share) + against)
     telling = (precision >= max(learning.min_precision, toxic_share)) & (evidence >= learning.min_evidence)
-    order = [evidence.desc(), F.col("term").endswith(STEM_MARK), F.length("term").desc(), "term"]
-    return counts.where(telling).orderBy(*order).limit(learning.max_terms).collect()
+    strength = F.struct(evidence, ~F.col("term").endswith(STEM_MARK), F.length("term"), "term")
+    return counts.where(telling).withColumn("strength", strength)
 
 
-def _toxic_holders(examples: DataFrame, candidates: Sequence[Row], exceptions: Sequence[str]) -> list[set]:
-    """For each candidate, the toxic examples in which it matches."""
-    matcher = Matcher([row.term for row in candidates], exceptions)
+def _merged(candidates: DataFrame, learning: LexiconLearning) -> DataFrame:
+    """What is left when terms are taken by falling strength, skipping each that overlaps one already taken.
 
-    def held_terms(texts: list[str]) -> list[pa.Array]:
-        found = matcher.find(texts)
-        holders, held = np.unique(np.stack([found.texts, found.terms]), axis=1)
-        return [list_array(held, np.bincount(holders, minlength=len(texts)))]
+    That needs no order. A stem gives way to any stronger term below it, and all below the other stems go.
+    """
+    stems = candidates.selectExpr("term AS stem", "strength AS stem_strength")
+    below = candidates.withColumn("stem", F.explode(_stems(_without_mark("term"), learning)))
+    nested = below.where("stem != term").join(stems, "stem")
+    beaten = nested.where("strength > stem_strength").select("stem")
+    absorbed = nested.join(beaten, "stem", "left_anti").select("term")
+    return candidates.join(absorbed.union(beaten), "term", "left_anti")
 
-    table = map_texts(examples.where("label = 1"), held_terms, "terms array<bigint>", "label").toArrow()
-    held, lengths = flat_lists(table["terms"])
-    texts = np.repeat(np.arange(len(table)), lengths)
-    return [set(texts[held == term].tolist()) for term in range(len(candidates))]
 
+def _companions(terms: DataFrame, covered: DataFrame, examples: DataFrame) -> DataFrame:
+    """The terms that nearly always come with the same stronger one, as those of a much-copied text do.
 
-def _independent(candidates: Sequence[Row], holders: Sequence[set]) -> list[Row]:
-    """Leaves out the other forms of a stronger term, and its companions, such as a much-copied text has."""
-    chosen = []
-    for row, texts in zip(candidates, holders):
-        if not any(
-            _overlap(row.term, stronger.term) or len(texts & others) >= _COMPANION_SHARE * (row.toxic + 1)
-            for stronger, others in chosen
-        ):
-            chosen.append((row, texts))
-    return [row for row, _ in chosen]
+    Each toxic text is led by its strongest term, so terms are paired with leaders and not with each other.
+    """
 
+    def words(texts: list[str]) -> list[list[list[str]]]:
+        return [list(map(list, FoldedTexts(texts).vocabularies()))]
 
-def _overlap(term: str, other: str) -> bool:
-    """Whether one is a stem that covers the other."""
-    pairs = ((term, other), (other, term))
-    return any(stem.endswith(STEM_MARK) and longer.startswith(stem[:-1]) for stem, longer in pairs)
+    texts = map_texts(examples.where("label = 1"), words, "words array<string>", "family")
+    used = texts.select("family", F.explode("words").alias("word")).join(covered, "word")
+    held = used.select("family", "term", "strength").distinct()
+    led = held.withColumn("leader", F.max("strength").over(Window.partitionBy("family"))["term"])
+    together = led.where("term != leader").groupBy("term", "leader").agg(F.count("*").alias("texts"))
+    return together.join(terms, "term").where(F.col("texts") >= _COMPANION_SHARE * (F.col("toxic") + 1))
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:

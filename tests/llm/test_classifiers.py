@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from dataclasses import replace
+from itertools import batched, product
+from random import Random
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 
 from plumbline.llm import language, quality, queries, toxicity
@@ -48,6 +56,30 @@ def test_only_a_pair_table_explains_an_exclusive_or():
     assert np.mean(paired.probabilities(rows[2_000:]).round() == labels[2_000:]) > 0.9
 
 
+def test_the_lookup_tables_score_as_plainly_boosted_trees_do():
+    chance = np.random.default_rng(2)
+    rows = chance.integers(6, size=(300, 2)).astype(float)
+    labels = (chance.random(300) < (1 + rows[:, 0] * (rows[:, 1] > 2)) / 7).astype(int)
+    log_odds = np.full(300, math.log((labels.sum() + 1) / (301 - labels.sum())))
+
+    def leaves(members: np.ndarray, features: tuple, depth: int) -> list[np.ndarray]:
+        cuts = [rows[:, feature] <= bound for feature in features for bound in range(5)] * (depth > 0)
+        ways = [[members], *([members & below, members & ~below] for below in cuts)]
+        best = max(ways, key=lambda sides: sum(slopes[side].sum() * step(side) for side in sides))
+        return best if len(best) == 1 else sum((leaves(side, features, depth - 1) for side in best), [])
+
+    def step(members: np.ndarray) -> float:
+        return slopes[members].sum() / (curvatures[members].sum() + 1)
+
+    for features in [(0,), (1,)] * 5 + [(0, 1)] * 5:
+        chances = 1 / (1 + np.exp(-log_odds))
+        slopes, curvatures = labels - chances, chances * (1 - chances)
+        for leaf in leaves(np.ones(300, bool), features, 2):
+            log_odds[leaf] += 0.3 * step(leaf)
+    model = fit_additive(rows, labels, Boosting(cycles=5, learning_rate=0.3))
+    np.testing.assert_allclose(model.probabilities(rows), 1 / (1 + np.exp(-log_odds)))
+
+
 def test_measures_by_hand():
     measures = quality.text_measures(["", "Go go go 42!\nGo go go 42!", "42!"])
     assert not any(values[0] for values in measures.values())
@@ -100,6 +132,34 @@ def test_terms_are_found_through_their_disguises(text, found):
     assert set(matches.texts) <= {1}
 
 
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sampled_from([*"sS5$oO0\u043et7il1! ,\n", "sot", " to ", "oil"]), max_size=14)))
+def test_the_automaton_finds_what_trying_every_term_at_every_place_finds(pieces):
+    terms, exceptions = ["sot", "so*", "to sot", "oil", "s"], ["sot to", "soi*"]
+    texts, unmasked = list(map("".join, pieces)), str.maketrans("5$071!l", "ssotiii")
+
+    def spans(entry: str, text: str) -> list[range]:
+        plain = re.sub("[ ,\n]+", " ", f" {text} ".lower().replace("\u043e", "o"))
+        wanted = entry.rstrip("*").translate(unmasked)
+        return [
+            range(start, end)
+            for start, end in enumerate(range(len(wanted), len(plain)))
+            if plain[start:end].translate(unmasked) == wanted
+            and re.search("[a-z]", plain[start:end])
+            and plain[start - 1] in " !$"
+            and (entry.endswith("*") or plain[end] in " !$")
+        ]
+
+    expected = [
+        (number, index)
+        for (number, text), (index, term) in product(enumerate(texts), enumerate(terms))
+        for span in spans(term, text)
+        if not any(set(span) <= set(excused) for entry in exceptions for excused in spans(entry, text))
+    ]
+    found = Matcher(terms, exceptions).find(texts)
+    assert sorted(zip(found.texts.tolist(), found.terms.tolist())) == expected
+
+
 def test_toxicity_is_relative_to_length(spark):
     rude = [(50, "you idiot, you loser"), (51, prose(1, 60_000) + " idiot" * 600)]
     mild = [*odd_documents(), (52, f"{prose(1, 2_000)} idiot, loser")]
@@ -118,6 +178,23 @@ def test_a_learned_lexicon_takes_stems_and_not_the_words_of_a_copied_text(spark)
     assert_rows(kept.select("doc_id"), [(2,)])
 
 
+def test_thousands_of_terms_and_exceptions_are_all_learned_through_their_disguises(spark):
+    draw = Random(4)
+    stems = draw.sample(list(map("".join, product("bcdfghjkmnpqrvwxz", repeat=3))), 2_500)
+    insults = [f"{stem}{ending}" for stem in stems for ending in map("".join, product("aeou", "bcdf"))]
+    insults += ["u5ele$$", "USELESS!", "us3l3ss", "useless", "use1ess"] * 3
+    harmless = [f"{stem}y" for stem in stems] * 5
+    fillers = [f"y{prose(n, 1).strip('.,')}" for n in range(400)]
+    examples = [
+        (label, " ".join([*words, *draw.sample(fillers, 0 if label else 150)]))
+        for label, pool, size in ((1, insults, 8), (0, harmless, 5))
+        for words in batched(draw.sample(pool, len(pool)), size)
+    ]
+    lexicon = toxicity.fit_lexicon(frame(spark, "label int, text string", examples))
+    assert set(lexicon.weights) == {"useless", *(f"{stem}*" for stem in stems)}
+    assert set(lexicon.exceptions) >= set(harmless)
+
+
 def test_toxicity_on_held_out_documents(spark, small_data):
     rows = held_out(queries.toxicity_scores(spark, small_data), f"{small_data}/labels.parquet", 3, 1)
     assert rows.predicted[rows.toxic == 1].mean() >= 0.8 and rows.predicted[rows.toxic == 0].mean() <= 0.01
@@ -134,8 +211,8 @@ def test_odd_documents_get_a_language_from_a_sparse_model(spark):
     known += [(None, "dd"), ("123", "dd"), ("ka ki", None), known[0]]
     model = language.fit_languages(frame(spark, "text string, lang string", known), language.Training(l1=0.3))
     assert model.languages == ("aa", "bb", "cc") and model.temperature != 1
-    seen = model.inverse_frequencies < model.inverse_frequencies.max()
-    assert 0 < np.count_nonzero(model.weights) < 0.8 * model.weights[:, seen].size
+    seen = np.count_nonzero(model.inverse_frequencies < model.inverse_frequencies.max())
+    assert 0 < np.count_nonzero(model.weights) < len(model.weights) < 0.8 * len(model.languages) * seen
 
     rows = [(1, None), (2, ""), (3, "12 ?!"), (None, "Kato"), (4, "ПОСТ"), (4, "ПОСТ")]
     docs = documents(spark, [*rows, (5, prose(9, 60_000, TONGUES["bb"]))])
@@ -144,6 +221,49 @@ def test_odd_documents_get_a_language_from_a_sparse_model(spark):
     assert_rows(found, [(*row, row[1] != "und") for row in expected])
 
 
+def test_sparse_training_steps_equal_plain_tf_idf_and_ftrl(spark):
+    examples = [(prose(n, 6, own), label) for n in range(6) for label, own in enumerate(TONGUES.values())]
+    examples += [("kato über", 0), ("ach ка", 1)]
+    rates = language.Training(language.Ngrams(bucket_bits=22), epochs=0, l1=0.05)
+    model = language.fit_languages(frame(spark, "text string, lang int", examples), rates)
+    leader = language.Leader(rates, model.support, *np.zeros((2, len(model.weights))))
+
+    spaced = [re.sub(r"\W", " ", f" {text.lower()} ") for text, _ in examples]
+    counts = [Counter(own[i : i + n] for n in (1, 2, 3) for i in range(len(own) + 1 - n)) for own in spaced]
+    grams = sorted({gram for own in counts for gram in own if gram.strip()})
+    table = np.array([[own[gram] for gram in grams] for own in counts])
+    inverse = 1 + np.log((1 + len(table)) / (1 + np.count_nonzero(table, axis=0)))
+    rows = (table > 0) * (1 + np.log(np.maximum(table, 1))) * inverse
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    targets = np.eye(3)[[label for _, label in examples]]
+    is_own, (sums, squares, weights) = targets.T @ table > 0, np.zeros((3, 3, len(grams)))
+    for batch in map(list, batched(range(len(examples)), 4)):
+        odds = np.exp(rows[batch] @ weights.T)
+        slopes = is_own * ((odds / odds.sum(axis=1, keepdims=True) - targets[batch]).T @ rows[batch])
+        sums += slopes - (np.sqrt(squares + slopes**2) - np.sqrt(squares)) / rates.alpha * weights
+        squares += slopes**2
+        stiffness = (rates.beta + np.sqrt(squares)) / rates.alpha + rates.l2
+        weights = np.where(np.abs(sums) > rates.l1, (np.sign(sums) * rates.l1 - sums) / stiffness, 0)
+        texts, labels = zip(*(examples[at] for at in batch))
+        leader.learn(model.features(texts), list(labels))
+
+    found = replace(model, weights=leader.weights(slice(None))).logits([text for text, _ in examples])
+    np.testing.assert_allclose(found, rows @ weights.T, atol=1e-4)
+
+
+def test_250_languages_are_learned_with_few_weights(spark):
+    syllables = list(map("".join, product("bcdfghjklmnprstvwz", "aeiouyäöéè", ["", "n", "r"])))
+    tongues = {f"{number:03}": Random(number).sample(syllables, 8) for number in range(250)}
+    known = [(prose(n, 20, own), lang) for lang, own in tongues.items() for n in range(10)]
+    rows = frame(spark, "text string, lang string", known)
+    model = language.fit_languages(rows, language.Training(excerpts=1))
+    assert model.languages == tuple(tongues) and len(model.weights) < 250 * 300
+
+    unseen = documents(spark, [(int(lang), prose(99, 20, own)) for lang, own in tongues.items()])
+    found = language.identify_languages(unseen, model).drop("score")
+    assert_rows(found, [(int(lang), lang) for lang in tongues])
+
+
 def test_a_language_that_is_mostly_copies_of_one_text_is_still_learned(spark):
     known = [(prose(n, 30, syllables), lang) for lang, syllables in TONGUES.items() for n in range(10)]
     rows = frame(spark, "text string, lang string", known + [("zzz", "cc")] * 20_000)
