@@ -1,67 +1,71 @@
 """Finding benchmark items in documents, also where their numbers, names and units were changed.
 
-Texts become *templates*: sequences of lower-cased words in which numbers, names and units are typed
-placeholders, or *slots*. Punctuation is ignored. Windows of the documents' templates are hash-joined
-with those of the items. Windows that lie at the same offset form an alignment, which counts only if it
-fills the slots consistently: what is one value in the item must be one value in the document.
+Items and documents become ``templates``, whose windows are hash-joined. Matched windows that follow each
+other in the item's order are an *occurrence*. It counts if it covers enough of the item and fills the slots
+consistently: what is one value in the item must be one value in the document.
 
-Capitals are the only sign of a name, and a template of little else than slots says nothing. So each
-text is also read with its names kept as words, which finds recased copies, and with no slots at all.
+Two things keep the join in proportion to the tables:
 
-What a document shares with the benchmark is its *trace*. Each distinct trace is aligned once, so a passage
-that stands in very many documents and in many items, such as an instruction, does not pair them all.
+- Items with the same template and the same pattern of equal slots are one *family*, which is aligned once.
+  Slot values are looked up only to name its closest item.
+- A token weighs less the more families share the passage around it, and nothing in a window of slots alone.
+  The commonest windows of a family, as many as could not make an occurrence by themselves, propose no
+  document. So a stock instruction or a table of numbers pairs nothing.
+
+Capitals are the only sign of a name. Where a family with names is not found, its items are therefore sought
+once more with their names as plain words, which finds recased and lightly edited copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_128_digest
 
-from plumbline.llm import characters
-from plumbline.llm.characters import DIGIT, LOWER, UPPER, JoinedTexts, mixed, runs, span_hashes
-from plumbline.llm.tasks import Shipped, document_key, row_lists, sliced, whole_text
+from plumbline.functions.aggregates import ordered_list
+from plumbline.llm.tasks import Shipped, document_key, row_batches, row_lists, sliced, whole_text
+from plumbline.llm.templates import FIRST_WORD_BITS, NAME, UNIT, WORD, Templates, Tokens
+from plumbline.operators.relational import lookup_join
 from plumbline.runtime import materialize
 
-# English words that make up numbers, that are units, and that are never a name.
-SMALL_NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-    fifteen sixteen seventeen eighteen nineteen"""
-TENS = "twenty thirty forty fifty sixty seventy eighty ninety"
-MULTIPLIERS = "dozen hundred thousand million billion"
-UNIT_WORDS = """mm cm m km millimeters centimeters meter meters metre metres kilometer kilometers
-    kilometres inch inches foot feet ft yard yards mile miles mph mg g kg gram grams kilogram kilograms
-    ton tons ounce ounces oz pound pounds lb lbs ml l liter liters litre litres gallon gallons cup cups
-    second seconds minute minutes hour hours day days week weeks month months year years
-    cent cents dollar dollars euro euros yen percent degree degrees watts volts joules newtons"""
-NEVER_NAMES = """the an this that these those it he she they we you his her their there if in on at of for
-    after before then and but each every how what which who when where why is are was does do find"""
-
-_WORD, _NUMBER, _UNIT, _NAME = range(4)
-# For each reading of a text, the greatest kind of token that becomes a placeholder.
-_READINGS = (_NAME, _UNIT, _WORD)
+# Weights are whole numbers, so that no verdict depends on the order of summation.
+_FULL_WEIGHT = 1 << 30
+_TOKENS_AT_A_TIME = 1 << 17
 _FILTER_WORD_BITS = 20
 _FILTER_BIT_SHIFTS = (20, 26, 32)
+_PAIR = ["document", "family"]
+# A slot's ``tie`` is the position of the first slot with its value, or -1 if there is no other.
+_MEMBERS = """family binary, parent binary, reading int, windows array<bigint>, kinds array<int>,
+    ties array<int>, values array<bigint>"""
+_FAMILY_WINDOWS = """family binary, parent binary, reading int, item_tokens int, least_weight double,
+    window bigint, item_position int, is_telling boolean,
+    tokens array<struct<at: int, kind: int, tie: int, weight: bigint>>"""
 
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """When a document counts as holding an item.
+    """When a document counts as holding an item. The rule is the same for items of every length.
+
+    One occurrence must cover the share ``min_coverage`` of the weight of the item's tokens, in windows of
+    ``window`` tokens; a shorter item is one window. Each name must be filled in one way throughout. Of all
+    slots the share ``min_consistency`` must agree, as two numbers or units may be equal by chance.
 
-    Its consistent alignments must cover ``min_tokens`` of the item, or the share ``min_coverage`` of a
-    short one. An item shorter than ``window`` is one window. An item shorter than ``shortest_item`` is
-    no evidence and matches nothing. ``min_consistency`` is the share of an alignment's slots that must
-    agree with the other slots of the same value; it is below 1, as two numbers may be equal by chance.
+    A template needs ``min_words`` words besides its slots, or it would fit unrelated text. An item that has
+    fewer keeps its names as words, and if need be its numbers and units too.
     """
 
     window: int = 8
-    shortest_item: int = 5
-    min_tokens: int = 13
-    min_coverage: float = 0.8
+    min_words: int = 4
+    min_coverage: float = 0.5
     min_consistency: float = 0.8
 
 
@@ -72,13 +76,15 @@ def benchmark_matches(
 
     The columns are ``document`` (its id and text hash), ``item_id``, ``matched_tokens``, ``coverage``
     and ``changed_slots``, which is 0 for a verbatim copy. Repeated documents and items count once,
-    and null ids are ids like any other. Null and empty texts, and empty tables, match nothing.
+    and null ids are ids like any other. Texts without a token, and empty tables, match nothing.
 
-    Documents are read once and not shuffled. A Bloom filter of fixed size, which never loses a match,
-    keeps nearly all their windows out of the join, so the benchmark may have any size.
+    Documents are read once and not shuffled; a huge one is worked through in pieces, to its end. A Bloom
+    filter of fixed size, which never loses a match, keeps nearly all their windows out of the join.
     """
-    holders, matches = _matched_traces(docs, benchmark, rules)
-    return holders.join(materialize(matches), "trace").drop("trace")
+    held, members = _held_families(docs, benchmark, rules)
+    return held.join(members.select("family", "item_id", "values"), "family").select(
+        "document", "item_id", "matched_tokens", "coverage", _changed_slots(F.col("values"))
+    )
 
 
 def contamination_report(
@@ -86,16 +92,23 @@ def contamination_report(
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, whether it is ``contaminated``, and by how many ``n_items``.
 
-    ``item_id``, ``coverage`` and ``changed_slots`` describe the best covered item, of several that with
-    the least id. For a clean document they are null, 0 and 0. See ``benchmark_matches`` for odd input.
+    ``item_id``, ``coverage`` and ``changed_slots`` describe the best covered item. Of one family that is the
+    item with the document's own values, or else that with the least id. For a clean document they are null,
+    0 and 0. See ``benchmark_matches`` for odd input.
     """
-    best = F.min_by(
-        F.struct("item_id", "coverage", "changed_slots"),
-        F.struct(-F.col("coverage"), "item_id", "changed_slots"),
-    )
-    holders, matches = _matched_traces(docs, benchmark, rules)
-    verdicts = materialize(matches.groupBy("trace").agg(F.count("*").alias("n_items"), best.alias("best")))
-    found = materialize(holders.join(verdicts, "trace").drop("trace"))
+    held, members = _held_families(docs, benchmark, rules)
+    item = F.min(F.struct("item_id", "values"))
+    families = members.groupBy("family").agg(F.count("*").alias("n_items"), item.alias("first_item"))
+    own_fillers = F.filter("values", lambda _, at: F.col("kinds")[at] != WORD)
+    filling = F.xxhash64(own_fillers).alias("filling")
+    fillings = members.groupBy("family", filling).agg(item.alias("same_item"))
+    named = lookup_join(held, families, ["family"]).withColumn("filling", F.xxhash64("slots.filler"))
+    named = lookup_join(named, fillings, ["family", "filling"], "left")
+
+    closest = F.coalesce("same_item", "first_item")
+    described = F.struct(closest["item_id"].alias("item_id"), "coverage", _changed_slots(closest["values"]))
+    best = F.min_by(described, F.struct(-F.col("coverage"), described)).alias("best")
+    found = materialize(named.groupBy("document").agg(F.sum("n_items").alias("n_items"), best))
     report = docs.select(document_key(docs).alias("document")).join(found, "document", "left")
     report = report.select("document.doc_id", F.isnotnull("best").alias("contaminated"), "n_items", "best.*")
     return report.fillna(0, ["n_items", "coverage", "changed_slots"])
@@ -105,184 +118,218 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rules: TemplateRules = TemplateRules()
 ) -> DataFrame:
     """The rows of ``docs`` that hold no item, repeats and null texts included."""
-    holders, matches = _matched_traces(docs, benchmark, rules)
-    leaked = materialize(matches.select("trace").distinct())
-    found = materialize(holders.join(leaked, "trace").select("document"))
+    found = materialize(_held_families(docs, benchmark, rules)[0].select("document").distinct())
     return docs.join(found, document_key(docs) == found["document"], "left_anti")
 
 
-def _matched_traces(
-    docs: DataFrame, benchmark: DataFrame, rules: TemplateRules
-) -> tuple[DataFrame, DataFrame]:
-    """The ``trace`` of each ``document`` that has one, and the items that each trace holds."""
-    item_windows = materialize(_item_windows(benchmark, rules))
-    traced = materialize(_traced_windows(docs, item_windows))
-    hits = traced.drop("document").distinct().join(item_windows, "window")
-    return traced.select("document", "trace").distinct(), _consistent_matches(hits, rules)
+def _held_families(docs: DataFrame, benchmark: DataFrame, rules: TemplateRules) -> tuple[DataFrame, ...]:
+    """The best occurrence of each ``family`` in each ``document``, and the families' member items."""
+    members = materialize(_members(benchmark, rules))
+    family_windows = materialize(_family_windows(members, rules))
+    shared = materialize(_document_windows(docs, family_windows))
 
+    def held(proposed: DataFrame) -> DataFrame:
+        wanted = proposed.select(*_PAIR).distinct().join(family_windows, "family")
+        hits = wanted.join(shared, ["document", "window"])
+        return materialize(_best_occurrences(_occurrences(hits), rules))
 
-def _traced_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The windows that each document shares with any item, and a 128-bit hash of them all as its ``trace``.
+    seen, telling = shared.select("document", "window").distinct(), family_windows.where("is_telling")
+    found = held(seen.join(telling.where("parent IS NULL"), "window"))
+    tried = found.selectExpr("document", "family AS parent", "is_consistent AS was_consistent")
+    fallbacks = telling.where("parent IS NOT NULL")
+    leads = lookup_join(seen, fallbacks.select("window", "parent").distinct(), ["window"])
+    missed = leads.join(tried.where("was_consistent"), ["document", "parent"], "left_anti")
+    again = held(missed.join(fallbacks, ["window", "parent"])).join(tried, ["document", "parent"], "left")
+    # Slots that contradict each other are forgiven only in a text that is otherwise nearly the item itself.
+    again = again.where(F.isnull("was_consistent") | (F.col("coverage") >= rules.min_consistency))
+    return found.union(again.select(found.columns)).where("is_consistent"), members
 
-    Windows further apart than the longest item is long are never in one alignment. Closing up such gaps
-    changes no match, and gives a passage the same trace wherever in a document it stands.
+
+def _occurrences(hits: DataFrame) -> DataFrame:
+    """From pairs of equal windows to each occurrence's ``tokens``, with the ``filler`` of each slot.
+
+    Consecutive windows make a stretch. Stretches are taken in the document's order, less those that lie
+    within another, and one that does not lead further through the item opens a new occurrence.
     """
-    widths, longest = item_windows.agg(F.collect_set(F.size("slots")), F.max("item_tokens")).first()
-    shared = _document_windows(docs, item_windows, widths).join(item_windows, "window", "left_semi")
-    own = Window.partitionBy("document")
-    in_order = own.orderBy("position")
-    gap = F.least(F.col("position") - F.lag("position").over(in_order), F.lit(longest))
-    closed_up = shared.distinct().withColumn("gap", gap).withColumn("position", F.sum("gap").over(in_order))
-    halves = (F.bit_xor(F.xxhash64(F.lit(salt), "window", "position", "values")).over(own) for salt in (1, 2))
-    return closed_up.withColumn("trace", F.array(*halves)).drop("gap")
-
-
-def _consistent_matches(hits: DataFrame, rules: TemplateRules) -> DataFrame:
-    """From pairs of equal windows to the items that a trace covers far enough with consistent slots."""
-    token_pairs = F.transform(
-        "slots",
-        lambda slot, at: F.struct(
-            (F.col("item_position") + at).alias("at"),
-            slot.alias("slot"),
-            F.when(slot != 0, F.col("values")[at]).alias("filler"),
-        ),
+    pair, offset = Window.partitionBy(*_PAIR), F.expr("position - item_position")
+    stretch = F.col("item_position") - F.dense_rank().over(pair.orderBy(offset, "item_position"))
+    filled = F.zip_with("tokens", "values", lambda token, value: token.withField("filler", value))
+    item = [*_PAIR, "parent", "item_tokens", "least_weight"]
+    stretches = (
+        hits.withColumns({"offset": offset, "stretch": stretch})
+        .groupBy(*item, "offset", "stretch")
+        .agg(
+            F.min("item_position").alias("first"),
+            F.max(F.col("item_position") + F.size("tokens")).alias("end"),
+            _all_distinct(filled).alias("tokens"),
+        )
+    )
+
+    reach = F.expr("offset + end")
+    in_order = pair.orderBy(F.expr("offset + first"), reach.desc(), "first")
+    reached = F.max(reach).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    outer = stretches.withColumn("is_inner", F.coalesce(reach <= reached, F.lit(False))).where("NOT is_inner")
+    first, end = (F.col(bound) > F.lag(bound).over(in_order) for bound in ("first", "end"))
+    opened = outer.withColumn("opens", F.when(first & end, 0).otherwise(1))
+    numbered = opened.withColumn("occurrence", F.sum("opens").over(in_order))
+    return numbered.groupBy(*item, "occurrence").agg(_all_distinct(F.col("tokens")).alias("tokens"))
+
+
+def _best_occurrences(occurrences: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Of those that cover enough, one that ``is_consistent`` if any is, with the most ``matched_tokens``."""
+
+    def conflicts(slots: Column) -> Column:
+        """How many fillers are one too many. Names agree if their first words or their last words do."""
+
+        def ways(tie: Column, bits: int) -> Column:
+            tied = F.filter(slots, lambda slot: slot.tie == tie)
+            return F.size(F.array_distinct(F.transform(tied, lambda slot: slot.filler.bitwiseAND(bits))))
+
+        def added(total: Column, tie: Column) -> Column:
+            return total + F.least(ways(tie, FIRST_WORD_BITS), ways(tie, ~FIRST_WORD_BITS)) - 1
+
+        return F.aggregate(F.array_remove(F.array_distinct(slots["tie"]), -1), F.lit(0), added)
+
+    described = occurrences.withColumns(
+        {
+            "covered": F.array_distinct(F.transform("tokens", lambda token: token.dropFields("filler"))),
+            "slots": F.sort_array(F.filter("tokens", lambda token: token.kind != WORD)),
+            "names": F.filter("tokens", lambda token: token.kind == NAME),
+        }
     )
-    offset = (F.col("position") - F.col("item_position")).alias("offset")
-    pair = ["trace", "item", "item_tokens"]
-    alignments = hits.groupBy(*pair, offset).agg(
-        F.array_distinct(F.flatten(F.collect_list(token_pairs))).alias("tokens")
+    slots, weight = F.col("slots"), F.aggregate("covered.weight", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    agrees = F.size(slots) - conflicts(slots) >= rules.min_consistency * F.size(slots)
+    is_consistent = (agrees & (conflicts(F.col("names")) == 0)).alias("is_consistent")
+    best = F.max(F.struct(is_consistent, F.size("covered").alias("matched_tokens"), "slots")).alias("best")
+    return (
+        described.where(weight >= F.col("least_weight"))
+        .groupBy(*_PAIR, "parent", "item_tokens")
+        .agg(best)
+        .selectExpr(*_PAIR, "parent", "best.*", "best.matched_tokens / item_tokens AS coverage")
     )
 
-    slots = F.filter("tokens", lambda token: token["slot"] != 0)
-    fillings = F.array_distinct(F.transform(slots, lambda token: token.dropFields("at")))
-    conflicts = F.size(fillings) - F.size(F.array_distinct(slots["slot"]))
-    consistent = alignments.where(F.size(slots) - conflicts >= rules.min_consistency * F.size(slots))
-    changed = F.filter(slots, lambda token: token["slot"] != token["filler"])
-    matches = consistent.groupBy(*pair).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("tokens.at")))).alias("matched_tokens"),
-        F.size(F.array_distinct(F.flatten(F.collect_set(changed["at"])))).alias("changed_slots"),
+
+def _changed_slots(item_values: Column) -> Column:
+    def is_changed(slot: Column) -> Column:
+        differing = slot.filler.bitwiseXOR(item_values[slot.at])
+        return (differing.bitwiseAND(FIRST_WORD_BITS) != 0) & (differing.bitwiseAND(~FIRST_WORD_BITS) != 0)
+
+    return F.size(F.array_distinct(F.filter("slots", is_changed)["at"])).alias("changed_slots")
+
+
+def _all_distinct(lists: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(lists)))
+
+
+def _members(benchmark: DataFrame, rules: TemplateRules) -> DataFrame:
+    """A row for each distinct item in its family, and if that has names also in one to fall back on."""
+    items = benchmark.select("item_id", whole_text("text").alias("text")).distinct()
+    schema = StructType([items.schema[0], *StructType.fromDDL(_MEMBERS)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in sliced(batches, "text"):
+            tokens, item_ids = Tokens.of(batch["text"].to_pylist()), batch["item_id"].to_pylist()
+            readings = [Templates(tokens, reading) for reading in (NAME, UNIT, WORD)]
+            for item in np.unique(tokens.owners):
+                yield from ((item_ids[item], *row) for row in _families_of(item, readings, rules))
+
+    return items.mapInArrow(lambda batches: row_batches(describe(batches), arrow_schema), schema)
+
+
+def _families_of(item: int, readings: list[Templates], rules: TemplateRules) -> Iterator[tuple]:
+    parent = None
+    for templates in readings:
+        span = slice(templates.starts[item], templates.starts[item] + templates.lengths[item])
+        reading, kinds, values = templates.reading, templates.kinds[span], templates.values[span]
+        has_slots = kinds.max() == NAME if reading == NAME else kinds.any()
+        if reading != WORD and not (has_slots and np.count_nonzero(kinds == WORD) >= rules.min_words):
+            continue
+        [(_, _, windows)] = templates.windows([min(rules.window, len(kinds))], span)
+        slot_values = np.unique_all(values * (kinds != WORD))
+        ties = np.where(slot_values.counts > 1, slot_values.indices, -1)[slot_values.inverse_indices]
+        family = xxh3_128_digest((parent or b"") + windows.tobytes() + ties.tobytes())
+        yield family, parent, reading, windows, kinds.tolist(), ties.tolist(), values.view(np.int64)
+        if reading != NAME:
+            return
+        parent = family
+
+
+def _family_windows(members: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each window of each family with its weighted ``tokens``, and whether it ``is_telling``."""
+    families = members.drop("item_id", "values").distinct()
+    windows = families.select("family", F.posexplode("windows").alias("at", "window"))
+    shares = windows.groupBy("window").agg(F.count_distinct("family").alias("share"))
+    counted = lookup_join(windows, shares, ["window"]).groupBy("family")
+    counted = families.join(counted.agg(ordered_list(F.col("share"), ["at"]).alias("shares")), "family")
+    schema = to_arrow_schema(StructType.fromDDL(_FAMILY_WINDOWS))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in sliced(batches, "windows"):
+            for family in batch.to_pylist():
+                head = family.pop("family"), family.pop("parent"), family.pop("reading"), len(family["kinds"])
+                yield from ((*head, *row) for row in _weighted_windows(rules.min_coverage, **family))
+
+    return counted.mapInArrow(lambda batches: row_batches(weigh(batches), schema), _FAMILY_WINDOWS)
+
+
+def _weighted_windows(
+    min_coverage: float, windows: list[int], shares: list[int], kinds: list[int], ties: list[int]
+) -> Iterator[tuple]:
+    width = len(kinds) - len(windows) + 1
+    is_wordless = sliding_window_view(np.not_equal(kinds, WORD), width).all(axis=1)
+    commonest, in_wordless = (
+        sliding_window_view(np.pad(values, width - 1), width).max(axis=1) for values in (shares, is_wordless)
     )
-    matches = matches.withColumn("coverage", F.col("matched_tokens") / F.col("item_tokens"))
-    enough = (F.col("matched_tokens") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage)
-    held = matches.where(enough)
-    return held.select("trace", "item.item_id", "matched_tokens", "coverage", "changed_slots")
-
-
-def _word_hashes(words: str) -> np.ndarray:
-    joined = JoinedTexts([words])
-    return span_hashes(joined.codes, *runs(joined.through(characters.KINDS) == LOWER))
-
-
-_NUMBER_HASHES = _word_hashes(f"{SMALL_NUMBERS} {TENS} {MULTIPLIERS}")
-_TENS_HASHES, _MULTIPLIER_HASHES = map(_word_hashes, (TENS, MULTIPLIERS))
-_UNIT_HASHES, _NEVER_NAME_HASHES = map(_word_hashes, (UNIT_WORDS, NEVER_NAMES))
-
-
-def _continues_number(values: np.ndarray, kinds: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Which words belong to the number before them, as in "twenty-five" or "3 hundred six"."""
-    later = np.flatnonzero((kinds[:-1] == _NUMBER) & (kinds[1:] == _NUMBER) & (owners[:-1] == owners[1:])) + 1
-    before, own = values[later - 1], values[later]
-    is_added = np.isin(before, [*_TENS_HASHES, *_MULTIPLIER_HASHES]) & np.isin(own, _NUMBER_HASHES)
-    return later[is_added | np.isin(own, _MULTIPLIER_HASHES)]
-
-
-class _Templates:
-    """The tokens of some texts: each one's text, its position there, its hashed value and its kind."""
-
-    def __init__(self, texts: Sequence[str]):
-        joined = JoinedTexts(texts)
-        shapes = joined.through(characters.KINDS)
-        in_number = shapes == DIGIT
-        inner = joined.codes[1:-1]
-        in_number[1:-1] |= in_number[:-2] & in_number[2:] & ((inner == ord(".")) | (inner == ord(",")))
-        starts, ends = runs((shapes <= UPPER).view(np.int8) - in_number.view(np.int8))
-
-        values = span_hashes(joined.through(characters.LOWER_CASE), starts, ends)
-        owners, kinds = joined.owners(starts), np.full(len(starts), _WORD, np.uint8)
-        titled = np.flatnonzero((shapes[starts] == UPPER) & (shapes[starts + 1] == LOWER))
-        kinds[titled[~np.isin(values[titled], _NEVER_NAME_HASHES)]] = _NAME
-        kinds[in_number[starts] | np.isin(values, _NUMBER_HASHES)] = _NUMBER
-        kinds[np.isin(values, _UNIT_HASHES)] = _UNIT
-
-        firsts = np.delete(np.arange(len(starts)), _continues_number(values, kinds, owners))
-        self.values, self.kinds, self.owners = np.add.reduceat(values, firsts), kinds[firsts], owners[firsts]
-        self.lengths = np.bincount(self.owners, minlength=joined.count)
-        self.positions = np.arange(len(firsts)) - (np.cumsum(self.lengths) - self.lengths)[self.owners]
-
-    def windows(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per width and reading: the width, which tokens are placeholders, first tokens and hashes.
-
-        A window that reads the same as in the reading before is left out.
-        """
-        for width in widths:
-            count = max(len(self.values) - width + 1, 0)
-            within_text = self.positions[width - 1 :] >= width - 1
-            earlier = np.zeros(count, np.uint64)
-            for reading in _READINGS:
-                replaced = (self.kinds != _WORD) & (self.kinds <= reading)
-                tokens = np.where(replaced, self.kinds, self.values)
-                hashes = np.zeros(count, np.uint64)
-                for step in range(width):
-                    hashes *= characters.HASH_BASE
-                    hashes += tokens[step : step + count]
-                firsts = np.flatnonzero(within_text & (hashes != earlier))
-                earlier = hashes
-                yield width, replaced, firsts, mixed(hashes[firsts]).view(np.int64)
-
-
-def _map_windows(
-    texts: DataFrame, describe: Callable[[_Templates], Iterator[tuple]], columns: str
-) -> DataFrame:
-    """Rows for the windows that ``describe`` yields as their first tokens and then their ``columns``."""
-    schema = StructType([texts.schema[0], *StructType.fromDDL(columns)])
+    weights = (~in_wordless * (_FULL_WEIGHT // commonest)).tolist()
+    tokens, least_weight = list(zip(range(len(kinds)), kinds, ties, weights)), min_coverage * sum(weights)
+
+    places = defaultdict(list)
+    for at in sorted(range(len(windows)), key=lambda at: -shares[at]):
+        places[windows[at]].append(at)
+    excused, excused_weight = set(), 0
+    for window, firsts in places.items():
+        added = {first + step for first in firsts for step in range(width)} - excused
+        weight = excused_weight + sum(weights[at] for at in added)
+        if not (is_telling := weight >= least_weight):
+            excused |= added
+            excused_weight = weight
+        for first in firsts:
+            yield least_weight, window, first, is_telling, tokens[first : first + width]
+
+
+def _document_windows(docs: DataFrame, family_windows: DataFrame) -> DataFrame:
+    """The windows of each ``document`` that may be a family's, with their ``position`` and ``values``."""
+    widths = dict(family_windows.groupBy("reading").agg(F.collect_set(F.size("tokens"))).collect())
+    bloom = Shipped(docs.sparkSession, _bloom_filter(family_windows))
+    texts = docs.select(document_key(docs).alias("document"), whole_text("text").alias("text"))
+    columns = StructType.fromDDL("window bigint, position bigint, values array<bigint>")
+    schema = StructType([texts.schema[0], *columns])
+
+    def suspects(documents: pa.Array, templates: Templates) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(templates.values), _TOKENS_AT_A_TIME):
+            span = slice(start, min(start + _TOKENS_AT_A_TIME, len(templates.values)))
+            for width, firsts, hashes in templates.windows(widths[templates.reading], span):
+                if len(kept := _may_be_in(bloom.get(), hashes)):
+                    firsts, owners = firsts[kept], templates.owners[firsts[kept]]
+                    values = row_lists(templates.values.view(np.int64)[firsts[:, None] + np.arange(width)])
+                    holders, positions = documents.take(owners), firsts - templates.starts[owners]
+                    yield pa.record_batch([holders, hashes[kept], positions, values], schema.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
-            templates = _Templates(batch["text"].to_pylist())
-            for firsts, *values in describe(templates):
-                if len(firsts):
-                    yield pa.record_batch([batch[0].take(templates.owners[firsts]), *values], schema.names)
-
-    return texts.mapInArrow(run, schema)
-
-
-def _item_windows(benchmark: DataFrame, rules: TemplateRules) -> DataFrame:
-    def describe(templates: _Templates) -> Iterator[tuple]:
-        slots = np.where(templates.kinds == _WORD, 0, templates.values).view(np.int64)
-        item_tokens = templates.lengths[templates.owners]
-        widths = range(min(rules.shortest_item, rules.window), rules.window + 1)
-        for width, replaced, firsts, hashes in templates.windows(widths):
-            spans = firsts[:, None] + np.arange(width)
-            fits = np.minimum(item_tokens[firsts], rules.window) == width
-            kept = fits & (2 * replaced[spans].sum(axis=1) <= width)
-            firsts, window_slots = firsts[kept], row_lists(slots[spans[kept]])
-            yield firsts, hashes[kept], templates.positions[firsts], item_tokens[firsts], window_slots
-
-    text = whole_text("text")
-    items = benchmark.select(F.struct("item_id", F.xxhash64(text).alias("text_hash")), text)
-    columns = "window bigint, item_position bigint, item_tokens bigint, slots array<bigint>"
-    return _map_windows(items.toDF("item", "text").distinct(), describe, columns)
-
-
-def _document_windows(docs: DataFrame, item_windows: DataFrame, widths: Collection[int]) -> DataFrame:
-    bloom = Shipped(docs.sparkSession, _bloom_filter(item_windows))
-
-    def describe(templates: _Templates) -> Iterator[tuple]:
-        for width, _, firsts, hashes in templates.windows(widths):
-            kept = _may_be_in(bloom.get(), hashes)
-            firsts = firsts[kept]
-            values = templates.values.view(np.int64)[firsts[:, None] + np.arange(width)]
-            yield firsts, hashes[kept], templates.positions[firsts], row_lists(values)
+            tokens = Tokens.of(batch["text"].to_pylist())
+            for reading in widths:
+                yield from suspects(batch["document"], Templates(tokens, reading))
 
-    texts = docs.select(document_key(docs).alias("document"), whole_text("text").alias("text"))
-    return _map_windows(texts, describe, "window bigint, position bigint, values array<bigint>")
+    return texts.mapInArrow(run, schema).distinct()
 
 
-def _bloom_filter(item_windows: DataFrame) -> np.ndarray:
+def _bloom_filter(family_windows: DataFrame) -> np.ndarray:
     """8 MiB in which every window sets three bits of one word."""
     bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {shift}) & 63))" for shift in _FILTER_BIT_SHIFTS)
     word = F.col("window").bitwiseAND((1 << _FILTER_WORD_BITS) - 1).alias("word")
-    filled = item_windows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    filled = family_windows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
     words = np.zeros(1 << _FILTER_WORD_BITS, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return words

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from plumbline.llm import queries
+from plumbline.llm import decontamination, queries
 from plumbline.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from tests.llm.corpus import documents, frame, odd_documents, prose
 from tests.results import assert_rows, rows_of
@@ -17,8 +19,12 @@ ITEM = RIDE.format("Tom", 12, "miles", "Ann", "Tom", 7, "miles", "Tom")
 SHORT_ITEM = "Name the longest river of Mars"
 SUM_ITEM = "Add 17, 23, 41, 5, 96, 38, 72, 64, 29"
 PUMP = "A pump moves {0} {1} per {2}. How many {1} does it move in {3} {2}s?"
-ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, SUM_ITEM), (4, None), (5, ""), (6, "and then")]
+ITEMS = [(1, ITEM), (1, ITEM), (2, SHORT_ITEM), (3, SUM_ITEM), (4, None), (5, ""), (6, "?!")]
 ITEMS.append((7, PUMP.format(40, "gallons", "hour", "two hundred")))
+APPLES = "小明有{}个苹果，他给了朋友{}个，现在还剩下多少个苹果？"
+MEAN = "Find the mean of the numbers {}"
+ITEMS += [(8, "Who wrote Moby Dick?"), (9, APPLES.format(5, 2)), (10, MEAN.format([*range(3, 90, 7)]))]
+ITEMS += [(11, "defenestration"), (12, "Who wrote War Horse?")]
 CLEAN = (False, 0, None, 0.0, 0)
 CASES = {
     "verbatim": (ITEM, (True, 1, 1, 1.0, 0)),
@@ -29,6 +35,21 @@ CASES = {
     "numbers of several words": (PUMP.format("twenty-five", "gallons", "hour", 6), (True, 1, 7, 1.0, 2)),
     "an inserted word": (ITEM.replace("then Tom", "then quietly Tom"), (True, 1, 1, 1.0, 0)),
     "inconsistent slots": (RIDE.format("Eva", 3, "km", "Bo", "Cy", 9, "hours", "Di"), CLEAN),
+    "names of several words": (ITEM.replace("Tom", "Mary Jane"), (True, 1, 1, 1.0, 3)),
+    "a name that changes after an inserted word": (
+        RIDE.format("Eva", 12, "miles", "Ann", "quietly Cy", 7, "miles", "Cy"),
+        CLEAN,
+    ),
+    "two fillings, each consistent": (
+        f"{ITEM.replace('Tom', 'Eva')} {ITEM.replace('Tom', 'Cy')}",
+        (True, 1, 1, 1.0, 3),
+    ),
+    "four words": ("who wrote MOBY DICK", (True, 1, 8, 1.0, 0)),
+    "too few words around another name": ("Who wrote Little Women?", CLEAN),
+    "one word": ("a Defenestration.", (True, 1, 11, 1.0, 0)),
+    "Chinese": (f"题目如下{APPLES.format(5, 2)}请回答", (True, 1, 9, 1.0, 0)),
+    "Chinese with other numbers": (APPLES.format("二十三", 8), (True, 1, 9, 1.0, 2)),
+    "mostly other numbers": (MEAN.format([*range(100, 113)]), (True, 1, 10, 1.0, 13)),
     "only a phrase": ("back home. How far does Tom ride in all?", CLEAN),
     "a short item": (SHORT_ITEM, (True, 1, 2, 1.0, 0)),
     "a row of the same numbers": (SUM_ITEM, (True, 1, 3, 1.0, 0)),
@@ -69,7 +90,94 @@ def test_an_instruction_in_very_many_documents_and_items_does_not_pair_them_all(
     rows = [(n, f"{'so ' * (n % 50)}{instruction} now") for n in range(20_000)]
     docs = documents(spark, [*rows, (-1, f"{instruction} {prose(77, 12)}")])
     report = contamination_report(docs, items).select("doc_id", "n_items", "item_id", "coverage")
-    assert_rows(report, [*((n, 3_000, 0, 16 / 28) for n, _ in rows), (-1, 3_000, 77, 1.0)])
+    assert_rows(report, [*((n, 0, None, 0.0) for n, _ in rows), (-1, 1, 77, 1.0)])
+
+
+def test_twice_the_documents_and_items_join_twice_the_windows(spark, monkeypatch):
+    align, joined = decontamination._occurrences, Counter()
+    instruction = "read question {} below with care and then write only the letter of the right answer"
+
+    def count(hits):
+        joined[size] += hits.count()
+        return align(hits)
+
+    def ride(n: int) -> str:
+        rider, friend = prose(n % 7, 1).strip(".,"), prose(100 + n % 11, 1).strip(".,")
+        return RIDE.format(rider, n, "km", friend, rider, f"{n}.5", "km", rider)
+
+    monkeypatch.setattr(decontamination, "_occurrences", count)
+    for size in (100, 200):
+        items = [(n, ride(n)) for n in range(size)]
+        items += [(-1 - n, f"{instruction.format(n)} {prose(n, 12).lower()}") for n in range(size)]
+        rows = [(n, f"{instruction.format(n)}. {ride(n)}") for n in range(5 * size)]
+        report = contamination_report(documents(spark, rows), benchmark(spark, items))
+        closest = [(n, size, n if n < size else 0) for n, _ in rows]
+        assert_rows(report.select("doc_id", "n_items", "item_id"), closest)
+    assert 0 < joined[200] <= 2.1 * joined[100]
+
+
+def plain_matches(docs: list[list[str]], items: list[list[str]]) -> dict[tuple[int, int], int]:
+    """Matched tokens by document and item, from laying each item at each place of each document."""
+
+    def windows(tokens: list[str], names: bool) -> list[tuple]:
+        marks = ["#" if token.isdigit() else "@" if names and token.istitle() else token for token in tokens]
+        return [tuple(map(str.lower, marks[at : at + 8])) for at in range(len(marks) - 7)]
+
+    found, contradicted = {}, set()
+    for names in (True, False):
+        shares = Counter(window for item in items for window in set(windows(item, names)))
+        for item_id, item in enumerate(items):
+            own = windows(item, names)
+            slots = {at for at, token in enumerate(item) if token.isdigit() or (names and token.istitle())}
+            weights = {at: 1 / max(map(shares.get, own[max(at - 7, 0) : at + 1])) for at in range(len(item))}
+            for doc_id, doc in enumerate(docs):
+                seen = dict(enumerate(windows(doc, names)))
+                for shift in range(-len(item), len(doc)):
+                    hits = [at for at, window in enumerate(own) if seen.get(at + shift) == window]
+                    covered, fillers = {at + step for at in hits for step in range(8)}, defaultdict(set)
+                    for at in covered & slots:
+                        fillers[item[at]].add(doc[at + shift])
+                    extra = Counter({value: len(ways) - 1 for value, ways in fillers.items()})
+                    weight, total = (sum(map(weights.get, part)) for part in (covered, weights))
+                    agrees = 5 * extra.total() <= len(covered & slots) and not any(map(str.istitle, +extra))
+                    if 2 * weight < total:
+                        continue
+                    if not agrees:
+                        contradicted.add((doc_id, item_id))
+                    elif (doc_id, item_id) not in contradicted or 5 * len(covered) >= 4 * len(item):
+                        found.setdefault((doc_id, item_id), len(covered))
+    return found
+
+
+def test_generated_questions_match_as_by_a_plain_template_matcher(spark):
+    draw, names = Random(3), "Ada Bo Cy Di Eva Fay".split()
+
+    def word() -> str:
+        return "".join(draw.choices("bdfkpqxz", k=5))
+
+    def refilled(token: str) -> str:
+        return draw.choice(names) if token.istitle() else str(draw.randrange(4)) if token.isdigit() else token
+
+    def passage(length: int) -> list[str]:
+        pairs = ([refilled(draw.choice(["Name", "1", word(), word()])), word()] for _ in range(length))
+        return [word(), *sum(pairs, [])]
+
+    stock = passage(6)
+    items = [[*stock * (n < 4), *passage(draw.randint(5, 14)), "Ada", word()] for n in range(12)]
+    docs = []
+    for item in draw.choices(items, k=150):
+        values = {token: draw.choice([token, refilled(token)]) for token in item}
+        slips = draw.choice([0, 0.2])
+        doc = [refilled(token) if draw.random() < slips else values[token] for token in item]
+        doc = [word() if draw.random() < 0.02 else token for token in doc[: draw.randint(10, 60)]]
+        docs.append([*passage(2), *(map(str.lower, doc) if draw.random() < 0.2 else doc), word()])
+
+    expected = plain_matches(docs, items)
+    assert 20 < len(expected) < len(docs) - 20
+    texts, questions = (enumerate(map(" ".join, table)) for table in (docs, items))
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, questions))
+    matched = found.select("document.doc_id", "item_id", "matched_tokens")
+    assert_rows(matched, [(*pair, tokens) for pair, tokens in expected.items()])
 
 
 def test_the_parts_of_an_item_add_up_however_far_apart_they_stand(spark):
