@@ -88,6 +88,8 @@ class ChatFormat:
         openers = [template.other_role[0], *(opener for opener, _ in template.roles.values())]
         if len(set(openers)) < len(openers) or any(len(marker) < 2 or "\\" in marker for marker in markers):
             raise ValueError("markers need two characters and no backslash, and each role its own opener")
+        if any(template.opening in own for own in (template.other_role, *template.roles.values())):
+            raise ValueError("the marker that opens a sequence may not enclose a turn")
         self.codec, self.template = codec, template
         self.reserved_ids = {marker: len(codec.tokens) + at for at, marker in enumerate(markers)}
         self._spellings = [*codec.tokens, *map(str.encode, markers)]
@@ -140,8 +142,9 @@ class ChatFormat:
         return _ESCAPED.sub(r"\1", self.spell(ids))
 
     def turns(self, ids: np.ndarray) -> Iterator[tuple[str, str]]:
-        """The role and original text of each turn of a sequence."""
-        markers = iter(np.flatnonzero(ids >= len(self.codec.tokens))[1:])
+        """The role and original text of each turn of a sequence, or of a part of one."""
+        is_marker = (ids >= len(self.codec.tokens)) & (ids != self.reserved_ids[self.template.opening])
+        markers = iter(np.flatnonzero(is_marker))
         for opener in markers:
             role = self._opened_roles.get(int(ids[opener]))
             if role is None:
@@ -159,10 +162,12 @@ def format_conversations(
     role and then text, and repeated rows are repeated turns. A null role or text is empty, and rows without
     ``conv_id`` form one conversation. No rows give no rows.
 
-    Part n holds the whole turns that begin in the conversation's n-th stretch of ``part_tokens`` tokens.
-    Most conversations are just part 0. Turns are shuffled once, as text, and encoded where they meet. A
-    conversation of over ``task_bytes`` is measured first, so that its parts can meet in different tasks;
-    that bound changes no result.
+    A conversation is one sequence at every size: its parts joined in order, of which only part 0 has the
+    opening. Parts merely bound a row. Part n holds the whole turns that begin in the n-th stretch of
+    ``part_tokens`` tokens, so even a huge turn is never cut, and most conversations are just part 0.
+
+    Turns are shuffled once, as text, and encoded where they meet. A conversation of over ``task_bytes`` is
+    measured first, so that its parts can meet in different tasks; that bound changes no result.
     """
     spark = turns.sparkSession
     rows = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
@@ -271,13 +276,14 @@ def _encoded(batches: Iterator[pa.RecordBatch], chat: ChatFormat) -> Iterator[_T
 
 
 def _parts(turns: Iterable[_Turn], chat: ChatFormat, part_tokens: int) -> Iterator[tuple]:
-    """The sequences of one conversation's turns, or of those that make up some of its parts."""
-    opening = chat.template.opening
+    """The rows for one conversation's turns, or for those that make up some of its parts."""
+    marker = chat.template.opening
+    opening = _Turn(None, 0, False, marker, np.array([chat.reserved_ids[marker]]), np.array([False]))
 
     def sequence(is_last: bool) -> tuple:
-        text = "".join([opening, *(turn.text for turn in held)])
-        ids = np.concatenate([[chat.reserved_ids[opening]], *(turn.ids for turn in held)], dtype=np.int32)
-        return held[0].conv_id, part, is_last, text, ids, np.concatenate([[False], *(t.mask for t in held)])
+        *_, texts, ids, masks = zip(*(held if part else [opening, *held]))
+        joined = "".join(texts), np.concatenate(ids, dtype=np.int32), np.concatenate(masks)
+        return held[0].conv_id, part, is_last, *joined
 
     held, part, start = [], 0, 0
     for turn in turns:

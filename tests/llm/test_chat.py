@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from plumbline.llm import queries, queries_sql
 from plumbline.llm.bpe import BytePairCodec
 from plumbline.llm.chat import ChatFormat, ChatTemplate, conversation_digests, format_conversations
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import corpus_sql, frame, prose
 from tests.results import assert_rows, rows_of
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -92,3 +93,19 @@ def test_a_huge_conversation_is_cut_alike_however_it_is_partitioned(spark, chat,
     spread = format_conversations(rows, chat, part_tokens=500, task_bytes=1_000)
     assert_rows(spread, cut)
     assert spread.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_the_parts_join_into_the_same_sequence_whatever_their_size(spark, chat):
+    rows = frame(spark, TURNS, [(7, n, ("user", "assistant")[n % 2], prose(n, n % 9)) for n in range(200)])
+    results = []
+    for part_tokens in (1, 100, 10**9):
+        sequences = format_conversations(rows, chat, part_tokens)
+        *_, texts, ids, masks = zip(*sorted(rows_of(sequences)))
+        audit = rows_of(conversation_digests(sequences, chat))
+        results.append(("".join(texts), sum(ids, []), sum(masks, []), audit))
+    assert results[0] == results[1] == results[2] and results[0][0].count("<s>") == 1
+
+
+def test_the_sample_conversations_read_back_as_their_rows_say(spark, tiny_data):
+    audited = queries.audited_chats(queries.read_corpus(spark, tiny_data, "conversations"))
+    assert_rows(audited.drop("formatted_chars"), rows_of(corpus_sql(queries_sql.CHAT_DIGESTS, tiny_data)))
