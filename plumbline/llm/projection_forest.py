@@ -5,13 +5,17 @@ some levels deeper by random hyperplanes through their centre, each node having
 a hyperplane *spills* into both children. Trees are grown on all rows and never leave the cluster, so there
 is no sample and no index to broadcast.
 
+Real embeddings often lie in a narrow cone. There the spill shrinks with the cell's own *spread*, so that its
+children still get smaller. A split then parts more pairs, and the cell makes up for that by *forking*: it is
+split in several independent ways.
+
 A vector lies in a leaf of every tree, so leaves are compared by 32-byte *sketches*. The vector itself
 travels only to those where it has a likely partner. There the cosine is verified, and the links are united.
 
 No hyperplane splits a crowd of near copies. Its members within half the threshold's angle of its centre all
-link with each other, so such a *clique* is counted without comparing them. A looser crowd stays one leaf,
-which is compared in tiles. Pairs are counted where they are found and never emitted: each belongs to the
-first leaf that its two vectors share.
+link with each other, so such a *clique* is counted without comparing them. A looser crowd, in which forks
+would cost more than splits save, stays one leaf. It is compared in tiles, once and not in every tree. Pairs
+are counted where they are found and never emitted: each belongs to the largest leaf that both vectors share.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
 from itertools import accumulate, pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -31,20 +36,24 @@ from pyspark.sql.types import StructType
 from plumbline.llm.buckets import Comparison, compare_in_tiles
 from plumbline.llm.characters import mixed
 from plumbline.llm.components import DisjointSets, connected_components
-from plumbline.llm.tasks import flat_lists, row_lists, sliced
+from plumbline.llm.tasks import flat_lists, places_within, row_lists, sliced
 from plumbline.runtime import materialize
 
 _LEVELS_PER_PASS = 6
 _DIRECTIONS = 1_024
 _PARTIAL_SUMS = ["cell", "size", "axis", "total"]
-# A cell is split only if it is this many spill margins wide; else too many members would go both ways.
+# A cell's spread is at least this many of its spill margins; else too many members would go both ways.
 _LEAST_WIDTH = 6
+# The share of a narrow cell that each child gets.
+_NARROW_CHILD = NormalDist().cdf(1 / _LEAST_WIDTH)
+_HALF_NORMAL = [NormalDist().inv_cdf(0.5 + (step + 0.5) / 400) for step in range(200)]
 _SKETCH_BITS = 256
 # The chance that the sketches hide a pair which is just at the threshold.
 _SKETCH_LOSS = 1e-6
+_FEW_PAIRS_PER_ROW = 32
 # Kept between a cosine and a bound that is reasoned from, so that no rounding error decides.
 _ROUNDING = 1e-9
-_PLACE = ["node", "scope", "cell", "size", "clique", "main", "main_size", "earlier"]
+_PLACE = ["node", "scope", "cell", "size", "clique", "is_settled", "main_size", "earlier"]
 
 
 @dataclass(frozen=True)
@@ -52,7 +61,8 @@ class Forest:
     """The link threshold and the search's effort.
 
     ``spill`` is the margin around a hyperplane, in standard deviations of the projected difference of a
-    pair at the threshold. More trees or more spill find more pairs. ``block_rows`` bounds a tile.
+    pair at the threshold. Cells fork until such a pair stays together with the chance ``level_recall`` per
+    level of a tree. More of either, or more trees, find more pairs. ``block_rows`` bounds a tile.
     """
 
     min_cosine: float = 0.98
@@ -60,6 +70,7 @@ class Forest:
     leaf_rows: int = 128
     spill: float = 0.25
     block_rows: int = 512
+    level_recall: float = 0.9
     seed: int = 0
 
     @property
@@ -67,6 +78,26 @@ class Forest:
         """The spill margin for unit vectors and a direction of standard normal components."""
         return self.spill * math.sqrt(2 - 2 * self.min_cosine)
 
+    @property
+    def least_spread(self) -> float:
+        """The spread from which a pass, with all its forks, at least halves the pairs that are left."""
+        pairs_left = (2 * _NARROW_CHILD**2) ** _LEVELS_PER_PASS
+        paying = (step / 100 for step in range(1, 100) if self.forks(step / 100) * pairs_left <= 0.5)
+        return next(paying, 1.0)
+
+    def forks(self, spread: float, levels: int = _LEVELS_PER_PASS) -> float:
+        """In how many ways, on average, a cell is split by so many levels.
+
+        Along a direction, a pair's middle and half its difference are independent and normal. The pair is
+        parted if the second exceeds the first by the margin.
+        """
+        half, margin = math.sqrt(2 - 2 * self.min_cosine) / 2, min(self.margin, spread / _LEAST_WIDTH)
+        middle, scale = math.sqrt(max(spread**2 - half**2, 0)), math.sqrt(2) * max(half, _ROUNDING)
+        staying = 1 - np.mean([math.erfc((middle * away + margin) / scale) for away in _HALF_NORMAL])
+        if staying >= self.level_recall:
+            return 1.0
+        return math.log1p(-(self.level_recall**levels)) / math.log1p(-max(staying**levels, _ROUNDING))
+
     @property
     def sketch_distance(self) -> int:
         """In how many bits a link's sketches may differ. Each does with the chance angle over pi."""
@@ -147,42 +178,53 @@ def _grow_leaves(points: DataFrame, forest: Forest) -> tuple[DataFrame, list[Dat
         if crowded.isEmpty():
             return reduce(DataFrame.union, leaves, sized), cores
         rows = members.join(crowded, "cell", "left_semi").join(points.select("node", "vector"), "node")
-        shapes = materialize(_shapes(rows, forest))
-        wide, narrow = shapes.where("is_wide"), shapes.where(f"NOT is_wide AND size > {forest.block_rows:d}")
-        finished = sized.join(wide, "cell", "left_anti")
-        children = rows.join(wide, "cell").mapInArrow(partial(_descend, forest), members.schema)
+        shapes = materialize(_shapes(rows))
+        is_wide, rest = F.col("spread") > _LEAST_WIDTH * forest.margin, []
+        levels = F.ceil(F.log2(F.col("size") / forest.leaf_rows)) + 1
+        split = shapes.where(is_wide).withColumn("levels", levels)
+        narrow = shapes.where(~is_wide & (F.col("size") > forest.block_rows))
         if not narrow.isEmpty():
             # A core stays with all that could link with it, and everything outside it grows on without it.
-            crowds = _tight_crowds(rows.join(narrow, "cell"), forest.min_cosine)
+            located, measured = _located(rows.join(narrow, "cell"), forest.min_cosine)
+            is_tight = F.expr("2 * core_size >= size")
+            crowds = located.join(measured.where(is_tight), "cell")
             near = crowds.where("in_reach").selectExpr("node", "cell", "reach_size AS size")
-            rest = crowds.where("NOT in_core").select("node", F.xxhash64("cell"), "size")
-            finished = finished.join(crowds.select("cell").distinct(), "cell", "left_anti").unionByName(near)
-            children = children.union(rest)
+            sized = sized.join(measured.where(is_tight), "cell", "left_anti").unionByName(near)
+            rest = [crowds.where("NOT in_core").select("node", F.xxhash64("cell"), "size")]
             cores.append(crowds.where("in_core").select("node", F.struct("core_size", "cell").alias("core")))
-        leaves.append(finished.select(sized.columns))
-        members = materialize(children)
 
+            # Splitting a narrow cell of two blocks would copy as many rows as its tiles do.
+            pays = (F.col("spread") >= forest.least_spread) & (F.col("size") > 2 * forest.block_rows)
+            cones = measured.where(pays & ~is_tight).join(narrow.select("cell", "centre"), "cell")
+            levels = F.round(F.log(forest.block_rows / F.col("size")) / math.log(_NARROW_CHILD))
+            split = split.union(cones.withColumn("levels", levels.cast("bigint")).select(split.columns))
+        leaves.append(sized.join(split, "cell", "left_anti").select("node", "cell", "size"))
+        children = rows.join(split, "cell").mapInArrow(partial(_descend, forest), members.schema)
+        members = materialize(reduce(DataFrame.union, rest, children))
 
-def _tight_crowds(rows: DataFrame, min_cosine: float) -> DataFrame:
-    """The members of the cells whose core holds half of them or more.
+
+def _located(rows: DataFrame, min_cosine: float) -> tuple[DataFrame, DataFrame]:
+    """Where members lie in their cell; and each cell's counts of them and ``spread``, their median radius.
 
     A member is ``in_core`` within half the threshold's angle of the ``centre``, and ``in_reach`` within one
     and a half. By the triangle inequality, a core's members all link, and none with anything out of reach.
     """
     angle = math.acos(min_cosine)
     bounds = math.cos(angle / 2) + _ROUNDING, math.cos(min(3 * angle / 2, math.pi)) - _ROUNDING
-    schema = StructType.fromDDL("node bigint, cell bigint, in_core boolean, in_reach boolean")
+    schema = StructType.fromDDL("node bigint, cell bigint, in_core boolean, in_reach boolean, radius double")
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, units in _by_dimension(batches):
             cosines = np.einsum("ij,ij->i", units, _unit_rows(batch["centre"]))
             zones = (cosines >= bound for bound in bounds)
-            yield pa.record_batch([batch["node"], batch["cell"], *zones], schema.names)
+            # Rounded radii have few distinct values, so their exact median takes little memory.
+            radii = np.linalg.norm(_centred(batch, units), axis=1).round(2)
+            yield pa.record_batch([batch["node"], batch["cell"], *zones, radii], schema.names)
 
     located = materialize(rows.mapInArrow(locate, schema))
     counts = (F.count_if(f"in_{zone}").alias(f"{zone}_size") for zone in ("core", "reach"))
-    sizes = located.groupBy("cell").agg(F.count("*").alias("size"), *counts)
-    return located.join(materialize(sizes.where("2 * core_size >= size")), "cell")
+    spread = F.median("radius").alias("spread")
+    return located, materialize(located.groupBy("cell").agg(F.count("*").alias("size"), *counts, spread))
 
 
 def _cliques(points: DataFrame, cores: list[DataFrame]) -> DataFrame:
@@ -196,20 +238,17 @@ def _cliques(points: DataFrame, cores: list[DataFrame]) -> DataFrame:
     return counted.selectExpr("node", "parent", "total - copies AS partners")
 
 
-def _shapes(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Each cell's ``size`` and ``centre``, whether it ``is_wide`` enough to split, and the ``levels``."""
+def _shapes(rows: DataFrame) -> DataFrame:
+    """Each cell's ``size``, ``centre`` and ``spread``: the standard deviation along a random direction."""
     schema = "cell bigint, size bigint, axis bigint, total double"
     by_cell = rows.select("cell", "vector").sortWithinPartitions("cell")
     axes = by_cell.mapInArrow(_partial_sums, schema).groupBy("cell", "axis")
     # Rounding hides the order of summation, so that every run grows the same trees.
     axes = axes.agg(F.sum("size").alias("size"), F.round(F.sum("total") / F.sum("size"), 9).alias("mean"))
-    cells = axes.groupBy("cell", "size").agg(
+    return axes.groupBy("cell", "size").agg(
         F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"),
-        (1 - F.sum(F.col("mean") ** 2)).alias("variance"),
+        F.expr("round(sqrt(greatest(1 - sum(mean * mean), 0)), 2) AS spread"),
     )
-    levels = F.least(F.ceil(F.log2(F.col("size") / forest.leaf_rows)) + 1, F.lit(_LEVELS_PER_PASS))
-    is_wide = F.col("variance") > (_LEAST_WIDTH * forest.margin) ** 2
-    return cells.select("cell", "size", "centre", is_wide.alias("is_wide"), levels.alias("levels"))
 
 
 def _by_dimension(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -228,6 +267,10 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _centred(batch: pa.RecordBatch, units: np.ndarray) -> np.ndarray:
+    return units - flat_lists(batch["centre"])[0].reshape(units.shape)
+
+
 def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, units in _by_dimension(batches):
         order = np.argsort(batch["cell"].to_numpy())
@@ -239,17 +282,21 @@ def _partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pools = {}
+    pools, forks = {}, np.vectorize(cache(forest.forks), [float])
     for batch, units in _by_dimension(batches):
         dimension = units.shape[1]
         if dimension not in pools:
             pools[dimension] = np.random.default_rng(forest.seed).standard_normal((_DIRECTIONS, dimension))
-        centred = units - flat_lists(batch["centre"])[0].reshape(units.shape)
-        rows, cells = np.arange(len(batch)), batch["cell"].to_numpy().view(np.uint64)
+        centred, cells = _centred(batch, units), batch["cell"].to_numpy().view(np.uint64)
+        spreads, levels = batch["spread"].to_numpy(), np.minimum(batch["levels"].to_numpy(), _LEVELS_PER_PASS)
+        margins = np.minimum(forest.margin, spreads / _LEAST_WIDTH)
+        # A hash of the cell rounds its number of forks up or down.
+        rows, fork = places_within((forks(spreads, levels) + mixed(cells) / 2.0**64).astype(np.int64))
+        cells = cells[rows] + mixed(fork.view(np.uint64))
         for level in range(_LEVELS_PER_PASS):
             heights = np.einsum("ij,ij->i", centred[rows], pools[dimension][cells % _DIRECTIONS])
-            moves = batch["levels"].to_numpy()[rows] > level
-            goes = np.stack([~moves, moves & (heights <= forest.margin), moves & (heights > -forest.margin)])
+            moves, margin = levels[rows] > level, margins[rows]
+            goes = np.stack([~moves, moves & (heights <= margin), moves & (heights > -margin)])
             child, moved = np.nonzero(goes)
             rows, cells = rows[moved], cells[moved]
             cells = np.where(child, mixed(cells + child.view(np.uint64)), cells)
@@ -261,25 +308,32 @@ def _descend(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _compare_leaves(points: DataFrame, leaves: DataFrame, cliques: DataFrame, forest: Forest) -> DataFrame:
     """For each tile and linked ``node``, the rows that it links to there and its ``parent`` among them.
 
-    Links within a clique are left out, and the members of a leaf's ``main`` clique do not even meet.
+    A *circle* is a clique, whose links are left out, or the nodes that have met in a larger leaf, their
+    ``home``. The members of a leaf's ``main`` circle are not even put in a tile together.
     """
 
     def in_tiles(rows: DataFrame, compare: Comparison, schema: StructType | str) -> DataFrame:
         leaf, size = ["scope", "cell"], F.col("size")
-        settled = F.expr("clique <=> main"), F.expr("coalesce(main_size, 0)")
+        settled = F.col("is_settled"), F.expr("coalesce(main_size, 0)")
         return compare_in_tiles(rows, leaf, "node", size, forest.block_rows, compare, schema, settled)
 
-    shares = leaves.join(cliques, "node").groupBy("cell", "parent").agg(F.count("*").alias("main_size"))
-    mains = shares.groupBy("cell").agg(F.expr("max(struct(main_size, parent AS main)) AS largest"))
-    open_leaves = leaves.join(materialize(mains.select("cell", "largest.*")), "cell", "left")
+    leaves = materialize(leaves)
+    oversized = leaves.where(F.col("size") > forest.leaf_rows)
+    homes = oversized.groupBy("node").agg(F.expr("max(struct(size, cell)) AS home"))
+    marks = materialize(cliques.select("node", "parent").join(homes, "node", "full"))
+    circle = F.expr("if(home > struct(size, cell), home.cell, parent)")
+    shares = leaves.join(marks, "node").groupBy("cell", "size", circle.alias("main"))
+    majorities = shares.agg(F.count(circle).alias("main_size")).where("2 * main_size > size")
+    open_leaves = leaves.join(materialize(majorities.drop("size")), "cell", "left")
     places = open_leaves.where("size > coalesce(main_size, 1)").groupBy("node")
     places = places.agg(F.collect_list(F.struct("cell", "size", "main", "main_size")).alias("places"))
-    places = places.join(cliques, "node", "left").withColumn("clique", F.coalesce("parent", "node"))
+    places = places.join(marks, "node", "left").withColumn("clique", F.coalesce("parent", "node"))
     sketch, schema = partial(_sketches, forest.seed), "node bigint, scope bigint, sketch array<bigint>"
     sketches = points.select("node", "scope", "vector").mapInArrow(sketch, schema)
     placed = sketches.join(places, "node").select("*", F.inline("places"))
-    earlier = F.filter("places.cell", lambda cell: cell < F.col("cell"))
-    placed = placed.withColumn("earlier", earlier).select(*_PLACE, "sketch")
+    earlier = F.expr("filter(places, other -> struct(other.size, other.cell) > struct(size, cell)).cell")
+    is_settled = (circle == F.col("main")).eqNullSafe(True)
+    placed = placed.withColumns({"earlier": earlier, "is_settled": is_settled}).select(*_PLACE, "sketch")
 
     suspects = in_tiles(placed, partial(_screen_tiles, forest.sketch_distance), placed.drop("sketch").schema)
     fetched = suspects.distinct().join(points.select("node", "copies", "vector"), "node")
@@ -296,12 +350,15 @@ def _sketches(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _screen_tiles(max_distance: int, tiles: pa.RecordBatch, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rows whose sketch is close to that of a row which they meet here for the first time."""
+    """The rows whose sketch is close to that of a row which they may meet here for the first time."""
     is_suspect = np.zeros(len(tiles), bool)
     words = flat_lists(tiles["sketch"])[0].view(np.uint64).reshape(len(tiles), -1)
     for start, end in pairwise([*starts, len(tiles)]):
         differing = (np.bitwise_count(word[:, None] ^ word).astype(np.int16) for word in words[start:end].T)
         close = _own_pairs(tiles[start:end], sum(differing) <= max_distance)
+        # Where many sketches are close, as in a cone, every row would be left with a partner anyway.
+        if np.count_nonzero(close) <= _FEW_PAIRS_PER_ROW * (end - start):
+            close = _first_meetings(tiles[start:end], close)
         is_suspect[start:end] = close.any(axis=0) | close.any(axis=1)
     yield tiles.select(_PLACE).filter(is_suspect)
 
@@ -312,7 +369,7 @@ def _link_tiles(min_cosine: float, tiles: pa.RecordBatch, starts: np.ndarray) ->
     partners = np.zeros(len(nodes), np.int64)
     for start, end in pairwise([*starts, len(tiles)]):
         units = _unit_rows(tiles["vector"][start:end])
-        close = _own_pairs(tiles[start:end], units @ units.T >= min_cosine)
+        close = _first_meetings(tiles[start:end], _own_pairs(tiles[start:end], units @ units.T >= min_cosine))
         left, right = (rows + start for rows in np.nonzero(close))
         np.add.at(partners, members[left], copies[right])
         np.add.at(partners, members[right], copies[left])
@@ -332,11 +389,16 @@ def _own_pairs(tile: pa.RecordBatch, close: np.ndarray) -> np.ndarray:
     else:
         in_second = tile["second_block"].to_numpy(zero_copy_only=False)
         close &= ~in_second[:, None] & in_second
-    if close.any():
-        leaves, counts = flat_lists(tile["earlier"])
+    return close
+
+
+def _first_meetings(tile: pa.RecordBatch, close: np.ndarray) -> np.ndarray:
+    """Of a matrix of ``close`` pairs of rows, those that share no earlier leaf."""
+    if len(rows := np.flatnonzero(close.any(axis=0) | close.any(axis=1))):
+        leaves, counts = flat_lists(tile["earlier"].take(rows))
         earlier, columns = np.unique(leaves, return_inverse=True)
-        visits = np.zeros((len(tile), len(earlier)), np.float32)
-        visits[np.repeat(np.arange(len(tile)), counts), columns] = 1
+        visits = np.zeros((len(rows), len(earlier)), np.float32)
+        visits[np.repeat(np.arange(len(rows)), counts), columns] = 1
         visits = visits[:, visits.sum(axis=0) > 1]
-        close &= visits @ visits.T == 0
+        close[np.ix_(rows, rows)] &= visits @ visits.T == 0
     return close

@@ -15,10 +15,11 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from plumbline.llm import golay, queries, simhash
+from plumbline.llm import golay, projection_forest, queries, simhash
 from plumbline.llm.components import LINK_SCHEMA, connected_components
 from plumbline.llm.projection_forest import Forest, near_duplicate_vectors
 from plumbline.llm.simhash import SimHash
+from plumbline.llm.tasks import row_lists
 from tests.llm.corpus import documents, frame, odd_documents, prose
 from tests.results import assert_rows, rows_of
 
@@ -157,6 +158,46 @@ def test_a_huge_tight_crowd_is_counted_without_comparing_its_members(spark):
     assert_rows(found, [(size - 1, 0, True, 1), (size - 1, 0, False, size - 1)])
 
 
+def cone(size: int, mean_cosine: float, pairs: int = 0) -> np.ndarray:
+    """Unit vectors around one axis. The last ``pairs`` lie just within the threshold of the first ones."""
+    chance, spread = np.random.default_rng(7), 1 - mean_cosine
+    sides, turns = chance.standard_normal((size, 63)), chance.standard_normal((pairs, 63))
+    sides /= np.linalg.norm(sides, axis=1, keepdims=True)
+    turns -= sides[:pairs] * np.sum(turns * sides[:pairs], axis=1, keepdims=True)
+    turns /= np.linalg.norm(turns, axis=1, keepdims=True)
+    kept = (0.981 - mean_cosine) / spread
+    sides = np.vstack([sides, kept * sides[:pairs] + math.sqrt(1 - kept**2) * turns])
+    return np.column_stack([np.full(len(sides), math.sqrt(mean_cosine)), math.sqrt(spread) * sides])
+
+
+def of_one_label(spark, vectors: np.ndarray):
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": row_lists(vectors)})
+    return spark.createDataFrame(table).withColumn("label", F.lit(1))
+
+
+def test_a_narrow_cone_is_split_into_bounded_leaves_that_keep_its_pairs(spark, monkeypatch):
+    grow, grown, size, pairs = projection_forest._grow_leaves, [], 6_000, 400
+    monkeypatch.setattr(projection_forest, "_grow_leaves", lambda *given: grown.extend(grow(*given)) or grown)
+    found = near_duplicate_vectors(of_one_label(spark, cone(size, 0.92, pairs)), Forest(block_rows=128))
+    linked = rows_of(found.where("NOT kept"))
+    assert all(vec_id - size == root and n_links == 1 for vec_id, n_links, root, _ in linked)
+    assert len(linked) >= 0.9 * pairs
+    assert grown[0].agg(F.max("size")).first()[0] <= 2 * 128
+
+
+def test_a_loose_crowd_is_compared_once_and_not_in_every_tree(spark, monkeypatch):
+    compare, compared, vectors = projection_forest.compare_in_tiles, [], cone(700, 0.978)
+
+    def count(members, *given):
+        compared.append(members.count())
+        return compare(members, *given)
+
+    monkeypatch.setattr(projection_forest, "compare_in_tiles", count)
+    found = near_duplicate_vectors(of_one_label(spark, vectors), Forest(block_rows=128))
+    assert_rows(found, plain_vector_groups(vectors, np.ones(700)))
+    assert compared == [700, 700]
+
+
 def test_the_sample_embeddings_and_their_near_copies_group_as_by_brute_force(spark, large_data, tmp_path):
     table = pq.read_table(f"{large_data}/embeddings.parquet").to_pydict()
     samples, labels = np.array(table["embedding"]), np.tile(table["label"], 2)
