@@ -4,79 +4,64 @@ An element is a *frame* around parts of both kinds, or *content*, or *boilerplat
 of the last two. Parent-child potentials carry evidence both ways, so a short line within an article stays
 and a long paragraph within a sidebar goes. Blocks whose content marginal reaches a half are kept.
 
-Training starts from ``PRIOR``, which states what markup usually means, and moves away from it as far as
-labelled pages demand. Where nobody has labelled any, pages with semantic markup can label themselves.
+Every tag, word of a class or id, and position is a hashed feature with learned weights, so none decides
+alone. The model learns from pages with a known main text: your own, those of ``page_layouts``, or both.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from itertools import compress
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm.page_tree import HEADINGS, TEXT, Node, parse_page
-from plumbline.llm.tasks import map_texts, whole_text
+from plumbline.llm.page_features import BUCKETS, FeatureHasher, bucket, name_features
+from plumbline.llm.page_layouts import CLUTTER_NAMES, composed_pages
+from plumbline.llm.page_tree import TEXT, Node, parse_page
+from plumbline.llm.sparse import SparseRows
+from plumbline.llm.tasks import Shipped, flat_lists, list_array, map_texts, sliced, whole_text
 from plumbline.llm.tree_crf import TreeCrf, Trees, fit_tree_crf
+from plumbline.runtime import drops_intermediates, materialize
 
 FRAME, CONTENT, BOILERPLATE = range(3)
 
-# Elements, and words in a class, id or role, that announce the article or something else.
-ARTICLE_TAGS = frozenset({"article", "main"})
-ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
-CLUTTER_TAGS = frozenset("aside dialog footer form header menu nav".split())
-CLUTTER_NAMES = frozenset(
-    """ad ads adv advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer
-    gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond search share sharing side sidebar signup social
-    sponsor sponsored subscribe tags toolbar topbar widget""".split()
-)
-_PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
-# How many times its own text counts for an element that also has a top heading.
-_HEADLINE_BONUS = 4
-_SENTENCE_ENDS = tuple(".!?:。！？\"”")
-
-# Each feature's prior log-potential for a frame, for content and for boilerplate.
-_PRIOR_WEIGHTS = {
-    "element": (0.0, 0.0, 0.0),
-    "page": (3.0, 0.0, 0.0),
-    "article_tag": (0.0, 2.0, -1.0),
-    "article_name": (0.0, 1.0, -0.5),
-    "clutter_mark": (-2.0, -3.0, 3.0),
-    "densest_element": (0.0, 2.0, -1.0),
-    "element_link_share": (0.0, -1.5, 1.0),
-    "text": (0.0, -1.5, 0.0),
-    "text_length": (0.0, 1.0, 0.0),
-    "text_link_share": (0.0, -3.0, 0.0),
-    "ends_sentence": (0.0, 0.3, 0.0),
-    "in_paragraph": (0.0, 0.5, 0.0),
-    "in_headline": (0.0, 3.0, 0.0),
-    "in_article": (0.0, 2.0, 0.0),
-    "beside_article": (0.0, -3.0, 0.0),
-    "in_densest": (0.0, 2.5, 0.0),
-    "in_clutter": (0.0, -9.0, 0.0),
+# Where training starts: the log-odds that a feature gives to content over boilerplate.
+_PRIOR_ODDS = {
+    "text": -1.0,
+    "text inside": 2.0,
+    "text outside": -3.0,
+    "text headline": 3.0,
+    "text body": 3.0,
+    "text links 4": -3.0,
+    "text aside": -7.0,
+    **dict.fromkeys(name_features("class", " ".join(CLUTTER_NAMES.values())), -3.5),
+    **dict.fromkeys(name_features("class", f"{CLUTTER_NAMES['advert']} {CLUTTER_NAMES['comments']}"), -6.0),
 }
-FEATURES = tuple(_PRIOR_WEIGHTS)
-_COLUMNS = {name: column for column, name in enumerate(FEATURES)}
-PRIOR = TreeCrf(
-    np.array(list(_PRIOR_WEIGHTS.values())),
-    np.array([(-0.7, -0.7, -0.7), (-4.0, 0.0, -3.0), (-4.0, -5.0, 0.0)]),
-)
+_PRIOR_TRANSITIONS = ((-0.7, -0.7, -0.7), (-6.0, 0.0, -6.0), (-6.0, -6.0, 0.0))
+_PAGES_PER_TASK = 500
+_NODE_COLUMNS = ("parents", "depths", "is_text", "sizes")
+
+
+def _prior() -> TreeCrf:
+    weights = np.zeros((3, BUCKETS))
+    weights[CONTENT, list(map(bucket, _PRIOR_ODDS))] = list(_PRIOR_ODDS.values())
+    return TreeCrf(weights, np.array(_PRIOR_TRANSITIONS))
+
+
+PRIOR = _prior()
 
 
 @dataclass(frozen=True)
 class Training:
     """At most ``max_pages`` labelled pages are used. ``stiffness`` ties the weights to the prior."""
 
-    max_pages: int = 300
-    stiffness: float = 30.0
-    steps: int = 40
+    max_pages: int = 2_000
+    stiffness: float = 1.0
+    steps: int = 30
 
 
 def extract_main_text(pages: DataFrame, model: TreeCrf) -> DataFrame:
@@ -84,12 +69,14 @@ def extract_main_text(pages: DataFrame, model: TreeCrf) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined
     by line feeds in page order; ``<br>`` ends a block. A null or empty page, or one without content, gives
-    an empty text. Null ids, null addresses and repeated rows pass through. No rows give no rows.
+    an empty text. Pages of any size and depth are read whole. Null ids, null addresses and repeated rows
+    pass through. No rows give no rows.
     """
+    shipped = Shipped(pages.sparkSession, (model, FeatureHasher()))
 
     def extract(htmls: list[str]) -> list[list[str]]:
-        parsed = [parse_page(html) for html in htmls]
-        is_content = iter((model.infer(page_trees(parsed))[0][:, CONTENT] >= 0.5).tolist())
+        (crf, hasher), parsed = shipped.get(), [parse_page(html) for html in htmls]
+        is_content = iter((crf.infer(_trees(_described(parsed, hasher)))[0][:, CONTENT] >= 0.5).tolist())
         kept = (compress(nodes, is_content) for nodes in parsed)
         return [["\n".join(node.text for node in nodes if node.text) for nodes in kept]]
 
@@ -97,165 +84,89 @@ def extract_main_text(pages: DataFrame, model: TreeCrf) -> DataFrame:
     return map_texts(rows, extract, "text string", "page").select("page.*", "text")
 
 
-def label_by_markup(pages: DataFrame, max_pages: int = Training.max_pages) -> DataFrame:
-    """``html`` and ``main_text`` of up to ``max_pages`` pages that mark their article as such.
+@drops_intermediates()
+def fit_extractor(labelled: DataFrame, training: Training = Training()) -> TreeCrf:
+    """Learn from pages with their ``html`` and ``main_text``; rows that lack either are passed over.
 
-    The label is the text in the page's own ``<article>``, or else in ``<main>``, less any marked clutter.
+    A block is content if it is a line of the main text, and an element is what all its blocks are, or else
+    a frame. Tasks parse the pages once, and sum the gradient over theirs at every step. The driver sees only
+    those sums. No pages give the prior.
     """
+    texts = {name: whole_text(name) for name in ("html", "main_text")}
+    chosen = _some(labelled.select(*texts).dropna().withColumns(texts), training.max_pages)
+    schema = ", ".join(f"{name} array<int>" for name in (*_NODE_COLUMNS, "buckets", "states"))
+    tasks = -(-training.max_pages // _PAGES_PER_TASK)
+    examples = materialize(chosen.repartition(tasks).mapInArrow(_examples, schema))
+    # Only the weights of features that occur can change, so only they travel.
+    counts = examples.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    used, uses = (column.to_numpy() for column in counts.toArrow().sort_by("bucket"))
+    if not len(used):
+        return PRIOR
 
-    def marked_text(html: str) -> str:
-        layout = _Layout(parse_page(html))
-        marked = (inside and not clutter for inside, clutter in zip(layout.in_article, layout.in_clutter))
-        return "\n".join(node.text for node in compress(layout.nodes, marked) if node.text)
+    def likelihood(model: TreeCrf) -> np.ndarray:
+        def sum_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            columns, total = np.zeros(BUCKETS, np.int64), np.zeros(model.packed().size + 1)
+            columns[used] = np.arange(len(used))
+            for batch in sliced(batches, "buckets"):
+                trees = _trees(batch)
+                features = trees.features._replace(buckets=columns[trees.features.buckets])
+                total += model.likelihood(trees._replace(features=features), flat_lists(batch["states"])[0])
+            yield pa.record_batch({"total": [total.tobytes()]})
 
-    rows = pages.select(whole_text("html").alias("html")).where(F.col("html").rlike(r"(?i)<(article|main)\b"))
-    chosen = _some(rows, max_pages).withColumn("text", F.col("html"))
-    labelled = map_texts(chosen, lambda htmls: [list(map(marked_text, htmls))], "main_text string", "html")
-    return labelled.where(F.col("main_text") != "")
+        return sum(np.frombuffer(row.total) for row in examples.mapInArrow(sum_own, "total binary").collect())
 
+    start, weights = TreeCrf(PRIOR.weights[:, used], PRIOR.transitions), PRIOR.weights.copy()
+    fitted = fit_tree_crf(likelihood, start, uses, training.stiffness, training.steps)
+    weights[:, used] = fitted.weights
+    return TreeCrf(weights, fitted.transitions)
 
-def fit_extractor(labelled: DataFrame, training: Training = Training()) -> TreeCrf:
-    """Learn from pages with their ``html`` and ``main_text``; rows that lack either are passed over.
 
-    A block is content if it is a line of the main text. The elements' states stay hidden. Each page is also
-    shown with its markup made anonymous, so that the model learns to manage without. No pages give the prior.
-    """
-    rows = _some(labelled.select("html", "main_text").dropna(), training.max_pages).collect()
-    pages, observed = [], []
-    for html, main_text in rows:
-        nodes, lines = parse_page(html), set(main_text.split("\n")) - {""}
-        pages += [nodes, [_anonymous(node) for node in nodes]]
-        states = [(True, not node.text or node.text in lines, node.text not in lines) for node in nodes]
-        observed += states * 2
-    if not pages:
-        return PRIOR
-    return fit_tree_crf(page_trees(pages), np.array(observed), PRIOR, training.stiffness, training.steps)
-
-
-def page_trees(pages: Sequence[list[Node]]) -> Trees:
-    """The parsed pages as the model sees them."""
-    parents, rows, columns, values = [], [], [], []
-    for nodes in pages:
-        layout, first = _Layout(nodes), len(parents)
-        for at, node in enumerate(nodes):
-            parents.append(first + node.parent)
-            for name, value in layout.features(at).items():
-                if value:
-                    rows.append(first + at)
-                    columns.append(_COLUMNS[name])
-                    values.append(value)
-    features = np.zeros((len(parents), len(FEATURES)))
-    features[rows, columns] = values
-    allowed = np.ones((len(parents), 3), bool)
-    allowed[:, FRAME] = features[:, _COLUMNS["text"]] == 0
-    depths = [node.depth for nodes in pages for node in nodes]
-    return Trees(np.array(parents), np.array(depths), features, allowed)
-
-
-class _Layout:
-    """What each node of a page holds, and what it lies within."""
-
-    def __init__(self, nodes: list[Node]):
-        self.nodes = nodes
-        self.chars = self._totals([len(node.text) for node in nodes])
-        self.link_chars = self._totals([node.link_chars for node in nodes])
-        self.headlines = self._totals([node.tag == "h1" for node in nodes])
-        self.is_clutter = self._clutter_marks()
-        self.in_clutter = self._within(self.is_clutter)
-
-        tags = [None if clutter else node.tag for node, clutter in zip(nodes, self.in_clutter)]
-        article = self._own_article(tags)
-        self.has_article = article is not None
-        self.in_article = self._within([at == article for at in range(len(nodes))])
-        self.densest = self._densest()
-        self.in_densest = self._within([at == self.densest for at in range(len(nodes))])
-        # The last top heading before the densest element ends is the article's own.
-        end = len(nodes) - self.in_densest[::-1].index(True)
-        self.headline = next((at for at in reversed(range(end)) if tags[at] == "h1"), None)
-
-    def features(self, at: int) -> dict[str, float]:
-        node = self.nodes[at]
-        link_share = self.link_chars[at] / max(self.chars[at], 1)
-        if node.tag != TEXT:
-            return {
-                "element": 1,
-                "page": at == 0,
-                "article_tag": node.tag in ARTICLE_TAGS,
-                "article_name": not ARTICLE_NAMES.isdisjoint(node.names),
-                "clutter_mark": self.is_clutter[at],
-                "densest_element": at == self.densest,
-                "element_link_share": link_share,
-            }
-        return {
-            "text": 1,
-            "text_length": min(math.log1p(len(node.text)) / math.log(400), 1),
-            "text_link_share": link_share,
-            "ends_sentence": node.text.endswith(_SENTENCE_ENDS),
-            "in_paragraph": self.nodes[node.parent].tag in _PARAGRAPH_TAGS,
-            "in_headline": node.parent == self.headline,
-            "in_article": self.in_article[at],
-            "beside_article": self.has_article and not self.in_article[at],
-            "in_densest": self.in_densest[at],
-            "in_clutter": self.in_clutter[at],
-        }
-
-    def _totals(self, values: list[int]) -> list[int]:
-        for at in range(len(values) - 1, 0, -1):
-            values[self.nodes[at].parent] += values[at]
-        return values
-
-    def _within(self, marks: list[bool]) -> list[bool]:
-        within = list(marks)
-        for at, node in enumerate(self.nodes):
-            within[at] = within[at] or within[node.parent]
-        return within
-
-    def _clutter_marks(self) -> list[bool]:
-        """Marks are not believed on an article's own header, nor on a wrapper around the whole page."""
-        nodes = self.nodes
-        mains = self._totals([node.tag == "main" for node in nodes])
-        marks = [node.tag in ARTICLE_TAGS or bool(node.names & ARTICLE_NAMES) for node in nodes]
-        announced = self._within(marks)
-
-        def is_clutter(at: int, node: Node) -> bool:
-            if node.is_hidden or (node.tag not in CLUTTER_TAGS and CLUTTER_NAMES.isdisjoint(node.names)):
-                return node.is_hidden
-            holds_most = 2 * self._prose(at) > self._prose(0)
-            in_article = node.tag in ARTICLE_TAGS or announced[node.parent]
-            return not (mains[at] or (self.headlines[at] and (in_article or holds_most)))
-
-        return [is_clutter(at, node) for at, node in enumerate(nodes)]
-
-    def _prose(self, at: int) -> int:
-        return self.chars[at] - self.link_chars[at]
-
-    def _own_article(self, tags: list[str | None]) -> int | None:
-        """The ``<article>`` that the page is about, else its ``<main>``. Others are teasers or comments."""
-        articles = [at for at, tag in enumerate(tags) if tag == "article"]
-        best = max(articles, key=lambda at: (self.headlines[at] > 0, self._prose(at)), default=None)
-        if articles and (len(articles) == 1 or self.headlines[best] or "h1" not in tags):
-            return best
-        return tags.index("main") if "main" in tags else None
-
-    def _densest(self) -> int:
-        """The element whose own paragraphs have the most text, not counting links and clutter."""
-        holders, amounts, headed = [], Counter(), set()
-        for at, node in enumerate(self.nodes):
-            holders.append(holders[node.parent] if node.tag == TEXT or node.tag in _PARAGRAPH_TAGS else at)
-            if not self.in_clutter[at] and self.in_article[at] == self.has_article:
-                amounts[holders[at]] += len(node.text) - node.link_chars
-            if node.tag == "h1":
-                headed.add(holders[at])
-        return max(amounts, key=lambda at: amounts[at] * (_HEADLINE_BONUS if at in headed else 1))
-
-
-def _anonymous(node: Node) -> Node:
-    is_telling = node.tag in ARTICLE_TAGS or node.tag in CLUTTER_TAGS
-    return replace(node, tag="div" if is_telling else node.tag, names=frozenset())
+@drops_intermediates()
+def layout_extractor(spark: SparkSession, training: Training = Training()) -> TreeCrf:
+    """The model learned from composed pages alone, for when nobody has labelled any."""
+    return fit_extractor(materialize(composed_pages(spark, training.max_pages)), training)
+
+
+def _described(pages: Sequence[list[Node]], hasher: FeatureHasher) -> pa.RecordBatch:
+    """A row for each page, with lists of its nodes' ``_NODE_COLUMNS`` and of all their ``buckets``."""
+    nodes, counts = list(chain.from_iterable(pages)), list(map(len, pages))
+    buckets = [own for page in pages for own in hasher.buckets(page)]
+    facts = [(node.parent, node.depth, node.tag == TEXT, len(own)) for node, own in zip(nodes, buckets)]
+    columns = dict(zip(_NODE_COLUMNS, np.array(facts, np.int32).T))
+    page_sizes = np.add.reduceat(columns["sizes"], np.cumsum(counts) - counts)
+    lists = {name: list_array(values, counts) for name, values in columns.items()}
+    lists["buckets"] = list_array(np.fromiter(chain.from_iterable(buckets), np.int32), page_sizes)
+    return pa.record_batch(lists)
+
+
+def _trees(pages: pa.RecordBatch) -> Trees:
+    (parents, counts), (depths, _), (is_text, _), (sizes, _) = (flat_lists(pages[n]) for n in _NODE_COLUMNS)
+    buckets, rows = flat_lists(pages["buckets"])[0], np.repeat(np.arange(len(sizes)), sizes)
+    allowed = np.ones((len(sizes), 3), bool)
+    allowed[:, FRAME] = is_text == 0
+    parents = parents + np.repeat(np.cumsum(counts) - counts, counts)
+    return Trees(parents, depths, SparseRows(len(sizes), rows, buckets, np.ones(len(rows))), allowed)
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hasher = FeatureHasher()
+    for batch in sliced(batches, "html"):
+        parsed = [parse_page(html) for html in batch["html"].to_pylist()]
+        states = pa.array(map(_states, parsed, batch["main_text"].to_pylist()), pa.list_(pa.int32()))
+        yield _described(parsed, hasher).append_column("states", states)
+
+
+def _states(nodes: list[Node], main_text: str) -> list[int]:
+    lines, held = set(main_text.split("\n")), [set() for _ in nodes]
+    for node, kinds in zip(reversed(nodes), reversed(held)):
+        if node.text:
+            kinds.add(CONTENT if node.text in lines else BOILERPLATE)
+        held[node.parent] |= kinds
+    return [min(kinds) if len(kinds) == 1 else FRAME for kinds in held]
 
 
 def _some(pages: DataFrame, count: int) -> DataFrame:
     """A sample that is the same in every run. Only hashes are ranked, and copies of a page count once."""
     hashed = pages.withColumn("draw", F.xxhash64(*pages.columns))
     draws = hashed.select("draw").distinct().orderBy("draw").limit(count)
-    return hashed.join(F.broadcast(draws), "draw").distinct().orderBy("draw").drop("draw")
+    return hashed.join(F.broadcast(draws), "draw").distinct().drop("draw")

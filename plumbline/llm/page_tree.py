@@ -7,18 +7,19 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# HTML's elements by how they behave. Every element that is not inline parts the text around it.
+# HTML's elements by how they behave. Blocks part the text around them; all others, known or not, are inline.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q
-    rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+_BLOCKS = HEADINGS | frozenset(
+    """address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption
+    figure footer form header hgroup legend li main menu nav ol p pre search section summary table tbody td
+    tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _LINE_BREAKS = frozenset({"br", "hr"})
 _NOT_PROSE = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    """annotation audio button canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
-_SKIPPED = frozenset({"html", "head", "body"})
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -28,34 +29,32 @@ _IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-_NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes that tell what an element has or is about, and not what it is.
-_MODIFIERS = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S*")
+_CONTROLS = frozenset({"button", "input", "select", "textarea"})
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop", "id")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TEXT = "#text"
 
 
 @dataclass
 class Node:
-    """An element, or a block of ``text``. ``names`` are the words of an element's class, id and role."""
+    """An element, or a block of ``text``. ``names`` are an element's class, role and id, as ``id=top``."""
 
     tag: str
     parent: int
     depth: int
-    names: frozenset[str] = frozenset()
+    names: tuple[str, ...] = ()
     is_hidden: bool = False
+    has_controls: bool = False
     text: str = ""
     link_chars: int = 0
 
 
 def parse_page(html: str) -> list[Node]:
-    """The nodes in page order, the root first. Unclosed and stray tags are mended as browsers do."""
+    """The root and the nodes with visible text, in page order. Broken markup is mended as browsers do."""
     builder = _TreeBuilder()
     # The parser gives up on a marked section that it does not know; browsers read one as a comment.
     builder.feed(html.replace("<![", "<! ["))
     builder.close()
-    builder.end_block()
     return builder.nodes
 
 
@@ -69,16 +68,18 @@ class _TreeBuilder(HTMLParser):
         self._muted_by, self._open_muted = [], Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _CONTROLS:
+            self.nodes[self._path[-1]].has_controls = True
         if tag in _NOT_PROSE or (self._muted_by and tag not in _VOID):
             self._muted_by.append(tag)
             self._open_muted[tag] += 1
-        elif self._muted_by or tag in _SKIPPED:
+        elif self._muted_by:
             return
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag in _LINE_BREAKS:
             self.end_block()
-        elif tag not in _INLINE and tag not in _VOID:
+        elif tag in _BLOCKS:
             self._open_element(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
@@ -102,8 +103,14 @@ class _TreeBuilder(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 
+    def close(self) -> None:
+        super().close()
+        self.end_block()
+        while len(self._path) > 1:
+            self._close_element()
+
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if (text := " ".join("".join(self._pieces).split())) and not self.nodes[self._path[-1]].is_hidden:
             links = min(self._link_chars, len(text))
             self.nodes.append(Node(TEXT, self._path[-1], len(self._path), text=text, link_chars=links))
         self._pieces, self._link_chars = [], 0
@@ -112,11 +119,11 @@ class _TreeBuilder(HTMLParser):
         self.end_block()
         while (innermost := self.nodes[self._path[-1]].tag) == "p" or innermost in _IMPLIED_ENDS.get(tag, ()):
             self._close_element()
-        node = Node(tag, self._path[-1], len(self._path))
+        node = Node(tag, self._path[-1], len(self._path), is_hidden=self.nodes[self._path[-1]].is_hidden)
         if attributes:
-            naming = " ".join(value for name, value in attributes.items() if name in _NAMING_ATTRIBUTES)
-            node.names = frozenset(map(str.lower, _NAME_WORDS.findall(_MODIFIERS.sub("", naming))))
-            node.is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+            node.names = tuple(f"{key}={attributes[key]}" for key in _NAMING_ATTRIBUTES if key in attributes)
+            if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
+                node.is_hidden = True
         self._path.append(len(self.nodes))
         self._open[tag] += 1
         self.nodes.append(node)
@@ -127,6 +134,7 @@ class _TreeBuilder(HTMLParser):
         return tag
 
     def _close_element(self) -> str:
-        tag = self.nodes[self._path.pop()].tag
+        at = self._path.pop()
+        tag = (self.nodes.pop() if at == len(self.nodes) - 1 else self.nodes[at]).tag
         self._open[tag] -= 1
         return tag

@@ -89,9 +89,8 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's article, by a model trained on the pages that mark theirs."""
-    pages = read_corpus(spark, data_dir, "pages")
-    model = main_text.fit_extractor(main_text.label_by_markup(pages))
+    """Each page's article, by a model trained on known articles in many layouts."""
+    pages, model = read_corpus(spark, data_dir, "pages"), main_text.layout_extractor(spark)
     return main_text.extract_main_text(pages, model).withColumn("n_chars", F.length("text").cast("bigint"))
 
 

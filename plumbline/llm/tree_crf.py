@@ -6,12 +6,20 @@ potentials connects its state with its parent's. Many trees are handled at once,
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from plumbline.llm.sparse import SparseRows
+
 _IMPOSSIBLE = -1e9
+_REMEMBERED_STEPS = 30
+_CURVATURE_PER_USE = 0.02
+# A step must gain this share of what its slope promises.
+_SUFFICIENT_GAIN = 1e-4
 
 
 class Trees(NamedTuple):
@@ -19,25 +27,52 @@ class Trees(NamedTuple):
 
     parents: np.ndarray
     depths: np.ndarray
-    features: np.ndarray
+    features: SparseRows
     allowed: np.ndarray
 
 
 @dataclass(frozen=True)
 class TreeCrf:
-    """Log-potentials: ``weights`` by feature and state, ``transitions`` by parent's and child's state."""
+    """Log-potentials: ``weights`` by state and feature, ``transitions`` by parent's and child's state."""
 
     weights: np.ndarray
     transitions: np.ndarray
 
     def infer(self, trees: Trees) -> tuple[np.ndarray, np.ndarray]:
         """Every node's marginals, and the expected number of edges with each pair of states."""
+        return self._pass_messages(trees, trees.features.times(self.weights))[:2]
+
+    def likelihood(self, trees: Trees, states: np.ndarray) -> np.ndarray:
+        """The log-likelihood of the nodes' ``states``, followed by its gradient in ``packed`` order.
+
+        The gradient is the difference between the observed and the expected counts. Both add up over trees.
+        """
+        scores, observed = trees.features.times(self.weights), np.eye(len(self.transitions))[states]
+        marginals, pairs, log_total = self._pass_messages(trees, scores)
+        children = trees.depths > 0
+        observed_pairs = observed[trees.parents[children]].T @ observed[children]
+        value = np.sum(scores * observed) + np.sum(self.transitions * observed_pairs) - log_total
+        slopes = trees.features.slopes(observed - marginals, self.weights.shape[1])
+        return np.append(value, TreeCrf(slopes, observed_pairs - pairs).packed())
+
+    def packed(self) -> np.ndarray:
+        """All potentials as one vector."""
+        return np.hstack([self.transitions, self.weights]).ravel()
+
+    def unpacked(self, values: np.ndarray) -> TreeCrf:
+        """A model of this shape with other ``packed`` values."""
+        states = len(self.transitions)
+        transitions, weights = np.hsplit(values.reshape(states, -1), [states])
+        return TreeCrf(weights, transitions)
+
+    def _pass_messages(self, trees: Trees, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """What ``infer`` gives, and the logarithm of the summed potentials of all assignments."""
         order = np.argsort(trees.depths, kind="stable")
         levels = np.split(order, np.flatnonzero(np.diff(trees.depths[order])) + 1)[1:]
         edge_potentials = np.exp(self.transitions)
 
         # Upward: a node's belief gathers its subtree, and its message tells the parent's states of it.
-        log_beliefs = np.where(trees.allowed, trees.features @ self.weights, _IMPOSSIBLE)
+        log_beliefs = np.where(trees.allowed, scores, _IMPOSSIBLE)
         messages = np.ones_like(log_beliefs)
         for nodes in reversed(levels):
             messages[nodes] = _normalised(log_beliefs[nodes]) @ edge_potentials.T
@@ -49,28 +84,54 @@ class TreeCrf:
             outside = marginals[trees.parents[nodes]] / messages[nodes]
             pairs += outside.T @ marginals[nodes]
             marginals[nodes] *= outside @ edge_potentials
-        return marginals, pairs * edge_potentials
+        return marginals, pairs * edge_potentials, np.logaddexp.reduce(log_beliefs, axis=1).sum()
+
+
+Likelihood = Callable[[TreeCrf], np.ndarray]
 
 
-def fit_tree_crf(trees: Trees, observed: np.ndarray, prior: TreeCrf, stiffness: float, steps: int) -> TreeCrf:
-    """Raise the likelihood of the ``observed`` states; a node with several of them is partly hidden.
+def fit_tree_crf(
+    likelihood: Likelihood, prior: TreeCrf, uses: np.ndarray, stiffness: float, steps: int
+) -> TreeCrf:
+    """Raise the summed ``TreeCrf.likelihood`` of some labelled trees by L-BFGS, asking for it once a step.
 
-    The gradient is the difference between the expected counts with and without the observations. A
-    Gaussian prior of precision ``stiffness`` ties each weight to ``prior``. Steps follow Rprop, which
-    needs no learning rate however unevenly the features occur.
+    A Gaussian prior of precision ``stiffness`` ties each weight to ``prior``. The features' numbers of
+    ``uses`` scale the steps, so that a rare word is learned as fast as a tag that is everywhere.
     """
-    clamped, states = trees._replace(allowed=trees.allowed & observed), len(prior.transitions)
-    centre = np.vstack([prior.weights, prior.transitions])
-    values, strides, headings = centre.copy(), np.full(centre.shape, 0.05), np.zeros(centre.shape)
+    centre, edges = prior.packed(), np.full(prior.transitions.shape, uses.mean())
+    curvatures = TreeCrf(np.broadcast_to(uses, prior.weights.shape), edges).packed()
+    scales = 1 / (stiffness + _CURVATURE_PER_USE * curvatures)
+
+    def posterior(values: np.ndarray) -> tuple[float, np.ndarray]:
+        summed, shift = likelihood(prior.unpacked(values)), values - centre
+        return summed[0] - stiffness * shift @ shift / 2, summed[1:] - stiffness * shift
+
+    values, (height, slope), history = centre, posterior(centre), deque(maxlen=_REMEMBERED_STEPS)
+    step = scales * slope / max(np.linalg.norm(scales * slope), 1)
     for _ in range(steps):
-        model = TreeCrf(values[:-states], values[-states:])
-        (seen, seen_pairs), (free, free_pairs) = model.infer(clamped), model.infer(trees)
-        slope = np.vstack([trees.features.T @ (seen - free), seen_pairs - free_pairs])
-        heading = np.sign((slope - stiffness * (values - centre)).round(9))
-        strides *= np.select([heading * headings > 0, heading * headings < 0], [1.2, 0.5], 1)
-        headings = np.where(heading * headings < 0, 0, heading)
-        values = values + headings * np.minimum(strides, 1)
-    return TreeCrf(values[:-states], values[-states:])
+        new_height, new_slope = posterior(values + step)
+        if new_height < height + _SUFFICIENT_GAIN * step @ slope:
+            step = step / 3
+            continue
+        if step @ (slope - new_slope) <= 0:
+            break
+        history.append((step, slope - new_slope))
+        values, height, slope = values + step, new_height, new_slope
+        step = _newton_step(slope, scales, history)
+    return prior.unpacked(values)
+
+
+def _newton_step(slope: np.ndarray, scales: np.ndarray, history: Sequence[tuple]) -> np.ndarray:
+    """The slope over the curvature that earlier steps and their changes of slope imply (Nocedal, 1980)."""
+    direction, shares = slope.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    step, change = history[-1]
+    direction *= scales * (step @ change) / (change @ (scales * change))
+    for (step, change), share in zip(history, reversed(shares)):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction
 
 
 def _normalised(log_values: np.ndarray) -> np.ndarray:

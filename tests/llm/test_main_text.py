@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from plumbline.llm import main_text, queries
+from plumbline.llm.page_layouts import composed_pages
+from plumbline.llm.sparse import SparseRows
 from plumbline.llm.tree_crf import TreeCrf, Trees
 from tests.llm.corpus import frame, prose
 from tests.results import assert_rows, rows_of
@@ -39,14 +41,37 @@ LAYOUTS = {
     "one large form": f"""<form>{MENU}<div>{TITLE}{BODY}<p hidden>{OTHER[0]}</p></div></form>
         <form><label>Your mail</label><textarea>{OTHER[1]}</textarea><button>Send</button></form>""",
 }
+LEAD, HEADING, LAST = f"<p>{BLOCKS[1]}</p>", f"<h2>{BLOCKS[2]}</h2>", f"<p>{BLOCKS[3]}</p>"
+SITE = f"<header><h1>Site</h1><nav>{MENU}</nav></header>{{}}<footer>{OTHER[1]}</footer>"
+# Articles with names that only sound like clutter, and with clutter under foreign or unknown names.
+MISLEADING = {
+    name: SITE.format(f"<article>{TITLE}{LEAD}<section id={name}>{HEADING}{LAST}</section></article>")
+    for name in ("side-effects", "legal-background", "social-security", "cookie-dough", "related-work")
+} | {
+    "a slug on a heading": f"<article>{TITLE}{LEAD}<h2 id=binary-search>{BLOCKS[2]}</h2>{LAST}</article>",
+    "a topic": SITE.format(f'<article class="post topic-social"><h2>{BLOCKS[0]}</h2>{BODY}</article>'),
+    "a topic below the site's name": f"""<div><h1>Site</h1></div>
+        <article class="post topic-social"><h2>{BLOCKS[0]}</h2>{BODY}</article>""",
+    "German clutter": SITE.format(
+        f"""<article>{TITLE}{LEAD}<div class=werbung><a href=/x>Jetzt kaufen</a></div>{HEADING}{LAST}
+        <div class=kommentare><p>{OTHER[2]}</p><p>{OTHER[3]}</p></div></article>"""
+    ),
+    "French comments": f"""<article>{TITLE}{BODY}<section class=commentaire-zone><h3>Avis</h3>
+        {THREAD}</section></article>""",
+    "an unknown advert": f"<article>{TITLE}{LEAD}<div class=xq7><a href=/x>Buy now</a></div>{HEADING}{LAST}",
+    "a plain advert": f"<article>{TITLE}{LEAD}<div class=ad>{prose(5, 9)}</div>{HEADING}{LAST}</article>",
+    "comments by id": f"<article>{TITLE}{BODY}<section id=comments><h2>Yours</h2><p>{OTHER[0]}</section>",
+}
 
 
 def test_message_passing_equals_summing_over_all_states():
     chance = np.random.default_rng(1)
     parents, depths = np.array([0, 0, 1, 1, 0, 5, 5]), np.array([0, 1, 2, 2, 1, 0, 1])
-    trees = Trees(parents, depths, chance.standard_normal((7, 4)), np.arange(21).reshape(7, 3) != 7)
-    model = TreeCrf(chance.standard_normal((4, 3)), chance.standard_normal((3, 3)))
-    own, nodes, children = np.exp(trees.features @ model.weights) * trees.allowed, np.arange(7), depths > 0
+    dense = chance.standard_normal((7, 4))
+    features = SparseRows(7, *np.nonzero(dense), dense.ravel())
+    trees = Trees(parents, depths, features, np.arange(21).reshape(7, 3) != 7)
+    model = TreeCrf(chance.standard_normal((3, 4)), chance.standard_normal((3, 3)))
+    own, nodes, children = np.exp(dense @ model.weights.T) * trees.allowed, np.arange(7), depths > 0
     marginals, pairs = np.zeros((7, 3)), np.zeros((3, 3))
     for states in map(np.array, product(range(3), repeat=7)):
         edges = states[parents[children]], states[children]
@@ -56,22 +81,54 @@ def test_message_passing_equals_summing_over_all_states():
     for found, summed in zip(model.infer(trees), (marginals, pairs)):
         np.testing.assert_allclose(found, summed / marginals[0].sum())
 
+    states = np.array([0, 1, 2, 1, 0, 2, 2])
+    edges = states[parents[children]], states[children]
+    likelihood, *slopes = model.likelihood(trees, states)
+    weight = own[nodes, states].prod() * np.exp(model.transitions[edges].sum())
+    np.testing.assert_allclose(likelihood, np.log(weight / marginals[0].sum()))
+    nudged = (model.unpacked(model.packed() + 1e-6 * unit) for unit in np.eye(len(slopes)))
+    gains = [other.likelihood(trees, states)[0] - likelihood for other in nudged]
+    np.testing.assert_allclose(slopes, np.array(gains) / 1e-6, atol=1e-4)
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    return main_text.layout_extractor(spark)
+
+
+@pytest.fixture(scope="module", params=["prior", "trained"])
+def model(request):
+    return main_text.PRIOR if request.param == "prior" else request.getfixturevalue("trained")
+
 
-@pytest.fixture(scope="module", params=["prior", "trained on the samples", "trained on these pages"])
-def extracted(request, spark, tiny_data):
-    pages = frame(spark, PAGES, [(1, *layout) for layout in LAYOUTS.items()])
-    model = main_text.PRIOR
-    if request.param != "prior":
-        source = queries.read_corpus(spark, tiny_data, "pages") if "samples" in request.param else pages
-        model = main_text.fit_extractor(main_text.label_by_markup(source))
+def texts_by(spark, model: TreeCrf, layouts: dict[str, str]) -> dict[str, str]:
+    pages = frame(spark, PAGES, [(1, *layout) for layout in layouts.items()])
     return {layout: text for _, layout, text in rows_of(main_text.extract_main_text(pages, model))}
 
 
+@pytest.fixture(scope="module")
+def extracted(spark, model):
+    return texts_by(spark, model, LAYOUTS)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_only_the_article_is_kept(extracted, layout):
     assert extracted[layout].split("\n") == BLOCKS
 
 
+def test_no_word_decides_alone(spark, trained):
+    assert texts_by(spark, trained, MISLEADING) == dict.fromkeys(MISLEADING, "\n".join(BLOCKS))
+
+
+def test_training_beats_the_prior_on_layouts_that_it_has_not_seen(spark, trained):
+    unseen = composed_pages(spark, 400, 10**6).selectExpr("0 AS page_id", "main_text AS url", "html")
+    before, after = (
+        main_text.extract_main_text(unseen, model).where("text = url").count() / 400
+        for model in (main_text.PRIOR, trained)
+    )
+    assert after >= 0.85 and after >= before + 0.2
+
+
 def test_labelled_pages_overrule_the_prior(spark):
     def page(seed: int) -> tuple[str, str]:
         links = [prose(seed + n, 12) for n in range(3)]
@@ -82,11 +139,11 @@ def test_labelled_pages_overrule_the_prior(spark):
     unseen, wanted = page(1_000)
     pages = frame(spark, PAGES, [(1, "u", unseen)])
     assert rows_of(main_text.extract_main_text(pages, main_text.PRIOR)) != [(1, "u", wanted)]
-    model = main_text.fit_extractor(labelled, main_text.Training(stiffness=1))
+    model = main_text.fit_extractor(labelled, main_text.Training(max_pages=100, steps=15))
     assert_rows(main_text.extract_main_text(pages, model), [(1, "u", wanted)])
 
 
-def test_odd_pages(spark):
+def test_odd_pages(spark, model):
     long = prose(1, 60_000)
     messy = "<article><p>a&amp;b&nbsp;&#233;\n <i>in</i>line<!-- c --><script>'</p>x'</script></b><p>next"
     cases = {
@@ -94,6 +151,7 @@ def test_odd_pages(spark):
         "": "",
         f"<nav>{MENU}</nav>": "",
         messy: "a&b é inline\nnext",
+        "<article><p>So <math><mi>x</mi></math> is <relative-time>now</relative-time>.": "So x is now.",
         "<![odd[x]]></div><article>1 < 2": "1 < 2",
         "<nav><button><svg><path></button></nav><article>after an open drawing": "after an open drawing",
         "<div><select><option>one</div><article>after an open control": "after an open control",
@@ -101,18 +159,18 @@ def test_odd_pages(spark):
         f"<article>{'<div>' * 3_000}{long}": long,
     }
     rows = [(None, None, page) for page in cases] * 2
-    model = main_text.fit_extractor(main_text.label_by_markup(frame(spark, PAGES, [])))
     found = main_text.extract_main_text(frame(spark, PAGES, rows), model)
     assert_rows(found, [(None, None, cases[row[2]]) for row in rows])
     assert_rows(main_text.extract_main_text(frame(spark, PAGES, []), model), [])
 
 
-def test_the_sample_pages_give_the_blocks_of_their_article(spark, small_data):
+def test_the_sample_pages_give_the_blocks_of_their_article(spark, small_data, trained, monkeypatch):
     def expected(page_id: int, url: str, page: str) -> tuple:
         article = re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", "")
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", article))
         text = "\n".join(filter(None, blocks))
         return page_id, url, text, len(text)
 
+    monkeypatch.setattr(main_text, "layout_extractor", lambda _: trained)
     pages = rows_of(pq.read_table(f"{small_data}/pages.parquet"))
     assert_rows(queries.page_main_texts(spark, small_data), [expected(*page) for page in pages])
