@@ -91,15 +91,10 @@ class BytePairCodec:
 
     def encode_all(self, texts: Sequence[str]) -> pa.ListArray:
         """The ids of each text. Names of special tokens are ordinary text."""
-        joined = JoinedTexts(texts)
-        starts = piece_starts(joined)
-        distinct, pieces = joined.distinct_pieces(starts)
-        packed = [self._whole_pieces.get(piece) or self._prefixes[piece] for piece in distinct]
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
-        encodings = list_array(np.frombuffer(b"".join(packed), _PACKED_ID), sizes)
-        closing = np.searchsorted(starts, joined.ends - 1)
-        pieces, owners = np.delete(pieces, closing), joined.owners(np.delete(starts, closing))
-        return list_array(encodings.take(pieces).flatten(), np.bincount(owners, sizes[pieces], joined.count))
+        stretches = tasks.in_pieces(texts, tasks.WORD_SLICE_BYTES)
+        owners, encoded = zip(*((owners, self._encode_together(some)) for owners, some in stretches))
+        ids, lengths = flat_lists(pa.concat_arrays(encoded))
+        return list_array(ids, np.bincount(np.concatenate(owners), lengths, len(texts)))
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -136,6 +131,17 @@ class BytePairCodec:
                 return token
         return self._endings[data[-1:]]
 
+    def _encode_together(self, texts: Sequence[str]) -> pa.ListArray:
+        joined = JoinedTexts(texts)
+        starts = piece_starts(joined)
+        distinct, pieces = joined.distinct_pieces(starts)
+        packed = [self._whole_pieces.get(piece) or self._prefixes[piece] for piece in distinct]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
+        encodings = list_array(np.frombuffer(b"".join(packed), _PACKED_ID), sizes)
+        closing = np.searchsorted(starts, joined.ends - 1)
+        pieces, owners = np.delete(pieces, closing), joined.owners(np.delete(starts, closing))
+        return list_array(encodings.take(pieces).flatten(), np.bincount(owners, sizes[pieces], joined.count))
+
     def _encode_prefix(self, data: bytes) -> bytes:
         """Packed ids. Short pieces share one table of prefixes, as most words begin like earlier ones."""
         if len(data) > self._prefixes.longest_key or not data:

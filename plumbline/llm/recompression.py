@@ -22,8 +22,8 @@ FORWARD, BACKWARD = range(2)
 class Grammar:
     """The rules that derive one sequence, and for each gap in it the largest symbols that meet there.
 
-    The sequence consists of numbers from 0, the terminals. It must open and close with one that occurs nowhere
-    else, so that every extension ends within it. A rule's number is above those of its parts.
+    The sequence consists of numbers from 0, the terminals. It must open and close with one that occurs
+    nowhere else, so that every extension ends within it. A rule's number is above those of its parts.
     """
 
     def __init__(self, terminals: np.ndarray):

@@ -14,22 +14,23 @@ with a chance of about one in three million.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from plumbline.llm.buckets import compare_in_tiles
 from plumbline.llm.components import LINK_SCHEMA, DisjointSets, connected_components
 from plumbline.llm.golay import INDEX_BITS, NO_KEY, nearby_codewords
-from plumbline.llm.tasks import document_key, map_texts
-from plumbline.runtime import materialize
+from plumbline.llm.tasks import document_key, map_texts, text_pieces
+from plumbline.operators.relational import lookup_join
+from plumbline.runtime import full_width, materialize
 
 SHINGLE_SEED = 42
 GREATEST_DISTANCE = 4
@@ -59,11 +60,22 @@ class SimHash:
         Only A-Z are lower-cased and only ASCII white space parts words. A text with fewer words than
         a shingle is one shingle, and a text without words has the fingerprint zero.
         """
-        words = text.encode().lower().split()
-        shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
-        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-        return int(np.packbits(ones > len(hashes) // 2).view(np.int64)[0])
+        ones, total = np.zeros(64, np.int64), 0
+        for shingles in self._shingles(text):
+            hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
+            ones += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+            total += len(hashes)
+        return int(np.packbits(ones > total // 2).view(np.int64)[0])
+
+    def _shingles(self, text: str) -> Iterator[Iterable[bytes]]:
+        """All shingles, a piece of the text at a time. Each takes over the last words before it."""
+        words, seen = [], 0
+        for piece in text_pieces(text):
+            added = piece.encode().lower().split()
+            words, seen = words[max(len(words) + 1 - self.shingle_words, 0) :] + added, seen + len(added)
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(self.shingle_words))))
+        if 0 < seen < self.shingle_words:
+            yield [b" ".join(words)]
 
 
 def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -71,7 +83,8 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
     The component is named by the least id that links reach. Null and empty texts have the fingerprint
     zero and link like any other. Repeated rows are repeated. A row without an id links too, but names
-    no component, so ``component_id`` is null where no member has an id. No rows give no rows.
+    no component, so ``component_id`` is null where no member has an id. A huge text is worked through in
+    pieces, and all its shingles count. No rows give no rows.
     """
     members = materialize(_grouped(docs, simhash).select("document.doc_id", "fingerprint", "group"))
     names = materialize(members.groupBy("group").agg(F.min("doc_id").alias("component_id")))
@@ -81,21 +94,24 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``: that with the least id, null last.
 
-    Of rows with the same id and text, a hash of their other columns chooses, the same in every run.
+    Of rows with the same id and text, a hash of their other columns chooses, the same in every run. Which
+    documents go, and which stay but are repeated, is found among the fingerprints. Only the rows of the
+    latter are compared with each other.
     """
     rank = F.struct(F.isnull("document.doc_id"), "document")
-    keepers = _grouped(docs, simhash).groupBy("group").agg(F.min_by("document", rank).alias("document"))
-    others = [docs[f"`{name}`"] for name in docs.columns if name != "text"]
-    rows = docs.select(
-        F.to_json(document_key(docs)).alias("document"),
-        F.xxhash64(F.to_json(F.struct(*others))).alias("tie_break"),
-        F.struct("*").alias("row"),
-    )
-    copy = F.row_number().over(Window.partitionBy("document").orderBy("tie_break"))
-    single = rows.withColumn("copy", copy).where("copy = 1")
-    # As text, the key has one type on both sides, so the join reuses the window's shuffle of the documents.
-    kept = materialize(keepers.select(F.to_json("document").alias("document")))
-    return single.join(kept, "document", "left_semi").select("row.*")
+    members = _grouped(docs, simhash).groupBy("group", "document").agg(F.count("*").alias("copies"))
+    members = materialize(members)
+    keepers = members.groupBy("group").agg(F.min_by("document", rank).alias("keeper"), F.sum("copies"))
+    contested = lookup_join(members, keepers.toDF("group", "keeper", "rows").where("rows > 1"), ["group"])
+    marked = contested.selectExpr("document", "document = keeper AS stays", "copies")
+    marked = materialize(marked.where("copies > 1 OR NOT stays"))
+
+    rows = docs.select(document_key(docs).alias("document"), F.struct("*").alias("row"))
+    kept, repeated = rows.join(marked, "document", "left_anti"), marked.where("stays")
+    if not repeated.isEmpty():
+        first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+        kept = kept.union(rows.join(repeated, "document", "left_semi").groupBy("document").agg(first))
+    return kept.select("row.*")
 
 
 def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
@@ -123,7 +139,9 @@ def _grouped(docs: DataFrame, simhash: SimHash) -> DataFrame:
 
     key = document_key(docs).alias("document")
     prints = materialize(map_texts(docs, fingerprints, "fingerprint bigint", key))
-    roots = connected_components(link_fingerprints(prints.select("fingerprint").distinct(), simhash))
+    # Each fingerprint fans out into many routes, so they need more tasks than their bytes suggest.
+    distinct = prints.select("fingerprint").distinct().repartition(full_width(docs.sparkSession))
+    roots = connected_components(link_fingerprints(distinct, simhash))
     rooted = prints.join(roots, F.col("fingerprint") == F.col("node"), "left")
     return rooted.select("document", "fingerprint", F.coalesce("root", "fingerprint").alias("group"))
 

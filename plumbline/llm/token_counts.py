@@ -9,6 +9,7 @@ from __future__ import annotations
 import heapq
 import math
 import os
+import re
 from collections.abc import Mapping, Sequence
 from operator import itemgetter
 from pathlib import Path
@@ -19,13 +20,14 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from plumbline.llm.characters import JoinedTexts
-from plumbline.llm.tasks import WORD_SLICE_BYTES, Memo, Shipped, map_texts
+from plumbline.llm.tasks import WORD_SLICE_BYTES, Memo, Shipped, in_pieces, map_texts
 
 PIECE_FILE = "piece_bpe_32k.model"
 # SentencePiece's sign for a space, and what an unknown character scores below the worst piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 _UNKNOWN = (1, None)
+_WORD_START = re.compile(f"(?<!{SPACE_MARK}){SPACE_MARK}")
 
 
 class UnigramCounter:
@@ -72,6 +74,14 @@ class UnigramCounter:
         """The number of tokens in each text."""
         if self._normalizer is not None:
             texts = list(map(self._normalizer.normalize, texts))
+        if not self._by_words:
+            return self._count_together(texts)
+        counts = np.zeros(len(texts), np.int64)
+        for owners, pieces in in_pieces(texts, WORD_SLICE_BYTES, _WORD_START):
+            counts[owners] += self._count_together(pieces)
+        return counts
+
+    def _count_together(self, texts: Sequence[str]) -> np.ndarray:
         joined = JoinedTexts(texts)
         is_mark = joined.codes == ord(SPACE_MARK)
         is_start = is_mark & ~np.roll(is_mark, 1) & self._by_words

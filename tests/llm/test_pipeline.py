@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from hashlib import sha256
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +14,7 @@ import corpus_pipeline
 from plumbline.llm.__main__ import main
 from plumbline.llm.queries import read_corpus
 from plumbline.runtime import materialize
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, frame, prose
 from tests.results import assert_rows, rows_of
 
 
@@ -38,6 +41,27 @@ def test_each_stage_drops_its_own_cases_and_keeps_the_clean_documents(spark, sma
     assert_rows(encode(spark, docs, small_data).select("doc_id"), zip(remaining))
 
 
+def test_odd_rows_pass_through_the_whole_run(spark, small_data, tmp_path):
+    item, *_ = pq.read_table(f"{small_data}/benchmark.parquet")["text"].to_pylist()
+    huge, (tied, twice, nameless, shared) = prose(1, 200_000), (prose(n, 60) for n in range(2, 6))
+    kept = [(1, None), (3, huge), (5, tied), (7, twice), (None, nameless), (8, shared)]
+    dropped = [(2, ""), (4, f"{huge} more"), (6, tied), (None, tied), (7, twice), (8, item)]
+    dropped += [(9, f"{prose(7, 100_000)} {item}"), (10, "WIN!!! " * 50), (11, f"{prose(8, 60)} z0rg zorg")]
+    # The filters learn that junk is bad, and that one made-up word is toxic.
+    junk = [(100 + n, "BUY!!! " * (n + 5)) for n in range(40)]
+    rude = [(200 + n, f"{prose(200 + n, 60)} zorg") for n in range(15)]
+    good = [(300 + n, prose(300 + n, 20 + 2 * n)) for n in range(60)]
+    labels = [(doc_id, int(doc_id >= 200), int(200 <= doc_id < 300)) for doc_id, _ in junk + rude + good]
+    docs = documents(spark, dropped + kept + junk + rude + good)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    shutil.copy(f"{small_data}/benchmark.parquet", tmp_path)
+
+    found = corpus_pipeline.run(spark, str(tmp_path)).selectExpr("doc_id", "n_tokens > 0", "decoded_sha256")
+    expected = [(n, bool(text), sha256((text or "").encode()).hexdigest()) for n, text in kept + good]
+    assert_rows(found, expected)
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tiny_data, tmp_path, monkeypatch):
     def publish(first: str, second: str, corpus: str = tiny_data) -> dict[str, int]:
         stages = [(name, keeping(condition)) for name, condition in (("first", first), ("second", second))]
