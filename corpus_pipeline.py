@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder. The
-folder supplies the benchmark, and the labelled documents that the two filters learn from.
+folder supplies the benchmark, and the labelled documents that the two filters learn from. All stages but
+the last hand on every column untouched, whatever its name.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <corpus> <output>
 """
@@ -18,27 +19,47 @@ from plumbline.sources.folders import Folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
+    """Drops the documents that the quality classifier rejects.
+
+    Each row is judged alone by its whole text, so null ids and repeats play no part and equal texts fare
+    alike. A null text scores as an empty one. Without labels nothing is dropped. No rows give no rows.
+    """
     return quality.drop_low_quality(docs, queries.quality_model(spark, sf_dir))
 
 
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the toxicity lexicon rejects."""
+    """Drops the documents that the toxicity lexicon rejects.
+
+    Each row is judged alone by its whole text, so null ids and repeats play no part and equal texts fare
+    alike. Null and empty texts stay. Without labels nothing is dropped. No rows give no rows.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_lexicon(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the least id of each group of near duplicates. Null and empty texts are one group."""
+    """Keeps one row of each group of near duplicates: that with the least id, a null id last.
+
+    Null and empty texts are one group, and a huge text counts with all its shingles. A hash of the text
+    decides between equal ids, and of repeated rows one stays. No rows give no rows.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=4, max_distance=4))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that hold a benchmark item."""
+    """Drops the documents that hold a benchmark item, anywhere in a text of any length.
+
+    Each row is judged by its own text, even where its id is null or shared, and repeats fare alike. Null and
+    empty texts stay. With an empty benchmark nothing is dropped. No rows give no rows.
+    """
     return decontamination.drop_contaminated(docs, queries.read_corpus(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of them and of what they decode to."""
+    """Each document's token ids, with digests of them and of what they decode to.
+
+    Every row gives one, null ids and repeats included, and further columns are left behind. Texts are encoded
+    whole; a null or empty one has no tokens. No rows give no rows.
+    """
     return queries.audited_tokens(docs)
 
 
