@@ -65,7 +65,7 @@ class TemplateRules:
 
     window: int = 8
     min_words: int = 4
-    min_coverage: float = 0.5
+    min_coverage: float = 0.6
     min_consistency: float = 0.8
 
 

@@ -140,7 +140,7 @@ def plain_matches(docs: list[list[str]], items: list[list[str]]) -> dict[tuple[i
                     extra = Counter({value: len(ways) - 1 for value, ways in fillers.items()})
                     weight, total = (sum(map(weights.get, part)) for part in (covered, weights))
                     agrees = 5 * extra.total() <= len(covered & slots) and not any(map(str.istitle, +extra))
-                    if 2 * weight < total:
+                    if 5 * weight < 3 * total:
                         continue
                     if not agrees:
                         contradicted.add((doc_id, item_id))
