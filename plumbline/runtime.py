@@ -34,6 +34,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording each expression's Python call site doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A dashboard compiles more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds classes of its own, so compiling need not ask the driver for them.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _intermediates: ContextVar[list[Folder] | None] = ContextVar("intermediates", default=None)
