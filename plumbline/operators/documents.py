@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import ordered_list
-from plumbline.operators.ordering import running_count, running_max, with_running
+from plumbline.operators.ordering import block_offsets, counted_off, with_offsets
 from plumbline.operators.relational import lookup_join, stacked
-from plumbline.runtime import materialize
 
 FRAGMENT_ITEMS = 2_000
 # The columns that tell documents apart. They also open each document, as its first members.
@@ -40,19 +39,17 @@ def nested_documents(
     """
     ends = projects.select("project", F.lit(len(sections)).alias("place"), F.lit("").alias("json")).distinct()
     items = stacked(_items(*section, place) for place, section in enumerate(sections.items()))
-    items = materialize(stacked([lookup_join(items, ends.select("project"), ["project"], "left_semi"), ends]))
+    items = stacked([lookup_join(items, ends.select("project"), ["project"], "left_semi"), ends])
     order = ["place", *(f"{name}_order" for name, section in sections.items() if section.order)]
-    numbered = with_running(
-        items,
-        ["project"],
-        order,
-        item_no=running_count(F.lit(True)),
-        place_before=running_max(F.col("place"), own_row=False),
-    ).withColumn("scope", F.lit(scope))
+    counted = counted_off(items, ["project"], order)
+    offsets = block_offsets(counted, ["project"], section="place")
+    numbered = with_offsets(counted, offsets, ["project", "place"], "item_no")
+    numbered = numbered.withColumn("scope", F.lit(scope))
 
     places = range(len(sections) + 1)
     joints = F.lit([_joint(sections, before, place) for before in [-1, *places] for place in places])
-    joint = joints[(F.coalesce("place_before", F.lit(-1)) + 1) * len(places) + F.col("place")]
+    place_before = F.expr("if(item_no = first_rank, coalesce(section_before, -1), place)")
+    joint = joints[(place_before + 1) * len(places) + F.col("place")]
     opening = F.when(F.col("item_no") == 1, F.rtrim(F.to_json(F.struct(*DOCUMENT_KEY)), F.lit("}")))
     fragment_no = F.expr(f"(item_no - 1) div {fragment_items:d} + 1").alias("fragment_no")
     texts = ordered_list(F.concat_ws("", opening, joint, "json"), ["item_no"])

@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.numbers import or_zero
+from plumbline.operators.relational import lookup_join
 from plumbline.runtime import block_rows, materialize
 
 BLOCK = "_block"
+ORDINAL = "_ordinal"
+OFFSET = "_offset"
 
 
 @dataclass(frozen=True)
@@ -50,14 +53,41 @@ def running_min(value: Column, own_row: bool = True) -> Running:
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_no",)) -> DataFrame:
-    """Add ``BLOCK``, which rises with ``order`` and never holds more than ``block_rows`` rows of a group.
+    """Add ``BLOCK``, which rises with ``order`` and never holds more than ``block_rows`` rows of a group."""
+    return counted_off(rows, keys, order).drop(ORDINAL)
+
+
+def counted_off(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows ``in_blocks``, with an ``ORDINAL`` that rises by one from row to row of a block.
 
     Rows are counted off along a range shuffle, so gaps in their numbers do not matter. Its bounds come from
     a sample, so the result is written once; otherwise a retried task could cut the blocks differently.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    block = F.expr(f"monotonically_increasing_id() div {block_rows(rows.sparkSession)}")
-    return materialize(ranged.withColumn(BLOCK, block))
+    counted = ranged.withColumn(ORDINAL, F.monotonically_increasing_id())
+    return materialize(counted.withColumn(BLOCK, F.expr(f"{ORDINAL} div {block_rows(rows.sparkSession)}")))
+
+
+def block_offsets(counted: DataFrame, keys: Sequence[str], section: str | None = None) -> DataFrame:
+    """For each group and block of rows ``counted_off``, the ``OFFSET`` that turns ordinals into ranks.
+
+    ``section`` may name the first column of the order. There is then a row for each of its values in a block,
+    which also has the ``first_rank`` of these rows and the ``section_before`` of the row that precedes them.
+    """
+    stretch = [BLOCK, section] if section else [BLOCK]
+    sizes = counted.groupBy(*keys, *stretch).agg(F.min(ORDINAL).alias(ORDINAL), F.count("*").alias("_rows"))
+    in_order = Window.partitionBy(*keys).orderBy(*stretch)
+    first_rank = F.sum("_rows").over(in_order) - F.col("_rows") + 1
+    columns = {OFFSET: first_rank - F.col(ORDINAL)}
+    if section:
+        columns |= {"first_rank": first_rank, "section_before": F.lag(section).over(in_order)}
+    return materialize(sizes.withColumns(columns).drop(ORDINAL, "_rows"))
+
+
+def with_offsets(counted: DataFrame, offsets: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add the rank ``name`` from ``block_offsets``. If those have a section, it is one of ``keys``."""
+    placed = lookup_join(counted, offsets, [*keys, BLOCK])
+    return placed.withColumn(name, F.col(ORDINAL) + F.col(OFFSET)).drop(BLOCK, ORDINAL, OFFSET)
 
 
 def with_running(
@@ -79,8 +109,14 @@ def with_running(
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1, with ``keys`` and ``order`` as in ``with_running``."""
-    return with_running(rows, keys, order, **{name: running_count(F.lit(True))})
+    """Number each group's rows from 1, with ``keys`` and ``order`` as in ``with_running``.
+
+    No window runs over the rows. They only meet their block's offset, so while the offsets are few enough
+    for Spark to broadcast, the range shuffle is the only one that carries them.
+    """
+    counted = counted_off(rows, keys, order)
+    ranked = with_offsets(counted, block_offsets(counted, keys), keys, name)
+    return ranked.select(*dict.fromkeys([*keys, *rows.columns, name]))
 
 
 def head_and_tail(

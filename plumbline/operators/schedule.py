@@ -11,7 +11,7 @@ from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.functions.dates import schedule_date
 from plumbline.functions.numbers import progress
 from plumbline.functions.text import decoded, trimmed
-from plumbline.operators.ordering import head_and_tail, with_rank
+from plumbline.operators.ordering import block_offsets, counted_off, head_and_tail, with_offsets
 from plumbline.operators.relational import lookup_join
 from plumbline.runtime import materialize
 from plumbline.vocabulary import ADDED_TAG, LATE_STATUS, REMOVED_TAG
@@ -114,13 +114,16 @@ def schedule_diff(
 ) -> DataFrame:
     """Add each compared row's ``line_no`` in its project, and its ``change_tag``.
 
-    The tag says removed, or added when the baseline lacks the name, and is otherwise empty.
+    The tag says removed, or added when the baseline lacks the name, and is otherwise empty. Both are worked
+    out on the rows' keys and names alone, so the whole rows meet only one table as long as themselves.
     """
     row = ["project", *COMPARED_ORDER]
-    numbered = compared.join(with_rank(compared.select(*row), ["project"], COMPARED_ORDER, "line_no"), row)
-    tag = F.when(F.col("is_removed"), REMOVED_TAG).when(F.isnull("_present"), ADDED_TAG)
-    marked = _with_presence(numbered, baseline, rules.compare_by)
-    return marked.withColumn("change_tag", tag.otherwise("")).drop("_present")
+    tag = F.when(F.col("is_removed"), REMOVED_TAG).when(F.isnull("_present"), ADDED_TAG).otherwise("")
+    tagged = _with_presence(compared, baseline, rules.compare_by).select(*row, tag.alias("change_tag"))
+    counted = counted_off(tagged, ["project"], COMPARED_ORDER)
+    offsets = block_offsets(counted, ["project"])
+    lines = with_offsets(compared.join(counted, row), offsets, ["project"], "line_no")
+    return lines.select(*dict.fromkeys([*row, *compared.columns]), "line_no", "change_tag")
 
 
 def schedule_head_tail(compared: DataFrame, size: int = 5) -> DataFrame:

@@ -51,6 +51,30 @@ def test_ranks_run_on_across_partitions(rows, configure, keys):
     assert_rows(ordering.with_rank(rows, keys, order, "rank"), rows_of(plain))
 
 
+@pytest.mark.parametrize("block_rows", [1, 7])
+def test_ranks_do_not_depend_on_the_blocks(rows, configure, block_rows):
+    configure(BLOCK_ROWS_SETTING, block_rows)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    plain = rows.select("*", F.row_number().over(Window.partitionBy("project").orderBy("row_no")))
+    assert_rows(ordering.with_rank(rows, ["project"], ["row_no"], "rank"), rows_of(plain))
+
+
+def test_ranked_rows_are_not_shuffled_or_sorted_again(rows):
+    plan = ordering.with_rank(rows, ["project"], ["row_no"], "rank")._jdf.queryExecution().executedPlan()
+    assert not any(step in plan.toString() for step in ("hashpartitioning", "Sort ", "Window"))
+
+
+def test_offsets_tell_which_section_precedes_each_stretch(rows, configure):
+    configure(BLOCK_ROWS_SETTING, 7)
+    parted, order = rows.withColumn("part", F.expr("pmod(row_no, 5)")), ["part", "row_no"]
+    counted = ordering.counted_off(parted, ["project"], order)
+    offsets = ordering.block_offsets(counted, ["project"], section="part")
+    whole = Window.partitionBy("project").orderBy(*order)
+    plain = rows_of(parted.select("project", "part", F.row_number().over(whole), F.lag("part").over(whole)))
+    stretches = set(rows_of(offsets.select("project", "part", "first_rank", "section_before")))
+    assert {row for row in plain if row[1] != row[3]} <= stretches <= set(plain)
+
+
 def test_blocks_are_few_and_bounded_however_rows_are_numbered(spark, configure):
     configure(BLOCK_ROWS_SETTING, 100)
     sparse = spark.range(1_000).selectExpr("'P' AS project", "if(id < 300, id, id * 1000000) AS row_no")

@@ -61,6 +61,18 @@ def test_no_shuffle_carries_a_link_list_per_document(steps_of, configure):
     assert "translated" in above_the_join and "Exchange" not in above_the_join
 
 
+def test_compared_rows_are_tagged_before_they_meet_their_other_columns(steps_of):
+    *steps, result = steps_of("schedule_diff")
+    [tagging] = [plan for plan in steps if "AS change_tag" in plan]
+    assert "doc_name" not in tagging and "AS change_tag" not in result
+
+
+def test_a_document_is_written_once_and_no_window_runs_over_its_text(steps_of):
+    plans = [plan for plan in steps_of("dashboard_document") if re.search(r"\bjson#", plan)]
+    assert len(plans) == 3, "the projects' items, the portfolio's items, and all fragments"
+    assert "Window" not in plans[-1]
+
+
 @pytest.mark.parametrize("name", [*ORDER_DEPENDENT, "integrated_timeline"])
 def test_windows_run_within_blocks_or_over_their_summaries(steps_of, name):
     plan = "".join(steps_of(name))
