@@ -18,7 +18,7 @@ from plumbline.functions.links import (
     start_gap,
 )
 from plumbline.functions.text import trimmed
-from plumbline.operators.network import NODE, Network, number_nodes, resolve_links
+from plumbline.operators.network import NODE, Network, number_counted_nodes, number_nodes, resolve_links
 from plumbline.operators.relational import first_rows, lookup_join
 from plumbline.runtime import materialize
 
@@ -112,7 +112,9 @@ def critical_path(tasks: DataFrame) -> DataFrame:
     """
     rows = tasks.withColumn("duration", duration("duration_text"))
     rows = rows.selectExpr("project AS graph", "task_id AS name", "row_no", "duration", "predecessors")
-    nodes = number_nodes(rows, _named_links(rows))
+    # Only a task's first row counts, so its own list bounds the links that lead to it.
+    firsts = first_rows(rows, ["graph", "name"], ["row_no"])
+    nodes = number_counted_nodes(firsts.withColumn("n_links", F.array_size(F.split("predecessors", ";"))))
     sources = nodes.selectExpr(
         "graph", "name AS predecessor_id", "node AS source", "duration AS source_duration"
     )

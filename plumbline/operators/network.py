@@ -51,11 +51,16 @@ def number_nodes(rows: DataFrame, links: DataFrame, order: Sequence[str] = ("row
     A name that is the ``target`` of many ``links`` uses up several numbers. So a block, which is a range of
     numbers, has a bounded number of inner edges too, however densely its nodes are linked.
     """
-    extra = F.expr(f"count(*) div {LINKS_PER_NUMBER} AS extra")
-    crowded = links.groupBy("graph", F.col("target").alias("name")).agg(extra).where("extra > 0")
+    counts = links.groupBy("graph", F.col("target").alias("name")).agg(F.count("*").alias("n_links"))
+    crowded = counts.where(F.col("n_links") >= LINKS_PER_NUMBER)
     nodes = first_rows(rows, ["graph", "name"], order).join(crowded, ["graph", "name"], "left")
-    number = running_sum(or_zero("extra") + 1)
-    return materialize(with_running(nodes, ["graph"], order, node=number).drop("extra"))
+    return number_counted_nodes(nodes, order)
+
+
+def number_counted_nodes(nodes: DataFrame, order: Sequence[str] = ("row_no",)) -> DataFrame:
+    """``number_nodes`` for one row per name, whose ``n_links`` bounds the links that lead to it."""
+    number = running_sum(F.floor(or_zero("n_links") / LINKS_PER_NUMBER) + 1)
+    return materialize(with_running(nodes, ["graph"], order, node=number).drop("n_links"))
 
 
 def resolve_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -91,17 +96,22 @@ class Search:
 
 @dataclass(frozen=True)
 class Network:
-    """Distinct edges (``graph``, ``source``, ``target``, ``weight``) between numbered nodes."""
+    """Distinct edges (``graph``, ``source``, ``target``, ``weight``) between numbered nodes.
+
+    Unless it ``may_cross``, every edge is known to lie within a block, and no search has to find that out.
+    """
 
     edges: DataFrame
     block_nodes: int
+    may_cross: bool = True
 
     @classmethod
     def of(cls, links: DataFrame) -> Network:
         """The network of ``links``. Of several between two nodes, the heaviest counts."""
         weight = F.max("weight").cast("double").alias("weight")
         edges = materialize(links.groupBy("graph", "source", "target").agg(weight))
-        return cls(edges, block_rows(links.sparkSession))
+        network = cls(edges, block_rows(links.sparkSession))
+        return replace(network, may_cross=network._crosses())
 
     def reversed(self) -> Network:
         """The same network with every edge turned around."""
@@ -144,12 +154,12 @@ class Network:
         plain counts are carried along chains, and only a node with several ways on, which could be counted
         twice, becomes a bit.
         """
-        nodes, crossing = nodes.select(*NODE), self._crossing()
+        nodes = nodes.select(*NODE)
         single = nodes.selectExpr("*", "node AS number")
-        if crossing.isEmpty():
+        if not self._crosses():
             totals = self._reaching(single)
         else:
-            spanning = materialize(crossing.select("graph").distinct())
+            spanning = materialize(self._crossing().select("graph").distinct())
             narrow = replace(self, edges=_outside(self.edges, spanning))
             wide = replace(self, edges=_within(self.edges, spanning).where("source != target"))
             totals = narrow._reaching(_outside(single, spanning))
@@ -236,7 +246,7 @@ class Network:
         leads_back = self._block("target") < self._block("source")
         back_edges = self.edges.where(leads_back)
         edges = _within(self.edges, back_edges).withColumn("weight", F.lit(0.0))
-        while not back_edges.isEmpty():
+        while self.may_cross and not back_edges.isEmpty():
             rest = replace(self, edges=materialize(edges))
             ends = rest.edges.where(leads_back).selectExpr("graph", "target AS node", "target AS label")
             searches = (partial(side.nearest_seeds, ends.distinct()) for side in (rest, rest.reversed()))
@@ -258,11 +268,10 @@ class Network:
 
     def _settle(self, seeds: DataFrame, search: Search) -> DataFrame:
         """The results of all graphs: in one pass, through their cores, or by relaying between blocks."""
-        crossing = self._crossing()
-        if crossing.isEmpty():
+        if not self._crosses():
             return self._solve(seeds, search)
 
-        spanning = materialize(crossing.select("graph").distinct())
+        spanning = materialize(self._crossing().select("graph").distinct())
         narrow = replace(self, edges=_outside(self.edges, spanning))
         wide = replace(self, edges=_within(self.edges, spanning))
         wide_seeds, contracted = materialize_all(_within(seeds, spanning), wide._contracted(search))
@@ -376,6 +385,9 @@ class Network:
         run = kernels.over_arrow(search.kernel, to_arrow_schema(schema))
         return blocks.applyInArrow(run, schema).drop("block")
 
+    def _crosses(self) -> bool:
+        return self.may_cross and not self._crossing().isEmpty()
+
     def _crossing(self) -> DataFrame:
         return self.edges.where(self._block("source") != self._block("target"))
 
