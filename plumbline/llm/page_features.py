@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress
 from zlib import crc32
 
 import numpy as np
@@ -23,6 +24,8 @@ _PARAGRAPH_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".spli
 _SENTENCE_ENDS = tuple(".!?:。！？\"”")
 # How many times its own text counts for an element that also has a top heading.
 _HEADLINE_BONUS = 4
+# An element with a top heading and no more text than this is a header, and not the story itself.
+_MOST_HEADER_CHARS = 200
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Words are cut to so many letters, which makes one feature of their inflections and of close languages.
 _STEM_LETTERS = 6
@@ -96,11 +99,14 @@ class _Layout:
         self.is_aside = self._asides(mains)
         tags = [None if is_aside else node.tag for node, is_aside in zip(nodes, self.is_aside)]
         self.article = self._span(self._own_article(tags))
-        self.holders = []
+        self.holders, self.is_box = [], self._boxes(looks)
         for at, node in enumerate(nodes):
-            self.holders.append(self.holders[node.parent] if node.tag in _PARAGRAPH_TAGS else at)
+            is_paragraph = node.tag in _PARAGRAPH_TAGS or self.is_box[at]
+            self.holders.append(self.holders[node.parent] if is_paragraph else at)
         self.densest = self._span(self._densest())
         own_text = [at for at in self.densest if self.holders[at] == self.densest.start]
+        # Sites write their articles' paragraphs in one way, and other text often in another.
+        self.paragraph_tag = nodes[nodes[max(own_text, key=lambda at: len(nodes[at].text))].parent].tag
         headline = self._headline(tags, own_text[-1])
         self.headline, self.text_end = self._span(headline), own_text[-1]
         story = self.densest.start
@@ -117,7 +123,8 @@ class _Layout:
         traits = links, f"size {min(chars.bit_length() // 2, 5)}", "aside" if self.is_aside[at] else "main"
         if node.tag == TEXT:
             ending = "sentence" if node.text.endswith(_SENTENCE_ENDS) else "fragment"
-            return "text", self.nodes[node.parent].tag, *where, *traits, ending
+            manner = "usual" if self.nodes[node.parent].tag == self.paragraph_tag else "unusual"
+            return "text", self.nodes[node.parent].tag, *where, *traits, ending, manner
         opening = self.nodes[min(at + 1, len(self.nodes) - 1)].tag
         return (
             "element",
@@ -127,7 +134,8 @@ class _Layout:
             f"opens {opening}",
             f"twins {min(self.twins[at], 3)}",
             f"named {node.names[0].partition('=')[0] if node.names else 'not'}",
-            "controls" if node.has_controls else "static",
+            "controls" if node.has_controls else "box" if self.is_box[at] else "static",
+            f"closes {'link' if self.nodes[self.ends[at] - 1].link_chars else 'plain'}",
         )
 
     def holds_story(self, at: int) -> bool:
@@ -156,6 +164,15 @@ class _Layout:
     def _prose(self, at: int) -> int:
         return self.chars[at] - self.link_chars[at]
 
+    def _boxes(self, looks: Sequence[tuple]) -> list[bool]:
+        """Many sites set each block in a ``<div>`` of its own, and these all look alike."""
+        is_single = [
+            node.tag == "div" and self.ends[at + 1] == self.ends[at] and self.nodes[at + 1].tag != "div"
+            for at, node in enumerate(self.nodes)
+        ]
+        alike = Counter(compress(looks, is_single))
+        return [single and alike[look] > 1 for look, single in zip(looks, is_single)]
+
     def _asides(self, mains: Sequence[int]) -> list[bool]:
         """The tag is not believed on an article's own header, nor on a wrapper around the whole page."""
         is_aside, in_article = [False], [False]
@@ -189,11 +206,17 @@ class _Layout:
 
     def _densest(self) -> int:
         """The element whose own paragraphs have the most text, not counting links and asides."""
-        amounts, headed = Counter({self.article.start: 0}), set()
+        amounts, headed, heading_end = Counter({self.article.start: 0}), set(), None
         for at in self.article or range(len(self.nodes)):
             node = self.nodes[at]
             if not self.is_aside[at]:
                 amounts[self.holders[at]] += len(node.text) - node.link_chars
-            if node.tag == "h1":
+            if node.tag == "h1" and not self.is_aside[at]:
                 headed.add(self.holders[at])
+                heading_end = self.ends[at]
+            elif heading_end and at >= heading_end and node.text and self.holders[at] not in headed:
+                # Where the heading has a wrapper of its own, it heads the text that follows.
+                if amounts[self.holders[heading_end - 1]] <= _MOST_HEADER_CHARS:
+                    headed.add(self.holders[at])
+                heading_end = None
         return max(amounts, key=lambda at: amounts[at] * (_HEADLINE_BONUS if at in headed else 1))

@@ -2,7 +2,8 @@
 
 Which text is the article is known from putting it there, so the labels owe nothing to the model's features.
 Layouts use HTML's semantic elements or do without, name their parts tellingly, opaquely or not at all, and
-set adverts and comments within the article. Articles have sections whose ids merely sound like clutter.
+set adverts and comments within the article. Articles have sections whose ids merely sound like clutter, and
+some sites box every block of them, as page builders do.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ ARTICLE_NAMES = "article body content entry main post story text artikel beitrag
 _NEUTRAL_NAMES = "area bar block box col container inner item list page row section site wrap wrapper"
 _MODIFIERS = "category format has is no tag theme topic type with"
 _INSET_NAMES = "abstract author byline caption chapter code date example intro lead note quote summary"
+# What page builders call the box around a block, whatever it holds.
+_BOX_NAMES = "block component element module widget"
 _SEMANTIC_TAGS = {
     "advert": "aside div div",
     "comments": "div section",
@@ -74,6 +77,7 @@ class _Site:
         self.is_semantic = self.chance(0.6)
         self.naming = self.one_of("telling telling telling opaque none")
         self.paragraph = self.draw.choices(["<p>{}</p>", "<div>{}</div>", "{}<br>"], [8, 1, 1])[0]
+        self.boxes = self.box_names() if self.naming != "none" and self.chance(0.2) else {}
 
     def page(self) -> str:
         """Clutter before and after the article, at each of a few levels of wrappers."""
@@ -88,12 +92,16 @@ class _Site:
             if self.chance(0.5):
                 tag = "main" if self.is_semantic and not level and self.main_text else "div"
                 html = self.element("form" if self.chance(0.03) else tag, _NEUTRAL_NAMES, html, modified=True)
+        if "<h1>" not in html and (self.is_semantic or self.naming == "telling") and self.chance(0.5):
+            # A site that gives its articles a lesser heading keeps the top one for its own name.
+            tag = "header" if self.is_semantic else "div"
+            html = self.element(tag, CLUTTER_NAMES["header"], f"<h1>{self.phrase(1, 3)}</h1>") + html
         return html
 
     def article(self) -> str:
         """A headline, perhaps a lead, and blocks, which may stand in sections or in a wrapper."""
-        rank = self.one_of("h1 h1 h1 h1 h1 h2 h2 none")
-        head = "" if rank == "none" else f"<{rank}>{self.kept(self.phrase(1, 10))}</{rank}>"
+        rank = self.one_of("h1 h1 h1 h1 h1 h1 h2 h2 h3 none")
+        head = "" if rank == "none" else self.boxed(f"<{rank}>{self.kept(self.phrase(1, 10))}</{rank}>")
         if self.chance(0.2):
             head += self.element(self.one_of("p div"), _INSET_NAMES, self.kept(self.sentences(30)))
         if head and self.chance(0.3):
@@ -116,11 +124,20 @@ class _Site:
 
     def blocks(self, count: int) -> str:
         """Blocks of the article, with clutter between some of them."""
+        roles = "advert advert links notice sidebar form"
         return "".join(
-            self.block() + self.some_clutter("advert advert links notice sidebar form", 0.03, is_inset=True)
-            for _ in range(count)
+            self.boxed(self.block()) + self.some_clutter(roles, 0.03, is_inset=True) for _ in range(count)
         )
 
+    def box_names(self) -> dict[bool, str]:
+        """The class of the box around a heading, and of that around any other block."""
+        stem = f"{self.word()}-{self.one_of(_BOX_NAMES)}" if self.naming == "telling" else self.word()
+        return {is_heading: f"{stem}-{self.word()}" for is_heading in (True, False)}
+
+    def boxed(self, block: str) -> str:
+        """The block in its box, if the site uses any."""
+        return f"<div class={self.boxes[block.startswith('<h')]}>{block}</div>" if self.boxes else block
+
     def block(self) -> str:
         """A paragraph or, less often, another kind of block."""
 

@@ -1,9 +1,13 @@
-"""A web page as a tree of its block elements, with a leaf for each block of text."""
+"""A web page as a tree of its block elements, with a leaf for each block of text.
+
+An inline element never parts a block. But one that has a name and wraps whole blocks, as a web component or
+an advert's slot does, is a node like a ``<div>``, so that its name counts as evidence.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -15,6 +19,7 @@ _BLOCKS = HEADINGS | frozenset(
     tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_WHOLE_PAGE = frozenset({"html", "head", "body"})
 _LINE_BREAKS = frozenset({"br", "hr"})
 _NOT_PROSE = frozenset(
     """annotation audio button canvas iframe noscript object script select style svg template textarea title
@@ -30,7 +35,20 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _CONTROLS = frozenset({"button", "input", "select", "textarea"})
-_NAMING_ATTRIBUTES = ("class", "role", "itemprop", "id")
+_NAMING_ATTRIBUTES = ("class", "role", "itemprop", "id", "data-component", "data-module", "data-testid")
+# The elements that ARIA's landmark roles stand for.
+_LANDMARKS = {
+    "article": "article",
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "dialog": "dialog",
+    "main": "main",
+    "navigation": "nav",
+    "search": "search",
+}
+# Within these, the names of inline elements tell how the text looks and not what it is.
+_STYLED = HEADINGS | {"p", *_IMPLIED_ENDS}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TEXT = "#text"
 
@@ -58,14 +76,28 @@ def parse_page(html: str) -> list[Node]:
     return builder.nodes
 
 
+@dataclass
+class _Inline:
+    """An inline element, and its node once it has turned out to wrap whole blocks."""
+
+    tag: str
+    attributes: dict[str, str]
+    is_open: bool = True
+    node: Node | None = None
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node("#page", 0, 0)]
-        self._path, self._open = [0], Counter()
+        self._path, self._end_tags, self._open = [0], [""], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
         # An element that holds no prose, and the elements that are open within it.
         self._muted_by, self._open_muted = [], Counter()
+        # The open inline elements by tag, and the named ones that hold all of the current block so far.
+        self._inline, self._wrappers = defaultdict(list), []
+        # The outermost wrapper that has ended within the current block, and is closed after it.
+        self._ended: Node | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _CONTROLS:
@@ -80,15 +112,25 @@ class _TreeBuilder(HTMLParser):
         elif tag in _LINE_BREAKS:
             self.end_block()
         elif tag in _BLOCKS:
+            self.end_block()
+            ended = HEADINGS if tag in HEADINGS else _IMPLIED_ENDS.get(tag, ())
+            while self._end_tags[-1] == "p" or self._end_tags[-1] in ended:
+                self._close_element()
             self._open_element(tag, {name: value or "" for name, value in attrs})
+        elif tag not in _VOID and tag not in _WHOLE_PAGE:
+            self._open_inline(tag, {name: value or "" for name, value in attrs})
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in HEADINGS and not self._muted_by and self._end_tags[-1] in HEADINGS:
+            tag = self._end_tags[-1]
         if self._open_muted[tag]:
             while self._close_muted() != tag:
                 pass
         elif tag == "a":
             self._in_link = False
-        elif self._open[tag]:
+        elif self._inline.get(tag):
+            self._close_inline(tag)
+        elif self._open[tag] and tag in _BLOCKS:
             # A control or drawing that was never closed ends with the element around it.
             while self._muted_by:
                 self._close_muted()
@@ -99,7 +141,9 @@ class _TreeBuilder(HTMLParser):
             self.end_block()
 
     def handle_data(self, data: str) -> None:
-        if not self._muted_by:
+        if not self._muted_by and (self._pieces or not data.isspace()):
+            while self._wrappers and not self._wrappers[-1].is_open and not data.isspace():
+                self._wrappers.pop()
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._in_link else 0
 
@@ -110,23 +154,51 @@ class _TreeBuilder(HTMLParser):
             self._close_element()
 
     def end_block(self) -> None:
+        for wrapper in self._wrappers:
+            wrapper.node = self._open_element(wrapper.tag, wrapper.attributes)
+            if not wrapper.is_open:
+                self._ended = self._ended or wrapper.node
         if (text := " ".join("".join(self._pieces).split())) and not self.nodes[self._path[-1]].is_hidden:
             links = min(self._link_chars, len(text))
             self.nodes.append(Node(TEXT, self._path[-1], len(self._path), text=text, link_chars=links))
-        self._pieces, self._link_chars = [], 0
-
-    def _open_element(self, tag: str, attributes: dict[str, str]) -> None:
-        self.end_block()
-        while (innermost := self.nodes[self._path[-1]].tag) == "p" or innermost in _IMPLIED_ENDS.get(tag, ()):
+        while self._is_on_path(self._ended):
             self._close_element()
-        node = Node(tag, self._path[-1], len(self._path), is_hidden=self.nodes[self._path[-1]].is_hidden)
-        if attributes:
-            node.names = tuple(f"{key}={attributes[key]}" for key in _NAMING_ATTRIBUTES if key in attributes)
+        self._pieces, self._link_chars, self._wrappers, self._ended = [], 0, [], None
+
+    def _is_on_path(self, node: Node | None) -> bool:
+        return bool(node) and node.depth < len(self._path) and self.nodes[self._path[node.depth]] is node
+
+    def _open_inline(self, tag: str, attributes: dict[str, str]) -> None:
+        element = _Inline(tag, attributes)
+        self._inline[tag].append(element)
+        is_styled = self._end_tags[-1] in _STYLED or self._open["pre"] or self._inline["code"]
+        if not self._pieces and not is_styled and _names(tag, attributes):
+            self._wrappers.append(element)
+
+    def _close_inline(self, tag: str) -> None:
+        element = self._inline[tag].pop()
+        element.is_open = False
+        if self._is_on_path(element.node):
+            self._ended = element.node
+            if not self._pieces or self._end_tags[-1] in _BLOCKS:
+                self.end_block()
+        elif not self._pieces and self._wrappers and self._wrappers[-1] is element:
+            self._wrappers.pop()
+
+    def _open_element(self, tag: str, attributes: dict[str, str]) -> Node:
+        kind = tag if tag in _BLOCKS else "div"
+        node = Node(kind, self._path[-1], len(self._path), is_hidden=self.nodes[self._path[-1]].is_hidden)
+        if attributes or kind != tag:
+            node.names = _names(tag, attributes)
+            if kind in ("div", "section"):
+                node.tag = _LANDMARKS.get(attributes.get("role"), kind)
             if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
                 node.is_hidden = True
         self._path.append(len(self.nodes))
+        self._end_tags.append(tag)
         self._open[tag] += 1
         self.nodes.append(node)
+        return node
 
     def _close_muted(self) -> str:
         tag = self._muted_by.pop()
@@ -134,7 +206,17 @@ class _TreeBuilder(HTMLParser):
         return tag
 
     def _close_element(self) -> str:
-        at = self._path.pop()
-        tag = (self.nodes.pop() if at == len(self.nodes) - 1 else self.nodes[at]).tag
+        if self._path.pop() == len(self.nodes) - 1:
+            self.nodes.pop()
+        tag = self._end_tags.pop()
         self._open[tag] -= 1
         return tag
+
+
+def _names(tag: str, attributes: dict[str, str]) -> tuple[str, ...]:
+    """A custom element's tag counts as a class, and a label for screen readers as an id."""
+    names = [f"class={tag}"] if "-" in tag else []
+    names += [f"{key}={attributes[key]}" for key in _NAMING_ATTRIBUTES if key in attributes]
+    if label := attributes.get("aria-label"):
+        names.append(f"id={'-'.join(label.split())}")
+    return tuple(names)

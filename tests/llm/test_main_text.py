@@ -9,15 +9,20 @@ from itertools import product
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from plumbline.llm import main_text, queries
 from plumbline.llm.page_layouts import composed_pages
+from plumbline.llm.page_tree import parse_page
 from plumbline.llm.sparse import SparseRows
 from plumbline.llm.tree_crf import TreeCrf, Trees
 from tests.llm.corpus import frame, prose
+from tests.llm.sites import ARTICLES, SITES
 from tests.results import assert_rows, rows_of
 
 PAGES = "page_id bigint, url string, html string"
+INLINE_TAGS = ["<span class=x>", "<span>", "</span>", "<my-box>", "</my-box>"]
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a></ul>"
 BLOCKS = ["A short title", prose(1, 60), "Brief.", prose(2, 45)]
 TITLE, BODY = f"<h1>{BLOCKS[0]}</h1>", "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
@@ -120,6 +125,23 @@ def test_no_word_decides_alone(spark, trained):
     assert texts_by(spark, trained, MISLEADING) == dict.fromkeys(MISLEADING, "\n".join(BLOCKS))
 
 
+def test_common_kinds_of_site_give_their_whole_article_and_no_more(spark, trained):
+    assert texts_by(spark, trained, SITES) == ARTICLES
+
+
+@given(st.lists(st.sampled_from([*INLINE_TAGS, *"<div> </div> <p> </p> <li> <br> a b".split(), " "])))
+def test_inline_elements_never_part_or_lose_a_block(markup):
+    plain, marked = (
+        parse_page("".join(parts)) for parts in ([part for part in markup if part not in INLINE_TAGS], markup)
+    )
+    letters = [re.sub(" ", "", "".join(node.text for node in nodes)) for nodes in (plain, marked)]
+    assert letters[0] == letters[1]
+    assert all(node.depth == marked[node.parent].depth + 1 for node in marked[1:])
+    # A wrapper's end also ends the block elements that are left open within it.
+    if not {"<div>", "<p>", "<li>"} & set(markup):
+        assert [node.text for node in marked if node.text] == [node.text for node in plain if node.text]
+
+
 def test_training_beats_the_prior_on_layouts_that_it_has_not_seen(spark, trained):
     unseen = composed_pages(spark, 400, 10**6).selectExpr("0 AS page_id", "main_text AS url", "html")
     before, after = (
@@ -156,6 +178,7 @@ def test_odd_pages(spark, model):
         "<nav><button><svg><path></button></nav><article>after an open drawing": "after an open drawing",
         "<div><select><option>one</div><article>after an open control": "after an open control",
         "<article><div>in<button><div>Share</div>now</button>side</div>": "inside",
+        "<article><span class=lead>one<br>two</span> three": "one\ntwo three",
         f"<article>{'<div>' * 3_000}{long}": long,
     }
     rows = [(None, None, page) for page in cases] * 2
