@@ -157,12 +157,11 @@ def missing_headers(fields: Mapping[str, Field], needed: Iterable[str] | None =
 def sheet_table(cells: DataFrame, layouts: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     """One row per non-empty row below the header of each sheet in ``layouts``, with ``fields``."""
     carried = [name for name in cells.columns if name not in _CELL_COLUMNS]
-    readings = {field.reading.__name__: field.reading for field in fields.values()}
     body = lookup_join(cells, layouts, SHEET).where("row_no > header_row")
-    body = body.withColumns({name: reading() for name, reading in readings.items()})
+    # Only a field's own cells are read its way: a cast that fails costs far more than one that works.
     return body.groupBy(*carried, "header_row", "row_no").agg(
         *(
-            F.expr(f"max(if(col_no = {name}_column, {field.reading.__name__}, NULL)) AS {name}")
+            F.max(F.when(F.col("col_no") == F.col(f"{name}_column"), field.reading())).alias(name)
             for name, field in fields.items()
         )
     )

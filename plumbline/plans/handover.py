@@ -10,7 +10,7 @@ from plumbline.operators import dashboard, master_sheet
 from plumbline.operators.relational import lookup_join
 from plumbline.plans import dashboards
 from plumbline.runtime import drops_intermediates, materialize
-from plumbline.sources.exports import Export, file_name, publish_files
+from plumbline.sources.exports import Export, file_name, in_few_tasks, publish_files
 from plumbline.vocabulary import CURRENT_SPRINT, PAGE_KPIS, PORTFOLIO
 
 RECORD_END = "\r\n"
@@ -62,14 +62,12 @@ def read_master_files(master_cells: DataFrame, folder: str) -> DataFrame:
     widths = materialize(widths.select("*", file_name(F.col("project"), ".csv").alias("file")))
     names = [f"field_{number}" for number in range(widths.agg(F.max("width")).first()[0] or 1)]
     reader = master_cells.sparkSession.read.options(**_EXACT_CSV)
-    # A file with quoted line breaks is read in one piece, so its records get consecutive numbers.
-    records = materialize(
-        reader.csv(folder, ", ".join(f"{name} string" for name in names)).select(
-            F.col("_metadata.file_name").alias("file"),
-            F.monotonically_increasing_id().alias("number"),
-            F.array(*(F.coalesce(name, F.lit("")) for name in names)).alias("fields"),
-        )
+    scan = reader.csv(folder, ", ".join(f"{name} string" for name in names)).select(
+        F.col("_metadata.file_name").alias("file"),
+        F.array(*(F.coalesce(name, F.lit("")) for name in names)).alias("fields"),
     )
+    # A file with quoted line breaks is read in one piece, so its records get consecutive numbers.
+    records = materialize(in_few_tasks(scan).withColumn("number", F.monotonically_increasing_id()))
     files = records.groupBy("file").agg(F.min("number").alias("first")).join(widths, "file")
     return lookup_join(records, files, ["file"]).selectExpr(
         "project", "number - first AS record_no", "slice(fields, 1, width) AS fields"

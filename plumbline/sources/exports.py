@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from plumbline.runtime import full_width
 from plumbline.sources.folders import Folder
+from plumbline.sources.task_files import text_encoder, write_in_tasks
 
 _NUMBER_DIGITS = 8
 _EXPORT_FOLDER = re.compile(rf"\d{{{_NUMBER_DIGITS}}}(_R\d+)?")
@@ -53,17 +54,30 @@ def publish_files(lines: DataFrame, order: Sequence[str | Column], output_folder
     finished lines from a sort that spills, so its memory does not grow with the file.
     """
     spark = lines.sparkSession
-    ordered = lines.repartition(full_width(spark), "file").sortWithinPartitions("file", *order)
+    dealt = lines.repartition(full_width(spark), "file")
+    ordered = dealt.sortWithinPartitions("file", *order).select("file", "line")
 
     def write(draft: str) -> None:
-        parts = Folder(spark, f"{draft}/parts")
-        writer = ordered.select("file", "line").write.partitionBy("file").option("maxRecordsPerFile", 0)
-        writer.text(parts.path, compression="none", lineSep=line_end)
-        finished = Folder(spark, draft)
-        for path in spark.read.option("recursiveFileLookup", True).text(parts.path).inputFiles():
-            *_, partition, part = path.split("/")
-            finished.rename(f"parts/{partition}/{part}", partition.removeprefix("file="))
-        parts.remove()
+        if not write_in_tasks(ordered, draft, text_encoder(line_end)):
+            _write_and_rename(ordered, draft, line_end)
 
     number = int((current_export(spark, output_folder) or "0")[:_NUMBER_DIGITS]) + 1
     return Folder(spark, output_folder).publish_revision(f"{number:0{_NUMBER_DIGITS}d}", write)[0]
+
+
+def in_few_tasks(scan: DataFrame) -> DataFrame:
+    """The ``scan`` of an export in at most ``full_width`` tasks, and not in one for every few files."""
+    return scan.coalesce(full_width(scan.sparkSession))
+
+
+def _write_and_rename(ordered: DataFrame, draft: str, line_end: str) -> None:
+    """The way for storage that only Spark reaches: the driver names the files one by one."""
+    spark = ordered.sparkSession
+    parts = Folder(spark, f"{draft}/parts")
+    writer = ordered.write.partitionBy("file").option("maxRecordsPerFile", 0)
+    writer.text(parts.path, compression="none", lineSep=line_end)
+    finished = Folder(spark, draft)
+    for path in spark.read.option("recursiveFileLookup", True).text(parts.path).inputFiles():
+        *_, partition, part = path.split("/")
+        finished.rename(f"parts/{partition}/{part}", partition.removeprefix("file="))
+    parts.remove()

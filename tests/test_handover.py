@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from plumbline import cli
 from plumbline.plans import dashboards, handover
+from plumbline.runtime import full_width
 from plumbline.sources.exports import current_export
+from plumbline.sources.folders import Folder
 from plumbline.sources.store import TableStore
 from plumbline.sources.warehouse import Warehouse
 from tests.results import assert_rows
@@ -70,6 +72,25 @@ def test_a_programme_from_many_partitions_is_one_ordered_file(spark, tmp_path, c
     assert records_of(folder, "P") == [[str(number)] for number in range(60_000)]
 
 
+def test_many_masters_cost_no_rename_on_the_driver_and_few_tasks(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(Folder, "rename", lambda *_: pytest.fail("Spark's driver renamed a file"))
+    sheets = {f"P{number}": [["Id"], [str(number)], ["fim"]] for number in range(400)}
+    cells = cells_of(spark, sheets)
+    folder = handover.export_updated_master(cells, str(tmp_path / "saída 100%"))
+
+    assert len(list(Path(folder).iterdir())) == len(sheets)
+    found = handover.read_master_files(cells, folder)
+    assert_rows(found, [(project, *record) for project, rows in sheets.items() for record in enumerate(rows)])
+    assert len(found.inputFiles()) <= 2 * full_width(spark), "a file per task, of records and of widths"
+
+
+def test_masters_reach_storage_that_only_spark_can_open(spark, tmp_path, configure):
+    configure("fs.viewfs.mounttable.masters.link./out", tmp_path.as_uri())
+    handover.export_updated_master(cells_of(spark, {"P": [["Id"], ["a,b"]]}), "viewfs://masters/out")
+    assert records_of(str(tmp_path / "00000001"), "P") == [["Id"], ["a,b"]]
+
+
 def test_a_rerun_takes_the_place_of_an_export_and_a_stopped_one_does_not(spark, tmp_path, capsys):
     output, reconciled = str(tmp_path / "masters"), str(tmp_path / "reconciled")
     nothing = cells_of(spark, {})
