@@ -97,4 +97,4 @@ def _page_summaries(spark: SparkSession, folder: str, kpis: StructType) -> DataF
         for scope, own in figures.items()
         for name, value in own.items()
     )
-    return pages.select(F.col("project").alias("page"), *scoped)
+    return in_few_tasks(pages).select(F.col("project").alias("page"), *scoped)

@@ -138,3 +138,17 @@ def test_a_page_is_one_json_object_with_whole_ordered_lists(spark, tmp_path):
         export.rows.select("page", "documents", "curve_planned", "to_issue", "menu_entries"),
         [("A/1", 7, [], names, None), ("B", 0, [], [], None), ("INTEGRADO", None, None, None, 4)],
     )
+
+
+def test_many_pages_cost_no_rename_on_the_driver_and_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "rename", lambda *_: pytest.fail("Spark's driver renamed a file"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.create()
+    warehouse.replace({"kpis": spark.range(400).selectExpr("string(id) AS project", "id AS documents")})
+    dashboards.warehouse_dashboards(spark, warehouse.root)
+
+    pages = handover.export_dashboard_pages(spark, warehouse.root, str(tmp_path / "pages")).rows
+
+    expected = [(str(number), number) for number in range(400)]
+    assert_rows(pages.select("page", "documents"), [*expected, ("INTEGRADO", None)])
+    assert pages.select(F.spark_partition_id()).distinct().count() <= full_width(spark)
