@@ -12,6 +12,7 @@ from plumbline.functions.text import trimmed
 from plumbline.operators.relational import first_rows, lookup_join
 from plumbline.operators.schedule import DATE_TEXTS
 from plumbline.operators.sheets import (
+    SHEET,
     Field,
     as_date,
     as_identifier,
@@ -20,10 +21,11 @@ from plumbline.operators.sheets import (
     as_whole_number,
     missing_headers,
     named_fields,
+    packed_field,
+    packed_rows,
     read_table,
     sheet_layouts,
-    sheet_table,
-    top_rows,
+    top_cells,
 )
 from plumbline.runtime import materialize
 from plumbline.vocabulary import (
@@ -113,23 +115,35 @@ def weighted_register(register: DataFrame, weights: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NamedSheets:
-    """The sheets of one name in many books: their ``cells``, and the ``layouts`` of their top rows."""
+    """The sheets of one name in many books: their ``rows``, top rows' ``headers`` and ``layouts``.
+
+    Each of the ``rows`` has its packed ``cells`` and its sheet's layout.
+    """
 
     name: str
     fields: dict[str, Field]
-    cells: DataFrame
+    rows: DataFrame
+    headers: DataFrame
     layouts: DataFrame
 
     @classmethod
     def find(cls, cells: DataFrame, name: str, fields: dict[str, Field]) -> NamedSheets:
         """The sheets called ``name`` among ``cells``."""
         own = cells.where(F.col("sheet") == name)
-        return cls(name, fields, own, materialize(sheet_layouts(own, fields, top_rows(own))))
+        headers = top_cells(own)
+        layouts = materialize(sheet_layouts(headers, fields, F.col("row_no")))
+        rows = lookup_join(packed_rows(own, ["project", *SHEET]), layouts, SHEET, "left")
+        return cls(name, fields, materialize(rows), headers, layouts)
 
     def lines(self) -> DataFrame:
         """The lines of the sheets that have every field."""
-        rows = sheet_table(self.cells, self.layouts.where(missing_headers(self.fields).isNull()), self.fields)
-        return rows.select("project", "file_path", "row_no", *self.fields)
+        body = self.rows.where(missing_headers(self.fields).isNull()).where("row_no > header_row")
+        fields = (packed_field(name, field) for name, field in self.fields.items())
+        return body.select("project", "file_path", "row_no", *fields)
+
+    def packed_headers(self) -> DataFrame:
+        """One row per sheet, with its top row's cells packed as ``headers``."""
+        return materialize(packed_rows(self.headers, name="headers").drop("row_no"))
 
     def problems(self, books: DataFrame) -> DataFrame:
         """Those of ``books`` that lack the sheet or one of its headers, with the ``reason``."""

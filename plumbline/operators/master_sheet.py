@@ -1,52 +1,51 @@
-"""Writing a reconciliation's changes into the planners' own master sheet, cell by cell."""
+"""Writing a reconciliation's changes into the planners' own master sheet."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import lookup_map
 from plumbline.operators.reconcile import PACKAGE
-from plumbline.operators.relational import lookup_join, stacked
-from plumbline.operators.sheets import SHEET
+from plumbline.operators.relational import lookup_join, row_join
+from plumbline.operators.sheets import SHEET, packed, unpacked
 
 CELL = [*SHEET, "row_no", "col_no"]
 
 
-def changed_cells(cells: DataFrame, layouts: DataFrame, updates: DataFrame) -> DataFrame:
-    """All ``cells`` of one master sheet per project, with ``reconcile.task_updates`` written in.
+def changed_cells(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``NamedSheets.rows`` of one master sheet per project, with ``reconcile.task_updates`` written in.
 
     A null leaves the old cell, and a value may fill an empty one. Every other cell keeps its place and
-    text. Each cell gets its column's ``header``. A changed link cell has only the ``package_row`` whose
-    list it takes; ``with_link_cells`` fills that in.
+    text. A row whose links change has only the ``package_row`` whose list it takes; ``with_link_cells``
+    fills that in.
     """
-    columns = lookup_join(layouts, cells.select("project", *SHEET).distinct(), SHEET)
-    changes = lookup_join(updates, columns, ["project"]).selectExpr(
-        "project",
-        *SHEET,
-        "row_no",
-        """stack(4, duration_text_column, new_duration, NULL, start_text_column, new_start, NULL,
-            finish_text_column, new_finish, NULL, predecessors_column, NULL, package_row)
-            AS (col_no, cell_value, package_row)""",
-        "'text' AS cell_type",
-    )
-    changes = changes.dropna("all", subset=["cell_value", "package_row"])
-    updated = stacked([cells.join(changes, CELL, "left_anti"), changes])
-
-    bounds = layouts.select(*SHEET, "header_row")
-    headers = lookup_join(cells, bounds, SHEET).where("row_no = header_row")
-    headers = headers.selectExpr(*SHEET, "col_no", "cell_value AS header")
-    marked = lookup_join(updated, bounds, SHEET).withColumn("is_header", F.expr("row_no = header_row"))
-    return lookup_join(marked, headers, [*SHEET, "col_no"], "left").select(
-        "project", *CELL, "is_header", "header", "cell_type", "cell_value", "package_row"
+    values = {"duration_text": "new_duration", "start_text": "new_start", "finish_text": "new_finish"}
+    changes = updates.select("project", "row_no", "package_row", *values.values())
+    return _written_in(row_join(rows, changes, ["project"], "left"), values).select(
+        "project", *SHEET, "row_no", "header_row", "cells", "predecessors_column", "package_row"
     )
 
 
-def with_link_cells(cells: DataFrame, lists: DataFrame) -> DataFrame:
-    """``changed_cells`` with each package's translated list in the cells that take it."""
-    filled = lookup_join(cells, lists.select(*PACKAGE, "predecessors"), PACKAGE, "left")
-    value = F.coalesce("predecessors", "cell_value")
-    return filled.withColumn("cell_value", value).drop("predecessors", "package_row")
+def with_link_cells(rows: DataFrame, lists: DataFrame, headers: DataFrame) -> DataFrame:
+    """``changed_cells`` with the translated lists, as a row per cell with its ``header`` among ``headers``.
+
+    That is many times the rows and the text, so do this last.
+    """
+    listed = lookup_join(rows, lists.select(*PACKAGE, "predecessors"), PACKAGE, "left")
+    headed = lookup_join(_written_in(listed, {"predecessors": "predecessors"}), headers, SHEET, "left")
+    cells = headed.withColumn("headers", unpacked("headers")).withColumn("cell", F.explode(unpacked("cells")))
+    above = F.filter("headers", lambda header: header.col_no == F.col("cell.col_no"))
+    return cells.select(
+        "*",
+        "cell.col_no",
+        F.expr("row_no = header_row AS is_header"),
+        F.explode_outer(above["cell_value"]).alias("header"),
+        "cell.cell_type",
+        "cell.cell_value",
+    ).drop("header_row", "headers", "cells", "cell", "predecessors_column", "package_row", "predecessors")
 
 
 def sheet_widths(cells: DataFrame) -> DataFrame:
@@ -65,6 +64,20 @@ def csv_records(cells: DataFrame) -> DataFrame:
     )
 
 
+def _written_in(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Put each column of ``values``, unless it is null, into its field's place among the ``cells``."""
+    offers = (
+        F.expr(f"struct({field}_column AS col_no, 'text' AS cell_type, {value} AS cell_value)")
+        for field, value in values.items()
+    )
+    rows = rows.withColumn("changes", F.filter(F.array(*offers), lambda cell: cell.cell_value.isNotNull()))
+    kept = F.filter(
+        unpacked("cells"), lambda cell: ~F.exists("changes", lambda new: new.col_no.eqNullSafe(cell.col_no))
+    )
+    merged = rows.withColumn("cells", F.concat(kept, "changes")).drop("changes")
+    return merged.withColumn("cells", packed(F.col("cells")))
+
+
 def _quoted(value: Column) -> Column:
     """Besides what RFC 4180 demands, outer white space is quoted too, which many readers would trim."""
     enclosed = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))

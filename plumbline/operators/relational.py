@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+STRETCH_ROWS = 64
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -26,6 +28,23 @@ def lookup_join(
     return joined.drop(*renamed.values())
 
 
+def row_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, whose nulls equal each other, and on ``row_no``, shuffling neighbours together.
+
+    Neighbouring rows of a sheet share most of their text. Dealt out one by one, they compress the worse the
+    more partitions there are, so they are dealt in stretches of ``STRETCH_ROWS`` and paired within those.
+    """
+    renamed = {key: f"_other_{key}" for key in [*keys, "row_no"]}
+    conditions = [
+        *(f"`{key}` <=> `{renamed[key]}`" for key in keys),
+        f"row_no div {STRETCH_ROWS} = _other_row_no div {STRETCH_ROWS}",
+        # Spark would make an equality part of the shuffle's key.
+        "row_no >= _other_row_no AND row_no <= _other_row_no",
+    ]
+    joined = rows.join(others.withColumnsRenamed(renamed), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*renamed.values())
+
+
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by the columns ``order``, which must tell its rows apart.
 

@@ -16,46 +16,50 @@ from plumbline.functions.aggregates import lookup_map
 from plumbline.functions.dates import schedule_date
 from plumbline.functions.numbers import number, truncated
 from plumbline.functions.text import complaint, trimmed
-from plumbline.operators.relational import lookup_join
-from plumbline.runtime import materialize
+from plumbline.operators.relational import STRETCH_ROWS, lookup_join
+from plumbline.runtime import full_width, materialize
 
 SHEET = ("file_path", "sheet_no")
-_CELL_COLUMNS = ("row_no", "col_no", "cell_type", "cell_value")
+_CELL_PARTS = ("col_no", "cell_type", "cell_value")
+_CELL_COLUMNS = ("row_no", *_CELL_PARTS)
 
+# Gives a reading the ``cell_type`` or ``cell_value`` of its cell; by default they are columns.
+Cell = Callable[[str], Column]
 
-def as_text() -> Column:
+
+def as_text(cell: Cell = F.col) -> Column:
     """A cell's value, unchanged."""
-    return F.col("cell_value")
+    return cell("cell_value")
 
 
-def as_number() -> Column:
+def as_number(cell: Cell = F.col) -> Column:
     """The number in a cell, also when it was typed as text."""
-    return number("cell_value")
+    return number(as_text(cell))
 
 
-def as_whole_number() -> Column:
+def as_whole_number(cell: Cell = F.col) -> Column:
     """The whole part of the number in a cell."""
-    return truncated(as_number())
+    return truncated(as_number(cell))
 
 
-def as_identifier() -> Column:
+def as_identifier(cell: Cell = F.col) -> Column:
     """As ``as_whole_number``, but exact for plain digits beyond the precision of a double."""
-    return F.coalesce(F.col("cell_value").try_cast("bigint"), as_whole_number())
+    return F.coalesce(as_text(cell).try_cast("bigint"), as_whole_number(cell))
 
 
-def as_number_cell() -> Column:
+def as_number_cell(cell: Cell = F.col) -> Column:
     """The value of a number cell. Text that looks like a number does not count."""
-    return F.expr("if(cell_type = 'number', try_cast(cell_value AS double), NULL)")
+    return F.when(cell("cell_type") == "number", as_text(cell).try_cast("double"))
 
 
-def as_date_cell() -> Column:
+def as_date_cell(cell: Cell = F.col) -> Column:
     """The day of a date cell."""
-    return F.expr("if(cell_type = 'date', try_cast(cell_value AS date), NULL)")
+    return F.when(cell("cell_type") == "date", as_text(cell).try_cast("date"))
 
 
-def as_date() -> Column:
+def as_date(cell: Cell = F.col) -> Column:
     """The day of a date cell, or the date that a schedule's date text spells."""
-    return F.coalesce(as_date_cell(), schedule_date("cell_value"))
+    return F.coalesce(as_date_cell(cell), schedule_date(as_text(cell)))
 
 
 @dataclass(frozen=True)
@@ -66,12 +70,12 @@ class Field:
     """
 
     header: str
-    reading: Callable[[], Column] = as_text
+    reading: Callable[..., Column] = as_text
     partial: bool = False
     fallback_column: int | None = None
 
 
-def named_fields(headers: Mapping[str, str], **readings: Callable[[], Column]) -> dict[str, Field]:
+def named_fields(headers: Mapping[str, str], **readings: Callable[..., Column]) -> dict[str, Field]:
     """A field per header, read as text unless ``readings`` says otherwise."""
     return {name: Field(header, readings.get(name, as_text)) for name, header in headers.items()}
 
@@ -115,6 +119,44 @@ def top_rows(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*SHEET).agg(F.min("row_no").alias("header_row"))
 
 
+def top_cells(cells: DataFrame) -> DataFrame:
+    """The cells of each sheet's top row.
+
+    Sheets start at few different row numbers, so nearly all other cells drop out before any shuffle.
+    """
+    tops = materialize(top_rows(cells))
+    numbers = materialize(tops.selectExpr("header_row AS row_no").distinct())
+    located = lookup_join(cells.join(numbers, "row_no", "left_semi"), tops, SHEET)
+    return materialize(located.where("row_no = header_row").select(*cells.columns))
+
+
+def packed(cells: Column) -> Column:
+    """An array of cells as one array for each of their parts, which takes much less room in a shuffle."""
+    return F.struct(*(cells[part].alias(part) for part in _CELL_PARTS))
+
+
+def unpacked(name: str) -> Column:
+    """The array of cells that is ``packed`` in the column ``name``."""
+    return F.arrays_zip(*(F.col(name)[part].alias(part) for part in _CELL_PARTS))
+
+
+def packed_rows(cells: DataFrame, keys: Sequence[str] = SHEET, name: str = "cells") -> DataFrame:
+    """One row for each ``row_no`` of ``keys``, with its cells ``packed`` in the column ``name``.
+
+    Cells take far more room in a sort than in a file, so they are first dealt to many tasks, in stretches.
+    """
+    stretched = cells.withColumn("_stretch", F.expr(f"row_no div {STRETCH_ROWS}"))
+    dealt = stretched.repartition(full_width(cells.sparkSession), *keys, "_stretch")
+    rows = dealt.groupBy(*keys, "_stretch", "row_no").agg(F.collect_list(F.struct(*_CELL_PARTS)).alias(name))
+    return rows.select(*keys, "row_no", packed(F.col(name)).alias(name))
+
+
+def packed_field(name: str, field: Field) -> Column:
+    """Over ``packed_rows`` with their sheet's layout: the field ``name`` as ``sheet_table`` reads it."""
+    own = F.filter(unpacked("cells"), lambda cell: cell.col_no == F.col(f"{name}_column"))
+    return F.array_max(F.transform(own, lambda cell: field.reading(cell.getField))).alias(name)
+
+
 def sheet_layouts(
     cells: DataFrame,
     fields: Mapping[str, Field],

@@ -103,8 +103,8 @@ def reconcile_sheets(
     rejected = stacked([*problems, masters.union(suppliers).where("reason IS NOT NULL")])
 
     def sheets(updates: DataFrame, lists: DataFrame) -> dict[str, Load]:
-        changed = master_sheet.changed_cells(master.cells, master.layouts, updates)
-        fill = partial(master_sheet.with_link_cells, lists=lists)
+        changed = master_sheet.changed_cells(master.rows, updates)
+        fill = partial(master_sheet.with_link_cells, lists=lists, headers=master.packed_headers())
         return {
             "master_cells": Load.whole(changed, master_sheet.CELL, fill),
             "rejected_books": Load.whole(rejected),

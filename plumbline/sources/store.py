@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.relational import lookup_join, no_rows, stacked
-from plumbline.runtime import concurrently
+from plumbline.runtime import concurrently, full_width
 from plumbline.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -108,6 +108,7 @@ class Load:
         """The table becomes ``rows``, each project's sorted by ``order``.
 
         ``widen`` is applied once the rows are dealt to their writers, so no shuffle carries what it adds.
+        The sort comes after it.
         """
         return cls(rows, keeps_earlier=False, order=order, widen=widen)
 
@@ -234,8 +235,8 @@ class TableStore:
         if load.replaced is not None:
             rows = stacked([rows, load.replaced.selectExpr("*", "'replaced' AS row_state")])
         folder = Folder(self.spark, self._load_folder(name, entry))
-        dealt = _bucketed(rows, entry["buckets"], ["row_state"], load.order)
-        load.widen(dealt).write.partitionBy("row_state", "project_bucket").parquet(folder.path)
+        dealt = _bucketed(rows, entry["buckets"], ["row_state"], load.order, load.widen)
+        dealt.write.partitionBy("row_state", "project_bucket").parquet(folder.path)
         entry["bytes"] = folder.size()
         if folder.has("row_state=refused"):
             log.warning("table %s refused rows; see %s/row_state=refused", name, folder.path)
@@ -310,10 +311,21 @@ class TableStore:
 
 
 def _bucketed(
-    rows: DataFrame, buckets: int, split_by: Sequence[str] = (), order: Sequence[str] = ()
+    rows: DataFrame,
+    buckets: int,
+    split_by: Sequence[str] = (),
+    order: Sequence[str] = (),
+    widen: Callable[[DataFrame], DataFrame] = _unchanged,
 ) -> DataFrame:
     bucketed = rows.withColumn("project_bucket", project_bucket(F.col("project"), buckets))
-    dealt = bucketed.hint("rebalance", "project_bucket")
+    if order:
+        # What ``widen`` adds does not show in the shuffle's size, which therefore must not size the tasks.
+        ranges = ["project_bucket", "project", *(name for name in order if name in rows.columns)]
+        dealt = widen(bucketed.repartitionByRange(full_width(rows.sparkSession), *ranges))
+        # Spark drops a constant from a sort, and its writer then puts a sort of its own in that one's place.
+        dealt = dealt.withColumns({name: F.expr(f"if(project_bucket < 0, '', {name})") for name in split_by})
+    else:
+        dealt = widen(bucketed.hint("rebalance", "project_bucket"))
     return dealt.sortWithinPartitions(*split_by, "project_bucket", "project", *order)
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from plumbline.config import MatchingRules
 from plumbline.operators import packages, reconcile, spelling
@@ -12,7 +15,7 @@ from plumbline.plans.reconciliation import Plans, reconcile_schedules, reconcile
 from plumbline.queries import reconciliation
 from plumbline.vocabulary import PLAN_HEADERS, PLAN_SHEET
 from tests.books import archived
-from tests.results import assert_rows
+from tests.results import assert_rows, rows_of
 from tests.tables import as_frame, lines, write_inputs
 
 A, B = "ML-X-0001-MB-M-00001", "ML-X-0001-MB-M-00002"
@@ -130,6 +133,28 @@ def test_a_master_sheet_comes_back_whole_with_four_columns_updated(spark, tmp_pa
     assert_rows(rejected, [("P", "Tabela_Atribuição)"), ("Q", "Tabela_Tarefas)")])
 
 
+def test_a_master_is_shuffled_in_whole_rows_and_stored_in_order(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    header = [*PLAN_HEADERS.values(), "Notas"]
+    sheet = [header, *([number, "tarefa", 1, *["x"] * (len(header) - 3)] for number in range(200))]
+    master = as_frame(spark, "sheet_cells", archived("P", "master", "m.xlsx", {PLAN_SHEET: sheet})[::-1])
+    reconcile_sheets(as_frame(spark, "doc_register", REGISTER), master, master.limit(0), str(tmp_path))
+
+    [plan] = [plan for path, plan in plans.items() if "/master_cells/" in path]
+    after_the_shuffles, _, before = plan.partition("Exchange")
+    assert "Generate explode" in after_the_shuffles and not re.search(r"Exchange.*col_no", before)
+    files = sorted(tmp_path.glob("master_cells/**/*.parquet"))
+    places = [place for file in files for place in rows_of(pq.read_table(file, columns=["row_no", "col_no"]))]
+    assert places == [(row_no, col_no) for row_no in range(len(sheet)) for col_no in range(len(header))]
+
+
 def test_a_delay_spreads_over_the_new_links(spark, data):
     assert_rows(reconciliation.reconciliation_impact(spark, data), [("P", 13, 0, 13), ("P", 17, 1, 13)])
 
