@@ -11,8 +11,8 @@ from plumbline.config import SCHEDULE_RULES, ScheduleRules
 from plumbline.functions.dates import schedule_date
 from plumbline.functions.numbers import progress
 from plumbline.functions.text import decoded, trimmed
-from plumbline.operators.ordering import block_offsets, counted_off, head_and_tail, with_offsets
-from plumbline.operators.relational import lookup_join
+from plumbline.operators.ordering import head_and_tail, with_rank
+from plumbline.operators.relational import lookup_join, row_join
 from plumbline.runtime import materialize
 from plumbline.vocabulary import ADDED_TAG, LATE_STATUS, REMOVED_TAG
 
@@ -82,6 +82,18 @@ def absent_from(tasks: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return _with_presence(tasks, others, key).where("_present IS NULL").drop("_present")
 
 
+def maybe_absent_from(tasks: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All ``tasks`` that are ``absent_from`` ``others``, and the rare ones whose name hashes like theirs.
+
+    Only distinct names are shuffled. While the hashes of the absent ones are few enough for Spark to
+    broadcast, the other tasks drop out where they are read.
+    """
+    name_hash = F.hash("project", *map(trimmed, key))
+    absent = absent_from(tasks.select("project", *key).distinct(), others, key)
+    hashes = materialize(absent.select(name_hash.alias("_hash")))
+    return tasks.join(hashes, name_hash == F.col("_hash"), "left_semi")
+
+
 def compared_rows(
     snapshots: DataFrame,
     baseline: DataFrame,
@@ -120,9 +132,8 @@ def schedule_diff(
     row = ["project", *COMPARED_ORDER]
     tag = F.when(F.col("is_removed"), REMOVED_TAG).when(F.isnull("_present"), ADDED_TAG).otherwise("")
     tagged = _with_presence(compared, baseline, rules.compare_by).select(*row, tag.alias("change_tag"))
-    counted = counted_off(tagged, ["project"], COMPARED_ORDER)
-    offsets = block_offsets(counted, ["project"])
-    lines = with_offsets(compared.join(counted, row), offsets, ["project"], "line_no")
+    numbered = with_rank(tagged, ["project"], COMPARED_ORDER, "line_no").dropna(subset=row)
+    lines = row_join(compared, numbered, ["project", "is_removed"])
     return lines.select(*dict.fromkeys([*row, *compared.columns]), "line_no", "change_tag")
 
 

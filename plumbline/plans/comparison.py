@@ -65,7 +65,10 @@ class Schedules:
         baseline = self._typed(self.baseline)
         if columns:
             current, baseline = current.select("snapshot_date", *kept), baseline.select(*kept)
-        return schedule.with_removed(materialize(current), baseline, self.projects, self.rules)
+        current = materialize(current)
+        if self.rules.count_removed:
+            baseline = materialize(schedule.maybe_absent_from(baseline, current, self.rules.compare_by))
+        return schedule.with_removed(current, baseline, self.projects, self.rules)
 
     def standing(self, asked: Projects | None = None) -> DataFrame:
         """The ``outcome`` of each project in either table, or of each that was ``asked`` for."""

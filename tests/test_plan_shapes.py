@@ -9,9 +9,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plumbline.cli import named_queries
-from plumbline.operators.relational import lookup_join
+from plumbline.operators.relational import lookup_join, row_join
 from plumbline.runtime import materialize
 from plumbline.sources.store import TableStore
+from tests.results import assert_rows, rows_of
 
 ORDER_DEPENDENT = ["schedule_diff", "supplier_packages", "locate_issue_tasks", "stage_worklists"]
 MATCHING = ["match_packages", "near_name_matches", "translate_predecessors", "sheet_records"]
@@ -67,6 +68,25 @@ def test_compared_rows_are_tagged_before_they_meet_their_other_columns(steps_of)
     assert "doc_name" not in tagging and "AS change_tag" not in result
 
 
+def test_whole_compared_rows_are_shuffled_once_and_with_their_neighbours(steps_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    last_shuffle = re.search("Exchange.*", steps_of("schedule_diff")[-1]).group()
+    assert re.search(r"row_no#\d+L div", last_shuffle) and "_block" not in last_shuffle
+
+
+def test_baseline_rows_that_are_still_scheduled_are_never_shuffled_whole(steps_of):
+    scans_whole_rows = re.compile(r"baseline_tasks\.parquet.*ReadSchema: \S*doc_name")
+    [plan] = filter(scans_whole_rows.search, steps_of("schedule_diff"))
+    assert "LeftSemi" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_a_join_in_stretches_pairs_the_rows_of_a_plain_one(spark):
+    rows = spark.range(-200, 200).selectExpr("nullif(id % 3, 0) AS project", "nullif(id div 2, 7) AS row_no")
+    others = rows.union(rows).where("row_no % 5 != 0").withColumn("value", F.col("row_no") * 10)
+    expected = lookup_join(rows, others, ["project", "row_no"], "left")
+    assert_rows(row_join(rows, others, ["project"], "left"), rows_of(expected))
+
+
 def test_a_document_is_written_once_and_no_window_runs_over_its_text(steps_of):
     plans = [plan for plan in steps_of("dashboard_document") if re.search(r"\bjson#", plan)]
     assert len(plans) == 3, "the projects' items, the portfolio's items, and all fragments"
