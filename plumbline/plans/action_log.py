@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from plumbline.functions.dates import as_utc
 from plumbline.operators.actions import invalid_requests, requested_actions
 from plumbline.runtime import full_width
-from plumbline.sources.exports import Export, export_name
+from plumbline.sources.exports import Export, export_name, in_few_tasks
 from plumbline.sources.folders import Folder
 from plumbline.sources.store import Load, Projects
+from plumbline.sources.task_files import parquet_encoder, text_encoder, write_in_tasks
 from plumbline.sources.warehouse import Warehouse
 
 EXPORT_COLUMNS = (
@@ -80,24 +82,34 @@ def export_actions(
     options = EXPORT_OPTIONS[file_format]
     actions = warehouse.read("actions", projects)
     shown = actions.select(*EXPORT_COLUMNS)
-
-    def write(draft: str) -> None:
-        (
-            shown.withColumn("export_of", export_name(F.col("project")))
-            .repartitionByRange(full_width(spark), "export_of", "action_id")
-            .sortWithinPartitions("export_of", "action_id")
-            .write.partitionBy("export_of")
-            .options(**options)
-            .save(draft, file_format)
-        )
-
+    write = partial(_write_export, shown, file_format)
     folder, _ = Folder(spark, output_folder).publish_revision(f"{run_time:%Y-%m-%dT%H%M%S}", write)
     stamped = actions.where("exported_at IS NULL").withColumn("exported_at", F.lit(run_time))
     warehouse.commit({"actions": Load.replacing(stamped.select("project", "action_id"), stamped)})
-    written = spark.read.options(**options).load(folder, file_format, shown.schema)
-    return Export(folder, written.select(*EXPORT_COLUMNS))
+    written = spark.read.options(**options).load(folder, file_format, shown.schema, recursiveFileLookup=True)
+    return Export(folder, in_few_tasks(written))
 
 
 def clear_actions(warehouse: Warehouse) -> None:
     """Empty the log, export stamps included, to start a new cycle. No other table changes."""
     warehouse.clear("actions")
+
+
+def _write_export(shown: DataFrame, file_format: str, draft: str) -> None:
+    """A folder per project, with a file from each task that holds some of its actions."""
+    spark, options = shown.sparkSession, EXPORT_OPTIONS[file_format]
+    ordered = (
+        shown.withColumn("export_of", export_name(F.col("project")))
+        .repartitionByRange(full_width(spark), "export_of", "action_id")
+        .sortWithinPartitions("export_of", "action_id")
+    )
+    file = F.format_string(f"export_of=%s/part-%05d.{file_format}", "export_of", F.spark_partition_id())
+    if file_format == "csv":
+        content = [F.to_csv(F.struct(*EXPORT_COLUMNS), options).alias("line")]
+        encode = text_encoder("\n", ",".join(EXPORT_COLUMNS))
+    else:
+        content, encode = EXPORT_COLUMNS, parquet_encoder()
+    if write_in_tasks(ordered.select(file.alias("file"), *content), draft, encode):
+        Folder(spark, draft).write_text("_SUCCESS", "")
+    else:
+        ordered.write.partitionBy("export_of").options(**options).save(draft, file_format, "append")

@@ -14,6 +14,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
@@ -27,11 +28,13 @@ _UNFINISHED = "_unfinished"
 _PROBE = "probe"
 
 
-def text_encoder(line_end: str) -> Encoder:
-    """Writes the column ``line`` as UTF-8. A null is an empty line."""
+def text_encoder(line_end: str, header: str | None = None) -> Encoder:
+    """Writes the ``header``, if any, and the column ``line`` as UTF-8. A null is an empty line."""
     end = line_end.encode()
 
     def encode(stream: pa.NativeFile, _: pa.Schema, batches: Iterator[pa.RecordBatch]) -> None:
+        if header is not None:
+            stream.write(header.encode() + end)
         for batch in batches:
             lines = batch["line"].cast(pa.large_binary()).fill_null(b"")
             stream.write(end.join([*lines.to_numpy(zero_copy_only=False), b""]))
@@ -39,6 +42,17 @@ def text_encoder(line_end: str) -> Encoder:
     return encode
 
 
+def parquet_encoder() -> Encoder:
+    """Writes all columns as Parquet, a row group per batch."""
+
+    def encode(stream: pa.NativeFile, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> None:
+        with pq.ParquetWriter(stream, schema, store_schema=False, write_page_checksum=True) as writer:
+            for batch in batches:
+                writer.write_batch(batch)
+
+    return encode
+
+
 def write_in_tasks(rows: DataFrame, draft: str, encode: Encoder) -> bool:
     """Write the other columns of ``rows`` to each row's ``file``, a path within the new folder ``draft``.
 
@@ -63,6 +77,8 @@ def write_in_tasks(rows: DataFrame, draft: str, encode: Encoder) -> bool:
         for (name, schema), own in groupby(stretches(batches), itemgetter(0, 1)):
             with system.open_output_stream(unfinished, compression=None) as stream:
                 encode(stream, schema, map(itemgetter(2), own))
+            if subfolder := name.rpartition("/")[0]:
+                system.create_dir(f"{base}/{subfolder}")
             system.move(unfinished, f"{base}/{name}")
         yield from ()
 

@@ -6,12 +6,15 @@ from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from plumbline.plans import action_log
+from plumbline.runtime import full_width
 from plumbline.sources.folders import Folder
 from plumbline.sources.store import ConflictError
 from plumbline.sources.warehouse import Warehouse
-from tests.results import assert_rows
+from tests.results import assert_rows, rows_of
 from tests.tables import as_frame
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2026, 6, day, 18, tzinfo=timezone.utc) for day in (8, 9, 10))
@@ -71,6 +74,37 @@ def test_an_export_shows_earlier_stamps_and_never_replaces_one(warehouse, tmp_pa
     assert_rows(stamps(warehouse), [(1, MONDAY), (2, TUESDAY), (3, WEDNESDAY)])
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_many_exports_need_no_commit_each_and_few_tasks(spark, warehouse, tmp_path, monkeypatch, file_format):
+    copies = warehouse.read("actions").crossJoin(spark.range(200))
+    shifted = {"project": F.expr("project || id"), "action_id": F.expr("action_id + 10 * id")}
+    warehouse.replace({"actions": copies.withColumns(shifted)})
+    expected = rows_of(warehouse.read("actions").select(*action_log.EXPORT_COLUMNS))
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *_: pytest.fail("folders were committed one by one"))
+
+    export = action_log.export_actions(warehouse, str(tmp_path), None, TUESDAY, file_format)
+
+    assert len(list(Path(export.folder).glob("export_of=*"))) == 400
+    assert_rows(export.rows, expected)
+    assert export.rows.select(F.spark_partition_id()).distinct().count() <= full_width(spark)
+
+
+def test_an_export_reaches_storage_that_only_spark_can_open(warehouse, tmp_path, configure):
+    configure("fs.viewfs.mounttable.actions.link./out", tmp_path.as_uri())
+    export = action_log.export_actions(warehouse, "viewfs://actions/out", None, TUESDAY)
+    assert_rows(export.rows.select("action_id", "exported_at"), [(1, MONDAY), (2, None), (3, None)])
+
+
+def test_a_csv_export_has_the_same_bytes_on_any_storage(warehouse, tmp_path, configure):
+    configure("fs.viewfs.mounttable.texts.link./out", tmp_path.as_uri())
+    stamped = warehouse.read("actions").where("action_id = 1")
+    warehouse.replace({"actions": stamped.withColumn("sprint", F.lit(""))})
+    for output in (str(tmp_path), "viewfs://texts/out"):
+        action_log.export_actions(warehouse, output, None, TUESDAY, "csv")
+    first, second = (file.read_bytes() for file in tmp_path.glob("2026*/export_of=*/*.csv"))
+    assert first == second
+
+
 def test_nothing_is_stamped_when_the_export_cannot_be_written(warehouse, tmp_path):
     (tmp_path / "not a folder").write_text("")
     with pytest.raises(Exception, match="not a folder"):
